@@ -1,0 +1,165 @@
+"""Partitioned Parquet tables whose rows can be replaced by key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from fundlake.errors import FundlakeError
+from fundlake.sources import files
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """An integer folder column ``name``, computed by ``expression`` from the column ``source``."""
+
+    name: str
+    source: str
+    expression: str
+
+
+def by_year(column: str) -> Partitioning:
+    """One folder per calendar year, so that recent data is read and rewritten on its own."""
+    return Partitioning("year", column, f"year({column})")
+
+
+def by_hash(column: str, buckets: int) -> Partitioning:
+    """A fixed number of folders, so that changing a few keys rewrites a few folders."""
+    return Partitioning("bucket", column, f"pmod(hash({column}), {buckets})")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns as DDL, its folders, and the order of rows within each file."""
+
+    schema: str
+    partitioning: Partitioning | None = None
+    sorted_by: tuple[str, ...] = ()
+
+
+class StoredTable:
+    """A Parquet table with a single writer.
+
+    Spark's partition overwrite is not atomic: a stop in the middle can lose a partition. So
+    :meth:`replace` first saves the new partitions in a journal inside the table's folder. Until
+    they are all in place, readers take them from there and the next writer finishes the job.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, layout: Layout) -> None:
+        self.spark = spark
+        self.path = files.join(folder, name)
+        self.layout = layout
+        self._partitioning = layout.partitioning
+        self._created_marker = files.join(self.path, "_table.json")
+        self._journal_rows = files.join(self.path, "_journal", "rows")
+        self._journal_marker = files.join(self.path, "_journal", "pending.json")
+
+    def exists(self) -> bool:
+        """Whether the table has been written completely. Fails if its partitioning has changed."""
+        created = files.read_marker(self.spark, self._created_marker)
+        if created not in (None, self._description()):
+            raise FundlakeError(f"{self.path} was created as {created}, not {self._description()}")
+        return created is not None
+
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The table's rows, or only those in some partitions; no rows before the first write."""
+        if not self.exists():
+            return self._no_rows()
+        if self._partitioning is None:
+            return self.spark.read.schema(self.layout.schema).parquet(self.path)
+        rows = self._read_partitioned()
+        if partitions is not None:
+            rows = rows.where(F.col(self._partitioning.name).isin(*partitions))
+        return rows.drop(self._partitioning.name)
+
+    def partitions(self) -> list[int]:
+        """The table's partitions, from its folder names alone. Some may hold no rows."""
+        folders = files.matching_names(self.spark, self.path, f"{self._partitioning.name}=*")
+        return sorted({int(name.partition("=")[2]) for name in folders}.union(self._pending()))
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that ``rows`` belong in: at most one number per year or bucket."""
+        numbers = rows.selectExpr(self._partitioning.expression).distinct()
+        return sorted(number for (number,) in numbers.collect())
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path)
+        files.write_marker(self.spark, self._created_marker, self._description())
+
+    def replace(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``rows`` in place of all stored rows with the same non-null keys, or add them.
+
+        Only partitions that gain or lose a row are rewritten. Repeating a call changes nothing.
+        """
+        if not self.exists():
+            self.overwrite(self._clustered(rows))
+            return
+        self._apply_journal()
+        rows.persist()
+        try:
+            affected = rows
+            if self._partitioning.source not in keys:
+                affected = rows.unionByName(self.read().join(rows, list(keys), "left_semi"))
+            touched = self.partitions_of(affected)
+            if not touched:
+                return
+            kept = self.read(touched).join(rows, list(keys), "left_anti")
+            journal = self._writer(self._clustered(kept.unionByName(rows)))
+            journal.option("partitionOverwriteMode", "static").parquet(self._journal_rows)
+        finally:
+            rows.unpersist()
+        files.write_marker(self.spark, self._journal_marker, touched)
+        self._apply_journal()
+
+    def _apply_journal(self) -> None:
+        pending = self._pending()
+        if not pending:
+            return
+        column = self._partitioning.name
+        writer = self._writer(self._scan(self._journal_rows).drop(column))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # A dynamic overwrite passes over partitions that have no rows left.
+        filled = files.matching_names(self.spark, self._journal_rows, f"{column}=*")
+        for folder in {f"{column}={number}" for number in pending}.difference(filled):
+            self._no_rows().write.parquet(files.join(self.path, folder), mode="overwrite")
+        files.write_marker(self.spark, self._journal_marker, [])
+
+    def _pending(self) -> list[int]:
+        return files.read_marker(self.spark, self._journal_marker) or []
+
+    def _read_partitioned(self) -> DataFrame:
+        rows = self._scan(self.path)
+        if pending := self._pending():
+            settled = rows.where(~F.col(self._partitioning.name).isin(*pending))
+            return settled.unionByName(self._scan(self._journal_rows))
+        return rows
+
+    def _scan(self, path: str) -> DataFrame:
+        schema = f"{self.layout.schema}, {self._partitioning.name} int"
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.layout.schema).limit(0)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into few files; Spark splits a large one over many tasks."""
+        column = self._partitioning.name
+        placed = rows.withColumn(column, F.expr(self._partitioning.expression))
+        return placed.hint("rebalance", column).drop(column)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        folders = []
+        if self._partitioning:
+            folders = [self._partitioning.name]
+            rows = rows.withColumn(self._partitioning.name, F.expr(self._partitioning.expression))
+        if self.layout.sorted_by:
+            rows = rows.sortWithinPartitions(*folders, *self.layout.sorted_by)
+        return rows.write.mode("overwrite").partitionBy(*folders)
+
+    def _description(self) -> dict[str, str | None]:
+        return {"partitioned_by": self._partitioning and self._partitioning.expression}
