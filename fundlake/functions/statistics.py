@@ -43,6 +43,11 @@ def sorted_values(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(value))
 
 
+def in_date_order(column: str) -> Column:
+    """Aggregate: the values by ``date``, nulls included. Only for groups with one row per day."""
+    return F.sort_array(F.collect_list(F.struct("date", column)))[column]
+
+
 def quantile(ascending: Column, share: float) -> Column:
     """The value at position ``share * (n - 1)`` of a sorted array, linearly interpolated."""
     position = (F.size(ascending) - 1) * share

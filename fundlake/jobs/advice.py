@@ -41,8 +41,9 @@ def run_portfolio_optimizer(
 ) -> DataFrame:
     """Optimise a portfolio for every advice request with keywords, and return the summary.
 
-    Given ``keywords``, they are the only request, with id 0. All frontier points and the summary
-    are saved as CSV. A request that cannot be solved gets a status and stops no other.
+    Given ``keywords``, such as ``STANDARD_KEYWORDS``, they are the only request, with id 0. All
+    frontier points and the summary are saved as CSV. A request that cannot be solved gets a status
+    and stops no other.
     """
     inputs = Inputs(spark, input_dir)
     inputs.require(FUND_MASTER, NAV_HISTORY)
@@ -50,7 +51,7 @@ def run_portfolio_optimizer(
     chosen = selection.select_universes(
         requests, inputs.read(FUND_MASTER), cleaning.valid_prices(inputs.read(NAV_HISTORY))
     )
-    assignments = checkpoint(_share_universes(chosen))
+    assignments = _share_universes(chosen)
     universes = assignments.where("request_id = universe_id").select(
         "universe_id", F.explode("funds").alias("amfi_code")
     )
@@ -111,8 +112,8 @@ def _share_universes(chosen: DataFrame) -> DataFrame:
 
     A popular choice is then solved once, and everyone who made it gets the same answer.
     """
-    choices = chosen.groupBy("request_id").agg(
-        F.sort_array(F.collect_list("amfi_code")).alias("funds")
+    choices = checkpoint(
+        chosen.groupBy("request_id").agg(F.sort_array(F.collect_list("amfi_code")).alias("funds"))
     )
     universes = choices.groupBy("funds").agg(F.min("request_id").alias("universe_id"))
-    return choices.join(universes, "funds")
+    return checkpoint(choices.join(universes, "funds"))

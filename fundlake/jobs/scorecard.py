@@ -48,8 +48,8 @@ def publish_scorecard(
     """
     inputs = Inputs(spark, input_dir)
     inputs.require(NAV_HISTORY, FUND_MASTER, SCHEME_PERFORMANCE, BENCHMARK_INDICES)
-    benchmarks.require_benchmark(inputs.closes(), preferred)
-    scored = checkpoint(scoring.with_scores(measure_funds(inputs, conventions, preferred), weights))
+    index = benchmarks.require_benchmark(inputs.closes(), preferred)
+    scored = checkpoint(scoring.with_scores(measure_funds(inputs, conventions, [index]), weights))
     card = scoring.scorecard(scored, inputs.funds())
     summary = scored.where("observations > 0").select("amfi_code", *performance.SUMMARY_COLUMNS)
     ResultFolder(spark, output_dir).publish(
@@ -73,9 +73,9 @@ def publish_alpha_beta(
     inputs = Inputs(spark, input_dir)
     inputs.require(NAV_HISTORY, FUND_MASTER, BENCHMARK_INDICES)
     closes = inputs.closes()
-    benchmarks.require_benchmark(closes, preferred)
+    index = benchmarks.require_benchmark(closes, preferred)
     report = checkpoint(
-        scoring.alpha_beta_report(inputs.returns(), closes, inputs.funds(), conventions, preferred)
+        scoring.alpha_beta_report(inputs.returns(), closes, inputs.funds(), conventions, [index])
     )
     ordered = report.orderBy(F.desc("alpha"), F.desc("beta"), "amfi_code")
     ResultFolder(spark, output_dir).publish({"alpha_beta": ordered})

@@ -14,19 +14,33 @@ from pyspark.sql import functions as F
 from fundlake.errors import MissingBenchmarkError
 from fundlake.functions.statistics import relative_change
 from fundlake.operators.frames import pivot_wide
-from fundlake.operators.panel import expand_days, timeline, with_carried_until
+from fundlake.operators.panel import so_far, timeline
 from fundlake.settings import PREFERRED_BENCHMARKS, TRACKED_INDICES
 
 
-def on_market_dates(closes: DataFrame) -> DataFrame:
-    """Carry each index's latest close over the later dates on which only other indices closed."""
-    market_dates = closes.select("date").distinct()
-    last_market_date = closes.agg(F.max("date")).scalar()
-    daily = expand_days(with_carried_until(closes, "index_name", end=last_market_date))
-    return daily.join(F.broadcast(market_dates), "date", "left_semi").select(*closes.columns)
+def on_market_dates(closes: DataFrame, indices: Sequence[str] | None = None) -> DataFrame:
+    """The listed indices, or all, on every date on which any index closed.
 
+    An index carries its latest close over the dates it lacks, and is null before its first.
+    """
+    if indices is None:
+        names = closes.agg(F.collect_set("index_name")).scalar()
+    else:
+        names = F.lit(list(indices))
+    return (
+        closes.groupBy("date")
+        .agg(F.expr("map_from_entries(collect_list(struct(index_name, close_value))) AS closes"))
+        .withColumn("names", names)
+        .select(F.explode("names").alias("index_name"), "date", "closes")
+        .selectExpr("index_name", "date", "closes[index_name] AS close_value")
+        .withColumn(
+            "close_value",
+            F.last("close_value", ignorenulls=True).over(so_far(timeline("index_name"))),
+        )
+    )
 
-def index_returns(closes: DataFrame) -> DataFrame:
+
+def index_returns(closes: DataFrame, indices: Sequence[str] | None = None) -> DataFrame:
     """``(index_name, date, benchmark_return)`` between consecutive market dates.
 
     An index that skips a market date returns 0 on it. A close of 0 starts no return.
@@ -34,26 +48,28 @@ def index_returns(closes: DataFrame) -> DataFrame:
     previous = F.lag("close_value").over(timeline("index_name"))
     change = relative_change(F.col("close_value"), previous)
     return (
-        on_market_dates(closes)
+        on_market_dates(closes, indices)
         .select("index_name", "date", change.alias("benchmark_return"))
         .where("benchmark_return IS NOT NULL")
     )
 
 
-def require_benchmark(closes: DataFrame, preferred: Sequence[str] = PREFERRED_BENCHMARKS) -> None:
-    """Fail unless one of the preferred indices has a close."""
-    if closes.where(F.col("index_name").isin(*preferred)).isEmpty():
+def require_benchmark(closes: DataFrame, preferred: Sequence[str] = PREFERRED_BENCHMARKS) -> str:
+    """The first of the preferred indices that has a close. Fails if none has."""
+    (name,) = _first_available(closes, preferred).first()
+    if name is None:
         raise MissingBenchmarkError(f"No closes for any benchmark of {', '.join(preferred)}")
+    return name
 
 
 def benchmark_returns(
     closes: DataFrame, preferred: Sequence[str] = PREFERRED_BENCHMARKS
 ) -> DataFrame:
     """The returns of the first preferred index that has any close; no rows if none has."""
-    name = F.col("index_name")
-    priority = F.array_position(F.lit(list(preferred)), name)
-    chosen = closes.where(name.isin(*preferred)).agg(F.min_by(name, priority)).scalar()
-    return index_returns(closes).where(name == chosen)
+    returns = index_returns(closes, preferred)
+    if len(preferred) == 1:
+        return returns
+    return returns.join(F.broadcast(_first_available(closes, preferred)), "index_name", "left_semi")
 
 
 def with_benchmark(returns: DataFrame, benchmark: DataFrame, how: str = "inner") -> DataFrame:
@@ -69,10 +85,19 @@ def with_index_returns(
 ) -> DataFrame:
     """Add each listed index's return of the same date, in a column of its own."""
     columns = {index: index_return_column(index) for index in indices}
-    wide = pivot_wide(index_returns(closes), "date", "index_name", "benchmark_return", columns)
+    listed = index_returns(closes, indices)
+    wide = pivot_wide(listed, "date", "index_name", "benchmark_return", columns)
     return returns.join(F.broadcast(wide), "date", "left")
 
 
 def index_return_column(index: str) -> str:
     """The name that :func:`with_index_returns` gives to an index's column."""
     return f"return_{index.lower()}"
+
+
+def _first_available(closes: DataFrame, preferred: Sequence[str]) -> DataFrame:
+    """One row with the ``index_name`` to use, null if there is none."""
+    names = F.lit(list(preferred))
+    best = F.min(F.array_position(names, F.col("index_name"))).cast("int")
+    available = closes.where(F.col("index_name").isin(*preferred))
+    return available.agg(F.element_at(names, best).alias("index_name"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.benchmarks import on_market_dates
 from fundlake.operators.panel import fill_calendar, so_far, timeline
 from fundlake.settings import TRACKED_INDICES
 
@@ -49,18 +50,11 @@ def rebased_comparison(
 
 def _index_series(closes: DataFrame, indices: Sequence[str]) -> DataFrame:
     """The listed indices on every market date; a gap takes the previous close, else the next."""
-    history = timeline("index_name")
-    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    value = F.coalesce(
-        F.last("close_value", ignorenulls=True).over(so_far(history)),
-        F.first("close_value", ignorenulls=True).over(whole_history),
-    )
+    history = timeline("index_name").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_close = F.first("close_value", ignorenulls=True).over(history)
     return (
-        closes.select("date")
-        .distinct()
-        .withColumn("index_name", F.explode(F.lit(list(indices))))
-        .join(closes, ["index_name", "date"], "left")
-        .withColumn("value", value)
+        on_market_dates(closes, indices)
+        .withColumn("value", F.coalesce("close_value", first_close))
         .where("value IS NOT NULL")
         .selectExpr("index_name AS series_id", "date", "index_name AS series_name", "value")
     )

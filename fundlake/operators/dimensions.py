@@ -53,26 +53,32 @@ def build_dim_date(prices: DataFrame, transactions: DataFrame, house_aum: DataFr
     These are all days between each fund's first and last price, the days of cleaned transactions
     and the readable days of raw asset snapshots. ``prices`` need be neither unique nor filled.
     """
-    price_days = (
+    transaction_days = transactions.select(F.col("transaction_date").alias("date_id"))
+    snapshot_days = house_aum.select(parse_date(F.col("date")).alias("date_id")).dropna()
+    days = union_all([panel_days(prices), transaction_days, snapshot_days])
+    return with_calendar_parts(days.distinct())
+
+
+def panel_days(prices: DataFrame) -> DataFrame:
+    """As ``date_id``, with repeats, the days between some fund's first price and its last."""
+    return (
         prices.groupBy("amfi_code")
         .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
         .groupBy("first_date")
         .agg(F.max("last_date").alias("last_date"))
         .select(F.explode(F.sequence("first_date", "last_date")).alias("date_id"))
     )
-    transaction_days = transactions.select(F.col("transaction_date").alias("date_id"))
-    snapshot_days = house_aum.select(parse_date(F.col("date")).alias("date_id")).dropna()
-    return (
-        union_all([price_days, transaction_days, snapshot_days])
-        .distinct()
-        .select(
-            "date_id",
-            F.dayofmonth("date_id").alias("day"),
-            F.month("date_id").alias("month"),
-            F.year("date_id").alias("year"),
-            F.quarter("date_id").alias("quarter"),
-            (F.weekday("date_id") >= 5).cast("int").alias("is_weekend"),
-        )
+
+
+def with_calendar_parts(days: DataFrame) -> DataFrame:
+    """The date dimension's row for each ``date_id``."""
+    return days.selectExpr(
+        "date_id",
+        "day(date_id) AS day",
+        "month(date_id) AS month",
+        "year(date_id) AS year",
+        "quarter(date_id) AS quarter",
+        "CAST(weekday(date_id) >= 5 AS int) AS is_weekend",
     )
 
 

@@ -6,11 +6,15 @@ the calendar however many raw rows the fund had. All windows share one shuffle b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundlake.functions.statistics import relative_change
 
+_FUND = "PARTITION BY amfi_code ORDER BY date"
+_FUND_SO_FAR = f"{_FUND} ROWS UNBOUNDED PRECEDING"
+_WHOLE_FUND = f"{_FUND} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def timeline(key: str = "amfi_code") -> WindowSpec:
     """The rows of one series in date order."""
@@ -22,21 +26,17 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_carried_until(
-    observations: DataFrame, key: str = "amfi_code", end: Column | str = "date"
-) -> DataFrame:
-    """Add ``carried_until``, the day before the series' next observation, else ``end``."""
-    day_before_next = F.date_sub(F.lead("date").over(timeline(key)), 1)
-    return observations.withColumn("carried_until", F.coalesce(day_before_next, end))
+def with_carried_until(prices: DataFrame) -> DataFrame:
+    """Add ``carried_until``: the day before the fund's next price, or the day of its last."""
+    return prices.selectExpr("*", f"coalesce(lead(date) OVER ({_FUND}) - 1, date) AS carried_until")
 
 
 def expand_days(spans: DataFrame) -> DataFrame:
     """Repeat each row for every day up to ``carried_until``; its own day becomes ``price_date``."""
-    days_carried = F.sequence(F.lit(0), F.datediff("carried_until", "date"))
-    return (
-        spans.withColumn("days_carried", F.explode(days_carried))
-        .withColumns({"price_date": F.col("date"), "date": F.date_add("date", "days_carried")})
-        .drop("days_carried", "carried_until")
+    return spans.selectExpr(
+        "* EXCEPT (date, carried_until)",
+        "explode(sequence(date, carried_until)) AS date",
+        "date AS price_date",
     )
 
 
@@ -51,37 +51,37 @@ def fill_calendar(prices: DataFrame) -> DataFrame:
 def daily_panel(prices: DataFrame) -> DataFrame:
     """The filled calendar with everything that per-fund measures need.
 
-    Beside ``amfi_code``, ``date`` and ``nav`` it has ``daily_return`` (null on the first day, 0
-    on filled days), the fund's ``last_date``, ``running_max``, ``drawdown`` and ``peak_date``.
-    Windows run over the published prices before the calendar multiplies them, and Spark drops
-    those whose columns a caller does not use.
+    Beside ``amfi_code``, ``date`` and ``nav`` it has ``price_date``, ``daily_return`` (null on the
+    first day, 0 on filled days), the fund's ``last_date``, ``running_max``, ``drawdown``,
+    ``peak_date`` and the fund's ``worst_drawdown``. Windows run over the published prices before
+    the calendar multiplies them, and Spark drops those whose columns a caller does not use.
     """
-    history, nav = timeline(), F.col("nav")
-    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    at_peak = nav == F.col("running_max")
     spans = (
         with_carried_until(prices)
-        .withColumns(
-            {
-                "change": relative_change(nav, F.lag(nav).over(history)),
-                "running_max": F.max(nav).over(so_far(history)),
-                "last_date": F.max("date").over(whole_history),
-            }
+        .selectExpr(
+            "*",
+            f"nav / lag(nav) OVER ({_FUND}) - 1 AS change",
+            f"max(date) OVER ({_WHOLE_FUND}) AS last_date",
+            f"max(nav) OVER ({_FUND_SO_FAR}) AS running_max",
         )
-        .withColumn(
-            "last_peak", F.max(F.when(at_peak, F.col("carried_until"))).over(so_far(history))
+        .selectExpr(
+            "*",
+            "nav / running_max - 1 AS drawdown",
+            f"min(nav / running_max - 1) OVER ({_WHOLE_FUND}) AS worst_drawdown",
+            f"max(if(nav = running_max, carried_until, NULL)) OVER ({_FUND_SO_FAR}) AS last_peak",
         )
     )
-    published = F.col("date") == F.col("price_date")
-    return expand_days(spans).select(
+    return expand_days(spans).selectExpr(
         "amfi_code",
         "date",
         "nav",
-        F.when(published, F.col("change")).otherwise(0.0).alias("daily_return"),
+        "price_date",
+        "if(date = price_date, change, 0) AS daily_return",
         "last_date",
         "running_max",
-        relative_change(nav, F.col("running_max")).alias("drawdown"),
-        F.when(at_peak, F.col("date")).otherwise(F.col("last_peak")).alias("peak_date"),
+        "drawdown",
+        "if(nav = running_max, date, last_peak) AS peak_date",
+        "worst_drawdown",
     )
 
 

@@ -42,9 +42,9 @@ def growth_figures(horizons: Sequence[int] = HORIZONS) -> list[Column]:
         raise ValueError(f"Horizons must be positive numbers of years, got {list(horizons)}")
     figures = []
     for years in horizons:
-        in_horizon = F.col("date") >= F.add_months("last_date", -12 * years)
-        growth = F.max_by("nav", "date") / F.min_by("nav", F.when(in_horizon, F.col("date")))
-        figures.append((F.pow(growth, 1 / years) - 1).alias(f"cagr_{years}y"))
+        start = f"min_by(nav, date) FILTER (WHERE date >= add_months(last_date, {-12 * years}))"
+        growth = f"pow(max_by(nav, date) / {start}, 1 / {years}) - 1"
+        figures.append(F.expr(f"{growth} AS cagr_{years}y"))
     return figures
 
 

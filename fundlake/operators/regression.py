@@ -20,21 +20,17 @@ SMALLEST_PROBABILITY = 1e-6
 
 def regression_sums() -> list[Column]:
     """Aggregates from which :func:`with_fit` draws the line of fund (y) on benchmark (x)."""
-    y = F.when(F.col("benchmark_return").isNotNull(), F.col("daily_return"))
-    x = F.when(F.col("daily_return").isNotNull(), F.col("benchmark_return"))
-    pairs = F.count(y)
-    return [
-        pairs.alias("pairs"),
-        F.avg(x).alias("mean_x"),
-        F.avg(y).alias("mean_y"),
-        (F.var_pop(x) * pairs).alias("sxx"),
-        (F.var_pop(y) * pairs).alias("syy"),
-        (F.covar_pop(x, y) * pairs).alias("sxy"),
-        F.min(x).alias("min_x"),
-        F.max(x).alias("max_x"),
-        F.min(y).alias("min_y"),
-        F.max(y).alias("max_y"),
-    ]
+    x = "if(daily_return IS NULL, NULL, benchmark_return)"
+    y = "if(benchmark_return IS NULL, NULL, daily_return)"
+    sums = [f"count({y}) AS pairs", f"covar_pop({x}, {y}) * count({y}) AS sxy"]
+    for axis, value in (("x", x), ("y", y)):
+        sums += [
+            f"avg({value}) AS mean_{axis}",
+            f"var_pop({value}) * count({y}) AS s{axis}{axis}",
+            f"min({value}) AS min_{axis}",
+            f"max({value}) AS max_{axis}",
+        ]
+    return [F.expr(expression) for expression in sums]
 
 
 def with_fit(sums: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
@@ -43,20 +39,17 @@ def with_fit(sums: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) ->
     All are null for too few pairs or a constant benchmark. A constant fund has a beta of 0 and
     no correlation.
     """
-    solvable = (F.col("pairs") >= MIN_PAIRS) & (F.col("min_x") < F.col("max_x"))
-    fund_varies = F.col("min_y") < F.col("max_y")
-    beta = F.when(solvable, F.when(fund_varies, F.try_divide("sxy", "sxx")).otherwise(0.0))
-    intercept = F.col("mean_y") - beta * F.col("mean_x")
-    correlation = F.expr("greatest(-1d, least(1d, try_divide(sxy, sqrt(sxx) * sqrt(syy))))")
-    r_value = F.when(solvable & fund_varies, correlation)
-    return sums.withColumns(
-        {
-            "beta": beta,
-            "intercept": intercept,
-            "alpha": intercept * conventions.periods_per_year,
-            "r_value": r_value,
-            "r_squared": r_value * r_value,
-        }
+    solvable = f"pairs >= {MIN_PAIRS} AND min_x < max_x"
+    correlation = "greatest(-1, least(1, try_divide(sxy, sqrt(sxx) * sqrt(syy))))"
+    return sums.selectExpr(
+        "*",
+        f"CASE WHEN {solvable} THEN if(min_y < max_y, try_divide(sxy, sxx), 0) END AS beta",
+        f"CASE WHEN {solvable} AND min_y < max_y THEN {correlation} END AS r_value",
+    ).selectExpr(
+        "*",
+        "mean_y - beta * mean_x AS intercept",
+        f"(mean_y - beta * mean_x) * {conventions.periods_per_year} AS alpha",
+        "r_value * r_value AS r_squared",
     )
 
 

@@ -16,11 +16,11 @@ from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
 
 def drawdown_figures() -> list[Column]:
     """Aggregates for a fund's worst drawdown: its depth, its peak day and its first trough day."""
-    worst = F.min(F.struct("drawdown", "date", "peak_date"))
+    at_worst = "FILTER (WHERE drawdown = worst_drawdown)"
     return [
-        worst["drawdown"].alias("max_drawdown"),
-        worst["peak_date"].alias("max_drawdown_start_date"),
-        worst["date"].alias("max_drawdown_end_date"),
+        F.expr("min(drawdown) AS max_drawdown"),
+        F.expr(f"min(peak_date) {at_worst} AS max_drawdown_start_date"),
+        F.expr(f"min(date) {at_worst} AS max_drawdown_end_date"),
     ]
 
 

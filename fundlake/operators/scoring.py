@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.statistics import tie_rounded
@@ -116,11 +116,15 @@ def best_first() -> list[Column]:
 
 def top_scored(card: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best funds of a scorecard, numbered from 1."""
-    # The window only sees the rows that the limit lets through.
-    position = F.row_number().over(Window.orderBy(*best_first()))
-    best = card.orderBy(*best_first()).limit(count)
-    return best.select(
-        position.alias("position"), "amfi_code", "fund_name", "composite_score", "composite_rank"
+    shown = F.struct("amfi_code", "fund_name", "composite_score", "composite_rank")
+    score = tie_rounded("composite_score")
+    in_order = F.sort_array(F.collect_list(F.struct(score.isNull(), -score, shown.alias("fund"))))
+    return (
+        card.orderBy(*best_first())
+        .limit(count)
+        .agg(in_order["fund"].alias("funds"))
+        .select(F.posexplode("funds").alias("index", "fund"))
+        .selectExpr("index + 1 AS position", "fund.*")
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.matrices import centred, inner_products, to_lists, to_matrix
+from fundlake.functions.statistics import in_date_order, varies
 from fundlake.operators.frames import top_per_group
 from fundlake.operators.tiles import compare_in_tiles, group_sizes
 from fundlake.runtime import checkpoint, ship_to_executors
@@ -65,12 +66,11 @@ def correlated_funds(
 
 def _recent_returns(panel: DataFrame, days: int) -> DataFrame:
     """Each fund's returns over its own last ``days`` days, and whether they are usable."""
-    in_order = F.sort_array(F.collect_list(F.struct("date", "daily_return")))
-    eligible = (F.count("daily_return") == days) & (F.min("daily_return") < F.max("daily_return"))
+    eligible = (F.count("daily_return") == days) & varies(F.col("daily_return"))
     return (
         panel.where(F.datediff("last_date", "date") < days)
         .groupBy("amfi_code", "last_date")
-        .agg(in_order["daily_return"].alias("returns"), eligible.alias("eligible"))
+        .agg(in_date_order("daily_return").alias("returns"), eligible.alias("eligible"))
     )
 
 

@@ -23,8 +23,8 @@ def benchmark_aligned_returns(
 ) -> DataFrame:
     """Fund returns beside those of the first preferred index that exists; fails if none does."""
     inputs = Inputs(spark, data_dir)
-    benchmarks.require_benchmark(inputs.closes(), preferred)
-    return _paired(inputs, preferred).selectExpr(
+    index = benchmarks.require_benchmark(inputs.closes(), preferred)
+    return _paired(inputs, [index]).selectExpr(
         "amfi_code", "date", "index_name", "daily_return AS fund_return", "benchmark_return"
     )
 

@@ -6,59 +6,53 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.jobs.inputs import Inputs
+from fundlake.jobs import arrivals
 from fundlake.jobs.warehouse_load import load_tables
 from fundlake.plans.defaults import AS_OF
 from fundlake.runtime import scratch_dir
-from fundlake.sources.schemas import INVESTOR_TRANSACTIONS, NAV_HISTORY, NAV_PAYLOADS, Dataset
-from fundlake.streaming import prices, refresh, transactions
-from fundlake.streaming.runner import landed_files
+from fundlake.sources.raw import RawFolder
+from fundlake.sources.schemas import INVESTOR_TRANSACTIONS, NAV_HISTORY, NAV_PAYLOADS
+from fundlake.streaming.prices import backfill_daily_prices
 
 
 def nav_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheme's stored history once all fetches have landed: its newest good payload."""
-    arrivals = _arrivals(spark, data_dir, NAV_PAYLOADS)
-    return refresh.refresh_histories(arrivals, scratch_dir(spark, "refresh"))
+    (landing,) = RawFolder(spark, data_dir).require(NAV_PAYLOADS)
+    return arrivals.refresh_nav(spark, landing, scratch_dir(spark, "refresh"))
 
 
 def nav_refresh_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the price file, replace the fetched funds' prices, and summarise every fund."""
-    arrivals = _arrivals(spark, data_dir, NAV_PAYLOADS)
+    (landing,) = RawFolder(spark, data_dir).require(NAV_PAYLOADS)
     warehouse = load_tables(spark, data_dir, scratch_dir(spark, "warehouse"), ["fact_nav"])
-    return refresh.refresh_and_reload(arrivals, scratch_dir(spark, "refresh"), warehouse.path)
+    return arrivals.reload_nav(spark, landing, scratch_dir(spark, "refresh"), warehouse.path)
 
 
 def nav_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored filled calendar after the price file has been merged in, batch by batch."""
-    history = Inputs(spark, data_dir).read(NAV_HISTORY)
-    return prices.backfill_daily_prices(history, scratch_dir(spark, "daily-prices"))
+    history = RawFolder(spark, data_dir).read(NAV_HISTORY)
+    return backfill_daily_prices(history, scratch_dir(spark, "daily-prices"))
 
 
 def stream_drawdown_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's latest price, peak and drawdowns once all prices have arrived."""
-    arrivals = _arrivals(spark, data_dir, NAV_HISTORY)
-    return prices.monitor_drawdowns(arrivals, scratch_dir(spark, "drawdowns"))
+    (landing,) = RawFolder(spark, data_dir).require(NAV_HISTORY)
+    return arrivals.monitor_drawdowns(spark, landing, scratch_dir(spark, "drawdowns"))
 
 
 def stream_transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fact table holds, and how much was rejected, once all transactions have arrived."""
-    arrivals = _arrivals(spark, data_dir, INVESTOR_TRANSACTIONS)
-    return transactions.load_transactions(arrivals, scratch_dir(spark, "transactions"))
+    (landing,) = RawFolder(spark, data_dir).require(INVESTOR_TRANSACTIONS)
+    return arrivals.load_transactions(spark, landing, scratch_dir(spark, "transactions"))
 
 
 def stream_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per fund category once all transactions have arrived."""
-    arrivals = _arrivals(spark, data_dir, INVESTOR_TRANSACTIONS)
-    funds = Inputs(spark, data_dir).funds()
-    return transactions.track_daily_flows(arrivals, funds, scratch_dir(spark, "flows"))
+    (landing,) = RawFolder(spark, data_dir).require(INVESTOR_TRANSACTIONS)
+    return arrivals.track_daily_flows(spark, landing, data_dir, scratch_dir(spark, "flows"))
 
 
 def stream_sip_status(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Each investor's continuity and lapse status once all transactions have arrived."""
-    arrivals = _arrivals(spark, data_dir, INVESTOR_TRANSACTIONS)
-    return transactions.track_sip_status(arrivals, scratch_dir(spark, "sip-status"), as_of)
-
-
-def _arrivals(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    (landing,) = Inputs(spark, data_dir).require(dataset)
-    return landed_files(spark, dataset, landing)
+    (landing,) = RawFolder(spark, data_dir).require(INVESTOR_TRANSACTIONS)
+    return arrivals.track_sip_status(spark, landing, scratch_dir(spark, "sip-status"), as_of)

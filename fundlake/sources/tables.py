@@ -91,6 +91,10 @@ class StoredTable:
         writer.parquet(self.path)
         files.write_marker(self.spark, self._created_marker, self._description())
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to an existing table."""
+        self._writer(rows).mode("append").parquet(self.path)
+
     def replace(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows with the same non-null keys, or add them.
 

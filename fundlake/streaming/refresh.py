@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators import panel, payloads
+from fundlake.operators import dimensions, panel, payloads
 from fundlake.runtime import checkpoint, run_concurrently
 from fundlake.sources import files
 from fundlake.sources.tables import Layout, StoredTable, by_hash
@@ -72,6 +72,10 @@ def refresh_and_reload(
     warehouse = Warehouse(arrivals.sparkSession, warehouse_dir)
     warehouse.require("fact_nav")
     fetched = checkpoint(payloads.fetched_prices(refresh_histories(arrivals, store_dir, buckets)))
+    if "dim_date" in warehouse.table_names():
+        known_days = warehouse.table("dim_date").select("date_id")
+        new_days = dimensions.panel_days(fetched).subtract(known_days)
+        warehouse.storage("dim_date").append(dimensions.with_calendar_parts(new_days))
     warehouse.storage("fact_nav").replace(panel.fill_calendar(fetched), ["amfi_code"])
 
     refreshed = fetched.select("amfi_code", F.lit("fetch").alias("source")).distinct()
