@@ -15,7 +15,7 @@ ship_to_executors(__name__)
 ANY_NAME = ""
 
 # The letters outside ASCII that match an ASCII letter when case is ignored, and those letters.
-_LOOKALIKES = ("İıſK", "iisk")
+_LOOKALIKES = ("İıſ\N{KELVIN SIGN}", "iisk")
 
 # Flags, lookarounds, classes, counted repeats and long escapes: no trigram is promised near them.
 _INTRICATE = re.compile(r"\(\?|\[|\{|\\[0-9xuUN]")

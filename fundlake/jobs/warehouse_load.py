@@ -121,6 +121,9 @@ def _contents(stored: dict[str, DataFrame], violations: DataFrame) -> DataFrame:
         stack_named(sizes, "table_name")
         .join(violations.where("rule = 'fund_exists'"), "table_name", "left")
         .selectExpr(
-            "table_name", "row_count", "coalesce(violations, 0) AS unknown_fund_rows", "measure_total"
+            "table_name",
+            "row_count",
+            "coalesce(violations, 0) AS unknown_fund_rows",
+            "measure_total",
         )
     )

@@ -70,7 +70,8 @@ def run_weekly(
             F.max("sharpe_ratio").alias("best_sharpe_ratio"),
         )
 
-    halves = [half for half, skip in ((summarise, skip_summary), (optimise, skip_optimizer)) if not skip]
+    skipped = {summarise: skip_summary, optimise: skip_optimizer}
+    halves = [half for half in skipped if not skipped[half]]
     headline = spark.range(1).selectExpr(*(f"{v} AS {name}" for name, v in _EMPTY_HEADLINE.items()))
     for figures in run_concurrently(spark, *halves):
         row = figures.select(F.struct("*")).scalar()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.statistics import varies
@@ -32,10 +32,7 @@ def risk_clusters(
         .where(F.col("returns") >= MIN_RETURNS)
         .drop("returns")
     )
-    fund_count, *scales = funds.agg(
-        F.count("*"),
-        *(F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in FIGURES),
-    ).first()
+    fund_count, *scales = funds.agg(F.count("*"), *map(_mean_and_deviation, FIGURES)).first()
     if fund_count == 0:
         return funds.withColumn("cluster", F.lit(0))
     standardised = (
@@ -46,3 +43,8 @@ def risk_clusters(
     kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-9, predictionCol="cluster")
     model = kmeans.fit(in_stable_order(points, "amfi_code", fund_count))
     return model.transform(points).drop("features")
+
+
+def _mean_and_deviation(name: str) -> Column:
+    """Aggregate: both as an array, the deviation null for a constant figure."""
+    return F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name)))

@@ -93,8 +93,7 @@ def _fit(history: DataFrame) -> Column:
         feature_vector(features), F.col("lapsed").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples)
-    intercept, *slopes = (
-        round(float(value), _COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients)
-    )
+    intercept = round(model.intercept, _COEFFICIENT_DECIMALS)
+    slopes = model.coefficients.toArray().round(_COEFFICIENT_DECIMALS).tolist()
     log_odds = intercept + sum(feature * slope for feature, slope in zip(features, slopes))
     return 1 / (1 + F.exp(-log_odds))

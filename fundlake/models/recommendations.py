@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.labels import REDEMPTION, is_type
-from fundlake.operators.frames import top_per_group
+from fundlake.operators.frames import top_per_group, union_all
 from fundlake.operators.ranking import with_positions
 from fundlake.runtime import checkpoint
 
@@ -41,10 +41,13 @@ def recommend_from_purchases(
             (F.count("*") + count).alias("depth"),
         )
     )
-    # The popularity list is the one without a fund of origin.
+    # A list is named by the funds it starts from: one for related funds, none for popular ones.
     related = _links(holdings).join(popularity, "amfi_code")
-    lists = related.selectExpr("array(origin) AS list", "amfi_code", "links + prior AS score").union(
-        popularity.selectExpr("array() AS list", "amfi_code", "prior AS score")
+    lists = union_all(
+        [
+            related.selectExpr("array(origin) AS list", "amfi_code", "links + prior AS score"),
+            popularity.selectExpr("array() AS list", "amfi_code", "prior AS score"),
+        ]
     )
     entries = with_positions(checkpoint(lists), "place", -F.col("score"), "amfi_code", ["list"])
     offers = (

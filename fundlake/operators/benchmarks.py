@@ -97,7 +97,6 @@ def index_return_column(index: str) -> str:
 
 def _first_available(closes: DataFrame, preferred: Sequence[str]) -> DataFrame:
     """One row with the ``index_name`` to use, null if there is none."""
-    names = F.lit(list(preferred))
-    best = F.min(F.array_position(names, F.col("index_name"))).cast("int")
-    available = closes.where(F.col("index_name").isin(*preferred))
-    return available.agg(F.element_at(names, best).alias("index_name"))
+    name = F.col("index_name")
+    priority = F.array_position(F.lit(list(preferred)), name)
+    return closes.where(name.isin(*preferred)).agg(F.min_by(name, priority).alias("index_name"))

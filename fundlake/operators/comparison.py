@@ -50,8 +50,8 @@ def rebased_comparison(
 
 def _index_series(closes: DataFrame, indices: Sequence[str]) -> DataFrame:
     """The listed indices on every market date; a gap takes the previous close, else the next."""
-    history = timeline("index_name").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_close = F.first("close_value", ignorenulls=True).over(history)
+    closed_on = F.when(F.col("close_value").isNotNull(), F.col("date"))
+    first_close = F.min_by("close_value", closed_on).over(Window.partitionBy("index_name"))
     return (
         on_market_dates(closes, indices)
         .withColumn("value", F.coalesce("close_value", first_close))

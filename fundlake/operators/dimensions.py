@@ -39,7 +39,8 @@ def with_fund(rows: DataFrame, funds: DataFrame, *attributes: str, how: str = "l
     The dimension grows with the funds, so it gets no broadcast hint: Spark broadcasts it while
     its size allows and shuffles beyond that.
     """
-    return rows.join(funds.select("amfi_code", *(attributes or ATTRIBUTE_SOURCES)), "amfi_code", how)
+    wanted = funds.select("amfi_code", *(attributes or ATTRIBUTE_SOURCES))
+    return rows.join(wanted, "amfi_code", how)
 
 
 def with_fund_label(rows: DataFrame, funds: DataFrame, name: str) -> DataFrame:

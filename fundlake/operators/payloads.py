@@ -36,13 +36,18 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return parsed.withColumns({"history": history, "problem": problem}).drop("body")
 
 
+def recency() -> Column:
+    """Orders a scheme's payloads by their fetch time, and those fetched at once by their id."""
+    return F.struct("fetched_at", "fetch_id")
+
+
 def newest_usable(parsed: DataFrame) -> DataFrame:
-    """Each scheme's usable payload with the latest fetch time; ties go to the highest id."""
+    """Each scheme's most recent usable payload."""
     payload = F.struct("fetch_id", "scheme_name", "fetched_at", "history")
     return (
         parsed.where("problem IS NULL")
         .groupBy("scheme_code")
-        .agg(F.max_by(payload, F.struct("fetched_at", "fetch_id")).alias("newest"))
+        .agg(F.max_by(payload, recency()).alias("newest"))
         .select("scheme_code", "newest.*")
     )
 
@@ -74,9 +79,7 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
             F.count_if(problem.isNull()).alias("usable"),
             F.count_if(problem == "request_failed").alias("failed_requests"),
             F.count_if(problem != "request_failed").alias("bad_bodies"),
-            F.max_by("fetch_id", F.when(problem.isNull(), F.struct("fetched_at", "fetch_id"))).alias(
-                "current_fetch_id"
-            ),
+            F.max_by("fetch_id", F.when(problem.isNull(), recency())).alias("current_fetch_id"),
         )
     )
 

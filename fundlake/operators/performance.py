@@ -151,10 +151,10 @@ def return_histogram(returns: DataFrame, bins: int = 50) -> DataFrame:
         return F.when(bins_below == bins, highest).otherwise(inner)
 
     return (
-        returns.withColumns(
-            {"lowest": F.min("daily_return").over(fund), "highest": F.max("daily_return").over(fund)}
-        )
-        .groupBy("amfi_code", lowest, highest, F.least(bucket, F.lit(bins)).cast("int").alias("bin"))
+        returns.withColumn("lowest", F.min("daily_return").over(fund))
+        .withColumn("highest", F.max("daily_return").over(fund))
+        .withColumn("bin", F.least(bucket, F.lit(bins)).cast("int"))
+        .groupBy("amfi_code", lowest, highest, number)
         .agg(F.count("*").alias("observations"))
         .select(
             "amfi_code",

@@ -6,6 +6,7 @@ plus the sizes of the bands below, and only those sizes ever meet in one place.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,8 +53,7 @@ def with_positions(
     return (
         banded.withColumn(name, F.row_number().over(within_band))
         .join(_band_offsets(banded, within, F.count("*")), [*within, "band"])
-        .withColumn(name, F.col("offset") + F.col(name))
-        .drop("band", "offset")
+        .select(*rows.columns, (F.col("offset") + F.col(name)).alias(name))
     )
 
 
@@ -84,5 +84,5 @@ def _band_offsets(banded: DataFrame, scope: Sequence[str], size: Column) -> Data
 
 def _band(value: Column) -> Column:
     """A band number that never falls as the value rises, so no sampling is needed to cut ranges."""
-    magnitude = F.log1p(F.abs(value) * 10.0**TIE_DECIMALS)
-    return F.signum(value) * F.rint(magnitude * _BANDS_PER_E_FOLD)
+    magnitude = F.log1p(F.least(F.abs(value) * 10.0**TIE_DECIMALS, F.lit(sys.float_info.max)))
+    return (F.signum(value) * magnitude * _BANDS_PER_E_FOLD).cast("int")

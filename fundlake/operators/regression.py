@@ -55,28 +55,13 @@ def with_fit(sums: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) ->
 
 def with_significance(fits: DataFrame) -> DataFrame:
     """Add the slope's ``stderr`` and two-sided tests of a zero slope and a zero intercept."""
-    degrees = F.col("pairs") - 2
-    residual_squares = F.expr("CASE WHEN min_y < max_y THEN greatest(syy - beta * sxy, 0) ELSE 0 END")
-    slope_error = F.sqrt(F.try_divide(residual_squares, degrees * F.col("sxx")))
+    residual_squares = "if(min_y < max_y, greatest(syy - beta * sxy, 0), 0)"
+    slope_error = f"sqrt(try_divide({residual_squares}, (pairs - 2) * sxx))"
     intercept_error = F.expr("stderr * sqrt(try_divide(sxx, pairs) + mean_x * mean_x)")
-    testable = F.col("r_value").isNotNull()
-    tests = {"slope_pval": ("beta", F.col("stderr")), "intercept_pval": ("intercept", intercept_error)}
-    # Each stage is a projection of its own, so that the series is not handed a long expression.
     return (
-        fits.withColumn("stderr", F.when(F.col("beta").isNotNull(), slope_error))
-        .withColumns(
-            {
-                name: F.when(testable, t_angle(F.col(estimate), error, degrees))
-                for name, (estimate, error) in tests.items()
-            }
-        )
-        .withColumns({name: t_probability(F.col(name), degrees) for name in tests})
-        .withColumns(
-            {
-                name: F.when(F.col(name) < SMALLEST_PROBABILITY, 0.0).otherwise(F.col(name))
-                for name in tests
-            }
-        )
+        fits.selectExpr("*", f"if(beta IS NULL, NULL, {slope_error}) AS stderr")
+        .transform(_with_t_test, "slope_pval", F.col("beta"), F.col("stderr"))
+        .transform(_with_t_test, "intercept_pval", F.col("intercept"), intercept_error)
     )
 
 
@@ -123,6 +108,18 @@ def rolling_alpha_beta(
     )
 
 
+def _with_t_test(fits: DataFrame, name: str, estimate: Column, error: Column) -> DataFrame:
+    """Add the probability of an estimate this far from 0, where fund and benchmark both vary."""
+    degrees, probability = F.col("pairs") - 2, F.col(name)
+    angle = F.when(F.col("r_value").isNotNull(), t_angle(estimate, error, degrees))
+    return (
+        fits.withColumn("angle", angle)
+        .withColumn(name, t_probability(F.col("angle"), degrees))
+        .withColumn(name, F.when(probability < SMALLEST_PROBABILITY, 0.0).otherwise(probability))
+        .drop("angle")
+    )
+
+
 def _fit_funds(paired: DataFrame, conventions: Conventions) -> DataFrame:
     sums = paired.groupBy("amfi_code").agg(*regression_sums())
     return with_fit(sums.where(F.col("pairs") >= MIN_PAIRS), conventions)

@@ -98,8 +98,11 @@ def with_scores(
     score = F.when(peers == 1, 100.0).otherwise(F.try_divide(100 * (peers - rank_sum), peers - 1))
 
     figures = checkpoint(figures)
-    ranked = _with_peer_count(with_average_ranks(figures, "amfi_code", ranks, within), figures, within)
-    scored = checkpoint(ranked.withColumns({"weighted_rank_sum": rank_sum, "composite_score": score}))
+    scored = checkpoint(
+        with_average_ranks(figures, "amfi_code", ranks, within)
+        .transform(_with_peer_count, figures, within)
+        .withColumns({"weighted_rank_sum": rank_sum, "composite_score": score})
+    )
     overall = {"composite_rank": -F.col("composite_score")}
     return with_average_ranks(scored, "amfi_code", overall, within)
 

@@ -11,7 +11,8 @@ FROM (
            END AS transaction_type,
            parse_number(amount_inr) AS amount,
            state,
-           if(strip(kyc_status) IN ('Verified', 'Failed'), strip(kyc_status), 'Pending') AS kyc_status
+           if(strip(kyc_status) IN ('Verified', 'Failed'), strip(kyc_status), 'Pending')
+               AS kyc_status
     FROM investor_transactions
 )
 WHERE amfi_code IS NOT NULL AND transaction_date IS NOT NULL AND amount > 0

@@ -11,5 +11,7 @@ from fundlake.operators.catalog import FundFilter
 AS_OF = dt.date(2026, 3, 31)
 TRAINING_CUTOFF = dt.date(2025, 9, 30)
 
-MAINSTREAM_FUNDS = FundFilter(categories=("Equity", "Debt"), risk_levels=("Low", "Moderate", "High"))
+MAINSTREAM_FUNDS = FundFilter(
+    categories=("Equity", "Debt"), risk_levels=("Low", "Moderate", "High")
+)
 MAIN_CATEGORIES = ("Equity", "Debt", "Hybrid")

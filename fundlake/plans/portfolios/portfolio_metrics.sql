@@ -1,4 +1,6 @@
-WITH sizes AS (SELECT universe_id, count(DISTINCT date) AS dates FROM universe_returns GROUP BY ALL),
+WITH sizes AS (
+    SELECT universe_id, count(DISTINCT date) AS dates FROM universe_returns GROUP BY ALL
+),
 figures AS (
     SELECT universe_id, avg(daily_return) * 252 AS portfolio_return,
            stddev_samp(daily_return) * sqrt(252) AS deviation

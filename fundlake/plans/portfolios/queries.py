@@ -15,7 +15,8 @@ def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five funds for each request with keywords, topped up from funds with prices."""
     inputs = Inputs(spark, data_dir)
     prices = cleaning.valid_prices(inputs.read(NAV_HISTORY))
-    return selection.select_universes(inputs.read(ADVICE_REQUESTS), inputs.read(FUND_MASTER), prices)
+    requests, master = inputs.read(ADVICE_REQUESTS), inputs.read(FUND_MASTER)
+    return selection.select_universes(requests, master, prices)
 
 
 def universe_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ tests AS (
 ),
 tails AS (
     SELECT amfi_code, term,
-           sum(if(i IN (0, 20000), 1, 2 + 2 * (i % 2)) * pow(abs(cos(angle + i * h)), v - 1)) * h / 3
-               * 2 * exp(lgamma((v + 1) / 2) - lgamma(v / 2)) / sqrt(pi()) AS p
+           sum(if(i IN (0, 20000), 1, 2 + 2 * (i % 2)) * pow(abs(cos(angle + i * h)), v - 1))
+               * h / 3 * 2 * exp(lgamma((v + 1) / 2) - lgamma(v / 2)) / sqrt(pi()) AS p
     FROM (SELECT *, (pi() / 2 - angle) / 20000 AS h, unnest(range(20001)) AS i FROM tests)
     GROUP BY amfi_code, term, v, h
 )

@@ -43,7 +43,8 @@ def build_session(
     app_name: str = "fundlake", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the library's defaults; ``conf`` overrides them."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})})
+    settings = {**SESSION_DEFAULTS, **(conf or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

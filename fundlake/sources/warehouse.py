@@ -60,7 +60,8 @@ class Warehouse:
     def require(self, *names: str) -> None:
         """Fail unless a finished load stored all the named tables."""
         loaded = self.table_names()
-        if absent := [name for name in names if name not in loaded or not self.storage(name).exists()]:
+        absent = [name for name in names if name not in loaded or not self.storage(name).exists()]
+        if absent:
             raise WarehouseNotReadyError(f"The warehouse at {self.path} lacks {', '.join(absent)}")
 
     def table(self, name: str, since: dt.date | None = None) -> DataFrame:

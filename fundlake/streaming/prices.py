@@ -20,7 +20,9 @@ DAILY_PRICES = Layout(
     ("amfi_code", "date"),
 )
 PUBLISHED_PRICES = Layout(
-    "amfi_code bigint, date date, nav double, line_no bigint", by_year("date"), ("amfi_code", "date")
+    "amfi_code bigint, date date, nav double, line_no bigint",
+    by_year("date"),
+    ("amfi_code", "date"),
 )
 _DRAWDOWN_SCHEMA = (
     "amfi_code bigint, price_count bigint, last_date date, last_nav double, peak_nav double, "

@@ -95,7 +95,7 @@ def refresh_and_reload(
 
 
 def _replace_older(histories: StoredTable, newest: DataFrame) -> None:
-    version = F.struct("fetched_at", "fetch_id")
+    version = payloads.recency()
     stored = histories.read().select("scheme_code", version.alias("stored"))
     is_newer = F.col("stored").isNull() | (version > F.col("stored"))
     newer = newest.join(stored, "scheme_code", "left").where(is_newer)

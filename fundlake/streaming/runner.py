@@ -28,9 +28,7 @@ def landed_files(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a folder or a pattern, so a single file is given as a pattern for itself.
-    folder, _, name = landing.rpartition("/")
-    rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(spark, landing) else landing)
+    rows = reader.parquet(_as_pattern(landing) if files.is_file(spark, landing) else landing)
     return spread(rows, dataset.main_key) if is_small_file(spark, landing) else rows
 
 
@@ -66,3 +64,9 @@ def run_batches(
     """Call ``handle`` with the new or changed rows of each batch and its number, until the end."""
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     await_all([start(writer, store_dir, name, interval)])
+
+
+def _as_pattern(path: str) -> str:
+    """A glob that matches just this file, since a stream takes only folders and patterns."""
+    folder, separator, name = path.rpartition("/")
+    return f"{folder}{separator}{{{name}}}"

@@ -23,7 +23,9 @@ _SIP_STATUS_SCHEMA = (
 )
 
 
-def load_transactions(arrivals: DataFrame, store_dir: str, interval: str | None = None) -> DataFrame:
+def load_transactions(
+    arrivals: DataFrame, store_dir: str, interval: str | None = None
+) -> DataFrame:
     """Append valid rows to ``fact_transactions`` and the others to ``rejected_transactions``.
 
     Both are file sinks, whose logs make each row appear exactly once. The result counts and sums

@@ -40,6 +40,17 @@ def assert_same_rows(
             assert ours.equals(theirs.cast(ours.type)), f"{name} differs"
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as tuples, sorted by all the frame's columns with nulls first."""
+    ordered = sorted(rows.collect(), key=lambda row: [(v is not None, v) for v in row])
+    return [tuple(row[name] for name in columns or rows.columns) for row in ordered]
+
+
+def values(rows: DataFrame, column: str) -> list:
+    """One column, in the order of :func:`tuples`."""
+    return [value for (value,) in tuples(rows, column)]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
@@ -47,9 +58,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, describe(field.type)) for field in table.schema]
 
 
-def _noise(values: pa.ChunkedArray) -> float:
+def _noise(column: pa.ChunkedArray) -> float:
     """What may be left of a zero that is the difference of the column's typical values."""
-    typical = pc.approximate_median(pc.abs(values)).as_py() or 0
+    typical = pc.approximate_median(pc.abs(column)).as_py() or 0
     return 1e-12 + 1e-11 * typical
 
 

@@ -122,7 +122,7 @@ def _prices() -> list[dict]:
     }
     rows = [(code, str(day), str(nav)) for code in series for day, nav in series[code].items()]
     before = [(3, "2025-01-06", nav) for nav in (*BAD_NUMBERS, "0", "-4")]
-    before += [(4, "\t2025-01-04 ", " 5.45e1 "), (UNPRICED, "2025-01-06", "0")]
+    before += [(4, "\t2025-01-04\u00a0", " 5.45e1 "), (UNPRICED, "2025-01-06", "0")]
     after = [(5, day, "10") for day in BAD_DATES] + [(None, "2025-01-06", "10")]
     after += [(1, "2025-01-06", "999"), rows[0], rows[0]]
     return [dict(zip(("amfi_code", "date", "nav"), row)) for row in before + rows + after]
@@ -185,16 +185,17 @@ def _transactions() -> list[tuple]:
         day, gap = START + dt.timedelta(dice.randrange(-400, 200)), dice.choice((30, 35, 36))
         funds = dice.sample((*ORDINARY, PAUSED, UNLISTED, UNPRICED), 2)
         for _ in range(dice.randrange(1, 26)):
-            kind = dice.choice(("SIP",) * 9 + (" sip ", "Sip\t", "REDEEM", "S.I.P.", None))
+            kind = dice.choice(("SIP",) * 9 + (" sip\u00a0", "Sip\t", "REDEEM", "S.I.P.", None))
             status = dice.choice(("Verified",) * 4 + (" Verified\t", "verified", "Failed ", None))
             amount, state = str(dice.randrange(1, 9) * 250.5), dice.choice(("Aa", "aa ", "", None))
             rows.append((f"I{number}", str(day), dice.choice(funds), kind, amount, state, status))
             day += dt.timedelta(gap)
     rows += [(who, "2021-05-05", 1, "SIP", "1e2") for who in (None, "", "I1 ") for _ in range(3)]
     rows += [("edge", str(END), 1, "SIP", "100"), ("edge", "2025-02-26", SLIPPED, "SIP", "100")]
-    rows += [("edge", "2025-01-01", DOUBLING, "SIP", "100"), ("edge", str(END), 1, "Redemption", "900")]
-    rows += [("bad", day, 1, "SIP", "100") for day in BAD_DATES] + [("bad", str(END), None, "SIP", "1")]
-    return rows + [("bad", str(END), 1, "SIP", amount) for amount in (*BAD_NUMBERS, "0", "-5")] + [()]
+    rows += [("edge", str(START), DOUBLING, "SIP", "100"), ("edge", str(END), 1, "redeem", "900")]
+    rows += [("bad", day, 1, "SIP", "100") for day in BAD_DATES]
+    rows += [("bad", str(END), 1, "SIP", amount) for amount in (*BAD_NUMBERS, "0", "-5")]
+    return [*rows, ("bad", str(END), None, "SIP", "1"), ()]
 
 
 def _assets() -> list[tuple]:
@@ -219,14 +220,15 @@ def _holdings() -> list[tuple]:
     stakes = [("A", "Tech", 0.1), ("B", "Tech", 0.2), ("C", "Banks", 0.3), ("C", "Banks", 0.3)]
     stakes += [("D", None, 0.25), ("E", "tech", 0.05), ("F", "Oil", 0.0), ("G", "Oil", None)]
     stakes += [("H", "Oil", float("nan")), ("I", "Oil", float("inf")), ("J", "Oil", -1.0)]
-    portfolios = [(1, "2025-12-31"), (2, "2025-12-31"), (2, "2025-12-31 "), (3, "x"), (None, str(END))]
+    portfolios = [(1, str(END)), (2, str(END)), (2, f"{END} "), (3, "x"), (None, str(END))]
     return [(c, s, s, sector, w, 1.0, 1.0, day) for c, day in portfolios for s, sector, w in stakes]
 
 
 def _payloads() -> list[tuple]:
     long = payload_body(("03-04-2026", "12"), ("30-03-2026", "11"), ("27-03-2026", "10"))
     short = payload_body(("02-04-2026", "13"), ("02-04-2026", "14"), (" 01-04-2026", "1.2e1"))
-    worthless = payload_body(("2026-04-01", "5"), ("31-04-2026", "5"), ("01-04-2026", "0"), (None, None))
+    bad_days = [("2026-04-01", "5"), ("31-04-2026", "5"), ("01-04-2026", "0"), (None, None)]
+    worthless = payload_body(*bad_days)
     unusable = [None, "", "null", "<html></html>", "{}", '{"data":[]}', '{"data":[1]}', f"[{long}]"]
     unusable += ['{"data":[{},null]}', '{"data":{"nav":"1"}}', long.replace('"', "'")]
     unusable += [long[:-1], long[:-2], long[:70], long + "}", long + " trailing"]
@@ -245,7 +247,7 @@ def _requests() -> list[tuple]:
     wishes = [
         (" LOW\t", None),
         ("very high", []),
-        ("high ", ["large cap", "BOND", "large cap"]),
+        ("high\u00a0", ["large cap", "BOND", "large cap"]),
         (None, ["large cap", "BOND", "large cap"]),
         ("Hígh", [None, "cap (", "no such fund", "small ?cap"]),
         ("Low", ["(liquid|shared)", r"direct\)$", "^søuth"]),
