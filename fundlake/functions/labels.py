@@ -42,14 +42,14 @@ def normalize_risk_appetite(text: Column) -> Column:
     )
 
 
-def is_type(transaction_type: str) -> Column:
-    """Whether a cleaned transaction is of the given type."""
-    return F.col("transaction_type") == transaction_type
+def is_type(*types: str) -> Column:
+    """Whether a cleaned transaction is of one of the given types."""
+    return F.col("transaction_type").isin(*types)
 
 
-def total_of_type(transaction_type: str) -> Column:
-    """Aggregate: the summed amount of one transaction type, 0 in a group without it."""
-    return F.sum(F.when(is_type(transaction_type), F.col("amount")).otherwise(0.0))
+def total_of_type(*types: str) -> Column:
+    """Aggregate: the summed amount of the given transaction types, 0 in a group without them."""
+    return F.sum(F.when(is_type(*types), F.col("amount")).otherwise(0.0))
 
 
 def totals_by_type() -> list[Column]:

@@ -1,91 +1,87 @@
 """What investors hold and have earned, with each transaction priced at its day's NAV.
 
-The as-of lookup is an equi-join to the filled calendar on fund and day. The day spreads a popular
-fund over many tasks, and adaptive execution splits what is still too large.
+The as-of lookup is an equi-join to the filled calendar on fund and day. Transactions are summed
+per investor and day before it, which absorbs pooled accounts and copies. The day spreads a popular
+fund over many tasks, and adaptive execution splits a single day that is still too large.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.cash_flows import growth_factor
-from fundlake.functions.labels import REDEMPTION, is_type
+from fundlake.functions.labels import LUMPSUM, REDEMPTION, SIP, total_of_type
 from fundlake.operators.investors import identified_sips
 from fundlake.operators.panel import fill_calendar, latest_prices
 
 DAYS_PER_YEAR = 365
 
+_HOLDING = ["investor_id", "amfi_code"]
+
 
 def investor_positions(transactions: DataFrame, prices: DataFrame) -> DataFrame:
     """Money in and out, units held and their latest value, per investor and fund.
 
     Transactions outside a fund's price history are only counted, in ``unpriced_count``.
     """
-    identified = transactions.where("investor_id IS NOT NULL")
-    amount, sold, priced = F.col("amount"), is_type(REDEMPTION), F.col("nav").isNotNull()
-
-    def total(condition: Column, value: Column) -> Column:
-        return F.sum(F.when(condition, value).otherwise(0.0))
-
     holdings = (
-        _with_day_price(identified, prices, "left")
-        .groupBy("investor_id", "amfi_code")
+        _priced_days(transactions.where("investor_id IS NOT NULL"), prices, "left")
+        .groupBy(*_HOLDING)
         .agg(
-            total(priced & ~sold, amount).alias("invested"),
-            total(priced & sold, amount).alias("redeemed"),
-            total(priced & ~sold, amount / F.col("nav")).alias("units_bought"),
-            total(priced & sold, amount / F.col("nav")).alias("units_sold"),
-            F.count_if(~priced).alias("unpriced_count"),
+            F.expr("sum(if(nav IS NULL, 0, paid_in)) AS invested"),
+            F.expr("sum(if(nav IS NULL, 0, paid_out)) AS redeemed"),
+            F.expr("sum(if(nav IS NULL, 0, (paid_in - paid_out) / nav)) AS units"),
+            F.expr("sum(if(nav IS NULL, transactions, 0)) AS unpriced_count"),
         )
     )
     return holdings.join(latest_prices(prices), "amfi_code", "left").selectExpr(
-        "investor_id",
-        "amfi_code",
+        *_HOLDING,
         "invested",
         "redeemed",
-        "units_bought - units_sold AS units",
-        "(units_bought - units_sold) * last_nav AS current_value",
+        "units",
+        "units * last_nav AS current_value",
         "unpriced_count",
     )
 
 
 def money_weighted_returns(transactions: DataFrame, prices: DataFrame) -> DataFrame:
-    """The annual growth factor of each investor's recurring payments into each fund.
+    """The annual growth factor of each investor's priced recurring payments into each fund.
 
-    Payments are summed per day first, so a schedule has at most one entry per calendar day.
+    A schedule has at most one entry per calendar day, however many payments there were.
     """
-    plan = ["investor_id", "amfi_code"]
-    paydays = (
-        identified_sips(transactions)
-        .groupBy(*plan, "transaction_date")
-        .agg(F.count("*").alias("instalments"), F.sum("amount").alias("amount"))
-    )
     schedules = (
-        _with_day_price(paydays, prices, "inner")
-        .groupBy(*plan)
+        _priced_days(identified_sips(transactions), prices, "inner")
+        # A task holds few days of any one schedule, so building lists before the shuffle is waste.
+        .repartition(*_HOLDING)
+        .groupBy(*_HOLDING)
         .agg(
-            F.sum("instalments").alias("instalments"),
-            F.sum("amount").alias("invested"),
-            F.sum(F.col("amount") / F.col("nav")).alias("units"),
-            F.collect_list(F.struct("transaction_date", "amount")).alias("payments"),
+            F.sum("transactions").alias("instalments"),
+            F.sum("paid_in").alias("invested"),
+            F.sum(F.col("paid_in") / F.col("nav")).alias("units"),
+            F.collect_list(F.struct("date", "paid_in")).alias("payments"),
         )
         .join(latest_prices(prices), "amfi_code")
     )
     value = F.col("units") * F.col("last_nav")
     years_held = F.transform(
-        "payments.transaction_date", lambda day: F.datediff("last_date", day) / DAYS_PER_YEAR
+        "payments.date", lambda day: F.datediff("last_date", day) / DAYS_PER_YEAR
     )
     return schedules.select(
-        *plan,
+        *_HOLDING,
         "instalments",
         "invested",
         value.alias("current_value"),
-        growth_factor(F.col("payments.amount"), years_held, value).alias("growth_factor"),
+        growth_factor(F.col("payments.paid_in"), years_held, value).alias("growth_factor"),
     )
 
 
-def _with_day_price(transactions: DataFrame, prices: DataFrame, how: str) -> DataFrame:
-    daily = fill_calendar(prices).withColumnRenamed("date", "transaction_date")
+def _priced_days(transactions: DataFrame, prices: DataFrame, how: str) -> DataFrame:
+    """Per investor, fund and date: the ``transactions``, money in and out, and the ``nav``."""
+    days = transactions.groupBy(*_HOLDING, F.col("transaction_date").alias("date")).agg(
+        F.count("*").alias("transactions"),
+        total_of_type(SIP, LUMPSUM).alias("paid_in"),
+        total_of_type(REDEMPTION).alias("paid_out"),
+    )
     # Spark's size estimate ignores the filled days, so it is kept from broadcasting them.
-    return transactions.join(daily.hint("merge"), ["amfi_code", "transaction_date"], how)
+    return days.join(fill_calendar(prices).hint("merge"), ["amfi_code", "date"], how)

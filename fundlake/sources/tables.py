@@ -151,7 +151,12 @@ class StoredTable:
         return self.spark.createDataFrame([], self.layout.schema).limit(0)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files; Spark splits a large one over many tasks."""
+        """Gather each partition into few files; Spark splits a large one over many tasks.
+
+        The rows of a sorted table arrive spread by their key already, and are left so.
+        """
+        if self.layout.sorted_by:
+            return rows
         column = self._partitioning.name
         placed = rows.withColumn(column, F.expr(self._partitioning.expression))
         return placed.hint("rebalance", column).drop(column)
