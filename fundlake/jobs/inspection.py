@@ -7,15 +7,17 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fundlake.runtime import map_concurrently
 from fundlake.sources import files
-from fundlake.sources.csv_files import read_csv
+from fundlake.sources.csv_files import as_csv_record, read_csv
 
 log = logging.getLogger(__name__)
 
 _NUMBERED_CSV = "[0-9][0-9]_*.csv"
+# Without fixed formats, Spark takes a month such as 2025-01 for a timestamp.
+_ISO_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss"}
 _REPORT_SCHEMA = (
     "dataset string, size_bytes bigint, row_count bigint, column_count int, "
     "column_names array<string>, column_types array<string>, preview array<string>, error string"
@@ -23,7 +25,7 @@ _REPORT_SCHEMA = (
 
 
 def inspect_folder(spark: SparkSession, input_dir: str, preview_rows: int = 2) -> DataFrame:
-    """Size, shape, inferred types and a few records, as JSON, of every ``NN_name.csv``.
+    """Size, shape, inferred types and the first records of every ``NN_name.csv``.
 
     A dataset that cannot be read gets a message in ``error``, and the others go on.
     """
@@ -46,10 +48,11 @@ def inspect_folder(spark: SparkSession, input_dir: str, preview_rows: int = 2) -
 
 
 def _describe(spark: SparkSession, path: str, preview_rows: int) -> dict:
-    rows = read_csv(spark, path, inferSchema=True, mode="FAILFAST")
+    rows = read_csv(spark, path, inferSchema=True, mode="FAILFAST", **_ISO_FORMATS)
     if not rows.columns:
         raise ValueError("The dataset has no header")
-    records = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    as_text = StructType([StructField(name, StringType()) for name in rows.columns])
+    records = read_csv(spark, path, as_text).select(as_csv_record())
     return {
         "row_count": rows.count(),
         "column_count": len(rows.columns),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.jobs.controls import control_totals
 from fundlake.jobs.inputs import Inputs
 from fundlake.operators import assets, catalog, flows, investors, panel, price_reports, risk
-from fundlake.runtime import checkpoint, map_concurrently, run_concurrently
+from fundlake.runtime import checkpoint, map_concurrently, persisted, run_concurrently
 from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
 from fundlake.sources.results import ResultFolder
 from fundlake.sources.warehouse import Warehouse
@@ -77,22 +77,24 @@ def run_advanced_analytics(
 ) -> DataFrame:
     """Save the risk, investor and market analyses and return their control totals."""
     funds, prices, transactions, aum = map(Warehouse(spark, warehouse_dir).table, ANALYTICS_TABLES)
-    returns = panel.daily_returns(prices)
-    reports = {
-        "tail_risk_report": _Report(
-            risk.tail_risk_report(returns, funds), F.abs("cvar_95"), as_csv=True
-        ),
-        "rolling_sharpe": _Report(
-            risk.rolling_sharpe(returns, conventions=conventions), F.abs("sharpe_ratio")
-        ),
-        "sip_cohorts": _Report(investors.sip_cohorts(transactions), F.abs("total_invested")),
-        "sip_continuity": _Report(investors.sip_continuity(transactions), F.abs("mean_gap_days")),
-        "aum_concentration": _Report(assets.aum_concentration(aum, funds), F.abs("hhi")),
-        "nav_projection_bands": _Report(
-            risk.projection_bands(panel.daily_panel(prices)), F.abs("p50")
-        ),
-    }
-    return _save(ResultFolder(spark, output_dir), reports)
+    figures = ["amfi_code", "date", "nav", "daily_return"]
+    # The three price analyses share one shuffle by fund.
+    with persisted(panel.daily_panel(prices).select(*figures)) as daily:
+        returns = daily.where("daily_return IS NOT NULL")
+        rolling = risk.rolling_sharpe(returns, conventions=conventions)
+        analyses = {
+            "tail_risk_report": (risk.tail_risk_report(returns, funds), "cvar_95"),
+            "rolling_sharpe": (rolling, "sharpe_ratio"),
+            "sip_cohorts": (investors.sip_cohorts(transactions), "total_invested"),
+            "sip_continuity": (investors.sip_continuity(transactions), "mean_gap_days"),
+            "aum_concentration": (assets.aum_concentration(aum, funds), "hhi"),
+            "nav_projection_bands": (risk.projection_bands(daily), "p50"),
+        }
+        reports = {
+            name: _Report(rows, F.abs(measure), as_csv=name == "tail_risk_report")
+            for name, (rows, measure) in analyses.items()
+        }
+        return _save(ResultFolder(spark, output_dir), reports)
 
 
 def publish_tail_risk(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def load_tables(
 
 
 def rebuild_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
-    """Replace all six tables, check them, and return what each one holds.
+    """Replace all six tables, check them, register them as views, and say what each holds.
 
     CSV copies of the cleaned inputs go to ``processed`` and the result of every rule to
     ``checks``, both in the warehouse's folder. Facts that break a rule are kept and reported.
@@ -85,6 +85,7 @@ def rebuild_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) -
             lambda: checks.save_table("violations", constraints.warehouse_violations(stored)),
             lambda: processed.publish({name: stored[table] for name, table in _CSV_COPIES.items()}),
         )
+    warehouse.register_views()
     for broken in violations.where("violations > 0").collect():
         log.warning("%s breaks the rule %s in %d rows", *broken)
     return _contents(stored, violations)

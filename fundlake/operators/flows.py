@@ -15,15 +15,16 @@ from fundlake.operators.panel import monthly_returns
 
 def sip_yoy_growth(transactions: DataFrame) -> DataFrame:
     """Recurring inflows per year and their growth, null after a calendar year without any."""
-    yearly = (
+    # Each total is filed under its own year and the next, which spares a second scan or a window.
+    return (
         transactions.where(is_type(SIP))
         .groupBy(F.year("transaction_date").alias("year"))
-        .agg(F.sum("amount").alias("total_sip"))
-        .where("year IS NOT NULL")
-    )
-    year_before = yearly.selectExpr("year + 1 AS year", "total_sip AS previous")
-    return yearly.join(year_before, "year", "left").selectExpr(
-        "year", "total_sip", "try_divide(total_sip - previous, previous) AS yoy_growth"
+        .agg(F.sum("amount").alias("total"))
+        .selectExpr("stack(2, year, total, NULL, year + 1, NULL, total) AS (year, own, previous)")
+        .groupBy("year")
+        .agg(F.max("own").alias("total_sip"), F.max("previous").alias("previous"))
+        .where("total_sip IS NOT NULL")
+        .selectExpr("year", "total_sip", "try_divide(total_sip - previous, previous) AS yoy_growth")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.statistics import mean_up_to, quantile, relative_change, sorted_values
 from fundlake.operators.dimensions import with_fund, with_fund_label
-from fundlake.operators.panel import so_far, timeline
+from fundlake.operators.panel import so_far
 from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
 
 
@@ -29,23 +29,47 @@ def max_drawdown(panel: DataFrame) -> DataFrame:
     return panel.groupBy("amfi_code").agg(*drawdown_figures())
 
 
-def drawdown_status(prices: DataFrame) -> DataFrame:
-    """Each fund's latest price, its peak, and its current and worst drawdown."""
-    drawdown = relative_change(F.col("nav"), F.max("nav").over(so_far(timeline())))
+def yearly_drawdowns(prices: DataFrame) -> DataFrame:
+    """Each fund's years on their own, with all that :func:`drawdown_status` needs to chain them."""
+    in_year = Window.partitionBy("amfi_code", "year").orderBy("date")
     return (
-        prices.withColumn("drawdown", drawdown)
-        .groupBy("amfi_code")
+        prices.withColumn("year", F.year("date"))
+        .withColumn("drawdown", relative_change(F.col("nav"), F.max("nav").over(so_far(in_year))))
+        .groupBy("amfi_code", "year")
         .agg(
             F.count("*").alias("price_count"),
             F.max("date").alias("last_date"),
             F.max_by("nav", "date").alias("last_nav"),
             F.max("nav").alias("peak_nav"),
-            F.max_by("drawdown", "date").alias("current_drawdown"),
+            F.min("nav").alias("lowest_nav"),
             F.min("drawdown").alias("max_drawdown"),
         )
     )
 
 
+def drawdown_status(years: DataFrame) -> DataFrame:
+    """Each fund's latest price, its peak, and its current and worst drawdown.
+
+    A fall either lies within a year, or runs from an earlier year's peak to this year's low.
+    """
+    in_order = Window.partitionBy("amfi_code").orderBy("year")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    from_earlier_peak = relative_change(F.col("lowest_nav"), F.max("peak_nav").over(earlier))
+    last_nav = F.max_by("last_nav", "year")
+    return (
+        years.withColumn("max_drawdown", F.least("max_drawdown", from_earlier_peak))
+        .groupBy("amfi_code")
+        .agg(
+            F.sum("price_count").alias("price_count"),
+            F.max("last_date").alias("last_date"),
+            last_nav.alias("last_nav"),
+            F.max("peak_nav").alias("peak_nav"),
+            relative_change(last_nav, F.max("peak_nav")).alias("current_drawdown"),
+            F.min("max_drawdown").alias("max_drawdown"),
+        )
+    )
+
+
 def with_tail_risk(rows: DataFrame, ascending: str, confidence: int = 95) -> DataFrame:
     """Replace an array of sorted returns by its value at risk and the mean return beyond that.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -34,3 +34,8 @@ def read_csv(
     """Read a CSV file or a folder of part files; without a schema every column is text."""
     reader = spark.read.options(**{**_DIALECT, "multiLine": True, **options})
     return reader.csv(path, schema=schema)
+
+
+def as_csv_record() -> Column:
+    """A whole row as the text of one record."""
+    return F.to_csv(F.struct("*"), {**_DIALECT, "header": False})

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fundlake.errors import MissingInputError
 from fundlake.functions.parsing import parse_date, parse_number, parse_whole_number
-from fundlake.runtime import spread
 from fundlake.sources import files
 from fundlake.sources.csv_files import read_csv
 from fundlake.sources.schemas import DATE_TEXT, NUMBER_TEXT, Dataset
@@ -17,9 +16,6 @@ from fundlake.sources.schemas import DATE_TEXT, NUMBER_TEXT, Dataset
 # monotonically_increasing_id() counts the rows of a task in this many low bits.
 _ROW_BITS = 33
 
-# Spark reads a single file of up to this size in one or two tasks, however many cores it has.
-_SMALL_FILE_BYTES = 8 * 2**20
-
 
 @dataclass(frozen=True)
 class RawFolder:
@@ -58,8 +54,6 @@ class RawFolder:
         rows, is_csv = _scan(self.spark, location), location.endswith(".csv")
         if "line_no" in dataset.columns and "line_no" not in rows.columns:
             rows = _with_line_numbers(rows, is_csv)
-        if dataset.main_key in rows.columns and is_small_file(self.spark, location):
-            rows = spread(rows, dataset.main_key)
         return _convert(rows, dataset, _CSV_CONVERTERS) if is_csv else rows
 
     def read_typed(self, dataset: Dataset) -> DataFrame:
@@ -80,15 +74,6 @@ _CSV_CONVERTERS = {
 }
 
 
-def is_small_file(spark: SparkSession, path: str) -> bool:
-    """Whether an input is one small file, which would be parsed on one or two cores.
-
-    Such an input is spread by its main key at once, and later groupings reuse that shuffle. Any
-    other input is left as it is, so that aggregates reduce its hot keys before the first shuffle.
-    """
-    return files.is_file(spark, path) and files.size_in_bytes(spark, path) <= _SMALL_FILE_BYTES
-
-
 def _scan(spark: SparkSession, location: str) -> DataFrame:
     return read_csv(spark, location) if location.endswith(".csv") else spark.read.parquet(location)
 

@@ -15,16 +15,11 @@ NUMBER_TEXT = "number text"
 
 @dataclass(frozen=True)
 class Dataset:
-    """One raw input.
-
-    ``number`` is the prefix of its CSV name, if it is delivered as CSV. ``main_key`` is, for the
-    large datasets, the column that most work on them groups by.
-    """
+    """One raw input. ``number`` is the prefix of its CSV name, if it is delivered as CSV."""
 
     name: str
     number: int | None
     columns: Mapping[str, str]
-    main_key: str | None = None
 
     @property
     def csv_name(self) -> str:
@@ -66,7 +61,6 @@ NAV_HISTORY = Dataset(
     "nav_history",
     2,
     {"line_no": "bigint", "amfi_code": "bigint", "date": DATE_TEXT, "nav": NUMBER_TEXT},
-    main_key="amfi_code",
 )
 AUM_BY_FUND_HOUSE = Dataset(
     "aum_by_fund_house",
@@ -146,7 +140,6 @@ INVESTOR_TRANSACTIONS = Dataset(
         "state": "string",
         "kyc_status": "string",
     },
-    main_key="investor_id",
 )
 PORTFOLIO_HOLDINGS = Dataset(
     "portfolio_holdings",
@@ -178,7 +171,6 @@ NAV_PAYLOADS = Dataset(
         "status_code": "int",
         "body": "string",
     },
-    main_key="fetch_id",
 )
 ADVICE_REQUESTS = Dataset(
     "advice_requests",

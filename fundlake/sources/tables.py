@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.errors import FundlakeError
+from fundlake.runtime import persisted
 from fundlake.sources import files
 
 
@@ -98,28 +99,34 @@ class StoredTable:
     def replace(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows with the same non-null keys, or add them.
 
-        Only partitions that gain or lose a row are rewritten. Repeating a call changes nothing.
+        Only partitions with a changed row are rewritten. Repeating a call changes nothing.
         """
         if not self.exists():
             self.overwrite(self._clustered(rows))
             return
         self._apply_journal()
-        rows.persist()
-        try:
-            affected = rows
-            if self._partitioning.source not in keys:
-                affected = rows.unionByName(self.read().join(rows, list(keys), "left_semi"))
-            touched = self.partitions_of(affected)
+        with persisted(rows):
+            touched = self._partitions_to_rewrite(rows, keys)
             if not touched:
                 return
-            kept = self.read(touched).join(rows, list(keys), "left_anti")
-            journal = self._writer(self._clustered(kept.unionByName(rows)))
+            kept = self.read(touched).join(rows.select(*keys).distinct(), list(keys), "left_anti")
+            added = rows.where(F.expr(self._partitioning.expression).isin(*touched))
+            journal = self._writer(self._clustered(added.unionByName(kept)))
             journal.option("partitionOverwriteMode", "static").parquet(self._journal_rows)
-        finally:
-            rows.unpersist()
         files.write_marker(self.spark, self._journal_marker, touched)
         self._apply_journal()
 
+    def _partitions_to_rewrite(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
+        """Where ``rows`` go or, if a key spans partitions, where they differ from the stored."""
+        if self._partitioning.source in keys:
+            return self.partitions_of(rows)
+        replaced = self.read().join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        both = rows.withColumn("_copies", F.lit(1)).unionByName(
+            replaced.withColumn("_copies", F.lit(-1))
+        )
+        balance = both.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
+        return self.partitions_of(balance.where("_copies != 0"))
+
     def _apply_journal(self) -> None:
         pending = self._pending()
         if not pending:

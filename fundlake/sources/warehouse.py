@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -38,6 +39,9 @@ FACTS = {
 }
 TABLES = DIMENSIONS | FACTS
 
+# View names are shared by a whole session, and its threads may be using different warehouses.
+_VIEWS_LOCK = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -84,13 +88,15 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make every table queryable under its name in this session."""
-        for name in self.table_names():
-            self.storage(name).read().createOrReplaceTempView(name)
+        with _VIEWS_LOCK:
+            for name in self.table_names():
+                self.table(name).createOrReplaceTempView(name)
 
     def sql(self, statement: str, parameters: dict[str, Any] | list | None = None) -> DataFrame:
         """Run SQL over the tables, binding ``:name`` or ``?`` parameters as values."""
-        self.register_views()
-        return self.spark.sql(statement, args=parameters)
+        with _VIEWS_LOCK:
+            self.register_views()
+            return self.spark.sql(statement, args=parameters)
 
     def columns(self, name: str) -> list[tuple[str, str]]:
         """A table's column names and types, without reading its rows."""

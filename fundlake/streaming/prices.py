@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import cleaning, panel, risk
-from fundlake.runtime import checkpoint
+from fundlake.runtime import persisted
 from fundlake.sources.tables import Layout, StoredTable, by_hash, by_year
 from fundlake.streaming.runner import DEFAULT_BUCKETS, run_batches
 
@@ -24,6 +24,10 @@ PUBLISHED_PRICES = Layout(
     by_year("date"),
     ("amfi_code", "date"),
 )
+_YEARLY_SCHEMA = (
+    "amfi_code bigint, year int, price_count bigint, last_date date, last_nav double, "
+    "peak_nav double, lowest_nav double, max_drawdown double"
+)
 _DRAWDOWN_SCHEMA = (
     "amfi_code bigint, price_count bigint, last_date date, last_nav double, peak_nav double, "
     "current_drawdown double, max_drawdown double"
@@ -43,16 +47,14 @@ def merge_daily_prices(batch: DataFrame, store_dir: str) -> None:
     batches does not matter, and merging one again changes nothing.
     """
     table = _daily_table(batch.sparkSession, store_dir)
-    prices = cleaning.first_prices(batch).withColumn("is_new", F.lit(True))
-    if table.exists():
-        prices = _with_stored_neighbours(checkpoint(prices), table.read())
     next_is_new = F.lead("is_new", default=False).over(panel.timeline())
-    changed = (
-        panel.with_carried_until(prices)
-        .withColumn("changed", F.col("is_new") | next_is_new)
-        .where("changed")
-    )
-    table.replace(panel.expand_days(changed).drop("is_new", "changed"), _DAY)
+    with persisted(cleaning.first_prices(batch)) as arrived:
+        changed = (
+            panel.with_carried_until(_with_stored_neighbours(arrived, table.read()))
+            .withColumn("changed", F.col("is_new") | next_is_new)
+            .where("changed")
+        )
+        table.replace(panel.expand_days(changed).drop("is_new", "changed"), _DAY)
 
 
 def follow_daily_prices(
@@ -79,21 +81,24 @@ def monitor_drawdowns(
 ) -> DataFrame:
     """Keep ``drawdowns``, each fund's latest price, peak and falls, current, and return it.
 
-    A late price can move any earlier peak, so no running summary would do. The prices are kept in
-    a table, and the figures of the funds in a batch are recomputed from it.
+    A late price can move any earlier peak, so no running summary would do. Prices are kept in a
+    table and summarised per fund and year. A batch rereads only the years that it has prices in.
     """
-    spark = arrivals.sparkSession
+    spark, by_fund = arrivals.sparkSession, by_hash("amfi_code", buckets)
     prices = StoredTable(spark, store_dir, "published_prices", PUBLISHED_PRICES)
-    layout = Layout(_DRAWDOWN_SCHEMA, by_hash("amfi_code", buckets))
-    drawdowns = StoredTable(spark, store_dir, "drawdowns", layout)
+    yearly = StoredTable(spark, store_dir, "yearly_drawdowns", Layout(_YEARLY_SCHEMA, by_fund))
+    drawdowns = StoredTable(spark, store_dir, "drawdowns", Layout(_DRAWDOWN_SCHEMA, by_fund))
 
     def update(batch: DataFrame, _: int) -> None:
-        arrived = checkpoint(cleaning.first_prices(batch))
-        rivals = prices.read(prices.partitions_of(arrived)).selectExpr(*_DAY, "line_no AS rival")
-        winners = arrived.join(rivals, _DAY, "left").where("rival IS NULL OR line_no < rival")
-        prices.replace(winners.drop("rival"), _DAY)
-        affected = prices.read().join(arrived.select("amfi_code").distinct(), "amfi_code")
-        drawdowns.replace(risk.drawdown_status(affected), ["amfi_code"])
+        with persisted(cleaning.first_prices(batch)) as arrived:
+            years, funds = prices.partitions_of(arrived), arrived.select("amfi_code").distinct()
+            rivals = prices.read(years).selectExpr(*_DAY, "line_no AS rival")
+            winners = arrived.join(rivals, _DAY, "left").where("rival IS NULL OR line_no < rival")
+            prices.replace(winners.drop("rival"), _DAY)
+            changed_years = risk.yearly_drawdowns(prices.read(years).join(funds, "amfi_code"))
+            yearly.replace(changed_years, ["amfi_code", "year"])
+            statuses = risk.drawdown_status(yearly.read().join(funds, "amfi_code"))
+            drawdowns.replace(statuses, ["amfi_code"])
 
     run_batches(arrivals, update, store_dir, "drawdowns", interval)
     return drawdowns.read()
@@ -119,7 +124,10 @@ def _with_stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     known = published.where("date >= first_arrived").select(*earlier.columns).union(earlier)
     stored_line = F.min(F.when(~F.col("is_new"), F.col("line_no")))
     return (
-        arrived.unionByName(known.withColumn("is_new", F.lit(False)))
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(known.withColumn("is_new", F.lit(False)))
+        # A day has at most two rows by now, so one shuffle by fund serves this and the filling.
+        .repartition("amfi_code")
         .groupBy(*_DAY)
         .agg(
             F.min_by("nav", "line_no").alias("nav"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import dimensions, panel, payloads
-from fundlake.runtime import checkpoint, run_concurrently
+from fundlake.runtime import checkpoint, persisted, run_concurrently
 from fundlake.sources import files
 from fundlake.sources.tables import Layout, StoredTable, by_hash
 from fundlake.sources.warehouse import Warehouse
@@ -42,12 +42,12 @@ def refresh_histories(
 
     def refresh(batch: DataFrame, number: int) -> None:
         nonlocal batches
-        parsed = checkpoint(payloads.parse_payloads(batch))
-        run_concurrently(
-            batch.sparkSession,
-            lambda: _replace_older(histories, payloads.newest_usable(parsed)),
-            lambda: _record_failures(parsed, store_dir, number),
-        )
+        with persisted(payloads.parse_payloads(batch)) as parsed:
+            run_concurrently(
+                batch.sparkSession,
+                lambda: _replace_older(histories, payloads.newest_usable(parsed)),
+                lambda: _record_failures(parsed, store_dir, number),
+            )
         batches += 1
 
     started, outcome = dt.datetime.now(dt.UTC), "failed"

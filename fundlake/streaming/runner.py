@@ -7,15 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fundlake.runtime import spread
 from fundlake.sources import files
-from fundlake.sources.raw import is_small_file
 from fundlake.sources.schemas import Dataset
 
 # Folders of a table that is partitioned by the hash of its key. A batch rewrites the folders of
 # the keys it holds, so a large table fed by small batches should be created with many more.
 DEFAULT_BUCKETS = 8
 
+# A large backlog is worked off in batches of this size, so that a stop loses little.
+_BYTES_PER_BATCH = 256 * 2**30
+
 _POLL_SECONDS = 5
 
 
@@ -28,8 +29,9 @@ def landed_files(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(_as_pattern(landing) if files.is_file(spark, landing) else landing)
-    return spread(rows, dataset.main_key) if is_small_file(spark, landing) else rows
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    return reader.parquet(_as_pattern(landing) if files.is_file(spark, landing) else landing)
 
 
 def start(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -29,6 +29,26 @@ _TEST_SETTINGS = {
 }
 
 
+class Answers:
+    """Runs each query at most once per set of tables, in the background if asked early."""
+
+    def __init__(self, spark: SparkSession, data_dirs: dict[str, str], pool: Executor) -> None:
+        queries = all_queries()
+        self._run = cache(lambda name, tables: queries[name](spark, data_dirs[tables]).toArrow())
+        self._pool = pool
+        self._started: dict[tuple[str, str], Future] = {}
+
+    def start(self, name: str, tables: str) -> None:
+        if (name, tables) not in self._started:
+            self._started[name, tables] = self._pool.submit(self._run, name, tables)
+
+    def get(self, name: str, tables: str = "market") -> pa.Table:
+        started = self._started.get((name, tables))
+        if started and not started.cancel():
+            return started.result()
+        return self._run(name, tables)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("fundlake-tests", "local[*]", _TEST_SETTINGS)
@@ -52,24 +72,27 @@ def market_dir(data_dirs: dict[str, str]) -> str:
 
 
 @pytest.fixture(scope="session")
-def start_query(
-    spark: SparkSession, data_dirs: dict[str, str]
-) -> Iterator[Callable[[str, str], Future]]:
-    """Start a query on named tables in the background, once for all tests."""
-    with ThreadPoolExecutor(5) as pool:
-
-        @cache
-        def start(name: str, tables: str) -> Future:
-            return pool.submit(lambda: all_queries()[name](spark, data_dirs[tables]).toArrow())
-
-        yield start
+def answers(spark: SparkSession, data_dirs: dict[str, str]) -> Iterator[Answers]:
+    with ThreadPoolExecutor(3) as pool:
+        yield Answers(spark, data_dirs, pool)
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
-def answer(start_query: Callable[[str, str], Future]) -> Callable[..., pa.Table]:
+def answer(answers: Answers) -> Callable[..., pa.Table]:
     """A query's result on named tables."""
-    return lambda name, tables="market": start_query(name, tables).result()
+    return answers.get
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_answers_early(request: pytest.FixtureRequest) -> None:
+    """Start the queries that the selected tests are marked with, to run beside the other tests."""
+    for test in request.session.items:
+        arguments = getattr(getattr(test, "callspec", None), "params", {})
+        for mark in test.iter_markers("answers"):
+            name, *fixed_tables = mark.args or [arguments["name"]]
+            tables = fixed_tables[0] if fixed_tables else arguments.get("tables", "market")
+            request.getfixturevalue("answers").start(name, tables)
 
 
 @pytest.fixture(scope="session")

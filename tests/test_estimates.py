@@ -15,6 +15,7 @@ from tests.comparing import run_statement
 TABLES = ["market", "sf0.01"]
 
 
+@pytest.mark.answers("approx_column_cardinality")
 @pytest.mark.parametrize("tables", TABLES)
 def test_column_cardinality(answer, data_dirs, tables):
     expected = {}
@@ -27,6 +28,7 @@ def test_column_cardinality(answer, data_dirs, tables):
     assert {(dataset, name): counts for dataset, name, *counts in rows} == expected
 
 
+@pytest.mark.answers("approx_active_investors")
 @pytest.mark.parametrize("tables", TABLES)
 def test_active_investors(answer, data_dirs, tables):
     rows = labelled(data_dirs[tables], "clean_transactions", "fund_house")
@@ -39,6 +41,7 @@ def test_active_investors(answer, data_dirs, tables):
     assert list(result.active_investors) == approx(list(exact["nunique"]), rel=0.05, abs=2)
 
 
+@pytest.mark.answers("approx_category_var")
 @pytest.mark.parametrize("tables", TABLES)
 def test_category_value_at_risk(answer, data_dirs, tables):
     returns = labelled(data_dirs[tables], "daily_returns", "category")
@@ -53,6 +56,7 @@ def test_category_value_at_risk(answer, data_dirs, tables):
         assert (pool <= row["var_95"]).sum() >= 0.049 * len(pool) - 1
 
 
+@pytest.mark.answers("approx_correlated_funds")
 @pytest.mark.parametrize("tables", ["market", "sf0.1"])
 def test_correlated_funds(answer, data_dirs, tables):
     returns = run_statement("daily_returns", data_dirs[tables]).to_pandas()

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from fundlake.jobs.inputs import Inputs
 from fundlake.plans.registry import all_queries
 
 # Queries that are a single lazy plan, so that all of their work can be inspected.
@@ -72,8 +71,9 @@ def test_hot_keys_are_reduced_before_the_first_shuffle(plan_of, query, name):
     assert "partial_" in plan_of(query(name)).rpartition("Exchange")[2]
 
 
-def test_small_single_file_needs_only_one_shuffle(spark, data_dirs, plan_of):
-    assert plan_of(Inputs(spark, data_dirs["sf0.001"]).returns()).count("Exchange") == 1
+@pytest.mark.parametrize("name", ["sip_yoy_growth", "sip_cohorts", "investor_positions"])
+def test_transactions_are_scanned_once(plan_of, query, name):
+    assert len(re.findall(r"FileScan parquet \[\S*amount_inr", plan_of(query(name)))) == 1
 
 
 def test_scan_reads_only_needed_columns_and_skips_rows_without_a_code(plan_of, query):

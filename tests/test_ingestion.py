@@ -1,7 +1,6 @@
 """Reading, inspecting and profiling raw files. All corrupted text is made up for the tests."""
 
 import datetime as dt
-import json
 import math
 import re
 
@@ -36,6 +35,7 @@ def typed(value, kind):
     return value
 
 
+@pytest.mark.answers("raw_csv_ingest")
 def test_typed_tables_keep_every_row_and_null_only_unreadable_cells(answer):
     market, expected = build_market(), []
     for dataset in DELIVERED:
@@ -85,6 +85,7 @@ def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     assert not (tmp_path / "typed").exists()
 
 
+@pytest.mark.answers("raw_file_inspection")
 def test_inspection_describes_each_landed_dataset(answer):
     market = build_market()
     reports = {row["dataset"]: row for row in answer("raw_file_inspection").to_pylist()}
@@ -107,11 +108,12 @@ def test_inspection_reports_unreadable_datasets_and_goes_on(spark, tmp_path):
         (tmp_path / name).write_text(content)
     good, empty, ragged = inspection.inspect_folder(spark, str(tmp_path)).collect()
     assert (good.row_count, good.column_types, good.error) == (1, ["int", "double", "string"], None)
-    assert json.loads(*good.preview) == {"id": 1, "price": 2.5, "note": "two\nlines"}
+    assert good.preview == ['1,2.5,"two\nlines"']
     for unreadable in (empty, ragged):
         assert unreadable.error and unreadable.row_count is None
 
 
+@pytest.mark.answers("raw_quality_report")
 @pytest.mark.parametrize("tables", ["market", "sf0.001"])
 def test_quality_report_equals_counting_by_hand(answer, data_dirs, tables):
     expected = []

@@ -76,6 +76,7 @@ def bisect_growth(amounts, years, value):
     return low
 
 
+@pytest.mark.answers("sip_money_weighted_return")
 @pytest.mark.parametrize("tables", ["market", "sf0.001"])
 def test_money_weighted_return_equals_bisection(answer, data_dirs, tables):
     prices = run_statement("daily_prices", data_dirs[tables]).to_pandas(date_as_object=False)

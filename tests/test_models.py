@@ -22,6 +22,7 @@ def funds_with_enough_returns(data_dir):
     return summary[summary.observations >= 30].set_index("amfi_code").sort_index()
 
 
+@pytest.mark.answers("fund_risk_clusters")
 @pytest.mark.parametrize("tables", ["market", "sf0.01"])
 def test_clusters_are_tighter_than_bands_of_volatility(answer, data_dirs, tables):
     funds = answer("fund_risk_clusters", tables).to_pandas().set_index("amfi_code").sort_index()
@@ -46,11 +47,13 @@ def test_clusters_are_tighter_than_bands_of_volatility(answer, data_dirs, tables
     assert scatter(funds.cluster) <= scatter(bands)
 
 
+@pytest.mark.answers("fund_risk_clusters")
 def test_clusters_do_not_depend_on_the_partitioning(spark, answer, market_dir):
     daily = Inputs(spark, market_dir).panel().repartition(3, "amfi_code")
     assert_same_rows(clusters.risk_clusters(daily), answer("fund_risk_clusters"))
 
 
+@pytest.mark.answers("risk_level_prediction", "sf0.01")
 def test_risk_levels_beat_the_commonest_label(answer, data_dirs):
     funds = answer("risk_level_prediction", "sf0.01").to_pandas()
     assert sorted(funds.amfi_code) == list(funds_with_enough_returns(data_dirs["sf0.01"]).index)
@@ -78,6 +81,7 @@ def test_a_fund_never_learns_from_its_own_label(frame, labels, predictions):
     assert values(predicted, "predicted_level") == predictions
 
 
+@pytest.mark.answers("sip_lapse_prediction")
 @pytest.mark.parametrize("tables", ["market", "sf0.01"])
 def test_lapse_prediction_covers_the_paying_investors(answer, data_dirs, tables):
     sips = run_statement("sips", data_dirs[tables]).to_pandas()
@@ -93,6 +97,7 @@ def test_lapse_prediction_covers_the_paying_investors(answer, data_dirs, tables)
     assert predicted.lapse_probability.between(0, 1).all()
 
 
+@pytest.mark.answers("sip_lapse_prediction", "sf0.01")
 def test_lapse_probability_ranks_those_who_lapsed_higher(answer):
     predicted = answer("sip_lapse_prediction", "sf0.01").to_pandas()
     ranks = predicted.lapse_probability.rank()[predicted.lapsed]
@@ -100,6 +105,7 @@ def test_lapse_probability_ranks_those_who_lapsed_higher(answer):
     assert area_under_curve >= 0.7
 
 
+@pytest.mark.answers("sip_lapse_prediction", "sf0.01")
 def test_lapse_probability_ignores_later_transactions(spark, answer, data_dirs):
     transactions = Inputs(spark, data_dirs["sf0.01"]).transactions()
     known = transactions.where(F.col("transaction_date") <= TRAINING_CUTOFF)
@@ -125,6 +131,7 @@ def recommended(result):
     return result.to_pandas().sort_values("position").groupby("investor_id").amfi_code.agg(list)
 
 
+@pytest.mark.answers("personalised_fund_recommendations")
 @pytest.mark.parametrize("tables", ["market", "sf0.01"])
 def test_recommendations_equal_scoring_every_fund(answer, data_dirs, tables):
     baskets, _ = first_purchases(data_dirs[tables])
@@ -140,6 +147,7 @@ def test_recommendations_equal_scoring_every_fund(answer, data_dirs, tables):
     assert recommended(answer("personalised_fund_recommendations", tables)).to_dict() == expected
 
 
+@pytest.mark.answers("personalised_fund_recommendations", "sf0.1")
 def test_recommendations_foresee_more_purchases_than_popularity(answer, data_dirs):
     baskets, later = first_purchases(data_dirs["sf0.1"])
     popular = list(baskets.explode().value_counts().index)

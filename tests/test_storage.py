@@ -1,8 +1,11 @@
 """Stored tables and the warehouse: replacement, recovery after a stop, and SQL access."""
 
 import datetime as dt
+import shutil
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from fundlake.errors import FundlakeError, MissingInputError, WarehouseNotReadyError
 from fundlake.jobs import warehouse_load
@@ -46,7 +49,7 @@ def test_replacement_that_stops_halfway_is_whole_for_readers_and_later_finished(
 ):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         # The last step, which empties 2023, never happens.
-        patch.setattr(StoredTable, "_no_rows", fail)
+        patch.setattr(table, "_no_rows", fail)
         table.replace(frame([(1, IN_2025, 9.0)], SCHEMA), ["code"])
     assert tuples(table.read()) == [(1, IN_2025, 9), (2, IN_2024, 2)]
     table.replace(frame([(3, IN_2024, 3.0)], SCHEMA), ["code"])
@@ -98,12 +101,14 @@ def test_missing_input_leaves_the_warehouse_as_it_was(spark, warehouse, tmp_path
 
 
 def test_stopped_rebuild_is_not_served_and_a_rerun_adds_nothing(
-    spark, market_dir, tmp_path, monkeypatch, caplog
+    spark, market_dir, tmp_path, tmp_path_factory, caplog
 ):
     earlier = warehouse_load.load_tables(spark, market_dir, str(tmp_path), ["dim_fund"])
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(warehouse_load.constraints, "warehouse_violations", fail)
-        warehouse_load.rebuild_warehouse(spark, market_dir, str(tmp_path))
+    # A made-up corrupt file stops the rebuild after it has written most of the tables.
+    damaged = shutil.copytree(market_dir, tmp_path_factory.mktemp("damaged") / "raw")
+    (damaged / "scheme_performance.parquet" / "part-001.parquet").write_text("not Parquet")
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        warehouse_load.rebuild_warehouse(spark, str(damaged), str(tmp_path))
     with pytest.raises(WarehouseNotReadyError):
         earlier.table("dim_fund")
 

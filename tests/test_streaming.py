@@ -47,7 +47,8 @@ def test_shuffled_batches_and_a_replay_give_the_batch_answer(
 
     def stop_after_writing(table, rows, keys):
         replace(table, rows, keys)
-        raise RuntimeError("stopped before the batch was committed")
+        if table.path.startswith(str(tmp_path)):
+            raise RuntimeError("stopped before the batch was committed")
 
     land(tmp_path / "landing", second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):

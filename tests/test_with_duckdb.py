@@ -9,14 +9,7 @@ from tests.comparing import assert_same_rows, run_statement
 STATED = sorted(filter(cross_check.has_statement, all_queries()))
 
 
-@pytest.fixture(scope="module", autouse=True)
-def start_selected_queries(request, start_query):
-    """Run the queries side by side; each test then waits for its own."""
-    for test in request.session.items:
-        if test.module is request.module:
-            start_query(test.callspec.params["name"], test.callspec.params["tables"])
-
-
+@pytest.mark.answers
 @pytest.mark.parametrize("tables", ["market", "sf0.001"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_agrees_with_its_statement(answer, data_dirs, name, tables):
