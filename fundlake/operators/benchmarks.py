@@ -23,13 +23,14 @@ def on_market_dates(closes: DataFrame, indices: Sequence[str] | None = None) ->
 
     An index carries its latest close over the dates it lacks, and is null before its first.
     """
+    close = F.struct("index_name", "close_value")
     if indices is None:
         names = closes.agg(F.collect_set("index_name")).scalar()
     else:
-        names = F.lit(list(indices))
+        names, close = F.lit(list(indices)), F.when(F.col("index_name").isin(*indices), close)
     return (
         closes.groupBy("date")
-        .agg(F.expr("map_from_entries(collect_list(struct(index_name, close_value))) AS closes"))
+        .agg(F.map_from_entries(F.collect_list(close)).alias("closes"))
         .withColumn("names", names)
         .select(F.explode("names").alias("index_name"), "date", "closes")
         .selectExpr("index_name", "date", "closes[index_name] AS close_value")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.statistics import tie_rounded
 from fundlake.operators.dimensions import with_fund, with_fund_label
-from fundlake.operators.panel import daily_returns
+from fundlake.operators.panel import daily_returns, timeline
 
 
 def monthly_average_nav(daily_prices: DataFrame, funds: DataFrame) -> DataFrame:
@@ -39,6 +39,37 @@ def top_volatile_funds(
     )
 
 
+def price_anomalies(prices: DataFrame, jump: float = 1.5, gap_days: int = 30) -> DataFrame:
+    """Published prices that deserve a look before the fund's figures are trusted.
+
+    A price that is over ``jump`` times higher or lower than the last is a ``spike`` if the next
+    one comes back, as with a slipped decimal point, and else a ``shift``, as with a unit split.
+    One that follows more than ``gap_days`` without a price is a ``gap``.
+    """
+
+    def far(one: Column, other: Column) -> Column:
+        return (one > other * jump) | (other > one * jump)
+
+    nav = F.col("nav")
+    before_last, last, following = (F.lag(nav, steps).over(timeline()) for steps in (2, 1, -1))
+    ends_a_spike = far(last, before_last) & ~far(nav, before_last)
+    jumped = far(nav, last) & ~ends_a_spike.eqNullSafe(True)
+    days = F.datediff("date", F.lag("date").over(timeline()))
+    anomaly = (
+        F.when(jumped & ~far(following, last), "spike")
+        .when(jumped, "shift")
+        .when(days > gap_days, "gap")
+    )
+    return prices.select(
+        "amfi_code",
+        "date",
+        anomaly.alias("anomaly"),
+        "nav",
+        last.alias("previous_nav"),
+        days.alias("days_since_previous"),
+    ).where("anomaly IS NOT NULL")
+
+
 def nav_trends(daily_prices: DataFrame, funds: DataFrame) -> DataFrame:
     """The daily prices of the given funds, with their name and category."""
     named = with_fund(daily_prices, funds, "fund_name", "category", how="inner")

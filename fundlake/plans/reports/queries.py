@@ -24,6 +24,11 @@ def top_volatile_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_reports.top_volatile_funds(inputs.daily_prices(), inputs.funds())
 
 
+def nav_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that look like slipped decimal points or unit splits, or that end a long silence."""
+    return price_reports.price_anomalies(Inputs(spark, data_dir).prices())
+
+
 def low_cost_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed funds with a reported expense ratio below one percent, cheapest first."""
     inputs = Inputs(spark, data_dir)

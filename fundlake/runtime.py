@@ -90,9 +90,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash-partition rows that are few but expensive to process.
 
     Adaptive execution sizes partitions by bytes and would merge them into very few tasks; an
-    explicit partition count is left alone.
+    explicit partition count is left alone. It is the session's own choice, or else two per core.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return rows.repartition(int(chosen or 2 * spark.sparkContext.defaultParallelism), *keys)
 
 
 def ship_to_executors(module_name: str) -> None:

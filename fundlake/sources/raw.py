@@ -13,8 +13,24 @@ from fundlake.sources import files
 from fundlake.sources.csv_files import read_csv
 from fundlake.sources.schemas import DATE_TEXT, NUMBER_TEXT, Dataset
 
-# monotonically_increasing_id() counts the rows of a task in this many low bits.
-_ROW_BITS = 33
+# A CSV value may hold a line break, so one task has to read a whole file. Set this session
+# setting to false for inputs without any, and Spark splits large files over many tasks.
+MULTILINE_SETTING = "spark.fundlake.csv.multiLine"
+
+# A derived line number is the file's number followed by this many bits for the place in the file.
+_PLACE_BITS = 42
+
+# monotonically_increasing_id() counts the rows of a task in these low bits.
+_ROW_IN_TASK_MASK = 2**33 - 1
+
+_TEXT_CONVERTERS = {DATE_TEXT: parse_date, NUMBER_TEXT: parse_number}
+_CSV_CONVERTERS = {
+    "bigint": parse_whole_number,
+    "int": lambda text: parse_whole_number(text, "int"),
+    "double": parse_number,
+    "timestamp": lambda text: text.try_cast("timestamp"),
+    "array<string>": lambda text: F.from_json(text, "array<string>"),
+}
 
 
 @dataclass(frozen=True)
@@ -64,18 +80,12 @@ class RawFolder:
         return _convert(rows, dataset, _TEXT_CONVERTERS).select(*dataset.columns)
 
 
-_TEXT_CONVERTERS = {DATE_TEXT: parse_date, NUMBER_TEXT: parse_number}
-_CSV_CONVERTERS = {
-    "bigint": parse_whole_number,
-    "int": lambda text: parse_whole_number(text, "int"),
-    "double": parse_number,
-    "timestamp": lambda text: text.try_cast("timestamp"),
-    "array<string>": lambda text: F.from_json(text, "array<string>"),
-}
-
-
 def _scan(spark: SparkSession, location: str) -> DataFrame:
-    return read_csv(spark, location) if location.endswith(".csv") else spark.read.parquet(location)
+    if not location.endswith(".csv"):
+        return spark.read.parquet(location)
+    # Part files whose headers disagree are refused instead of being read by position.
+    multiline = spark.conf.get(MULTILINE_SETTING, "true")
+    return read_csv(spark, location, multiLine=multiline, enforceSchema=False)
 
 
 def _convert(rows: DataFrame, dataset: Dataset, converters: dict) -> DataFrame:
@@ -94,16 +104,15 @@ def _with_line_numbers(rows: DataFrame, is_csv: bool) -> DataFrame:
         [(path, number) for number, path in enumerate(sorted(rows.inputFiles()))],
         "source_file string, file_number bigint",
     ).withColumn("source_file", _without_scheme("source_file"))
-    # One task reads a whole CSV file from its start, so the task's row count follows the file.
-    place = (
-        F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-        if is_csv
-        else F.col("_metadata.row_index")
-    )
+    place = F.col("_metadata.row_index")
+    if is_csv:
+        # A split has fewer rows than bytes, so its rows never reach the start of the next split.
+        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+        place = F.col("_metadata.file_block_start") + row_in_task
     located = rows.withColumns(
         {"source_file": _without_scheme("_metadata.file_path"), "place_in_file": place}
     )
-    line_no = F.shiftleft("file_number", _ROW_BITS) + F.col("place_in_file") + 1
+    line_no = F.shiftleft("file_number", _PLACE_BITS) + F.col("place_in_file") + 1
     return (
         located.join(file_order, "source_file", "left")
         .select(line_no.alias("line_no"), "*")

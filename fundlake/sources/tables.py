@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.errors import FundlakeError
-from fundlake.runtime import persisted
+from fundlake.runtime import checkpoint
 from fundlake.sources import files
 
 
@@ -105,14 +105,14 @@ class StoredTable:
             self.overwrite(self._clustered(rows))
             return
         self._apply_journal()
-        with persisted(rows):
-            touched = self._partitions_to_rewrite(rows, keys)
-            if not touched:
-                return
-            kept = self.read(touched).join(rows.select(*keys).distinct(), list(keys), "left_anti")
-            added = rows.where(F.expr(self._partitioning.expression).isin(*touched))
-            journal = self._writer(self._clustered(added.unionByName(kept)))
-            journal.option("partitionOverwriteMode", "static").parquet(self._journal_rows)
+        rows = checkpoint(rows)
+        touched = self._partitions_to_rewrite(rows, keys)
+        if not touched:
+            return
+        kept = self.read(touched).join(rows.select(*keys).distinct(), list(keys), "left_anti")
+        added = rows.where(F.expr(self._partitioning.expression).isin(*touched))
+        journal = self._writer(self._clustered(added.unionByName(kept)))
+        journal.option("partitionOverwriteMode", "static").parquet(self._journal_rows)
         files.write_marker(self.spark, self._journal_marker, touched)
         self._apply_journal()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import cleaning, panel, risk
-from fundlake.runtime import persisted
+from fundlake.runtime import checkpoint
 from fundlake.sources.tables import Layout, StoredTable, by_hash, by_year
 from fundlake.streaming.runner import DEFAULT_BUCKETS, run_batches
 
@@ -47,14 +47,14 @@ def merge_daily_prices(batch: DataFrame, store_dir: str) -> None:
     batches does not matter, and merging one again changes nothing.
     """
     table = _daily_table(batch.sparkSession, store_dir)
+    prices = _with_stored_neighbours(checkpoint(cleaning.first_prices(batch)), table.read())
     next_is_new = F.lead("is_new", default=False).over(panel.timeline())
-    with persisted(cleaning.first_prices(batch)) as arrived:
-        changed = (
-            panel.with_carried_until(_with_stored_neighbours(arrived, table.read()))
-            .withColumn("changed", F.col("is_new") | next_is_new)
-            .where("changed")
-        )
-        table.replace(panel.expand_days(changed).drop("is_new", "changed"), _DAY)
+    changed = (
+        panel.with_carried_until(prices)
+        .withColumn("changed", F.col("is_new") | next_is_new)
+        .where("changed")
+    )
+    table.replace(panel.expand_days(changed).drop("is_new", "changed"), _DAY)
 
 
 def follow_daily_prices(
@@ -90,15 +90,15 @@ def monitor_drawdowns(
     drawdowns = StoredTable(spark, store_dir, "drawdowns", Layout(_DRAWDOWN_SCHEMA, by_fund))
 
     def update(batch: DataFrame, _: int) -> None:
-        with persisted(cleaning.first_prices(batch)) as arrived:
-            years, funds = prices.partitions_of(arrived), arrived.select("amfi_code").distinct()
-            rivals = prices.read(years).selectExpr(*_DAY, "line_no AS rival")
-            winners = arrived.join(rivals, _DAY, "left").where("rival IS NULL OR line_no < rival")
-            prices.replace(winners.drop("rival"), _DAY)
-            changed_years = risk.yearly_drawdowns(prices.read(years).join(funds, "amfi_code"))
-            yearly.replace(changed_years, ["amfi_code", "year"])
-            statuses = risk.drawdown_status(yearly.read().join(funds, "amfi_code"))
-            drawdowns.replace(statuses, ["amfi_code"])
+        arrived = checkpoint(cleaning.first_prices(batch))
+        years, funds = prices.partitions_of(arrived), arrived.select("amfi_code").distinct()
+        rivals = prices.read(years).selectExpr(*_DAY, "line_no AS rival")
+        winners = arrived.join(rivals, _DAY, "left").where("rival IS NULL OR line_no < rival")
+        prices.replace(winners.drop("rival"), _DAY)
+        changed_years = risk.yearly_drawdowns(prices.read(years).join(funds, "amfi_code"))
+        yearly.replace(changed_years, ["amfi_code", "year"])
+        statuses = risk.drawdown_status(yearly.read().join(funds, "amfi_code"))
+        drawdowns.replace(statuses, ["amfi_code"])
 
     run_batches(arrivals, update, store_dir, "drawdowns", interval)
     return drawdowns.read()

@@ -10,7 +10,7 @@ from pytest import approx
 
 from fundlake.errors import MissingBenchmarkError
 from fundlake.functions.statistics import t_angle, t_probability
-from fundlake.operators import benchmarks, panel, performance, regression, risk
+from fundlake.operators import benchmarks, panel, performance, price_reports, regression, risk
 from fundlake.settings import Conventions
 from tests.comparing import assert_same_rows, tuples, values
 
@@ -80,6 +80,16 @@ def test_first_of_two_equal_drawdowns_is_reported(frame):
     assert tuples(worst) == [(1, -0.5, january(1), january(2))]
 
 
+def test_anomalies_tell_spikes_from_splits_and_gaps(frame):
+    published = {1: 10.0, 2: 100.0, 3: 10.5, 4: 1.05, 5: 1.1, 36: 1.2}
+    rows = [(1, january(day), nav) for day, nav in published.items()]
+    assert tuples(price_reports.price_anomalies(frame(rows, PRICES)), "date", "anomaly") == [
+        (january(2), "spike"),
+        (january(4), "shift"),
+        (january(36), "gap"),
+    ]
+
+
 def test_shape_is_bias_corrected(returns_of):
     shape = performance.return_distribution(returns_of([1.0, 2.0, 4.0, 8.0, 20.0]))
     assert tuples(shape, "median_return", "skewness", "excess_kurtosis") == [

@@ -13,7 +13,7 @@ from fundlake.jobs.inputs import Inputs
 from fundlake.operators import quality
 from fundlake.sources import schemas
 from fundlake.sources.csv_files import read_csv, write_csv
-from fundlake.sources.raw import RawFolder
+from fundlake.sources.raw import MULTILINE_SETTING, RawFolder
 from tests.comparing import tuples
 from tests.market import build_market, land, to_table
 
@@ -56,10 +56,9 @@ def test_any_text_survives_csv(spark, frame, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path / "texts"))) == tuples(rows)
 
 
-def test_csv_is_read_by_column_name_and_in_file_order(spark, tmp_path):
-    (tmp_path / "02_nav_history.csv").write_bytes(
-        b"nav,date,note,amfi_code\r\nNA,2024-01-02,,7\r\n9,2024-01-02,,7.0\r\n8,2024-01-02,,7\r\n"
-    )
+def test_spreadsheet_csv_is_read_by_column_name_and_in_file_order(spark, tmp_path):
+    lines = ["nav,date,note,amfi_code", "NA,2024-01-02,,7", "9,2024-01-02,,7.0", "8,2024-01-02,,7"]
+    (tmp_path / "02_nav_history.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     assert tuples(Inputs(spark, str(tmp_path)).prices()) == [(7, dt.date(2024, 1, 2), 9.0)]
 
 
@@ -76,6 +75,16 @@ def test_missing_line_numbers_follow_file_names_not_sizes(spark, tmp_path, exten
     assert [int(nav) for _, nav in tuples(rows)] == list(range(1, 900))
 
 
+def test_large_csv_without_line_breaks_is_split_and_keeps_its_order(spark, tmp_path):
+    (tmp_path / "nav_history.csv").write_text("\n".join(["nav", *map(str, range(2000))]))
+    session = spark.newSession()
+    session.conf.set(MULTILINE_SETTING, "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    raw = RawFolder(session, str(tmp_path))
+    assert raw.scan(schemas.NAV_HISTORY).rdd.getNumPartitions() > 5
+    assert [int(nav) for _, nav in tuples(raw.read(schemas.NAV_HISTORY))] == list(range(2000))
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     (tmp_path / "02_nav_history.csv").write_text("amfi_code,date\n1,2024-01-02\n")
     with pytest.raises(MissingInputError, match="fund_master, aum_by_fund_house"):
