@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.jobs.inputs import Inputs
 from fundlake.operators import cleaning, optimizer, selection
+from fundlake.operators.frames import lookup
 from fundlake.runtime import checkpoint
 from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
 from fundlake.sources.results import ResultFolder
@@ -60,7 +61,7 @@ def run_portfolio_optimizer(
     )
 
     def per_request(results: DataFrame) -> DataFrame:
-        return assignments.drop("funds").join(results, "universe_id").drop("universe_id")
+        return lookup(assignments.drop("funds"), results, "universe_id").drop("universe_id")
 
     frontiers = optimizer.frontier(optima)
     calmest = frontiers.groupBy("universe_id").agg(F.min("volatility").alias("lowest"))
@@ -116,4 +117,4 @@ def _share_universes(chosen: DataFrame) -> DataFrame:
         chosen.groupBy("request_id").agg(F.sort_array(F.collect_list("amfi_code")).alias("funds"))
     )
     universes = choices.groupBy("funds").agg(F.min("request_id").alias("universe_id"))
-    return checkpoint(choices.join(universes, "funds"))
+    return checkpoint(lookup(choices, universes, "funds"))

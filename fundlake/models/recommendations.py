@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.labels import REDEMPTION, is_type
-from fundlake.operators.frames import top_per_group, union_all
+from fundlake.operators.frames import lookup, top_per_group, union_all
 from fundlake.operators.ranking import with_positions
 from fundlake.runtime import checkpoint
 
@@ -34,7 +34,7 @@ def recommend_from_purchases(
     prior = F.count("*") * (PRIOR_LINKS / max(holdings.count(), 1))
     popularity = holdings.groupBy("amfi_code").agg(prior.alias("prior"))
     investors = (
-        holdings.join(popularity, "amfi_code")
+        lookup(holdings, popularity, "amfi_code")
         .groupBy("investor_id")
         .agg(
             F.min_by("amfi_code", F.struct("prior", "amfi_code")).alias("rarest"),
@@ -42,7 +42,7 @@ def recommend_from_purchases(
         )
     )
     # A list is named by the funds it starts from: one for related funds, none for popular ones.
-    related = _links(holdings).join(popularity, "amfi_code")
+    related = lookup(_links(holdings), popularity, "amfi_code")
     lists = union_all(
         [
             related.selectExpr("array(origin) AS list", "amfi_code", "links + prior AS score"),
@@ -68,7 +68,7 @@ def _first_purchases(transactions: DataFrame, funds: DataFrame, cutoff: dt.date)
         transactions.where(bought & F.col("investor_id").isNotNull())
         .groupBy("investor_id", "amfi_code")
         .agg(F.min("transaction_date").alias("first_date"))
-        .join(funds, "amfi_code", "left_semi")
+        .transform(lookup, funds.select("amfi_code"), "amfi_code")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.labels import normalize_kyc_status, normalize_transaction_type
 from fundlake.functions.parsing import parse_date, parse_number
-from fundlake.operators.frames import first_per_key, first_present, with_columns_once
+from fundlake.operators.frames import first_per_key, first_present, lookup, with_columns_once
 
 # Inclusive bounds, in percent, of an acceptable expense ratio and a plausible one-year return.
 EXPENSE_RATIO_RANGE = (0.1, 2.5)
@@ -77,8 +77,7 @@ def rejected_prices(nav_history: DataFrame) -> DataFrame:
     )
     duplicate = F.when(F.col("line_no") > F.col("first_line"), "duplicate")
     return (
-        screen(nav_history, PRICE_RULES)
-        .join(repeated_days, day, "left")
+        lookup(screen(nav_history, PRICE_RULES), repeated_days, day, "left")
         .select(*nav_history.columns, F.coalesce("reason", duplicate).alias("reason"))
         .where("reason IS NOT NULL")
     )

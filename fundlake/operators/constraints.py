@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.labels import TRANSACTION_TYPES
 from fundlake.functions.parsing import parse_date, parse_number
-from fundlake.operators.frames import stack_named
+from fundlake.operators.frames import lookup, stack_named
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ def count_violations(table: DataFrame, **rules: Column | ForeignKey) -> DataFram
     for name, rule in rules.items():
         if isinstance(rule, ForeignKey):
             parent = rule.parent.toDF(name).distinct()
-            table = table.join(parent, F.col(rule.column) == F.col(name), "left")
+            table = lookup(table, parent, F.col(rule.column) == F.col(name), "left")
             counts.append((F.count(rule.column) - F.count(name)).alias(name))
         else:
             counts.append(rule.alias(name))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.parsing import parse_date, parse_number
 from fundlake.operators.cleaning import first_listing
-from fundlake.operators.frames import first_present, union_all
+from fundlake.operators.frames import first_present, lookup, union_all
 from fundlake.settings import UNKNOWN
 
 # Master columns that each fund attribute may come from, in order of preference.
@@ -37,10 +37,10 @@ def with_fund(rows: DataFrame, funds: DataFrame, *attributes: str, how: str = "l
     """Add some or all fund attributes. An ``inner`` join leaves out codes that the master lacks.
 
     The dimension grows with the funds, so it gets no broadcast hint: Spark broadcasts it while
-    its size allows and shuffles beyond that.
+    its size allows, and beyond that shuffles and splits any hot fund.
     """
     wanted = funds.select("amfi_code", *(attributes or ATTRIBUTE_SOURCES))
-    return rows.join(wanted, "amfi_code", how)
+    return lookup(rows, wanted, "amfi_code", how)
 
 
 def with_fund_label(rows: DataFrame, funds: DataFrame, name: str) -> DataFrame:

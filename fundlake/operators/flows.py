@@ -67,7 +67,7 @@ def fund_monthly_flows(transactions: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def daily_category_flows(transactions: DataFrame, funds: DataFrame) -> DataFrame:
-    """Count and totals by type for each day and fund category; ``transactions`` may be a stream."""
+    """Count and totals by type for each day and fund category."""
     return (
         with_fund_label(transactions, funds, "category")
         .groupBy("transaction_date", "category")

@@ -47,6 +47,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "line_no")
     return rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in others))
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have a hot key to a table that was aggregated by that key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which such
+    a table does not. Rebalancing gives it one, and also shows Spark its true size, so that it is
+    broadcast if and only if it is small.
+    """
+    return rows.join(table.hint("rebalance"), on, how)
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.cash_flows import growth_factor
 from fundlake.functions.labels import LUMPSUM, REDEMPTION, SIP, total_of_type
+from fundlake.operators.frames import lookup
 from fundlake.operators.investors import identified_sips
 from fundlake.operators.panel import fill_calendar, latest_prices
 
@@ -35,7 +36,7 @@ def investor_positions(transactions: DataFrame, prices: DataFrame) -> DataFrame:
             F.expr("sum(if(nav IS NULL, transactions, 0)) AS unpriced_count"),
         )
     )
-    return holdings.join(latest_prices(prices), "amfi_code", "left").selectExpr(
+    return lookup(holdings, latest_prices(prices), "amfi_code", "left").selectExpr(
         *_HOLDING,
         "invested",
         "redeemed",
@@ -61,13 +62,12 @@ def money_weighted_returns(transactions: DataFrame, prices: DataFrame) -> DataFr
             F.sum(F.col("paid_in") / F.col("nav")).alias("units"),
             F.collect_list(F.struct("date", "paid_in")).alias("payments"),
         )
-        .join(latest_prices(prices), "amfi_code")
     )
     value = F.col("units") * F.col("last_nav")
     years_held = F.transform(
         "payments.date", lambda day: F.datediff("last_date", day) / DAYS_PER_YEAR
     )
-    return schedules.select(
+    return lookup(schedules, latest_prices(prices), "amfi_code").select(
         *_HOLDING,
         "instalments",
         "invested",

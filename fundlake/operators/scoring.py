@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.statistics import tie_rounded
 from fundlake.operators import benchmarks, performance, regression, risk
 from fundlake.operators.dimensions import ATTRIBUTE_SOURCES, with_fund
+from fundlake.operators.frames import lookup
 from fundlake.operators.ranking import with_average_ranks
 from fundlake.runtime import checkpoint
 from fundlake.settings import (
@@ -166,5 +167,5 @@ def alpha_beta_report(
 def _with_peer_count(rows: DataFrame, figures: DataFrame, within: Sequence[str]) -> DataFrame:
     counts = figures.groupBy(*within).agg(F.count("*").alias("peer_count"))
     if within:
-        return rows.join(counts, list(within))
+        return lookup(rows, counts, list(within))
     return rows.withColumn("peer_count", counts.scalar())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.keywords import compile_keyword, name_trigrams, required_trigrams
 from fundlake.operators.cleaning import first_listing
 from fundlake.operators.dimensions import attribute
-from fundlake.operators.frames import first_per_key, top_per_group
+from fundlake.operators.frames import first_per_key, lookup, top_per_group
 from fundlake.operators.tiles import compare_in_tiles
 from fundlake.runtime import checkpoint, ship_to_executors
 
@@ -32,7 +32,7 @@ def select_universes(
     candidates = checkpoint(_candidates(master))
     asking = requests.where("fund_keywords IS NOT NULL")
     keywords = asking.select("request_id", F.posexplode("fund_keywords").alias("choice", "keyword"))
-    by_keyword = keywords.join(first_matches(keywords, candidates, size), "keyword").selectExpr(
+    by_keyword = lookup(keywords, first_matches(keywords, candidates, size), "keyword").selectExpr(
         "request_id", "amfi_code", "fund_name", "false AS fallback", "choice", "place"
     )
     top_ups = (
@@ -69,7 +69,7 @@ def first_matches(
         .distinct()
         .select("keyword", F.posexplode_outer(alternatives).alias("alternative", "trigrams"))
         .withColumn("trigram", F.explode("trigrams"))
-        .join(names_per_trigram, "trigram", "left")
+        .transform(lookup, names_per_trigram, "trigram", "left")
         .groupBy("keyword", "alternative")
         .agg(F.min(F.struct("right_rows", "trigram")).alias("rarest"))
         .select("keyword", "rarest.*")

@@ -50,7 +50,7 @@ def correlated_funds(
     filed = top_per_group(located, ["returns"], ["amfi_code"], count + 1).select(
         "amfi_code", "returns", F.col("pivots")[0].alias("pivot")
     )
-    sizes = group_sizes(searching, filed, "pivot")
+    sizes = checkpoint(group_sizes(searching, filed, "pivot"))
     closest = compare_in_tiles(
         searching.join(sizes, "pivot"),
         filed.join(sizes, "pivot"),

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators import cleaning, flows, investors
+from fundlake.runtime import checkpoint
 from fundlake.sources import files
 from fundlake.sources.tables import Layout, StoredTable, by_hash, by_year
 from fundlake.streaming.runner import DEFAULT_BUCKETS, await_all, run_batches, start
 
 DAILY_FLOWS = Layout(
     "transaction_date date, category string, transactions_count bigint, sip_amount double, "
-    "lumpsum_amount double, redemption_amount double",
+    "lumpsum_amount double, redemption_amount double, last_batch bigint",
     by_year("transaction_date"),
 )
 _SIP_STATUS_SCHEMA = (
@@ -61,16 +62,30 @@ def track_daily_flows(
 ) -> DataFrame:
     """Keep ``daily_flows``, the totals per day and fund category, current, and return it.
 
-    The stream's state has one row per day and category, however many transactions there are.
+    Each batch's totals are added to the stored ones. A row remembers the last batch that it
+    includes, so a replayed batch is not added twice. The join to the funds runs as a batch query
+    and not inside the stream, where Spark could not split a hot fund.
     """
     table = StoredTable(arrivals.sparkSession, store_dir, "daily_flows", DAILY_FLOWS)
-    totals = flows.daily_category_flows(cleaning.clean_transactions(arrivals), funds)
-
-    def save(changed: DataFrame, _: int) -> None:
-        table.replace(changed, ["transaction_date", "category"])
-
-    run_batches(totals, save, store_dir, "daily_flows", interval)
-    return table.read()
+    keys = ["transaction_date", "category"]
+
+    def add(batch: DataFrame, number: int) -> None:
+        new = checkpoint(flows.daily_category_flows(cleaning.clean_transactions(batch), funds))
+        totals = [name for name in new.columns if name not in keys]
+        updated = (
+            new.alias("new")
+            .join(table.read(table.partitions_of(new)).alias("old"), keys, "left")
+            .where(f"last_batch IS NULL OR last_batch < {number}")
+            .selectExpr(
+                *keys,
+                *(f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in totals),
+                f"{number}L AS last_batch",
+            )
+        )
+        table.replace(updated, keys)
+
+    run_batches(arrivals, add, store_dir, "daily_flows", interval)
+    return table.read().drop("last_batch")
 
 
 def track_sip_status(

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fundlake.operators import cleaning, dimensions, flows, positions
 from fundlake.plans.registry import all_queries
 
 # Queries that are a single lazy plan, so that all of their work can be inspected.
@@ -89,3 +90,44 @@ def test_text_is_parsed_once(plan_of, query):
 
 def test_unused_panel_columns_cost_no_window(plan_of, query):
     assert plan_of(query("sharpe_sortino")).count("windowspecdefinition") == 2
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """Raw rows, a third of them for one fund and day, in a session where nothing is small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    return session.range(0, 90_000, numPartitions=3).selectExpr(
+        "id AS line_no",
+        "if(id % 3 = 0, 0, id % 1000) AS amfi_code",
+        "CAST(id AS string) AS investor_id",
+        *(f"concat('2025-01-0', 1 + id % 3) AS {name}" for name in ("date", "transaction_date")),
+        *(f"CAST(id + 1 AS string) AS {name}" for name in ("nav", "amount_inr")),
+        *(f"'SIP' AS {name}" for name in ("transaction_type", "state", "kyc_status")),
+    )
+
+
+def split_joins(plan_of, rows):
+    """How many joins had a hot key split while the rows were computed."""
+    digest = rows.selectExpr("max(xxhash64(*))")
+    digest.collect()
+    return plan_of(digest).count("skew=true")
+
+
+def test_hot_fund_is_split_when_the_dimension_is_too_large_to_broadcast(plan_of, skewed):
+    funds = dimensions.build_dim_fund(skewed.withColumnRenamed("nav", "category"))
+    totals = flows.daily_category_flows(cleaning.clean_transactions(skewed), funds)
+    assert split_joins(plan_of, totals) == 1
+
+
+def test_hot_fund_and_hot_day_are_split_when_transactions_are_priced(plan_of, skewed):
+    transactions, prices = cleaning.clean_transactions(skewed), cleaning.clean_prices(skewed)
+    assert split_joins(plan_of, positions.investor_positions(transactions, prices)) == 2
+
+
+def test_copies_of_one_price_are_split_when_they_are_audited(plan_of, skewed):
+    assert split_joins(plan_of, cleaning.rejected_prices(skewed)) == 1
