@@ -24,14 +24,14 @@ MAX_PIVOTS = 4096
 
 
 def correlated_funds(
-    panel: DataFrame, count: int = 5, days: int = 365, probes: int = 10, shard_size: int = 2000
+    panel: DataFrame, count: int = 5, days: int = 365, probes: int = 12, shard_size: int = 2000
 ) -> DataFrame:
     """``(amfi_code, position, peer_code, correlation)`` over the market's last ``days`` days.
 
     Funds need a return on each of those days, and not all the same. About the square root of
-    them serve as pivots. Every fund is filed under the pivot it correlates with most and searches
-    the funds of its best ``probes`` pivots. Correlations are exact, but a closer peer filed
-    elsewhere can be missed; with ``probes`` of at least ``MAX_PIVOTS`` the search is exhaustive.
+    them serve as pivots. Every fund is filed under one pivot, and searches the funds filed under
+    ``probes`` pivots: its own and those it correlates with most. Correlations are exact, but a
+    closer peer filed elsewhere can be missed. With ``probes=MAX_PIVOTS`` none is.
     """
     if probes <= count:
         raise ValueError("probes must exceed count, so that every fund finds enough peers")
@@ -82,16 +82,26 @@ def _choose_pivots(series: DataFrame) -> np.ndarray:
     wanted = min(math.isqrt(series.count()), MAX_PIVOTS)
     sample = series.orderBy(F.xxhash64("amfi_code")).limit(wanted).toArrow()
     directions = _directions(sample["returns"])
-    repeats_earlier = np.tril(inner_products(directions, directions) > 1 - 1e-9, -1).any(axis=1)
+    repeats_earlier = np.tril(inner_products(directions, directions) > 1 - 1e-5, -1).any(axis=1)
     return directions[~repeats_earlier]
 
 
 def _with_nearest_pivots(
     batches: Iterator[pa.RecordBatch], pivots: Broadcast, probes: int
 ) -> Iterator[pa.RecordBatch]:
+    """Add ``pivots``: first the one that the fund is filed under, then the others to search.
+
+    A fund is filed under the pivot whose correlations with all pivots are closest to its own.
+    Filing by the highest correlation would put much of the market under one index-like fund.
+    """
+    profiles = inner_products(pivots.value, pivots.value)
+    weighted, offsets = profiles @ pivots.value, (profiles**2).sum(axis=1) / 2
     for batch in batches:
-        correlations = inner_products(_directions(batch["returns"]), pivots.value)
-        yield batch.append_column("pivots", to_lists(_highest(correlations, probes)))
+        directions = _directions(batch["returns"])
+        home = np.argmax(inner_products(directions, weighted) - offsets, axis=1)
+        promise = inner_products(directions, pivots.value)
+        promise[np.arange(len(home)), home] = np.inf
+        yield batch.append_column("pivots", to_lists(_highest(promise, probes)))
 
 
 def _closest_in_tile(funds: pa.Table, peers: pa.Table, count: int) -> pa.Table:
@@ -118,4 +128,8 @@ def _directions(returns: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's ``count`` highest scores, best first."""
-    return np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    if scores.shape[1] <= count:
+        return np.argsort(-scores, axis=1)
+    best = np.argpartition(-scores, count, axis=1)[:, :count]
+    order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1)
+    return np.take_along_axis(best, order, axis=1)

@@ -18,23 +18,27 @@ from fundlake.errors import FundlakeError
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+# Settings that can only be made before a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Queries share their cleaning steps, whose compiled code is worth keeping between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression dominates planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Per-investor streaming state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Queries share their cleaning steps, whose compiled code is worth keeping between them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets equal steps of different queries share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the Python call site of every column expression dominates planning time.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 10
@@ -43,10 +47,18 @@ _MAX_CONCURRENT_JOBS = 10
 def build_session(
     app_name: str = "fundlake", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults; ``conf`` overrides them."""
-    settings = {**SESSION_DEFAULTS, **(conf or {})}
+    """Start a session with the recommended settings; ``conf`` overrides them."""
+    settings = {**_STARTUP_SETTINGS, **(conf or {})}
     builder = SparkSession.builder.appName(app_name).config(map=settings)
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tune_session((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune_session(spark: SparkSession) -> SparkSession:
+    """Make those recommended settings that the session or its cluster has not made otherwise."""
+    for name, value in _RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_root(spark: SparkSession) -> str:
