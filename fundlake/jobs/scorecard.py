@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.jobs.inputs import Inputs
 from fundlake.operators import benchmarks, comparison, panel, performance, regression, scoring
+from fundlake.operators.dimensions import with_fund
 from fundlake.runtime import checkpoint, run_concurrently
 from fundlake.settings import (
     DEFAULT_CONVENTIONS,
@@ -49,8 +50,8 @@ def publish_scorecard(
     inputs = Inputs(spark, input_dir)
     inputs.require(NAV_HISTORY, FUND_MASTER, SCHEME_PERFORMANCE, BENCHMARK_INDICES)
     index = benchmarks.require_benchmark(inputs.closes(), preferred)
-    scored = checkpoint(scoring.with_scores(measure_funds(inputs, conventions, [index]), weights))
-    card = scoring.scorecard(scored, inputs.funds())
+    scored = checkpoint(_scored(measure_funds(inputs, conventions, [index]), inputs, weights))
+    card = scored.select(*scoring.SCORECARD_COLUMNS)
     summary = scored.where("observations > 0").select("amfi_code", *performance.SUMMARY_COLUMNS)
     ResultFolder(spark, output_dir).publish(
         {
@@ -94,8 +95,7 @@ def publish_comparison(
     inputs.require(NAV_HISTORY, FUND_MASTER, SCHEME_PERFORMANCE, BENCHMARK_INDICES)
     prices, closes = _market_data(inputs)
     figures = _figures(prices, closes, inputs.expense_ratios(), conventions)
-    card = scoring.scorecard(scoring.with_scores(figures, weights), inputs.funds())
-    compared = _compare_best(card, prices, closes)
+    compared = _compare_best(_scored(figures, inputs, weights), prices, closes)
     return ResultFolder(spark, output_dir).save_table("benchmark_comparison", compared)
 
 
@@ -115,10 +115,9 @@ def run_performance_study(
     inputs.require(NAV_HISTORY, FUND_MASTER, BENCHMARK_INDICES)
     prices, closes = _market_data(inputs)
     figures = _figures(prices, closes, inputs.expense_ratios(FUND_MASTER), conventions)
-    sortino_rank = {"sortino_rank": -F.col("sortino_ratio")}
-    scored = checkpoint(scoring.with_scores(figures, weights, more_ranks=sortino_rank))
+    scored = checkpoint(_scored(figures, inputs, weights, sortino_rank=-F.col("sortino_ratio")))
     tested = regression.with_significance(scored)
-    card = scoring.scorecard(scored, inputs.funds())
+    card = scored.select(*scoring.SCORECARD_COLUMNS)
     tables = {
         "return_distribution": performance.return_distribution(panel.daily_returns(prices)),
         "fund_scorecard": card.orderBy(*scoring.best_first()),
@@ -156,6 +155,13 @@ def _figures(
     return scoring.fund_figures(panel.daily_panel(prices), benchmark, expenses, conventions)
 
 
+def _scored(
+    figures: DataFrame, inputs: Inputs, weights: ScoreWeights, **more_ranks: Column
+) -> DataFrame:
+    """The figures with ranks, scores and fund attributes, which are null for unlisted funds."""
+    return scoring.with_scores(with_fund(figures, inputs.funds()), weights, more_ranks=more_ranks)
+
+
 def _compare_best(card: DataFrame, prices: DataFrame, closes: DataFrame) -> DataFrame:
     best = scoring.top_scored(card, COMPARED_FUNDS).select("amfi_code", "fund_name")
     return comparison.rebased_comparison(prices, closes, F.broadcast(checkpoint(best)))

@@ -47,6 +47,7 @@ SCORE_COLUMNS = (
     "composite_score",
     "composite_rank",
 )
+SCORECARD_COLUMNS = (*METRIC_COLUMNS, *ATTRIBUTE_SOURCES, *SCORE_COLUMNS)
 
 
 def fund_figures(
@@ -108,11 +109,6 @@ def with_scores(
     return with_average_ranks(scored, "amfi_code", overall, within)
 
 
-def scorecard(scored: DataFrame, funds: DataFrame) -> DataFrame:
-    """The published columns of :func:`with_scores`; unlisted funds have null attributes."""
-    return with_fund(scored, funds).select(*METRIC_COLUMNS, *ATTRIBUTE_SOURCES, *SCORE_COLUMNS)
-
-
 def best_first() -> list[Column]:
     """The scorecard's order: highest score first, unscored funds last, ties to the lower code."""
     return [tie_rounded("composite_score").desc_nulls_last(), F.col("amfi_code")]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.jobs import scorecard
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import benchmarks, dimensions, performance, regression, scoring
+from fundlake.operators import benchmarks, performance, regression, scoring
+from fundlake.operators.dimensions import with_fund, with_fund_label
 from fundlake.runtime import scratch_dir
 from fundlake.settings import PREFERRED_BENCHMARKS
 
@@ -57,7 +58,7 @@ def alpha_beta_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth, ratios, regression, drawdown and cost of every fund, in one row each."""
-    return scorecard.measure_funds(Inputs(spark, data_dir)).select(*scoring.METRIC_COLUMNS)
+    return _metrics(Inputs(spark, data_dir))
 
 
 def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +69,14 @@ def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_scored_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten funds with the best composite score."""
     inputs = Inputs(spark, data_dir)
-    scored = scoring.with_scores(scorecard.measure_funds(inputs))
-    return scoring.top_scored(scoring.scorecard(scored, inputs.funds()))
+    figures = with_fund(_metrics(inputs), inputs.funds(), "fund_name")
+    return scoring.top_scored(scoring.with_scores(figures))
 
 
 def category_peer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's score and rank among the funds of its own sub-category."""
     inputs = Inputs(spark, data_dir)
-    figures = dimensions.with_fund_label(
-        scorecard.measure_funds(inputs), inputs.funds("sub_category"), "sub_category"
-    )
+    figures = with_fund_label(_metrics(inputs), inputs.funds("sub_category"), "sub_category")
     return scoring.with_scores(figures, within=["sub_category"]).select(
         "amfi_code",
         "sub_category",
@@ -98,6 +97,10 @@ def performance_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.run_performance_study(spark, data_dir, scratch_dir(spark, "study"))
 
 
+def _metrics(inputs: Inputs) -> DataFrame:
+    return scorecard.measure_funds(inputs).select(*scoring.METRIC_COLUMNS)
+
+
 def _paired(inputs: Inputs, preferred: Sequence[str] = PREFERRED_BENCHMARKS) -> DataFrame:
     benchmark = benchmarks.benchmark_returns(inputs.closes(), preferred)
     return benchmarks.with_benchmark(inputs.returns(), benchmark)
