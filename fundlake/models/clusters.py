@@ -13,6 +13,8 @@ from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
 
 FIGURES = ("annual_return", "volatility", "max_drawdown")
 
+_LARGEST_FIGURE = 1e100
+
 
 def risk_clusters(
     panel: DataFrame,
@@ -36,7 +38,7 @@ def risk_clusters(
     if fund_count == 0:
         return funds.withColumn("cluster", F.lit(0))
     standardised = (
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        F.coalesce((_finite(name) - mean) / deviation, F.lit(0.0))
         for name, (mean, deviation) in zip(FIGURES, scales)
     )
     points = funds.select("*", feature_vector(standardised))
@@ -47,4 +49,10 @@ def risk_clusters(
 
 def _mean_and_deviation(name: str) -> Column:
     """Aggregate: both as an array, the deviation null for a constant figure."""
-    return F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name)))
+    value = _finite(name)
+    return F.array(F.avg(value), F.when(varies(value), F.stddev_pop(value)))
+
+
+def _finite(name: str) -> Column:
+    """A figure, or null where absurd prices made it overflow; it then counts as average."""
+    return F.when(F.abs(name) < _LARGEST_FIGURE, F.col(name))
