@@ -106,6 +106,8 @@ _OPTIONS = {
     "--points": {"dest": "points", "type": int, "help": "points on each frontier"},
     "--skip-optimizer": {"dest": "skip_optimizer", "action": "store_true"},
     "--skip-summary": {"dest": "skip_summary", "action": "store_true"},
+    "--buckets": {"dest": "buckets", "type": int, "help": "folders per table; fixed once created"},
+    "--interval": {"dest": "interval", "help": "keep running, with a batch every '5 minutes', say"},
     "--param": {"dest": "parameters", "action": "append", "metavar": "NAME=VALUE"},
     "--save-in": {"dest": "save_in", "metavar": "FOLDER", "help": "save the result as Parquet"},
 }

@@ -1,4 +1,8 @@
-"""Entry points for a scheduler: each works through the files that have landed, then ends."""
+"""Entry points for a scheduler: each works through the files that have landed, then ends.
+
+Given an ``interval`` such as ``"5 minutes"``, a job keeps running instead. ``buckets`` is the
+number of folders that its keyed tables are created with, and must stay the same afterwards.
+"""
 
 from __future__ import annotations
 
@@ -9,49 +13,84 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.jobs.inputs import Inputs
 from fundlake.sources.schemas import INVESTOR_TRANSACTIONS, NAV_HISTORY, NAV_PAYLOADS
 from fundlake.streaming import prices, refresh, transactions
-from fundlake.streaming.runner import landed_files
+from fundlake.streaming.runner import DEFAULT_BUCKETS, landed_files
 
 
-def refresh_nav(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+def refresh_nav(
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str,
+    buckets: int = DEFAULT_BUCKETS,
+    interval: str | None = None,
+) -> DataFrame:
     """Store each scheme's newest usable price payload."""
-    return refresh.refresh_histories(landed_files(spark, NAV_PAYLOADS, landing_dir), store_dir)
+    arrivals = landed_files(spark, NAV_PAYLOADS, landing_dir)
+    return refresh.refresh_histories(arrivals, store_dir, buckets, interval)
 
 
 def reload_nav(
-    spark: SparkSession, landing_dir: str, store_dir: str, warehouse_dir: str
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str,
+    warehouse_dir: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Store the newest price payloads and put them in place of those funds' warehouse prices."""
     arrivals = landed_files(spark, NAV_PAYLOADS, landing_dir)
-    return refresh.refresh_and_reload(arrivals, store_dir, warehouse_dir)
+    return refresh.refresh_and_reload(arrivals, store_dir, warehouse_dir, buckets)
 
 
-def merge_prices(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+def merge_prices(
+    spark: SparkSession, landing_dir: str, store_dir: str, interval: str | None = None
+) -> DataFrame:
     """Merge new and late raw prices into the stored filled calendar."""
-    return prices.follow_daily_prices(landed_files(spark, NAV_HISTORY, landing_dir), store_dir)
+    arrivals = landed_files(spark, NAV_HISTORY, landing_dir)
+    return prices.follow_daily_prices(arrivals, store_dir, interval)
 
 
-def monitor_drawdowns(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+def monitor_drawdowns(
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str,
+    buckets: int = DEFAULT_BUCKETS,
+    interval: str | None = None,
+) -> DataFrame:
     """Update the latest price, peak and drawdowns of the funds with new raw prices."""
-    return prices.monitor_drawdowns(landed_files(spark, NAV_HISTORY, landing_dir), store_dir)
+    arrivals = landed_files(spark, NAV_HISTORY, landing_dir)
+    return prices.monitor_drawdowns(arrivals, store_dir, buckets, interval)
 
 
-def load_transactions(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+def load_transactions(
+    spark: SparkSession, landing_dir: str, store_dir: str, interval: str | None = None
+) -> DataFrame:
     """Append new transactions to the stored fact table, and set bad ones aside."""
     arrivals = landed_files(spark, INVESTOR_TRANSACTIONS, landing_dir)
-    return transactions.load_transactions(arrivals, store_dir)
+    return transactions.load_transactions(arrivals, store_dir, interval)
 
 
 def track_daily_flows(
-    spark: SparkSession, landing_dir: str, input_dir: str, store_dir: str
+    spark: SparkSession,
+    landing_dir: str,
+    input_dir: str,
+    store_dir: str,
+    interval: str | None = None,
 ) -> DataFrame:
     """Add new transactions to the daily totals per category of the raw inputs' fund master."""
     arrivals = landed_files(spark, INVESTOR_TRANSACTIONS, landing_dir)
-    return transactions.track_daily_flows(arrivals, Inputs(spark, input_dir).funds(), store_dir)
+    funds = Inputs(spark, input_dir).funds()
+    return transactions.track_daily_flows(arrivals, funds, store_dir, interval)
 
 
 def track_sip_status(
-    spark: SparkSession, landing_dir: str, store_dir: str, as_of: dt.date | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str,
+    as_of: dt.date | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+    interval: str | None = None,
 ) -> DataFrame:
     """Update the continuity and lapse status of the investors with new recurring payments."""
     arrivals = landed_files(spark, INVESTOR_TRANSACTIONS, landing_dir)
-    return transactions.track_sip_status(arrivals, store_dir, as_of)
+    return transactions.track_sip_status(
+        arrivals, store_dir, as_of, buckets=buckets, interval=interval
+    )

@@ -47,7 +47,8 @@ def merge_daily_prices(batch: DataFrame, store_dir: str) -> None:
     batches does not matter, and merging one again changes nothing.
     """
     table = _daily_table(batch.sparkSession, store_dir)
-    prices = _with_stored_neighbours(checkpoint(cleaning.first_prices(batch)), table.read())
+    arrived = checkpoint(cleaning.first_prices(batch))
+    prices = _with_stored_neighbours(arrived, _stored_days_near(arrived, table))
     next_is_new = F.lead("is_new", default=False).over(panel.timeline())
     changed = (
         panel.with_carried_until(prices)
@@ -108,20 +109,41 @@ def _daily_table(spark: SparkSession, store_dir: str) -> StoredTable:
     return StoredTable(spark, store_dir, "daily_prices", DAILY_PRICES)
 
 
+def _stored_days_near(arrived: DataFrame, table: StoredTable) -> DataFrame:
+    """The stored days from the first arrived year on, and older ones of funds that have none.
+
+    Every stored day names the price that it carries, so for most funds that is all there is to
+    know. Only new and dormant funds send the scan into older years, pruned by their codes.
+    """
+    stored_years = table.partitions()
+    first_year = min(table.partitions_of(arrived), default=0) if stored_years else 0
+    recent = table.read([year for year in stored_years if year >= first_year])
+    older_years = [year for year in stored_years if year < first_year]
+    if not older_years:
+        return recent
+    absent = arrived.select("amfi_code").distinct().subtract(recent.select("amfi_code").distinct())
+    lowest, highest = absent.agg(F.min("amfi_code"), F.max("amfi_code")).first()
+    if lowest is None:
+        return recent
+    older = table.read(older_years).where(F.col("amfi_code").between(lowest, highest))
+    return recent.unionByName(older.join(absent, "amfi_code", "left_semi"))
+
+
 def _with_stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The winning price per day among the arrived ones and the stored ones that bear on them.
 
-    Of a fund's stored prices before its first arrived day only the last matters, so the rest of
-    its history is reduced away before the shuffle.
+    Of a fund's stored prices before its first arrived day only the last matters, so the others
+    are reduced away before the shuffle.
     """
     starts = arrived.groupBy("amfi_code").agg(F.min("date").alias("first_arrived"))
-    published = stored.where("date = price_date").join(starts, "amfi_code")
+    days = stored.join(starts, "amfi_code")
     earlier = (
-        published.where("date < first_arrived")
+        days.where("date < first_arrived")
         .groupBy("amfi_code")
-        .agg(*(F.max_by(name, "date").alias(name) for name in ("date", "nav", "line_no")))
+        .agg(*(F.max_by(name, "date").alias(name) for name in ("price_date", "nav", "line_no")))
     )
-    known = published.where("date >= first_arrived").select(*earlier.columns).union(earlier)
+    later = days.where("date >= first_arrived AND date = price_date").select(*earlier.columns)
+    known = earlier.unionByName(later).withColumnRenamed("price_date", "date")
     stored_line = F.min(F.when(~F.col("is_new"), F.col("line_no")))
     return (
         arrived.withColumn("is_new", F.lit(True))

@@ -1,10 +1,14 @@
 """Streams must end where a batch query would, however their input is cut, ordered or replayed."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundlake.jobs import arrivals, warehouse_load
+from fundlake.operators.cleaning import clean_prices
+from fundlake.operators.panel import daily_panel
 from fundlake.plans.defaults import AS_OF
 from fundlake.sources import schemas
 from fundlake.sources.tables import StoredTable
@@ -80,6 +84,22 @@ def test_late_price_replaces_carried_days_up_to_the_next_price(spark, frame, tmp
     assert [nav for _, _, nav, _ in stored] == [8, 8, 4, 4, 2, 2, 3, 3, 5, 7]
 
 
+def test_sparse_prices_years_apart_merge_into_a_full_rebuild(spark, frame, tmp_path):
+    dice, rows = random.Random(2), []
+    line_numbers = iter(dice.sample(range(1000), 1000))
+    for years in ([2022], [2025], [2024, 2025], [2021, 2023], [2025]):
+        days = [f"{year}-{day}" for year in years for day in ("01-01", "01-02", "06-15", "12-31")]
+        batch = [
+            (next(line_numbers), dice.randrange(40), dice.choice(days), str(dice.randrange(1, 999)))
+            for _ in range(40)
+        ]
+        prices.merge_daily_prices(frame(batch, schemas.NAV_HISTORY), str(tmp_path))
+        rows += batch
+    rebuilt = daily_panel(clean_prices(frame(rows, schemas.NAV_HISTORY)))
+    stored = prices.stored_daily_prices(spark, str(tmp_path))
+    assert_same_rows(stored, rebuilt.select(*stored.columns))
+
+
 def test_reload_updates_the_warehouse_and_logs_runs_and_failures(spark, market_dir, tmp_path):
     tables = ["dim_date", "fact_nav"]
     warehouse = warehouse_load.load_tables(spark, market_dir, str(tmp_path / "warehouse"), tables)
