@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.jobs.inputs import Inputs
 from fundlake.operators import cleaning, optimizer, selection
+from fundlake.operators.dimensions import with_fund
 from fundlake.operators.frames import lookup
 from fundlake.runtime import checkpoint
 from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 FRONTIER_OUTPUT = "efficient_frontier"
 SUMMARY_OUTPUT = "efficient_frontier_summary"
+ALLOCATION_OUTPUT = "max_sharpe_allocation"
 
 # Name keywords of the standard large-cap portfolio, best first.
 STANDARD_KEYWORDS = (
@@ -43,8 +45,8 @@ def run_portfolio_optimizer(
     """Optimise a portfolio for every advice request with keywords, and return the summary.
 
     Given ``keywords``, such as ``STANDARD_KEYWORDS``, they are the only request, with id 0. All
-    frontier points and the summary are saved as CSV. A request that cannot be solved gets a status
-    and stops no other.
+    frontier points, the summary and its weights by fund name are saved as CSV. A request that
+    cannot be solved gets a status and stops no other.
     """
     inputs = Inputs(spark, input_dir)
     inputs.require(FUND_MASTER, NAV_HISTORY)
@@ -73,8 +75,13 @@ def run_portfolio_optimizer(
         .withColumn("lowest_frontier_volatility", F.expr("if(status = 'ok', lowest, NULL)"))
         .drop("lowest")
     )
+    allocation = with_fund(optimizer.allocations(summary, "request_id"), inputs.funds())
     ResultFolder(spark, output_dir).publish(
-        {FRONTIER_OUTPUT: per_request(frontiers), SUMMARY_OUTPUT: summary}
+        {
+            FRONTIER_OUTPUT: per_request(frontiers),
+            SUMMARY_OUTPUT: summary,
+            ALLOCATION_OUTPUT: allocation.select("request_id", "amfi_code", "fund_name", "weight"),
+        }
     )
     return summary
 

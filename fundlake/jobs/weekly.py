@@ -63,7 +63,7 @@ def run_weekly(
 
     def optimise() -> DataFrame:
         portfolios = advice.run_portfolio_optimizer(spark, input_dir, output_dir, keywords)
-        results.require(advice.FRONTIER_OUTPUT, advice.SUMMARY_OUTPUT)
+        results.require(advice.FRONTIER_OUTPUT, advice.SUMMARY_OUTPUT, advice.ALLOCATION_OUTPUT)
         return portfolios.agg(
             F.count_if(F.col("status") == "ok").alias("portfolios_solved"),
             F.count_if(F.col("status") != "ok").alias("portfolios_unsolved"),

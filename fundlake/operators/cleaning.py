@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.errors import MissingInputError
 from fundlake.functions.labels import normalize_kyc_status, normalize_transaction_type
 from fundlake.functions.parsing import parse_date, parse_number
 from fundlake.operators.frames import first_per_key, first_present, lookup, with_columns_once
@@ -19,17 +20,20 @@ ONE_YEAR_RETURN_RANGE = (-50.0, 100.0)
 
 @dataclass(frozen=True)
 class RowRules:
-    """What a raw row needs besides a fund code: a readable date and a number within range."""
+    """What a raw row needs besides a fund code: a readable date and a number within range.
+
+    The number is taken from the first of ``number_columns`` that the input has.
+    """
 
     date_column: str | None
-    number_column: str
+    number_columns: tuple[str, ...]
     in_range: Callable[[Column], Column]
 
 
-PRICE_RULES = RowRules("date", "nav", lambda nav: nav > 0)
-TRANSACTION_RULES = RowRules("transaction_date", "amount_inr", lambda amount: amount > 0)
+PRICE_RULES = RowRules("date", ("nav",), lambda nav: nav > 0)
+TRANSACTION_RULES = RowRules("transaction_date", ("amount_inr", "amount"), lambda paid: paid > 0)
 PERFORMANCE_RULES = RowRules(
-    None, "expense_ratio_pct", lambda ratio: ratio.between(*EXPENSE_RATIO_RANGE)
+    None, ("expense_ratio_pct", "expense_ratio"), lambda ratio: ratio.between(*EXPENSE_RATIO_RANGE)
 )
 
 
@@ -38,7 +42,9 @@ def screen(raw: DataFrame, rules: RowRules) -> DataFrame:
 
     Cleaning keeps the rows without a reason and the audit lists the others, so the two agree.
     """
-    parsed = {"parsed_number": parse_number(F.col(rules.number_column))}
+    if set(rules.number_columns).isdisjoint(raw.columns):
+        raise MissingInputError(f"Missing column: {' or '.join(rules.number_columns)}")
+    parsed = {"parsed_number": parse_number(first_present(raw, *rules.number_columns))}
     reason = F.when(F.col("amfi_code").isNull(), "missing_code")
     if rules.date_column:
         parsed["parsed_date"] = parse_date(F.col(rules.date_column))
@@ -110,7 +116,7 @@ def clean_performance(performance: DataFrame) -> DataFrame:
     An implausible one-year return is flagged in ``is_anomaly`` and kept.
     """
     figures = _accepted(performance, PERFORMANCE_RULES).select(
-        "amfi_code", *_reported_return_columns(), F.col("parsed_number").alias("expense_ratio")
+        "amfi_code", *_return_columns(performance), F.col("parsed_number").alias("expense_ratio")
     )
     implausible = ~F.col("return_1y").between(*ONE_YEAR_RETURN_RANGE)
     return figures.withColumn("is_anomaly", F.when(implausible, 1).otherwise(0))
@@ -129,13 +135,13 @@ def first_listing(listings: DataFrame, *columns: Column | str) -> DataFrame:
 
 def expense_ratios(listings: DataFrame) -> DataFrame:
     """Each fund's first listed expense ratio, in range or not, from the master or performance."""
-    ratio = parse_number(first_present(listings, "expense_ratio_pct", "expense_ratio"))
+    ratio = parse_number(first_present(listings, *PERFORMANCE_RULES.number_columns))
     return first_listing(listings, ratio.alias("expense_ratio"))
 
 
 def reported_returns(performance: DataFrame) -> DataFrame:
     """Each fund's first reported returns, in percent, whatever its expense ratio."""
-    return first_listing(performance, *_reported_return_columns())
+    return first_listing(performance, *_return_columns(performance))
 
 
 def clean_benchmarks(indices: DataFrame) -> DataFrame:
@@ -165,8 +171,9 @@ def _rejected(raw: DataFrame, rules: RowRules) -> DataFrame:
     return screen(raw, rules).where("reason IS NOT NULL").drop("parsed_date", "parsed_number")
 
 
-def _reported_return_columns() -> list[Column]:
+def _return_columns(performance: DataFrame) -> list[Column]:
+    names = {f"return_{years}y": f"return_{years}yr_pct" for years in (1, 3, 5)}
     return [
-        parse_number(F.col(f"return_{years}yr_pct")).alias(f"return_{years}y")
-        for years in (1, 3, 5)
+        parse_number(first_present(performance, raw_name, name)).alias(name)
+        for name, raw_name in names.items()
     ]

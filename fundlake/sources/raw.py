@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +31,16 @@ _CSV_CONVERTERS = {
 }
 
 
-@dataclass(frozen=True)
 class RawFolder:
-    """Finds datasets by name: ``name.parquet``, else ``NN_name.csv``, else ``name.csv``."""
+    """Finds datasets by name: ``name.parquet``, else ``NN_name.csv``, else ``name.csv``.
+
+    A dataset's files are listed when it is first read, so all steps of a job see the same ones.
+    """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._scans: dict[str, DataFrame] = {}
 
     def find(self, dataset: Dataset) -> str | None:
         """Where the dataset is, or ``None``."""
@@ -58,7 +60,9 @@ class RawFolder:
 
     def scan(self, dataset: Dataset) -> DataFrame:
         """The rows exactly as stored, for copying or counting them."""
-        return _scan(self.spark, *self.require(dataset))
+        if dataset.name not in self._scans:
+            self._scans.setdefault(dataset.name, _scan(self.spark, *self.require(dataset)))
+        return self._scans[dataset.name]
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The uncleaned rows, with date and number text left as text for cleaning to judge.
@@ -67,7 +71,7 @@ class RawFolder:
         the order of its files and of the rows in them.
         """
         (location,) = self.require(dataset)
-        rows, is_csv = _scan(self.spark, location), location.endswith(".csv")
+        rows, is_csv = self.scan(dataset), location.endswith(".csv")
         if "line_no" in dataset.columns and "line_no" not in rows.columns:
             rows = _with_line_numbers(rows, is_csv)
         return _convert(rows, dataset, _CSV_CONVERTERS) if is_csv else rows

@@ -5,11 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fundlake.errors import MissingInputError
 from fundlake.functions import labels, parsing
 from fundlake.operators import cleaning, dimensions, payloads
 from fundlake.sources import schemas
-from tests.comparing import tuples, values
-from tests.market import BAD_DATES, BAD_NUMBERS, payload_body
+from tests.comparing import assert_same_rows, tuples, values
+from tests.market import BAD_DATES, BAD_NUMBERS, build_market, payload_body
 
 LEAP_DAY = dt.date(2024, 2, 29)
 
@@ -98,6 +99,20 @@ def test_performance_bounds_are_inclusive(frame):
     assert tuples(cleaned, "amfi_code", "is_anomaly") == [(1, 0), (2, 1), (5, 0), (6, 1), (7, 0)]
 
 
+@pytest.mark.parametrize(
+    ("clean", "dataset"),
+    [
+        (cleaning.clean_transactions, schemas.INVESTOR_TRANSACTIONS),
+        (cleaning.clean_performance, schemas.SCHEME_PERFORMANCE),
+    ],
+)
+def test_cleaning_twice_changes_nothing_but_a_missing_measure_is_refused(spark, clean, dataset):
+    once = clean(spark.createDataFrame(build_market()[dataset.name]))
+    assert_same_rows(clean(once), once)
+    with pytest.raises(MissingInputError, match="Missing column"):
+        clean(once.drop("amount", "expense_ratio"))
+
+
 def test_spellings_of_an_index_are_averaged(frame):
     rows = [("2024-02-29", "Nifty 50", "100"), ("2024-02-29", "NIFTY50", "102")]
     closes = cleaning.clean_benchmarks(frame(rows, schemas.BENCHMARK_INDICES))

@@ -85,6 +85,9 @@ def test_optimizer_takes_keywords_and_points_from_the_command_line(spark, market
     assert [sum(json.loads(weights)) for weights in frontier.weights] == approx([1] * 7)
     assert json.loads(summary.amfi_codes) == [1, 2, 8, 12, 13]
     assert summary.lowest_frontier_volatility == frontier.volatility.min()
+    allocation = saved_csv(tmp_path / advice.ALLOCATION_OUTPUT).sort_values("amfi_code")
+    assert list(allocation.weight) == approx(json.loads(summary.weights))
+    assert allocation.fund_name.iloc[0] == "North Large Cap (Regular)"
 
 
 def test_weekly_run_can_skip_either_half(spark, market_dir, tmp_path):
