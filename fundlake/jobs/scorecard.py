@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import benchmarks, comparison, panel, performance, regression, scoring
+from fundlake.operators import benchmarks, comparison, performance, regression, scoring
 from fundlake.operators.dimensions import with_fund
-from fundlake.runtime import checkpoint, run_concurrently
+from fundlake.runtime import checkpoint
 from fundlake.settings import (
     DEFAULT_CONVENTIONS,
     DEFAULT_WEIGHTS,
@@ -52,12 +52,11 @@ def publish_scorecard(
     index = benchmarks.require_benchmark(inputs.closes(), preferred)
     scored = checkpoint(_scored(measure_funds(inputs, conventions, [index]), inputs, weights))
     card = scored.select(*scoring.SCORECARD_COLUMNS)
-    summary = scored.where("observations > 0").select("amfi_code", *performance.SUMMARY_COLUMNS)
     ResultFolder(spark, output_dir).publish(
         {
             "fund_scorecard": card.orderBy(*scoring.best_first()),
             "top_funds": scoring.top_scored(card),
-            "return_summary": summary,
+            "return_summary": _of_funds_with_returns(scored, performance.SUMMARY_COLUMNS),
         }
     )
     return card
@@ -93,9 +92,8 @@ def publish_comparison(
     """Save and return ``benchmark_comparison``: the best funds and the indices, rebased to 100."""
     inputs = Inputs(spark, input_dir)
     inputs.require(NAV_HISTORY, FUND_MASTER, SCHEME_PERFORMANCE, BENCHMARK_INDICES)
-    prices, closes = _market_data(inputs)
-    figures = _figures(prices, closes, inputs.expense_ratios(), conventions)
-    compared = _compare_best(_scored(figures, inputs, weights), prices, closes)
+    scored = checkpoint(_scored(measure_funds(inputs, conventions), inputs, weights))
+    compared = _compare_best(scored, inputs)
     return ResultFolder(spark, output_dir).save_table("benchmark_comparison", compared)
 
 
@@ -113,20 +111,23 @@ def run_performance_study(
     """
     inputs, results = Inputs(spark, input_dir), ResultFolder(spark, output_dir)
     inputs.require(NAV_HISTORY, FUND_MASTER, BENCHMARK_INDICES)
-    prices, closes = _market_data(inputs)
-    figures = _figures(prices, closes, inputs.expense_ratios(FUND_MASTER), conventions)
+    figures = scoring.fund_figures(
+        inputs.panel(),
+        benchmarks.benchmark_returns(inputs.closes()),
+        inputs.expense_ratios(FUND_MASTER),
+        conventions,
+        more_figures=performance.shape_figures(),
+    )
     scored = checkpoint(_scored(figures, inputs, weights, sortino_rank=-F.col("sortino_ratio")))
     tested = regression.with_significance(scored)
     card = scored.select(*scoring.SCORECARD_COLUMNS)
-    tables = {
-        "return_distribution": performance.return_distribution(panel.daily_returns(prices)),
-        "fund_scorecard": card.orderBy(*scoring.best_first()),
-        "regression_tests": regression.inference_report(tested),
-    }
-    run_concurrently(
-        spark,
-        lambda: results.publish(tables),
-        lambda: results.publish({"benchmark_comparison": _compare_best(card, prices, closes)}),
+    results.publish(
+        {
+            "return_distribution": _of_funds_with_returns(scored, performance.DISTRIBUTION_COLUMNS),
+            "fund_scorecard": card.orderBy(*scoring.best_first()),
+            "regression_tests": regression.inference_report(tested),
+            "benchmark_comparison": _compare_best(scored, inputs),
+        }
     )
     return tested.select(
         "amfi_code",
@@ -141,20 +142,6 @@ def run_performance_study(
     )
 
 
-def _market_data(inputs: Inputs) -> list[DataFrame]:
-    """Cleaned prices and index closes, computed once for a job that reads them several times."""
-    return run_concurrently(
-        inputs.spark, lambda: checkpoint(inputs.prices()), lambda: checkpoint(inputs.closes())
-    )
-
-
-def _figures(
-    prices: DataFrame, closes: DataFrame, expenses: DataFrame, conventions: Conventions
-) -> DataFrame:
-    benchmark = benchmarks.benchmark_returns(closes)
-    return scoring.fund_figures(panel.daily_panel(prices), benchmark, expenses, conventions)
-
-
 def _scored(
     figures: DataFrame, inputs: Inputs, weights: ScoreWeights, **more_ranks: Column
 ) -> DataFrame:
@@ -162,6 +149,13 @@ def _scored(
     return scoring.with_scores(with_fund(figures, inputs.funds()), weights, more_ranks=more_ranks)
 
 
-def _compare_best(card: DataFrame, prices: DataFrame, closes: DataFrame) -> DataFrame:
-    best = scoring.top_scored(card, COMPARED_FUNDS).select("amfi_code", "fund_name")
-    return comparison.rebased_comparison(prices, closes, F.broadcast(checkpoint(best)))
+def _of_funds_with_returns(figures: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return figures.where("observations > 0").select("amfi_code", *columns)
+
+
+def _compare_best(scored: DataFrame, inputs: Inputs) -> DataFrame:
+    """The best funds against the indices, up to the latest price of any fund."""
+    best = scored.orderBy(*scoring.best_first()).select("amfi_code", "fund_name")
+    (end,) = scored.agg(F.max("last_date")).first()
+    names = dict(best.take(COMPARED_FUNDS))
+    return comparison.rebased_comparison(inputs.prices(), inputs.closes(), names, end)

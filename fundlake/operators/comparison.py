@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,26 +16,29 @@ from fundlake.settings import TRACKED_INDICES
 def rebased_comparison(
     prices: DataFrame,
     closes: DataFrame,
-    chosen_funds: DataFrame,
+    fund_names: Mapping[int, str | None],
+    end: dt.date | None,
     years: int = 3,
     indices: Sequence[str] = TRACKED_INDICES,
 ) -> DataFrame:
-    """The chosen funds and the indices over the ``years`` up to the latest price of any fund.
+    """Some funds, given as names by code, and the indices over the ``years`` up to ``end``.
 
     Each series is rebased to 100 at its own first point, and only then cut to the dates that all
-    series share. ``chosen_funds`` is a short list with ``amfi_code`` and ``fund_name``.
+    series share. The codes become a filter that reaches the scan, so no other fund is cleaned.
+    Without an ``end`` there is no period and no row.
     """
-    end = F.lit(prices.agg(F.max("date")).first()[0]).cast("date")
-    in_period = F.col("date").between(F.add_months(end, -12 * years), end)
+    last_day = F.lit(end).cast("date")
+    in_period = F.col("date").between(F.add_months(last_day, -12 * years), last_day)
+    code = F.col("amfi_code")
+    names = (F.when(code == chosen, name) for chosen, name in fund_names.items())
     fund_series = (
-        fill_calendar(prices.join(chosen_funds, "amfi_code", "left_semi"))
+        fill_calendar(prices.where(code.isin(*fund_names)))
         .where(in_period)
-        .join(chosen_funds, "amfi_code")
-        .selectExpr(
-            "CAST(amfi_code AS string) AS series_id",
+        .select(
+            code.cast("string").alias("series_id"),
             "date",
-            "fund_name AS series_name",
-            "nav AS value",
+            F.coalesce(*names, F.lit(None).cast("string")).alias("series_name"),
+            F.col("nav").alias("value"),
         )
     )
     series = fund_series.unionByName(_index_series(closes.where(in_period), indices))

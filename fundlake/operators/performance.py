@@ -11,13 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.statistics import (
-    quantile,
-    sample_excess_kurtosis,
-    sample_skewness,
-    sorted_values,
-    varies,
-)
+from fundlake.functions.statistics import sample_excess_kurtosis, sample_skewness, varies
 from fundlake.operators.benchmarks import index_return_column, with_index_returns
 from fundlake.settings import DEFAULT_CONVENTIONS, TRACKED_INDICES, Conventions
 
@@ -31,6 +25,16 @@ SUMMARY_COLUMNS = {
     "min_return": F.min,
     "max_return": F.max,
 }
+DISTRIBUTION_COLUMNS = (
+    "observations",
+    "mean_return",
+    "median_return",
+    "std_return",
+    "min_return",
+    "max_return",
+    "skewness",
+    "excess_kurtosis",
+)
 
 
 def growth_figures(horizons: Sequence[int] = HORIZONS) -> list[Column]:
@@ -53,6 +57,16 @@ def summary_figures() -> list[Column]:
     return [figure("daily_return").alias(name) for name, figure in SUMMARY_COLUMNS.items()]
 
 
+def shape_figures() -> list[Column]:
+    """Aggregates for the exact median, the skewness and the excess kurtosis of daily returns."""
+    returns = F.col("daily_return")
+    return [
+        F.median(returns).alias("median_return"),
+        sample_skewness(returns).alias("skewness"),
+        sample_excess_kurtosis(returns).alias("excess_kurtosis"),
+    ]
+
+
 def ratio_figures(conventions: Conventions = DEFAULT_CONVENTIONS) -> list[Column]:
     """Aggregates ``sharpe_ratio`` and ``sortino_ratio``; null where the deviation is not above 0.
 
@@ -112,27 +126,8 @@ def return_summary(returns: DataFrame) -> DataFrame:
 
 def return_distribution(returns: DataFrame) -> DataFrame:
     """:func:`return_summary` with the exact median, the skewness and the excess kurtosis."""
-    value = F.col("daily_return")
-    return (
-        returns.groupBy("amfi_code")
-        .agg(
-            *summary_figures(),
-            sorted_values(value).alias("ascending"),
-            sample_skewness(value).alias("skewness"),
-            sample_excess_kurtosis(value).alias("excess_kurtosis"),
-        )
-        .select(
-            "amfi_code",
-            "observations",
-            "mean_return",
-            quantile(F.col("ascending"), 0.5).alias("median_return"),
-            "std_return",
-            "min_return",
-            "max_return",
-            "skewness",
-            "excess_kurtosis",
-        )
-    )
+    figures = returns.groupBy("amfi_code").agg(*summary_figures(), *shape_figures())
+    return figures.select("amfi_code", *DISTRIBUTION_COLUMNS)
 
 
 def return_histogram(returns: DataFrame, bins: int = 50) -> DataFrame:

@@ -55,11 +55,13 @@ def fund_figures(
     benchmark: DataFrame,
     expenses: DataFrame,
     conventions: Conventions = DEFAULT_CONVENTIONS,
+    more_figures: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per fund with growth, returns, ratios, regression, drawdown and cost.
 
     The panel is aggregated once, on the partitioning it already has. Beside ``METRIC_COLUMNS``
-    the result has the return summary and the regression's sums; unselected figures cost nothing.
+    the result has ``last_date``, the return summary, the regression's sums and the aggregates in
+    ``more_figures``. Those that a caller does not select are never computed.
     """
     sums = (
         benchmarks.with_benchmark(panel, benchmark, "left")
@@ -70,6 +72,8 @@ def fund_figures(
             *performance.ratio_figures(conventions),
             *regression.regression_sums(),
             *risk.drawdown_figures(),
+            *more_figures,
+            F.max("date").alias("last_date"),
         )
     )
     return regression.with_fit(sums, conventions).join(expenses, "amfi_code", "left")
@@ -86,6 +90,8 @@ def with_scores(
     The weighted sum of five ranks is scaled to 100 for a fund that is first in all and 0 for one
     that is last in all. A fund that lacks a figure has no score but still counts as a peer; a
     fund without peers scores 100. ``more_ranks`` are computed alongside and carry no weight.
+
+    Ranking reads its input several times, so ``figures`` is computed here, into a checkpoint.
     """
     criteria = {
         "return_3y_rank": (-F.col("cagr_3y"), weights.return_3y),

@@ -1,10 +1,12 @@
 """The properties of physical plans that the library relies on at scale."""
 
+import datetime as dt
 import re
 
 import pytest
 
-from fundlake.operators import cleaning, dimensions, flows, positions
+from fundlake.jobs.inputs import Inputs
+from fundlake.operators import cleaning, comparison, dimensions, flows, positions
 from fundlake.plans.registry import all_queries
 
 # Queries that are a single lazy plan, so that all of their work can be inspected.
@@ -83,6 +85,12 @@ def test_scan_reads_only_needed_columns_and_skips_rows_without_a_code(plan_of, q
     assert "struct<transaction_date:string,amfi_code:bigint,amount_inr:string,state:string>" in plan
 
 
+def test_comparison_reads_only_the_chosen_funds(spark, market_dir, plan_of):
+    inputs, names, end = Inputs(spark, market_dir), {3: "A", 5: None}, dt.date(2026, 1, 1)
+    compared = comparison.rebased_comparison(inputs.prices(), inputs.closes(), names, end)
+    assert "In(amfi_code, [3,5])" in plan_of(compared, "formatted")
+
+
 def test_text_is_parsed_once(plan_of, query):
     assert plan_of(query("clean_nav_prices")).count("regexp_extract(") == 2
     assert plan_of(query("flatten_nav_payloads"), "formatted").count('concat({"body":') == 1

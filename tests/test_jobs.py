@@ -24,6 +24,11 @@ def saved_csv(folder):
     return pd.concat([part.astype(object) for part in parts])
 
 
+def write_market_without_rows_in(emptied, folder):
+    for name, table in build_market().items():
+        pq.write_table(table[:0] if name == emptied else table, folder / f"{name}.parquet")
+
+
 def test_scorecard_is_published_best_first_in_place_of_the_last(spark, market_dir, tmp_path):
     (tmp_path / "fund_scorecard").mkdir()
     (tmp_path / "fund_scorecard" / "part-old.csv").write_text("amfi_code\n-1\n")
@@ -58,11 +63,14 @@ def test_study_saves_its_four_results(spark, market_dir, tmp_path):
     assert saved_csv(tmp_path / "benchmark_comparison").series_id.nunique() == 7
 
 
+def test_nothing_is_compared_without_prices(spark, tmp_path):
+    write_market_without_rows_in("nav_history", tmp_path)
+    assert scorecard.publish_comparison(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+
+
 @pytest.mark.parametrize("job", [scorecard.publish_scorecard, scorecard.publish_alpha_beta])
 def test_nothing_is_published_without_a_benchmark(spark, tmp_path, job):
-    for name, table in build_market().items():
-        rows = table[:0] if name == "benchmark_indices" else table
-        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    write_market_without_rows_in("benchmark_indices", tmp_path)
     with pytest.raises(MissingBenchmarkError):
         job(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
