@@ -42,7 +42,10 @@ def risk_clusters(
         for name, (mean, deviation) in zip(FIGURES, scales)
     )
     points = funds.select("*", feature_vector(standardised))
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-9, predictionCol="cluster")
+    # The block solver fails where there are fewer distinct funds than clusters.
+    kmeans = KMeans(
+        k=clusters, seed=seed, maxIter=200, tol=1e-9, solver="row", predictionCol="cluster"
+    )
     model = kmeans.fit(in_stable_order(points, "amfi_code", fund_count))
     return model.transform(points).drop("features")
 

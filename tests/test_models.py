@@ -53,6 +53,14 @@ def test_clusters_do_not_depend_on_the_partitioning(spark, answer, market_dir):
     assert_same_rows(clusters.risk_clusters(daily), answer("fund_risk_clusters"))
 
 
+def test_funds_with_equal_figures_share_a_cluster_even_when_there_are_few(frame):
+    sizes = [0.0, 0.0, 0.01]
+    rows = [(code, size * day, -size) for code, size in enumerate(sizes) for day in range(30)]
+    daily = frame(rows, "amfi_code long, daily_return double, drawdown double")
+    first, second, third = values(clusters.risk_clusters(daily), "cluster")
+    assert first == second != third
+
+
 @pytest.mark.answers("risk_level_prediction", "sf0.01")
 def test_risk_levels_beat_the_commonest_label(answer, data_dirs):
     funds = answer("risk_level_prediction", "sf0.01").to_pandas()
