@@ -37,6 +37,8 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Rows that hold whole texts or histories reach Python in batches of bounded size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Lets equal steps of different queries share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -19,6 +19,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder with its parents and return its qualified path."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file and not a folder."""
     file_system, location = _resolve(spark, path)
