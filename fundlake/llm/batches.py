@@ -23,6 +23,7 @@ NON_ALPHANUMERICS = r"[^\pL\pM\pN]+"
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
+_WINDOW_BYTES = 16 << 20
 
 
 class Words(NamedTuple):
@@ -44,17 +45,24 @@ def apply_to_texts(
     """A column with one value per text, from a function that turns slices of texts into values."""
 
     def sliced(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from function(texts[part] for texts in arrays for part in _slices(texts, SLICE_BYTES))
+        yield from function(texts[part] for texts in arrays for part in slices_of(texts, SLICE_BYTES))
 
     return F.arrow_udf(sliced, returns)(plain_text(text))
 
 
+def slices_of(texts: pa.Array, size: int) -> list[slice]:
+    """Consecutive ranges of rows that hold about ``size`` bytes each."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)
+    bounds = [0, *(np.flatnonzero(np.diff(filled // size)) + 1).tolist(), len(texts)]
+    return [slice(start, end) for start, end in pairwise(bounds) if start < end]
+
+
 def in_slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text``. No text is ever cut."""
     for batch in batches:
-        for part in _slices(batch["text"], size):
+        for part in slices_of(batch["text"], size):
             yield batch[part]
 
 
@@ -111,16 +119,41 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def cut_texts(content: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Words:
-    """Texts, given as by ``bytes_of``, in chunks that start at the bytes marked in ``cuts``."""
-    starts = np.append(cuts, True)
+def in_windows(
+    batches: Iterable[pa.RecordBatch], find_cuts: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[pa.Array, list[tuple[pa.RecordBatch, Words]]]]:
+    """Cut texts into chunks, and give runs of slices one vocabulary, to work on each chunk once.
+
+    ``find_cuts`` marks the bytes at which a chunk starts. Yields a window's distinct chunks, and
+    its slices with their texts in terms of these.
+    """
+    window, size = [], 0
+    for batch in in_slices(batches):
+        window.append((batch, cut_texts(batch["text"], find_cuts)))
+        size += batch.nbytes
+        if size >= _WINDOW_BYTES:
+            yield _share_vocabulary(window)
+            window, size = [], 0
+    if window:
+        yield _share_vocabulary(window)
+
+
+def cut_texts(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Words:
+    """Texts in chunks that start at the bytes which ``find_cuts`` marks. Nothing is left out."""
+    content, offsets = bytes_of(texts)
+    starts = np.append(find_cuts(content), True)
     starts[offsets] = True
     starts = np.flatnonzero(starts)
     chunks = as_binaries(content, starts).view(pa.string()).dictionary_encode()
     return Words(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
-def _slices(texts: pa.Array, size: int) -> list[slice]:
-    filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)
-    bounds = [0, *(np.flatnonzero(np.diff(filled // size)) + 1).tolist(), len(texts)]
-    return [slice(start, end) for start, end in pairwise(bounds) if start < end]
+def _share_vocabulary(
+    window: list[tuple[pa.RecordBatch, Words]],
+) -> tuple[pa.Array, list[tuple[pa.RecordBatch, Words]]]:
+    shared = pa.concat_arrays([words.vocabulary for _, words in window]).dictionary_encode()
+    renumbered = shared.indices.to_numpy()
+    for place, (batch, words) in enumerate(window):
+        window[place] = batch, Words(shared.dictionary, renumbered[words.codes], words.offsets)
+        renumbered = renumbered[len(words.vocabulary) :]
+    return shared.dictionary, window

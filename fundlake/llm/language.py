@@ -7,6 +7,7 @@ and belongs to the language that makes it smallest. Only its letters count, in l
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,17 @@ UNDETERMINED = "und"
 # More labels than this are a wrong column rather than languages. It bounds the broadcast.
 MOST_LANGUAGES = 500
 
-_EXCERPT_CHARACTERS = 400
+_EXCERPT_CHARACTERS = 160
 # A long text soon predicts itself better than any dictionary does, so it is encoded in frames.
 _FRAME_BYTES = 4096
-_COMPRESSION_LEVEL = 3
+# Zstandard stores a frame as it is unless it gains some bytes. This run lets it gain on any text.
+_FILLER = b" " * 64
+_COMPRESSION_LEVEL = 6
 _VERDICT = "lang string, score double, margin double, rejected boolean"
 
 
-def train_dictionaries(docs: DataFrame, texts_per_language: int = 600) -> dict[str, bytes]:
-    """A dictionary for each value of ``lang``, made of excerpts from distinct values of ``text``.
+def train_dictionaries(docs: DataFrame, texts_per_language: int = 1000) -> dict[str, bytes]:
+    """A dictionary for each value of ``lang``, commonest first, made of excerpts from ``text``.
 
     ``texts_per_language`` bounds the sample, which is drawn by a hash of the text. Rows without a
     language or without a letter teach nothing, repeated texts count once, and an empty table gives
@@ -56,10 +59,10 @@ def train_dictionaries(docs: DataFrame, texts_per_language: int = 600) -> dict[s
     )
     sample = top_per_group(excerpts, ["lang"], [lottery("text"), "text"], texts_per_language)
     sample = sample.toArrow().sort_by("position")
-    contents: dict[str, list[bytes]] = {}
+    contents = {lang: [] for lang, _ in sorted(sizes, key=lambda size: (-size[1], size[0]))}
     for lang, letters in zip(sample["lang"].to_pylist(), _letters(sample["text"].combine_chunks())):
-        contents.setdefault(lang, []).append(letters)
-    return {lang: b" ".join(parts) for lang, parts in sorted(contents.items())}
+        contents[lang].append(letters)
+    return _without_foreign({lang: parts for lang, parts in contents.items() if parts})
 
 
 def identify(
@@ -76,7 +79,7 @@ def identify(
     order is named, with a margin of 0; a sole language has a margin of 1. A text that is null or
     has no letter, and any text if there are no dictionaries, is ``und``, scores 0 and is rejected.
     """
-    shared = spark.sparkContext.broadcast(dict(sorted(dictionaries.items())))
+    shared = spark.sparkContext.broadcast(dict(dictionaries))
 
     def judge(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*shared.value, UNDETERMINED])
@@ -103,6 +106,21 @@ def keep_identified(
     return docs.where(~identify(docs.sparkSession, dictionaries, "text", least_margin)["rejected"])
 
 
+def _without_foreign(excerpts: dict[str, list[bytes]]) -> dict[str, bytes]:
+    """Join each language's excerpts, less those that the other half of the sample finds foreign.
+
+    A quotation or a licence in another language would otherwise attract every text that shares it.
+    """
+    kept: dict[str, list[bytes]] = {lang: [] for lang in excerpts}
+    for half in (0, 1):
+        encoders = [_encoder(b" ".join(parts[1 - half :: 2] or parts)) for parts in excerpts.values()]
+        for own, (lang, parts) in enumerate(excerpts.items()):
+            if judged := parts[half::2]:
+                sizes = _encoded_sizes(judged, encoders)
+                kept[lang] += compress(judged, sizes[:, own] == sizes.min(axis=1))
+    return {lang: b" ".join(kept[lang] or parts) for lang, parts in excerpts.items()}
+
+
 def _letters(texts: pa.Array) -> list[bytes]:
     """Each text as its lower-cased words with single spaces between them."""
     words = split_words(texts, NON_LETTERS)
@@ -128,7 +146,7 @@ def _encoded_sizes(texts: list[bytes], encoders: list[zstandard.ZstdCompressor])
     """Bytes that each text (row) takes under each encoder (column)."""
     rows, frames = zip(
         *(
-            (row, text[start : start + _FRAME_BYTES])
+            (row, text[start : start + _FRAME_BYTES] + _FILLER)
             for row, text in enumerate(texts)
             for start in range(0, max(len(text), 1), _FRAME_BYTES)
         )

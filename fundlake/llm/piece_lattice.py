@@ -12,31 +12,33 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from itertools import count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from fundlake.llm.batches import bytes_of, cut_texts, offsets_of, owners, spans
+from fundlake.llm.batches import Words, as_binaries, bytes_of, offsets_of, owners, slices_of, spans
 from fundlake.runtime import ship_to_executors
 
 ship_to_executors(__name__)
 
 _SPACE = ord(" ")
 _UNREACHABLE = -(1 << 60)
+_LATTICE_BYTES = 1 << 20
 
 
 class Trie(NamedTuple):
-    """The pieces of a vocabulary by their UTF-8 bytes.
+    """The pieces of a vocabulary by their UTF-8 bytes, with states numbered level by level.
 
-    Following byte ``b`` from state ``s`` leads to state ``1 + i`` if ``moves[i] == 256 * s + b``.
-    ``piece_at`` is the piece that a state spells, or -1. ``fallback`` has the piece for each byte
-    of a character that has none itself. Scores are whole numbers, so that ties are exact.
+    Per state and quarter of the byte values, ``branches`` has a bit for each byte that can follow
+    and ``first_child`` the state that the lowest of them leads to. ``piece_at`` is the piece that
+    a state spells, or -1. ``fallback`` has the piece for each byte of a character that has none
+    itself. Scores are whole numbers, so that ties are exact.
     """
 
-    moves: np.ndarray
+    branches: np.ndarray
+    first_child: np.ndarray
     piece_at: np.ndarray
     fallback: np.ndarray
     scores: np.ndarray
@@ -46,9 +48,18 @@ class Trie(NamedTuple):
         prefixes = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         state = {prefix: number for number, prefix in enumerate(ordered)}
-        moves = [256 * state[prefix[:-1]] + prefix[-1] for prefix in ordered[1:]]
-        piece_at = [pieces.get(prefix, -1) for prefix in ordered]
-        return cls(np.array(moves), np.array(piece_at, np.int32), np.array(fallback, np.int32), scores)
+        follows = np.zeros(256 * len(ordered), bool)
+        follows[[256 * state[prefix[:-1]] + prefix[-1] for prefix in ordered[1:]]] = True
+        branches = np.packbits(follows, bitorder="little").view("<u8")
+        first_child = 1 + offsets_of(np.bitwise_count(branches))
+        piece_at = np.array([pieces.get(prefix, -1) for prefix in ordered], np.int32)
+        return cls(branches, first_child, piece_at, np.array(fallback, np.int32), scores)
+
+    def follow(self, states: np.ndarray, content: np.ndarray) -> np.ndarray:
+        """The state after each state's byte, or 0 if no piece goes on like that."""
+        quarter, bit = 4 * states + (content >> 6), np.uint64(1) << (content & 63)
+        branches = self.branches[quarter]
+        return (self.first_child[quarter] + np.bitwise_count(branches & bit - 1)) * (branches & bit > 0)
 
 
 class Lattice:
@@ -121,45 +132,62 @@ class Lattice:
             self._regret[nodes] = np.minimum.reduceat(detour, starts)
 
 
-def best_segmentations(texts: pa.Array, trie: Trie, n: int) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """For each text, the scores and pieces of its ``n`` best paths, or of all if it has fewer."""
-    content, offsets = bytes_of(texts)
-    cuts = content == _SPACE
-    cuts[1:] &= content[:-1] != _SPACE
-    words = cut_texts(content, offsets, cuts)
-    lattice = Lattice(words.vocabulary, trie)
-    pieces, first_piece = lattice.best_paths()
-    lengths = np.diff(first_piece)[words.codes]
-    best, bounds = pieces[spans(first_piece[words.codes], lengths)], offsets_of(lengths)
-    for first, end in zip(words.offsets, words.offsets[1:]):
-        codes = words.codes[first:end]
-        score = int(lattice.best_scores[codes].sum())
-        open_words = first + np.sort(np.argsort(lattice.regrets[codes], kind="stable")[: n - 1])
-        settled = [best[bounds[a] : bounds[b]] for a, b in zip([first, *open_words + 1], [*open_words, end])]
-        yield [
-            (score - loss, _interleave(settled, choices))
-            for loss, choices in islice(lattice.paths(words.codes[open_words].tolist()), n)
+class Segmenter:
+    """Finds the best segmentations of texts that are made of the given distinct words."""
+
+    def __init__(self, vocabulary: pa.Array, trie: Trie) -> None:
+        self._trie = trie
+        paths, scores, regrets = [], [], []
+        for part in slices_of(vocabulary, _LATTICE_BYTES) or [slice(0)]:
+            lattice = Lattice(vocabulary[part], trie)
+            paths.append(as_binaries(*lattice.best_paths()))
+            scores.append(lattice.best_scores)
+            regrets.append(lattice.regrets)
+        self._paths, self._scores = pa.concat_arrays(paths), np.concatenate(scores)
+        _, self._regret_ranks = np.unique(np.concatenate(regrets), return_inverse=True)
+
+    def n_best(self, texts: Words, n: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+        """For each text, the scores and pieces of its ``n`` best paths, or of all if it has fewer."""
+        best, bounds = bytes_of(self._paths.take(texts.codes))
+        best, bounds = best.view(np.int32), bounds // 4
+        scores = np.diff(offsets_of(self._scores[texts.codes])[texts.offsets]).tolist()
+        # Sorted by regret and then by position, which the low half of a key holds.
+        keys = self._regret_ranks[texts.codes] << 32 | np.arange(len(texts.codes))
+        places = [
+            np.sort((np.partition(run, n - 1)[: n - 1] if len(run) >= n else run) & 0xFFFFFFFF)
+            for run in np.split(keys, texts.offsets[1:-1])
         ]
+        lattice = Lattice(texts.vocabulary.take(texts.codes[np.concatenate(places)]), self._trie)
+        words = count()
+        for score, open_places, (first, end) in zip(scores, places, pairwise(texts.offsets)):
+            gaps = zip(bounds[[first, *open_places + 1]], bounds[[*open_places, end]])
+            settled = [best[start:stop] for start, stop in gaps]
+            found = islice(lattice.paths([*islice(words, len(open_places))]), n)
+            yield [(score - loss, _interleave(settled, choices)) for loss, choices in found]
+
+
+def word_starts(content: np.ndarray) -> np.ndarray:
+    """Marks the first space of each run of spaces."""
+    spaces = content == _SPACE
+    return spaces & np.diff(spaces, prepend=False)
 
 
 def _edges(content: np.ndarray, word_end: np.ndarray, trie: Trie) -> list[np.ndarray]:
     """First byte, last byte and piece of every match within a word, ordered by last byte."""
-    found = []
-    start, state = np.flatnonzero(content & 0xC0 != 0x80), 0
-    character_end = np.append(start[1:], len(content))[: len(start)]
-    character, end = np.arange(len(start)), start
-    spelled = np.zeros(len(start), bool)
-    lengths = character_end - start
+    opens_character = content & 0xC0 != 0x80
+    character = opens_character.cumsum()
+    has_piece = np.zeros(len(content) + 1, bool)
+    start = end = np.flatnonzero(opens_character)
+    found, state = [], np.zeros(len(start), np.int64)
     while len(start):
-        move = 256 * state + content[end].astype(np.int64)
-        state = pc.index_in(move, pa.array(trie.moves)).fill_null(-1).to_numpy().astype(np.int64) + 1
-        piece = trie.piece_at[state]
-        matched = piece >= 0
-        found.append((start[matched], end[matched], piece[matched]))
-        spelled[character[matched & (end + 1 == character_end[character])]] = True
-        going = (state > 0) & (end + 1 < word_end[start])
-        start, end, state, character = start[going], end[going] + 1, state[going], character[going]
-    unspelled = np.flatnonzero(~np.repeat(spelled, lengths))
+        state = trie.follow(state, content[end])
+        matched = np.flatnonzero(trie.piece_at[state] >= 0)
+        first, last = start[matched], end[matched]
+        found.append((first, last, trie.piece_at[state[matched]]))
+        has_piece[character[first][character[first] == character[last]]] = True
+        going = np.flatnonzero((state > 0) & (end + 1 < word_end[start]))
+        start, end, state = start[going], end[going] + 1, state[going]
+    unspelled = np.flatnonzero(~has_piece[character])
     found.append((unspelled, unspelled, trie.fallback[content[unspelled]]))
     columns = [np.concatenate(column) for column in zip(*found)]
     order = np.argsort(columns[1], kind="stable")

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fundlake.llm.batches import as_binaries, as_lists, bytes_of, in_slices, offsets_of
+from fundlake.llm.batches import as_binaries, as_lists, bytes_of, in_windows, offsets_of
 from fundlake.llm.corpus import id_and_text
-from fundlake.llm.piece_lattice import Trie, best_segmentations
+from fundlake.llm.piece_lattice import Segmenter, Trie, word_starts
 from fundlake.runtime import ship_to_executors
 
 ship_to_executors(__name__)
@@ -78,28 +78,13 @@ def encode_n_best(docs: DataFrame, vocabulary: Vocabulary, n: int = 4) -> DataFr
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, spellings = Trie(*shared.value[0]), pa.array(shared.value[1], pa.binary())
-        for batch in in_slices(batches):
-            texts = batch["text"].cast(pa.string())
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-            row, rank, score, paths = zip(
-                *(
-                    (row, rank, *path)
-                    for row, paths in enumerate(best_segmentations(texts, trie, n))
-                    for rank, path in enumerate(paths, 1)
-                )
-            )
-            ids = as_lists(np.concatenate(paths), offsets_of(np.array([*map(len, paths)])))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take([*row]),
-                    "rank": pa.array(rank, pa.int32()),
-                    "score": np.array(score) * _SCORE_UNIT,
-                    "ids": ids,
-                    "round_trip": pc.equal(_spell(ids, spellings), texts.cast(pa.binary()).take([*row])),
-                }
-            )
-
-    return id_and_text(docs).mapInArrow(encode, _SEGMENTATIONS)
+        for words, window in in_windows(batches, word_starts):
+            segmenter = Segmenter(words, trie)
+            for batch, texts in window:
+                yield _segmentation_rows(batch, segmenter.n_best(texts, n), spellings)
+
+    spaced = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(" "), "text"))
+    return id_and_text(docs).withColumn("text", spaced).mapInArrow(encode, _SEGMENTATIONS)
 
 
 def decode(spark: SparkSession, vocabulary: Vocabulary, ids: Column | str = "ids") -> Column:
@@ -129,6 +114,24 @@ def _trie(vocabulary: Vocabulary) -> Trie:
     return Trie.of(pieces, vocabulary.byte_ids, scores)
 
 
+def _segmentation_rows(
+    docs: pa.RecordBatch, found: Iterator[list[tuple[int, np.ndarray]]], spellings: pa.Array
+) -> pa.RecordBatch:
+    ranked = ((row, rank, *path) for row, paths in enumerate(found) for rank, path in enumerate(paths, 1))
+    rows, ranks, scores, paths = zip(*ranked)
+    docs = docs.take([*rows])
+    ids = as_lists(np.concatenate(paths), offsets_of(np.array([*map(len, paths)])))
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"],
+            "rank": pa.array(ranks, pa.int32()),
+            "score": np.array(scores) * _SCORE_UNIT,
+            "ids": ids,
+            "round_trip": pc.equal(_spell(ids, spellings), docs["text"].cast(pa.binary())),
+        }
+    )
+
+
 def _spell(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
     content, starts = bytes_of(spellings.take(ids.flatten()))
     return as_binaries(content, starts[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])

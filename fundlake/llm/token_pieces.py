@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import os
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -11,8 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from fundlake.llm.batches import as_binaries, bytes_of, cut_texts, in_slices, offsets_of, owners
+from fundlake.llm.batches import as_binaries, bytes_of, in_windows, offsets_of, owners
 from fundlake.llm.corpus import id_and_text
 from fundlake.runtime import ship_to_executors
 
@@ -21,10 +23,7 @@ ship_to_executors(__name__)
 TOKEN_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SLICE_BYTES = 4 << 20
-# A task forgets the chunks that it has encoded once they take about this much memory.
-_MEMORY_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 130
+_CHUNKS_PER_LINE = 100
 
 
 def cut_documents(
@@ -44,22 +43,24 @@ def cut_documents(
         raise ValueError("capacity must be at least 1")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
-    def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in in_slices(rows, _SLICE_BYTES):
-            encoder = encoder or ChunkEncoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
-            ended = np.insert(ids, offsets[1:], end_id)
-            yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = ChunkEncoder(definition.value)
+        for chunks, window in in_windows(batches, encoder.find_cuts):
+            encoded = encoder.encode(chunks)
+            for batch, texts in window:
+                ids, starts = bytes_of(encoded.take(texts.codes))
+                offsets = starts[texts.offsets] // TOKEN_TYPE.itemsize
+                ended = np.insert(ids.view(TOKEN_TYPE), offsets[1:], end_id)
+                yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
     return id_and_text(docs).mapInArrow(cut, _PIECES)
 
 
 class ChunkEncoder:
-    """Gives a tokenizer's own ids, but lets it encode each distinct word only once.
+    """Gives a tokenizer's own ids for chunks of texts, so that a word is encoded only once.
 
     A byte-level tokenizer never merges across the space before a word, so texts can be cut there.
-    Any other kind of tokenizer is given whole texts.
+    For any other kind of tokenizer a chunk is a whole text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -68,43 +69,48 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_apart(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts laid end to end, and their offsets."""
-        content, offsets = bytes_of(texts)
-        cuts = _word_starts(content) if self._by_word else np.zeros(len(content), bool)
-        chunks = cut_texts(content, offsets, cuts)
-        encoded = pa.array(self._look_up(chunks.vocabulary.to_pylist()), pa.large_binary())
-        ids, starts = bytes_of(encoded.take(chunks.codes))
-        return ids.view(TOKEN_TYPE), starts[chunks.offsets] // TOKEN_TYPE.itemsize
-
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, chunks))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast(
-            [chunks[place] for place in new], add_special_tokens=False
-        )
-        for place, encoding in zip(new, encodings):
-            ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-            found[place] = self._known[chunks[place]] = ids
-            self._known_bytes += _BYTES_PER_ENTRY + len(chunks[place]) + len(ids)
-        return found
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in definition["added_tokens"])
-    )
+        self._token_bytes = _token_bytes(self._tokenizer)
+
+    def find_cuts(self, content: np.ndarray) -> np.ndarray:
+        """Marks the bytes before which a text can be cut without changing its tokens."""
+        return _word_starts(content) & (self._token_bytes is not None)
+
+    def encode(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, as bytes.
+
+        Chunks are joined into lines wherever they could be cut apart again, which saves most calls.
+        """
+        content, offsets = bytes_of(chunks)
+        joinable = self.find_cuts(content)[offsets[:-1]] & (np.diff(offsets) > 1)
+        joinable[::_CHUNKS_PER_LINE] = False
+        lines = as_binaries(content, offsets[np.append(~joinable, True)]).view(pa.string())
+        ids, ends = array("I"), [0]
+        for line in lines.to_pylist():
+            ids.extend(self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids)
+            ends.append(len(ids))
+        ids = np.array(ids, TOKEN_TYPE)
+        if self._token_bytes is not None:
+            ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return as_binaries(ids, np.array(ends))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if this is a plain byte-level tokenizer."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    if (
+        tokenizer.normalizer is not None
+        or not (isinstance(splitter, ByteLevel) and splitter.use_regex)
+        or splitter.add_prefix_space
+        or not (isinstance(model, BPE) and vocabulary.keys() >= set(ByteLevel.alphabet()))
+        or (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        or any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+    ):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[[*vocabulary.values()]] = [*map(len, vocabulary)]
+    sizes[[*added]] = [len(token.content.encode()) for token in added.values()]
+    return sizes
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:

@@ -43,7 +43,7 @@ _LEAST_EVIDENCE = 12.0
 _STEPS = 400
 _STEP_SIZE = 0.1
 # Each unit of weight costs as much as this many misjudged texts.
-_WEIGHT_COST = 0.3
+_WEIGHT_COST = 0.1
 
 
 class ToxicityModel(NamedTuple):
