@@ -15,11 +15,16 @@ from fundlake.plans import cross_check
 
 def run_statement(name: str, data_dir: str | Path) -> pa.Table:
     """The result of a named DuckDB statement over a folder of Parquet tables."""
+    return run_sql(cross_check.statement(name), data_dir)
+
+
+def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
+    """The result of DuckDB SQL over a folder of Parquet tables."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return database.sql(cross_check.statement(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(

@@ -49,9 +49,17 @@ class Answers:
         return self._run(name, tables)
 
 
+class DataDirs(dict):
+    """Folders of raw tables. The generated ones are only looked for when a test asks for them."""
+
+    def __missing__(self, scale: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("fundlake-tests", "local[*]", _TEST_SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("fundlake-tests", "local[*]", _TEST_SETTINGS | shared)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -61,9 +69,7 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of raw tables: the made-up ``market`` and the generated ones by scale."""
     market = tmp_path_factory.mktemp("market")
     write_market(market)
-    generated = Path(os.environ["TEST_DATA_DIR"])
-    scales = ("sf0.001", "sf0.01", "sf0.1")
-    return {"market": str(market)} | {scale: str(generated / scale) for scale in scales}
+    return DataDirs(market=str(market))
 
 
 @pytest.fixture(scope="session")
