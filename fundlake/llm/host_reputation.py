@@ -114,11 +114,13 @@ def host_reputations(
         evidence = level.counts.select(level.name, "bad", "pages")
         rows = rows.drop("bad", "pages").join(evidence, level.name, "left")
         rows = _posterior(rows.fillna(0, ["bad", "pages"]), level.strength)
-    return rows.select(
+    mean = F.col("mean")
+    worth = F.try_divide(mean * (1 - mean), "variance") - 1
+    return rows.withColumns({"alpha": mean * worth, "beta": (1 - mean) * worth}).select(
         "host",
         F.col("pages").alias("labelled_pages"),
-        F.col("mean").alias("bad_share"),
-        _lower_bound(F.col("mean"), F.col("variance"), confidence).alias("bad_share_bound"),
+        mean.alias("bad_share"),
+        _lower_bound(F.col("alpha"), F.col("beta"), confidence).alias("bad_share_bound"),
     )
 
 
@@ -185,14 +187,21 @@ def _prior_strength(counts: DataFrame, family: Sequence[str]) -> float:
     """The beta prior's ``alpha + beta``, by the method of moments within each family.
 
     Members' shares scatter by sampling noise plus a part that grows with the correlation of their
-    pages, which is ``1 / (alpha + beta + 1)``.
+    pages, which is ``1 / (alpha + beta + 1)``. They are weighted as by Kleinman (1973), so that a
+    huge member counts for little more than one of moderate size.
     """
-    bad, pages = F.col("bad").cast("double"), F.col("pages").cast("double")
-    share = F.sum(bad) / F.sum(pages)
-    spread, freedom = share * (1 - share), F.count("*") - 1
+    share, noise = F.col("bad") / F.col("pages"), 1 / F.col("pages")
+    weight = 1 / (1 + _DEFAULT_STRENGTH * noise)
+    mean = F.sum(weight * share) / F.sum(weight)
+
+    def scatter(variance: Column) -> Column:
+        """The weighted squares to expect of members with this variance, relative to one page's."""
+        lost_to_the_mean = F.sum(weight * weight * variance) / F.sum(weight)
+        return mean * (1 - mean) * (F.sum(weight * variance) - lost_to_the_mean)
+
+    squares = F.sum(weight * share * share) - mean * F.sum(weight * share)
     families = counts.groupBy(*family).agg(
-        (F.sum(bad * bad / pages) - share * F.sum(bad) - spread * freedom).alias("excess"),
-        (spread * (F.sum(pages) - F.sum(pages * pages) / F.sum(pages) - freedom)).alias("scale"),
+        (squares - scatter(noise)).alias("excess"), scatter(1 - noise).alias("scale")
     )
     excess, scale = families.agg(F.sum("excess"), F.sum("scale")).first()
     if scale is None or scale < 1e-9:
@@ -212,9 +221,13 @@ def _posterior(rows: DataFrame, strength: float) -> DataFrame:
     return rows.withColumns({"mean": mean, "variance": mean * (1 - mean) / (weight + 1) + inherited})
 
 
-def _lower_bound(mean: Column, variance: Column, confidence: float) -> Column:
-    """Wilson's approximation to the lower quantile of the beta distribution with these moments."""
-    z = NormalDist().inv_cdf(confidence)
-    widening = F.coalesce(F.try_divide(z * z * variance, mean * (1 - mean)), F.lit(0.0))
-    reach = F.sqrt(z * z * variance + widening * widening / 4)
-    return F.greatest((mean + widening / 2 - reach) / (1 + widening), F.lit(0.0))
+def _lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The lower quantile of a beta distribution, by Paulson's (1942) cube-root approximation.
+
+    That fails for shapes below about a half, where the bound errs on the low side instead.
+    """
+    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(0.5))
+    a, b = F.try_divide(F.lit(1 / 9), alpha), 1 / (9 * beta)
+    room = (1 - a) ** 2 - z * z * a
+    root = room / ((1 - a) * (1 - b) + z * F.sqrt(room * b + (1 - b) ** 2 * a))
+    return F.when((a < 1) & (room > 0), 1 - beta / (beta + alpha * root**3)).otherwise(0.0)

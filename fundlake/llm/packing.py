@@ -86,13 +86,15 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def _bins(stock: np.ndarray, capacity: int) -> Iterator[list[int]]:
     """The lengths in each bin, until ``stock``, the number of pieces by length, is used up."""
     while content := _fill_greedily(stock, capacity):
+        traded = Counter()
         while (gap := capacity - sum(content)) and (pair := _best_pair(stock, content[-1], gap)):
+            traded[content[-1]] += 1
             stock[content.pop()] += 1
             np.subtract.at(stock, pair, 1)
             content = sorted(content + pair, reverse=True)
-        # The same choices would be made again while the pieces last.
+        # The same choices would be made again while the pieces last, the traded ones included.
         needed = Counter(content)
-        repeats = min(stock[length] // count for length, count in needed.items())
+        repeats = max(0, min((stock[n] - traded[n]) // count for n, count in needed.items()))
         for length, count in needed.items():
             stock[length] -= repeats * count
         yield from [content] * (1 + repeats)

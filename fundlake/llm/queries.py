@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ CRAWL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+# A DuckDB statement that finds the same matches by trying all rows.
+TOP_INNER_PRODUCTS_SQL = Path(__file__).with_name("top_inner_products.sql").read_text("utf-8")
+
 
 def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How predictable every document is to a masked model trained on all of them."""
