@@ -1,7 +1,6 @@
 """Entry points for a scheduler: each works through the files that have landed, then ends.
 
-Given an ``interval`` such as ``"5 minutes"``, a job keeps running instead. ``buckets`` is the
-number of folders that its keyed tables are created with, and must stay the same afterwards.
+Files may be CSV or Parquet. Given an ``interval`` such as ``"5 minutes"``, a job keeps running.
 """
 
 from __future__ import annotations
@@ -11,33 +10,74 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.jobs.inputs import Inputs
-from fundlake.sources.schemas import INVESTOR_TRANSACTIONS, NAV_HISTORY, NAV_PAYLOADS
+from fundlake.sources import files
+from fundlake.sources.schemas import (
+    FETCHED_HISTORIES,
+    INVESTOR_TRANSACTIONS,
+    NAV_HISTORY,
+    NAV_PAYLOADS,
+)
+from fundlake.sources.warehouse import Warehouse
 from fundlake.streaming import prices, refresh, transactions
-from fundlake.streaming.runner import DEFAULT_BUCKETS, landed_files
+from fundlake.streaming.runner import landed_files
+
+_MONTHLY_CONTENTS = """
+WITH facts AS (
+    SELECT 'fact_nav' AS table_name, amfi_code, date, nav AS measure FROM fact_nav
+    UNION ALL
+    SELECT 'fact_transactions', amfi_code, transaction_date, amount FROM fact_transactions
+),
+fund_months AS (
+    SELECT table_name, trunc(date, 'month') AS month, amfi_code, count(*) AS row_count,
+           bit_or(shiftleft(1L, day(date))) AS days, sum(measure) AS measure
+    FROM facts
+    GROUP BY ALL
+)
+SELECT table_name,
+       date_format(month, 'yyyy-MM') AS month,
+       sum(row_count) AS row_count,
+       count(*) AS fund_count,
+       sum(if(dim_fund.amfi_code IS NULL, row_count, 0)) AS unknown_fund_rows,
+       bigint(bit_count(bit_or(days))) AS day_count,
+       sum(measure) AS measure_total
+FROM fund_months LEFT JOIN dim_fund ON fund_months.amfi_code = dim_fund.amfi_code
+GROUP BY ALL
+"""
+
+
+def update_warehouse(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
+    """Bring new transactions, prices and fetched histories into a built warehouse.
+
+    Each lands in a sub-folder named after its dataset, which need not exist yet. The result tells
+    per month what the two fact tables then hold.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.require("dim_fund", "fact_nav", "fact_transactions")
+    # Histories go before prices, so that one which a stop has interrupted is finished first.
+    for dataset, load in (
+        (INVESTOR_TRANSACTIONS, transactions.load_transactions),
+        (FETCHED_HISTORIES, refresh.load_history_files),
+        (NAV_HISTORY, prices.load_prices),
+    ):
+        if files.exists(spark, landing := files.join(landing_dir, dataset.name)):
+            load(landed_files(spark, dataset, landing), warehouse_dir)
+    return warehouse.sql(_MONTHLY_CONTENTS)
 
 
 def refresh_nav(
-    spark: SparkSession,
-    landing_dir: str,
-    store_dir: str,
-    buckets: int = DEFAULT_BUCKETS,
-    interval: str | None = None,
+    spark: SparkSession, landing_dir: str, store_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Store each scheme's newest usable price payload."""
     arrivals = landed_files(spark, NAV_PAYLOADS, landing_dir)
-    return refresh.refresh_histories(arrivals, store_dir, buckets, interval)
+    return refresh.refresh_histories(arrivals, store_dir, interval)
 
 
 def reload_nav(
-    spark: SparkSession,
-    landing_dir: str,
-    store_dir: str,
-    warehouse_dir: str,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, landing_dir: str, store_dir: str, warehouse_dir: str
 ) -> DataFrame:
     """Store the newest price payloads and put them in place of those funds' warehouse prices."""
     arrivals = landed_files(spark, NAV_PAYLOADS, landing_dir)
-    return refresh.refresh_and_reload(arrivals, store_dir, warehouse_dir, buckets)
+    return refresh.refresh_and_reload(arrivals, store_dir, warehouse_dir)
 
 
 def merge_prices(
@@ -49,23 +89,19 @@ def merge_prices(
 
 
 def monitor_drawdowns(
-    spark: SparkSession,
-    landing_dir: str,
-    store_dir: str,
-    buckets: int = DEFAULT_BUCKETS,
-    interval: str | None = None,
+    spark: SparkSession, landing_dir: str, store_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Update the latest price, peak and drawdowns of the funds with new raw prices."""
     arrivals = landed_files(spark, NAV_HISTORY, landing_dir)
-    return prices.monitor_drawdowns(arrivals, store_dir, buckets, interval)
+    return prices.monitor_drawdowns(arrivals, store_dir, interval)
 
 
 def load_transactions(
-    spark: SparkSession, landing_dir: str, store_dir: str, interval: str | None = None
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, interval: str | None = None
 ) -> DataFrame:
-    """Append new transactions to the stored fact table, and set bad ones aside."""
+    """Append new transactions to the warehouse's fact table, and set bad ones aside."""
     arrivals = landed_files(spark, INVESTOR_TRANSACTIONS, landing_dir)
-    return transactions.load_transactions(arrivals, store_dir, interval)
+    return transactions.load_transactions(arrivals, warehouse_dir, interval)
 
 
 def track_daily_flows(
@@ -86,11 +122,8 @@ def track_sip_status(
     landing_dir: str,
     store_dir: str,
     as_of: dt.date | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     interval: str | None = None,
 ) -> DataFrame:
     """Update the continuity and lapse status of the investors with new recurring payments."""
     arrivals = landed_files(spark, INVESTOR_TRANSACTIONS, landing_dir)
-    return transactions.track_sip_status(
-        arrivals, store_dir, as_of, buckets=buckets, interval=interval
-    )
+    return transactions.track_sip_status(arrivals, store_dir, as_of, interval=interval)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundlake.operators import cleaning, dimensions, panel
+from fundlake.operators.frames import join_narrow
 from fundlake.sources import schemas
 from fundlake.sources.raw import RawFolder
 
@@ -16,13 +17,16 @@ class Inputs(RawFolder):
         """The fund dimension."""
         return dimensions.build_dim_fund(self.read(schemas.FUND_MASTER), *more_attributes)
 
-    def prices(self) -> DataFrame:
-        """One published price per fund and day."""
-        return cleaning.clean_prices(self.read(schemas.NAV_HISTORY))
+    def prices(self, funds: DataFrame | None = None) -> DataFrame:
+        """One published price per fund and day. Given some ``funds``, no others are even parsed."""
+        raw = self.read(schemas.NAV_HISTORY)
+        if funds is not None:
+            raw = join_narrow(raw, funds.select("amfi_code"), "amfi_code", "semi")
+        return cleaning.clean_prices(raw)
 
-    def daily_prices(self) -> DataFrame:
-        """Prices on every calendar day."""
-        return panel.fill_calendar(self.prices())
+    def daily_prices(self, funds: DataFrame | None = None) -> DataFrame:
+        """Prices on every calendar day, of all funds or of some."""
+        return panel.fill_calendar(self.prices(funds))
 
     def panel(self) -> DataFrame:
         """Prices on every calendar day, with returns and drawdowns."""

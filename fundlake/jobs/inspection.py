@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fundlake.runtime import map_concurrently
 from fundlake.sources import files
-from fundlake.sources.csv_files import as_csv_record, read_csv
+from fundlake.sources.csv_files import as_csv_record, has_line_breaks, read_csv
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +48,16 @@ def inspect_folder(spark: SparkSession, input_dir: str, preview_rows: int = 2) -
 
 
 def _describe(spark: SparkSession, path: str, preview_rows: int) -> dict:
-    rows = read_csv(spark, path, inferSchema=True, mode="FAILFAST", **_ISO_FORMATS)
+    whole = has_line_breaks(spark, path)
+    rows = read_csv(spark, path, multiLine=whole, inferSchema=True, mode="FAILFAST", **_ISO_FORMATS)
     if not rows.columns:
         raise ValueError("The dataset has no header")
     as_text = StructType([StructField(name, StringType()) for name in rows.columns])
-    records = read_csv(spark, path, as_text).select(as_csv_record())
+    records = read_csv(spark, path, as_text, multiLine=whole).select(as_csv_record())
+    # A bare count would not parse the lines, and so would let malformed ones pass.
+    row_count, _ = rows.selectExpr("count(*)", "max(hash(*))").first()
     return {
-        "row_count": rows.count(),
+        "row_count": row_count,
         "column_count": len(rows.columns),
         "column_names": rows.columns,
         "column_types": [kind for _, kind in rows.dtypes],

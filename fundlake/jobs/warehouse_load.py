@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from fundlake.jobs.ingestion import processed_name
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import cleaning, constraints, dimensions
-from fundlake.operators.frames import stack_named
-from fundlake.runtime import map_concurrently, run_concurrently
+from fundlake.operators import cleaning, constraints, dimensions, panel
+from fundlake.runtime import checkpoint, map_concurrently, run_concurrently
 from fundlake.sources import files
 from fundlake.sources.results import ResultFolder
 from fundlake.sources.schemas import (
@@ -22,7 +21,8 @@ from fundlake.sources.schemas import (
     NAV_HISTORY,
     SCHEME_PERFORMANCE,
 )
-from fundlake.sources.warehouse import DIMENSIONS, FACTS, TABLES, Warehouse
+from fundlake.sources.tables import StoredTable
+from fundlake.sources.warehouse import PROVENANCE, TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +36,22 @@ def date_dimension(inputs: Inputs) -> DataFrame:
     )
 
 
-# How each table is built, and from which raw datasets.
+# The raw datasets behind each table.
+_SOURCES = {
+    "dim_fund": [FUND_MASTER],
+    "dim_date": [NAV_HISTORY, INVESTOR_TRANSACTIONS, AUM_BY_FUND_HOUSE],
+    "fact_nav": [NAV_HISTORY],
+    "fact_transactions": [INVESTOR_TRANSACTIONS],
+    "fact_performance": [SCHEME_PERFORMANCE],
+    "fact_aum": [AUM_BY_FUND_HOUSE, FUND_MASTER],
+}
+# How the tables are built that follow from raw datasets alone.
 _RECIPES = {
-    "dim_fund": (Inputs.funds, [FUND_MASTER]),
-    "dim_date": (date_dimension, [NAV_HISTORY, INVESTOR_TRANSACTIONS, AUM_BY_FUND_HOUSE]),
-    "fact_nav": (Inputs.daily_prices, [NAV_HISTORY]),
-    "fact_transactions": (Inputs.transactions, [INVESTOR_TRANSACTIONS]),
-    "fact_performance": (Inputs.performance, [SCHEME_PERFORMANCE]),
-    "fact_aum": (Inputs.fund_aum, [AUM_BY_FUND_HOUSE, FUND_MASTER]),
+    "fact_nav": lambda inputs: panel.settled_days(inputs.prices()),
+    "fact_transactions": Inputs.transactions,
+    "dim_fund": Inputs.funds,
+    "fact_performance": Inputs.performance,
+    "fact_aum": Inputs.fund_aum,
 }
 _MEASURES = {
     "fact_nav": "nav",
@@ -63,8 +71,8 @@ def load_tables(
 ) -> Warehouse:
     """Build a warehouse of just the named tables, for analyses that need no more than that."""
     inputs, warehouse = _open(spark, input_dir, warehouse_dir, tables)
-    with warehouse.loading(tables):
-        _write_tables(inputs, warehouse, tables)
+    with warehouse.loading(tables) as staged:
+        _stage(inputs, staged)
     return warehouse
 
 
@@ -73,22 +81,30 @@ def rebuild_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) -
 
     CSV copies of the cleaned inputs go to ``processed`` and the result of every rule to
     ``checks``, both in the warehouse's folder. Facts that break a rule are kept and reported.
+    Readers see the old tables until all new ones are published, dimensions and facts at once.
     """
     inputs, warehouse = _open(spark, input_dir, warehouse_dir, TABLES)
     checks = ResultFolder(spark, files.join(warehouse_dir, "checks"))
     processed = ResultFolder(spark, files.join(warehouse_dir, "processed"))
-    with warehouse.loading(TABLES):
-        _write_tables(inputs, warehouse, TABLES)
-        stored = {name: warehouse.storage(name).read() for name in TABLES}
-        violations, _ = run_concurrently(
+    with warehouse.loading(TABLES) as staged:
+        _stage(inputs, staged)
+        stored = {name: table.read().drop(*PROVENANCE) for name, table in staged.items()}
+        audit, _ = run_concurrently(
             spark,
-            lambda: checks.save_table("violations", constraints.warehouse_violations(stored)),
+            lambda: checkpoint(constraints.audit_warehouse(stored, _MEASURES)),
             lambda: processed.publish({name: stored[table] for name, table in _CSV_COPIES.items()}),
         )
+        violations = checks.save_table(
+            "violations", audit.select("table_name", "rule", "violations")
+        )
     warehouse.register_views()
     for broken in violations.where("violations > 0").collect():
         log.warning("%s breaks the rule %s in %d rows", *broken)
-    return _contents(stored, violations)
+    return audit.groupBy("table_name").agg(
+        F.max("row_count").alias("row_count"),
+        F.expr("sum(if(rule = 'fund_exists', violations, 0)) AS unknown_fund_rows"),
+        F.max("measure_total").alias("measure_total"),
+    )
 
 
 def _open(
@@ -96,35 +112,22 @@ def _open(
 ) -> tuple[Inputs, Warehouse]:
     """Check all inputs first, so that a missing one leaves the old warehouse as it was."""
     inputs = Inputs(spark, input_dir)
-    needed = {dataset.name: dataset for table in tables for dataset in _RECIPES[table][1]}
+    needed = {dataset.name: dataset for table in tables for dataset in _SOURCES[table]}
     inputs.require(*needed.values())
     return inputs, Warehouse(spark, warehouse_dir)
 
 
-def _write_tables(inputs: Inputs, warehouse: Warehouse, tables: Sequence[str]) -> None:
-    def write(name: str) -> None:
-        build, _ = _RECIPES[name]
-        warehouse.storage(name).overwrite(build(inputs))
-
-    for layer in (DIMENSIONS, FACTS):
-        map_concurrently(inputs.spark, write, [name for name in layer if name in tables])
-
-
-def _contents(stored: dict[str, DataFrame], violations: DataFrame) -> DataFrame:
-    sizes = {
-        name: rows.agg(
-            F.count("*").alias("row_count"),
-            F.sum(_MEASURES.get(name, F.lit(None))).cast("double").alias("measure_total"),
+def _stage(inputs: Inputs, staged: dict[str, StoredTable]) -> None:
+    """Fill the tables, parsing each large input once: the dates are read from the staged facts."""
+    names = [name for name in _RECIPES if name in staged]
+    map_concurrently(
+        inputs.spark, lambda name: staged[name].overwrite(_RECIPES[name](inputs)), names
+    )
+    if "dim_date" in staged:
+        facts = (
+            staged[name].read() if name in staged else _RECIPES[name](inputs)
+            for name in ("fact_nav", "fact_transactions")
         )
-        for name, rows in stored.items()
-    }
-    return (
-        stack_named(sizes, "table_name")
-        .join(violations.where("rule = 'fund_exists'"), "table_name", "left")
-        .selectExpr(
-            "table_name",
-            "row_count",
-            "coalesce(violations, 0) AS unknown_fund_rows",
-            "measure_total",
+        staged["dim_date"].overwrite(
+            dimensions.build_dim_date(*facts, inputs.read(AUM_BY_FUND_HOUSE))
         )
-    )

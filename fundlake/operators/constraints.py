@@ -40,8 +40,8 @@ def allowed_type() -> Column:
     return F.count_if(~F.col("transaction_type").isin(*TRANSACTION_TYPES))
 
 
-def count_violations(table: DataFrame, **rules: Column | ForeignKey) -> DataFrame:
-    """Check all of a table's named rules in one scan."""
+def count_violations(table: DataFrame, *totals: Column, **rules: Column | ForeignKey) -> DataFrame:
+    """Check all of a table's named rules in one scan, with any ``totals`` beside each."""
     counts = []
     for name, rule in rules.items():
         if isinstance(rule, ForeignKey):
@@ -50,7 +50,8 @@ def count_violations(table: DataFrame, **rules: Column | ForeignKey) -> DataFram
             counts.append((F.count(rule.column) - F.count(name)).alias(name))
         else:
             counts.append(rule.alias(name))
-    return table.agg(*counts).unpivot([], list(rules), "rule", "violations")
+    counted = table.agg(*totals, *counts)
+    return counted.unpivot(counted.columns[: len(totals)], list(rules), "rule", "violations")
 
 
 def raw_violations(
@@ -80,8 +81,11 @@ def raw_violations(
     )
 
 
-def warehouse_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, rule, violations)`` for every rule of the six stored tables."""
+def audit_warehouse(tables: Mapping[str, DataFrame], measures: Mapping[str, str]) -> DataFrame:
+    """``(table_name, rule, violations)`` for every rule of the six stored tables.
+
+    The same scans give each table's ``row_count`` and the ``measure_total`` of its listed column.
+    """
     fund_exists = ForeignKey("amfi_code", tables["dim_fund"].select("amfi_code"))
     dates = tables["dim_date"].select("date_id")
     rules = {
@@ -105,6 +109,9 @@ def warehouse_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         "fact_performance": {"fund_exists": fund_exists},
         "fact_aum": {"fund_exists": fund_exists, "date_exists": ForeignKey("date", dates)},
     }
-    return stack_named(
-        {name: count_violations(tables[name], **rules[name]) for name in rules}, "table_name"
-    )
+
+    def audit(name: str) -> DataFrame:
+        total = F.sum(measures.get(name, F.lit(None))).cast("double").alias("measure_total")
+        return count_violations(tables[name], F.count("*").alias("row_count"), total, **rules[name])
+
+    return stack_named({name: audit(name) for name in rules}, "table_name")

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.runtime import checkpoint_counting
+
+# Tables of a few short columns are broadcast up to this many rows, some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same columns."""
@@ -47,6 +53,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "line_no")
     return rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in others))
 
 
+def in_file_order(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """Cut rows into equally wide, gap-free ranges of ``line_no``; every row is in exactly one."""
+    if parts < 1:
+        raise ValueError(f"parts must be positive, got {parts}")
+    first, last = (line or 0 for line in rows.agg(F.min("line_no"), F.max("line_no")).first())
+    cuts = [first + (last - first + 1) * number // parts for number in range(parts + 1)]
+    return [rows.where(F.col("line_no").between(start, end - 1)) for start, end in pairwise(cuts)]
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
@@ -59,6 +74,17 @@ def lookup(
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def join_narrow(rows: DataFrame, narrow: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """Join bulky rows to a table of a few short columns, leaving them in place if it is small.
+
+    Left alone, Spark starts to shuffle the bulky side before it knows the size of the other. So
+    the narrow table is counted first. Beyond ``BROADCAST_ROWS`` both sides are shuffled, and
+    adaptive execution splits hot keys.
+    """
+    narrow, size = checkpoint_counting(narrow)
+    return rows.join(narrow.hint("broadcast" if size <= BROADCAST_ROWS else "merge"), on, how)
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -45,12 +45,20 @@ def sip_activity(sips: DataFrame) -> DataFrame:
     Consecutive gaps add up to last minus first, so no investor's payments need sorting. That
     makes this a plain aggregate, safe for pooled accounts and usable on a stream.
     """
+    day = F.col("transaction_date")
+    return pooled_activity(
+        sips.withColumns({"total_sips": F.lit(1), "first_date": day, "last_date": day})
+    )
+
+
+def pooled_activity(parts: DataFrame) -> DataFrame:
+    """The :func:`sip_activity` of all payments, from that of any parts of them."""
     return (
-        sips.groupBy("investor_id")
+        parts.groupBy("investor_id")
         .agg(
-            F.count("*").alias("total_sips"),
-            F.min("transaction_date").alias("first_date"),
-            F.max("transaction_date").alias("last_date"),
+            F.sum("total_sips").alias("total_sips"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
         )
         .withColumn(
             "mean_gap_days", F.expr("try_divide(datediff(last_date, first_date), total_sips - 1)")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fundlake.functions.parsing import parse_day_first_date, parse_number
 from fundlake.operators.frames import first_per_key, with_columns_once
 
-_ENVELOPE = "body struct<data: array<struct<date: string, nav: string>>>, closed int, error string"
+_ENVELOPE = (
+    "body array<struct<data: array<struct<date: string, nav: string>>, seal: string>>, error string"
+)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,18 +24,22 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     A payload is usable if the request succeeded and the body is a well-formed JSON object whose
     ``data`` is a non-empty array of objects.
     """
-    # Spark stops reading at the end of the first JSON value. Inside an envelope, a body that is
-    # cut off or has text after it no longer passes.
-    envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"closed":1}'))
-    parsed = with_columns_once(payloads, {"body": F.from_json(envelope, _ENVELOPE, _STRICT_JSON)})
-    history = F.col("body.body.data")
-    malformed = F.col("body.error").isNotNull() | F.col("body.closed").isNull()
+    # Spark stops reading at the end of the first JSON value. So the body must be followed directly
+    # by a seal, its own hash, which nothing in it can imitate.
+    seal = F.sha2("body", 256)
+    envelope = F.concat(F.lit('{"body":['), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parsed = with_columns_once(
+        payloads, {"body": F.from_json(envelope, _ENVELOPE, _STRICT_JSON), "seal": seal}
+    )
+    history = F.get("body.body", 0)["data"]
+    sealed = F.get("body.body", 1)["seal"].eqNullSafe(F.col("seal"))
+    malformed = F.col("body.error").isNotNull() | ~sealed
     problem = (
         F.when(~F.col("status_code").eqNullSafe(200), "request_failed")
         .when(malformed | F.exists(history, lambda day: day.isNull()), "unreadable_body")
         .when(history.isNull() | (F.size(history) == 0), "no_data")
     )
-    return parsed.withColumns({"history": history, "problem": problem}).drop("body")
+    return parsed.withColumns({"history": history, "problem": problem}).drop("body", "seal")
 
 
 def recency() -> Column:
@@ -84,11 +90,14 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
     )
 
 
-def fetched_prices(histories: DataFrame) -> DataFrame:
-    """Clean the :func:`history_rows` of one fetch per scheme into ``(amfi_code, date, nav)``."""
+def fetched_prices(histories: DataFrame, *keys: str) -> DataFrame:
+    """Clean :func:`history_rows` into ``(amfi_code, date, nav)``.
+
+    There must be one history per scheme, or per scheme and further ``keys``, which are then kept.
+    """
     typed = with_columns_once(
-        histories.selectExpr("scheme_code AS amfi_code", "position", "date", "nav"),
+        histories.selectExpr("scheme_code AS amfi_code", *keys, "position", "date", "nav"),
         {"date": parse_day_first_date(F.col("date")), "nav": parse_number(F.col("nav"))},
     )
-    valid = typed.where("date IS NOT NULL AND nav > 0")
-    return first_per_key(valid, ["amfi_code", "date"], "position").drop("position")
+    valid = typed.where("amfi_code IS NOT NULL AND date IS NOT NULL AND nav > 0")
+    return first_per_key(valid, ["amfi_code", *keys, "date"], "position").drop("position")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 import tempfile
 import uuid
@@ -11,15 +12,19 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.errors import FundlakeError
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings that can only be made before a session starts.
+# Settings of the sessions that the library starts itself.
 _STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Queries share their cleaning steps, whose compiled code is worth keeping between them.
@@ -27,16 +32,12 @@ _STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Settings that the plans rely on. Whatever opens an input makes those that are still unset.
 _RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Per-investor streaming state outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Rows that hold whole texts or histories reach Python in batches of bounded size.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Lets equal steps of different queries share their compiled code.
@@ -75,6 +76,7 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise FundlakeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fundlake-")
+        log.warning("spark.checkpoint.dir is not set; this local session works in %s", root)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -91,6 +93,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows``, counting on the way all of them or those that meet a condition."""
+    seen = Observation()
+    counted = F.count_if(F.lit(True) if condition is None else condition).alias("rows")
+    stored = checkpoint(rows.observe(seen, counted))
+    return stored, seen.get["rows"]
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. A lost partition is recomputed from its lineage."""

@@ -1,11 +1,20 @@
-"""CSV with a header, in the RFC 4180 dialect, so that any text survives a write and a read."""
+"""CSV with a header, in the RFC 4180 dialect, so that any text survives a write and a read.
+
+Spark can split a CSV file over many tasks only if no value in it holds a line break. A scan of the
+lines, which is itself split, tells the files that have one, and only those are read whole.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from fundlake.functions.csv_text import is_whole_record
+from fundlake.sources import files
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -13,29 +22,66 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A quoted line break makes a CSV file unsplittable: readers get their parallelism from the
-# number of files, so none is left to grow without bound.
+# No file is left to grow without bound, in case it has to be read whole.
 RECORDS_PER_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, split_files: bool = True) -> None:
     """Write a CSV dataset in place of an earlier one. Arrays are written as JSON.
 
-    Part files are numbered in the order of ``rows``, so a sorted input reads back sorted.
+    Part files are numbered in the order of ``rows``, so a sorted input reads back sorted. Without
+    ``split_files``, each task's rows stay in one file however many they are.
     """
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     flat = rows.withColumns({name: F.to_json(name) for name in arrays})
-    flat.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path, mode="overwrite")
+    most = RECORDS_PER_FILE if split_files else 0
+    flat.write.options(**_DIALECT, maxRecordsPerFile=most).csv(path, mode="overwrite")
+
+
+def write_wide_csv(rows: DataFrame, cells: Column, headings: Sequence[str], path: str) -> None:
+    """Like :func:`write_csv`, for an array of plain ``cells`` too many to be Spark columns."""
+    lines = rows.select(F.array_join(cells, ",", "").alias(",".join(headings)))
+    lines.write.csv(path, mode="overwrite", header=True, sep="\t")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, **options: str | bool
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | None = None,
+    **options: str | bool,
 ) -> DataFrame:
     """Read a CSV file or a folder of part files; without a schema every column is text."""
-    reader = spark.read.options(**{**_DIALECT, "multiLine": True, **options})
-    return reader.csv(path, schema=schema)
+    if "multiLine" not in options:
+        options["multiLine"] = has_line_breaks(spark, path)
+    return spark.read.options(**_DIALECT | options).csv(path, schema=schema)
+
+
+def scan_csv(spark: SparkSession, path: str | list[str]) -> list[DataFrame]:
+    """The files that can be split and those that cannot, each as one scan of text columns.
+
+    Within a scan, files whose headers disagree are refused instead of being read by position.
+    """
+    lines = spark.read.text(path)
+    whole = {files.from_uri(uri) for (uri,) in _broken_records(lines).distinct().collect()}
+    split = set(map(files.from_uri, lines.inputFiles())) - whole
+    groups = {False: sorted(split), True: sorted(whole)} if whole and split else {bool(whole): path}
+    scans = []
+    for multi_line, paths in groups.items():
+        header = read_csv(spark, paths, multiLine=False).schema
+        scans.append(read_csv(spark, paths, header, multiLine=multi_line, enforceSchema=False))
+    return scans
+
+
+def has_line_breaks(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether a quoted value in any of the files may run on into the next line."""
+    return _broken_records(spark.read.text(path)).count() > 0
 
 
 def as_csv_record() -> Column:
     """A whole row as the text of one record."""
     return F.to_csv(F.struct("*"), {**_DIALECT, "header": False})
+
+
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """The file of each line that is not a whole record."""
+    return lines.where(~is_whole_record(F.col("value"))).select("_metadata.file_path")

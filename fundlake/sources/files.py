@@ -1,12 +1,19 @@
-"""Listing and small marker files on any file system that Spark can reach."""
+"""Listing and small state files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
+import re
+from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How a file system that keeps checksums reports a file whose writing was cut short.
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``; works for URIs as well as plain paths."""
@@ -55,18 +62,28 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_marker(spark: SparkSession, path: str, content: Any) -> None:
-    """Save a small JSON document that records the state of a table or a load."""
+def literally(path: str) -> str:
+    """A path with the characters escaped that a reader would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def from_uri(uri: str) -> str:
+    """What to give a reader for a file that Spark has named, as ``file:/a`` or as ``file:///a``."""
+    return literally(unquote(uri.replace(":///", ":/", 1)))
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, or ``None`` if it is empty."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.open(location)
     try:
-        stream.write(json.dumps(content).encode())
+        return stream.readLine()
     finally:
         stream.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> Any:
-    """The content of a marker, or ``None`` if it is absent or its writing was cut short."""
+def read_json(spark: SparkSession, path: str) -> Any:
+    """A small JSON document, or ``None`` if it is absent or its writing was cut short."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return None
@@ -75,10 +92,47 @@ def read_marker(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as failure:
+        if failure.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+            return None
+        raise
     finally:
         stream.close()
 
 
+@dataclass(frozen=True)
+class StateFile:
+    """A small JSON document that survives a stop in the middle of a write, without any renaming.
+
+    Its numbered versions take turns between two files, and the newest that is whole counts.
+    """
+
+    spark: SparkSession
+    stem: str
+
+    def read(self) -> Any:
+        """The newest content, or ``None`` before the first write."""
+        return next(iter(self.history()), None)
+
+    def history(self) -> list:
+        """The newest content and the one before it, as far as they exist."""
+        return [content for _, content in self._versions()]
+
+    def write(self, content: Any) -> None:
+        """Save a new version over the older of the two."""
+        number = max((number + 1 for number, _ in self._versions()), default=0)
+        file_system, location = _resolve(self.spark, f"{self.stem}-{number % 2}.json")
+        stream = file_system.create(location, True)
+        try:
+            stream.write(json.dumps([number, content]).encode())
+        finally:
+            stream.close()
+
+    def _versions(self) -> list:
+        found = (read_json(self.spark, f"{self.stem}-{turn}.json") for turn in (0, 1))
+        return sorted(filter(None, found), reverse=True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

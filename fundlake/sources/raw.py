@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from fundlake.errors import MissingInputError
 from fundlake.functions.parsing import parse_date, parse_number, parse_whole_number
+from fundlake.operators.frames import union_all
+from fundlake.runtime import tune_session
 from fundlake.sources import files
-from fundlake.sources.csv_files import read_csv
+from fundlake.sources.csv_files import scan_csv
 from fundlake.sources.schemas import DATE_TEXT, NUMBER_TEXT, Dataset
 
-# A CSV value may hold a line break, so one task has to read a whole file. Set this session
-# setting to false for inputs without any, and Spark splits large files over many tasks.
-MULTILINE_SETTING = "spark.fundlake.csv.multiLine"
-
 # A derived line number is the file's number followed by this many bits for the place in the file.
 _PLACE_BITS = 42
 
@@ -38,9 +36,9 @@ class RawFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+        self.spark = tune_session(spark)
         self.path = path
-        self._scans: dict[str, DataFrame] = {}
+        self._scans: dict[str, list[DataFrame]] = {}
 
     def find(self, dataset: Dataset) -> str | None:
         """Where the dataset is, or ``None``."""
@@ -60,9 +58,7 @@ class RawFolder:
 
     def scan(self, dataset: Dataset) -> DataFrame:
         """The rows exactly as stored, for copying or counting them."""
-        if dataset.name not in self._scans:
-            self._scans.setdefault(dataset.name, _scan(self.spark, *self.require(dataset)))
-        return self._scans[dataset.name]
+        return union_all(self._scans_of(dataset))
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The uncleaned rows, with date and number text left as text for cleaning to judge.
@@ -71,25 +67,45 @@ class RawFolder:
         the order of its files and of the rows in them.
         """
         (location,) = self.require(dataset)
-        rows, is_csv = self.scan(dataset), location.endswith(".csv")
-        if "line_no" in dataset.columns and "line_no" not in rows.columns:
-            rows = _with_line_numbers(rows, is_csv)
-        return _convert(rows, dataset, _CSV_CONVERTERS) if is_csv else rows
+        scans, is_csv = self._scans_of(dataset), location.endswith(".csv")
+        if "line_no" in dataset.columns and "line_no" not in scans[0].columns:
+            paths = sorted(path for scan in scans for path in scan.inputFiles())
+            scans = [_with_line_numbers(scan, paths, is_csv) for scan in scans]
+        return from_csv_text(union_all(scans), dataset) if is_csv else union_all(scans)
 
     def read_typed(self, dataset: Dataset) -> DataFrame:
         """Exactly the declared columns, fully typed; unreadable values are null, no row is lost."""
         rows = self.read(dataset)
-        if absent := [name for name in dataset.columns if name not in rows.columns]:
-            raise MissingInputError(f"Missing column in {dataset.name}: {', '.join(absent)}")
+        require_columns(rows, dataset)
         return _convert(rows, dataset, _TEXT_CONVERTERS).select(*dataset.columns)
 
+    def _scans_of(self, dataset: Dataset) -> list[DataFrame]:
+        if dataset.name not in self._scans:
+            (path,) = self.require(dataset)
+            is_csv = path.endswith(".csv")
+            scans = scan_csv(self.spark, path) if is_csv else [self.spark.read.parquet(path)]
+            self._scans.setdefault(dataset.name, scans)
+        return self._scans[dataset.name]
+
 
-def _scan(spark: SparkSession, location: str) -> DataFrame:
-    if not location.endswith(".csv"):
-        return spark.read.parquet(location)
-    # Part files whose headers disagree are refused instead of being read by position.
-    multiline = spark.conf.get(MULTILINE_SETTING, "true")
-    return read_csv(spark, location, multiLine=multiline, enforceSchema=False)
+def require_columns(rows: DataFrame, dataset: Dataset, but: str | None = None) -> None:
+    """Fail, naming them, if declared columns other than ``but`` are absent."""
+    if absent := [name for name in dataset.columns if name not in (*rows.columns, but)]:
+        raise MissingInputError(f"Missing column in {dataset.name}: {', '.join(absent)}")
+
+
+def from_csv_text(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Give text columns their declared types; date and number text stays for cleaning to judge."""
+    return _convert(rows, dataset, _CSV_CONVERTERS)
+
+
+def place_in_file(is_csv: bool) -> Column:
+    """For the rows of a scan, a number that rises with their place in their file."""
+    if not is_csv:
+        return F.col("_metadata.row_index")
+    # A split has fewer rows than bytes, so its rows never reach the start of the next split.
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+    return F.col("_metadata.file_block_start") + row_in_task
 
 
 def _convert(rows: DataFrame, dataset: Dataset, converters: dict) -> DataFrame:
@@ -102,19 +118,17 @@ def _convert(rows: DataFrame, dataset: Dataset, converters: dict) -> DataFrame:
     )
 
 
-def _with_line_numbers(rows: DataFrame, is_csv: bool) -> DataFrame:
+def _with_line_numbers(rows: DataFrame, paths: list[str], is_csv: bool) -> DataFrame:
     """Number rows by file name, then by place in the file, without moving them to one task."""
     file_order = rows.sparkSession.createDataFrame(
-        [(path, number) for number, path in enumerate(sorted(rows.inputFiles()))],
+        [(path, number) for number, path in enumerate(paths)],
         "source_file string, file_number bigint",
     ).withColumn("source_file", _without_scheme("source_file"))
-    place = F.col("_metadata.row_index")
-    if is_csv:
-        # A split has fewer rows than bytes, so its rows never reach the start of the next split.
-        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-        place = F.col("_metadata.file_block_start") + row_in_task
     located = rows.withColumns(
-        {"source_file": _without_scheme("_metadata.file_path"), "place_in_file": place}
+        {
+            "source_file": _without_scheme("_metadata.file_path"),
+            "place_in_file": place_in_file(is_csv),
+        }
     )
     line_no = F.shiftleft("file_number", _PLACE_BITS) + F.col("place_in_file") + 1
     return (

@@ -32,7 +32,7 @@ class ResultFolder:
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a result without arrays as CSV with a header and return it as read back."""
         write_csv(rows, self.location(name))
-        return read_csv(self.spark, self.location(name), rows.schema)
+        return read_csv(self.spark, self.location(name), rows.schema, multiLine=True)
 
     def publish(self, reports: Mapping[str, DataFrame]) -> None:
         """Save several results side by side, each as CSV with a header."""

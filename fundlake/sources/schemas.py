@@ -12,6 +12,9 @@ from dataclasses import dataclass
 DATE_TEXT = "date text"
 NUMBER_TEXT = "number text"
 
+# The type of ``line_no`` where rows come from any number of files over time.
+FILE_AND_LINE = "struct<file: string, line: bigint>"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -172,6 +175,18 @@ NAV_PAYLOADS = Dataset(
         "body": "string",
     },
 )
+# The rows of fetched histories. Their dates are in the price service's layout, dd-MM-yyyy.
+FETCHED_HISTORIES = Dataset(
+    "fetched_histories",
+    None,
+    {
+        "line_no": "bigint",
+        "date": "string",
+        "nav": NUMBER_TEXT,
+        "scheme_code": "bigint",
+        "scheme_name": "string",
+    },
+)
 ADVICE_REQUESTS = Dataset(
     "advice_requests",
     None,

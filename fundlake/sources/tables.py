@@ -1,181 +1,169 @@
-"""Partitioned Parquet tables whose rows can be replaced by key."""
+"""Parquet tables that take an update at the cost of the update.
+
+A table is a list of segments, each a folder that is written once. A change is a new segment, and
+readers take each key's row from the newest segment that has one. Now and then the newest segments
+are merged. A small state file names the segments, so a write counts wholly or not at all.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fundlake.errors import FundlakeError
-from fundlake.runtime import checkpoint
+from fundlake.operators.frames import first_per_key, union_all
 from fundlake.sources import files
 
-
-@dataclass(frozen=True)
-class Partitioning:
-    """An integer folder column ``name``, computed by ``expression`` from the column ``source``."""
-
-    name: str
-    source: str
-    expression: str
+# With more segments than this, some are merged. An older one is only rewritten with them once
+# they have reached this share of its size, so that each row is rewritten a few times in all.
+_MOST_SEGMENTS = 8
+_MERGING_SHARE = 0.25
 
 
-def by_year(column: str) -> Partitioning:
-    """One folder per calendar year, so that recent data is read and rewritten on its own."""
-    return Partitioning("year", column, f"year({column})")
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns as DDL, its non-null ``key`` if it has one, and the date it is filed by.
 
+    Files are sorted by the key, and kept in one folder per year of ``dated_by``.
+    """
 
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of folders, so that changing a few keys rewrites a few folders."""
-    return Partitioning("bucket", column, f"pmod(hash({column}), {buckets})")
+    schema: str
+    key: tuple[str, ...] = ()
+    dated_by: str | None = None
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns as DDL, its folders, and the order of rows within each file."""
+class Batch(NamedTuple):
+    """One batch of one stream. A table takes the changes of a batch at most once."""
 
-    schema: str
-    partitioning: Partitioning | None = None
-    sorted_by: tuple[str, ...] = ()
+    stream_id: str
+    number: int
 
 
 class StoredTable:
-    """A Parquet table with a single writer.
-
-    Spark's partition overwrite is not atomic: a stop in the middle can lose a partition. So
-    :meth:`replace` first saves the new partitions in a journal inside the table's folder. Until
-    they are all in place, readers take them from there and the next writer finishes the job.
-    """
+    """A table with a single writer. Readers are safe until the second write after they started."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str, layout: Layout) -> None:
         self.spark = spark
         self.path = files.join(folder, name)
         self.layout = layout
-        self._partitioning = layout.partitioning
-        self._created_marker = files.join(self.path, "_table.json")
-        self._journal_rows = files.join(self.path, "_journal", "rows")
-        self._journal_marker = files.join(self.path, "_journal", "pending.json")
+        self._fields = StructType.fromDDL(layout.schema)
+        self._state = files.StateFile(spark, files.join(self.path, "_table"))
 
     def exists(self) -> bool:
-        """Whether the table has been written completely. Fails if its partitioning has changed."""
-        created = files.read_marker(self.spark, self._created_marker)
-        if created not in (None, self._description()):
-            raise FundlakeError(f"{self.path} was created as {created}, not {self._description()}")
-        return created is not None
-
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The table's rows, or only those in some partitions; no rows before the first write."""
-        if not self.exists():
-            return self._no_rows()
-        if self._partitioning is None:
-            return self.spark.read.schema(self.layout.schema).parquet(self.path)
-        rows = self._read_partitioned()
-        if partitions is not None:
-            rows = rows.where(F.col(self._partitioning.name).isin(*partitions))
-        return rows.drop(self._partitioning.name)
-
-    def partitions(self) -> list[int]:
-        """The table's partitions, from its folder names alone. Some may hold no rows."""
-        folders = files.matching_names(self.spark, self.path, f"{self._partitioning.name}=*")
-        return sorted({int(name.partition("=")[2]) for name in folders}.union(self._pending()))
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong in: at most one number per year or bucket."""
-        numbers = rows.selectExpr(self._partitioning.expression).distinct()
-        return sorted(number for (number,) in numbers.collect())
+        """Whether a write to the table has run to its end."""
+        return self._state.read() is not None
+
+    def read(self, years: Sequence[int] | None = None) -> DataFrame:
+        """The table's rows, or only those of some years; no rows before the first write."""
+        rows = self._combined(self._current()["segments"])
+        if years is not None:
+            rows = rows.where(F.col("year").isin(*years))
+        return rows.where("removed IS NULL").select(*self._fields.names)
+
+    def years(self) -> list[int]:
+        """The table's years, from its folder names alone. Some may have no rows left."""
+        folders = (self._folder(slot) for slot, _ in self._current()["segments"])
+        names = (
+            name for path in folders for name in files.matching_names(self.spark, path, "year=*")
+        )
+        return sorted({int(name.partition("=")[2]) for name in names})
+
+    def years_of(self, rows: DataFrame) -> list[int]:
+        """The years that ``rows`` would be filed under."""
+        return sorted(
+            year for (year,) in rows.select(F.year(self.layout.dated_by)).distinct().collect()
+        )
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path)
-        files.write_marker(self.spark, self._created_marker, self._description())
+        self._state.write({"segments": [self._write(rows)], "batches": {}})
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to an existing table."""
-        self._writer(rows).mode("append").parquet(self.path)
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self._state.write({"segments": [], "batches": {}})
 
-    def replace(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of all stored rows with the same non-null keys, or add them.
+    def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Store ``rows``, in place of any with the same key. Nothing else is written.
 
-        Only partitions with a changed row are rewritten. Repeating a call changes nothing.
+        Given a ``batch`` that the table has taken before, nothing happens.
         """
-        if not self.exists():
-            self.overwrite(self._clustered(rows))
-            return
-        self._apply_journal()
-        rows = checkpoint(rows)
-        touched = self._partitions_to_rewrite(rows, keys)
-        if not touched:
+        state = self._current()
+        if batch and state["batches"].get(batch.stream_id, -1) >= batch.number:
             return
-        kept = self.read(touched).join(rows.select(*keys).distinct(), list(keys), "left_anti")
-        added = rows.where(F.expr(self._partitioning.expression).isin(*touched))
-        journal = self._writer(self._clustered(added.unionByName(kept)))
-        journal.option("partitionOverwriteMode", "static").parquet(self._journal_rows)
-        files.write_marker(self.spark, self._journal_marker, touched)
-        self._apply_journal()
-
-    def _partitions_to_rewrite(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
-        """Where ``rows`` go or, if a key spans partitions, where they differ from the stored."""
-        if self._partitioning.source in keys:
-            return self.partitions_of(rows)
-        replaced = self.read().join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        both = rows.withColumn("_copies", F.lit(1)).unionByName(
-            replaced.withColumn("_copies", F.lit(-1))
+        segments = self._compacted(state["segments"])
+        segments.append(self._write(rows, beside=segments))
+        self._state.write(
+            {"segments": segments, "batches": state["batches"] | dict([batch] if batch else [])}
         )
-        balance = both.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
-        return self.partitions_of(balance.where("_copies != 0"))
 
-    def _apply_journal(self) -> None:
-        pending = self._pending()
-        if not pending:
-            return
-        column = self._partitioning.name
-        writer = self._writer(self._scan(self._journal_rows).drop(column))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite passes over partitions that have no rows left.
-        filled = files.matching_names(self.spark, self._journal_rows, f"{column}=*")
-        for folder in {f"{column}={number}" for number in pending}.difference(filled):
-            self._no_rows().write.parquet(files.join(self.path, folder), mode="overwrite")
-        files.write_marker(self.spark, self._journal_marker, [])
-
-    def _pending(self) -> list[int]:
-        return files.read_marker(self.spark, self._journal_marker) or []
-
-    def _read_partitioned(self) -> DataFrame:
-        rows = self._scan(self.path)
-        if pending := self._pending():
-            settled = rows.where(~F.col(self._partitioning.name).isin(*pending))
-            return settled.unionByName(self._scan(self._journal_rows))
-        return rows
-
-    def _scan(self, path: str) -> DataFrame:
-        schema = f"{self.layout.schema}, {self._partitioning.name} int"
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.layout.schema).limit(0)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files; Spark splits a large one over many tasks.
-
-        The rows of a sorted table arrive spread by their key already, and are left so.
+    def replace_groups(self, rows: DataFrame, group: str) -> None:
+        """Put ``rows`` in place of all stored rows that have one of their values of ``group``.
+
+        Only the rows that differ are written, and a mark for each that is gone.
         """
-        if self.layout.sorted_by:
-            return rows
-        column = self._partitioning.name
-        placed = rows.withColumn(column, F.expr(self._partitioning.expression))
-        return placed.hint("rebalance", column).drop(column)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        folders = []
-        if self._partitioning:
-            folders = [self._partitioning.name]
-            rows = rows.withColumn(self._partitioning.name, F.expr(self._partitioning.expression))
-        if self.layout.sorted_by:
-            rows = rows.sortWithinPartitions(*folders, *self.layout.sorted_by)
-        return rows.write.mode("overwrite").partitionBy(*folders)
-
-    def _description(self) -> dict[str, str | None]:
-        return {"partitioned_by": self._partitioning and self._partitioning.expression}
+        key = list(self.layout.key)
+        stored = self.read().join(rows.select(group).distinct(), group, "left_semi")
+        values = F.struct(*(name for name in stored.columns if name not in key))
+        both = rows.select(*key, values.alias("new")).join(
+            stored.select(*key, values.alias("old")), key, "full"
+        )
+        removed = F.when(F.col("new").isNull(), True).alias("removed")
+        self.add(both.where("new IS DISTINCT FROM old").select(*key, "new.*", removed))
+
+    def _current(self) -> dict:
+        """``segments``, oldest first, as folder number and size; and each stream's last batch."""
+        return self._state.read() or {"segments": [], "batches": {}}
+
+    def _compacted(self, segments: list) -> list:
+        if len(segments) < _MOST_SEGMENTS:
+            return segments
+        sizes, first = [size for _, size in segments], len(segments) - 2
+        while first and sum(sizes[first:]) >= _MERGING_SHARE * sizes[first - 1]:
+            first -= 1
+        rows = self._combined(segments[first:])
+        # A mark has to stay for as long as there is an older segment with the row.
+        rows = rows if first else rows.where("removed IS NULL")
+        together = ["year"] * bool(self.layout.dated_by) + list(self.layout.key[:1])
+        return [*segments[:first], self._write(rows.hint("rebalance", *together))]
+
+    def _combined(self, segments: list) -> DataFrame:
+        """Each key's newest row or mark. The large, oldest segment is only filtered."""
+        schema = (
+            f"{self.layout.schema}, removed boolean" + ", year int" * bool(self.layout.dated_by)
+        )
+        if not segments:
+            return self.spark.createDataFrame([], schema).limit(0)
+        oldest, *later = (
+            self.spark.read.schema(schema).parquet(self._folder(slot)) for slot, _ in segments
+        )
+        key = list(self.layout.key)
+        if not key or not later:
+            return union_all([oldest, *later])
+        changes = union_all(
+            rows.withColumn("age", F.lit(age)) for age, rows in enumerate(reversed(later))
+        )
+        newest = first_per_key(changes, key + ["year"] * bool(self.layout.dated_by), "age")
+        return oldest.join(changes.select(*key), key, "left_anti").unionByName(newest.drop("age"))
+
+    def _write(self, rows: DataFrame, beside: Sequence = ()) -> list[int]:
+        """Write a segment into the first folder that neither this state nor the last one uses."""
+        in_use = [
+            *beside, *(segment for state in self._state.history() for segment in state["segments"])
+        ]
+        slot = next(number for number in count() if number not in dict(in_use))
+        kept = self._fields.names + ["removed"] * ("removed" in rows.columns)
+        folders = {"year": F.year(self.layout.dated_by)} if self.layout.dated_by else {}
+        rows = rows.select(*kept).withColumns(folders)
+        if self.layout.key:
+            rows = rows.sortWithinPartitions(*folders, *self.layout.key)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(slot), mode="overwrite", partitionBy=list(folders))
+        return [slot, files.size_in_bytes(self.spark, self._folder(slot))]
+
+    def _folder(self, slot: int) -> str:
+        return files.join(self.path, f"segment-{slot}")

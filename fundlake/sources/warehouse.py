@@ -13,8 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.errors import WarehouseNotReadyError
+from fundlake.operators.dimensions import with_calendar_parts
+from fundlake.runtime import checkpoint_counting
 from fundlake.sources import files
-from fundlake.sources.tables import Layout, StoredTable, by_year
+from fundlake.sources.schemas import FILE_AND_LINE
+from fundlake.sources.tables import Layout, StoredTable
+
+# Beside each day's price is kept where it came from, so that late and repeated prices can be merged
+# in: the day it was published for, and its file and line, of which the lowest wins.
+DAILY_PRICES = Layout(
+    f"amfi_code bigint, date date, nav double, price_date date, line_no {FILE_AND_LINE}",
+    key=("amfi_code", "date"),
+    dated_by="date",
+)
+PROVENANCE = ("price_date", "line_no")
 
 DIMENSIONS = {
     "dim_fund": Layout(
@@ -23,13 +35,11 @@ DIMENSIONS = {
     "dim_date": Layout("date_id date, day int, month int, year int, quarter int, is_weekend int"),
 }
 FACTS = {
-    "fact_nav": Layout(
-        "amfi_code bigint, date date, nav double", by_year("date"), ("amfi_code", "date")
-    ),
+    "fact_nav": DAILY_PRICES,
     "fact_transactions": Layout(
         "investor_id string, transaction_date date, amfi_code bigint, transaction_type string, "
         "amount double, state string, kyc_status string",
-        by_year("transaction_date"),
+        dated_by="transaction_date",
     ),
     "fact_performance": Layout(
         "amfi_code bigint, return_1y double, return_3y double, return_5y double, "
@@ -39,6 +49,12 @@ FACTS = {
 }
 TABLES = DIMENSIONS | FACTS
 
+# Per fund, the last fetched history seen and whether any replaced its prices. A load forgets it.
+FETCHED_FUNDS = "fetched_funds"
+_LAYOUTS = TABLES | {
+    FETCHED_FUNDS: Layout("amfi_code bigint, version string, replaced boolean", key=("amfi_code",))
+}
+
 # View names are shared by a whole session, and its threads may be using different warehouses.
 _VIEWS_LOCK = threading.RLock()
 
@@ -47,19 +63,20 @@ _VIEWS_LOCK = threading.RLock()
 class Warehouse:
     """A folder of warehouse tables.
 
-    A manifest lists the tables of the last finished load and is emptied while a load runs, so
-    readers never take a stopped load for a finished warehouse.
+    Loads take turns between two sub-folders, and a manifest names the last that finished. Readers
+    keep that one while the next is written, and for good if the next one fails.
     """
 
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        """Whether any load has finished."""
+        return self._manifest.read() is not None
+
     def table_names(self) -> list[str]:
-        """The loaded tables. Fails if the warehouse is missing or its last load did not finish."""
-        names = files.read_marker(self.spark, self._manifest)
-        if not names:
-            raise WarehouseNotReadyError(f"No finished warehouse at {self.path}")
-        return names
+        """The loaded tables. Fails if no load has finished."""
+        return self._load()["tables"]
 
     def require(self, *names: str) -> None:
         """Fail unless a finished load stored all the named tables."""
@@ -73,15 +90,15 @@ class Warehouse:
         self.require(name)
         stored = self.storage(name)
         if since is None:
-            return stored.read()
-        years = [year for year in stored.partitions() if year >= since.year]
-        return stored.read(years).where(F.col(stored.layout.partitioning.source) >= since)
+            return stored.read().drop(*PROVENANCE)
+        rows = stored.read([year for year in stored.years() if year >= since.year])
+        return rows.where(F.col(stored.layout.dated_by) >= since).drop(*PROVENANCE)
 
     def latest_price_date(self) -> dt.date | None:
         """The last day in ``fact_nav``, found without reading earlier years."""
         self.require("fact_nav")
         prices = self.storage("fact_nav")
-        for year in reversed(prices.partitions()):
+        for year in reversed(prices.years()):
             if latest := prices.read([year]).agg(F.max("date")).first()[0]:
                 return latest
         return None
@@ -103,16 +120,46 @@ class Warehouse:
         return self.table(name).dtypes
 
     def storage(self, name: str) -> StoredTable:
-        """The files behind a table, for the jobs that load it."""
-        return StoredTable(self.spark, self.path, name, TABLES[name])
+        """The files behind a table, for the jobs that keep it current."""
+        return self._storage(self._load()["turn"], name)
+
+    def fetched_funds(self) -> DataFrame:
+        """The ``amfi_code`` of the funds whose prices a fetched history has replaced."""
+        return self.storage(FETCHED_FUNDS).read().where("replaced").select("amfi_code")
+
+    def add_days(self, days: DataFrame) -> None:
+        """Enter those ``date_id`` into the date dimension that it lacks, if there is one."""
+        if "dim_date" in self.table_names():
+            known = self.storage("dim_date")
+            new, count = checkpoint_counting(
+                days.distinct().subtract(known.read().select("date_id"))
+            )
+            if count:
+                known.add(with_calendar_parts(new))
+
+    def create_empty(self, *names: str) -> None:
+        """Start the warehouse with these tables and no rows, for a stream to fill."""
+        with self.loading(names):
+            pass
 
     @contextmanager
-    def loading(self, names: Iterable[str]) -> Iterator[None]:
-        """Close the warehouse to readers, and reopen it with ``names`` if the block succeeds."""
-        files.write_marker(self.spark, self._manifest, [])
-        yield
-        files.write_marker(self.spark, self._manifest, list(names))
+    def loading(self, names: Iterable[str]) -> Iterator[dict[str, StoredTable]]:
+        """Yield empty tables to fill, and publish them all at once if the block succeeds."""
+        turn = 1 - self._load()["turn"] if self.exists() else 0
+        staged = {name: self._storage(turn, name) for name in names}
+        for table in (*staged.values(), self._storage(turn, FETCHED_FUNDS)):
+            table.clear()
+        yield staged
+        self._manifest.write({"turn": turn, "tables": [name for name in TABLES if name in staged]})
+
+    def _load(self) -> dict:
+        if (load := self._manifest.read()) is None:
+            raise WarehouseNotReadyError(f"No finished warehouse at {self.path}")
+        return load
+
+    def _storage(self, turn: int, name: str) -> StoredTable:
+        return StoredTable(self.spark, files.join(self.path, f"load-{turn}"), name, _LAYOUTS[name])
 
     @property
-    def _manifest(self) -> str:
-        return files.join(self.path, "_manifest.json")
+    def _manifest(self) -> files.StateFile:
+        return files.StateFile(self.spark, files.join(self.path, "_manifest"))

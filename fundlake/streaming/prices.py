@@ -2,37 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundlake.operators import cleaning, panel, risk
+from fundlake.operators.frames import in_file_order, join_narrow
 from fundlake.runtime import checkpoint
-from fundlake.sources.tables import Layout, StoredTable, by_hash, by_year
-from fundlake.streaming.runner import DEFAULT_BUCKETS, run_batches
-
-# Both tables keep the line that a price came from, which settles a day that arrives again.
-DAILY_PRICES = Layout(
-    "amfi_code bigint, date date, nav double, line_no bigint, price_date date",
-    by_year("date"),
-    ("amfi_code", "date"),
-)
+from fundlake.sources.schemas import FILE_AND_LINE
+from fundlake.sources.tables import Batch, Layout, StoredTable
+from fundlake.sources.warehouse import DAILY_PRICES, Warehouse
+from fundlake.streaming.runner import Arrivals
+
+_DAY = ["amfi_code", "date"]
+
+# The line that a price came from settles a day that arrives again.
 PUBLISHED_PRICES = Layout(
-    "amfi_code bigint, date date, nav double, line_no bigint",
-    by_year("date"),
-    ("amfi_code", "date"),
+    f"amfi_code bigint, date date, nav double, line_no {FILE_AND_LINE}", tuple(_DAY), "date"
 )
-_YEARLY_SCHEMA = (
+YEARLY_DRAWDOWNS = Layout(
     "amfi_code bigint, year int, price_count bigint, last_date date, last_nav double, "
-    "peak_nav double, lowest_nav double, max_drawdown double"
+    "peak_nav double, lowest_nav double, max_drawdown double",
+    key=("amfi_code", "year"),
 )
-_DRAWDOWN_SCHEMA = (
+DRAWDOWNS = Layout(
     "amfi_code bigint, price_count bigint, last_date date, last_nav double, peak_nav double, "
-    "current_drawdown double, max_drawdown double"
+    "current_drawdown double, max_drawdown double",
+    key=("amfi_code",),
 )
-_DAY = ["amfi_code", "date"]
 
 
 def stored_daily_prices(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -40,68 +37,73 @@ def stored_daily_prices(spark: SparkSession, store_dir: str) -> DataFrame:
     return _daily_table(spark, store_dir).read().drop("line_no")
 
 
-def merge_daily_prices(batch: DataFrame, store_dir: str) -> None:
+def merge_daily_prices(raw: DataFrame, store_dir: str) -> None:
     """Merge raw prices into the stored filled calendar, so that it equals a full rebuild.
 
     Only the days that a winning price covers, and the gap before it, are written. The order of
     batches does not matter, and merging one again changes nothing.
     """
-    table = _daily_table(batch.sparkSession, store_dir)
-    arrived = checkpoint(cleaning.first_prices(batch))
-    prices = _with_stored_neighbours(arrived, _stored_days_near(arrived, table))
-    next_is_new = F.lead("is_new", default=False).over(panel.timeline())
-    changed = (
-        panel.with_carried_until(prices)
-        .withColumn("changed", F.col("is_new") | next_is_new)
-        .where("changed")
-    )
-    table.replace(panel.expand_days(changed).drop("is_new", "changed"), _DAY)
+    table = _daily_table(raw.sparkSession, store_dir)
+    table.add(_changed_days(raw, table))
 
 
 def follow_daily_prices(
-    arrivals: DataFrame, store_dir: str, interval: str | None = None
+    arrivals: Arrivals, store_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Merge every batch of a stream of raw prices, and return the stored filled calendar."""
+    arrivals.run(
+        lambda raw, _: merge_daily_prices(raw, store_dir), store_dir, "daily_prices", interval
+    )
+    return stored_daily_prices(arrivals.spark, store_dir)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        merge_daily_prices(batch, store_dir)
 
-    run_batches(arrivals, merge, store_dir, "daily_prices", interval)
-    return stored_daily_prices(arrivals.sparkSession, store_dir)
+def load_prices(arrivals: Arrivals, warehouse_dir: str) -> None:
+    """Merge a stream of raw prices into a warehouse's ``fact_nav``, and new days into ``dim_date``.
+
+    The prices that it was built from come first. Funds that have a fetched history keep it.
+    """
+    warehouse = Warehouse(arrivals.spark, warehouse_dir)
+    warehouse.require("fact_nav")
+
+    def load(raw: DataFrame, _: Batch) -> None:
+        table = warehouse.storage("fact_nav")
+        unfetched = join_narrow(raw, warehouse.fetched_funds(), "amfi_code", "anti")
+        days = checkpoint(_changed_days(unfetched, table))
+        warehouse.add_days(days.selectExpr("date AS date_id"))
+        table.add(days)
+
+    arrivals.run(load, warehouse_dir, "fact_nav")
 
 
 def backfill_daily_prices(nav_history: DataFrame, store_dir: str, batches: int = 3) -> DataFrame:
     """Merge a whole price file in consecutive batches, so that a stop keeps the finished ones."""
-    for batch in _in_file_order(nav_history, batches):
+    for batch in in_file_order(nav_history, batches):
         merge_daily_prices(batch, store_dir)
     return stored_daily_prices(nav_history.sparkSession, store_dir)
 
 
-def monitor_drawdowns(
-    arrivals: DataFrame, store_dir: str, buckets: int = DEFAULT_BUCKETS, interval: str | None = None
-) -> DataFrame:
+def monitor_drawdowns(arrivals: Arrivals, store_dir: str, interval: str | None = None) -> DataFrame:
     """Keep ``drawdowns``, each fund's latest price, peak and falls, current, and return it.
 
     A late price can move any earlier peak, so no running summary would do. Prices are kept in a
-    table and summarised per fund and year. A batch rereads only the years that it has prices in.
+    table and summarised per fund and year. A batch rereads only the years that it has prices in,
+    and writes only its own prices and the summaries of its own funds.
     """
-    spark, by_fund = arrivals.sparkSession, by_hash("amfi_code", buckets)
-    prices = StoredTable(spark, store_dir, "published_prices", PUBLISHED_PRICES)
-    yearly = StoredTable(spark, store_dir, "yearly_drawdowns", Layout(_YEARLY_SCHEMA, by_fund))
-    drawdowns = StoredTable(spark, store_dir, "drawdowns", Layout(_DRAWDOWN_SCHEMA, by_fund))
-
-    def update(batch: DataFrame, _: int) -> None:
-        arrived = checkpoint(cleaning.first_prices(batch))
-        years, funds = prices.partitions_of(arrived), arrived.select("amfi_code").distinct()
+    prices = StoredTable(arrivals.spark, store_dir, "published_prices", PUBLISHED_PRICES)
+    yearly = StoredTable(arrivals.spark, store_dir, "yearly_drawdowns", YEARLY_DRAWDOWNS)
+    drawdowns = StoredTable(arrivals.spark, store_dir, "drawdowns", DRAWDOWNS)
+
+    def update(raw: DataFrame, _: Batch) -> None:
+        arrived = _first_prices(raw)
+        years, funds = prices.years_of(arrived), arrived.select("amfi_code").distinct()
         rivals = prices.read(years).selectExpr(*_DAY, "line_no AS rival")
-        winners = arrived.join(rivals, _DAY, "left").where("rival IS NULL OR line_no < rival")
-        prices.replace(winners.drop("rival"), _DAY)
-        changed_years = risk.yearly_drawdowns(prices.read(years).join(funds, "amfi_code"))
-        yearly.replace(changed_years, ["amfi_code", "year"])
-        statuses = risk.drawdown_status(yearly.read().join(funds, "amfi_code"))
-        drawdowns.replace(statuses, ["amfi_code"])
-
-    run_batches(arrivals, update, store_dir, "drawdowns", interval)
+        prices.add(arrived.join(rivals, _DAY, "left").where("rival IS NULL OR line_no < rival"))
+        yearly.add(
+            risk.yearly_drawdowns(join_narrow(prices.read(years), funds, "amfi_code", "semi"))
+        )
+        drawdowns.add(risk.drawdown_status(yearly.read().join(funds, "amfi_code")))
+
+    arrivals.run(update, store_dir, "drawdowns", interval)
     return drawdowns.read()
 
 
@@ -109,14 +111,35 @@ def _daily_table(spark: SparkSession, store_dir: str) -> StoredTable:
     return StoredTable(spark, store_dir, "daily_prices", DAILY_PRICES)
 
 
+def _first_prices(raw: DataFrame) -> DataFrame:
+    """A batch's winning prices, computed once, with ``line_no`` as a file and a line."""
+    prices = cleaning.first_prices(raw)
+    if not isinstance(prices.schema["line_no"].dataType, StructType):
+        prices = prices.withColumn("line_no", F.struct(F.lit(""), "line_no").cast(FILE_AND_LINE))
+    return checkpoint(prices)
+
+
+def _changed_days(raw: DataFrame, table: StoredTable) -> DataFrame:
+    """The rows that raw prices add to a stored filled calendar, or change in it."""
+    arrived = _first_prices(raw)
+    prices = _with_stored_neighbours(arrived, _stored_days_near(arrived, table))
+    next_is_new = F.lead("is_new", default=False).over(panel.timeline())
+    changed = (
+        panel.with_carried_until(prices)
+        .withColumn("changed", F.col("is_new") | next_is_new)
+        .where("changed")
+    )
+    return panel.expand_days(changed).drop("is_new", "changed")
+
+
 def _stored_days_near(arrived: DataFrame, table: StoredTable) -> DataFrame:
     """The stored days from the first arrived year on, and older ones of funds that have none.
 
     Every stored day names the price that it carries, so for most funds that is all there is to
     know. Only new and dormant funds send the scan into older years, pruned by their codes.
     """
-    stored_years = table.partitions()
-    first_year = min(table.partitions_of(arrived), default=0) if stored_years else 0
+    stored_years = table.years()
+    first_year = min(table.years_of(arrived), default=0) if stored_years else 0
     recent = table.read([year for year in stored_years if year >= first_year])
     older_years = [year for year in stored_years if year < first_year]
     if not older_years:
@@ -157,15 +180,3 @@ def _with_stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
             (~stored_line.eqNullSafe(F.min("line_no"))).alias("is_new"),
         )
     )
-
-
-def _in_file_order(rows: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """Cut rows into equally wide, gap-free ranges of ``line_no``; every row is in exactly one."""
-    if batches < 1:
-        raise ValueError(f"batches must be positive, got {batches}")
-    first, last = rows.agg(F.min("line_no"), F.max("line_no")).first()
-    if first is None:
-        return
-    cuts = [first + (last - first + 1) * number // batches for number in range(batches + 1)]
-    for start, end in pairwise(cuts):
-        yield rows.where(F.col("line_no").between(start, end - 1))

@@ -1,4 +1,4 @@
-"""Keeping stored price histories equal to the price service's newest good answers."""
+"""Keeping stored histories and the warehouse equal to the price service's newest answers."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import dimensions, panel, payloads
-from fundlake.runtime import checkpoint, persisted, run_concurrently
+from fundlake.operators.frames import join_narrow
+from fundlake.runtime import checkpoint, checkpoint_counting, persisted, run_concurrently
 from fundlake.sources import files
-from fundlake.sources.tables import Layout, StoredTable, by_hash
-from fundlake.sources.warehouse import Warehouse
-from fundlake.streaming.runner import DEFAULT_BUCKETS, run_batches
+from fundlake.sources.tables import Batch, Layout, StoredTable
+from fundlake.sources.warehouse import FETCHED_FUNDS, Warehouse
+from fundlake.streaming.runner import Arrivals
 
 log = logging.getLogger(__name__)
 
@@ -21,64 +22,62 @@ FAILED_FETCHES = "failed_fetches"
 RUN_LOG = "run_log"
 
 # One row per scheme, so that a history and the fetch it came from always change together.
-_HISTORY_SCHEMA = (
+HISTORIES = Layout(
     "scheme_code bigint, fetch_id bigint, scheme_name string, fetched_at timestamp, "
-    "history array<struct<date: string, nav: string>>"
+    "history array<struct<date: string, nav: string>>",
+    key=("scheme_code",),
 )
 
 
-def refresh_histories(
-    arrivals: DataFrame, store_dir: str, buckets: int = DEFAULT_BUCKETS, interval: str | None = None
-) -> DataFrame:
+def refresh_histories(arrivals: Arrivals, store_dir: str, interval: str | None = None) -> DataFrame:
     """Give each scheme the history of its newest usable payload, and return all stored rows.
 
     A payload replaces the whole history unless a newer one is stored already. Unusable ones are
     listed in ``failed_fetches`` and change nothing. Each run adds a row to ``run_log``.
     """
-    spark = arrivals.sparkSession
-    layout = Layout(_HISTORY_SCHEMA, by_hash("scheme_code", buckets))
-    histories = StoredTable(spark, store_dir, "nav_histories", layout)
+    histories = _histories(arrivals.spark, store_dir)
     batches = 0
 
-    def refresh(batch: DataFrame, number: int) -> None:
+    def refresh(raw: DataFrame, batch: Batch) -> None:
         nonlocal batches
-        with persisted(payloads.parse_payloads(batch)) as parsed:
+        with persisted(payloads.parse_payloads(raw)) as parsed:
             run_concurrently(
-                batch.sparkSession,
+                raw.sparkSession,
                 lambda: _replace_older(histories, payloads.newest_usable(parsed)),
-                lambda: _record_failures(parsed, store_dir, number),
+                lambda: _record_failures(parsed, store_dir, batch.number),
             )
         batches += 1
 
     started, outcome = dt.datetime.now(dt.UTC), "failed"
     try:
-        run_batches(arrivals, refresh, store_dir, "nav_histories", interval)
+        arrivals.run(refresh, store_dir, "nav_histories", interval)
         outcome = "succeeded"
     finally:
-        _log_run(spark, store_dir, started, outcome, batches)
+        _log_run(arrivals.spark, store_dir, started, outcome, batches)
     return payloads.history_rows(histories.read()).select(
         "scheme_code", "position", "date", "nav", "fetch_id", "scheme_name"
     )
 
 
-def refresh_and_reload(
-    arrivals: DataFrame, store_dir: str, warehouse_dir: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def refresh_and_reload(arrivals: Arrivals, store_dir: str, warehouse_dir: str) -> DataFrame:
     """Refresh the histories, put them in place of those funds' ``fact_nav``, and summarise it.
 
-    All stored histories are applied, not just this run's. So a rerun finishes a stopped run, and
-    restores the fetched prices after a rebuild from the price file.
+    The warehouse remembers which fetch of each scheme it has seen, and gets all others. So an idle
+    run writes nothing, while a rerun finishes a stopped one and restores prices after a rebuild.
     """
-    warehouse = Warehouse(arrivals.sparkSession, warehouse_dir)
+    warehouse = Warehouse(arrivals.spark, warehouse_dir)
     warehouse.require("fact_nav")
-    fetched = checkpoint(payloads.fetched_prices(refresh_histories(arrivals, store_dir, buckets)))
-    if "dim_date" in warehouse.table_names():
-        known_days = warehouse.table("dim_date").select("date_id")
-        new_days = dimensions.panel_days(fetched).subtract(known_days)
-        warehouse.storage("dim_date").append(dimensions.with_calendar_parts(new_days))
-    warehouse.storage("fact_nav").replace(panel.fill_calendar(fetched), ["amfi_code"])
-
-    refreshed = fetched.select("amfi_code", F.lit("fetch").alias("source")).distinct()
+    refresh_histories(arrivals, store_dir)
+    histories = _histories(arrivals.spark, store_dir).read()
+    versions = histories.selectExpr("scheme_code AS amfi_code", "string(fetch_id) AS version")
+    seen = warehouse.storage(FETCHED_FUNDS).read()
+    unseen, count = checkpoint_counting(versions.join(seen, versions.columns, "left_anti"))
+    if count:
+        due = join_narrow(
+            histories, unseen.selectExpr("amfi_code AS scheme_code"), "scheme_code", "semi"
+        )
+        _apply_histories(warehouse, payloads.fetched_prices(payloads.history_rows(due)), unseen)
+
     summary = (
         warehouse.table("fact_nav")
         .groupBy("amfi_code")
@@ -90,16 +89,51 @@ def refresh_and_reload(
             F.avg("nav").alias("mean_nav"),
         )
     )
+    refreshed = warehouse.fetched_funds().withColumn("source", F.lit("fetch"))
     labelled = summary.join(refreshed, "amfi_code", "left").fillna({"source": "file"})
     return labelled.select("amfi_code", "source", *summary.columns[1:])
 
 
+def load_history_files(arrivals: Arrivals, warehouse_dir: str) -> None:
+    """Put flattened histories in place of those funds' ``fact_nav``, if they have a valid price.
+
+    A file holds the whole history of each scheme in it. Of several files for one scheme, the one
+    whose path sorts last counts, whichever arrives first.
+    """
+    warehouse = Warehouse(arrivals.spark, warehouse_dir)
+    warehouse.require("fact_nav")
+
+    def load(raw: DataFrame, _: Batch) -> None:
+        rows = raw.selectExpr("*", "line_no.file AS version", "line_no.line AS position")
+        prices = checkpoint(payloads.fetched_prices(rows, "version"))
+        newest = prices.groupBy("amfi_code").agg(F.max("version").alias("version"))
+        seen = warehouse.storage(FETCHED_FUNDS).read().selectExpr("amfi_code", "version AS seen")
+        due = newest.join(seen, "amfi_code", "left").where("seen IS NULL OR version > seen")
+        due = checkpoint(due.drop("seen"))
+        _apply_histories(warehouse, prices.join(due, due.columns).drop("version"), due)
+
+    arrivals.run(load, warehouse_dir, "history_files")
+
+
+def _histories(spark: SparkSession, store_dir: str) -> StoredTable:
+    return StoredTable(spark, store_dir, "nav_histories", HISTORIES)
+
+
+def _apply_histories(warehouse: Warehouse, prices: DataFrame, versions: DataFrame) -> None:
+    """Replace the funds that have ``prices``, and only then record all ``versions`` as seen."""
+    prices = checkpoint(prices)
+    warehouse.add_days(dimensions.panel_days(prices))
+    warehouse.storage("fact_nav").replace_groups(panel.settled_days(prices), "amfi_code")
+    replaced = prices.select("amfi_code").union(warehouse.fetched_funds()).distinct()
+    marked = versions.join(replaced.withColumn("replaced", F.lit(True)), "amfi_code", "left")
+    warehouse.storage(FETCHED_FUNDS).add(marked)
+
+
 def _replace_older(histories: StoredTable, newest: DataFrame) -> None:
     version = payloads.recency()
     stored = histories.read().select("scheme_code", version.alias("stored"))
     is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-    newer = newest.join(stored, "scheme_code", "left").where(is_newer)
-    histories.replace(newer.drop("stored"), ["scheme_code"])
+    histories.add(newest.join(stored, "scheme_code", "left").where(is_newer))
 
 
 def _record_failures(parsed: DataFrame, store_dir: str, batch_number: int) -> None:

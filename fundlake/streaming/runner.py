@@ -1,71 +1,111 @@
-"""Reading landed files as a stream, and running a stream into a store folder."""
+"""Following the files that land in a folder, one batch of new files at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
 
+from fundlake.operators.frames import union_all
+from fundlake.runtime import tune_session
 from fundlake.sources import files
-from fundlake.sources.schemas import Dataset
-
-# Folders of a table that is partitioned by the hash of its key. A batch rewrites the folders of
-# the keys it holds, so a large table fed by small batches should be created with many more.
-DEFAULT_BUCKETS = 8
+from fundlake.sources.csv_files import scan_csv
+from fundlake.sources.raw import from_csv_text, place_in_file, require_columns
+from fundlake.sources.schemas import FILE_AND_LINE, Dataset
+from fundlake.sources.tables import Batch
 
 # A large backlog is worked off in batches of this size, so that a stop loses little.
 _BYTES_PER_BATCH = 256 * 2**30
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """Any ``stream``, and how one of its batches becomes raw rows."""
+
+    stream: DataFrame
+    to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.stream.sparkSession
+
+    def run(
+        self,
+        handle: Callable[[DataFrame, Batch], None],
+        store_dir: str,
+        name: str,
+        interval: str | None = None,
+    ) -> None:
+        """Call ``handle`` on every new batch, with the checkpoint in ``store_dir``.
+
+        Without an ``interval`` such as ``"5 minutes"`` it handles what has landed and then ends.
+        """
+        checkpoint = files.join(store_dir, "checkpoints", name)
 
-_POLL_SECONDS = 5
+        def step(batch: DataFrame, number: int) -> None:
+            stream_id = files.read_json(self.spark, files.join(checkpoint, "metadata"))["id"]
+            handle(self.to_rows(batch), Batch(stream_id, number))
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.stream.writeStream.foreachBatch(step).trigger(**trigger)
+        query = writer.option("checkpointLocation", checkpoint).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def landed_files(
     spark: SparkSession, dataset: Dataset, landing: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear at ``landing``, as a stream under the dataset's schema."""
-    reader = spark.readStream.schema(dataset.raw_schema)
+) -> Arrivals:
+    """The files that appear at or below ``landing``, as raw rows of the dataset.
+
+    They are CSV with a header if ``landing`` or anything in it is named ``*.csv``, else Parquet.
+    Columns are matched by name. Where the order of rows matters, ``line_no`` is a ``file`` and a
+    ``line``: rows without a number of their own are ordered by their file's path and place there.
+    """
     # By default Spark overlooks a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = tune_session(spark).readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-    return reader.parquet(_as_pattern(landing) if files.is_file(spark, landing) else landing)
-
-
-def start(
-    writer: DataStreamWriter, store_dir: str, name: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start a stream whose checkpoint lives in the store, beside the tables it maintains.
-
-    Without an ``interval`` such as ``"5 minutes"`` it handles what has landed and then ends.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = files.join(store_dir, "checkpoints", name)
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
-
-def await_all(streams: Sequence[StreamingQuery]) -> None:
-    """Wait for the streams to end. If one fails, stop the others and raise its error."""
-    try:
-        while not all([stream.awaitTermination(_POLL_SECONDS) for stream in streams]):
-            continue
-    finally:
-        for stream in streams:
-            stream.stop()
-
-
-def run_batches(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    store_dir: str,
-    name: str,
-    interval: str | None = None,
-) -> None:
-    """Call ``handle`` with the new or changed rows of each batch and its number, until the end."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    await_all([start(writer, store_dir, name, interval)])
+    source = _as_pattern(landing) if files.is_file(spark, landing) else landing
+    if landing.rstrip("/").endswith(".csv") or files.matching_names(spark, landing, "*.csv"):
+        # Spark's own CSV stream matches columns by position, so only the files' names are streamed.
+        names = reader.format("binaryFile").schema(_BINARY_FILES).load(source).select("path")
+        return Arrivals(names, partial(_read_csv_batch, dataset))
+    rows = reader.schema(dataset.raw_schema).parquet(source)
+    return Arrivals(_with_origin(rows, dataset, is_csv=False))
+
+
+def _read_csv_batch(dataset: Dataset, names: DataFrame) -> DataFrame:
+    spark, by_header = names.sparkSession, {}
+    for (path,) in names.collect():
+        if header := files.first_line(spark, path):
+            by_header.setdefault(header, []).append(files.literally(path))
+    scans = [scan for paths in by_header.values() for scan in scan_csv(spark, paths)]
+    declared = []
+    for rows in scans:
+        require_columns(rows, dataset, but="line_no")
+        declared.append(_with_origin(from_csv_text(rows, dataset), dataset, is_csv=True))
+    if not declared:
+        schema = dataset.raw_schema.replace("line_no bigint", f"line_no {FILE_AND_LINE}")
+        return spark.createDataFrame([], schema).limit(0)
+    return union_all(declared)
+
+
+def _with_origin(rows: DataFrame, dataset: Dataset, is_csv: bool) -> DataFrame:
+    if "line_no" in dataset.columns:
+        given = F.col("line_no") if "line_no" in rows.columns else F.lit(None)
+        file = F.when(given.isNull(), F.col("_metadata.file_path")).otherwise("")
+        line = F.coalesce(given, place_in_file(is_csv))
+        rows = rows.withColumn("line_no", F.struct(file.alias("file"), line.alias("line")))
+    return rows.select(*dataset.columns)
 
 
 def _as_pattern(path: str) -> str:

@@ -1,4 +1,8 @@
-"""Streams over arriving raw transactions."""
+"""Streams over arriving raw transactions.
+
+Each batch is summed as a batch query, where Spark can split a hot key, and added to a stored table
+that takes it only once. There is no streaming state, and a batch writes only the rows it changes.
+"""
 
 from __future__ import annotations
 
@@ -8,92 +12,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators import cleaning, flows, investors
-from fundlake.runtime import checkpoint
-from fundlake.sources import files
-from fundlake.sources.tables import Layout, StoredTable, by_hash, by_year
-from fundlake.streaming.runner import DEFAULT_BUCKETS, await_all, run_batches, start
-
+from fundlake.operators.frames import join_narrow
+from fundlake.runtime import checkpoint, persisted, run_concurrently
+from fundlake.sources.schemas import INVESTOR_TRANSACTIONS
+from fundlake.sources.tables import Batch, Layout, StoredTable
+from fundlake.sources.warehouse import Warehouse
+from fundlake.streaming.runner import Arrivals
+
+REJECTED = Layout(f"{INVESTOR_TRANSACTIONS.raw_schema}, reason string")
 DAILY_FLOWS = Layout(
     "transaction_date date, category string, transactions_count bigint, sip_amount double, "
-    "lumpsum_amount double, redemption_amount double, last_batch bigint",
-    by_year("transaction_date"),
+    "lumpsum_amount double, redemption_amount double",
+    key=("transaction_date", "category"),
+    dated_by="transaction_date",
 )
-_SIP_STATUS_SCHEMA = (
+SIP_STATUS = Layout(
     "investor_id string, total_sips bigint, first_date date, last_date date, "
-    "mean_gap_days double, status string"
+    "mean_gap_days double, status string",
+    key=("investor_id",),
 )
 
 
 def load_transactions(
-    arrivals: DataFrame, store_dir: str, interval: str | None = None
+    arrivals: Arrivals, warehouse_dir: str, interval: str | None = None
 ) -> DataFrame:
-    """Append valid rows to ``fact_transactions`` and the others to ``rejected_transactions``.
+    """Append valid rows to a warehouse's ``fact_transactions``, and their new days to ``dim_date``.
 
-    Both are file sinks, whose logs make each row appear exactly once. The result counts and sums
-    the stored rows by year and type, with one more row of type ``Rejected`` if there are any.
+    The others go to ``rejected_transactions`` in its folder. Without a warehouse, one with only
+    that fact table is started. The result counts and sums all stored rows by year and type, with
+    one more row of type ``Rejected`` if there are any.
     """
-    tables = {
-        "fact_transactions": (
-            cleaning.clean_transactions(arrivals).withColumn("year", F.year("transaction_date")),
-            "year",
-        ),
-        "rejected_transactions": (cleaning.rejected_transactions(arrivals), "reason"),
-    }
-    streams = []
-    for name, (rows, folder_column) in tables.items():
-        sink = rows.writeStream.format("parquet").option("path", files.join(store_dir, name))
-        streams.append(start(sink.partitionBy(folder_column), store_dir, name, interval))
-    await_all(streams)
-
-    facts, rejects = (
-        arrivals.sparkSession.read.schema(rows.schema).parquet(files.join(store_dir, name))
-        for name, (rows, _) in tables.items()
-    )
-    rejected = rejects.select(F.lit("Rejected").alias("transaction_type"))
+    warehouse = Warehouse(arrivals.spark, warehouse_dir)
+    if not warehouse.exists():
+        warehouse.create_empty("fact_transactions")
+    warehouse.require("fact_transactions")
+    rejects = StoredTable(arrivals.spark, warehouse_dir, "rejected_transactions", REJECTED)
+
+    def append_valid(raw: DataFrame, batch: Batch) -> None:
+        with persisted(cleaning.clean_transactions(raw)) as valid:
+            warehouse.add_days(valid.select(F.col("transaction_date").alias("date_id")))
+            warehouse.storage("fact_transactions").add(valid, batch)
+
+    def load(raw: DataFrame, batch: Batch) -> None:
+        run_concurrently(
+            raw.sparkSession,
+            lambda: append_valid(raw, batch),
+            lambda: rejects.add(cleaning.rejected_transactions(raw), batch),
+        )
+
+    arrivals.run(load, warehouse_dir, "fact_transactions", interval)
+    rejected = rejects.read().select(F.lit("Rejected").alias("transaction_type"))
     return (
-        facts.unionByName(rejected, allowMissingColumns=True)
-        .groupBy("year", "transaction_type")
+        warehouse.table("fact_transactions")
+        .unionByName(rejected, allowMissingColumns=True)
+        .groupBy(F.year("transaction_date").alias("year"), "transaction_type")
         .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total_amount"))
     )
 
 
 def track_daily_flows(
-    arrivals: DataFrame, funds: DataFrame, store_dir: str, interval: str | None = None
+    arrivals: Arrivals, funds: DataFrame, store_dir: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``daily_flows``, the totals per day and fund category, current, and return it.
+    """Keep ``daily_flows``, the totals per day and fund category, current, and return it."""
+    table, key = (
+        StoredTable(arrivals.spark, store_dir, "daily_flows", DAILY_FLOWS), list(DAILY_FLOWS.key)
+    )
 
-    Each batch's totals are added to the stored ones. A row remembers the last batch that it
-    includes, so a replayed batch is not added twice. The join to the funds runs as a batch query
-    and not inside the stream, where Spark could not split a hot fund.
-    """
-    table = StoredTable(arrivals.sparkSession, store_dir, "daily_flows", DAILY_FLOWS)
-    keys = ["transaction_date", "category"]
-
-    def add(batch: DataFrame, number: int) -> None:
-        new = checkpoint(flows.daily_category_flows(cleaning.clean_transactions(batch), funds))
-        totals = [name for name in new.columns if name not in keys]
-        updated = (
-            new.alias("new")
-            .join(table.read(table.partitions_of(new)).alias("old"), keys, "left")
-            .where(f"last_batch IS NULL OR last_batch < {number}")
-            .selectExpr(
-                *keys,
-                *(f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in totals),
-                f"{number}L AS last_batch",
-            )
-        )
-        table.replace(updated, keys)
+    def add(raw: DataFrame, batch: Batch) -> None:
+        new = checkpoint(flows.daily_category_flows(cleaning.clean_transactions(raw), funds))
+        old = table.read(table.years_of(new)).join(new, key, "left_semi")
+        totals = (F.sum(name).alias(name) for name in new.columns if name not in key)
+        table.add(new.unionByName(old).groupBy(*key).agg(*totals), batch)
 
-    run_batches(arrivals, add, store_dir, "daily_flows", interval)
-    return table.read().drop("last_batch")
+    arrivals.run(add, store_dir, "daily_flows", interval)
+    return table.read()
 
 
 def track_sip_status(
-    arrivals: DataFrame,
+    arrivals: Arrivals,
     store_dir: str,
     as_of: dt.date | None = None,
     rules: investors.SipRules = investors.DEFAULT_RULES,
-    buckets: int = DEFAULT_BUCKETS,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep ``sip_status``, each investor's payment record and continuity, current, and return it.
@@ -101,13 +100,19 @@ def track_sip_status(
     An investor lapses by doing nothing, which no batch would notice. So ``lapsed`` is not stored
     but derived on reading, as of the given date or today.
     """
-    layout = Layout(_SIP_STATUS_SCHEMA, by_hash("investor_id", buckets))
-    table = StoredTable(arrivals.sparkSession, store_dir, "sip_status", layout)
-    sips = investors.identified_sips(cleaning.clean_transactions(arrivals))
-    statuses = investors.sip_activity(sips).withColumn("status", rules.status())
+    table = StoredTable(arrivals.spark, store_dir, "sip_status", SIP_STATUS)
 
-    def save(changed: DataFrame, _: int) -> None:
-        table.replace(changed, ["investor_id"])
+    def add(raw: DataFrame, batch: Batch) -> None:
+        activity = investors.sip_activity(
+            investors.identified_sips(cleaning.clean_transactions(raw))
+        )
+        if table.exists():
+            new = checkpoint(activity)
+            old = join_narrow(
+                table.read().drop("status"), new.select("investor_id"), "investor_id", "semi"
+            )
+            activity = investors.pooled_activity(new.unionByName(old))
+        table.add(activity.withColumn("status", rules.status()), batch)
 
-    run_batches(statuses, save, store_dir, "sip_status", interval)
+    arrivals.run(add, store_dir, "sip_status", interval)
     return table.read().withColumn("lapsed", rules.lapsed(as_of or dt.date.today()))

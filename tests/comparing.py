@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pytest import approx
 
 from fundlake.plans import cross_check
 
@@ -36,6 +40,9 @@ def assert_same_rows(
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
+        if pa.types.is_list(ours.type):
+            assert pc.list_value_length(ours).equals(pc.list_value_length(theirs)), name
+            ours, theirs = pc.list_flatten(ours), pc.list_flatten(theirs)
         if pa.types.is_floating(ours.type):
             assert ours.is_null().equals(theirs.is_null()), f"{name} is null in other rows"
             np.testing.assert_allclose(
@@ -56,6 +63,19 @@ def values(rows: DataFrame, column: str) -> list:
     return [value for (value,) in tuples(rows, column)]
 
 
+def close_to(row: tuple, **tolerances: float) -> tuple:
+    """An expected row whose numbers may be off by the tolerances."""
+    return tuple(approx(v, **tolerances) if isinstance(v, int | float) else v for v in row)
+
+
+@contextmanager
+def rows_written(folder: Path) -> Iterator[list[int]]:
+    """After the block, the row counts of the Parquet files that it added below ``folder``."""
+    before, counts = set(folder.rglob("*.parquet")), []
+    yield counts
+    counts += [pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - before]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

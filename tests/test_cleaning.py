@@ -145,3 +145,12 @@ def test_payload_problems_are_told_apart(frame):
         "unreadable_body",
         "no_data",
     ]
+
+
+def test_nothing_after_a_good_body_passes(frame):
+    endings = [',"x":1', ',"closed":1}<html>', ",{}", ',{"seal":"0"}]}', "]}", " {}", ",null"]
+    rows = [
+        {"status_code": 200, "body": payload_body(("01-04-2026", "10")) + end} for end in endings
+    ]
+    parsed = payloads.parse_payloads(frame(rows, schemas.NAV_PAYLOADS))
+    assert values(parsed.select("problem"), "problem") == ["unreadable_body"] * len(endings)

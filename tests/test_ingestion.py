@@ -13,7 +13,7 @@ from fundlake.jobs.inputs import Inputs
 from fundlake.operators import quality
 from fundlake.sources import schemas
 from fundlake.sources.csv_files import read_csv, write_csv
-from fundlake.sources.raw import MULTILINE_SETTING, RawFolder
+from fundlake.sources.raw import RawFolder
 from tests.comparing import tuples
 from tests.market import build_market, land, to_table
 
@@ -75,14 +75,22 @@ def test_missing_line_numbers_follow_file_names_not_sizes(spark, tmp_path, exten
     assert [int(nav) for _, nav in tuples(rows)] == list(range(1, 900))
 
 
-def test_large_csv_without_line_breaks_is_split_and_keeps_its_order(spark, tmp_path):
-    (tmp_path / "nav_history.csv").write_text("\n".join(["nav", *map(str, range(2000))]))
+def test_only_files_with_a_quoted_line_break_are_read_whole(spark, tmp_path):
+    folder = tmp_path / "02_nav_history.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text(
+        "nav,note\n" + "".join(f'{nav},"a, ""b"""\n' for nav in range(500))
+    )
     session = spark.newSession()
-    session.conf.set(MULTILINE_SETTING, "false")
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    assert read_csv(session, str(folder)).rdd.getNumPartitions() > 5
+
+    (folder / "b [1].csv").write_text(
+        "nav,note\n" + "".join(f'{nav},"a\nb"\n' for nav in range(500, 900))
+    )
     raw = RawFolder(session, str(tmp_path))
     assert raw.scan(schemas.NAV_HISTORY).rdd.getNumPartitions() > 5
-    assert [int(nav) for _, nav in tuples(raw.read(schemas.NAV_HISTORY))] == list(range(2000))
+    assert [int(nav) for _, nav, _ in tuples(raw.read(schemas.NAV_HISTORY))] == list(range(900))
 
 
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):

@@ -7,58 +7,70 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from fundlake.errors import FundlakeError, MissingInputError, WarehouseNotReadyError
+from fundlake.errors import MissingInputError, WarehouseNotReadyError
 from fundlake.jobs import warehouse_load
-from fundlake.sources.tables import Layout, StoredTable, by_hash, by_year
+from fundlake.operators import cleaning
+from fundlake.sources.tables import Batch, Layout, StoredTable
 from fundlake.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows, run_statement, tuples
+from tests.comparing import assert_same_rows, rows_written, run_statement, tuples
 
 SCHEMA = "code bigint, day date, price double"
 IN_2023, IN_2024, IN_2025 = (dt.date(year, 6, 1) for year in (2023, 2024, 2025))
 
 
-def fail(*_):
-    raise RuntimeError("stopped")
-
-
 @pytest.fixture
 def table(spark, frame, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), "prices", Layout(SCHEMA, by_year("day")))
+    stored = StoredTable(spark, str(tmp_path), "prices", Layout(SCHEMA, ("code", "day"), "day"))
     assert stored.read().isEmpty()
-    rows = [(1, IN_2023, 1.0), (1, IN_2024, 1.0), (2, IN_2024, 2.0)]
-    stored.replace(frame(rows, SCHEMA), ["code"])
+    stored.add(frame([(1, IN_2023, 1.0), (1, IN_2024, 1.0), (2, IN_2024, 2.0)], SCHEMA))
     return stored
 
 
-def test_replacing_rows_leaves_other_partitions_untouched(table, frame, tmp_path):
-    untouched = sorted((tmp_path / "prices" / "year=2023").iterdir())
-    for _ in range(2):
-        table.replace(frame([(1, IN_2024, 5.0), (3, IN_2025, 3.0)], SCHEMA), ["code", "day"])
-    table.replace(frame([], SCHEMA), ["code", "day"])
-    assert tuples(table.read(), "code", "price") == [(1, 1), (1, 5), (2, 2), (3, 3)]
-    assert sorted((tmp_path / "prices" / "year=2023").iterdir()) == untouched
+def test_adding_rows_replaces_their_keys_and_writes_nothing_else(table, frame, tmp_path):
+    with rows_written(tmp_path) as written:
+        table.add(frame([(1, IN_2024, 5.0), (3, IN_2025, 3.0)], SCHEMA))
+        table.add(frame([(1, IN_2024, None)], SCHEMA))
+        table.add(frame([], SCHEMA))
+    assert tuples(table.read(), "code", "price") == [(1, 1), (1, None), (2, 2), (3, 3)]
+    assert (sum(written), table.years()) == (3, [2023, 2024, 2025])
 
 
-def test_replacing_a_key_can_empty_a_partition(table, frame):
-    table.replace(frame([(1, IN_2025, 9.0)], SCHEMA), ["code"])
-    assert tuples(table.read()) == [(1, IN_2025, 9), (2, IN_2024, 2)]
+def test_replacing_a_group_writes_only_its_differences(table, frame, tmp_path):
+    with rows_written(tmp_path) as written:
+        table.replace_groups(frame([(1, IN_2024, 1.0), (1, IN_2025, 9.0)], SCHEMA), "code")
+    assert tuples(table.read()) == [(1, IN_2024, 1), (1, IN_2025, 9), (2, IN_2024, 2)]
+    assert sum(written) == 2
 
 
-def test_replacement_that_stops_halfway_is_whole_for_readers_and_later_finished(
-    table, frame, monkeypatch
-):
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        # The last step, which empties 2023, never happens.
-        patch.setattr(table, "_no_rows", fail)
-        table.replace(frame([(1, IN_2025, 9.0)], SCHEMA), ["code"])
-    assert tuples(table.read()) == [(1, IN_2025, 9), (2, IN_2024, 2)]
-    table.replace(frame([(3, IN_2024, 3.0)], SCHEMA), ["code"])
-    assert tuples(table.read()) == [(1, IN_2025, 9), (2, IN_2024, 2), (3, IN_2024, 3)]
+def test_a_batch_is_taken_once_per_stream(spark, frame, tmp_path):
+    log = StoredTable(spark, str(tmp_path), "log", Layout(SCHEMA))
+    for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1)):
+        log.add(frame([(1, IN_2023, 1.0)], SCHEMA), batch)
+    assert log.read().count() == 3
+
+
+def test_a_write_whose_state_is_cut_short_does_not_count(table, frame, tmp_path):
+    before = tuples(table.read())
+    table.add(frame([(1, IN_2023, 9.0)], SCHEMA))
+    (tmp_path / "prices" / "_table-1.json").write_text('[1, {"segm')
+    assert tuples(table.read()) == before
+    table.add(frame([(3, IN_2024, 3.0)], SCHEMA))
+    assert tuples(table.read()) == [*before, (3, IN_2024, 3)]
 
 
-def test_table_refuses_another_partitioning(spark, table, tmp_path):
-    with pytest.raises(FundlakeError, match="was created as"):
-        StoredTable(spark, str(tmp_path), "prices", Layout(SCHEMA, by_hash("code", 4))).read()
+@pytest.mark.parametrize("bulk", [0, 100_000])
+def test_segments_are_merged_but_a_large_one_is_left_alone(spark, table, frame, tmp_path, bulk):
+    others = spark.range(10, 10 + bulk).selectExpr(
+        "id code", f"date'{IN_2023}' day", "sqrt(id) price"
+    )
+    table.overwrite(table.read().union(others))
+    with rows_written(tmp_path) as written:
+        table.replace_groups(frame([(1, IN_2025, 0.0)], SCHEMA), "code")
+        for price in range(11):
+            table.add(frame([(2, IN_2024, float(price))], SCHEMA))
+    assert tuples(table.read().where("code < 10")) == [(1, IN_2025, 0), (2, IN_2024, 10)]
+    assert table.read().count() == bulk + 2
+    assert sum(written) < 30 and len(list((tmp_path / "prices").glob("segment-*"))) < 12
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +112,7 @@ def test_missing_input_leaves_the_warehouse_as_it_was(spark, warehouse, tmp_path
     assert warehouse.table_names() == ["dim_fund", "fact_nav"]
 
 
-def test_stopped_rebuild_is_not_served_and_a_rerun_adds_nothing(
+def test_stopped_rebuild_leaves_the_last_load_and_a_rerun_adds_nothing(
     spark, market_dir, tmp_path, tmp_path_factory, caplog
 ):
     earlier = warehouse_load.load_tables(spark, market_dir, str(tmp_path), ["dim_fund"])
@@ -109,8 +121,8 @@ def test_stopped_rebuild_is_not_served_and_a_rerun_adds_nothing(
     (damaged / "scheme_performance.parquet" / "part-001.parquet").write_text("not Parquet")
     with pytest.raises((Py4JJavaError, PySparkException)):
         warehouse_load.rebuild_warehouse(spark, str(damaged), str(tmp_path))
-    with pytest.raises(WarehouseNotReadyError):
-        earlier.table("dim_fund")
+    assert earlier.table_names() == ["dim_fund"]
+    assert_same_rows(earlier.table("dim_fund"), run_statement("build_dim_fund", market_dir))
 
     contents = warehouse_load.rebuild_warehouse(spark, market_dir, str(tmp_path))
     assert_same_rows(contents, run_statement("warehouse_rebuild", market_dir))
@@ -118,3 +130,18 @@ def test_stopped_rebuild_is_not_served_and_a_rerun_adds_nothing(
     assert {rule for _, rule, _ in tuples(broken)} == {"fund_exists"}
     assert "fact_nav breaks the rule fund_exists" in caplog.text
     assert len(list((tmp_path / "processed").glob("*_clean/_SUCCESS"))) == 3
+
+
+def test_a_load_parses_each_large_input_once(spark, market_dir, tmp_path, monkeypatch):
+    raw, screen, parsed = shutil.copytree(market_dir, tmp_path / "once"), cleaning.screen, []
+
+    def record(rows, rules):
+        if any("/once/" in path for path in rows.inputFiles()):
+            parsed.append(rules.date_column)
+        return screen(rows, rules)
+
+    monkeypatch.setattr(cleaning, "screen", record)
+    tables = ["dim_date", "fact_nav", "fact_transactions"]
+    loaded = warehouse_load.load_tables(spark, str(raw), str(tmp_path / "warehouse"), tables)
+    assert sorted(parsed) == ["date", "transaction_date"]
+    assert_same_rows(loaded.table("dim_date"), run_statement("build_dim_date", market_dir))

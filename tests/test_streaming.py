@@ -1,11 +1,14 @@
 """Streams must end where a batch query would, however their input is cut, ordered or replayed."""
 
+import datetime as dt
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundlake import cli
 from fundlake.jobs import arrivals, warehouse_load
 from fundlake.operators.cleaning import clean_prices
 from fundlake.operators.panel import daily_panel
@@ -14,8 +17,8 @@ from fundlake.sources import schemas
 from fundlake.sources.tables import StoredTable
 from fundlake.streaming import prices, refresh
 from fundlake.streaming.runner import landed_files
-from tests.comparing import assert_same_rows, run_statement, tuples
-from tests.market import build_market, land, shuffled_parts
+from tests.comparing import assert_same_rows, rows_written, run_statement, tuples
+from tests.market import build_market, land, payload_body, shuffled_parts, to_table
 
 # The statement that each stream must equal, the table it is fed, and its entry point.
 UPSERTING_STREAMS = [
@@ -47,29 +50,124 @@ def test_shuffled_batches_and_a_replay_give_the_batch_answer(
     land(tmp_path / "landing", first)
     job(spark, **arguments)
 
-    replace = StoredTable.replace
+    add = StoredTable.add
 
-    def stop_after_writing(table, rows, keys):
-        replace(table, rows, keys)
+    def stop_after_writing(table, *arguments):
+        add(table, *arguments)
         if table.path.startswith(str(tmp_path)):
             raise RuntimeError("stopped before the batch was committed")
 
     land(tmp_path / "landing", second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(StoredTable, "replace", stop_after_writing)
+        patch.setattr(StoredTable, "add", stop_after_writing)
         job(spark, **arguments)
     assert_same_rows(job(spark, **arguments), run_statement(statement, market_dir))
 
 
-def test_transactions_are_loaded_once_across_runs(spark, market_dir, tmp_path, folders):
-    for part in shuffled_parts(build_market()["investor_transactions"], 2):
+def test_transactions_are_added_once_to_those_of_the_warehouse(spark, market_dir, tmp_path):
+    built, *later = shuffled_parts(build_market()["investor_transactions"], 3)
+    raw = shutil.copytree(market_dir, tmp_path / "raw", ignore=shutil.ignore_patterns("investor_*"))
+    land(raw / "investor_transactions.parquet", built)
+    warehouse = warehouse_load.load_tables(spark, str(raw), str(tmp_path / "warehouse"))
+    for part in later:
         land(tmp_path / "landing", part)
-        arrivals.load_transactions(spark, **folders)
+        arrivals.load_transactions(spark, str(tmp_path / "landing"), warehouse.path)
     # Without its commit record, the last batch looks stopped and is run again.
-    for record in (tmp_path / "store" / "checkpoints").glob("*/commits/*1*"):
+    for record in (tmp_path / "warehouse" / "checkpoints").glob("*/commits/*1*"):
         record.unlink()
-    loaded = arrivals.load_transactions(spark, **folders)
-    assert_same_rows(loaded, run_statement("stream_transaction_load", market_dir))
+    arrivals.load_transactions(spark, str(tmp_path / "landing"), warehouse.path)
+    for name, statement in (
+        ("fact_transactions", "clean_transactions"), ("dim_date", "build_dim_date")
+    ):
+        assert_same_rows(
+            warehouse.sql(f"SELECT * FROM {name}"), run_statement(statement, market_dir)
+        )
+
+
+def payments(day, count):
+    rows = [
+        (f"I{number}", f"2025-03-{day:02}", 1, "SIP", "10", None, None) for number in range(count)
+    ]
+    return to_table(schemas.INVESTOR_TRANSACTIONS, rows)
+
+
+def quotes(day, count):
+    rows = [(day * 10_000 + code, code, f"2025-03-{day:02}", str(day)) for code in range(count)]
+    return to_table(schemas.NAV_HISTORY, rows)
+
+
+def fetches(day, count):
+    body, time = payload_body((f"{day:02}-03-2025", "10")), dt.datetime(2025, 3, day, tzinfo=dt.UTC)
+    return to_table(
+        schemas.NAV_PAYLOADS, [(day * 10_000 + n, n, "", time, 200, body) for n in range(count)]
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "delivery", "rows_per_row"),
+    [
+        (arrivals.track_sip_status, payments, 1),
+        (arrivals.refresh_nav, fetches, 1),
+        (arrivals.merge_prices, quotes, 2),
+        (arrivals.monitor_drawdowns, quotes, 3),
+    ],
+)
+def test_a_batch_writes_in_proportion_to_itself(
+    spark, tmp_path, folders, job, delivery, rows_per_row
+):
+    land(tmp_path / "landing", delivery(1, 3000))
+    job(spark, **folders)
+    land(tmp_path / "landing", delivery(2, 50))
+    with rows_written(tmp_path / "store") as written:
+        assert job(spark, **folders).count() >= 3000
+    assert 50 <= sum(written) <= 50 * rows_per_row + 1
+
+
+def test_prices_without_line_numbers_are_ordered_by_file_name_and_row(spark, tmp_path, folders):
+    (tmp_path / "landing").mkdir()
+    for name, navs in (("b", ["3", "4"]), ("a", ["2", "1"]), ("c", ["5"])):
+        rows = to_table(schemas.NAV_HISTORY, [(None, 7, "2025-01-01", nav) for nav in navs])
+        pq.write_table(rows.drop_columns("line_no"), tmp_path / "landing" / f"{name}.parquet")
+        stored = arrivals.merge_prices(spark, **folders)
+    assert tuples(stored, "amfi_code", "nav") == [(7, 2.0)]
+
+
+def test_csv_arrivals_update_the_warehouse_in_any_order(spark, tmp_path):
+    def deliver(name, *lines):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines))
+
+    payment = "investor_id,transaction_date,amfi_code,transaction_type,amount_inr,kyc_status,state"
+    history = "date,nav,scheme_code,scheme_name"
+    deliver("raw/fund_master.csv", "amfi_code,scheme_name", "1,One")
+    deliver("raw/nav_history.csv", "amfi_code,date,nav", "1,2025-01-01,1", "2,2025-01-01,7")
+    deliver("raw/investor_transactions.csv", payment, "I,2025-01-01,1,SIP,5,,Goa")
+    folders = [str(tmp_path / name) for name in ("landing", "warehouse")]
+    tables = ["dim_fund", "fact_nav", "fact_transactions"]
+    warehouse = warehouse_load.load_tables(spark, str(tmp_path / "raw"), folders[1], tables)
+
+    deliver(
+        "landing/nav_history/b [late].csv", "nav,date,amfi_code", "9,2025-01-01,1", "9,2025-01-03,1"
+    )
+    deliver(
+        "landing/fetched_histories/b.csv",
+        history,
+        "05-01-2025,8,2,x",
+        "05-01-2025,9,2,x",
+        "05-01-2025,0,1,x",
+    )
+    deliver("landing/investor_transactions/a.csv", payment, 'I,2025-02-01,2,sip,6,,"Two\nlines"')
+    assert cli.main(["update", *folders]) == 0
+    deliver("landing/nav_history/a.csv", "amfi_code,date,nav", "1,2025-01-03,3", "2,2025-01-06,9")
+    deliver("landing/nav_history/c.csv", "date,nav,amfi_code", "2025-01-04,4,1", "2025-01-04,9,1")
+    deliver("landing/fetched_histories/a.csv", history, "01-01-2025,9,2,older")
+    deliver("landing/investor_transactions/empty.csv")
+    assert tuples(arrivals.update_warehouse(spark, *folders)) == [
+        ("fact_nav", "2025-01", 5, 2, 1, 5, 1 + 1 + 3 + 4 + 8),
+        ("fact_transactions", "2025-01", 1, 1, 0, 1, 5),
+        ("fact_transactions", "2025-02", 1, 1, 1, 1, 6),
+    ]
+    assert tuples(warehouse.table("fact_transactions"), "state") == [("Goa",), ("Two\nlines",)]
 
 
 def test_late_price_replaces_carried_days_up_to_the_next_price(spark, frame, tmp_path):
@@ -108,8 +206,10 @@ def test_reload_updates_the_warehouse_and_logs_runs_and_failures(spark, market_d
         land(tmp_path / "landing", part)
     for _ in range(2):
         stream = landed_files(spark, schemas.NAV_PAYLOADS, str(tmp_path / "landing"), 1)
-        summary = refresh.refresh_and_reload(stream, str(tmp_path / "store"), warehouse.path)
+        with rows_written(tmp_path / "warehouse") as written:
+            summary = refresh.refresh_and_reload(stream, str(tmp_path / "store"), warehouse.path)
         assert_same_rows(summary, run_statement("nav_refresh_and_reload", market_dir))
+    assert written == [], "the second run had nothing to do"
 
     days = [day for (day,) in warehouse.table("dim_date").select("date_id").collect()]
     assert len(days) == len(set(days))
@@ -119,3 +219,7 @@ def test_reload_updates_the_warehouse_and_logs_runs_and_failures(spark, market_d
     failed = pq.read_table(tmp_path / "store" / refresh.FAILED_FETCHES)["fetch_id"].to_pylist()
     usable = run_statement("usable_payloads", market_dir)["fetch_id"].to_pylist()
     assert set(failed) == set(newest_first["fetch_id"].to_pylist()) - set(usable)
+
+    warehouse_load.load_tables(spark, market_dir, warehouse.path, ["fact_nav"])
+    restored = refresh.refresh_and_reload(stream, str(tmp_path / "store"), warehouse.path)
+    assert_same_rows(restored, run_statement("nav_refresh_and_reload", market_dir))
