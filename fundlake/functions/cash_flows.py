@@ -14,7 +14,6 @@ ship_to_executors(__name__)
 # Annual growth factors outside this range point to bad prices and are not reported.
 GROWTH_RANGE = (0.01, 100.0)
 
-_MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-13
 
 
@@ -30,7 +29,8 @@ def growth_factor(amounts: Column, years_held: Column, final_value: Column) -> C
 def _growth_factors(amounts: pa.Array, years_held: pa.Array, final_value: pa.Array) -> pa.Array:
     """Newton's method on ``log(value)`` against ``log(g)``, for a whole batch in step.
 
-    That curve is rising and convex, so the steps converge from any start.
+    That curve is rising and convex, so steps from the upper bound fall steadily towards the root.
+    A schedule is done when its gap has closed or rounding leaves nothing to fall.
     """
     lengths = amounts.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
@@ -48,11 +48,10 @@ def _growth_factors(amounts: pa.Array, years_held: pa.Array, final_value: pa.Arr
     lowest, highest = (np.full(len(lengths), np.log(bound)) for bound in GROWTH_RANGE)
     time_passed = np.maximum.reduceat(years, starts) > 0
     solvable = time_passed & (gap_and_slope(lowest)[0] <= 0) & (gap_and_slope(highest)[0] >= 0)
-    log_growth = np.zeros(len(lengths))
-    for _ in range(_MAX_NEWTON_STEPS):
+    log_growth, falling = highest, solvable
+    while falling.any():
         gap, slope = gap_and_slope(log_growth)
-        step = np.divide(gap, slope, out=np.zeros_like(gap), where=solvable & (slope > 0))
-        log_growth = np.clip(log_growth - step, lowest, highest)
-        if np.all(np.abs(gap[solvable]) < _TOLERANCE):
-            break
+        step = np.divide(gap, slope, out=np.zeros_like(gap), where=falling & (slope > 0))
+        lower = np.maximum(log_growth - step, lowest)
+        log_growth, falling = lower, (gap > _TOLERANCE) & (lower < log_growth)
     return pa.array(np.exp(log_growth), mask=~solvable)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,6 @@ from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
 
 FIGURES = ("annual_return", "volatility", "max_drawdown")
 
-_LARGEST_FIGURE = 1e100
-
 
 def risk_clusters(
     panel: DataFrame,
@@ -34,12 +34,17 @@ def risk_clusters(
         .where(F.col("returns") >= MIN_RETURNS)
         .drop("returns")
     )
-    fund_count, *scales = funds.agg(F.count("*"), *map(_mean_and_deviation, FIGURES)).first()
+    fund_count, *peaks = funds.agg(
+        F.count("*"), *(F.max(F.abs(_finite(name))) for name in FIGURES)
+    ).first()
     if fund_count == 0:
         return funds.withColumn("cluster", F.lit(0))
+    # Relative to its largest value, no figure overflows when it is squared.
+    relative = [_finite(name) / (peak or 1.0) for name, peak in zip(FIGURES, peaks)]
+    scales = funds.agg(*map(_mean_and_deviation, relative)).first()
     standardised = (
-        F.coalesce((_finite(name) - mean) / deviation, F.lit(0.0))
-        for name, (mean, deviation) in zip(FIGURES, scales)
+        F.coalesce((value - mean) / deviation, F.lit(0.0))
+        for value, (mean, deviation) in zip(relative, scales)
     )
     points = funds.select("*", feature_vector(standardised))
     # The block solver fails where there are fewer distinct funds than clusters.
@@ -50,12 +55,11 @@ def risk_clusters(
     return model.transform(points).drop("features")
 
 
-def _mean_and_deviation(name: str) -> Column:
+def _mean_and_deviation(value: Column) -> Column:
     """Aggregate: both as an array, the deviation null for a constant figure."""
-    value = _finite(name)
     return F.array(F.avg(value), F.when(varies(value), F.stddev_pop(value)))
 
 
 def _finite(name: str) -> Column:
-    """A figure, or null where absurd prices made it overflow; it then counts as average."""
-    return F.when(F.abs(name) < _LARGEST_FIGURE, F.col(name))
+    """A figure, or the largest double where it has overflowed to infinity or NaN."""
+    return F.least(name, F.lit(sys.float_info.max))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,31 +19,47 @@ from fundlake.runtime import checkpoint, ship_to_executors
 
 ship_to_executors(__name__)
 
-# With a year of returns each, this many pivots are a broadcast of 12 MB.
-MAX_PIVOTS = 4096
+# The search is tuned on this many funds, which puts its recall within about a point of the aim.
+_TRIAL_FUNDS = 500
+# Pivots are compared with each other in strips of this many.
+_STRIP = 1024
 
 
 def correlated_funds(
-    panel: DataFrame, count: int = 5, days: int = 365, probes: int = 12, shard_size: int = 2000
+    panel: DataFrame,
+    count: int = 5,
+    days: int = 365,
+    recall: float = 0.97,
+    tolerance: float = 0.005,
+    shard_size: int = 2000,
 ) -> DataFrame:
     """``(amfi_code, position, peer_code, correlation)`` over the market's last ``days`` days.
 
     Funds need a return on each of those days, and not all the same. About the square root of
     them serve as pivots. Every fund is filed under one pivot, and searches the funds filed under
-    ``probes`` pivots: its own and those it correlates with most. Correlations are exact, but a
-    closer peer filed elsewhere can be missed. With ``probes=MAX_PIVOTS`` none is.
+    its own and under those it correlates with most. Correlations are exact, but a closer peer filed
+    elsewhere can be missed. So trial funds are first compared with the whole market, and as many
+    pivots are searched as it takes for a ``recall`` of their peers to be within ``tolerance`` of
+    their true last place.
     """
-    if probes <= count:
-        raise ValueError("probes must exceed count, so that every fund finds enough peers")
     series = checkpoint(_recent_returns(panel, days))
     series = series.where(F.col("last_date") == series.agg(F.max("last_date")).first()[0])
     series = series.where("eligible").select("amfi_code", "returns")
-    pivots = series.sparkSession.sparkContext.broadcast(_choose_pivots(series))
+    broadcast = series.sparkSession.sparkContext.broadcast
+    pivots = broadcast(_choose_pivots(series))
+    trial = series.orderBy(F.hash("amfi_code"), "amfi_code").limit(_TRIAL_FUNDS).toArrow()
+    # No pivot is without a fund, so one more than ``count`` always gives enough peers.
+    probes = max(
+        count + 1, _probes_needed(series, pivots, broadcast(trial), count, recall, tolerance)
+    )
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = _search_order(_directions(batch["returns"]), pivots.value, probes)
+            yield batch.append_column("pivots", to_lists(order))
+
     located = checkpoint(
-        series.mapInArrow(
-            lambda batches: _with_nearest_pivots(batches, pivots, probes),
-            "amfi_code bigint, returns array<double>, pivots array<bigint>",
-        )
+        series.mapInArrow(locate, "amfi_code bigint, returns array<double>, pivots array<bigint>")
     )
     searching = located.select("amfi_code", "returns", F.explode("pivots").alias("pivot"))
     # Copies of a series tie as peers, so a few of them stand in for the rest at no loss.
@@ -77,31 +93,70 @@ def _recent_returns(panel: DataFrame, days: int) -> DataFrame:
 def _choose_pivots(series: DataFrame) -> np.ndarray:
     """A repeatable sample of funds, so that crowded parts of the market get more pivots.
 
-    No two pivots move alike, which leaves each with at least its own fund filed under it.
+    No two pivots move alike, which leaves each with at least its own fund filed under it. Even
+    for a billion funds with a year of returns each, the pivots take under 50 MB.
     """
-    wanted = min(math.isqrt(series.count()), MAX_PIVOTS)
-    sample = series.orderBy(F.xxhash64("amfi_code")).limit(wanted).toArrow()
-    directions = _directions(sample["returns"])
-    repeats_earlier = np.tril(inner_products(directions, directions) > 1 - 1e-5, -1).any(axis=1)
+    sample = series.orderBy(F.xxhash64("amfi_code")).limit(math.isqrt(series.count())).toArrow()
+    directions = _directions(sample["returns"]).astype(np.float32)
+    repeats_earlier = np.zeros(len(directions), bool)
+    for start in range(0, len(directions), _STRIP):
+        alike = directions[start : start + _STRIP] @ directions.T > 1 - 1e-5
+        repeats_earlier[start : start + _STRIP] = np.tril(alike, start - 1).any(axis=1)
     return directions[~repeats_earlier]
 
 
-def _with_nearest_pivots(
-    batches: Iterator[pa.RecordBatch], pivots: Broadcast, probes: int
-) -> Iterator[pa.RecordBatch]:
-    """Add ``pivots``: first the one that the fund is filed under, then the others to search.
+def _search_order(directions: np.ndarray, pivots: np.ndarray, probes: int) -> np.ndarray:
+    """Per fund, the pivot that it is filed under and then the others to search.
 
     A fund is filed under the pivot whose correlations with all pivots are closest to its own.
     Filing by the highest correlation would put much of the market under one index-like fund.
     """
-    profiles = inner_products(pivots.value, pivots.value)
-    weighted, offsets = profiles @ pivots.value, (profiles**2).sum(axis=1) / 2
-    for batch in batches:
-        directions = _directions(batch["returns"])
-        home = np.argmax(inner_products(directions, weighted) - offsets, axis=1)
-        promise = inner_products(directions, pivots.value)
-        promise[np.arange(len(home)), home] = np.inf
-        yield batch.append_column("pivots", to_lists(_highest(promise, probes)))
+    pivots = pivots.astype(float)
+    weighted = pivots @ (pivots.T @ pivots)
+    home = np.argmax(directions @ weighted.T - (weighted * pivots).sum(axis=1) / 2, axis=1)
+    promise = directions @ pivots.T
+    promise[np.arange(len(home)), home] = np.inf
+    return _highest(promise, probes)
+
+
+def _probes_needed(
+    series: DataFrame,
+    pivots: Broadcast,
+    trial: Broadcast,
+    count: int,
+    recall: float,
+    tolerance: float,
+) -> int:
+    """How many pivots the ``trial`` funds must search for a ``recall`` of close enough peers."""
+
+    def best_of_market(merit: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Per trial fund, the highest merits of other funds; only those leave the executors."""
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            codes, funds = trial.value["amfi_code"].to_numpy(), _directions(trial.value["returns"])
+            for batch in batches:
+                merits = merit(funds, _directions(batch["returns"]))
+                merits[codes[:, None] == batch["amfi_code"].to_numpy()] = -np.inf
+                best = np.take_along_axis(merits, _highest(merits, places), axis=1)
+                yield pa.record_batch(
+                    {"fund": np.indices(best.shape)[0].ravel(), "merit": best.ravel()}
+                )
+
+        merits = series.mapInArrow(judge, "fund bigint, merit double")
+        best = top_per_group(merits, ["fund"], [F.desc("merit")], places).toArrow()
+        return best.sort_by("fund")["merit"].to_numpy().reshape(-1, places)
+
+    def earliness(funds: np.ndarray, peers: np.ndarray) -> np.ndarray:
+        """Minus the probes it takes to reach each close enough peer."""
+        turn_of_pivot = np.argsort(_search_order(funds, pivots.value, len(pivots.value)), axis=1)
+        turns = turn_of_pivot[:, _search_order(peers, pivots.value, 1)[:, 0]]
+        return np.where(funds @ peers.T >= close_enough, -1.0 - turns, -np.inf)
+
+    places = min(count, len(trial.value) - 1)
+    if places < 1:
+        return 0
+    close_enough = best_of_market(inner_products).min(axis=1, keepdims=True) - tolerance - 1e-12
+    return int(np.quantile(-best_of_market(earliness), recall, method="higher"))
 
 
 def _closest_in_tile(funds: pa.Table, peers: pa.Table, count: int) -> pa.Table:
@@ -122,7 +177,8 @@ def _closest_in_tile(funds: pa.Table, peers: pa.Table, count: int) -> pa.Table:
 
 def _directions(returns: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Series centred and scaled to length 1, so that their inner products are correlations."""
-    deviations = centred(to_matrix(returns))
+    series = np.minimum(to_matrix(returns), np.finfo(float).max)
+    deviations = centred(series / np.abs(series).max(axis=1, keepdims=True, initial=1.0))
     return deviations / np.linalg.norm(deviations, axis=1, keepdims=True)
 
 

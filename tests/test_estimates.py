@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -80,6 +81,15 @@ def test_correlated_funds_when_a_third_are_copies(frame, funds):
     assert_close_peers(peers, pd.DataFrame(returns[:, 1:].T))
 
 
+def test_correlated_funds_keep_their_recall_where_funds_have_nothing_in_common(spark):
+    returns = pd.DataFrame(np.random.default_rng(2).normal(0, 0.01, (60, 1600)))
+    daily = returns.melt(var_name="amfi_code", value_name="daily_return", ignore_index=False)
+    daily = spark.createDataFrame(pa.Table.from_pandas(daily.reset_index())).selectExpr(
+        "*", "date_from_unix_date(index) AS date", "date_from_unix_date(59) AS last_date"
+    )
+    assert_close_peers(similarity.correlated_funds(daily, days=60).toArrow(), returns)
+
+
 def labelled(data_dir, statement, attribute):
     """A statement's rows with one attribute of their fund."""
     rows = run_statement(statement, data_dir).to_pandas(date_as_object=False)
