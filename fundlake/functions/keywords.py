@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 import re
+import signal
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,11 +23,23 @@ ANY_NAME = ""
 # The letters outside ASCII that match an ASCII letter when case is ignored, and those letters.
 _LOOKALIKES = ("İıſ\N{KELVIN SIGN}", "iisk")
 
-# Flags, lookarounds, classes, counted repeats and long escapes: no trigram is promised near them.
-_INTRICATE = re.compile(r"\(\?|\[|\{|\\[0-9xuUN]")
+# Verbose patterns and comments change what the other characters mean; no trigram is promised there.
+_INTRICATE = re.compile(r"\(\?(#|[-a-zA-Z]*x)")
+_ESCAPE_OR_CLASS = re.compile(
+    r"\\(?:x..|u.{4}|U.{8}|N\{.*?\}|\d+|.)|\[\^?+\]?+(?:\\.|[^\]])*\]", re.DOTALL
+)
+_COUNTED_REPEAT = re.compile(r"\{\d*,?\d*\}")
 _INNERMOST_GROUP = re.compile(r"\([^()]*\)")
 _TRIGRAM = r"(?=([ -~]{3}))"
 
+# Arrow's linear-time matcher agrees with ``re`` on printable ASCII names, for the patterns that it
+# accepts at all, unless they have any of these.
+_READ_DIFFERENTLY = re.compile(r"[^ -~]|\{[,0]|,0\d|\[:")
+_PLAIN_NAME = r"\A[ -~]+\z"
+
+# Processor time that one keyword may spend backtracking over one set of names.
+BACKTRACKING_SECONDS = 1.0
+
 
 def compile_keyword(keyword: str) -> re.Pattern | None:
     """The keyword as a pattern that ignores case, or ``None`` if it is malformed."""
@@ -31,6 +49,29 @@ def compile_keyword(keyword: str) -> re.Pattern | None:
         return None
 
 
+def match_names(keyword: str, names: pa.Array) -> tuple[np.ndarray, bool]:
+    """Which names a well-formed keyword matches, and whether all of them could be tried.
+
+    Most are matched at once in linear time. For the others a pattern can take exponential time, so
+    it gets ``BACKTRACKING_SECONDS``, shortest names first; those left over count as no match.
+    """
+    matches, untried = np.zeros(len(names), bool), np.ones(len(names), bool)
+    if not _READ_DIFFERENTLY.search(keyword):
+        with suppress(pa.ArrowInvalid):
+            matches = np.array(pc.match_substring_regex(names, keyword, ignore_case=True))
+            untried = ~np.asarray(pc.match_substring_regex(names, _PLAIN_NAME))
+            matches[untried] = False
+    search = compile_keyword(keyword).search
+    remaining = zip(names.filter(untried).to_pylist(), np.flatnonzero(untried))
+    try:
+        with _time_limit(BACKTRACKING_SECONDS):
+            for name, row in sorted(remaining, key=lambda entry: len(entry[0])):
+                matches[row] = bool(search(name))
+    except TimeoutError:
+        return matches, False
+    return matches, True
+
+
 def required_trigrams(keyword: str) -> list[list[str]]:
     """For each alternative of a keyword, trigrams that every name matching it must contain.
 
@@ -41,8 +82,8 @@ def required_trigrams(keyword: str) -> list[list[str]]:
     if _INTRICATE.search(keyword):
         return [[ANY_NAME]]
     # Whatever is not a certain literal character becomes a dot.
-    text = re.sub(r"(?s)\\.", ".", keyword)
-    if _INNERMOST_GROUP.fullmatch(text):
+    text = _COUNTED_REPEAT.sub("*", _ESCAPE_OR_CLASS.sub(".", keyword)).replace("(?:", "(")
+    if _INNERMOST_GROUP.fullmatch(text) and not text.startswith("(?"):
         text = text[1:-1]
     while "(" in text:
         text = _INNERMOST_GROUP.sub(".", text)
@@ -59,3 +100,19 @@ def name_trigrams(name: Column) -> Column:
 def _literal_trigrams(alternative: str) -> list[str]:
     runs = re.split(r"[.+^$]", alternative)
     return sorted({trigram.lower() for run in runs for trigram in re.findall(_TRIGRAM, run)})
+
+
+@contextmanager
+def _time_limit(seconds: float) -> Iterator[None]:
+    """Raise ``TimeoutError`` even from inside a match after this much processor time."""
+
+    def expire(*_: object) -> None:
+        raise TimeoutError
+
+    previous = signal.signal(signal.SIGVTALRM, expire)
+    signal.setitimer(signal.ITIMER_VIRTUAL, seconds)
+    try:
+        yield
+    finally:
+        signal.setitimer(signal.ITIMER_VIRTUAL, 0)
+        signal.signal(signal.SIGVTALRM, previous)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from itertools import islice
+import logging
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions.keywords import compile_keyword, name_trigrams, required_trigrams
+from fundlake.functions.keywords import match_names, name_trigrams, required_trigrams
 from fundlake.operators.cleaning import first_listing
 from fundlake.operators.dimensions import attribute
 from fundlake.operators.frames import first_per_key, lookup, top_per_group
 from fundlake.operators.tiles import compare_in_tiles
-from fundlake.runtime import checkpoint, ship_to_executors
+from fundlake.runtime import checkpoint, checkpoint_counting, ship_to_executors
 
 ship_to_executors(__name__)
 
+log = logging.getLogger(__name__)
+
 UNIVERSE_SIZE = 5
 
 
@@ -59,6 +62,8 @@ def first_matches(
     Keywords are not tried on every name. Each alternative of a keyword is filed under the rarest
     trigram that a match must contain, and only meets the names that contain it. That is exact,
     since one without a certain trigram is filed under an entry that holds all names.
+
+    A keyword that runs out of time keeps the matches that it has and is named in a warning.
     """
     postings = candidates.withColumn("trigram", F.explode(name_trigrams(F.col("fund_name"))))
     names_per_trigram = postings.groupBy("trigram").agg(F.count("*").alias("right_rows"))
@@ -85,7 +90,13 @@ def first_matches(
         lambda left, right: _match_tile(left, right, count),
         "amfi_code bigint, fund_name string, place bigint, keyword string",
     )
-    return top_per_group(matches.distinct(), ["keyword"], ["place"], count).drop("position")
+    cut_short = F.col("place").isNull()
+    matches, slow_tiles = checkpoint_counting(matches, cut_short)
+    if slow_tiles:
+        slow = [row.keyword for row in matches.where(cut_short).distinct().take(10)]
+        log.warning("Some keywords were too slow to try on every name, among them %s", slow)
+    found = matches.where(~cut_short).distinct()
+    return top_per_group(found, ["keyword"], ["place"], count).drop("position")
 
 
 def _candidates(master: DataFrame) -> DataFrame:
@@ -106,12 +117,13 @@ def _required_trigrams(keywords: pa.Array) -> pa.Array:
 
 
 def _match_tile(keywords: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+    """Each keyword's first matches, and a row without a fund if it ran out of time."""
     candidates = candidates.select(["amfi_code", "fund_name", "place"]).sort_by("place")
-    names = candidates["fund_name"].to_pylist()
+    names = candidates["fund_name"].combine_chunks()
     matched_rows, matched_by = [], []
     for keyword in keywords["keyword"].to_pylist():
-        search = compile_keyword(keyword).search
-        rows = list(islice((row for row, name in enumerate(names) if search(name)), count))
+        matches, finished = match_names(keyword, names)
+        rows = np.flatnonzero(matches)[:count].tolist() + ([] if finished else [None])
         matched_rows += rows
         matched_by += [keyword] * len(rows)
     matches = candidates.take(pa.array(matched_rows, pa.int64()))

@@ -2,27 +2,45 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundlake.functions.keywords import ANY_NAME, compile_keyword, required_trigrams
+from fundlake.functions.keywords import ANY_NAME, compile_keyword, match_names, required_trigrams
 from fundlake.operators.selection import first_matches
 from tests.comparing import tuples
 
 PIECES = [*"ab |()?*+.^$", "aba", "Bab", "abb"]
-PIECES += [r"\b", r"\)", r"\\", r"\x61", "[ab]", "{0,2}", "(?:"]
+PIECES += [
+    r"\b",
+    r"\)",
+    r"\\",
+    r"\x61",
+    "[ab]",
+    "{0,2}",
+    "(?:",
+    "(?!",
+    "(?i)",
+    "[^])]",
+    "[|(]",
+    "{,1}",
+    "{",
+]
 
 
 @pytest.mark.filterwarnings("ignore::FutureWarning")
 @settings(max_examples=3000, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(PIECES), max_size=7), st.lists(st.text("abAB )"), max_size=8))
+@given(st.lists(st.sampled_from(PIECES), max_size=7), st.lists(st.text("abAB )\né"), max_size=8))
 def test_a_match_contains_all_trigrams_of_some_alternative(pieces, names):
     keyword = "".join(pieces)
     pattern, alternatives = compile_keyword(keyword), required_trigrams(keyword)
     assert bool(alternatives) == bool(pattern)
     for name in filter(pattern.search, names) if pattern else []:
         assert any(all(gram in name.lower() for gram in grams) for grams in alternatives)
+    if pattern:
+        matches, _ = match_names(keyword, pa.array(names, pa.string()))
+        assert list(matches) == [bool(pattern.search(name)) for name in names]
 
 
 @pytest.mark.parametrize(
@@ -31,7 +49,10 @@ def test_a_match_contains_all_trigrams_of_some_alternative(pieces, names):
         ("Bond", [["bon", "ond"]]),
         ("(gilt|mid ?cap)", [["gil", "ilt"], ["cap", "mid"]]),
         (r"^tax.*out\)$", [["out", "tax"]]),
-        ("ab|[xy]z+", [[ANY_NAME]]),
+        ("ab|[xy]z+", [[ANY_NAME], [ANY_NAME]]),
+        ("large[- ]cap", [["arg", "cap", "lar", "rge"]]),
+        ("(?:large|mid) cap", [[" ca", "cap"]]),
+        ("(?!bond)", [[ANY_NAME]]),
         ("cap (", []),
     ],
 )
@@ -59,3 +80,20 @@ def test_sharded_search_equals_trying_every_name(frame):
         shard_size=2,
     )
     assert tuples(matches.select("keyword", "place")) == expected
+
+
+def test_an_explosive_keyword_ends_promptly_and_holds_up_no_other(frame, caplog):
+    names, explosive = ["word " * 400, "wörd " * 400, "Bond!", "Bönd!"], r"(\w+ ?)+!"
+    assert match_names(explosive, pa.array(names[:1]))[1]
+    matches = first_matches(
+        frame([(explosive,), ("wörd",)], "keyword string"),
+        frame(
+            [(n, name, n) for n, name in enumerate(names)],
+            "amfi_code long, fund_name string, place long",
+        ),
+        count=5,
+    )
+    assert tuples(matches.select("keyword", "place")) == [
+        (explosive, 2), (explosive, 3), ("wörd", 1)
+    ]
+    assert "too slow" in caplog.text
