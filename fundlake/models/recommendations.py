@@ -20,6 +20,9 @@ from fundlake.runtime import checkpoint
 # General popularity counts as this many links, shared among all funds by their buyers.
 PRIOR_LINKS = 20
 
+# Everyone reads the top of the popularity list, so it is kept in this many copies.
+_POPULAR_COPIES = 64
+
 
 def recommend_from_purchases(
     transactions: DataFrame, funds: DataFrame, cutoff: dt.date, count: int = 3
@@ -32,7 +35,7 @@ def recommend_from_purchases(
     """
     holdings = checkpoint(_first_purchases(transactions, funds, cutoff))
     prior = F.count("*") * (PRIOR_LINKS / max(holdings.count(), 1))
-    popularity = holdings.groupBy("amfi_code").agg(prior.alias("prior"))
+    popularity = checkpoint(holdings.groupBy("amfi_code").agg(prior.alias("prior")))
     investors = (
         lookup(holdings, popularity, "amfi_code")
         .groupBy("investor_id")
@@ -41,19 +44,24 @@ def recommend_from_purchases(
             (F.count("*") + count).alias("depth"),
         )
     )
-    # A list is named by the funds it starts from: one for related funds, none for popular ones.
-    related = lookup(_links(holdings), popularity, "amfi_code")
-    lists = union_all(
-        [
-            related.selectExpr("array(origin) AS list", "amfi_code", "links + prior AS score"),
-            popularity.selectExpr("array() AS list", "amfi_code", "prior AS score"),
-        ]
+    related = lookup(_links(holdings), popularity, "amfi_code").selectExpr(
+        "origin AS rarest", "amfi_code", "links + prior AS score"
+    )
+    related = with_positions(checkpoint(related), "place", -F.col("score"), "amfi_code", ["rarest"])
+    popular = with_positions(
+        popularity.toDF("amfi_code", "score"), "place", -F.col("score"), "amfi_code", []
+    )
+    popular = popular.withColumn("copy", F.expr(f"explode(sequence(0, {_POPULAR_COPIES - 1}))"))
+    readers = investors.selectExpr(
+        "*",
+        f"pmod(hash(investor_id), {_POPULAR_COPIES}) AS copy",
+        "explode(sequence(1, depth)) AS place",
+    )
+    read = (
+        lookup(readers, related, ["rarest", "place"]), lookup(readers, popular, ["copy", "place"])
     )
-    entries = with_positions(checkpoint(lists), "place", -F.col("score"), "amfi_code", ["list"])
     offers = (
-        investors.withColumn("list", F.explode(F.array(F.array("rarest"), F.array())))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
-        .join(entries, ["list", "place"])
+        union_all(rows.select("investor_id", "amfi_code", "score") for rows in read)
         .groupBy("investor_id", "amfi_code")
         .agg(F.max("score").alias("score"))
         .join(holdings, ["investor_id", "amfi_code"], "left_anti")

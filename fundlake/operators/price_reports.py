@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.statistics import tie_rounded
 from fundlake.operators.dimensions import with_fund, with_fund_label
 from fundlake.operators.panel import daily_returns, timeline
 
+# A price is compared with the median of itself and this many prices on either side.
+_MEDIAN_REACH = 5
+
 
 def monthly_average_nav(daily_prices: DataFrame, funds: DataFrame) -> DataFrame:
     """Each listed fund's mean price per month, over all calendar days."""
@@ -42,30 +45,35 @@ def top_volatile_funds(
 def price_anomalies(prices: DataFrame, jump: float = 1.5, gap_days: int = 30) -> DataFrame:
     """Published prices that deserve a look before the fund's figures are trusted.
 
-    A price that is over ``jump`` times higher or lower than the last is a ``spike`` if the next
-    one comes back, as with a slipped decimal point, and else a ``shift``, as with a unit split.
-    One that follows more than ``gap_days`` without a price is a ``gap``.
+    A ``spike``, as from a slipped decimal point, is over ``jump`` times higher, or lower, than
+    both its neighbours and than the median of the prices around it. Any other price that far from
+    the last one that was no spike is a ``shift``, as from a unit split, or ``unconfirmed`` while
+    no later price tells which. One that follows more than ``gap_days`` without a price is a
+    ``gap``.
     """
-
-    def far(one: Column, other: Column) -> Column:
-        return (one > other * jump) | (other > one * jump)
-
-    nav = F.col("nav")
-    before_last, last, following = (F.lag(nav, steps).over(timeline()) for steps in (2, 1, -1))
-    ends_a_spike = far(last, before_last) & ~far(nav, before_last)
-    jumped = far(nav, last) & ~ends_a_spike.eqNullSafe(True)
-    days = F.datediff("date", F.lag("date").over(timeline()))
+    nav, fund, reach = F.col("nav"), timeline(), _MEDIAN_REACH
+    around = F.array(*(F.lead(nav, steps).over(fund) for steps in range(-reach, reach + 1)))
+    previous, following = F.col("around")[reach - 1], F.col("around")[reach + 1]
+    ordered = F.sort_array(F.array_compact("around"))
+    usual = ordered[F.shiftright(F.size(ordered) - 1, 1)]
+    high = (nav > previous * jump) & (nav > following * jump) & (nav > usual * jump)
+    low = (nav * jump < previous) & (nav * jump < following) & (nav * jump < usual)
+    spike = F.col("spike")
+    level = F.last(F.when(~spike, nav), True).over(fund.rowsBetween(Window.unboundedPreceding, -1))
+    jumped = (nav > level * jump) | (level > nav * jump)
+    days = F.datediff("date", F.lag("date").over(fund))
     anomaly = (
-        F.when(jumped & ~far(following, last), "spike")
-        .when(jumped, "shift")
+        F.when(spike, "spike")
+        .when(jumped, F.when(following.isNull(), "unconfirmed").otherwise("shift"))
         .when(days > gap_days, "gap")
     )
-    return prices.select(
+    marked = prices.withColumn("around", around).withColumn("spike", (high | low).eqNullSafe(True))
+    return marked.select(
         "amfi_code",
         "date",
         anomaly.alias("anomaly"),
         "nav",
-        last.alias("previous_nav"),
+        previous.alias("previous_nav"),
         days.alias("days_since_previous"),
     ).where("anomaly IS NOT NULL")
 

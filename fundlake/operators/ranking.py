@@ -17,23 +17,39 @@ from fundlake.settings import TIE_DECIMALS
 
 # Bands per factor of e. Each spans about 0.4% of its values, and all doubles fit in 400,000.
 _BANDS_PER_E_FOLD = 256
+# Tied rows are numbered in ranges of their tie-break, each of at most 2 ** 16 rows.
+_TIE_RANGE_BITS = 16
 
 
-def with_average_ranks(
+def with_average_rank(
+    rows: DataFrame, name: str, value: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the rank of ``value``, ascending from 1; negate it to descend.
+
+    Tied values share the mean of their positions, and a null value has a null rank. The non-null
+    ``within`` columns split rows into groups ranked apart. ``rows`` is read several times and
+    should be cheap to read, such as a checkpoint.
+    """
+    valued = rows.withColumn("ranked_value", tie_rounded(value))
+    ranks = _ties(valued.dropna(subset="ranked_value"), within, ["ranked_value"]).selectExpr(
+        *within, "ranked_value", f"before + (tied + 1) / 2 AS {name}"
+    )
+    return valued.join(ranks, [*within, "ranked_value"], "left").select(*rows.columns, name)
+
+
+def average_ranks(
     rows: DataFrame, key: str, ranks: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add one rank column per entry of ``ranks``, ascending from 1; negate a value to descend.
+    """Only ``within``, ``key`` and one :func:`with_average_rank` per entry of ``ranks``.
 
-    Tied values share the mean of their positions, and a null value has a null rank. ``key``
-    identifies a row, and the non-null ``within`` columns split rows into groups ranked apart.
-    ``rows`` is read several times and should be cheap to read, such as a checkpoint.
+    ``key`` identifies a row within its group.
     """
-    scope = [*within, "measure"]
-    measures = F.posexplode(F.array(*map(tie_rounded, ranks.values())))
-    values = rows.select(key, *within, measures.alias("measure", "value")).dropna(subset="value")
-    by_key = (
-        values.join(_rank_of_each_value(values, scope), [*scope, "value"])
-        .groupBy(key)
+    values = rows.select(
+        *within, key, F.posexplode(F.array(*ranks.values())).alias("measure", "value")
+    )
+    return (
+        with_average_rank(values, "rank", F.col("value"), [*within, "measure"])
+        .groupBy(*within, key)
         .agg(
             *(
                 F.max(F.when(F.col("measure") == measure, F.col("rank"))).alias(name)
@@ -41,44 +57,36 @@ def with_average_ranks(
             )
         )
     )
-    return rows.join(by_key, key, "left")
 
 
 def with_positions(
     rows: DataFrame, name: str, value: Column, tie_break: str, within: Sequence[str]
 ) -> DataFrame:
-    """Number each group's rows from 1 by ascending non-null ``value``, then ``tie_break``."""
-    banded = rows.withColumn("band", _band(value))
-    within_band = Window.partitionBy(*within, "band").orderBy(value, tie_break)
+    """Number each group's rows from 1 by ascending non-null ``value``, then a unique integer."""
+    order = {"ranked_value": value, "tie_range": F.shiftright(tie_break, _TIE_RANGE_BITS)}
+    valued, run = rows.withColumns(order), [*within, *order]
     return (
-        banded.withColumn(name, F.row_number().over(within_band))
-        .join(_band_offsets(banded, within, F.count("*")), [*within, "band"])
-        .select(*rows.columns, (F.col("offset") + F.col(name)).alias(name))
+        valued.withColumn(name, F.row_number().over(Window.partitionBy(*run).orderBy(tie_break)))
+        .join(_ties(valued, within, list(order)), run)
+        .select(*rows.columns, (F.col("before") + F.col(name)).alias(name))
     )
 
 
-def _rank_of_each_value(values: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Count ties first, so that a value shared by most rows is no larger than any other."""
-    ties = (
-        values.groupBy(*scope, "value")
-        .agg(F.count("*").alias("tied"))
-        .withColumn("band", _band(F.col("value")))
-    )
-    within_band = Window.partitionBy(*scope, "band").orderBy("value")
-    return (
-        ties.withColumn("last_in_band", F.sum("tied").over(within_band))
-        .join(_band_offsets(ties, scope, F.sum("tied")), [*scope, "band"])
-        .selectExpr(*scope, "value", "offset + last_in_band - (tied - 1) / 2 AS rank")
-    )
+def _ties(rows: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per distinct value of ``order``: how many rows are ``tied`` on it and ``before`` it.
 
-
-def _band_offsets(banded: DataFrame, scope: Sequence[str], size: Column) -> DataFrame:
-    """For each band, the number of rows in all lower bands of its scope."""
-    over_bands = Window.partitionBy(*scope).orderBy("band")
+    Ties are counted first, so that a value shared by most rows is no larger than any other.
+    """
+    ties = rows.groupBy(*scope, *order).agg(F.count("*").alias("tied")).withColumn(
+        "band", _band(F.col(order[0]))
+    )
+    bands = ties.groupBy(*scope, "band").agg(F.sum("tied").alias("size"))
+    lower_bands = F.sum("size").over(Window.partitionBy(*scope).orderBy("band")) - F.col("size")
+    up_to_here = F.sum("tied").over(Window.partitionBy(*scope, "band").orderBy(*order))
     return (
-        banded.groupBy(*scope, "band")
-        .agg(size.alias("size"))
-        .select(*scope, "band", (F.sum("size").over(over_bands) - F.col("size")).alias("offset"))
+        ties.withColumn("up_to_here", up_to_here)
+        .join(bands.select(*scope, "band", lower_bands.alias("lower_bands")), [*scope, "band"])
+        .selectExpr(*scope, *order, "tied", "lower_bands + up_to_here - tied AS before")
     )
 
 

@@ -11,7 +11,7 @@ from fundlake.functions.statistics import tie_rounded
 from fundlake.operators import benchmarks, performance, regression, risk
 from fundlake.operators.dimensions import ATTRIBUTE_SOURCES, with_fund
 from fundlake.operators.frames import lookup
-from fundlake.operators.ranking import with_average_ranks
+from fundlake.operators.ranking import average_ranks, with_average_rank
 from fundlake.runtime import checkpoint
 from fundlake.settings import (
     DEFAULT_CONVENTIONS,
@@ -37,6 +37,7 @@ METRIC_COLUMNS = (
     "max_drawdown_end_date",
     "expense_ratio",
 )
+RANKED_FIGURES = ("cagr_3y", "sharpe_ratio", "alpha", "expense_ratio", "max_drawdown")
 SCORE_COLUMNS = (
     "return_3y_rank",
     "sharpe_rank",
@@ -91,7 +92,8 @@ def with_scores(
     that is last in all. A fund that lacks a figure has no score but still counts as a peer; a
     fund without peers scores 100. ``more_ranks`` are computed alongside and carry no weight.
 
-    Ranking reads its input several times, so ``figures`` is computed here, into a checkpoint.
+    Ranking reads its input several times, so ``figures`` is computed here, into a checkpoint. Only
+    the code and the ranked figures are shuffled, and the other columns are attached at the end.
     """
     criteria = {
         "return_3y_rank": (-F.col("cagr_3y"), weights.return_3y),
@@ -106,13 +108,13 @@ def with_scores(
     score = F.when(peers == 1, 100.0).otherwise(F.try_divide(100 * (peers - rank_sum), peers - 1))
 
     figures = checkpoint(figures)
-    scored = checkpoint(
-        with_average_ranks(figures, "amfi_code", ranks, within)
+    scores = checkpoint(
+        average_ranks(figures, "amfi_code", ranks, within)
         .transform(_with_peer_count, figures, within)
         .withColumns({"weighted_rank_sum": rank_sum, "composite_score": score})
     )
-    overall = {"composite_rank": -F.col("composite_score")}
-    return with_average_ranks(scored, "amfi_code", overall, within)
+    scores = with_average_rank(scores, "composite_rank", -F.col("composite_score"), within)
+    return figures.join(scores, ["amfi_code", *within])
 
 
 def best_first() -> list[Column]:

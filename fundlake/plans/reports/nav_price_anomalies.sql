@@ -1,28 +1,29 @@
 WITH neighbours AS (
     SELECT *,
-           lag(nav, 2) OVER fund AS earlier_nav,
            lag(nav) OVER fund AS previous_nav,
-           (date - lag(date) OVER fund)::INT AS days_since_previous
+           lead(nav) OVER fund AS next_nav,
+           (date - lag(date) OVER fund)::INT AS days_since_previous,
+           quantile_disc(nav, 0.5) OVER (fund ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS usual
     FROM clean_nav_prices
     WINDOW fund AS (PARTITION BY amfi_code ORDER BY date)
 ),
-moves AS (
+spikes AS (
     SELECT *,
-           nav > previous_nav * 1.5 OR previous_nav > nav * 1.5 AS jumped,
-           nav <= earlier_nav * 1.5 AND earlier_nav <= nav * 1.5 AS came_back
+           previous_nav IS NOT NULL AND next_nav IS NOT NULL AND (
+               nav > 1.5 * greatest(previous_nav, next_nav, usual)
+               OR nav * 1.5 < least(previous_nav, next_nav, usual)
+           ) AS spike
     FROM neighbours
 ),
-fresh AS (
-    SELECT *,
-           jumped AND (came_back AND lag(jumped) OVER fund) IS NOT TRUE AS new_jump,
-           lead(came_back) OVER fund AS undone
-    FROM moves
-    WINDOW fund AS (PARTITION BY amfi_code ORDER BY date)
+levels AS (
+    SELECT *, lag(if(spike, NULL, nav) IGNORE NULLS) OVER (PARTITION BY amfi_code ORDER BY date) AS level
+    FROM spikes
 )
 SELECT amfi_code, date,
-       CASE WHEN new_jump THEN if(undone, 'spike', 'shift')
+       CASE WHEN spike THEN 'spike'
+            WHEN nav > level * 1.5 OR level > nav * 1.5 THEN if(next_nav IS NULL, 'unconfirmed', 'shift')
             WHEN days_since_previous > 30 THEN 'gap'
        END AS anomaly,
        nav, previous_nav, days_since_previous
-FROM fresh
+FROM levels
 WHERE anomaly IS NOT NULL

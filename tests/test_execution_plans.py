@@ -6,7 +6,8 @@ import re
 import pytest
 
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import cleaning, comparison, dimensions, flows, positions
+from fundlake.models import recommendations
+from fundlake.operators import cleaning, comparison, dimensions, flows, positions, universes
 from fundlake.plans.registry import all_queries
 
 # Queries that are a single lazy plan, so that all of their work can be inspected.
@@ -91,6 +92,19 @@ def test_comparison_reads_only_the_chosen_funds(spark, market_dir, plan_of):
     assert "In(amfi_code, [3,5])" in plan_of(compared, "formatted")
 
 
+def test_trends_choose_their_funds_before_the_first_shuffle(plan_of, query):
+    below_shuffles = plan_of(query("nav_trends")).partition(
+        "FileScan parquet [line_no,amfi_code,date"
+    )[0]
+    assert "LeftSemi" in below_shuffles.rpartition("Exchange")[2]
+
+
+def test_opening_an_input_makes_the_settings_that_plans_rely_on(spark, market_dir):
+    session = spark.newSession()
+    Inputs(session, market_dir)
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_text_is_parsed_once(plan_of, query):
     assert plan_of(query("clean_nav_prices")).count("regexp_extract(") == 2
     assert plan_of(query("flatten_nav_payloads"), "formatted").count('concat({"body":') == 1
@@ -139,3 +153,23 @@ def test_hot_fund_and_hot_day_are_split_when_transactions_are_priced(plan_of, sk
 
 def test_copies_of_one_price_are_split_when_they_are_audited(plan_of, skewed):
     assert split_joins(plan_of, cleaning.rejected_prices(skewed)) == 1
+
+
+def test_a_fund_in_every_universe_is_split_and_no_shuffle_follows_another(plan_of, skewed):
+    members = skewed.selectExpr("line_no DIV 3 AS universe_id", "amfi_code")
+    days = "explode(sequence(date'2025-01-01', date'2025-01-03')) AS date"
+    returns = universes.member_returns(
+        members, skewed.sparkSession.range(1000).selectExpr("id AS amfi_code", days, "1d AS nav")
+    )
+    assert not re.search(r"Exchange.*\n\W*Exchange", plan_of(returns))
+    assert split_joins(plan_of, returns) >= 2
+
+
+def test_a_list_that_many_investors_read_is_split(plan_of, skewed):
+    transactions = cleaning.clean_transactions(skewed)
+    linked = transactions.where("investor_id IN ('1', '3')").replace({"1": "both", "3": "both"})
+    funds = skewed.sparkSession.range(1000).toDF("amfi_code")
+    offers = recommendations.recommend_from_purchases(
+        transactions.union(linked), funds, dt.date.max
+    )
+    assert split_joins(plan_of, offers) >= 1

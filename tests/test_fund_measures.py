@@ -90,6 +90,21 @@ def test_anomalies_tell_spikes_from_splits_and_gaps(frame):
     ]
 
 
+def test_a_second_spike_is_found_and_a_last_jump_is_unconfirmed(frame):
+    series = {1: [10, 10, 100, 10, 100, 10, 10], 2: [10, 10, 100]}
+    rows = [
+        (code, january(day), float(nav))
+        for code in series
+        for day, nav in enumerate(series[code], 1)
+    ]
+    anomalies = price_reports.price_anomalies(frame(rows, PRICES))
+    assert tuples(anomalies, "amfi_code", "date", "anomaly") == [
+        (1, january(3), "spike"),
+        (1, january(5), "spike"),
+        (2, january(3), "unconfirmed"),
+    ]
+
+
 def test_shape_is_bias_corrected(returns_of):
     shape = performance.return_distribution(returns_of([1.0, 2.0, 4.0, 8.0, 20.0]))
     assert tuples(shape, "median_return", "skewness", "excess_kurtosis") == [

@@ -25,15 +25,17 @@ def awkward_values(count):
 
 def test_ties_share_their_mean_position_and_nulls_have_none(frame):
     rows = frame(list(enumerate([3.0, 3 + 1e-13, 1.0, None, 5.0])), "id long, value double")
-    ranked = ranking.with_average_ranks(rows, "id", {"up": F.col("value"), "down": -F.col("value")})
+    ranked = ranking.average_ranks(rows, "id", {"up": F.col("value"), "down": -F.col("value")})
     assert tuples(ranked, "up", "down") == [(2.5, 2.5), (2.5, 2.5), (1, 4), (None, None), (4, 1)]
 
 
 def test_banded_ranks_and_positions_equal_a_plain_sort(frame):
-    table = pd.DataFrame({"id": range(600), "team": [*"aab"] * 200, "x": awkward_values(600)})
+    table = pd.DataFrame(
+        {"id": range(-300_000, 300_000, 1000), "team": [*"aab"] * 200, "x": awkward_values(600)}
+    )
     rows = frame(list(table.itertuples(index=False)), "id long, team string, x double")
     by_team = table.groupby("team").x
-    ranked = ranking.with_average_ranks(rows, "id", {"rank": F.col("x")}, ["team"])
+    ranked = ranking.with_average_rank(rows, "rank", F.col("x"), ["team"])
     assert values(ranked, "rank") == by_team.rank().tolist()
     numbered = ranking.with_positions(rows, "place", F.col("x"), "id", ["team"])
     assert values(numbered, "place") == by_team.rank(method="first").tolist()
