@@ -45,7 +45,9 @@ def apply_to_texts(
     """A column with one value per text, from a function that turns slices of texts into values."""
 
     def sliced(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from function(texts[part] for texts in arrays for part in slices_of(texts, SLICE_BYTES))
+        yield from function(
+            texts[part] for texts in arrays for part in slices_of(texts, SLICE_BYTES)
+        )
 
     return F.arrow_udf(sliced, returns)(plain_text(text))
 

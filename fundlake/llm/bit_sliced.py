@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.corpus import checkpoint_counting
 from fundlake.operators.frames import top_per_group
-from fundlake.runtime import ship_to_executors, spread
+from fundlake.runtime import checkpoint_counting, ship_to_executors, spread
 
 ship_to_executors(__name__)
 
@@ -69,7 +68,9 @@ def top_matches(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, asked = checkpoint_counting(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    queries, asked = checkpoint_counting(
+        queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    )
     blocks = max(1, math.ceil(asked / block_queries))
     lanes = 4 * index.sparkSession.sparkContext.defaultParallelism
     query_blocks = (
@@ -135,9 +136,13 @@ def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             sums = _weighted_sums(addends, weights)
             query, row = _highest(sums, _to_bitmaps(ids != query_ids[:, None]), k)
             # The sums count from each attribute's floor, or down from its ceiling.
-            origin = (weights * np.where(weights < 0, floors + (1 << depth) - 1, floors)).sum(axis=1)
+            origin = (
+                (weights * np.where(weights < 0, floors + (1 << depth) - 1, floors)).sum(axis=1)
+            )
             score = _read_values(sums, query, row) + origin[query]
-            yield pa.record_batch({"query_id": query_ids[query], "vec_id": ids[row], "score": score})
+            yield pa.record_batch(
+                {"query_id": query_ids[query], "vec_id": ids[row], "score": score}
+            )
 
 
 def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:

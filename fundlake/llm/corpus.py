@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.batches import plain_text
-from fundlake.runtime import checkpoint, tune_session
+from fundlake.runtime import tune_session
 from fundlake.sources import files
 
-# Tables of a few fixed-width columns are broadcast up to this many rows, some tens of megabytes.
-BROADCAST_ROWS = 500_000
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -26,7 +23,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and a never-null ``text``, so that no other column can clash with a result."""
+    """Only ``doc_id`` and a never-null ``text``, so that no other column can clash."""
     return docs.select(F.col("doc_id").cast("long"), plain_text("text").alias("text"))
 
 
@@ -38,22 +35,3 @@ def in_fold(fold: int, folds: int) -> Column:
 def lottery(text: Column | str) -> Column:
     """A number in [0, 1) that depends on the text alone, for samples that survive a retry."""
     return F.shiftrightunsigned(F.xxhash64(text), 11) / float(1 << 53)
-
-
-def checkpoint_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows``, counting on the way all of them or those that meet a condition."""
-    seen = Observation()
-    counted = F.count_if(F.lit(True) if condition is None else condition).alias("rows")
-    stored = checkpoint(rows.observe(seen, counted))
-    return stored, seen.get["rows"]
-
-
-def join_narrow(rows: DataFrame, narrow: DataFrame, on: str | list[str], how: str) -> DataFrame:
-    """Join bulky rows to a table of a few fixed-width columns, leaving them in place if it is small.
-
-    Left alone, Spark starts to shuffle the bulky side before it knows the size of the other. So
-    the narrow table is counted first. Beyond ``BROADCAST_ROWS`` both sides are shuffled, and
-    adaptive execution splits hot keys.
-    """
-    narrow, size = checkpoint_counting(narrow)
-    return rows.join(narrow.hint("broadcast" if size <= BROADCAST_ROWS else "merge"), on, how)

@@ -42,7 +42,7 @@ class Rule(NamedTuple):
 
 
 class _Level(NamedTuple):
-    """The ``bad`` and ``pages`` counts of the sites, domains or suffixes, and their prior's weight."""
+    """The ``bad`` and all ``pages`` of each site, domain or suffix, and their prior's weight."""
 
     name: str
     counts: DataFrame
@@ -136,7 +136,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = (
         F.when(
             dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK))
     )
@@ -157,7 +159,8 @@ def _with_lineage(hosts: DataFrame, compound_suffixes: Collection[str]) -> DataF
     def last_labels(count: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -count)
 
-    return hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")).withColumns(
+    sites = hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", ""))
+    return sites.withColumns(
         {
             "domain": F.when(numeric, site).otherwise(last_labels(depth + 1)),
             "suffix": F.when(numeric, "").otherwise(last_labels(depth)),
@@ -178,7 +181,9 @@ def _fit_levels(evidence: DataFrame) -> tuple[list[_Level], float, float]:
         strength = _prior_strength(counts, _LEVELS[depth + 1 :])
         levels.append(_Level(name, counts, strength))
         worth = (strength + 1) / (strength + F.col("pages"))
-        evidence = counts.withColumns({"bad": F.col("bad") * worth, "pages": F.col("pages") * worth})
+        evidence = counts.withColumns(
+            {"bad": F.col("bad") * worth, "pages": F.col("pages") * worth}
+        )
     bad, pages = evidence.agg(*totals).first()
     return levels, bad or 0.0, pages or 0.0
 
@@ -218,15 +223,17 @@ def _posterior(rows: DataFrame, strength: float) -> DataFrame:
     weight = F.col("pages") + strength
     mean = (F.col("bad") + strength * F.col("mean")) / weight
     inherited = F.col("variance") * strength**2 / (weight * (weight + 1))
-    return rows.withColumns({"mean": mean, "variance": mean * (1 - mean) / (weight + 1) + inherited})
+    return rows.withColumns(
+        {"mean": mean, "variance": mean * (1 - mean) / (weight + 1) + inherited}
+    )
 
 
 def _lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The lower quantile of a beta distribution, by Paulson's (1942) cube-root approximation.
 
-    That fails for shapes below about a half, where the bound errs on the low side instead.
+    That fails for very small shapes, where the bound errs on the low side instead.
     """
-    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(0.5))
+    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(0.2))
     a, b = F.try_divide(F.lit(1 / 9), alpha), 1 / (9 * beta)
     room = (1 - a) ** 2 - z * z * a
     root = room / ((1 - a) * (1 - b) + z * F.sqrt(room * b + (1 - b) ** 2 * a))

@@ -50,7 +50,9 @@ def train_dictionaries(docs: DataFrame, texts_per_language: int = 1000) -> dict[
     if not sizes:
         return {}
     # Thinning first leaves each language a few times its sample, however large it is.
-    rates = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, 4 * texts_per_language / n)))
+    rates = F.create_map(
+        *(F.lit(x) for lang, n in sizes for x in (lang, 4 * texts_per_language / n))
+    )
     middle = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARACTERS) / 2).cast("int"))
     excerpts = (
         labelled.where((lottery("text") < rates[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
@@ -113,7 +115,9 @@ def _without_foreign(excerpts: dict[str, list[bytes]]) -> dict[str, bytes]:
     """
     kept: dict[str, list[bytes]] = {lang: [] for lang in excerpts}
     for half in (0, 1):
-        encoders = [_encoder(b" ".join(parts[1 - half :: 2] or parts)) for parts in excerpts.values()]
+        encoders = [
+            _encoder(b" ".join(parts[1 - half :: 2] or parts)) for parts in excerpts.values()
+        ]
         for own, (lang, parts) in enumerate(excerpts.items()):
             if judged := parts[half::2]:
                 sizes = _encoded_sizes(judged, encoders)

@@ -56,7 +56,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     def cosine(pair: Column) -> Column:
         left, right = pair[0], pair[1]
         ratio = F.try_divide(_dot(left, right), F.sqrt(_dot(left, left) * _dot(right, right)))
-        return F.when(left == right, 1.0).otherwise(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0)))
+        return F.when(left == right, 1.0).otherwise(
+            F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))
+        )
 
     return _once(F.array(F.transform(first, _signed), F.transform(second, _signed)), cosine)
 

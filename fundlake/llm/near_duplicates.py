@@ -13,7 +13,6 @@ components of all pairs in a bucket that are truly similar, yet those pairs are
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +23,9 @@ from pyspark.sql import functions as F
 
 from fundlake.llm.batches import as_binaries, bytes_of, in_slices
 from fundlake.llm.components import connected_components
-from fundlake.llm.corpus import id_and_text, join_narrow
+from fundlake.llm.corpus import id_and_text
 from fundlake.llm.probminhash import Bags, Comparer, shingle, signatures
-from fundlake.operators.frames import lookup
+from fundlake.operators.frames import join_narrow, lookup
 from fundlake.runtime import checkpoint, ship_to_executors
 
 ship_to_executors(__name__)
@@ -103,7 +102,7 @@ def drop_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def _describe(texts: DataFrame, similarity: Similarity, schema: str) -> DataFrame:
-    """Those of a text's ``shingles``, their ``size`` and ``digest``, and ``signature`` in ``schema``."""
+    """Whichever of ``shingles``, ``size``, ``digest`` and ``signature`` the schema lists."""
     wanted = [column.split()[0] for column in schema.split(",")]
     components = similarity.bands * similarity.band_size
 
@@ -134,7 +133,9 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     hashed = F.shiftrightunsigned(F.xxhash64(F.substring("signature", band * width + 1, width)), 2)
     entries = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     entries = entries.select((hashed - hashed % bands + band).alias("bucket"), "doc_id", "size")
-    extremes = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    extremes = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
     shared = extremes.where(F.col("first") < F.col("last")).drop("last")
     return join_narrow(entries, shared, "bucket", "inner")
 
@@ -210,7 +211,9 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     waiting, comparer, links = np.ones(len(tile), bool), None, []
     for text in np.flatnonzero(classes != labels[sizes.argmax()]):
         waiting[text] = False
-        others = np.flatnonzero(waiting & (classes != classes[text]) & ((block != block[text]) | one_block))
+        others = np.flatnonzero(
+            waiting & (classes != classes[text]) & ((block != block[text]) | one_block)
+        )
         others = others[(earlier_bands[others] != earlier_bands[text]).all(axis=1)]
         if len(others):
             comparer = comparer or Comparer(Bags.of(tile["shingles"].combine_chunks()))

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.batches import offsets_of, owners
-from fundlake.llm.corpus import checkpoint_counting
-from fundlake.runtime import ship_to_executors
+from fundlake.runtime import checkpoint_counting, ship_to_executors
 
 ship_to_executors(__name__)
 
@@ -35,7 +34,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 30_
     carried = pieces.drop("sequence_id", "offset")
     # Once checkpointed, these numbers are the same for every attempt of a task.
     numbered, count = checkpoint_counting(
-        carried.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number"))
+        carried.select(
+            F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number")
+        )
     )
     shards = max(1, math.ceil(count / shard_pieces))
 
@@ -59,11 +60,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     tokens start where, for attention masks.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    grouped = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    grouped = packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"), parts.alias("parts")
+    )
     return grouped.select(
         "sequence_id",
         "length",
-        F.aggregate("parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        F.aggregate(
+            "parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)
+        ).alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )

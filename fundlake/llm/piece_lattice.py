@@ -59,11 +59,13 @@ class Trie(NamedTuple):
         """The state after each state's byte, or 0 if no piece goes on like that."""
         quarter, bit = 4 * states + (content >> 6), np.uint64(1) << (content & 63)
         branches = self.branches[quarter]
-        return (self.first_child[quarter] + np.bitwise_count(branches & bit - 1)) * (branches & bit > 0)
+        return (
+            self.first_child[quarter] + np.bitwise_count(branches & bit - 1)
+        ) * (branches & bit > 0)
 
 
 class Lattice:
-    """The lattices of some words. Node ``i`` lies after byte ``i``; edges are listed by end node."""
+    """The lattices of some words. Node ``i`` lies after byte ``i``; edges go by end node."""
 
     def __init__(self, words: pa.Array, trie: Trie) -> None:
         content, self._offsets = bytes_of(words)
@@ -89,7 +91,7 @@ class Lattice:
         return self._piece[self._best_edge[on_path]], offsets_of(on_path)[self._offsets]
 
     def paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """All paths through a chain of words, best first: the loss against the best, and pieces by word.
+        """All paths through a chain of words, best first, as their loss and pieces by word.
 
         An entry of the queue is a path from a node to the end. Its loss is exact, as the forward
         score tells the best way to complete it. Of equal entries the newest goes first, so that
@@ -109,7 +111,9 @@ class Lattice:
             ways = (values[edges].tolist() for values in (self._detour, self._source, self._piece))
             for detour, source, piece in zip(*ways):
                 if detour < -_UNREACHABLE // 2:
-                    heapq.heappush(queue, (loss + detour, next(age), place, source, (place, piece, tail)))
+                    heapq.heappush(
+                        queue, (loss + detour, next(age), place, source, (place, piece, tail))
+                    )
 
     def _viterbi(self) -> None:
         """Fill in, for all words at once, each node's best score and the loss of its runner-up."""
@@ -147,7 +151,7 @@ class Segmenter:
         _, self._regret_ranks = np.unique(np.concatenate(regrets), return_inverse=True)
 
     def n_best(self, texts: Words, n: int) -> Iterator[list[tuple[int, np.ndarray]]]:
-        """For each text, the scores and pieces of its ``n`` best paths, or of all if it has fewer."""
+        """For each text, the scores and pieces of up to ``n`` best paths."""
         best, bounds = bytes_of(self._paths.take(texts.codes))
         best, bounds = best.view(np.int32), bounds // 4
         scores = np.diff(offsets_of(self._scores[texts.codes])[texts.offsets]).tolist()

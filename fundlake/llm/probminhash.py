@@ -1,8 +1,8 @@
 """ProbMinHash signatures and exact probability Jaccard similarity of weighted word shingles.
 
-After Ertl, "ProbMinHash: A Class of Locality-Sensitive Hash Algorithms for the (Probability) Jaccard
-Similarity" (2020). Each shingle arrives again and again in a Poisson process whose rate is its
-weight, each time at a random component, and a component keeps the shingle that comes first. Two
+After Ertl, "ProbMinHash: A Class of Locality-Sensitive Hash Algorithms for the (Probability)
+Jaccard Similarity" (2020). Each shingle arrives again and again in a Poisson process whose rate is
+its weight, each time at a random component, and a component keeps the shingle that comes first. Two
 texts agree in a component with a chance equal to their probability Jaccard similarity.
 """
 
@@ -77,7 +77,7 @@ def signatures(bags: Bags, components: int) -> np.ndarray:
     takes about ``n + components * log(components)`` draws.
     """
     earliest = np.full((len(bags.offsets) - 1, components), np.inf)
-    # Positive floats sort like their bits, so one minimum keeps a time and the tag in its last byte.
+    # Positive floats sort like their bits, so one minimum keeps a time with a tag as last byte.
     stamps = earliest.reshape(-1).view(np.uint64)
     keys, weights, text = bags.keys, bags.weights, owners(bags.offsets)
     clock, drawn = np.zeros(len(keys)), 0
@@ -91,7 +91,9 @@ def signatures(bags: Bags, components: int) -> np.ndarray:
         arrivals = times.view(np.uint64) & ~_TAG_MASK | bits & _TAG_MASK
         np.minimum.at(stamps, (text * components + component).ravel(), arrivals.ravel())
         running = np.flatnonzero(times[-1] <= earliest.max(axis=1)[text])
-        keys, weights, text, clock = keys[running], weights[running], text[running], times[-1, running]
+        keys, weights, text, clock = (
+            keys[running], weights[running], text[running], times[-1, running]
+        )
     return (stamps & _TAG_MASK).astype(np.uint8).reshape(earliest.shape)
 
 
@@ -105,7 +107,9 @@ class Comparer:
         self._shares = bags.weights / np.repeat(totals, self._lengths)
         self._scratch = np.zeros(len(vocabulary))
 
-    def similar(self, text: int, others: np.ndarray, threshold: float, groups: np.ndarray) -> list[int]:
+    def similar(
+        self, text: int, others: np.ndarray, threshold: float, groups: np.ndarray
+    ) -> list[int]:
         """Those ``groups`` in which one of ``others`` reaches ``threshold`` with ``text``.
 
         Taking all shared shingles as one bounds the similarity from above, exactly so if none
@@ -132,7 +136,8 @@ def probability_jaccard(first: np.ndarray, second: np.ndarray) -> float:
     """The sum over shared ``i`` of ``1 / sum(max(first / first[i], second / second[i]))``.
 
     ``second`` is a whole distribution without zeros, and ``first`` holds another's shares of the
-    same elements. Sorted by their ratio, each inner sum is a prefix of one plus the rest of the other.
+    same elements. Sorted by their ratio, each inner sum is a prefix of one plus the rest of the
+    other.
     """
     order = np.argsort(first / second)
     first, second = first[order], second[order]

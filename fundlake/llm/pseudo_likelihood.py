@@ -45,8 +45,9 @@ _SUMS = "block int, weight double, total binary"
 class Training(NamedTuple):
     """How a model is trained.
 
-    An epoch shows every document once, hiding ``mask_rate`` of its tokens. It has ``rounds`` rounds,
-    in each of which all tasks train on a share of their own documents and are then averaged.
+    An epoch shows every document once, hiding ``mask_rate`` of its tokens. It has ``rounds``
+    rounds, in each of which all tasks train on a share of their own documents and are then
+    averaged.
     """
 
     vocabulary_size: int = 16_384
@@ -60,7 +61,7 @@ class Training(NamedTuple):
 
 
 class MaskedModel(NamedTuple):
-    """The frequent ``words``, the network over them and the rare token, and ``spelling`` log-odds."""
+    """The frequent ``words``, the network, and the log-probabilities of bytes in a rare word."""
 
     words: list[str]
     layout: Layout
@@ -94,18 +95,24 @@ def score(spark: SparkSession, model: MaskedModel, text: Column | str = "text")
     spelling = model.spelling
 
     def judge(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, network = pa.array(shared.value[0], pa.string()), WindowNetwork(layout, shared.value[1])
+        known, network = (
+            pa.array(shared.value[0], pa.string()), WindowNetwork(layout, shared.value[1])
+        )
         for texts in slices:
             words = split_words(texts)
             windows = _Windows(words, known, layout)
             rare = windows.tokens == len(known)
             scores = np.where(rare, _spelling_scores(words.vocabulary, spelling)[words.codes], 0)
-            order = np.argsort(windows.tokens.astype(np.min_scalar_type(layout.tokens)), kind="stable")
+            order = np.argsort(
+                windows.tokens.astype(np.min_scalar_type(layout.tokens)), kind="stable"
+            )
             for start in range(0, len(order), _SCORING_BATCH):
                 chosen = order[start : start + _SCORING_BATCH]
                 scores[chosen] += network.log_probabilities(*windows.examples(chosen))
             sums = np.bincount(owners(words.offsets), scores, len(texts)).astype(float)
-            yield pa.StructArray.from_arrays([np.diff(words.offsets), sums], ["tokens", "log_likelihood"])
+            yield pa.StructArray.from_arrays(
+                [np.diff(words.offsets), sums], ["tokens", "log_likelihood"]
+            )
 
     return apply_to_texts(judge, text, "tokens long, log_likelihood double")
 
@@ -140,7 +147,7 @@ class _Windows:
 
 
 def _vocabulary(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The most frequent words, their counts followed by that of all others, and the spelling model."""
+    """The commonest words, their counts and then that of all others, and the spelling model."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _COUNTING_SLICE_BYTES):
@@ -150,11 +157,15 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray, np.
     def count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(_END_OF_WORD + 1, np.int64)
         for batch in batches:
-            uses += np.append(np.bincount(bytes_of(batch["word"])[0], minlength=_END_OF_WORD), len(batch))
+            uses += np.append(
+                np.bincount(bytes_of(batch["word"])[0], minlength=_END_OF_WORD), len(batch)
+            )
         yield pa.record_batch({"symbol": np.arange(len(uses)), "uses": uses})
 
     total = F.sum("uses").alias("uses")
-    counts = checkpoint(texts.mapInArrow(count_words, "word string, uses long").groupBy("word").agg(total))
+    counts = checkpoint(
+        texts.mapInArrow(count_words, "word string, uses long").groupBy("word").agg(total)
+    )
     frequent = counts.orderBy(F.desc("uses"), "word").limit(size).toArrow()
     uses = frequent["uses"].to_numpy()
     rare_uses = (counts.agg(total).first()[0] or 0) - uses.sum()
@@ -163,7 +174,9 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray, np.
     spelled = counts.select("word").mapInArrow(count_symbols, "symbol long, uses long")
     for symbol, times in spelled.groupBy("symbol").agg(total).collect():
         symbols[symbol] += times
-    return frequent["word"].to_pylist(), np.append(uses, rare_uses + 1), np.log(symbols / symbols.sum())
+    return frequent["word"].to_pylist(), np.append(uses, rare_uses + 1), np.log(
+        symbols / symbols.sum()
+    )
 
 
 def _spelling_scores(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
@@ -171,9 +184,13 @@ def _spelling_scores(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
     return np.bincount(owners(offsets), spelling[content], len(words)) + spelling[_END_OF_WORD]
 
 
-def _train_round(texts: DataFrame, model: MaskedModel, training: Training, number: int) -> MaskedModel:
+def _train_round(
+    texts: DataFrame, model: MaskedModel, training: Training, number: int
+) -> MaskedModel:
     """Let each task improve the model on its texts by Adagrad, and average by the tokens hidden."""
-    shared, layout = texts.sparkSession.sparkContext.broadcast((model.words, model.parameters)), model.layout
+    shared, layout = (
+        texts.sparkSession.sparkContext.broadcast((model.words, model.parameters)), model.layout
+    )
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(shared.value[0], pa.string())
@@ -183,11 +200,15 @@ def _train_round(texts: DataFrame, model: MaskedModel, training: Training, numbe
         step_size = training.step_size / (1 + number) ** 0.5
         for batch in in_slices(batches):
             windows = _Windows(split_words(batch["text"]), known, layout)
-            masked = random.permutation(np.flatnonzero(random.random(len(windows.tokens)) < training.mask_rate))
+            masked = random.permutation(
+                np.flatnonzero(random.random(len(windows.tokens)) < training.mask_rate)
+            )
             hidden += len(masked)
             for start in range(0, len(masked), training.batch_size):
                 chosen = masked[start : start + training.batch_size]
-                slope = network.gradient(*windows.examples(chosen[np.argsort(windows.tokens[chosen])]))
+                slope = network.gradient(
+                    *windows.examples(chosen[np.argsort(windows.tokens[chosen])])
+                )
                 squares += np.square(slope)
                 slope /= np.sqrt(squares)
                 slope *= step_size
@@ -208,7 +229,9 @@ def _as_blocks(values: np.ndarray, weight: int) -> pa.RecordBatch:
     offsets = np.append(np.arange(0, len(values), _PARAMETERS_PER_ROW), len(values))
     blocks = np.arange(len(offsets) - 1, dtype=np.int32)
     weights = np.full(len(blocks), float(weight))
-    return pa.record_batch({"block": blocks, "weight": weights, "total": as_binaries(values, offsets)})
+    return pa.record_batch(
+        {"block": blocks, "weight": weights, "total": as_binaries(values, offsets)}
+    )
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,11 +45,15 @@ def load_vocabulary(model_path: str) -> Vocabulary:
     ids = range(len(model))
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     probe = " A  ﬁ\n"
-    if not all(map(model.is_byte, byte_ids)) or model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
+    if not all(
+        map(model.is_byte, byte_ids)
+    ) or model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
         raise ValueError(f"{model_path} lacks byte fallback or normalises its input")
     silent = (model.is_control, model.is_unknown, model.is_unused)
     spellings = [
-        b"" if any(test(i) for test in silent) else model.id_to_piece(i).replace(_SPACE_MARK, " ").encode()
+        b""
+        if any(test(i) for test in silent)
+        else model.id_to_piece(i).replace(_SPACE_MARK, " ").encode()
         for i in ids
     ]
     scores = np.array([model.get_score(i) for i in ids])
@@ -74,7 +78,9 @@ def encode_n_best(docs: DataFrame, vocabulary: Vocabulary, n: int = 4) -> DataFr
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(_trie(vocabulary)), vocabulary.spellings))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (tuple(_trie(vocabulary)), vocabulary.spellings)
+    )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, spellings = Trie(*shared.value[0]), pa.array(shared.value[1], pa.binary())
@@ -117,7 +123,9 @@ def _trie(vocabulary: Vocabulary) -> Trie:
 def _segmentation_rows(
     docs: pa.RecordBatch, found: Iterator[list[tuple[int, np.ndarray]]], spellings: pa.Array
 ) -> pa.RecordBatch:
-    ranked = ((row, rank, *path) for row, paths in enumerate(found) for rank, path in enumerate(paths, 1))
+    ranked = (
+        (row, rank, *path) for row, paths in enumerate(found) for rank, path in enumerate(paths, 1)
+    )
     rows, ranks, scores, paths = zip(*ranked)
     docs = docs.take([*rows])
     ids = as_lists(np.concatenate(paths), offsets_of(np.array([*map(len, paths)])))

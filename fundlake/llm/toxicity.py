@@ -29,7 +29,8 @@ from fundlake.llm.batches import (
     plain_text,
     split_words,
 )
-from fundlake.llm.corpus import join_narrow, lottery
+from fundlake.llm.corpus import lottery
+from fundlake.operators.frames import join_narrow
 from fundlake.runtime import checkpoint, ship_to_executors
 
 ship_to_executors(__name__)
@@ -156,7 +157,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _find_cues(
     texts: pa.Array, known: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each distinct pair of a text's and a cue's number, by text, and the cues: ``known`` or all."""
+    """The distinct pairs of text and cue numbers in order, and the cues: ``known`` or all."""
     words = split_words(texts, NON_ALPHANUMERICS)
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)
     stems = pc.binary_join_element_wise(stems, "*", "")
@@ -201,6 +202,8 @@ def _telling_cues(sample: DataFrame, tallies: tuple[Column, Column], prior: floa
     )
     counts = sample.select("confirmed", F.explode("cues").alias("cue")).groupBy("cue").agg(*tallies)
     telling = counts.where(
-        (toxic * other_texts > other * toxic_texts) & (evidence >= _LEAST_EVIDENCE) & (F.col("cue") != "")
+        (toxic * other_texts > other * toxic_texts)
+        & (evidence >= _LEAST_EVIDENCE)
+        & (F.col("cue") != "")
     )
     return [row.cue for row in telling.orderBy(evidence.desc(), "cue").limit(MOST_CUES).collect()]

@@ -88,8 +88,8 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     """The records that index ``entries`` point to; filter those first to read only some.
 
     Gives ``archive``, ``offset``, ``headers`` (by lower-cased name) and ``payload``, which is the
-    block without its HTTP header if it has one, and from the headers ``record_id``, ``record_type``,
-    ``url`` and ``refers_to``. Only the listed bytes are fetched.
+    block without its HTTP header if it has one, and from the headers ``record_id``,
+    ``record_type``, ``url`` and ``refers_to``. Only the listed bytes are fetched.
     """
     folder = files.qualified(entries.sparkSession, folder)
 

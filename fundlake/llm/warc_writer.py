@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.corpus import join_narrow
+from fundlake.operators.frames import join_narrow
 
 _LINE_END = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -91,7 +91,9 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 def _record_id(page_id: Column) -> Column:
     """A name-based UUID of the page and its payload, so that a retried task writes the same."""
     digits = F.md5(F.concat_ws(":", page_id.cast("string"), "digest"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _escaped(url: Column) -> Column:

@@ -58,7 +58,8 @@ class WindowNetwork:
         self.layout = layout
         self.parameters = np.zeros(ends[-1], np.float32) if parameters is None else parameters
         self.embeddings, self.mixing, self.classes, self.members = (
-            part.reshape(shape) for part, shape in zip(np.split(self.parameters, ends), layout.shapes)
+            part.reshape(shape)
+            for part, shape in zip(np.split(self.parameters, ends), layout.shapes)
         )
 
     @classmethod
@@ -113,7 +114,7 @@ class WindowNetwork:
         return inputs, hidden
 
     def _odds(self, hidden: np.ndarray, group: np.ndarray) -> list[np.ndarray]:
-        """Unnormalised probabilities, a column per example, of all classes and of its class's tokens."""
+        """Per example (column), the odds of all classes and of the tokens in its own class."""
         within = np.empty((self.layout.class_size, len(hidden)), hidden.dtype)
         for number, run in _runs(group):
             np.matmul(self.members[number], hidden[run].T, out=within[:, run])

@@ -21,19 +21,31 @@ def brute_force(rows, k):
     vectors = [(number, [math.floor(1024 * x) for x in vector]) for number, vector in rows]
     for query, asked in sorted(dict(vectors).items()):
         if query % 10 == 0:
-            losses = sorted((-sum(x * y for x, y in zip(asked, v)), n) for n, v in vectors if n != query)
+            losses = sorted(
+                (-sum(x * y for x, y in zip(asked, v)), n) for n, v in vectors if n != query
+            )
             yield from ((query, rank, n, -loss) for rank, (loss, n) in enumerate(losses[:k], 1))
 
 
 @pytest.mark.parametrize("reach", [1 / 700, 0.6, 700_000], ids=["ties", "usual", "huge"])
 def test_matches_are_exact_across_blocks(frame, reach):
     dice = random.Random(0)
-    rows = [(n, [dice.uniform(-reach, reach) for _ in range(9)]) for n in dice.sample(range(-200, 200), 400)]
+    rows = [
+        (n, [dice.uniform(-reach, reach) for _ in range(9)])
+        for n in dice.sample(range(-200, 200), 400)
+    ]
     assert search(frame(rows, EMBEDDINGS), 7, block_queries=9) == list(brute_force(rows, 7))
 
 
 def test_odd_rows(cluttered):
-    usable = [(0, [0.0, 0.0]), (10, [1.0, -1.0]), (10, [1.0, -1.0]), (20, []), (1, [2.0]), (2, [1.0, 1.0, 5.0])]
+    usable = [
+        (0, [0.0, 0.0]),
+        (10, [1.0, -1.0]),
+        (10, [1.0, -1.0]),
+        (20, []),
+        (1, [2.0]),
+        (2, [1.0, 1.0, 5.0]),
+    ]
     unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
     rows = [*usable, (None, [9.0, 0.0]), *((30, vector) for vector in unusable)]
     assert search(cluttered(rows, EMBEDDINGS), 10) == list(brute_force(usable, 10))

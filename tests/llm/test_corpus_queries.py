@@ -45,8 +45,12 @@ def test_urls_are_judged_without_python(spark, data_dirs, capsys):
 def test_scores_and_segmentations_cover_every_document(spark, data_dirs):
     folder = data_dirs["sf0.001"]
     count = read_table(spark, folder, "documents").count()
-    assert queries.pseudo_likelihood_scores(spark, folder).where("log_likelihood < 0").count() == count
-    assert queries.best_segmentations(spark, folder).where("rank = 1 AND round_trip").count() == count
+    assert queries.pseudo_likelihood_scores(spark, folder).where(
+        "log_likelihood < 0"
+    ).count() == count
+    assert queries.best_segmentations(spark, folder).where(
+        "rank = 1 AND round_trip"
+    ).count() == count
 
 
 @pytest.fixture
@@ -55,7 +59,9 @@ def run_pipeline(spark, frame, cluttered, tmp_path):
         cluttered(docs, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
         frame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
         corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-        return [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+        return [
+            spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES
+        ]
 
     return run
 
@@ -70,7 +76,10 @@ def test_each_stage_removes_its_own_kind_of_document(cluttered, run_pipeline):
     stages = run_pipeline([(*row, None) for row in ODD_DOCS] + clean + toxic + copies, labels)
 
     assert all(stage.columns == cluttered([], DOCUMENTS).columns for stage in stages[:3])
-    kept = [values(rows.select("doc_id"), "doc_id") for rows in (*stages[:3], stages[3].where("piece = 0"))]
+    kept = [
+        values(rows.select("doc_id"), "doc_id")
+        for rows in (*stages[:3], stages[3].where("piece = 0"))
+    ]
     assert kept[0] == [None, 5, 5, 6, *range(100, 460), 500, 501]
     assert kept[1] == [None, 5, 5, 6, *range(100, 400), 500, 501]
     assert kept[2] == kept[3] == [None, 5, 6, *range(100, 400)]

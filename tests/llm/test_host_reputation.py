@@ -17,7 +17,9 @@ def labelled(host, bad, pages):
 
 def test_urls_are_taken_apart_and_the_longest_rule_wins(frame, cluttered):
     expected = {
-        "http://Blog.EXAMPLE.com/en/A?x=/#y": ("blog.example.com", "/en/A", "example.com/en/", BLOCK),
+        "http://Blog.EXAMPLE.com/en/A?x=/#y": (
+            "blog.example.com", "/en/A", "example.com/en/", BLOCK
+        ),
         "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", ALLOW),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
@@ -52,7 +54,9 @@ def test_hosts_are_judged_by_their_relatives_until_they_have_a_record(frame):
         "h2.spam.co.uk": ALLOW,
         "disputed.test": BLOCK,
     }
-    rules = [Rule(ALLOW, "h2.spam.co.uk"), Rule(ALLOW, "disputed.test"), Rule(BLOCK, "disputed.test")]
+    rules = [
+        Rule(ALLOW, "h2.spam.co.uk"), Rule(ALLOW, "disputed.test"), Rule(BLOCK, "disputed.test")
+    ]
     pages = frame([(None, f"http://{host}/") for host in expected] * 2, PAGES)
     judged = host_reputation.judge_urls(pages, frame(outcomes, OUTCOMES), rules)
     assert tuples(judged.select("host", "verdict")) == sorted([*expected.items()] * 2)
@@ -63,7 +67,9 @@ def test_shrunken_shares_beat_raw_ones_and_the_bound_holds_its_confidence(frame)
     truth, pages = dice.beta(2, 6, 1500), dice.integers(1, 20, 1500)
     bad, hosts = dice.binomial(pages, truth), [f"h{n:04}.example.test" for n in range(1500)]
     outcomes = [row for record in zip(hosts, bad.tolist(), pages) for row in labelled(*record)]
-    found = host_reputation.host_reputations(frame([(h,) for h in hosts], "host string"), frame(outcomes, OUTCOMES))
+    found = host_reputation.host_reputations(
+        frame([(h,) for h in hosts], "host string"), frame(outcomes, OUTCOMES)
+    )
     counted, share, bound = np.array(tuples(found, *found.columns[1:])).T
     assert np.array_equal(counted, pages)
     assert share == pytest.approx((bad + 2) / (pages + 8), abs=0.03)
@@ -72,4 +78,6 @@ def test_shrunken_shares_beat_raw_ones_and_the_bound_holds_its_confidence(frame)
 
 
 def test_no_pages_give_no_rows(frame):
-    assert host_reputation.judge_urls(frame([], PAGES), frame(labelled("a.test", 1, 2), OUTCOMES)).isEmpty()
+    assert host_reputation.judge_urls(
+        frame([], PAGES), frame(labelled("a.test", 1, 2), OUTCOMES)
+    ).isEmpty()

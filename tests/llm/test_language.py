@@ -17,7 +17,12 @@ def dictionaries(cluttered):
 
 
 def verdicts(docs, dictionaries, **options):
-    return [v for (v,) in docs.select(language.identify(docs.sparkSession, dictionaries, **options)).collect()]
+    return [
+        v
+        for (v,) in docs.select(
+            language.identify(docs.sparkSession, dictionaries, **options)
+        ).collect()
+    ]
 
 
 def test_dictionaries_skip_copies_foreign_excerpts_and_rows_without_letters(dictionaries):

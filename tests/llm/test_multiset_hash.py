@@ -17,7 +17,10 @@ PAIRS = "first string, second string"
 def plain_fingerprint(text):
     digests = [hashlib.md5(line.encode()).digest() for line in (text or "").split("\n") if line]
     seeds = [xxhash.xxh64_intdigest(struct.pack("<i", lane), 42) for lane in range(LANES)]
-    return [sum(struct.unpack_from(">h", xxhash.xxh64_digest(d, seed))[0] for d in digests) % 2**32 for seed in seeds]
+    return [
+        sum(struct.unpack_from(">h", xxhash.xxh64_digest(d, seed))[0] for d in digests) % 2**32
+        for seed in seeds
+    ]
 
 
 def lines(numbers):
@@ -27,11 +30,19 @@ def lines(numbers):
 def test_odd_rows_give_the_plain_sum_of_their_paragraphs(cluttered):
     docs = [*ODD_DOCS, (7, lines(range(2000)))]
     found = cluttered(docs, DOCS).select(multiset_hash.to_hex(fingerprint("text"))).collect()
-    assert found == [("".join(f"{lane:08x}" for lane in plain_fingerprint(text)),) for _, text in docs]
+    assert found == [
+        ("".join(f"{lane:08x}" for lane in plain_fingerprint(text)),) for _, text in docs
+    ]
 
 
 def test_order_does_not_matter_but_repeats_do(frame):
-    rows = [("a\nb\nc", "c\r\n\na\nb\n"), (None, ""), ("a\nb", "a\nb\nb"), ("a\nb", "ab"), ("a\n" * 65_536, "")]
+    rows = [
+        ("a\nb\nc", "c\r\n\na\nb\n"),
+        (None, ""),
+        ("a\nb", "a\nb\nb"),
+        ("a\nb", "ab"),
+        ("a\n" * 65_536, ""),
+    ]
     equal = frame(rows, PAIRS).select(fingerprint("first") == fingerprint("second"))
     assert [same for (same,) in equal.collect()] == [True, True, False, False, False]
 
@@ -46,7 +57,9 @@ def test_insertion_and_deletion_need_only_the_changed_paragraphs(frame):
 
 def test_likeness_follows_the_share_of_common_paragraphs(frame):
     rows = [(lines(range(100)), lines(range(shift, shift + 100))) for shift in (0, 10, 50, 100)]
-    found = frame([*rows, ("", None), ("", "a")], PAIRS).select(likeness(fingerprint("first"), fingerprint("second")))
+    found = frame([*rows, ("", None), ("", "a")], PAIRS).select(
+        likeness(fingerprint("first"), fingerprint("second"))
+    )
     same, *estimates, both_empty, one_empty = (value for (value,) in found.collect())
     assert (same, both_empty, one_empty) == (1, 1, 0)
     assert estimates == pytest.approx([0.9, 0.5, 0], abs=0.2)

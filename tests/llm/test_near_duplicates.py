@@ -34,7 +34,9 @@ def least_of_components(nodes, links):
     return least
 
 
-@pytest.mark.parametrize("pair", [("a b c d", "c d e f"), ("a " * 9 + "b", "a " + "b " * 9), ("a b", "a a b b")])
+@pytest.mark.parametrize(
+    "pair", [("a b c d", "c d e f"), ("a " * 9 + "b", "a " + "b " * 9), ("a b", "a a b b")]
+)
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(pair):
     first, second = signatures(Bags.of(shingle(pa.array(pair), 1)), 8192)
     assert (first == second).mean() == pytest.approx(similarity(*pair, size=1), abs=0.025)
@@ -84,8 +86,12 @@ def test_classes_are_those_of_comparing_all_pairs(frame, families, block_bytes):
 
 def test_a_large_group_of_near_copies_is_one_class_beside_a_stranger_with_the_least_id(frame):
     shared = prose(100, "popular")
-    rows = [(0, f"{shared} {prose(30, 'stranger')}")] + [(n, f"{shared} {n % 900}") for n in range(1, 3000)]
-    assert tuples(duplicate_classes(frame(rows, DOCS)).groupBy("class_id").count()) == [(0, 1), (1, 2999)]
+    rows = [(0, f"{shared} {prose(30, 'stranger')}")] + [
+        (n, f"{shared} {n % 900}") for n in range(1, 3000)
+    ]
+    assert tuples(
+        duplicate_classes(frame(rows, DOCS)).groupBy("class_id").count()
+    ) == [(0, 1), (1, 2999)]
 
 
 def test_odd_rows(cluttered):
@@ -95,7 +101,9 @@ def test_odd_rows(cluttered):
     assert classes == [None, 1, 1, 1, 4, 5, 5, 6, 6, 8, 8, 10]
     kept = drop_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id", "class_id")) == [(n, "extra") for n in (None, 1, 4, 5, 6, 8, 10)]
+    assert tuples(kept.select("doc_id", "class_id")) == [
+        (n, "extra") for n in (None, 1, 4, 5, 6, 8, 10)
+    ]
 
 
 def test_empty_table(frame):
@@ -105,7 +113,11 @@ def test_empty_table(frame):
 def test_components_of_a_long_path_and_a_random_graph(frame):
     dice = random.Random(3)
     path = dice.sample(range(1000, 1100), 100)
-    links = [*zip(path, path[1:]), (7, 7), *((dice.randrange(300), dice.randrange(300)) for _ in range(200))]
+    links = [
+        *zip(path, path[1:]),
+        (7, 7),
+        *((dice.randrange(300), dice.randrange(300)) for _ in range(200)),
+    ]
     least = least_of_components({end for link in links for end in link}, links)
     found = connected_components(frame(links, "node long, target long"))
     assert tuples(found) == sorted(pair for pair in least.items() if pair[0] != pair[1])

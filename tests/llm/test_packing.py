@@ -27,8 +27,13 @@ def plain_best_two_fit(lengths, capacity):
         for length in list(left):
             if sum(content) + length <= capacity:
                 content.append(left.pop(left.index(length)))
-        while pairs := [p for p in combinations(left, 2) if content[-1] < sum(p) <= capacity - sum(content[:-1])]:
-            pair = [left.pop(left.index(length)) for length in max(pairs, key=lambda p: (sum(p), min(p)))]
+        while pairs := [
+            p for p in combinations(left, 2) if content[-1] < sum(p) <= capacity - sum(content[:-1])
+        ]:
+            pair = [
+                left.pop(left.index(length))
+                for length in max(pairs, key=lambda p: (sum(p), min(p)))
+            ]
             left = sorted([*left, content.pop()], reverse=True)
             content = sorted(content + pair, reverse=True)
         bins.append(content)
@@ -37,7 +42,10 @@ def plain_best_two_fit(lengths, capacity):
 
 def bins_of(lengths, capacity):
     chosen, _ = packing.best_two_fit(np.array(lengths), capacity)
-    return [sorted(np.array(lengths)[chosen == n].tolist(), reverse=True) for n in range(chosen.max() + 1)]
+    return [
+        sorted(np.array(lengths)[chosen == n].tolist(), reverse=True)
+        for n in range(chosen.max() + 1)
+    ]
 
 
 def test_a_swap_saves_the_bin_that_greedy_filling_needs():
@@ -47,7 +55,9 @@ def test_a_swap_saves_the_bin_that_greedy_filling_needs():
 def test_bins_equal_those_of_the_plain_algorithm():
     dice = random.Random(0)
     for _ in range(200):
-        lengths = [dice.randint(1, dice.choice([12, 20, 40])) + 3 for _ in range(dice.randint(1, 50))]
+        lengths = [
+            dice.randint(1, dice.choice([12, 20, 40])) + 3 for _ in range(dice.randint(1, 50))
+        ]
         assert bins_of(lengths, 43) == plain_best_two_fit(lengths, 43)
 
 
@@ -78,10 +88,14 @@ def test_odd_rows_are_found_again_in_full_sequences_from_several_shards(cluttere
     docs = ODD_DOCS + [(100 + n, prose(n % 170, n)) for n in range(900)]
     pieces = token_pieces.cut_documents(cluttered(docs, DOCS), tokenizer_file(BYTE_TOKENIZER), 512)
     packed = packing.pack_pieces(pieces, 512, shard_pieces=800)
-    sequences = {row.sequence_id: ids_of(row.ids) for row in packing.assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: ids_of(row.ids) for row in packing.assemble_sequences(packed).collect()
+    }
     rows = packed.collect()
     assert sum(row.piece == 0 for row in rows) == len(docs)
-    assert all(sequences[row.sequence_id][row.offset :][: row.length] == ids_of(row.ids) for row in rows)
+    assert all(
+        sequences[row.sequence_id][row.offset :][: row.length] == ids_of(row.ids) for row in rows
+    )
     tokens = sum(row.length for row in rows)
     assert sum(map(len, sequences.values())) == tokens
     assert max(map(len, sequences.values())) == 512
@@ -89,14 +103,18 @@ def test_odd_rows_are_found_again_in_full_sequences_from_several_shards(cluttere
 
 
 def test_other_columns_are_carried_along(cluttered):
-    pieces = cluttered([(None,), (None,)], "doc_id long").selectExpr("* EXCEPT (length)", "3 AS length")
+    pieces = cluttered([(None,), (None,)], "doc_id long").selectExpr(
+        "* EXCEPT (length)", "3 AS length"
+    )
     packed = packing.pack_pieces(pieces, 6).select("piece", "shard", "sequence_id", "offset")
     assert packed.collect() == [("extra", "extra", 0, 0), ("extra", "extra", 0, 3)]
 
 
 def test_tables_without_any_text(frame):
     def plan(rows):
-        return packing.pack_pieces(token_pieces.cut_documents(frame(rows, DOCS), tokenizer_file(BYTE_TOKENIZER)))
+        return packing.pack_pieces(
+            token_pieces.cut_documents(frame(rows, DOCS), tokenizer_file(BYTE_TOKENIZER))
+        )
 
     assert plan([]).isEmpty()
     assert plan([(1, None)]).collect() == [(1, 0, 0, 1, bytes(4), 0, 0)]

@@ -22,13 +22,17 @@ def phrases(seed, count=40):
 @pytest.fixture
 def network():
     untrained = WindowNetwork.from_counts(LAYOUT, np.arange(11, 0, -1), seed=0).parameters
-    return WindowNetwork(LAYOUT, untrained + np.random.default_rng(1).normal(0, 0.5, len(untrained)))
+    return WindowNetwork(
+        LAYOUT, untrained + np.random.default_rng(1).normal(0, 0.5, len(untrained))
+    )
 
 
 @pytest.fixture(scope="module")
 def model(cluttered):
     docs = cluttered([(n, phrases(n)) for n in range(300)] + [(None, None), (-1, "")], DOCS)
-    return pseudo_likelihood.train(docs, Training(mask_rate=0.8, epochs=2, rounds=2, batch_size=128))
+    return pseudo_likelihood.train(
+        docs, Training(mask_rate=0.8, epochs=2, rounds=2, batch_size=128)
+    )
 
 
 def scored(docs, model):
@@ -62,10 +66,14 @@ def test_unseen_tokens_are_predicted_from_both_sides(frame, model):
 
 def test_score_is_the_sum_over_every_token_hidden_in_turn(frame, model):
     texts = ["Open3 close3 zé open5", "close1", phrases("long", 1500)]
-    network, rare, edge = WindowNetwork(model.layout, model.parameters), len(model.words), model.layout.tokens
+    network, rare, edge = (
+        WindowNetwork(model.layout, model.parameters), len(model.words), model.layout.tokens
+    )
     for text, row in zip(texts, scored(frame(list(enumerate(texts)), DOCS), model)):
         words, total = text.lower().split(), 0.0
-        tokens = [edge] * 2 + [model.words.index(w) if w in model.words else rare for w in words] + [edge] * 2
+        tokens = [edge] * 2 + [
+            model.words.index(w) if w in model.words else rare for w in words
+        ] + [edge] * 2
         for place, word in enumerate(words):
             window = tokens[place : place + 5]
             target = window.pop(2)
@@ -77,7 +85,9 @@ def test_score_is_the_sum_over_every_token_hidden_in_turn(frame, model):
 def test_odd_rows(cluttered, model):
     rows = scored(cluttered(ODD_DOCS, DOCS), model)
     assert [tuple(row) for row in rows[:3]] == [(n, 0, 0.0, None, None) for n in (1, 2, 3)]
-    assert [(row.doc_id, row.tokens) for row in rows[3:]] == [(4, 4), (5, 30), (5, 30), (None, 30), (6, 250_000)]
+    assert [(row.doc_id, row.tokens) for row in rows[3:]] == [
+        (4, 4), (5, 30), (5, 30), (None, 30), (6, 250_000)
+    ]
     assert all(-math.inf < row.log_likelihood < 0 for row in rows[3:])
 
 

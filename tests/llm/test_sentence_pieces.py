@@ -12,7 +12,9 @@ from fundlake.llm.sentence_pieces import Vocabulary
 from tests.llm.texts import DOCS, ODD_DOCS
 
 # Scores in quarters make many ties. "c" and "ü" have no piece of their own.
-PIECES = {" ": -2, "a": -1, "b": -1.5, "é": -1, " a": -2.75, "ab": -2.5, "ba": -2, "aa": -2, "  ": -3}
+PIECES = {
+    " ": -2, "a": -1, "b": -1.5, "é": -1, " a": -2.75, "ab": -2.5, "ba": -2, "aa": -2, "  ": -3
+}
 PIECES |= {" ab": -3, "abab": -4.25, "ca": -3, "bü": -1, "éa": -2.25}
 BYTE_SCORE = -6
 SMALL = Vocabulary(
@@ -26,7 +28,9 @@ def all_segmentations(text):
     if not text:
         yield ()
         return
-    starts = [(piece, (number,)) for number, piece in enumerate(PIECES, 256) if text.startswith(piece)]
+    starts = [
+        (piece, (number,)) for number, piece in enumerate(PIECES, 256) if text.startswith(piece)
+    ]
     if text[0] not in PIECES:
         starts.append((text[0], tuple(text[0].encode())))
     for piece, ids in starts:
@@ -46,18 +50,26 @@ def test_the_n_best_are_the_best_of_all_segmentations(frame, n):
     for number, text in enumerate(texts):
         scores = {ids: sum(SMALL.scores[i] for i in ids) for ids in all_segmentations(f" {text}")}
         rows = [row for row in found if row.doc_id == number]
-        assert [(row.rank, row.score) for row in rows] == [*enumerate(sorted(scores.values())[::-1][:n], 1)]
+        assert [(row.rank, row.score) for row in rows] == [
+            *enumerate(sorted(scores.values())[::-1][:n], 1)
+        ]
         assert [scores.pop(tuple(row.ids)) for row in rows] == [row.score for row in rows]
 
 
 def test_sentencepiece_decodes_our_ids_and_we_decode_its(spark, frame, vocabulary):
     model = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     texts = ["Hello  world,\n\tagain ", " naïve 梦 \N{PHOENICIAN LETTER ALF}", "<s> <0x41>"]
-    for row in sentence_pieces.encode_n_best(frame(list(enumerate(texts)), DOCS), vocabulary).collect():
+    for row in sentence_pieces.encode_n_best(
+        frame(list(enumerate(texts)), DOCS), vocabulary
+    ).collect():
         assert model.decode(row.ids) == texts[row.doc_id]
         if row.rank == 1:
-            assert row.score > sum(vocabulary.scores[i] for i in model.encode(texts[row.doc_id])) - 1e-3
-    encoded = [(model.encode(text),) for text in texts] + [(None,), ([1, None, -5, 10**6, 2],), ([258],)]
+            assert row.score > sum(
+                vocabulary.scores[i] for i in model.encode(texts[row.doc_id])
+            ) - 1e-3
+    encoded = [(model.encode(text),) for text in texts] + [
+        (None,), ([1, None, -5, 10**6, 2],), ([258],)
+    ]
     decoded = frame(encoded, "ids array<int>").select(sentence_pieces.decode(spark, vocabulary))
     assert [text for (text,) in decoded.collect()] == [*texts, "", "", "\N{REPLACEMENT CHARACTER}"]
 
@@ -66,9 +78,13 @@ def test_odd_rows_survive_a_round_trip(spark, cluttered, vocabulary):
     docs = [*ODD_DOCS, (7, "a\N{LOWER ONE EIGHTH BLOCK}mark"), (8, "ab" * 4000)]
     found = sentence_pieces.encode_n_best(cluttered(docs, DOCS), vocabulary, 2)
     rows = found.select("doc_id", sentence_pieces.decode(spark, vocabulary), "round_trip").collect()
-    assert rows == [(number, text or "", True) for number, text in docs for _ in range(2 if text else 1)]
+    assert rows == [
+        (number, text or "", True) for number, text in docs for _ in range(2 if text else 1)
+    ]
 
 
 def test_tables_without_any_text(frame):
     assert sentence_pieces.encode_n_best(frame([], DOCS), SMALL).isEmpty()
-    assert sentence_pieces.encode_n_best(frame([(1, None)], DOCS), SMALL).collect() == [(1, 1, 0, [], True)]
+    assert sentence_pieces.encode_n_best(
+        frame([(1, None)], DOCS), SMALL
+    ).collect() == [(1, 1, 0, [], True)]

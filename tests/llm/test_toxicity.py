@@ -26,7 +26,9 @@ def model(cluttered):
     docs = [(number, text) for number, (text, _) in enumerate(corpus)] + [(None, None), (-1, "")]
     labels = [(number, int(toxic)) for number, (_, toxic) in enumerate(corpus[:500])]
     labels += [(None, 1), (600, None), (0, 1), (0, 0)]
-    return toxicity.train_from_labels(cluttered(docs, DOCS), cluttered(labels, "doc_id long, toxic int"))
+    return toxicity.train_from_labels(
+        cluttered(docs, DOCS), cluttered(labels, "doc_id long, toxic int")
+    )
 
 
 def scores(docs, model):

@@ -15,7 +15,9 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(block):
-    head = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: folded\r\n value\r\ncontent-length: %d\r\n\r\n"
+    head = (
+        b"WARC/1.0\r\nWARC-Type: resource\r\nNote: folded\r\n value\r\ncontent-length: %d\r\n\r\n"
+    )
     return head % len(block) + block + b"\r\n\r\n"
 
 
@@ -45,7 +47,9 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, folders):
     assert b"".join(members) == content and gzip.decompress(content) == STREAM
     assert [zlib.decompress(member, 31) for member in members] == list(map(record, BLOCKS))
 
-    later = warc.read_index(spark, str(folders[1])).where("offset > 0").orderBy("offset", ascending=False)
+    later = warc.read_index(spark, str(folders[1])).where("offset > 0").orderBy(
+        "offset", ascending=False
+    )
     read = warc.read_records(later, str(folders[1])).selectExpr("payload", "headers.note")
     assert read.collect() == [(block, "folded value") for block in BLOCKS[:0:-1]]
     with pytest.raises(FundlakeError, match="exists already"):
@@ -62,8 +66,13 @@ def test_damage_is_reported_and_earlier_records_are_kept(spark, folders):
         "trailing": gzip.compress(STREAM + b"junk"),
         "plain": b"not gzip",
     }
-    found = {name: (row.records, bool(row.damage)) for name, row in normalise(spark, folders, contents).items()}
-    assert [found[name] for name in contents] == [(4, False), (0, False), (2, True), (3, True), (4, True), (0, True)]
+    found = {
+        name: (row.records, bool(row.damage))
+        for name, row in normalise(spark, folders, contents).items()
+    }
+    assert [found[name] for name in contents] == [
+        (4, False), (0, False), (2, True), (3, True), (4, True), (0, True)
+    ]
     assert warc.read_records(warc.read_index(spark, str(folders[1])), str(folders[1])).count() == 13
 
 
@@ -72,17 +81,22 @@ def round_trip(pages, folders):
     warc_writer.write_streams(warc_writer.page_records(pages), streams)
     warc.normalise_archives(pages.sparkSession, streams, archives)
     records = warc.read_records(warc.read_index(pages.sparkSession, archives), archives)
-    return warc.with_originals(records.selectExpr("*", "int(headers['page-id']) AS page_id"), "page_id")
+    return warc.with_originals(
+        records.selectExpr("*", "int(headers['page-id']) AS page_id"), "page_id"
+    )
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_odd_pages_come_back_with_large_copies_as_revisits(cluttered, folders, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("fundlake.llm.corpus.BROADCAST_ROWS", broadcast_rows)
+def test_odd_pages_come_back_with_large_copies_as_revisits(
+    cluttered, folders, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr("fundlake.operators.frames.BROADCAST_ROWS", broadcast_rows)
     large, small = "é" * 500, "\r\n\r\n" + "x" * 995
     pages = [(None, "u", large), (1, "u", large), (2, "u", large), (2, "u", large), (3, "u", small)]
     pages += [(4, "a b\r\nPage-ID: 9", small), (5, None, None), (6, "", VERY_LONG)]
     read = round_trip(cluttered(pages, PAGES), folders)
-    assert tuples(read.selectExpr("page_id", "url", "string(payload)", "record_type", "original.page_id AS to")) == [
+    shown = ("page_id", "url", "string(payload)", "record_type", "original.page_id AS original")
+    assert tuples(read.selectExpr(*shown)) == [
         (None, "u", "", "revisit", 2),
         (1, "u", "", "revisit", 2),
         *[(2, "u", large, "response", None)] * 2,
