@@ -14,6 +14,7 @@ from fundlake.errors import FundlakeError
 from fundlake.jobs import (
     advice,
     arrivals,
+    dashboard,
     ingestion,
     inspection,
     reports,
@@ -46,6 +47,11 @@ def run_sql(
     return Warehouse(spark, warehouse_dir).sql(statement, values)
 
 
+def show_sheets(spark: SparkSession, output_dir: str, request_id: int) -> None:
+    """Print the saved weight sheets of one request."""
+    print(*advice.request_sheets(spark, output_dir, request_id).values(), sep="\n\n")
+
+
 COMMANDS = {
     "inspect": inspection.inspect_folder,
     "ingest": ingestion.ingest,
@@ -53,14 +59,21 @@ COMMANDS = {
     "export": ingestion.export_processed,
     "audit": ingestion.audit_rejections,
     "rebuild": warehouse_load.rebuild_warehouse,
+    "update": arrivals.update_warehouse,
     "sql": run_sql,
     "reports": reports.run_report_pack,
+    "trends": dashboard.fund_trends,
+    "trend": dashboard.fund_trend,
+    "returns-matrix": reports.publish_returns_matrix,
+    "reconcile": reports.reconcile_price_sources,
     "analytics": reports.run_advanced_analytics,
     "scorecard": scorecard.publish_scorecard,
     "alpha-beta": scorecard.publish_alpha_beta,
     "compare": scorecard.publish_comparison,
     "study": scorecard.run_performance_study,
     "optimize": advice.run_portfolio_optimizer,
+    "weight-sheets": advice.publish_weight_sheets,
+    "show-sheets": show_sheets,
     "frontiers": advice.publish_frontiers,
     "weekly": weekly.run_weekly,
     "refresh-nav": arrivals.refresh_nav,
@@ -103,10 +116,19 @@ _OPTIONS = {
         "const": list(advice.STANDARD_KEYWORDS),
         "help": "optimise the standard large-cap funds instead of the advice requests",
     },
+    "--category": {"dest": "categories", "action": "append", "help": "repeatable; all by default"},
+    "--risk-level": {
+        "dest": "risk_levels", "action": "append", "help": "repeatable; all by default"
+    },
+    "--name": {
+        "dest": "names", "action": "append", "help": "repeatable; the first five by default"
+    },
+    "--fund": {
+        "dest": "codes", "action": "append", "type": int, "help": "repeatable; all by default"
+    },
     "--points": {"dest": "points", "type": int, "help": "points on each frontier"},
     "--skip-optimizer": {"dest": "skip_optimizer", "action": "store_true"},
     "--skip-summary": {"dest": "skip_summary", "action": "store_true"},
-    "--buckets": {"dest": "buckets", "type": int, "help": "folders per table; fixed once created"},
     "--interval": {"dest": "interval", "help": "keep running, with a batch every '5 minutes', say"},
     "--param": {"dest": "parameters", "action": "append", "metavar": "NAME=VALUE"},
     "--save-in": {"dest": "save_in", "metavar": "FOLDER", "help": "save the result as Parquet"},
@@ -126,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
             if name == "query":
                 command.add_argument(name, choices=all_queries(), metavar=name, help="%(choices)s")
             elif name != "spark" and parameter.default is parameter.empty:
-                command.add_argument(name)
+                command.add_argument(name, type=int if parameter.annotation == "int" else str)
         for flag, settings in _OPTIONS.items():
             if settings["dest"] in parameters:
                 command.add_argument(flag, default=argparse.SUPPRESS, **settings)
@@ -139,7 +161,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     job = arguments.pop("job")
     try:
-        job(SparkSession.getActiveSession() or build_session(), **arguments).show(truncate=60)
+        result = job(SparkSession.getActiveSession() or build_session(), **arguments)
+        if result is not None:
+            result.show(truncate=60)
     except FundlakeError as refusal:
         log.error("%s", refusal)
         return 1

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import cleaning, optimizer, selection
+from fundlake.operators import cleaning, optimizer, selection, sheets
 from fundlake.operators.dimensions import with_fund
 from fundlake.operators.frames import lookup
 from fundlake.runtime import checkpoint
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 FRONTIER_OUTPUT = "efficient_frontier"
 SUMMARY_OUTPUT = "efficient_frontier_summary"
 ALLOCATION_OUTPUT = "max_sharpe_allocation"
+SHEETS_OUTPUT = "weight_sheets"
 
 # Name keywords of the standard large-cap portfolio, best first.
 STANDARD_KEYWORDS = (
@@ -49,25 +50,15 @@ def run_portfolio_optimizer(
     cannot be solved gets a status and stops no other.
     """
     inputs = Inputs(spark, input_dir)
-    inputs.require(FUND_MASTER, NAV_HISTORY)
     requests = _requests(inputs, keywords)
-    chosen = selection.select_universes(
-        requests, inputs.read(FUND_MASTER), cleaning.valid_prices(inputs.read(NAV_HISTORY))
-    )
-    assignments = _share_universes(chosen)
-    universes = assignments.where("request_id = universe_id").select(
-        "universe_id", F.explode("funds").alias("amfi_code")
-    )
-    optima = checkpoint(
-        optimizer.optimal_portfolios(universes, inputs.prices(), points, conventions)
-    )
+    assignments, optima = _optimise_requests(inputs, requests, points, conventions)
 
     def per_request(results: DataFrame) -> DataFrame:
-        return lookup(assignments.drop("funds"), results, "universe_id").drop("universe_id")
+        return lookup(assignments, results, "universe_id").drop("universe_id")
 
     frontiers = optimizer.frontier(optima)
     calmest = frontiers.groupBy("universe_id").agg(F.min("volatility").alias("lowest"))
-    best = optimizer.max_sharpe(optima, universes).join(calmest, "universe_id", "left")
+    best = optimizer.max_sharpe(optima, assignments).join(calmest, "universe_id", "left")
     summary = checkpoint(
         requests.select("request_id")
         .join(per_request(best), "request_id", "left")
@@ -86,6 +77,42 @@ def run_portfolio_optimizer(
     return summary
 
 
+def publish_weight_sheets(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    keywords: Sequence[str] | None = None,
+    points: int = optimizer.FRONTIER_POINTS,
+    conventions: Conventions = DEFAULT_CONVENTIONS,
+) -> DataFrame:
+    """Save each solved request's frontier and best portfolio as CSV, with weights by fund name.
+
+    Every request has columns of its own. To spare a pair of tiny files for each, the sheets are the
+    rows of one table, ``weight_sheets``, sorted for :func:`request_sheets`. Returns their cells.
+    """
+    inputs = Inputs(spark, input_dir)
+    assignments, optima = _optimise_requests(
+        inputs, _requests(inputs, keywords), points, conventions
+    )
+    solved = optimizer.max_sharpe(optima, assignments).where("status = 'ok'")
+    texts = sheets.weight_sheets(optima.join(solved, "universe_id", "left_semi"), inputs.funds())
+    by_request = lookup(assignments, checkpoint(texts), "universe_id").drop("universe_id")
+    saved = ResultFolder(spark, output_dir).save_table(
+        SHEETS_OUTPUT, by_request.orderBy("request_id")
+    )
+    return sheets.sheet_cells(saved, "request_id")
+
+
+def request_sheets(spark: SparkSession, output_dir: str, request_id: int) -> dict[str, str]:
+    """One request's saved ``frontier`` and ``summary`` as CSV text; none if it is unsolved."""
+    results = ResultFolder(spark, output_dir)
+    results.require(SHEETS_OUTPUT)
+    saved = spark.read.parquet(results.location(SHEETS_OUTPUT))
+    return dict(
+        sorted(saved.where(F.col("request_id") == request_id).select("sheet", "csv").collect())
+    )
+
+
 def publish_frontiers(
     spark: SparkSession,
     input_dir: str,
@@ -115,6 +142,22 @@ def _requests(inputs: Inputs, keywords: Sequence[str] | None) -> DataFrame:
     return inputs.spark.range(1).toDF("request_id").withColumn("fund_keywords", wanted)
 
 
+def _optimise_requests(
+    inputs: Inputs, requests: DataFrame, points: int, conventions: Conventions
+) -> tuple[DataFrame, DataFrame]:
+    """The ``universe_id`` of each ``request_id`` that has funds, and those universes' optima."""
+    inputs.require(FUND_MASTER, NAV_HISTORY)
+    chosen = selection.select_universes(
+        requests, inputs.read(FUND_MASTER), cleaning.valid_prices(inputs.read(NAV_HISTORY))
+    )
+    assignments = _share_universes(chosen)
+    universes = assignments.where("request_id = universe_id").select(
+        "universe_id", F.explode("funds").alias("amfi_code")
+    )
+    optima = optimizer.optimal_portfolios(universes, inputs.prices(), points, conventions)
+    return assignments.drop("funds"), checkpoint(optima)
+
+
 def _share_universes(chosen: DataFrame) -> DataFrame:
     """Requests with the same ``funds`` get the lowest of their ids as ``universe_id``.
 

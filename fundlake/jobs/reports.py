@@ -1,8 +1,9 @@
-"""The standard report pack, the risk and investor analyses, and the dashboard summary."""
+"""The standard report pack, the risk and investor analyses, and exports of prices."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,23 @@ from pyspark.sql import functions as F
 
 from fundlake.jobs.controls import control_totals
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import assets, catalog, flows, investors, panel, price_reports, risk
+from fundlake.operators import (
+    assets,
+    catalog,
+    flows,
+    investors,
+    panel,
+    payloads,
+    price_reports,
+    reconciliation,
+    risk,
+    sheets,
+)
 from fundlake.runtime import checkpoint, map_concurrently, persisted, run_concurrently
 from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
+from fundlake.sources.csv_files import write_wide_csv
 from fundlake.sources.results import ResultFolder
+from fundlake.sources.schemas import NAV_HISTORY, NAV_PAYLOADS
 from fundlake.sources.warehouse import Warehouse
 
 REPORT_PACK_TABLES = ("dim_fund", "fact_nav", "fact_transactions", "fact_performance", "fact_aum")
@@ -116,12 +130,43 @@ def publish_filter_options(spark: SparkSession, input_dir: str, output_dir: str)
     return facets
 
 
-def summarise_selection(
-    spark: SparkSession, warehouse_dir: str, selection: catalog.FundFilter
+def publish_returns_matrix(
+    spark: SparkSession, input_dir: str, output_dir: str, codes: Sequence[int] | None = None
 ) -> DataFrame:
-    """Price levels of the stored funds that a dashboard's three filters select."""
-    funds, prices = map(Warehouse(spark, warehouse_dir).table, PRICE_TABLES)
-    return price_reports.nav_summary(price_reports.nav_trends(prices, selection.apply(funds)))
+    """Save and return ``returns_matrix``: CSV with a row per date and a column per listed fund.
+
+    Without ``codes`` all funds are listed. One that has no return gets no column.
+    """
+    prices = Inputs(spark, input_dir).prices()
+    prices = checkpoint(prices if codes is None else prices.where(F.col("amfi_code").isin(*codes)))
+    listed = checkpoint(prices.groupBy("amfi_code").count().where("count > 1").drop("count"))
+    matrix = checkpoint(sheets.returns_matrix(panel.daily_returns(prices), listed))
+    # The header is one row of the matrix, and the only one that is collected.
+    headings = ["date", *map(str, sorted(code for (code,) in listed.collect()))]
+    cells = F.array_prepend(F.col("returns").cast("array<string>"), F.col("date").cast("string"))
+    write_wide_csv(
+        matrix.orderBy("date"),
+        cells,
+        headings,
+        ResultFolder(spark, output_dir).location("returns_matrix"),
+    )
+    return matrix
+
+
+def reconcile_price_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Compare each scheme's newest fetched history with the price file, and count the outcomes.
+
+    The dates on which the two do not agree are saved as ``unmatched_prices``.
+    """
+    inputs = Inputs(spark, input_dir)
+    inputs.require(NAV_PAYLOADS, NAV_HISTORY)
+    newest = payloads.newest_usable(payloads.parse_payloads(inputs.read(NAV_PAYLOADS)))
+    fetched = checkpoint(payloads.fetched_prices(payloads.history_rows(newest), "fetch_id"))
+    filed = inputs.prices(fetched.select("amfi_code").distinct())
+    days = checkpoint(reconciliation.compare_sources(fetched, filed))
+    unmatched = days.where(F.col("outcome") != reconciliation.MATCHED)
+    ResultFolder(spark, output_dir).save_table("unmatched_prices", unmatched)
+    return reconciliation.summarise_outcomes(days)
 
 
 def _save(results: ResultFolder, reports: dict[str, _Report]) -> DataFrame:

@@ -18,6 +18,10 @@ from fundlake.operators.panel import fill_calendar, latest_prices
 
 DAYS_PER_YEAR = 365
 
+# Smaller sales and gains are rounding noise.
+LEAST_UNITS = 1e-6
+LEAST_GAIN = 0.005
+
 _HOLDING = ["investor_id", "amfi_code"]
 
 
@@ -76,6 +80,61 @@ def money_weighted_returns(transactions: DataFrame, prices: DataFrame) -> DataFr
     )
 
 
+def realised_gains(transactions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Proceeds, cost and gain of each day's redemptions from a holding, oldest units first.
+
+    A day's purchases come before its redemptions. Units asked beyond the holding are not sold, and
+    later purchases do not make up for them. Transactions without a price are left out.
+
+    Purchases and sales each cut the line of all units ever bought into stretches, and a stretch
+    belongs to the next lot and the next sale that end after it. So running sums do the matching,
+    over at most one row per day of a holding, without joining sales to lots.
+    """
+    holding = f"PARTITION BY {', '.join(_HOLDING)}"
+    so_far = f"OVER ({holding} ORDER BY date ROWS UNBOUNDED PRECEDING)"
+    downwards = f"{holding} ORDER BY mark DESC, redeemed IS NULL, date DESC"
+    above = f"IGNORE NULLS OVER ({downwards} ROWS UNBOUNDED PRECEDING)"
+    marks = (
+        _priced_days(transactions.where("investor_id IS NOT NULL"), prices, "inner")
+        .selectExpr("*", f"sum(paid_in / nav) {so_far} AS bought")
+        .selectExpr("*", f"sum(least(paid_out / nav, bought)) {so_far} AS asked")
+        # What was asked in vain is the most by which requests have ever run ahead of purchases.
+        .selectExpr("*", f"asked - greatest(0, max(asked - bought) {so_far}) AS sold")
+        .selectExpr("* EXCEPT (sold)", f"max(least(sold, bought)) {so_far} AS sold")
+        .selectExpr(
+            *_HOLDING,
+            "date",
+            "nav",
+            "stack(2, bought, nullif(paid_in, 0), NULL, sold, NULL, nullif(paid_out, 0))"
+            " AS (mark, invested, redeemed)",
+        )
+        .dropna(how="all", subset=["invested", "redeemed"])
+    )
+    stretches = marks.selectExpr(
+        *_HOLDING,
+        f"mark - lead(mark, 1, 0) OVER ({downwards}) AS units",
+        f"last(if(invested IS NULL, NULL, nav)) {above} AS purchase_nav",
+        f"last(if(redeemed IS NULL, NULL, struct(date, redeemed, nav))) {above} AS sale",
+    )
+    sales = (
+        stretches.where("sale IS NOT NULL")
+        .groupBy(*_HOLDING, "sale")
+        .agg(
+            F.expr(f"if(sum(units) < {LEAST_UNITS}, 0, sum(units)) AS units_sold"),
+            F.expr(f"if(sum(units) < {LEAST_UNITS}, 0, sum(units * purchase_nav)) AS cost"),
+        )
+    )
+    return sales.selectExpr(
+        *_HOLDING,
+        "sale.date AS sale_date",
+        "sale.redeemed",
+        "units_sold",
+        "units_sold * sale.nav AS proceeds",
+        "cost",
+        f"if(abs(proceeds - cost) < {LEAST_GAIN}, 0, proceeds - cost) AS realised_gain",
+    )
+
+
 def _priced_days(transactions: DataFrame, prices: DataFrame, how: str) -> DataFrame:
     """Per investor, fund and date: the ``transactions``, money in and out, and the ``nav``."""
     days = transactions.groupBy(*_HOLDING, F.col("transaction_date").alias("date")).agg(

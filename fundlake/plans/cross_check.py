@@ -33,8 +33,13 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained statement, with those it builds on as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _steps(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return assemble(f"SELECT * FROM {name}")
+
+
+def assemble(sql: str) -> str:
+    """Make any SQL that reads the statements by name self-contained."""
+    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _steps(sql))
+    return f"WITH {steps}\nSELECT * FROM ({sql})"
 
 
 @cache
@@ -47,7 +52,9 @@ def _statements() -> dict[str, str]:
     }
 
 
-def _steps(name: str) -> list[str]:
-    """The statements that ``name`` needs, each after those that it reads, then ``name``."""
-    read = filter(has_statement, _TABLE_NAME.findall(_statements()[name]))
-    return list(dict.fromkeys([*(step for table in read for step in _steps(table)), name]))
+def _steps(sql: str) -> list[str]:
+    """The statements that some SQL needs, each after those that it reads."""
+    read = filter(has_statement, _TABLE_NAME.findall(sql))
+    return list(
+        dict.fromkeys(step for name in read for step in [*_steps(_statements()[name]), name])
+    )

@@ -70,3 +70,9 @@ def sip_money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual money-weighted return of each investor's recurring payments into each fund."""
     inputs = Inputs(spark, data_dir)
     return positions.money_weighted_returns(inputs.transactions(), inputs.prices())
+
+
+def investor_realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost and gain of every redemption, matched to the oldest units of its holding."""
+    inputs = Inputs(spark, data_dir)
+    return positions.realised_gains(inputs.transactions(), inputs.prices())

@@ -57,6 +57,11 @@ def portfolio_optimizer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.run_portfolio_optimizer(spark, data_dir, scratch_dir(spark, "portfolios"))
 
 
+def frontier_weight_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save two sheets per solved request, with weights by fund name, and return their cells."""
+    return advice.publish_weight_sheets(spark, data_dir, scratch_dir(spark, "sheets"))
+
+
 def _universes_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return inputs.read(FUND_UNIVERSES), inputs.prices()

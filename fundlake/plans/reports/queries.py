@@ -29,6 +29,11 @@ def nav_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_reports.price_anomalies(Inputs(spark, data_dir).prices())
 
 
+def nav_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetched fund, what a reload would confirm, restate, add or lose; the dates are saved."""
+    return reports.reconcile_price_sources(spark, data_dir, scratch_dir(spark, "reconciliation"))
+
+
 def low_cost_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed funds with a reported expense ratio below one percent, cheapest first."""
     inputs = Inputs(spark, data_dir)
@@ -40,7 +45,8 @@ def nav_trends(
 ) -> DataFrame:
     """The daily prices of the funds selected by category, risk level and name."""
     inputs = Inputs(spark, data_dir)
-    return price_reports.nav_trends(inputs.daily_prices(), selection.apply(inputs.funds()))
+    chosen = selection.apply(inputs.funds())
+    return price_reports.nav_trends(inputs.daily_prices(chosen), chosen)
 
 
 def fund_facets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlake.jobs import reports
 from fundlake.jobs.inputs import Inputs
 from fundlake.operators import cleaning, dimensions, frames, panel, performance
 from fundlake.plans.defaults import MAIN_CATEGORIES
+from fundlake.runtime import scratch_dir
 from fundlake.sources.schemas import SCHEME_PERFORMANCE
 
 
@@ -63,6 +65,11 @@ def pivot_returns_wide(
     return frames.pivot_wide(returns, "date", "category", "daily_return", columns)
 
 
+def fund_returns_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all funds' daily returns with one column each, and return each date's cells."""
+    return reports.publish_returns_matrix(spark, data_dir, scratch_dir(spark, "returns"))
+
+
 def reported_vs_computed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that an outside source reports, against those that follow from the prices."""
     inputs = Inputs(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.jobs import scorecard
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import benchmarks, performance, regression, scoring
+from fundlake.operators import backtest, benchmarks, performance, regression, scoring
 from fundlake.operators.dimensions import with_fund, with_fund_label
 from fundlake.runtime import scratch_dir
 from fundlake.settings import PREFERRED_BENCHMARKS
@@ -87,6 +87,12 @@ def category_peer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fund's score at each past year end, against its return in the following year."""
+    inputs = Inputs(spark, data_dir)
+    return backtest.backtest_scorecard(inputs.prices(), inputs.closes(), inputs.expense_ratios())
+
+
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the five best funds and both indices over three years, each rebased to 100."""
     return scorecard.publish_comparison(spark, data_dir, scratch_dir(spark, "comparison"))

@@ -1,24 +1,5 @@
-WITH elements AS (
-    SELECT scheme_code AS amfi_code, position, parse_number(nav) AS price,
-           array_to_string(list_reverse(string_split(strip(date), '-')), '-') AS year_first
-    FROM nav_refresh_stream
-),
-fetched AS (
-    SELECT amfi_code, parse_date(year_first) AS date, arg_min(price, position) AS nav
-    FROM elements
-    WHERE date IS NOT NULL AND price > 0
-    GROUP BY ALL
-),
-final_prices AS (
-    SELECT *, 'fetch' AS source FROM fetched
-    UNION ALL
-    SELECT *, 'file' FROM clean_nav_prices ANTI JOIN fetched USING (amfi_code)
-)
 SELECT amfi_code, source, min(date) AS first_date, max(date) AS last_date,
        sum(days)::BIGINT AS day_count, arg_max(nav, date) AS last_nav,
        sum(nav * days) / sum(days) AS mean_nav
-FROM (
-    SELECT *, coalesce(lead(date) OVER (PARTITION BY amfi_code ORDER BY date) - date, 1) AS days
-    FROM final_prices
-)
+FROM reloaded_prices
 GROUP BY ALL

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.jobs import reports, warehouse_load, weekly
+from fundlake.jobs import dashboard, reports, warehouse_load, weekly
 from fundlake.jobs.inputs import Inputs
 from fundlake.operators import price_reports
 from fundlake.operators.catalog import FundFilter
@@ -74,7 +74,12 @@ def dashboard_fund_summary(
 ) -> DataFrame:
     """Range, mean and deviation of the stored prices of the selected funds, by name."""
     warehouse = _loaded(spark, data_dir, reports.PRICE_TABLES)
-    return reports.summarise_selection(spark, warehouse.path, selection)
+    return dashboard.summarise_selection(spark, warehouse.path, selection)
+
+
+def dashboard_fund_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily prices and 30-day averages of the funds that a dashboard opens with."""
+    return dashboard.fund_trends(spark, _loaded(spark, data_dir, reports.PRICE_TABLES).path)
 
 
 def weekly_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
