@@ -52,6 +52,10 @@ class Inputs(RawFolder):
         """One expense ratio per fund, as the performance figures or the master state it."""
         return cleaning.expense_ratios(self.read(source))
 
+    def house_aum(self) -> DataFrame:
+        """Each house's readable asset snapshots."""
+        return dimensions.house_snapshots(self.read(schemas.AUM_BY_FUND_HOUSE))
+
     def fund_aum(self) -> DataFrame:
         """Each house's asset snapshots, once for each of its funds."""
         return dimensions.build_fact_aum(self.read(schemas.AUM_BY_FUND_HOUSE), self.funds())

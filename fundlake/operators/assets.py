@@ -1,6 +1,7 @@
 """Where assets sit: by fund, category and sector, and how concentrated they are.
 
-``aum`` is the fund-level fact table, in which each fund carries its house's whole amount.
+Each fund carries its house's whole amount. ``aum`` is either the fund-level fact table, or the
+snapshots by ``fund_house``, which are then summed before they are copied to the funds.
 """
 
 from __future__ import annotations
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.parsing import is_finite_positive, parse_date
 from fundlake.functions.statistics import tie_rounded
-from fundlake.operators.dimensions import with_fund
+from fundlake.operators.frames import lookup
 from fundlake.settings import UNKNOWN
 
 
 def top_funds_by_aum(aum: DataFrame, funds: DataFrame, count: int = 5) -> DataFrame:
     """The fund names with the largest sum over all snapshots; ties go to the earlier name."""
+    totals = aum.groupBy(_owner(aum)).agg(F.sum("total_aum").alias("total_aum"))
     return (
-        with_fund(aum, funds, "fund_name", how="inner")
+        lookup(funds, totals, _owner(aum))
         .groupBy("fund_name")
         .agg(F.sum("total_aum").alias("total_aum"))
         .orderBy(F.round("total_aum", 2).desc(), "fund_name")
@@ -31,12 +33,12 @@ def category_allocation(aum: DataFrame, funds: DataFrame) -> DataFrame:
     ``latest_weight`` is the category's share of those assets. ``portfolio_weight`` divides by
     the snapshots of all dates instead, so these weights add up to less than 1.
     """
-    per_fund = aum.groupBy("amfi_code").agg(
+    per_owner = aum.groupBy(_owner(aum)).agg(
         F.max(F.struct("date", "total_aum"))["total_aum"].alias("latest"),
         F.sum("total_aum").alias("all_dates"),
     )
     per_category = (
-        with_fund(per_fund, funds, "category", how="inner")
+        lookup(funds, per_owner, _owner(aum))
         .groupBy("category")
         .agg(F.sum("latest").alias("category_aum"), F.sum("all_dates").alias("all_dates"))
     )
@@ -53,11 +55,11 @@ def category_allocation(aum: DataFrame, funds: DataFrame) -> DataFrame:
 
 def aum_share(aum: DataFrame, funds: DataFrame, category: str = "equity") -> DataFrame:
     """Each snapshot's percentage of that date's assets, among funds of a category."""
-    snapshots = _snapshots_in(aum, funds, category)
+    chosen = _in_category(funds, category)
     # A date holds every fund, so its total is aggregated and joined back, not windowed. There is
     # one total per date, which bounds the broadcast.
-    totals = snapshots.groupBy("date").agg(F.sum("total_aum").alias("date_total"))
-    return snapshots.join(F.broadcast(totals), "date").selectExpr(
+    totals = _date_totals(aum, chosen).select("date", "date_total")
+    return chosen.join(aum, _owner(aum)).join(F.broadcast(totals), "date").selectExpr(
         "amfi_code",
         "date",
         "fund_name",
@@ -68,9 +70,8 @@ def aum_share(aum: DataFrame, funds: DataFrame, category: str = "equity") -> Dat
 
 def aum_concentration(aum: DataFrame, funds: DataFrame, category: str = "equity") -> DataFrame:
     """The Herfindahl-Hirschman index, from 0 to 1, of a category's assets on each date."""
-    amount = F.col("total_aum")
-    hhi = F.try_divide(F.sum(amount * amount), F.pow(F.sum(amount), 2))
-    return _snapshots_in(aum, funds, category).groupBy("date").agg(hhi.alias("hhi"))
+    totals = _date_totals(aum, _in_category(funds, category))
+    return totals.selectExpr("date", "try_divide(squares, pow(date_total, 2)) AS hhi")
 
 
 def sector_concentration(holdings: DataFrame) -> DataFrame:
@@ -102,7 +103,23 @@ def sector_concentration(holdings: DataFrame) -> DataFrame:
     )
 
 
-def _snapshots_in(aum: DataFrame, funds: DataFrame, category: str) -> DataFrame:
-    """Snapshots of the funds whose category contains the given text, in any case."""
-    matching = funds.where(F.lower("category").contains(category.lower()))
-    return with_fund(aum, matching, "fund_name", how="inner")
+def _owner(aum: DataFrame) -> str:
+    """The column by which snapshots belong to funds."""
+    return "amfi_code" if "amfi_code" in aum.columns else "fund_house"
+
+
+def _in_category(funds: DataFrame, category: str) -> DataFrame:
+    """The funds whose category contains the given text, in any case."""
+    return funds.where(F.lower("category").contains(category.lower()))
+
+
+def _date_totals(aum: DataFrame, funds: DataFrame) -> DataFrame:
+    """Per date, the ``date_total`` of these funds' snapshots and the sum of their ``squares``."""
+    return (
+        aum.join(funds.groupBy(_owner(aum)).count(), _owner(aum))
+        .groupBy("date")
+        .agg(
+            F.expr("sum(count * total_aum) AS date_total"),
+            F.expr("sum(count * total_aum * total_aum) AS squares"),
+        )
+    )

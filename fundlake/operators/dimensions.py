@@ -89,12 +89,17 @@ def build_fact_aum(house_aum: DataFrame, funds: DataFrame) -> DataFrame:
     Assets are only reported per house, and every fund carries its house's whole amount. Sums over
     funds therefore overstate the market and are only good for comparing funds and categories.
     """
-    snapshots = house_aum.select(
+    snapshots = house_snapshots(house_aum)
+    return funds.join(snapshots, "fund_house").select("amfi_code", "date", "total_aum")
+
+
+def house_snapshots(house_aum: DataFrame) -> DataFrame:
+    """``(fund_house, date, total_aum)`` of the raw snapshots in which all three can be read."""
+    return house_aum.select(
         "fund_house",
         parse_date(F.col("date")).alias("date"),
         parse_number(F.col("aum_crore")).alias("total_aum"),
     ).dropna()
-    return funds.join(snapshots, "fund_house").select("amfi_code", "date", "total_aum")
 
 
 def _or_unknown(value: Column) -> Column:

@@ -12,25 +12,25 @@ from fundlake.sources.schemas import PORTFOLIO_HOLDINGS
 def top_funds_by_aum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five fund names with the largest assets, summed over all snapshots."""
     inputs = Inputs(spark, data_dir)
-    return assets.top_funds_by_aum(inputs.fund_aum(), inputs.funds())
+    return assets.top_funds_by_aum(inputs.house_aum(), inputs.funds())
 
 
 def category_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets and weights per category, from each fund's latest snapshot."""
     inputs = Inputs(spark, data_dir)
-    return assets.category_allocation(inputs.fund_aum(), inputs.funds())
+    return assets.category_allocation(inputs.house_aum(), inputs.funds())
 
 
 def equity_aum_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each equity fund's percentage of equity assets on each snapshot date."""
     inputs = Inputs(spark, data_dir)
-    return assets.aum_share(inputs.fund_aum(), inputs.funds())
+    return assets.aum_share(inputs.house_aum(), inputs.funds())
 
 
 def aum_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Herfindahl-Hirschman index of equity assets on each snapshot date."""
     inputs = Inputs(spark, data_dir)
-    return assets.aum_concentration(inputs.fund_aum(), inputs.funds())
+    return assets.aum_concentration(inputs.house_aum(), inputs.funds())
 
 
 def holdings_sector_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
