@@ -34,9 +34,8 @@ def risk_clusters(
         .where(F.col("returns") >= MIN_RETURNS)
         .drop("returns")
     )
-    fund_count, *peaks = funds.agg(
-        F.count("*"), *(F.max(F.abs(_finite(name))) for name in FIGURES)
-    ).first()
+    largest = (F.max(F.abs(_finite(name))) for name in FIGURES)
+    fund_count, *peaks = funds.agg(F.count("*"), *largest).first()
     if fund_count == 0:
         return funds.withColumn("cluster", F.lit(0))
     # Relative to its largest value, no figure overflows when it is squared.

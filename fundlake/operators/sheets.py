@@ -57,14 +57,13 @@ def weight_sheets(optima: DataFrame, funds: DataFrame) -> DataFrame:
     )
     is_summary = F.col("point") == MAX_SHARPE_POINT
     numbers = F.concat(F.array(*_FIGURES), "cells.weight").cast("array<string>")
+    text = F.concat_ws(",", F.when(is_summary, "max_sharpe"), numbers)
     headings = F.when(is_summary, _HEADINGS[SUMMARY_SHEET]).otherwise(_HEADINGS[FRONTIER_SHEET])
     lines = records.select(
         "universe_id",
         F.when(is_summary, SUMMARY_SHEET).otherwise(FRONTIER_SHEET).alias("sheet"),
         F.concat_ws(",", headings, F.transform("cells.fund_name", quoted)).alias("header"),
-        F.struct(
-            "point", F.concat_ws(",", F.when(is_summary, "max_sharpe"), numbers).alias("text")
-        ).alias("line"),
+        F.struct("point", text.alias("text")).alias("line"),
     )
     body = F.sort_array(F.collect_list("line"))["text"]
     sheets = lines.groupBy("universe_id", "sheet", "header").agg(body.alias("body"))

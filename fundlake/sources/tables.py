@@ -52,6 +52,7 @@ class StoredTable:
         self.path = files.join(folder, name)
         self.layout = layout
         self._fields = StructType.fromDDL(layout.schema)
+        self._filing = {"year": F.year(layout.dated_by)} if layout.dated_by else {}
         self._state = files.StateFile(spark, files.join(self.path, "_table"))
 
     def exists(self) -> bool:
@@ -75,9 +76,7 @@ class StoredTable:
 
     def years_of(self, rows: DataFrame) -> list[int]:
         """The years that ``rows`` would be filed under."""
-        return sorted(
-            year for (year,) in rows.select(F.year(self.layout.dated_by)).distinct().collect()
-        )
+        return sorted(year for (year,) in rows.select(self._filing["year"]).distinct().collect())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -97,9 +96,8 @@ class StoredTable:
             return
         segments = self._compacted(state["segments"])
         segments.append(self._write(rows, beside=segments))
-        self._state.write(
-            {"segments": segments, "batches": state["batches"] | dict([batch] if batch else [])}
-        )
+        taken = {batch.stream_id: batch.number} if batch else {}
+        self._state.write({"segments": segments, "batches": state["batches"] | taken})
 
     def replace_groups(self, rows: DataFrame, group: str) -> None:
         """Put ``rows`` in place of all stored rows that have one of their values of ``group``.
@@ -128,14 +126,12 @@ class StoredTable:
         rows = self._combined(segments[first:])
         # A mark has to stay for as long as there is an older segment with the row.
         rows = rows if first else rows.where("removed IS NULL")
-        together = ["year"] * bool(self.layout.dated_by) + list(self.layout.key[:1])
+        together = [*self._filing, *self.layout.key[:1]]
         return [*segments[:first], self._write(rows.hint("rebalance", *together))]
 
     def _combined(self, segments: list) -> DataFrame:
         """Each key's newest row or mark. The large, oldest segment is only filtered."""
-        schema = (
-            f"{self.layout.schema}, removed boolean" + ", year int" * bool(self.layout.dated_by)
-        )
+        schema = f"{self.layout.schema}, removed boolean{', year int' if self._filing else ''}"
         if not segments:
             return self.spark.createDataFrame([], schema).limit(0)
         oldest, *later = (
@@ -147,7 +143,7 @@ class StoredTable:
         changes = union_all(
             rows.withColumn("age", F.lit(age)) for age, rows in enumerate(reversed(later))
         )
-        newest = first_per_key(changes, key + ["year"] * bool(self.layout.dated_by), "age")
+        newest = first_per_key(changes, [*key, *self._filing], "age")
         return oldest.join(changes.select(*key), key, "left_anti").unionByName(newest.drop("age"))
 
     def _write(self, rows: DataFrame, beside: Sequence = ()) -> list[int]:
@@ -156,13 +152,12 @@ class StoredTable:
             *beside, *(segment for state in self._state.history() for segment in state["segments"])
         ]
         slot = next(number for number in count() if number not in dict(in_use))
-        kept = self._fields.names + ["removed"] * ("removed" in rows.columns)
-        folders = {"year": F.year(self.layout.dated_by)} if self.layout.dated_by else {}
-        rows = rows.select(*kept).withColumns(folders)
+        kept = self._fields.names + [name for name in rows.columns if name == "removed"]
+        rows = rows.select(*kept).withColumns(self._filing)
         if self.layout.key:
-            rows = rows.sortWithinPartitions(*folders, *self.layout.key)
+            rows = rows.sortWithinPartitions(*self._filing, *self.layout.key)
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(slot), mode="overwrite", partitionBy=list(folders))
+        writer.parquet(self._folder(slot), mode="overwrite", partitionBy=list(self._filing))
         return [slot, files.size_in_bytes(self.spark, self._folder(slot))]
 
     def _folder(self, slot: int) -> str:
