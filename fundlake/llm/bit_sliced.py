@@ -72,7 +72,8 @@ def top_matches(
         queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     )
     blocks = max(1, math.ceil(asked / block_queries))
-    lanes = 4 * index.sparkSession.sparkContext.defaultParallelism
+    # With few blocks of queries, the index is dealt into lanes so that every core has a tile.
+    lanes = math.ceil(4 * index.sparkSession.sparkContext.defaultParallelism / blocks)
     query_blocks = (
         queries.groupBy(F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))

@@ -12,7 +12,7 @@ from fundlake.runtime import checkpoint_counting
 def connected_components(links: DataFrame) -> DataFrame:
     """For ``links`` between ``node`` and ``target``, each ``node`` with its component's least id.
 
-    That id is the ``target``; the least nodes themselves have no row. Every round hangs each node
+    That id is the ``target``; the least nodes themselves have no row. Every pass hangs each node
     on its grandparent and its other smaller neighbours with it, so that paths halve. It uses only
     partial aggregates and joins whose hot keys can be split, and ends when only stars are left.
     """

@@ -25,7 +25,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 30_
     """Give each row of ``pieces`` a ``sequence_id`` and an ``offset`` there, by its ``length``.
 
     The rows are dealt at random into shards of about ``shard_pieces``, each a fair sample of the
-    lengths, which are packed side by side. Sequences are gapless from offset 0.
+    lengths, which are packed side by side. A task holds one shard with all its columns, so
+    choose smaller shards if wide pieces strain it. Sequences are gapless from offset 0.
 
     Every row is placed, repeated ones each time; pieces of equal length are taken in input order.
     Other columns are carried along, except that earlier placements are replaced. A length that is
@@ -66,9 +67,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return grouped.select(
         "sequence_id",
         "length",
-        F.aggregate(
-            "parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)
-        ).alias("ids"),
+        F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )

@@ -24,7 +24,8 @@ from fundlake.runtime import ship_to_executors
 ship_to_executors(__name__)
 
 _SPACE = ord(" ")
-_UNREACHABLE = -(1 << 60)
+# The loss of the runner-up where there is only one path.
+_NO_RUNNER_UP = 1 << 60
 _LATTICE_BYTES = 1 << 20
 
 
@@ -59,9 +60,8 @@ class Trie(NamedTuple):
         """The state after each state's byte, or 0 if no piece goes on like that."""
         quarter, bit = 4 * states + (content >> 6), np.uint64(1) << (content & 63)
         branches = self.branches[quarter]
-        return (
-            self.first_child[quarter] + np.bitwise_count(branches & bit - 1)
-        ) * (branches & bit > 0)
+        child = self.first_child[quarter] + np.bitwise_count(branches & (bit - 1))
+        return child * (branches & bit > 0)
 
 
 class Lattice:
@@ -110,15 +110,13 @@ class Lattice:
             edges = slice(self._first_edge[node], self._first_edge[node + 1])
             ways = (values[edges].tolist() for values in (self._detour, self._source, self._piece))
             for detour, source, piece in zip(*ways):
-                if detour < -_UNREACHABLE // 2:
-                    heapq.heappush(
-                        queue, (loss + detour, next(age), place, source, (place, piece, tail))
-                    )
+                longer = (place, piece, tail)
+                heapq.heappush(queue, (loss + detour, next(age), place, source, longer))
 
     def _viterbi(self) -> None:
         """Fill in, for all words at once, each node's best score and the loss of its runner-up."""
-        self._best = np.append(np.full(self._origin, _UNREACHABLE), 0)
-        self._regret = np.full(self._origin + 1, -_UNREACHABLE)
+        self._best = np.zeros(self._origin + 1, np.int64)
+        self._regret = np.full(self._origin + 1, _NO_RUNNER_UP)
         self._best_edge = np.zeros(self._origin, np.int64)
         self._detour = np.zeros(len(self._piece), np.int64)
         degree = np.diff(self._first_edge)

@@ -10,6 +10,7 @@ that gibberish does not profit from being unknown.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,6 +36,8 @@ from fundlake.runtime import checkpoint, ship_to_executors
 ship_to_executors(__name__)
 
 _COUNTING_SLICE_BYTES = 8 << 20
+# Longer words are always spelled, which bounds the size of the vocabulary.
+_LONGEST_KNOWN_BYTES = 100
 _SCORING_BATCH = 2048
 _PARAMETERS_PER_ROW = 1024
 # The symbol after the 256 byte values, which ends a spelling.
@@ -45,16 +48,15 @@ _SUMS = "block int, weight double, total binary"
 class Training(NamedTuple):
     """How a model is trained.
 
-    An epoch shows every document once, hiding ``mask_rate`` of its tokens. It has ``rounds``
-    rounds, in each of which all tasks train on a share of their own documents and are then
-    averaged.
+    An epoch shows every document once, hiding ``mask_rate`` of its tokens. In each of its
+    ``phases`` all tasks train on a share of their own documents, and their models are averaged.
     """
 
     vocabulary_size: int = 16_384
     reach: int = 2
     mask_rate: float = 0.15
     epochs: int = 1
-    rounds: int = 3
+    phases: int = 3
     batch_size: int = 2048
     step_size: float = 0.15
     seed: int = 0
@@ -70,7 +72,7 @@ class MaskedModel(NamedTuple):
 
 
 def train(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Train on the ``text`` of every row. Only the model, whose size is fixed, reaches the driver.
+    """Train on the ``text`` of every row. Only the model, whose size is fixed, is collected.
 
     Null and empty texts add nothing, repeated ones count each time, and other columns are ignored.
     After an empty table, every token is rare and every byte equally likely.
@@ -80,9 +82,9 @@ def train(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     layout = Layout(len(counts), training.reach)
     network = WindowNetwork.from_counts(layout, counts, training.seed)
     model = MaskedModel(words, layout, network.parameters, spelling)
-    turn = F.pmod(F.xxhash64("text"), F.lit(training.rounds))
-    for number in range(training.epochs * training.rounds if words else 0):
-        model = _train_round(texts.where(turn == number % training.rounds), model, training, number)
+    turn = F.pmod(F.xxhash64("text"), F.lit(training.phases))
+    for number in range(training.epochs * training.phases if words else 0):
+        model = _train_phase(texts.where(turn == number % training.phases), model, training, number)
     return model
 
 
@@ -91,13 +93,12 @@ def score(spark: SparkSession, model: MaskedModel, text: Column | str = "text")
 
     A null or blank text has no tokens and a sum of 0.
     """
-    shared, layout = spark.sparkContext.broadcast((model.words, model.parameters)), model.layout
-    spelling = model.spelling
+    shared = spark.sparkContext.broadcast((model.words, model.parameters))
+    layout, spelling = model.layout, model.spelling
 
     def judge(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, network = (
-            pa.array(shared.value[0], pa.string()), WindowNetwork(layout, shared.value[1])
-        )
+        known = pa.array(shared.value[0], pa.string())
+        network = WindowNetwork(layout, shared.value[1])
         for texts in slices:
             words = split_words(texts)
             windows = _Windows(words, known, layout)
@@ -120,13 +121,14 @@ def score(spark: SparkSession, model: MaskedModel, text: Column | str = "text")
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Per row: ``doc_id``, ``tokens``, ``log_likelihood``, its mean and the ``pseudo_perplexity``.
 
-    The last two are null without tokens. Rows with null or repeated ids are scored like any other,
-    other columns are ignored, and an empty table gives no rows.
+    The last two are null without tokens, and otherwise finite. Rows with null or repeated ids are
+    scored like any other, other columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select("doc_id", score(docs.sparkSession, model).alias("scored"))
     mean = F.try_divide("log_likelihood", "tokens")
+    perplexity = F.when(mean.isNotNull(), F.least(F.exp(-mean), F.lit(sys.float_info.max)))
     return scored.select("doc_id", "scored.*").withColumns(
-        {"mean_log_likelihood": mean, "pseudo_perplexity": F.exp(-mean)}
+        {"mean_log_likelihood": mean, "pseudo_perplexity": perplexity}
     )
 
 
@@ -157,16 +159,16 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray, np.
     def count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(_END_OF_WORD + 1, np.int64)
         for batch in batches:
-            uses += np.append(
-                np.bincount(bytes_of(batch["word"])[0], minlength=_END_OF_WORD), len(batch)
-            )
+            uses += np.bincount(bytes_of(batch["word"])[0], minlength=len(uses))
+            uses[_END_OF_WORD] += len(batch)
         yield pa.record_batch({"symbol": np.arange(len(uses)), "uses": uses})
 
     total = F.sum("uses").alias("uses")
     counts = checkpoint(
         texts.mapInArrow(count_words, "word string, uses long").groupBy("word").agg(total)
     )
-    frequent = counts.orderBy(F.desc("uses"), "word").limit(size).toArrow()
+    short = counts.where(F.octet_length("word") <= _LONGEST_KNOWN_BYTES)
+    frequent = short.orderBy(F.desc("uses"), "word").limit(size).toArrow()
     uses = frequent["uses"].to_numpy()
     rare_uses = (counts.agg(total).first()[0] or 0) - uses.sum()
     # Each distinct word counts once here, as rare words are spelled more like those than like text.
@@ -174,9 +176,8 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray, np.
     spelled = counts.select("word").mapInArrow(count_symbols, "symbol long, uses long")
     for symbol, times in spelled.groupBy("symbol").agg(total).collect():
         symbols[symbol] += times
-    return frequent["word"].to_pylist(), np.append(uses, rare_uses + 1), np.log(
-        symbols / symbols.sum()
-    )
+    spelling = np.log(symbols / symbols.sum())
+    return frequent["word"].to_pylist(), np.append(uses, rare_uses + 1), spelling
 
 
 def _spelling_scores(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
@@ -184,13 +185,12 @@ def _spelling_scores(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
     return np.bincount(owners(offsets), spelling[content], len(words)) + spelling[_END_OF_WORD]
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, model: MaskedModel, training: Training, number: int
 ) -> MaskedModel:
     """Let each task improve the model on its texts by Adagrad, and average by the tokens hidden."""
-    shared, layout = (
-        texts.sparkSession.sparkContext.broadcast((model.words, model.parameters)), model.layout
-    )
+    shared = texts.sparkSession.sparkContext.broadcast((model.words, model.parameters))
+    layout = model.layout
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(shared.value[0], pa.string())
@@ -200,15 +200,13 @@ def _train_round(
         step_size = training.step_size / (1 + number) ** 0.5
         for batch in in_slices(batches):
             windows = _Windows(split_words(batch["text"]), known, layout)
-            masked = random.permutation(
-                np.flatnonzero(random.random(len(windows.tokens)) < training.mask_rate)
-            )
+            masked = np.flatnonzero(random.random(len(windows.tokens)) < training.mask_rate)
+            random.shuffle(masked)
             hidden += len(masked)
             for start in range(0, len(masked), training.batch_size):
                 chosen = masked[start : start + training.batch_size]
-                slope = network.gradient(
-                    *windows.examples(chosen[np.argsort(windows.tokens[chosen])])
-                )
+                by_target = chosen[np.argsort(windows.tokens[chosen])]
+                slope = network.gradient(*windows.examples(by_target))
                 squares += np.square(slope)
                 slope /= np.sqrt(squares)
                 slope *= step_size

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 CLASHING = (
     "bad band block bucket class_id cues depth digest fingerprint first fit host ids key "
-    "lane lanes length mean node number offset original path payload piece rank record rows rule score "
-    "sequence_id shard shingles signature size start target tokens value vector verdict word a.b"
+    "lane lanes length mean node number offset original path payload piece rank record rows "
+    "rule score sequence_id shard shingles signature size start target tokens value vector "
+    "verdict word a.b"
 ).split()
 
 

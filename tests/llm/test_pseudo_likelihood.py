@@ -31,7 +31,7 @@ def network():
 def model(cluttered):
     docs = cluttered([(n, phrases(n)) for n in range(300)] + [(None, None), (-1, "")], DOCS)
     return pseudo_likelihood.train(
-        docs, Training(mask_rate=0.8, epochs=2, rounds=2, batch_size=128)
+        docs, Training(mask_rate=0.8, epochs=2, phases=2, batch_size=128)
     )
 
 
