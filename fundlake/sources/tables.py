@@ -83,8 +83,9 @@ class StoredTable:
         self._state.write({"segments": [self._write(rows)], "batches": {}})
 
     def clear(self) -> None:
-        """Leave the table without rows."""
-        self._state.write({"segments": [], "batches": {}})
+        """Leave the table without rows, and without a past whose folders would have to be kept."""
+        for _ in range(2):
+            self._state.write({"segments": [], "batches": {}})
 
     def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Store ``rows``, in place of any with the same key. Nothing else is written.
