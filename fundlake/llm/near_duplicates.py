@@ -77,7 +77,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     def search(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity)
 
-    bridges = lookup(tiles, shingled, "doc_id").groupBy("bucket", "low", "high")
+    bridges = tiles.join(shingled, "doc_id").groupBy("bucket", "low", "high")
     merged = connected_components(bridges.applyInArrow(search, _LINKS))
 
     labelled = _with_class(_with_class(originals, classes, "doc_id"), merged, "class_id")
@@ -133,10 +133,8 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     hashed = F.shiftrightunsigned(F.xxhash64(F.substring("signature", band * width + 1, width)), 2)
     entries = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     entries = entries.select((hashed - hashed % bands + band).alias("bucket"), "doc_id", "size")
-    extremes = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    )
-    shared = extremes.where(F.col("first") < F.col("last")).drop("last")
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    shared = buckets.where("n > 1").drop("n")
     return join_narrow(entries, shared, "bucket", "inner")
 
 
@@ -154,13 +152,13 @@ def _links_to_first(members: DataFrame, shingled: DataFrame, similarity: Similar
     pairs = members.select(F.col("doc_id").alias("node"), F.col("first").alias("target"))
     pairs = pairs.where(F.col("node") != F.col("target")).distinct()
     bags = shingled.select("doc_id", "shingles")
-    pairs = lookup(pairs, bags.toDF("node", "shingles"), "node")
-    return lookup(pairs, bags.toDF("target", "first_shingles"), "target").mapInArrow(verify, _LINKS)
+    pairs = pairs.join(bags.toDF("node", "shingles"), "node")
+    return pairs.join(bags.toDF("target", "first_shingles"), "target").mapInArrow(verify, _LINKS)
 
 
 def _with_class(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
     """Set ``class_id`` to the component of the column ``key``."""
-    found = lookup(rows, classes.toDF(key, "least"), key, "left")
+    found = rows.join(classes.toDF(key, "least"), key, "left")
     return found.withColumn("class_id", F.coalesce("least", key)).drop("least")
 
 
