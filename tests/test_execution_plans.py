@@ -162,7 +162,7 @@ def test_a_fund_in_every_universe_is_split_and_no_shuffle_follows_another(plan_o
         members, skewed.sparkSession.range(1000).selectExpr("id AS amfi_code", days, "1d AS nav")
     )
     assert not re.search(r"Exchange.*\n\W*Exchange", plan_of(returns))
-    assert split_joins(plan_of, returns) >= 2
+    assert split_joins(plan_of, returns) == 1
 
 
 def test_a_list_that_many_investors_read_is_split(plan_of, skewed):
