@@ -41,6 +41,8 @@ MOST_CUES = 20_000
 _STEM_LETTERS = 5
 # The likelihood-ratio statistic by which a cue must be over-represented among toxic texts.
 _LEAST_EVIDENCE = 12.0
+# On its own, a cue must also multiply the odds of toxicity by this much.
+_LEAST_ODDS_RATIO = 4.0
 _STEPS = 400
 _STEP_SIZE = 0.1
 # Each unit of weight costs as much as this many misjudged texts.
@@ -75,17 +77,25 @@ def train(
             _sample(unlabelled, most_unlabelled, confirmed=False)
         )
     )
-    sample = sample.withColumn("cues", F.split("cues", " "))
     tallies = F.count_if("confirmed").alias("toxic"), F.count_if(~F.col("confirmed")).alias("other")
     cues = _telling_cues(sample, tallies, prior)
     if not cues:
         return ToxicityModel(math.log(prior / (1 - prior)), {})
-    present = F.sort_array(F.filter("cues", lambda cue: cue.isin(cues)))
+
+    def number_cues(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = pa.array(cues)
+        for listed in slices:
+            lists = pc.split_pattern(listed, " ")
+            found = pc.index_in(lists.flatten(), known).fill_null(-1).to_numpy()
+            row, cue = _distinct_pairs(owners(lists.offsets.to_numpy()), found)
+            yield as_lists(cue.astype(np.int32), np.searchsorted(row, np.arange(len(listed) + 1)))
+
+    present = apply_to_texts(number_cues, "cues", "array<int>")
     cases = sample.groupBy(present.alias("cues")).agg(*tallies).orderBy("cues").toArrow()
     sets = cases["cues"].combine_chunks()
     bias, weights = fit_non_negative(
         owners(offsets_of(sets.value_lengths().to_numpy())),
-        pc.index_in(sets.flatten(), pa.array(cues)).to_numpy(),
+        sets.flatten().to_numpy(),
         cases["toxic"].to_numpy(),
         cases["other"].to_numpy(),
         prior,
@@ -96,14 +106,14 @@ def train(
 def train_from_labels(docs: DataFrame, labels: DataFrame, **bounds: int) -> ToxicityModel:
     """``train`` on the ``docs`` that ``labels`` marks ``toxic``, with all of them as unlabelled.
 
-    The other labels only serve to estimate the prior. Null labels are skipped, and a document
-    labelled both ways is toxic.
+    The other labels only serve to estimate the prior, in which copies count once as they do in
+    training. Null labels are skipped, and a text labelled both ways is toxic.
     """
-    marks = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
-    confirmed, marked = marks.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    toxic_ids = marks.where(F.col("toxic") == 1).select("doc_id")
-    toxic = join_narrow(docs.select("doc_id", "text"), toxic_ids, "doc_id", "semi")
-    return train(toxic, docs, (confirmed + 0.1) / (marked + 1), **bounds)
+    marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna().distinct()
+    marked = join_narrow(docs.select("doc_id", "text"), marks, "doc_id", "inner")
+    distinct = marked.groupBy(F.xxhash64("text")).agg(F.bool_or("toxic").alias("toxic"))
+    confirmed, labelled = distinct.agg(F.count_if("toxic"), F.count("*")).first()
+    return train(marked.where("toxic"), docs, (confirmed + 0.1) / (labelled + 1), **bounds)
 
 
 def score(model: ToxicityModel, text: Column | str = "text") -> Column:
@@ -165,9 +175,14 @@ def _find_cues(
     forms = pa.concat_arrays([words.vocabulary, stems])
     known = forms.drop_null().unique() if known is None else known
     found = pc.index_in(forms, known).fill_null(-1).to_numpy().reshape(2, -1)[:, words.codes]
-    pairs = np.sort((owners(words.offsets) << 32 | found)[found >= 0])
+    return *_distinct_pairs(owners(words.offsets), found), known
+
+
+def _distinct_pairs(rows: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both sides of the sorted, distinct pairs whose cue is not negative."""
+    pairs = np.sort((rows << 32 | cues)[cues >= 0])
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF, known
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _sample(docs: DataFrame, size: int, confirmed: bool) -> DataFrame:
@@ -200,10 +215,13 @@ def _telling_cues(sample: DataFrame, tallies: tuple[Column, Column], prior: floa
         surprise(seen, rate * texts) + surprise(texts - seen, (1 - rate) * texts)
         for seen, texts in ((toxic, toxic_texts), (other, other_texts))
     )
-    counts = sample.select("confirmed", F.explode("cues").alias("cue")).groupBy("cue").agg(*tallies)
-    telling = counts.where(
-        (toxic * other_texts > other * toxic_texts)
-        & (evidence >= _LEAST_EVIDENCE)
-        & (F.col("cue") != "")
+    listed = sample.select("confirmed", F.explode(F.split("cues", " ")).alias("cue"))
+    toxic_rate = toxic / toxic_texts
+    clean_rate = (other / other_texts - prior * toxic_rate) / (1 - prior)
+    telling = (
+        listed.where(F.col("cue") != "")
+        .groupBy("cue")
+        .agg(*tallies)
+        .where((toxic_rate > _LEAST_ODDS_RATIO * clean_rate) & (evidence >= _LEAST_EVIDENCE))
     )
     return [row.cue for row in telling.orderBy(evidence.desc(), "cue").limit(MOST_CUES).collect()]
