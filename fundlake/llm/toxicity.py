@@ -37,6 +37,7 @@ ship_to_executors(__name__)
 
 # The size of the model, however many texts it is trained on.
 MOST_CUES = 20_000
+_LONGEST_CUE_BYTES = 100
 
 _STEM_LETTERS = 5
 # The likelihood-ratio statistic by which a cue must be over-represented among toxic texts.
@@ -219,7 +220,7 @@ def _telling_cues(sample: DataFrame, tallies: tuple[Column, Column], prior: floa
     toxic_rate = toxic / toxic_texts
     clean_rate = (other / other_texts - prior * toxic_rate) / (1 - prior)
     telling = (
-        listed.where(F.col("cue") != "")
+        listed.where(F.octet_length("cue").between(1, _LONGEST_CUE_BYTES))
         .groupBy("cue")
         .agg(*tallies)
         .where((toxic_rate > _LEAST_ODDS_RATIO * clean_rate) & (evidence >= _LEAST_EVIDENCE))

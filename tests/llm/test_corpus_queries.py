@@ -2,14 +2,17 @@
 
 import re
 import zlib
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fundlake.llm import queries
-from fundlake.llm.corpus import read_table
-from tests.comparing import assert_same_rows, run_sql, values
+from fundlake.llm.corpus import read_table, tokenizer_file
+from tests.comparing import assert_same_rows, run_sql, tuples, values
 from tests.llm.texts import ODD_DOCS, SYLLABLES, prose
 
 DOCUMENTS = "doc_id long, text string, lang string"
@@ -53,6 +56,28 @@ def test_scores_and_segmentations_cover_every_document(spark, data_dirs):
     ).count() == count
 
 
+def test_pieces_carry_the_checksums_of_their_tokens_and_fill_their_sequences(spark, data_dirs):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER)), []
+    for doc in read_table(spark, data_dirs["sf0.001"], "documents").orderBy("doc_id").collect():
+        ids = np.array([*tokenizer.encode(doc.text, add_special_tokens=False).ids, 0], "<u4")
+        for piece, (start, end) in enumerate(pairwise([0, *reversed(range(len(ids), 0, -2048))])):
+            expected.append((doc.doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
+    plan = queries.packed_pieces(spark, data_dirs["sf0.001"])
+    assert tuples(plan.drop("sequence_id", "offset")) == expected
+    sequences, tokens = plan.agg(F.count_distinct("sequence_id"), F.sum("length")).first()
+    assert sequences < tokens / 2048 + 2
+
+
+def test_equal_documents_share_a_class_and_most_others_stay_alone(spark, data_dirs):
+    docs = read_table(spark, data_dirs["sf0.01"], "documents")
+    classed = queries.near_duplicate_classes(spark, data_dirs["sf0.01"]).join(docs, "doc_id")
+    distinct = (
+        F.count_distinct(*columns) for columns in (["text"], ["text", "class_id"], ["class_id"])
+    )
+    texts, pairs, classes = classed.agg(*distinct).first()
+    assert texts == pairs and 0.95 * texts < classes < texts
+
+
 @pytest.fixture
 def run_pipeline(spark, frame, cluttered, tmp_path):
     def run(docs, labels):
