@@ -4,10 +4,11 @@ Texts whose signatures agree in a whole band share a bucket. The classes are the
 components of all pairs in a bucket that are truly similar, yet those pairs are never listed:
 
 1. Exact copies are reduced to one representative.
-2. Each member of a bucket is compared with the bucket's first. That settles groups of near copies
-   of any size with work in proportion to it.
+2. Each member of a bucket is compared with the bucket's first, in a random order of all texts.
+   That settles groups of near copies of any size with work in proportion to it.
 3. Only buckets that still hold several classes are searched for links between those, in tiles of
-   bounded size.
+   bounded size. Texts with too many shingles that no other has cannot match each other, so the
+   many that merely share a passage are not compared.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.batches import as_binaries, bytes_of, in_slices
+from fundlake.llm.batches import as_binaries, bytes_of, in_slices, owners
 from fundlake.llm.components import connected_components
 from fundlake.llm.corpus import id_and_text
-from fundlake.llm.probminhash import Bags, Comparer, shingle, signatures
+from fundlake.llm.probminhash import TOLERANCE, Bags, Comparer, shingle, signatures
 from fundlake.operators.frames import join_narrow, lookup
 from fundlake.runtime import checkpoint, ship_to_executors
 
@@ -72,7 +73,11 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     )
 
     classes = connected_components(_links_to_first(members, shingled, similarity))
-    tiles = _tiles(_with_class(members, classes, "doc_id"), similarity.block_bytes)
+    undecided = checkpoint(_in_mixed_buckets(_with_class(members, classes, "doc_id")))
+    shingled = join_narrow(shingled, undecided.select("doc_id").distinct(), "doc_id", "semi")
+    tiles = _tiles(
+        checkpoint(_with_loners(undecided, shingled, similarity.threshold)), similarity.block_bytes
+    )
 
     def search(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity)
@@ -133,7 +138,8 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     hashed = F.shiftrightunsigned(F.xxhash64(F.substring("signature", band * width + 1, width)), 2)
     entries = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     entries = entries.select((hashed - hashed % bands + band).alias("bucket"), "doc_id", "size")
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    first = F.min_by("doc_id", F.hash("doc_id"))
+    buckets = entries.groupBy("bucket").agg(first.alias("first"), F.count("*").alias("n"))
     shared = buckets.where("n > 1").drop("n")
     return join_narrow(entries, shared, "bucket", "inner")
 
@@ -162,29 +168,81 @@ def _with_class(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
     return found.withColumn("class_id", F.coalesce("least", key)).drop("least")
 
 
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    mixed = members.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
+    return lookup(members.drop("first"), mixed.where("mixed"), "bucket", "semi")
+
+
+def _with_loners(members: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
+    """Drop the members that can match nothing, and mark as ``loner`` those that match no loner.
+
+    Two texts that have the parts ``a`` and ``b`` of their weight in common with anyone at all have
+    a similarity of at most ``1 / (1 / a + 1 / b - 1)``.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bags = Bags.of(batch["shingles"])
+            texts = batch.drop_columns("shingles").take(owners(bags.offsets))
+            listed = texts.append_column("share", pa.array(bags.shares()))
+            yield listed.append_column("key", pa.array(bags.keys.view(np.int64)))
+
+    texts = shingled.select("doc_id", F.hash("shingles").alias("version"), "shingles")
+    own = (
+        texts.mapInArrow(list_shingles, "doc_id long, version int, share double, key long")
+        .groupBy("key")
+        .agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "version", "share")))
+        .where("n = 1")
+        .groupBy("doc_id", "version")
+        .agg(F.sum("share").alias("own"))
+    )
+    common = texts.drop("shingles").join(own, ["doc_id", "version"], "left").groupBy("doc_id")
+    common = common.agg(F.expr(f"1 - min(coalesce(own, 0)) + {TOLERANCE} AS common"))
+    hopeful = members.join(common.where(F.col("common") >= threshold), "doc_id")
+    return hopeful.withColumn("loner", F.col("common") < 2 * threshold / (1 + threshold))
+
+
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Deal the members of buckets with several classes into blocks, and pair the blocks as tiles.
 
-    Where a bucket needs several blocks, its largest class gets blocks of its own, which need not
-    meet each other. A huge group of copies thus only meets the few strangers in its buckets.
+    Where a bucket needs several blocks, its loners get blocks of their own, which need not meet
+    each other, and so does the largest class among the rest. A huge group of copies, or of texts
+    around one passage, thus only meets the few strangers in its buckets.
     """
-    shares = members.groupBy("bucket", "class_id").agg(F.sum("size").alias("bytes"))
-    mixed = shares.groupBy("bucket").agg(
-        F.max(F.struct("bytes", "class_id")).alias("largest"), F.sum("bytes").alias("bytes")
+    loner, size = F.col("loner"), F.col("size")
+    parts = members.groupBy("bucket", "class_id").agg(
+        F.sum(size).alias("total"), F.sum(F.when(loner, 0).otherwise(size)).alias("sociable")
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("classes"),
+        F.sum("total").alias("total"),
+        F.sum("sociable").alias("sociable"),
+        F.max(F.struct("sociable", "class_id")).alias("largest"),
+    )
+    rows = lookup(members, buckets.where("classes > 1 AND sociable > 0"), "bucket")
+
+    def blocks(weight: Column, if_all_fit_one: int) -> Column:
+        needed = F.ceil(weight / block_bytes)
+        return F.when(F.col("total") > block_bytes, needed).otherwise(if_all_fit_one)
+
+    # The blocks are numbered in this order: the largest class, the others, the loners.
+    copies = blocks(F.col("largest.sociable"), 0)
+    others = blocks(F.col("sociable") - F.col("largest.sociable"), 1)
+    loners = blocks(F.col("total") - F.col("sociable"), 0)
+    last, luck = copies + others + loners - 1, F.xxhash64("doc_id")
+    is_loner = loner & (loners > 0)
+    is_copy = (copies > 0) & (F.col("class_id") == F.col("largest.class_id"))
+    block = (
+        F.when(is_loner, last - F.pmod(luck, loners))
+        .when(is_copy, F.pmod(luck, copies))
+        .otherwise(copies + F.pmod(luck, others))
     )
-    rows = lookup(members, mixed.where(F.col("bytes") > F.col("largest.bytes")), "bucket")
-
-    def blocks(size: Column) -> Column:
-        return F.ceil(size / block_bytes)
-
-    apart = F.when(F.col("bytes") > block_bytes, F.col("largest.bytes")).otherwise(0)
-    mingled, luck = blocks(F.col("bytes") - apart), F.xxhash64("doc_id")
-    is_apart = (apart > 0) & (F.col("class_id") == F.col("largest.class_id"))
-    block = F.when(is_apart, mingled + F.pmod(luck, blocks(apart))).otherwise(F.pmod(luck, mingled))
-    partners = F.when(is_apart, mingled).otherwise(mingled + blocks(apart))
-    dealt = rows.withColumn("block", block).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), partners - 1))
+    partners = (
+        F.when(is_loner, F.sequence(F.lit(0), last - loners))
+        .when(is_copy, F.sequence(copies, last))
+        .otherwise(F.sequence(F.lit(0), last))
     )
+    dealt = rows.withColumn("block", block).withColumn("partner", F.explode(partners))
     return dealt.select(
         "bucket",
         F.least("block", "partner").alias("low"),

@@ -24,7 +24,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _TAG_MASK = np.uint64(0xFF)
 # Rounding must not lose a pair that lies exactly on the threshold.
-_TOLERANCE = 1e-9
+TOLERANCE = 1e-9
 
 
 class Bags(NamedTuple):
@@ -45,6 +45,10 @@ class Bags(NamedTuple):
         starts = np.flatnonzero(fresh)
         return cls(hashes[starts[:-1]], np.diff(starts), np.searchsorted(starts, offsets))
 
+    def shares(self) -> np.ndarray:
+        """The weights, scaled to sum to 1 in each text."""
+        return self.weights / np.add.reduceat(self.weights, self.offsets[:-1])[owners(self.offsets)]
+
 
 def shingle(texts: pa.Array, size: int) -> pa.Array:
     """Per text, the sorted 64-bit hashes of all its runs of ``size`` lower-cased words, as bytes.
@@ -102,9 +106,8 @@ class Comparer:
 
     def __init__(self, bags: Bags) -> None:
         vocabulary, self._codes = np.unique(bags.keys, return_inverse=True)
-        totals = np.add.reduceat(bags.weights, bags.offsets[:-1])
         self._starts, self._lengths = bags.offsets[:-1], np.diff(bags.offsets)
-        self._shares = bags.weights / np.repeat(totals, self._lengths)
+        self._shares = bags.shares()
         self._scratch = np.zeros(len(vocabulary))
 
     def similar(
@@ -123,7 +126,7 @@ class Comparer:
         self._scratch[self._codes[own]] = 0
         mine_shared = np.add.reduceat(mine, offsets[:-1])
         theirs_shared = np.add.reduceat(theirs * (mine > 0), offsets[:-1])
-        both, least = mine_shared * theirs_shared, threshold - _TOLERANCE
+        both, least = mine_shared * theirs_shared, threshold - TOLERANCE
         found = set()
         for other in np.flatnonzero(both > least * (mine_shared + theirs_shared - both)):
             run, group = slice(offsets[other], offsets[other + 1]), int(groups[other])

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fundlake.llm import near_duplicates
 from fundlake.llm.components import connected_components
 from fundlake.llm.near_duplicates import Similarity, drop_duplicates, duplicate_classes
 from fundlake.llm.probminhash import Bags, Comparer, shingle, signatures
@@ -71,6 +72,7 @@ def families():
     texts += [" ".join(words(300, "chain")[start : start + 100]) for start in range(0, 160, 8)]
     texts += [f"{prose(60, 'boilerplate')} {prose(12, own)}" for own in range(15)]
     texts += [texts[3].upper(), texts[3].replace(" ", "\n"), texts[-1] + " too"]
+    texts += [f"{prose(60, 'header')} {prose(own, own)}" for own in range(40)]
     docs = dict(zip(dice.sample(range(-500, 500), len(texts)), texts))
     links = [(a, b) for a, b in combinations(docs, 2) if similarity(docs[a], docs[b]) > 0.8 - 1e-9]
     return docs, least_of_components(docs, links)
@@ -94,6 +96,17 @@ def test_a_large_group_of_near_copies_is_one_class_beside_a_stranger_with_the_le
     ) == [(0, 1), (1, 2999)]
 
 
+def test_texts_that_only_share_a_passage_are_never_tiled(frame, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was searched")
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tile", refuse)
+    rows = [
+        (n, f"{prose(60, 'passage')} {n} {n}a {n}b {n}c {n}d {n}e {n}f {n}g") for n in range(500)
+    ]
+    assert duplicate_classes(frame(rows, DOCS)).where("class_id = doc_id").count() == 500
+
+
 def test_odd_rows(cluttered):
     rows = [*ODD_DOCS, (7, f"{VERY_LONG} more"), (8, "la mi"), (9, "LA  mi"), (10, "la")]
     docs = cluttered(rows, DOCS)
