@@ -1,39 +1,59 @@
 """From raw documents to packed training sequences: filter, deduplicate and pack.
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder, whose
-``documents`` and ``labels`` the two filters learn from. All but the last keep whole rows.
+``documents`` and ``labels`` the two filters learn from. All but the last keep whole rows, with any
+extra columns unchanged. Every stage reads texts to their end, and passes an empty table on empty.
+
+Run it as ``python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.llm import language, near_duplicates, toxicity
 from fundlake.llm.corpus import read_table
 from fundlake.llm.queries import packing_plan
-from fundlake.runtime import scratch_dir
+from fundlake.runtime import build_session, scratch_dir
 from fundlake.sources import files
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one known language. Those without a letter go."""
+    """Keep the documents that are clearly in one known language.
+
+    Null and empty texts go, as do those without a letter and those on which two languages tie.
+    Repeated rows stay or go together, and nulls in other columns do not matter.
+    """
     dictionaries = language.train_dictionaries(read_table(spark, sf_dir, "documents"))
     return language.keep_identified(docs, dictionaries)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Without toxic labels all stay."""
+    """Drop the documents that are more likely toxic than not, or exactly as likely.
+
+    Null and empty texts count as free of cues. Repeated rows stay or go together, and nulls in
+    other columns do not matter. Without toxic labels all documents stay.
+    """
     corpus, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     return toxicity.keep_clean(docs, toxicity.train_from_labels(corpus, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group of exact and near copies."""
+    """Keep one row, that of the least id, of each group of exact and near copies.
+
+    Null, empty and blank texts are one group. Of repeated rows one stays; rows without an id all
+    do.
+    """
     return near_duplicates.drop_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. A null text is empty."""
+    """One row per piece of a document, with its place in a sequence.
+
+    A null or empty text is the end token alone. Rows with null or repeated ids are each packed.
+    """
     return packing_plan(docs)
 
 
@@ -57,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(result)
         docs = spark.read.parquet(result)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="gets one new sub-folder per stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus_dir, arguments.out_dir).show()
