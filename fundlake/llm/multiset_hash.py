@@ -22,7 +22,10 @@ _ENTRY_BITS = 16
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text, as an array of lanes; all zero if it is null or empty."""
+    """The fingerprint of a whole text, as an array of lanes; all zero if it is null or empty.
+
+    It depends on nothing but the text, however long: equal texts get equal fingerprints.
+    """
     lines = F.split(F.coalesce(text, F.lit("")), r"[\r\n]+")
     digests = F.transform(F.array_remove(lines, ""), lambda line: F.unhex(F.md5(line)))
 
