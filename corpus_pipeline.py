@@ -43,8 +43,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the least id, of each group of exact and near copies.
 
-    Null, empty and blank texts are one group. Of repeated rows one stays; rows without an id all
-    do.
+    Null, empty and blank texts are one group. Of repeated rows one stays. Rows without an id cannot
+    be told apart and all stay.
     """
     return near_duplicates.drop_duplicates(docs)
 
