@@ -46,12 +46,11 @@ def correlated_funds(
     series = series.where(F.col("last_date") == series.agg(F.max("last_date")).first()[0])
     series = series.where("eligible").select("amfi_code", "returns")
     broadcast = series.sparkSession.sparkContext.broadcast
-    pivots = broadcast(_choose_pivots(series))
-    trial = series.orderBy(F.hash("amfi_code"), "amfi_code").limit(_TRIAL_FUNDS).toArrow()
+    funds = series.count()
+    pivots = broadcast(_choose_pivots(_draw(series, math.isqrt(funds), funds, "pivots")))
+    trial = broadcast(_draw(series, _TRIAL_FUNDS, funds, "trial"))
     # No pivot is without a fund, so one more than ``count`` always gives enough peers.
-    probes = max(
-        count + 1, _probes_needed(series, pivots, broadcast(trial), count, recall, tolerance)
-    )
+    probes = max(count + 1, _probes_needed(series, pivots, trial, count, recall, tolerance))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,13 +89,18 @@ def _recent_returns(panel: DataFrame, days: int) -> DataFrame:
     )
 
 
-def _choose_pivots(series: DataFrame) -> np.ndarray:
-    """A repeatable sample of funds, so that crowded parts of the market get more pivots.
+def _draw(series: DataFrame, size: int, funds: int, seed: str) -> pa.Table:
+    """A repeatable sample of ``size`` of the ``funds`` series, thinned before it is gathered."""
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "amfi_code"), F.lit(max(funds, 1)))
+    return series.where(ticket < 2 * size + 30).orderBy(ticket, "amfi_code").limit(size).toArrow()
+
+
+def _choose_pivots(sample: pa.Table) -> np.ndarray:
+    """Pivots from a sample of funds, so that crowded parts of the market get more of them.
 
     No two pivots move alike, which leaves each with at least its own fund filed under it. Even
     for a billion funds with a year of returns each, the pivots take under 50 MB.
     """
-    sample = series.orderBy(F.xxhash64("amfi_code")).limit(math.isqrt(series.count())).toArrow()
     directions = _directions(sample["returns"]).astype(np.float32)
     repeats_earlier = np.zeros(len(directions), bool)
     for start in range(0, len(directions), _STRIP):
