@@ -45,17 +45,15 @@ def load_vocabulary(model_path: str) -> Vocabulary:
     ids = range(len(model))
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     probe = " A  ﬁ\n"
-    if not all(
-        map(model.is_byte, byte_ids)
-    ) or model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
+    keeps_text = model.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
+    if not keeps_text or not all(map(model.is_byte, byte_ids)):
         raise ValueError(f"{model_path} lacks byte fallback or normalises its input")
-    silent = (model.is_control, model.is_unknown, model.is_unused)
-    spellings = [
-        b""
-        if any(test(i) for test in silent)
-        else model.id_to_piece(i).replace(_SPACE_MARK, " ").encode()
-        for i in ids
-    ]
+
+    def spelling(piece: int) -> bytes:
+        silent = model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece)
+        return b"" if silent else model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode()
+
+    spellings = list(map(spelling, ids))
     scores = np.array([model.get_score(i) for i in ids])
     if np.array_equal(scores, scores.round()):
         shares = 1 / np.arange(1, len(ids) + 1)

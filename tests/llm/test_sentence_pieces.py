@@ -1,6 +1,7 @@
 """N-best segmentation against listing every segmentation, and exact round trips."""
 
 import random
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -74,6 +75,21 @@ def test_sentencepiece_decodes_our_ids_and_we_decode_its(spark, frame, vocabular
     assert [text for (text,) in decoded.collect()] == [*texts, "", "", "\N{REPLACEMENT CHARACTER}"]
 
 
+def test_a_unigram_model_gets_the_n_best_that_sentencepiece_finds(frame, vocabulary, tmp_path):
+    messages = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    definition = messages.ModelProto.FromString(Path(tokenizer_file(PIECE_MODEL)).read_bytes())
+    definition.trainer_spec.model_type = messages.TrainerSpec.UNIGRAM
+    for piece, score in zip(definition.pieces, vocabulary.scores):
+        piece.score = score
+    (tmp_path / "unigram.model").write_bytes(definition.SerializeToString())
+    model = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
+    unigram = sentence_pieces.load_vocabulary(str(tmp_path / "unigram.model"))
+
+    text = "Unbelievably, the naïve lattice  searches backwards.\n"
+    found = sentence_pieces.encode_n_best(frame([(1, text)], DOCS), unigram, 10).collect()
+    assert [row.ids for row in found] == model.nbest_encode_as_ids(text, 10)
+
+
 def test_odd_rows_survive_a_round_trip(spark, cluttered, vocabulary):
     docs = [*ODD_DOCS, (7, "a\N{LOWER ONE EIGHTH BLOCK}mark"), (8, "ab" * 4000)]
     found = sentence_pieces.encode_n_best(cluttered(docs, DOCS), vocabulary, 2)
