@@ -167,8 +167,7 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray, np.
     counts = checkpoint(
         texts.mapInArrow(count_words, "word string, uses long").groupBy("word").agg(total)
     )
-    short = counts.where(F.octet_length("word") <= _LONGEST_KNOWN_BYTES)
-    frequent = short.orderBy(F.desc("uses"), "word").limit(size).toArrow()
+    frequent = _commonest(counts.where(F.octet_length("word") <= _LONGEST_KNOWN_BYTES), size)
     uses = frequent["uses"].to_numpy()
     rare_uses = (counts.agg(total).first()[0] or 0) - uses.sum()
     # Each distinct word counts once here, as rare words are spelled more like those than like text.
@@ -180,6 +179,18 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray, np.
     return frequent["word"].to_pylist(), np.append(uses, rare_uses + 1), spelling
 
 
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
+    """The ``size`` most used words.
+
+    The count that the last of them has is found first, since a plain limit would send that many
+    words from every partition to one task.
+    """
+    levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(size).toArrow()
+    enough = levels["uses"].to_numpy()[levels["count"].to_numpy().cumsum() >= size]
+    contenders = counts.where(F.col("uses") >= int(enough.max(initial=0)))
+    return contenders.orderBy(F.desc("uses"), "word").limit(size).toArrow()
+
+
 def _spelling_scores(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
     content, offsets = bytes_of(words)
     return np.bincount(owners(offsets), spelling[content], len(words)) + spelling[_END_OF_WORD]
