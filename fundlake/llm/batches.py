@@ -23,7 +23,7 @@ NON_ALPHANUMERICS = r"[^\pL\pM\pN]+"
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
-_WINDOW_BYTES = 16 << 20
+_WINDOW_BYTES = 12 << 20
 
 
 class Words(NamedTuple):
@@ -48,6 +48,7 @@ def apply_to_texts(
         yield from function(
             texts[part] for texts in arrays for part in slices_of(texts, SLICE_BYTES)
         )
+        _release_memory()
 
     return F.arrow_udf(sliced, returns)(plain_text(text))
 
@@ -66,6 +67,7 @@ def in_slices(
     for batch in batches:
         for part in slices_of(batch["text"], size):
             yield batch[part]
+    _release_memory()
 
 
 def split_words(texts: pa.Array, separators: str = WHITE_SPACE) -> Words:
@@ -127,7 +129,7 @@ def in_windows(
     """Cut texts into chunks, and give runs of slices one vocabulary, to work on each chunk once.
 
     ``find_cuts`` marks the bytes at which a chunk starts. Yields a window's distinct chunks, and
-    its slices with their texts in terms of these.
+    its slices with their texts in terms of these; that list is emptied before the next is read.
     """
     window, size = [], 0
     for batch in in_slices(batches):
@@ -135,7 +137,8 @@ def in_windows(
         size += batch.nbytes
         if size >= _WINDOW_BYTES:
             yield _share_vocabulary(window)
-            window, size = [], 0
+            window.clear()
+            size = 0
     if window:
         yield _share_vocabulary(window)
 
@@ -153,9 +156,19 @@ def cut_texts(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) ->
 def _share_vocabulary(
     window: list[tuple[pa.RecordBatch, Words]],
 ) -> tuple[pa.Array, list[tuple[pa.RecordBatch, Words]]]:
-    shared = pa.concat_arrays([words.vocabulary for _, words in window]).dictionary_encode()
+    _release_memory()
+    vocabularies = pa.concat_arrays([words.vocabulary for _, words in window])
+    # The system's allocator returns the outgrown hash tables at once.
+    shared = pc.dictionary_encode(vocabularies, memory_pool=pa.system_memory_pool())
     renumbered = shared.indices.to_numpy()
     for place, (batch, words) in enumerate(window):
         window[place] = batch, Words(shared.dictionary, renumbered[words.codes], words.offsets)
         renumbered = renumbered[len(words.vocabulary) :]
+    _release_memory()
     return shared.dictionary, window
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and Arrow and NumPy each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -37,7 +37,8 @@ def test_windows_share_a_vocabulary_and_lose_nothing(monkeypatch):
     monkeypatch.setattr(batches, "_WINDOW_BYTES", 30)
     texts = ["a b b", "", " b c", "é  a", "d"]
     rows = [pa.record_batch({"text": [text, text]}) for text in texts]
-    windows = list(batches.in_windows(rows, lambda content: content == ord(" ")))
+    found = batches.in_windows(rows, lambda content: content == ord(" "))
+    windows = [(chunks, list(parts)) for chunks, parts in found]
     assert 1 < len(windows) < len(texts)
     assert all(len(chunks) == len(chunks.unique()) for chunks, _ in windows)
     joined = ["".join(text) for _, parts in windows for _, words in parts for text in unpack(words)]
