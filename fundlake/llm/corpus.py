@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,3 +36,9 @@ def in_fold(fold: int, folds: int) -> Column:
 def lottery(text: Column | str) -> Column:
     """A number in [0, 1) that depends on the text alone, for samples that survive a retry."""
     return F.shiftrightunsigned(F.xxhash64(text), 11) / float(1 << 53)
+
+
+def release_finished_steps(spark: SparkSession) -> None:
+    """Let Spark free the shuffles behind checkpoints now, and not at some later collection."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

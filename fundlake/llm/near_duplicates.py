@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fundlake.llm.batches import as_binaries, bytes_of, in_slices, owners
 from fundlake.llm.components import connected_components
-from fundlake.llm.corpus import id_and_text
+from fundlake.llm.corpus import id_and_text, release_finished_steps
 from fundlake.llm.probminhash import TOLERANCE, Bags, Comparer, shingle, signatures
 from fundlake.operators.frames import join_narrow, lookup
 from fundlake.runtime import checkpoint, ship_to_executors
@@ -73,17 +73,20 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     )
 
     classes = connected_components(_links_to_first(members, shingled, similarity))
+    release_finished_steps(docs.sparkSession)
     undecided = checkpoint(_in_mixed_buckets(_with_class(members, classes, "doc_id")))
     shingled = join_narrow(shingled, undecided.select("doc_id").distinct(), "doc_id", "semi")
     tiles = _tiles(
         checkpoint(_with_loners(undecided, shingled, similarity.threshold)), similarity.block_bytes
     )
+    release_finished_steps(docs.sparkSession)
 
     def search(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity)
 
     bridges = tiles.join(shingled, "doc_id").groupBy("bucket", "low", "high")
     merged = connected_components(bridges.applyInArrow(search, _LINKS))
+    release_finished_steps(docs.sparkSession)
 
     labelled = _with_class(_with_class(originals, classes, "doc_id"), merged, "class_id")
     rows = lookup(signed, labelled.select("digest", "class_id"), "digest", "left")
