@@ -17,5 +17,9 @@ class WarehouseNotReadyError(FundlakeError):
     """The warehouse is missing, lacks a table, or its last load did not finish."""
 
 
+class OccupiedOutputError(FundlakeError):
+    """The place for a result holds something that is not an earlier result."""
+
+
 class MissingOutputError(FundlakeError):
     """A job ended without one of the results it should have saved."""

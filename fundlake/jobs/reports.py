@@ -25,7 +25,6 @@ from fundlake.operators import (
 )
 from fundlake.runtime import checkpoint, map_concurrently, persisted, run_concurrently
 from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
-from fundlake.sources.csv_files import write_wide_csv
 from fundlake.sources.results import ResultFolder
 from fundlake.sources.schemas import NAV_HISTORY, NAV_PAYLOADS
 from fundlake.sources.warehouse import Warehouse
@@ -144,12 +143,8 @@ def publish_returns_matrix(
     # The header is one row of the matrix, and the only one that is collected.
     headings = ["date", *map(str, sorted(code for (code,) in listed.collect()))]
     cells = F.array_prepend(F.col("returns").cast("array<string>"), F.col("date").cast("string"))
-    write_wide_csv(
-        matrix.orderBy("date"),
-        cells,
-        headings,
-        ResultFolder(spark, output_dir).location("returns_matrix"),
-    )
+    results = ResultFolder(spark, output_dir)
+    results.save_wide_csv("returns_matrix", matrix.orderBy("date"), cells, headings)
     return matrix
 
 

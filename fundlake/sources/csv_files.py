@@ -26,8 +26,8 @@ _DIALECT = {
 RECORDS_PER_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, path: str, split_files: bool = True) -> None:
-    """Write a CSV dataset in place of an earlier one. Arrays are written as JSON.
+def write_csv(rows: DataFrame, path: str, split_files: bool = True, mode: str = "error") -> None:
+    """Write a CSV dataset, by default only where nothing is yet. Arrays are written as JSON.
 
     Part files are numbered in the order of ``rows``, so a sorted input reads back sorted. Without
     ``split_files``, each task's rows stay in one file however many they are.
@@ -35,13 +35,15 @@ def write_csv(rows: DataFrame, path: str, split_files: bool = True) -> None:
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     flat = rows.withColumns({name: F.to_json(name) for name in arrays})
     most = RECORDS_PER_FILE if split_files else 0
-    flat.write.options(**_DIALECT, maxRecordsPerFile=most).csv(path, mode="overwrite")
+    flat.write.options(**_DIALECT, maxRecordsPerFile=most).csv(path, mode=mode)
 
 
-def write_wide_csv(rows: DataFrame, cells: Column, headings: Sequence[str], path: str) -> None:
+def write_wide_csv(
+    rows: DataFrame, cells: Column, headings: Sequence[str], path: str, mode: str = "error"
+) -> None:
     """Like :func:`write_csv`, for an array of plain ``cells`` too many to be Spark columns."""
     lines = rows.select(F.array_join(cells, ",", "").alias(",".join(headings)))
-    lines.write.csv(path, mode="overwrite", header=True, sep="\t")
+    lines.write.csv(path, mode=mode, header=True, sep="\t")
 
 
 def read_csv(

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from fundlake.errors import MissingOutputError
+from fundlake.errors import MissingOutputError, OccupiedOutputError
 from fundlake.runtime import map_concurrently
 from fundlake.sources import files
-from fundlake.sources.csv_files import read_csv, write_csv
+from fundlake.sources.csv_files import read_csv, write_csv, write_wide_csv
+
+# How the names begin of all that a Spark write leaves in its folder, whether or not it finished.
+_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
 
 
 @dataclass(frozen=True)
 class ResultFolder:
-    """Each result has a sub-folder, which a rerun replaces. Nothing else in the folder changes."""
+    """Each result has a sub-folder, which a rerun replaces. Nothing else in the folder changes.
+
+    A file of a result's name, or a sub-folder with other files than Spark's, stops the write.
+    """
 
     spark: SparkSession
     path: str
@@ -26,18 +32,25 @@ class ResultFolder:
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a result as Parquet and return it as read back."""
-        rows.write.parquet(self.location(name), mode="overwrite")
+        rows.write.parquet(self._replaceable(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.location(name))
 
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a result without arrays as CSV with a header and return it as read back."""
-        write_csv(rows, self.location(name))
+        write_csv(rows, self._replaceable(name), mode="overwrite")
         return read_csv(self.spark, self.location(name), rows.schema, multiLine=True)
 
+    def save_wide_csv(
+        self, name: str, rows: DataFrame, cells: Column, headings: Sequence[str]
+    ) -> None:
+        """Save a result as CSV with one column for each element of the array ``cells``."""
+        write_wide_csv(rows, cells, headings, self._replaceable(name), mode="overwrite")
+
     def publish(self, reports: Mapping[str, DataFrame]) -> None:
         """Save several results side by side, each as CSV with a header."""
+        paths = {name: self._replaceable(name) for name in reports}
         map_concurrently(
-            self.spark, lambda name: write_csv(reports[name], self.location(name)), reports
+            self.spark, lambda name: write_csv(reports[name], paths[name], mode="overwrite"), paths
         )
 
     def require(self, *names: str) -> None:
@@ -45,3 +58,12 @@ class ResultFolder:
         absent = [name for name in names if not files.is_complete(self.spark, self.location(name))]
         if absent:
             raise MissingOutputError(f"Missing output in {self.path}: {', '.join(absent)}")
+
+    def _replaceable(self, name: str) -> str:
+        """A result's location, once it is known to hold nothing but an earlier result."""
+        location = self.location(name)
+        entries = files.matching_names(self.spark, files.literally(location), "*")
+        foreign = any(not entry.startswith(_WRITTEN_BY_SPARK) for entry in entries)
+        if foreign or files.is_file(self.spark, location):
+            raise OccupiedOutputError(f"{location} is not an earlier result and was left as it is")
+        return location
