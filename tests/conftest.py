@@ -59,7 +59,8 @@ class DataDirs(dict):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    session = build_session("fundlake-tests", "local[*]", _TEST_SETTINGS | shared)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("fundlake-tests", "local[*,2]", _TEST_SETTINGS | shared)
     session.sparkContext.setLogLevel("OFF")
     return session
 
