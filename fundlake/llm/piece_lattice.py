@@ -3,7 +3,8 @@
 A forward Viterbi pass gives every node the best score from the start. As the heuristic of a
 backward A* search that is exact, so complete paths leave the queue in order of score.
 
-No piece reaches from a word into the next, so a text's lattice is a chain of word lattices. Each
+Every path passes between two characters that no piece joins, so a text's lattice is a chain of the
+lattices of the words between such places. Those are short even in scripts without spaces. Each
 distinct word is solved once. The ``n`` best paths can differ from the best only in the ``n - 1``
 words whose runner-up costs least, and only those are searched.
 """
@@ -23,7 +24,6 @@ from fundlake.runtime import ship_to_executors
 
 ship_to_executors(__name__)
 
-_SPACE = ord(" ")
 # The loss of the runner-up where there is only one path.
 _NO_RUNNER_UP = 1 << 60
 _LATTICE_BYTES = 1 << 20
@@ -35,7 +35,8 @@ class Trie(NamedTuple):
     Per state and quarter of the byte values, ``branches`` has a bit for each byte that can follow
     and ``first_child`` the state that the lowest of them leads to. ``piece_at`` is the piece that
     a state spells, or -1. ``fallback`` has the piece for each byte of a character that has none
-    itself. Scores are whole numbers, so that ties are exact.
+    itself. Scores are whole numbers, so that ties are exact. ``apart`` tells for two bytes whether
+    the second opens a character and follows the first in no piece.
     """
 
     branches: np.ndarray
@@ -43,6 +44,7 @@ class Trie(NamedTuple):
     piece_at: np.ndarray
     fallback: np.ndarray
     scores: np.ndarray
+    apart: np.ndarray
 
     @classmethod
     def of(cls, pieces: dict[bytes, int], fallback: Sequence[int], scores: np.ndarray) -> Trie:
@@ -54,7 +56,16 @@ class Trie(NamedTuple):
         branches = np.packbits(follows, bitorder="little").view("<u8")
         first_child = 1 + offsets_of(np.bitwise_count(branches))
         piece_at = np.array([pieces.get(prefix, -1) for prefix in ordered], np.int32)
-        return cls(branches, first_child, piece_at, np.array(fallback, np.int32), scores)
+        apart = np.tile(_opens_character(np.arange(256)), (256, 1))
+        for pair in {pair for piece in pieces for pair in pairwise(piece)}:
+            apart[pair] = False
+        return cls(branches, first_child, piece_at, np.array(fallback, np.int32), scores, apart)
+
+    def find_cuts(self, content: np.ndarray) -> np.ndarray:
+        """Marks the bytes that start a word, because no piece can reach into them."""
+        cuts = np.ones(len(content), bool)
+        cuts[1:] = self.apart[content[:-1], content[1:]]
+        return cuts
 
     def follow(self, states: np.ndarray, content: np.ndarray) -> np.ndarray:
         """The state after each state's byte, or 0 if no piece goes on like that."""
@@ -168,15 +179,13 @@ class Segmenter:
             yield [(score - loss, _interleave(settled, choices)) for loss, choices in found]
 
 
-def word_starts(content: np.ndarray) -> np.ndarray:
-    """Marks the first space of each run of spaces."""
-    spaces = content == _SPACE
-    return spaces & np.diff(spaces, prepend=False)
+def _opens_character(content: np.ndarray) -> np.ndarray:
+    return content & 0xC0 != 0x80
 
 
 def _edges(content: np.ndarray, word_end: np.ndarray, trie: Trie) -> list[np.ndarray]:
     """First byte, last byte and piece of every match within a word, ordered by last byte."""
-    opens_character = content & 0xC0 != 0x80
+    opens_character = _opens_character(content)
     character = opens_character.cumsum()
     has_piece = np.zeros(len(content) + 1, bool)
     start = end = np.flatnonzero(opens_character)

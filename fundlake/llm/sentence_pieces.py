@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from fundlake.llm.batches import as_binaries, as_lists, bytes_of, in_windows, offsets_of
 from fundlake.llm.corpus import id_and_text
-from fundlake.llm.piece_lattice import Segmenter, Trie, word_starts
+from fundlake.llm.piece_lattice import Segmenter, Trie
 from fundlake.runtime import ship_to_executors
 
 ship_to_executors(__name__)
@@ -82,7 +82,7 @@ def encode_n_best(docs: DataFrame, vocabulary: Vocabulary, n: int = 4) -> DataFr
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, spellings = Trie(*shared.value[0]), pa.array(shared.value[1], pa.binary())
-        for words, window in in_windows(batches, word_starts):
+        for words, window in in_windows(batches, trie.find_cuts):
             segmenter = Segmenter(words, trie)
             for batch, texts in window:
                 yield _segmentation_rows(batch, segmenter.n_best(texts, n), spellings)
@@ -112,8 +112,6 @@ def decode(spark: SparkSession, vocabulary: Vocabulary, ids: Column | str = "ids
 def _trie(vocabulary: Vocabulary) -> Trie:
     bytewise = set(vocabulary.byte_ids)
     pieces = {text: i for i, text in enumerate(vocabulary.spellings) if text and i not in bytewise}
-    if any(b" " in piece.lstrip(b" ") for piece in pieces):
-        raise ValueError("Pieces must not reach from one word into the next")
     scores = np.round(np.array(vocabulary.scores) / _SCORE_UNIT).astype(np.int64)
     return Trie.of(pieces, vocabulary.byte_ids, scores)
 

@@ -1,5 +1,6 @@
 """N-best segmentation against listing every segmentation, and exact round trips."""
 
+import base64
 import random
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from tests.llm.texts import DOCS, ODD_DOCS
 PIECES = {
     " ": -2, "a": -1, "b": -1.5, "é": -1, " a": -2.75, "ab": -2.5, "ba": -2, "aa": -2, "  ": -3
 }
-PIECES |= {" ab": -3, "abab": -4.25, "ca": -3, "bü": -1, "éa": -2.25}
+PIECES |= {" ab": -3, "abab": -4.25, "ca": -3, "bü": -1, "éa": -2.25, "b a": -3.5}
 BYTE_SCORE = -6
 SMALL = Vocabulary(
     [bytes([byte]) for byte in range(256)] + [piece.encode() for piece in PIECES],
@@ -99,6 +100,16 @@ def test_odd_rows_survive_a_round_trip(spark, cluttered, vocabulary):
     ]
 
 
+def test_long_texts_without_spaces_are_segmented_whole(frame, vocabulary):
+    dice = random.Random(0)
+    ideographs = "".join(chr(dice.randrange(0x4E00, 0x5200)) for _ in range(400_000))
+    # Few ideographs have more than one segmentation. This pair is also a piece of its own.
+    docs = [(1, f"一个{ideographs}一个"), (2, base64.b64encode(dice.randbytes(900_000)).decode())]
+    found = sentence_pieces.encode_n_best(frame(docs, DOCS), vocabulary, 3)
+    rows = found.selectExpr("round_trip", "xxhash64(ids) AS path").collect()
+    assert all(row.round_trip for row in rows) and len({row.path for row in rows}) == 6
+
+
 def test_tables_without_any_text(frame):
     assert sentence_pieces.encode_n_best(frame([], DOCS), SMALL).isEmpty()
     assert sentence_pieces.encode_n_best(
