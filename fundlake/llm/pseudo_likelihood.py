@@ -4,12 +4,14 @@ Each token in turn is hidden and predicted from its neighbours on both sides, an
 is the sum of these log-probabilities (Salazar et al., "Masked Language Model Scoring", 2020).
 
 Tokens are the lower-cased runs between white space. The network predicts the frequent ones itself.
-For any other it predicts that a rare token comes, whose spelling is then paid for byte by byte, so
-that gibberish does not profit from being unknown.
+For any other it predicts that a rare token comes, and the word gets its own share of the corpus's
+rare tokens, from a table of all word counts that stays in Spark. Words that the corpus lacks divide
+the share of one more token by their spelling, so that gibberish does not profit from being unknown.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,6 +26,7 @@ from fundlake.llm.batches import (
     Words,
     apply_to_texts,
     as_binaries,
+    as_lists,
     bytes_of,
     in_slices,
     owners,
@@ -36,12 +39,15 @@ from fundlake.runtime import checkpoint, ship_to_executors
 ship_to_executors(__name__)
 
 _COUNTING_SLICE_BYTES = 8 << 20
-# Longer words are always spelled, which bounds the size of the vocabulary.
+# Longer words always count as rare, which bounds the size of the network's vocabulary.
 _LONGEST_KNOWN_BYTES = 100
 _SCORING_BATCH = 2048
 _PARAMETERS_PER_ROW = 1024
 # The symbol after the 256 byte values, which ends a spelling.
 _END_OF_WORD = 256
+# Scores are added as whole numbers of this unit, so that a sum does not depend on shuffle order.
+_SCORE_UNIT = 2.0**-24
+_IN_CONTEXT = "tokens long, in_context double, rare_words string, times array<int>"
 _SUMS = "block int, weight double, total binary"
 
 
@@ -63,38 +69,62 @@ class Training(NamedTuple):
 
 
 class MaskedModel(NamedTuple):
-    """The frequent ``words``, the network, and the log-probabilities of bytes in a rare word."""
+    """The frequent ``words``, the network, and the log-probabilities of bytes in an unseen word.
+
+    ``counts`` has the ``uses`` of every ``word`` of the corpus. ``rare_uses`` is their sum over
+    all but the frequent words, plus one for the unseen.
+    """
 
     words: list[str]
     layout: Layout
     parameters: np.ndarray
     spelling: np.ndarray
+    counts: DataFrame
+    rare_uses: int
 
 
 def train(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Train on the ``text`` of every row. Only the model, whose size is fixed, is collected.
+    """Train on the ``text`` of every row. Only the network, whose size is fixed, is collected.
 
     Null and empty texts add nothing, repeated ones count each time, and other columns are ignored.
     After an empty table, every token is rare and every byte equally likely.
     """
     texts = docs.select(plain_text("text").alias("text"))
-    words, counts, spelling = _vocabulary(texts, training.vocabulary_size - 1)
-    layout = Layout(len(counts), training.reach)
-    network = WindowNetwork.from_counts(layout, counts, training.seed)
-    model = MaskedModel(words, layout, network.parameters, spelling)
+    counts, words, uses, spelling = _vocabulary(texts, training.vocabulary_size - 1)
+    layout = Layout(len(uses), training.reach)
+    network = WindowNetwork.from_counts(layout, uses, training.seed)
+    model = MaskedModel(words, layout, network.parameters, spelling, counts, int(uses[-1]))
     turn = F.pmod(F.xxhash64("text"), F.lit(training.phases))
     for number in range(training.epochs * training.phases if words else 0):
         model = _train_phase(texts.where(turn == number % training.phases), model, training, number)
     return model
 
 
-def score(spark: SparkSession, model: MaskedModel, text: Column | str = "text") -> Column:
-    """For each whole text, a struct of its ``tokens`` and their summed natural ``log_likelihood``.
+def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per row: ``doc_id``, ``tokens``, ``log_likelihood``, its mean and the ``pseudo_perplexity``.
 
-    A null or blank text has no tokens and a sum of 0.
+    The last two are null without tokens, and otherwise finite. Rows with null or repeated ids are
+    scored like any other, other columns are ignored, and an empty table gives no rows. Rows keep
+    their order. The network runs at once, and its results are checkpointed.
     """
+    judged = docs.select("doc_id", _judge(docs.sparkSession, model).alias("judged"))
+    # The checkpoint fixes the rows' numbers for both sides of the join.
+    judged = checkpoint(
+        judged.select(F.monotonically_increasing_id().alias("row"), "doc_id", "judged.*")
+    )
+    total = F.col("in_context") + F.coalesce("among_rare", F.lit(0.0))
+    scored = judged.join(_rare_word_scores(judged, model), "row", "left").orderBy("row")
+    mean = F.try_divide("log_likelihood", "tokens")
+    perplexity = F.when(mean.isNotNull(), F.least(F.exp(-mean), F.lit(sys.float_info.max)))
+    return scored.select("doc_id", "tokens", total.alias("log_likelihood")).withColumns(
+        {"mean_log_likelihood": mean, "pseudo_perplexity": perplexity}
+    )
+
+
+def _judge(spark: SparkSession, model: MaskedModel) -> Column:
+    """Per text: its ``tokens``, the network's summed log-probabilities, and its rare words."""
     shared = spark.sparkContext.broadcast((model.words, model.parameters))
-    layout, spelling = model.layout, model.spelling
+    layout = model.layout
 
     def judge(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = pa.array(shared.value[0], pa.string())
@@ -102,33 +132,43 @@ def score(spark: SparkSession, model: MaskedModel, text: Column | str = "text")
         for texts in slices:
             words = split_words(texts)
             windows = _Windows(words, known, layout)
-            rare = windows.tokens == len(known)
-            scores = np.where(rare, _spelling_scores(words.vocabulary, spelling)[words.codes], 0)
+            scores = np.empty(len(windows.tokens))
             order = np.argsort(
                 windows.tokens.astype(np.min_scalar_type(layout.tokens)), kind="stable"
             )
             for start in range(0, len(order), _SCORING_BATCH):
                 chosen = order[start : start + _SCORING_BATCH]
-                scores[chosen] += network.log_probabilities(*windows.examples(chosen))
+                scores[chosen] = network.log_probabilities(*windows.examples(chosen))
             sums = np.bincount(owners(words.offsets), scores, len(texts)).astype(float)
             yield pa.StructArray.from_arrays(
-                [np.diff(words.offsets), sums], ["tokens", "log_likelihood"]
+                [np.diff(words.offsets), sums, *_tally(words, windows.tokens == len(known))],
+                ["tokens", "in_context", "rare_words", "times"],
             )
 
-    return apply_to_texts(judge, text, "tokens long, log_likelihood double")
-
-
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Per row: ``doc_id``, ``tokens``, ``log_likelihood``, its mean and the ``pseudo_perplexity``.
-
-    The last two are null without tokens, and otherwise finite. Rows with null or repeated ids are
-    scored like any other, other columns are ignored, and an empty table gives no rows.
-    """
-    scored = docs.select("doc_id", score(docs.sparkSession, model).alias("scored"))
-    mean = F.try_divide("log_likelihood", "tokens")
-    perplexity = F.when(mean.isNotNull(), F.least(F.exp(-mean), F.lit(sys.float_info.max)))
-    return scored.select("doc_id", "scored.*").withColumns(
-        {"mean_log_likelihood": mean, "pseudo_perplexity": perplexity}
+    return apply_to_texts(judge, "text", _IN_CONTEXT)
+
+
+def _tally(words: Words, chosen: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Per text, the distinct words of its chosen tokens, joined by blanks, and their counts."""
+    size = len(words.vocabulary)
+    pairs = owners(words.offsets)[chosen] * size + words.codes[chosen]
+    pairs, times = np.unique(pairs, return_counts=True)
+    texts, codes = np.divmod(pairs, size)
+    offsets = np.searchsorted(texts, np.arange(len(words.offsets)))
+    distinct = as_lists(words.vocabulary.take(codes), offsets)
+    return pc.binary_join(distinct, " "), as_lists(times.astype(np.int32), offsets)
+
+
+def _rare_word_scores(judged: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per ``row`` that has rare tokens, the log-probability that they are just these words."""
+    tallies = F.arrays_zip(F.split("rare_words", " ").alias("word"), "times")
+    used = judged.where(F.size("times") > 0).select("row", F.inline(tallies))
+    weight = F.coalesce(F.log("uses"), _spelling_score("word", model.spelling))
+    share = F.rint((weight - math.log(model.rare_uses)) / _SCORE_UNIT).cast("long")
+    return (
+        used.join(model.counts, "word", "left")
+        .groupBy("row")
+        .agg((F.sum(share * F.col("times")) * _SCORE_UNIT).alias("among_rare"))
     )
 
 
@@ -148,8 +188,8 @@ class _Windows:
         return self._padded[self._places[chosen, None] + self._around], self.tokens[chosen]
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The commonest words, their counts and then that of all others, and the spelling model."""
+def _vocabulary(texts: DataFrame, size: int) -> tuple[DataFrame, list[str], np.ndarray, np.ndarray]:
+    """All counts; the commonest words; their uses, then those of all others; the spelling model."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _COUNTING_SLICE_BYTES):
@@ -176,7 +216,7 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray, np.
     for symbol, times in spelled.groupBy("symbol").agg(total).collect():
         symbols[symbol] += times
     spelling = np.log(symbols / symbols.sum())
-    return frequent["word"].to_pylist(), np.append(uses, rare_uses + 1), spelling
+    return counts, frequent["word"].to_pylist(), np.append(uses, rare_uses + 1), spelling
 
 
 def _commonest(counts: DataFrame, size: int) -> pa.Table:
@@ -191,9 +231,12 @@ def _commonest(counts: DataFrame, size: int) -> pa.Table:
     return contenders.orderBy(F.desc("uses"), "word").limit(size).toArrow()
 
 
-def _spelling_scores(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
-    content, offsets = bytes_of(words)
-    return np.bincount(owners(offsets), spelling[content], len(words)) + spelling[_END_OF_WORD]
+def _spelling_score(word: Column | str, spelling: np.ndarray) -> Column:
+    return F.aggregate(
+        F.regexp_extract_all(F.hex(word), F.lit("(..)")),
+        F.lit(float(spelling[_END_OF_WORD])),
+        lambda total, byte: total + F.get(F.lit(spelling), F.conv(byte, 16, 10).cast("int")),
+    )
 
 
 def _train_phase(

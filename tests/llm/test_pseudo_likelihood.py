@@ -82,6 +82,29 @@ def test_score_is_the_sum_over_every_token_hidden_in_turn(frame, model):
         assert (row.tokens, row.log_likelihood) == (len(words), pytest.approx(total, rel=1e-3))
 
 
+def test_words_beyond_the_network_are_scored_by_their_own_counts(frame):
+    # "tsenil" and "nélsit" are gibberish made up for the test.
+    uses = {"listen": 23, "tsenil": 1, "x" * 200: 5}
+    corpus = [(1, "the of " * 50), *((2, f"{word} " * times) for word, times in uses.items())]
+    small = pseudo_likelihood.train(frame(corpus, DOCS), Training(vocabulary_size=3, phases=1))
+    pairs = [(word, word) for word in uses] + [("listen", "nélsit")] * 2
+    rows = scored(frame([(None, f"the {a} of {b}") for a, b in pairs], DOCS), small)
+    assert rows[0].log_likelihood - rows[1].log_likelihood == pytest.approx(2 * math.log(23))
+
+    the, of, rare, edge = small.words.index("the"), small.words.index("of"), 2, 3
+    tokens = [edge, edge, the, rare, of, rare, edge, edge]
+    network = WindowNetwork(small.layout, small.parameters)
+    in_context = sum(
+        float(network.log_probabilities(np.delete(window, 2)[None], window[2:3])[0])
+        for window in np.lib.stride_tricks.sliding_window_view(tokens, 5)
+    )
+    shares = {word: math.log(times / 30) for word, times in uses.items()}
+    shares["nélsit"] = math.log(1 / 30) + small.spelling[[*"nélsit".encode(), 256]].sum()
+    assert [row.log_likelihood for row in rows] == pytest.approx(
+        [in_context + shares[a] + shares[b] for a, b in pairs], rel=1e-5
+    )
+
+
 def test_odd_rows(cluttered, model):
     rows = scored(cluttered(ODD_DOCS, DOCS), model)
     assert [tuple(row) for row in rows[:3]] == [(n, 0, 0.0, None, None) for n in (1, 2, 3)]
