@@ -54,13 +54,14 @@ _SUMS = "block int, weight double, total binary"
 class Training(NamedTuple):
     """How a model is trained.
 
-    An epoch shows every document once, hiding ``mask_rate`` of its tokens. In each of its
-    ``phases`` all tasks train on a share of their own documents, and their models are averaged.
+    An epoch shows every document once and hides each of its tokens in turn, or only a sample of
+    them if ``mask_rate`` is below 1. In each of its ``phases`` all tasks train on a share of their
+    own documents, and their models are averaged.
     """
 
     vocabulary_size: int = 16_384
     reach: int = 2
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     epochs: int = 1
     phases: int = 3
     batch_size: int = 2048

@@ -64,6 +64,19 @@ def test_unseen_tokens_are_predicted_from_both_sides(frame, model):
     assert scrambled.pseudo_perplexity > 24
 
 
+def test_every_token_is_a_training_target_by_default(spark, frame, monkeypatch):
+    hidden = spark.sparkContext.accumulator(0)
+
+    class Counting(WindowNetwork):
+        def gradient(self, contexts, targets):
+            hidden.add(len(targets))
+            return super().gradient(contexts, targets)
+
+    monkeypatch.setattr(pseudo_likelihood, "WindowNetwork", Counting)
+    pseudo_likelihood.train(frame([(n, phrases(n)) for n in range(300)], DOCS))
+    assert hidden.value == 300 * 80
+
+
 def test_score_is_the_sum_over_every_token_hidden_in_turn(frame, model):
     texts = ["Open3 close3 zé open5", "close1", phrases("long", 1500)]
     network, rare, edge = (
