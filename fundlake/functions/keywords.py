@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import signal
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 
 import numpy as np
@@ -37,7 +37,7 @@ _TRIGRAM = r"(?=([ -~]{3}))"
 _READ_DIFFERENTLY = re.compile(r"[^ -~]|\{[,0]|,0\d|\[:")
 _PLAIN_NAME = r"\A[ -~]+\z"
 
-# Processor time that one keyword may spend backtracking over one set of names.
+# Processor time that one keyword may spend backtracking over one name.
 BACKTRACKING_SECONDS = 1.0
 
 
@@ -50,10 +50,10 @@ def compile_keyword(keyword: str) -> re.Pattern | None:
 
 
 def match_names(keyword: str, names: pa.Array) -> tuple[np.ndarray, bool]:
-    """Which names a well-formed keyword matches, and whether all of them could be tried.
+    """Which names a well-formed keyword matches, and whether all of them were decided in time.
 
     Most are matched at once in linear time. For the others a pattern can take exponential time, so
-    it gets ``BACKTRACKING_SECONDS``, shortest names first; those left over count as no match.
+    it gets ``BACKTRACKING_SECONDS`` for each; only a name that uses them up counts as no match.
     """
     matches, untried = np.zeros(len(names), bool), np.ones(len(names), bool)
     if not _READ_DIFFERENTLY.search(keyword):
@@ -61,15 +61,14 @@ def match_names(keyword: str, names: pa.Array) -> tuple[np.ndarray, bool]:
             matches = np.array(pc.match_substring_regex(names, keyword, ignore_case=True))
             untried = ~np.asarray(pc.match_substring_regex(names, _PLAIN_NAME))
             matches[untried] = False
-    search = compile_keyword(keyword).search
-    remaining = zip(names.filter(untried).to_pylist(), np.flatnonzero(untried))
-    try:
-        with _time_limit(BACKTRACKING_SECONDS):
-            for name, row in sorted(remaining, key=lambda entry: len(entry[0])):
-                matches[row] = bool(search(name))
-    except TimeoutError:
-        return matches, False
-    return matches, True
+    finished = True
+    with _timed_search(compile_keyword(keyword), BACKTRACKING_SECONDS) as search:
+        for name, row in zip(names.filter(untried).to_pylist(), np.flatnonzero(untried)):
+            try:
+                matches[row] = search(name)
+            except TimeoutError:
+                finished = False
+    return matches, finished
 
 
 def required_trigrams(keyword: str) -> list[list[str]]:
@@ -103,16 +102,21 @@ def _literal_trigrams(alternative: str) -> list[str]:
 
 
 @contextmanager
-def _time_limit(seconds: float) -> Iterator[None]:
-    """Raise ``TimeoutError`` even from inside a match after this much processor time."""
+def _timed_search(pattern: re.Pattern, seconds: float) -> Iterator[Callable[[str], bool]]:
+    """Yield a search that raises ``TimeoutError`` after this much processor time on one name."""
 
     def expire(*_: object) -> None:
         raise TimeoutError
 
+    def search(name: str) -> bool:
+        signal.setitimer(signal.ITIMER_VIRTUAL, seconds)
+        try:
+            return bool(pattern.search(name))
+        finally:
+            signal.setitimer(signal.ITIMER_VIRTUAL, 0)
+
     previous = signal.signal(signal.SIGVTALRM, expire)
-    signal.setitimer(signal.ITIMER_VIRTUAL, seconds)
     try:
-        yield
+        yield search
     finally:
-        signal.setitimer(signal.ITIMER_VIRTUAL, 0)
         signal.signal(signal.SIGVTALRM, previous)

@@ -63,7 +63,7 @@ def first_matches(
     trigram that a match must contain, and only meets the names that contain it. That is exact,
     since one without a certain trigram is filed under an entry that holds all names.
 
-    A keyword that runs out of time keeps the matches that it has and is named in a warning.
+    A keyword that runs out of time on a name misses that name alone and is named in a warning.
     """
     postings = candidates.withColumn("trigram", F.explode(name_trigrams(F.col("fund_name"))))
     names_per_trigram = postings.groupBy("trigram").agg(F.count("*").alias("right_rows"))

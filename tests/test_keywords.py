@@ -82,6 +82,13 @@ def test_sharded_search_equals_trying_every_name(frame):
     assert tuples(matches.select("keyword", "place")) == expected
 
 
+@pytest.mark.parametrize(("keyword", "word"), [(r"(\w+ ?)+!", "wörd"), (r"(\w+ ?)+(?=!)", "word")])
+def test_a_slow_name_hides_no_other(keyword, word):
+    names = [f"{word} " * 40, f"{word} " * 50 + "!", "-" * 300, f"{word}!"]
+    matches, finished = match_names(keyword, pa.array(names))
+    assert (list(matches), finished) == ([False, True, False, True], False)
+
+
 def test_an_explosive_keyword_ends_promptly_and_holds_up_no_other(frame, caplog):
     names, explosive = ["word " * 400, "wörd " * 400, "Bond!", "Bönd!"], r"(\w+ ?)+!"
     assert match_names(explosive, pa.array(names[:1]))[1]
