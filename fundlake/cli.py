@@ -14,6 +14,7 @@ from fundlake.errors import FundlakeError
 from fundlake.jobs import (
     advice,
     arrivals,
+    compaction,
     dashboard,
     ingestion,
     inspection,
@@ -83,6 +84,7 @@ COMMANDS = {
     "load-transactions": arrivals.load_transactions,
     "daily-flows": arrivals.track_daily_flows,
     "sip-status": arrivals.track_sip_status,
+    "compact": compaction.compact_store,
     "query": run_query,
 }
 

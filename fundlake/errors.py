@@ -17,6 +17,10 @@ class WarehouseNotReadyError(FundlakeError):
     """The warehouse is missing, lacks a table, or its last load did not finish."""
 
 
+class StaleCheckpointError(FundlakeError):
+    """A stream's checkpoint is older than its store, so that it would add batches twice."""
+
+
 class OccupiedOutputError(FundlakeError):
     """The place for a result holds something that is not an earlier result."""
 

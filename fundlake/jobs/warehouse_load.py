@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fundlake.jobs.ingestion import processed_name
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import cleaning, constraints, dimensions, panel
+from fundlake.operators import cleaning, constraints, dimensions
 from fundlake.runtime import checkpoint, map_concurrently, run_concurrently
 from fundlake.sources import files
+from fundlake.sources.batch_folders import BatchFolders
 from fundlake.sources.results import ResultFolder
 from fundlake.sources.schemas import (
     AUM_BY_FUND_HOUSE,
@@ -21,8 +22,7 @@ from fundlake.sources.schemas import (
     NAV_HISTORY,
     SCHEME_PERFORMANCE,
 )
-from fundlake.sources.tables import StoredTable
-from fundlake.sources.warehouse import PROVENANCE, TABLES, Warehouse
+from fundlake.sources.warehouse import PROVENANCE, TABLES, Warehouse, settled_days
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ _SOURCES = {
 }
 # How the tables are built that follow from raw datasets alone.
 _RECIPES = {
-    "fact_nav": lambda inputs: panel.settled_days(inputs.prices()),
+    "fact_nav": lambda inputs: settled_days(inputs.prices()),
     "fact_transactions": Inputs.transactions,
     "dim_fund": Inputs.funds,
     "fact_performance": Inputs.performance,
@@ -117,17 +117,13 @@ def _open(
     return inputs, Warehouse(spark, warehouse_dir)
 
 
-def _stage(inputs: Inputs, staged: dict[str, StoredTable]) -> None:
+def _stage(inputs: Inputs, staged: dict[str, BatchFolders]) -> None:
     """Fill the tables, parsing each large input once: the dates are read from the staged facts."""
     names = [name for name in _RECIPES if name in staged]
-    map_concurrently(
-        inputs.spark, lambda name: staged[name].overwrite(_RECIPES[name](inputs)), names
-    )
+    map_concurrently(inputs.spark, lambda name: staged[name].create(_RECIPES[name](inputs)), names)
     if "dim_date" in staged:
         facts = (
             staged[name].read() if name in staged else _RECIPES[name](inputs)
             for name in ("fact_nav", "fact_transactions")
         )
-        staged["dim_date"].overwrite(
-            dimensions.build_dim_date(*facts, inputs.read(AUM_BY_FUND_HOUSE))
-        )
+        staged["dim_date"].create(dimensions.build_dim_date(*facts, inputs.read(AUM_BY_FUND_HOUSE)))

@@ -48,12 +48,6 @@ def fill_calendar(prices: DataFrame) -> DataFrame:
     return expand_days(with_carried_until(prices)).select("amfi_code", "date", "nav")
 
 
-def settled_days(prices: DataFrame) -> DataFrame:
-    """The filled calendar with ``price_date`` and a ``line_no`` that no arriving price can beat."""
-    first_line = F.struct(F.lit("").alias("file"), F.lit(-(2**63)).alias("line"))
-    return expand_days(with_carried_until(prices)).withColumn("line_no", first_line)
-
-
 def daily_panel(prices: DataFrame) -> DataFrame:
     """The filled calendar with everything that per-fund measures need.
 

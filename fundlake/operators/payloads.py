@@ -49,10 +49,14 @@ def recency() -> Column:
 
 def newest_usable(parsed: DataFrame) -> DataFrame:
     """Each scheme's most recent usable payload."""
+    return newest(parsed.where("problem IS NULL"))
+
+
+def newest(usable: DataFrame) -> DataFrame:
+    """Each scheme's most recent payload."""
     payload = F.struct("fetch_id", "scheme_name", "fetched_at", "history")
     return (
-        parsed.where("problem IS NULL")
-        .groupBy("scheme_code")
+        usable.groupBy("scheme_code")
         .agg(F.max_by(payload, recency()).alias("newest"))
         .select("scheme_code", "newest.*")
     )

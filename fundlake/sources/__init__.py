@@ -1 +1 @@
-"""Reading and writing: raw datasets, CSV, stored tables, the warehouse and job results."""
+"""Reading and writing: raw datasets, CSV, batch folders, the warehouse and job results."""

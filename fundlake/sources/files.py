@@ -1,18 +1,15 @@
-"""Listing and small state files on any file system that Spark can reach."""
+"""Listing folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import json
 import re
-from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# How a file system that keeps checksums reports a file whose writing was cut short.
-_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+# Spark leaves this empty file in a folder that it has written to the end.
+_SUCCESS = "_SUCCESS"
 
 
 def join(folder: str, *names: str) -> str:
@@ -47,13 +44,30 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
-    return exists(spark, join(path, "_SUCCESS"))
+    return exists(spark, join(path, _SUCCESS))
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a folder of several writes as Spark marks that of one."""
+    file_system, location = _resolve(spark, join(path, _SUCCESS))
+    file_system.createNewFile(location)
+
+
+def complete_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Sorted names of the matching sub-folders that were written to their end."""
+    return [name for name, _ in matching_paths(spark, folder, join(pattern, _SUCCESS))]
 
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted names of the entries of ``folder`` that match a glob pattern."""
+    return [name for (name,) in matching_paths(spark, folder, pattern)]
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """The sorted matches of a glob pattern of several levels, each as its name on every level."""
     file_system, location = _resolve(spark, join(folder, pattern))
-    return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or [])
+    paths = (entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+    return sorted(path.split("/")[-1 - pattern.count("/") :] for path in paths)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -82,57 +96,6 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """A small JSON document, or ``None`` if it is absent or its writing was cut short."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return None
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
-        return None
-    except Py4JJavaError as failure:
-        if failure.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
-            return None
-        raise
-    finally:
-        stream.close()
-
-
-@dataclass(frozen=True)
-class StateFile:
-    """A small JSON document that survives a stop in the middle of a write, without any renaming.
-
-    Its numbered versions take turns between two files, and the newest that is whole counts.
-    """
-
-    spark: SparkSession
-    stem: str
-
-    def read(self) -> Any:
-        """The newest content, or ``None`` before the first write."""
-        return next(iter(self.history()), None)
-
-    def history(self) -> list:
-        """The newest content and the one before it, as far as they exist."""
-        return [content for _, content in self._versions()]
-
-    def write(self, content: Any) -> None:
-        """Save a new version over the older of the two."""
-        number = max((number + 1 for number, _ in self._versions()), default=0)
-        file_system, location = _resolve(self.spark, f"{self.stem}-{number % 2}.json")
-        stream = file_system.create(location, True)
-        try:
-            stream.write(json.dumps([number, content]).encode())
-        finally:
-            stream.close()
-
-    def _versions(self) -> list:
-        found = (read_json(self.spark, f"{self.stem}-{turn}.json") for turn in (0, 1))
-        return sorted(filter(None, found), reverse=True)
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,4 +1,12 @@
-"""The stored star schema: two dimensions and four facts, queryable by name."""
+"""The stored star schema: two dimensions and four facts, queryable by name.
+
+    warehouse/load=3/_SUCCESS
+    warehouse/load=3/fact_nav/snapshot=0/year=2025/    as loaded
+    warehouse/load=3/fact_nav/batch=0/year=2026/       what has arrived since
+
+Every load is a new folder of ordinary Parquet tables. It counts once its own ``_SUCCESS`` is
+there, so readers keep the previous load while it is written, and for good if it fails.
+"""
 
 from __future__ import annotations
 
@@ -14,19 +22,32 @@ from pyspark.sql import functions as F
 
 from fundlake.errors import WarehouseNotReadyError
 from fundlake.operators.dimensions import with_calendar_parts
+from fundlake.operators.frames import first_present
+from fundlake.operators.panel import expand_days, with_carried_until
+from fundlake.operators.updates import replace_groups, replace_rows
 from fundlake.runtime import checkpoint_counting
 from fundlake.sources import files
+from fundlake.sources.batch_folders import BatchFolders, Layout
 from fundlake.sources.schemas import FILE_AND_LINE
-from fundlake.sources.tables import Layout, StoredTable
+
+
+def _current_prices(earlier: DataFrame, batches: DataFrame) -> DataFrame:
+    """Prices from files replace single days, and a fetched history all days of its fund."""
+    days = replace_rows(earlier, batches.where("version IS NULL"), ["year", "amfi_code", "date"])
+    return replace_groups(days, batches.where("version IS NOT NULL"), "amfi_code")
+
 
 # Beside each day's price is kept where it came from, so that late and repeated prices can be merged
-# in: the day it was published for, and its file and line, of which the lowest wins.
+# in: the day it was published for; its file and line, if it arrived after the load; and the
+# version of its history, if that was fetched.
+PROVENANCE = ("price_date", "line_no", "version")
 DAILY_PRICES = Layout(
-    f"amfi_code bigint, date date, nav double, price_date date, line_no {FILE_AND_LINE}",
-    key=("amfi_code", "date"),
+    "amfi_code bigint, date date, nav double, "
+    f"price_date date, line_no {FILE_AND_LINE}, version string",
+    _current_prices,
     dated_by="date",
+    sorted_by=("amfi_code", "date"),
 )
-PROVENANCE = ("price_date", "line_no")
 
 DIMENSIONS = {
     "dim_fund": Layout(
@@ -49,40 +70,40 @@ FACTS = {
 }
 TABLES = DIMENSIONS | FACTS
 
-# Per fund, the last fetched history seen and whether any replaced its prices. A load forgets it.
-FETCHED_FUNDS = "fetched_funds"
-_LAYOUTS = TABLES | {
-    FETCHED_FUNDS: Layout("amfi_code bigint, version string, replaced boolean", key=("amfi_code",))
-}
-
 # View names are shared by a whole session, and its threads may be using different warehouses.
 _VIEWS_LOCK = threading.RLock()
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """A folder of warehouse tables.
+def settled_days(prices: DataFrame) -> DataFrame:
+    """The filled calendar as ``DAILY_PRICES`` that no arriving price can beat.
 
-    Loads take turns between two sub-folders, and a manifest names the last that finished. Readers
-    keep that one while the next is written, and for good if the next one fails.
+    The prices of a fetched history keep their ``version``.
     """
+    days = expand_days(with_carried_until(prices))
+    no_line = F.lit(None).cast(FILE_AND_LINE)
+    return days.withColumns({"line_no": no_line, "version": first_present(days, "version")})
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """A folder of loads, of which the newest finished one is read."""
 
     spark: SparkSession
     path: str
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return self._manifest.read() is not None
+        return bool(files.complete_names(self.spark, self.path, "load=*"))
 
     def table_names(self) -> list[str]:
         """The loaded tables. Fails if no load has finished."""
-        return self._load()["tables"]
+        loaded = files.matching_names(self.spark, self._folder(self._current_load()), "*")
+        return [name for name in TABLES if name in loaded]
 
     def require(self, *names: str) -> None:
         """Fail unless a finished load stored all the named tables."""
         loaded = self.table_names()
-        absent = [name for name in names if name not in loaded or not self.storage(name).exists()]
-        if absent:
+        if absent := [name for name in names if name not in loaded]:
             raise WarehouseNotReadyError(f"The warehouse at {self.path} lacks {', '.join(absent)}")
 
     def table(self, name: str, since: dt.date | None = None) -> DataFrame:
@@ -119,13 +140,14 @@ class Warehouse:
         """A table's column names and types, without reading its rows."""
         return self.table(name).dtypes
 
-    def storage(self, name: str) -> StoredTable:
-        """The files behind a table, for the jobs that keep it current."""
-        return self._storage(self._load()["turn"], name)
+    def storage(self, name: str) -> BatchFolders:
+        """The folders behind a table, for other tools and for the jobs that keep it current."""
+        return self._storage(self._current_load(), name)
 
     def fetched_funds(self) -> DataFrame:
-        """The ``amfi_code`` of the funds whose prices a fetched history has replaced."""
-        return self.storage(FETCHED_FUNDS).read().where("replaced").select("amfi_code")
+        """The ``amfi_code`` and ``version`` of each fund whose prices are a fetched history."""
+        fetched = self.storage("fact_nav").read().where("version IS NOT NULL")
+        return fetched.select("amfi_code", "version").distinct()
 
     def add_days(self, days: DataFrame) -> None:
         """Enter those ``date_id`` into the date dimension that it lacks, if there is one."""
@@ -135,31 +157,41 @@ class Warehouse:
                 days.distinct().subtract(known.read().select("date_id"))
             )
             if count:
-                known.add(with_calendar_parts(new))
+                known.append(with_calendar_parts(new))
 
     def create_empty(self, *names: str) -> None:
         """Start the warehouse with these tables and no rows, for a stream to fill."""
-        with self.loading(names):
-            pass
+        with self.loading(names) as tables:
+            for table in tables.values():
+                files.make_folder(self.spark, table.path)
 
     @contextmanager
-    def loading(self, names: Iterable[str]) -> Iterator[dict[str, StoredTable]]:
-        """Yield empty tables to fill, and publish them all at once if the block succeeds."""
-        turn = 1 - self._load()["turn"] if self.exists() else 0
-        staged = {name: self._storage(turn, name) for name in names}
-        for table in (*staged.values(), self._storage(turn, FETCHED_FUNDS)):
-            table.clear()
-        yield staged
-        self._manifest.write({"turn": turn, "tables": [name for name in TABLES if name in staged]})
-
-    def _load(self) -> dict:
-        if (load := self._manifest.read()) is None:
-            raise WarehouseNotReadyError(f"No finished warehouse at {self.path}")
-        return load
-
-    def _storage(self, turn: int, name: str) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.path, f"load-{turn}"), name, _LAYOUTS[name])
-
-    @property
-    def _manifest(self) -> files.StateFile:
-        return files.StateFile(self.spark, files.join(self.path, "_manifest"))
+    def loading(self, names: Iterable[str]) -> Iterator[dict[str, BatchFolders]]:
+        """Yield the tables of a new load to create, and publish it if the block succeeds."""
+        number = max(self._started_loads(), default=-1) + 1
+        files.make_folder(self.spark, self._folder(number))
+        yield {name: self._storage(number, name) for name in names}
+        files.mark_complete(self.spark, self._folder(number))
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier loads, finished or not, which no new reader will open."""
+        current = self._current_load()
+        return [self._folder(number) for number in self._started_loads() if number < current]
+
+    def _started_loads(self) -> list[int]:
+        return _load_numbers(files.matching_names(self.spark, self.path, "load=*"))
+
+    def _current_load(self) -> int:
+        if finished := _load_numbers(files.complete_names(self.spark, self.path, "load=*")):
+            return finished[-1]
+        raise WarehouseNotReadyError(f"No finished warehouse at {self.path}")
+
+    def _folder(self, load: int) -> str:
+        return files.join(self.path, f"load={load}")
+
+    def _storage(self, load: int, name: str) -> BatchFolders:
+        return BatchFolders(self.spark, files.join(self._folder(load), name), TABLES[name])
+
+
+def _load_numbers(names: Iterable[str]) -> list[int]:
+    return sorted(int(name.removeprefix("load=")) for name in names)

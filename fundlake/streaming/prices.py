@@ -9,32 +9,20 @@ from pyspark.sql.types import StructType
 from fundlake.operators import cleaning, panel, risk
 from fundlake.operators.frames import in_file_order, join_narrow
 from fundlake.runtime import checkpoint
+from fundlake.sources.batch_folders import BatchFolders
 from fundlake.sources.schemas import FILE_AND_LINE
-from fundlake.sources.tables import Batch, Layout, StoredTable
-from fundlake.sources.warehouse import DAILY_PRICES, Warehouse
+from fundlake.sources.warehouse import Warehouse
 from fundlake.streaming.runner import Arrivals
+from fundlake.streaming.stores import stored
 
 _DAY = ["amfi_code", "date"]
-
-# The line that a price came from settles a day that arrives again.
-PUBLISHED_PRICES = Layout(
-    f"amfi_code bigint, date date, nav double, line_no {FILE_AND_LINE}", tuple(_DAY), "date"
-)
-YEARLY_DRAWDOWNS = Layout(
-    "amfi_code bigint, year int, price_count bigint, last_date date, last_nav double, "
-    "peak_nav double, lowest_nav double, max_drawdown double",
-    key=("amfi_code", "year"),
-)
-DRAWDOWNS = Layout(
-    "amfi_code bigint, price_count bigint, last_date date, last_nav double, peak_nav double, "
-    "current_drawdown double, max_drawdown double",
-    key=("amfi_code",),
-)
+# Where a price stands that has no line of its own because it was loaded: before all that arrive.
+_LOADED = f"named_struct('file', '', 'line', {-(2**63)}L)"
 
 
 def stored_daily_prices(spark: SparkSession, store_dir: str) -> DataFrame:
     """``(amfi_code, date, nav, price_date)``: the filled calendar that the merges maintain."""
-    return _daily_table(spark, store_dir).read().drop("line_no")
+    return stored(spark, store_dir, "daily_prices").read().drop("line_no", "version")
 
 
 def merge_daily_prices(raw: DataFrame, store_dir: str) -> None:
@@ -43,8 +31,8 @@ def merge_daily_prices(raw: DataFrame, store_dir: str) -> None:
     Only the days that a winning price covers, and the gap before it, are written. The order of
     batches does not matter, and merging one again changes nothing.
     """
-    table = _daily_table(raw.sparkSession, store_dir)
-    table.add(_changed_days(raw, table))
+    table = stored(raw.sparkSession, store_dir, "daily_prices")
+    table.append(_changed_days(raw, table))
 
 
 def follow_daily_prices(
@@ -65,12 +53,12 @@ def load_prices(arrivals: Arrivals, warehouse_dir: str) -> None:
     warehouse = Warehouse(arrivals.spark, warehouse_dir)
     warehouse.require("fact_nav")
 
-    def load(raw: DataFrame, _: Batch) -> None:
+    def load(raw: DataFrame, _: int) -> None:
         table = warehouse.storage("fact_nav")
         unfetched = join_narrow(raw, warehouse.fetched_funds(), "amfi_code", "anti")
         days = checkpoint(_changed_days(unfetched, table))
         warehouse.add_days(days.selectExpr("date AS date_id"))
-        table.add(days)
+        table.append(days)
 
     arrivals.run(load, warehouse_dir, "fact_nav")
 
@@ -89,28 +77,23 @@ def monitor_drawdowns(arrivals: Arrivals, store_dir: str, interval: str | None =
     table and summarised per fund and year. A batch rereads only the years that it has prices in,
     and writes only its own prices and the summaries of its own funds.
     """
-    prices = StoredTable(arrivals.spark, store_dir, "published_prices", PUBLISHED_PRICES)
-    yearly = StoredTable(arrivals.spark, store_dir, "yearly_drawdowns", YEARLY_DRAWDOWNS)
-    drawdowns = StoredTable(arrivals.spark, store_dir, "drawdowns", DRAWDOWNS)
+    prices, yearly, drawdowns = (
+        stored(arrivals.spark, store_dir, name)
+        for name in ("published_prices", "yearly_drawdowns", "drawdowns")
+    )
 
-    def update(raw: DataFrame, _: Batch) -> None:
+    def update(raw: DataFrame, number: int) -> None:
         arrived = _first_prices(raw)
-        years, funds = prices.years_of(arrived), arrived.select("amfi_code").distinct()
-        rivals = prices.read(years).selectExpr(*_DAY, "line_no AS rival")
-        prices.add(arrived.join(rivals, _DAY, "left").where("rival IS NULL OR line_no < rival"))
-        yearly.add(
-            risk.yearly_drawdowns(join_narrow(prices.read(years), funds, "amfi_code", "semi"))
-        )
-        drawdowns.add(risk.drawdown_status(yearly.read().join(funds, "amfi_code")))
+        prices.append(arrived, number)
+        funds = arrived.select("amfi_code").distinct()
+        touched = join_narrow(prices.read(prices.years_of(arrived)), funds, "amfi_code", "semi")
+        yearly.append(risk.yearly_drawdowns(touched), number)
+        drawdowns.append(risk.drawdown_status(yearly.read().join(funds, "amfi_code")), number)
 
     arrivals.run(update, store_dir, "drawdowns", interval)
     return drawdowns.read()
 
 
-def _daily_table(spark: SparkSession, store_dir: str) -> StoredTable:
-    return StoredTable(spark, store_dir, "daily_prices", DAILY_PRICES)
-
-
 def _first_prices(raw: DataFrame) -> DataFrame:
     """A batch's winning prices, computed once, with ``line_no`` as a file and a line."""
     prices = cleaning.first_prices(raw)
@@ -119,7 +102,7 @@ def _first_prices(raw: DataFrame) -> DataFrame:
     return checkpoint(prices)
 
 
-def _changed_days(raw: DataFrame, table: StoredTable) -> DataFrame:
+def _changed_days(raw: DataFrame, table: BatchFolders) -> DataFrame:
     """The rows that raw prices add to a stored filled calendar, or change in it."""
     arrived = _first_prices(raw)
     prices = _with_stored_neighbours(arrived, _stored_days_near(arrived, table))
@@ -129,10 +112,10 @@ def _changed_days(raw: DataFrame, table: StoredTable) -> DataFrame:
         .withColumn("changed", F.col("is_new") | next_is_new)
         .where("changed")
     )
-    return panel.expand_days(changed).drop("is_new", "changed")
+    return panel.expand_days(changed).withColumn("version", F.lit(None).cast("string"))
 
 
-def _stored_days_near(arrived: DataFrame, table: StoredTable) -> DataFrame:
+def _stored_days_near(arrived: DataFrame, table: BatchFolders) -> DataFrame:
     """The stored days from the first arrived year on, and older ones of funds that have none.
 
     Every stored day names the price that it carries, so for most funds that is all there is to
@@ -152,14 +135,15 @@ def _stored_days_near(arrived: DataFrame, table: StoredTable) -> DataFrame:
     return recent.unionByName(older.join(absent, "amfi_code", "left_semi"))
 
 
-def _with_stored_neighbours(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def _with_stored_neighbours(arrived: DataFrame, stored_days: DataFrame) -> DataFrame:
     """The winning price per day among the arrived ones and the stored ones that bear on them.
 
     Of a fund's stored prices before its first arrived day only the last matters, so the others
     are reduced away before the shuffle.
     """
     starts = arrived.groupBy("amfi_code").agg(F.min("date").alias("first_arrived"))
-    days = stored.join(starts, "amfi_code")
+    line_no = F.coalesce("line_no", F.expr(_LOADED))
+    days = stored_days.withColumn("line_no", line_no).join(starts, "amfi_code")
     earlier = (
         days.where("date < first_arrived")
         .groupBy("amfi_code")

@@ -8,43 +8,38 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators import dimensions, panel, payloads
+from fundlake.operators import dimensions, payloads
 from fundlake.operators.frames import join_narrow
 from fundlake.runtime import checkpoint, checkpoint_counting, persisted, run_concurrently
 from fundlake.sources import files
-from fundlake.sources.tables import Batch, Layout, StoredTable
-from fundlake.sources.warehouse import FETCHED_FUNDS, Warehouse
+from fundlake.sources.batch_folders import BatchFolders
+from fundlake.sources.warehouse import Warehouse, settled_days
 from fundlake.streaming.runner import Arrivals
+from fundlake.streaming.stores import FAILED_FETCHES, stored
 
 log = logging.getLogger(__name__)
 
-FAILED_FETCHES = "failed_fetches"
 RUN_LOG = "run_log"
 
-# One row per scheme, so that a history and the fetch it came from always change together.
-HISTORIES = Layout(
-    "scheme_code bigint, fetch_id bigint, scheme_name string, fetched_at timestamp, "
-    "history array<struct<date: string, nav: string>>",
-    key=("scheme_code",),
-)
-
 
 def refresh_histories(arrivals: Arrivals, store_dir: str, interval: str | None = None) -> DataFrame:
     """Give each scheme the history of its newest usable payload, and return all stored rows.
 
-    A payload replaces the whole history unless a newer one is stored already. Unusable ones are
-    listed in ``failed_fetches`` and change nothing. Each run adds a row to ``run_log``.
+    A batch only writes its own newest payloads, without reading the store. One replaces a scheme's
+    whole history unless a newer one is stored already. Unusable ones are listed in
+    ``failed_fetches`` and change nothing. Each run adds a row to ``run_log``.
     """
-    histories = _histories(arrivals.spark, store_dir)
+    histories = stored(arrivals.spark, store_dir, "nav_histories")
+    failures = stored(arrivals.spark, store_dir, FAILED_FETCHES)
     batches = 0
 
-    def refresh(raw: DataFrame, batch: Batch) -> None:
+    def refresh(raw: DataFrame, number: int) -> None:
         nonlocal batches
         with persisted(payloads.parse_payloads(raw)) as parsed:
             run_concurrently(
                 raw.sparkSession,
-                lambda: _replace_older(histories, payloads.newest_usable(parsed)),
-                lambda: _record_failures(parsed, store_dir, batch.number),
+                lambda: histories.append(payloads.newest_usable(parsed), number),
+                lambda: _record_failures(parsed, failures, number),
             )
         batches += 1
 
@@ -62,26 +57,27 @@ def refresh_histories(arrivals: Arrivals, store_dir: str, interval: str | None =
 def refresh_and_reload(arrivals: Arrivals, store_dir: str, warehouse_dir: str) -> DataFrame:
     """Refresh the histories, put them in place of those funds' ``fact_nav``, and summarise it.
 
-    The warehouse remembers which fetch of each scheme it has seen, and gets all others. So an idle
+    Stored prices name the fetch that they came from, and only other fetches are loaded. So an idle
     run writes nothing, while a rerun finishes a stopped one and restores prices after a rebuild.
     """
     warehouse = Warehouse(arrivals.spark, warehouse_dir)
     warehouse.require("fact_nav")
     refresh_histories(arrivals, store_dir)
-    histories = _histories(arrivals.spark, store_dir).read()
-    versions = histories.selectExpr("scheme_code AS amfi_code", "string(fetch_id) AS version")
-    seen = warehouse.storage(FETCHED_FUNDS).read()
-    unseen, count = checkpoint_counting(versions.join(seen, versions.columns, "left_anti"))
-    if count:
-        due = join_narrow(
-            histories, unseen.selectExpr("amfi_code AS scheme_code"), "scheme_code", "semi"
-        )
-        _apply_histories(warehouse, payloads.fetched_prices(payloads.history_rows(due)), unseen)
-
-    summary = (
-        warehouse.table("fact_nav")
+    histories = stored(arrivals.spark, store_dir, "nav_histories").read()
+    loaded = warehouse.fetched_funds().selectExpr(
+        "amfi_code AS scheme_code", "try_cast(version AS bigint) AS fetch_id"
+    )
+    due = payloads.history_rows(join_narrow(histories, loaded, loaded.columns, "anti"))
+    due = due.withColumn("version", F.col("fetch_id").cast("string"))
+    _replace_funds(warehouse, payloads.fetched_prices(due, "version"))
+
+    source = F.when(F.count("version") > 0, "fetch").otherwise("file")
+    return (
+        warehouse.storage("fact_nav")
+        .read()
         .groupBy("amfi_code")
         .agg(
+            source.alias("source"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
             F.count("*").alias("day_count"),
@@ -89,9 +85,6 @@ def refresh_and_reload(arrivals: Arrivals, store_dir: str, warehouse_dir: str) -
             F.avg("nav").alias("mean_nav"),
         )
     )
-    refreshed = warehouse.fetched_funds().withColumn("source", F.lit("fetch"))
-    labelled = summary.join(refreshed, "amfi_code", "left").fillna({"source": "file"})
-    return labelled.select("amfi_code", "source", *summary.columns[1:])
 
 
 def load_history_files(arrivals: Arrivals, warehouse_dir: str) -> None:
@@ -103,45 +96,30 @@ def load_history_files(arrivals: Arrivals, warehouse_dir: str) -> None:
     warehouse = Warehouse(arrivals.spark, warehouse_dir)
     warehouse.require("fact_nav")
 
-    def load(raw: DataFrame, _: Batch) -> None:
+    def load(raw: DataFrame, _: int) -> None:
         rows = raw.selectExpr("*", "line_no.file AS version", "line_no.line AS position")
         prices = checkpoint(payloads.fetched_prices(rows, "version"))
         newest = prices.groupBy("amfi_code").agg(F.max("version").alias("version"))
-        seen = warehouse.storage(FETCHED_FUNDS).read().selectExpr("amfi_code", "version AS seen")
-        due = newest.join(seen, "amfi_code", "left").where("seen IS NULL OR version > seen")
-        due = checkpoint(due.drop("seen"))
-        _apply_histories(warehouse, prices.join(due, due.columns).drop("version"), due)
+        loaded = warehouse.fetched_funds().withColumnRenamed("version", "loaded")
+        due = newest.join(loaded, "amfi_code", "left").where("loaded IS NULL OR version > loaded")
+        _replace_funds(warehouse, prices.join(due, newest.columns, "left_semi"))
 
     arrivals.run(load, warehouse_dir, "history_files")
 
 
-def _histories(spark: SparkSession, store_dir: str) -> StoredTable:
-    return StoredTable(spark, store_dir, "nav_histories", HISTORIES)
-
-
-def _apply_histories(warehouse: Warehouse, prices: DataFrame, versions: DataFrame) -> None:
-    """Replace the funds that have ``prices``, and only then record all ``versions`` as seen."""
-    prices = checkpoint(prices)
-    warehouse.add_days(dimensions.panel_days(prices))
-    warehouse.storage("fact_nav").replace_groups(panel.settled_days(prices), "amfi_code")
-    replaced = prices.select("amfi_code").union(warehouse.fetched_funds()).distinct()
-    marked = versions.join(replaced.withColumn("replaced", F.lit(True)), "amfi_code", "left")
-    warehouse.storage(FETCHED_FUNDS).add(marked)
-
-
-def _replace_older(histories: StoredTable, newest: DataFrame) -> None:
-    version = payloads.recency()
-    stored = histories.read().select("scheme_code", version.alias("stored"))
-    is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-    histories.add(newest.join(stored, "scheme_code", "left").where(is_newer))
+def _replace_funds(warehouse: Warehouse, prices: DataFrame) -> None:
+    """Write the whole filled calendars of the funds that have ``prices``, as one batch."""
+    prices, count = checkpoint_counting(prices)
+    if count:
+        warehouse.add_days(dimensions.panel_days(prices))
+        warehouse.storage("fact_nav").append(settled_days(prices))
 
 
-def _record_failures(parsed: DataFrame, store_dir: str, batch_number: int) -> None:
-    failures = parsed.where("problem IS NOT NULL").drop("history").distinct()
-    folder = files.join(store_dir, FAILED_FETCHES, f"batch={batch_number}")
-    failures.write.parquet(folder, mode="overwrite")
-    if count := failures.count():
-        log.warning("%d fetches of batch %d were unusable; see %s", count, batch_number, folder)
+def _record_failures(parsed: DataFrame, failures: BatchFolders, number: int) -> None:
+    failed = parsed.where("problem IS NOT NULL").drop("history").distinct()
+    failures.append(failed, number)
+    if count := failed.count():
+        log.warning("%d fetches of batch %d were unusable; see %s", count, number, failures.path)
 
 
 def _log_run(

@@ -15,7 +15,6 @@ from fundlake.sources import files
 from fundlake.sources.csv_files import scan_csv
 from fundlake.sources.raw import from_csv_text, place_in_file, require_columns
 from fundlake.sources.schemas import FILE_AND_LINE, Dataset
-from fundlake.sources.tables import Batch
 
 # A large backlog is worked off in batches of this size, so that a stop loses little.
 _BYTES_PER_BATCH = 256 * 2**30
@@ -35,7 +34,7 @@ class Arrivals:
 
     def run(
         self,
-        handle: Callable[[DataFrame, Batch], None],
+        handle: Callable[[DataFrame, int], None],
         store_dir: str,
         name: str,
         interval: str | None = None,
@@ -47,8 +46,7 @@ class Arrivals:
         checkpoint = files.join(store_dir, "checkpoints", name)
 
         def step(batch: DataFrame, number: int) -> None:
-            stream_id = files.read_json(self.spark, files.join(checkpoint, "metadata"))["id"]
-            handle(self.to_rows(batch), Batch(stream_id, number))
+            handle(self.to_rows(batch), number)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(step).trigger(**trigger)

@@ -1,7 +1,7 @@
 """Streams over arriving raw transactions.
 
-Each batch is summed as a batch query, where Spark can split a hot key, and added to a stored table
-that takes it only once. There is no streaming state, and a batch writes only the rows it changes.
+Each batch is summed as a batch query, where Spark can split a hot key, and written as its own rows
+or partial sums. There is no streaming state, and no batch reads what the others have written.
 """
 
 from __future__ import annotations
@@ -12,25 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators import cleaning, flows, investors
-from fundlake.operators.frames import join_narrow
-from fundlake.runtime import checkpoint, persisted, run_concurrently
-from fundlake.sources.schemas import INVESTOR_TRANSACTIONS
-from fundlake.sources.tables import Batch, Layout, StoredTable
+from fundlake.runtime import persisted, run_concurrently
 from fundlake.sources.warehouse import Warehouse
 from fundlake.streaming.runner import Arrivals
-
-REJECTED = Layout(f"{INVESTOR_TRANSACTIONS.raw_schema}, reason string")
-DAILY_FLOWS = Layout(
-    "transaction_date date, category string, transactions_count bigint, sip_amount double, "
-    "lumpsum_amount double, redemption_amount double",
-    key=("transaction_date", "category"),
-    dated_by="transaction_date",
-)
-SIP_STATUS = Layout(
-    "investor_id string, total_sips bigint, first_date date, last_date date, "
-    "mean_gap_days double, status string",
-    key=("investor_id",),
-)
+from fundlake.streaming.stores import stored
 
 
 def load_transactions(
@@ -46,18 +31,18 @@ def load_transactions(
     if not warehouse.exists():
         warehouse.create_empty("fact_transactions")
     warehouse.require("fact_transactions")
-    rejects = StoredTable(arrivals.spark, warehouse_dir, "rejected_transactions", REJECTED)
+    rejects = stored(arrivals.spark, warehouse_dir, "rejected_transactions")
 
-    def append_valid(raw: DataFrame, batch: Batch) -> None:
+    def append_valid(raw: DataFrame, number: int) -> None:
         with persisted(cleaning.clean_transactions(raw)) as valid:
             warehouse.add_days(valid.select(F.col("transaction_date").alias("date_id")))
-            warehouse.storage("fact_transactions").add(valid, batch)
+            warehouse.storage("fact_transactions").append(valid, number)
 
-    def load(raw: DataFrame, batch: Batch) -> None:
+    def load(raw: DataFrame, number: int) -> None:
         run_concurrently(
             raw.sparkSession,
-            lambda: append_valid(raw, batch),
-            lambda: rejects.add(cleaning.rejected_transactions(raw), batch),
+            lambda: append_valid(raw, number),
+            lambda: rejects.append(cleaning.rejected_transactions(raw), number),
         )
 
     arrivals.run(load, warehouse_dir, "fact_transactions", interval)
@@ -74,18 +59,13 @@ def track_daily_flows(
     arrivals: Arrivals, funds: DataFrame, store_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Keep ``daily_flows``, the totals per day and fund category, current, and return it."""
-    table, key = (
-        StoredTable(arrivals.spark, store_dir, "daily_flows", DAILY_FLOWS), list(DAILY_FLOWS.key)
-    )
+    totals = stored(arrivals.spark, store_dir, "daily_flows")
 
-    def add(raw: DataFrame, batch: Batch) -> None:
-        new = checkpoint(flows.daily_category_flows(cleaning.clean_transactions(raw), funds))
-        old = table.read(table.years_of(new)).join(new, key, "left_semi")
-        totals = (F.sum(name).alias(name) for name in new.columns if name not in key)
-        table.add(new.unionByName(old).groupBy(*key).agg(*totals), batch)
+    def add(raw: DataFrame, number: int) -> None:
+        totals.append(flows.daily_category_flows(cleaning.clean_transactions(raw), funds), number)
 
     arrivals.run(add, store_dir, "daily_flows", interval)
-    return table.read()
+    return totals.read()
 
 
 def track_sip_status(
@@ -95,24 +75,18 @@ def track_sip_status(
     rules: investors.SipRules = investors.DEFAULT_RULES,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep ``sip_status``, each investor's payment record and continuity, current, and return it.
+    """Keep ``sip_status``, each investor's payment record, current, and return it with its labels.
 
-    An investor lapses by doing nothing, which no batch would notice. So ``lapsed`` is not stored
-    but derived on reading, as of the given date or today.
+    An investor lapses by doing nothing, which no batch would notice. So ``status`` and ``lapsed``
+    follow from the record on reading, as of the given date or today.
     """
-    table = StoredTable(arrivals.spark, store_dir, "sip_status", SIP_STATUS)
+    records = stored(arrivals.spark, store_dir, "sip_status")
 
-    def add(raw: DataFrame, batch: Batch) -> None:
-        activity = investors.sip_activity(
-            investors.identified_sips(cleaning.clean_transactions(raw))
-        )
-        if table.exists():
-            new = checkpoint(activity)
-            old = join_narrow(
-                table.read().drop("status"), new.select("investor_id"), "investor_id", "semi"
-            )
-            activity = investors.pooled_activity(new.unionByName(old))
-        table.add(activity.withColumn("status", rules.status()), batch)
+    def add(raw: DataFrame, number: int) -> None:
+        sips = investors.identified_sips(cleaning.clean_transactions(raw))
+        records.append(investors.sip_activity(sips), number)
 
     arrivals.run(add, store_dir, "sip_status", interval)
-    return table.read().withColumn("lapsed", rules.lapsed(as_of or dt.date.today()))
+    return records.read().withColumns(
+        {"status": rules.status(), "lapsed": rules.lapsed(as_of or dt.date.today())}
+    )

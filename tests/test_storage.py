@@ -1,76 +1,105 @@
-"""Stored tables and the warehouse: replacement, recovery after a stop, and SQL access."""
+"""Batch folders and the warehouse: replacement, recovery after a stop, and SQL access."""
 
 import datetime as dt
 import shutil
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from fundlake.errors import MissingInputError, WarehouseNotReadyError
+from fundlake.errors import MissingInputError, StaleCheckpointError, WarehouseNotReadyError
 from fundlake.jobs import warehouse_load
+from fundlake.jobs.compaction import compact_store
 from fundlake.operators import cleaning
-from fundlake.sources.tables import Batch, Layout, StoredTable
+from fundlake.operators.updates import replace_groups, replace_rows
+from fundlake.sources import batch_folders
+from fundlake.sources.batch_folders import BatchFolders, Layout
 from fundlake.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_written, run_statement, tuples
 
 SCHEMA = "code bigint, day date, price double"
+BY_DAY = Layout(SCHEMA, partial(replace_rows, key=["code", "day"]), "day", ("code", "day"))
+BY_CODE = Layout(SCHEMA, partial(replace_groups, group="code"), "day")
 IN_2023, IN_2024, IN_2025 = (dt.date(year, 6, 1) for year in (2023, 2024, 2025))
 
 
+def names(folders):
+    return [Path(folder).name for folder in folders]
+
+
 @pytest.fixture
 def table(spark, frame, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), "prices", Layout(SCHEMA, ("code", "day"), "day"))
+    stored = BatchFolders(spark, str(tmp_path), BY_DAY)
     assert stored.read().isEmpty()
-    stored.add(frame([(1, IN_2023, 1.0), (1, IN_2024, 1.0), (2, IN_2024, 2.0)], SCHEMA))
+    stored.create(frame([(1, IN_2023, 1.0), (1, IN_2024, 1.0), (2, IN_2024, 2.0)], SCHEMA))
     return stored
 
 
 def test_adding_rows_replaces_their_keys_and_writes_nothing_else(table, frame, tmp_path):
     with rows_written(tmp_path) as written:
-        table.add(frame([(1, IN_2024, 5.0), (3, IN_2025, 3.0)], SCHEMA))
-        table.add(frame([(1, IN_2024, None)], SCHEMA))
-        table.add(frame([], SCHEMA))
+        table.append(frame([(1, IN_2024, 5.0), (3, IN_2025, 3.0)], SCHEMA))
+        table.append(frame([(1, IN_2024, None)], SCHEMA))
+        table.append(frame([], SCHEMA))
     assert tuples(table.read(), "code", "price") == [(1, 1), (1, None), (2, 2), (3, 3)]
     assert (sum(written), table.years()) == (3, [2023, 2024, 2025])
+    assert sorted(names(tmp_path.iterdir())) == ["batch=0", "batch=1", "batch=2", "snapshot=0"]
 
 
-def test_replacing_a_group_writes_only_its_differences(table, frame, tmp_path):
-    with rows_written(tmp_path) as written:
-        table.replace_groups(frame([(1, IN_2024, 1.0), (1, IN_2025, 9.0)], SCHEMA), "code")
-    assert tuples(table.read()) == [(1, IN_2024, 1), (1, IN_2025, 9), (2, IN_2024, 2)]
-    assert sum(written) == 2
+def test_a_shorter_group_hides_all_its_earlier_rows_in_every_year(spark, table, frame):
+    table = BatchFolders(spark, table.path, BY_CODE)
+    table.append(frame([(1, IN_2024, 7.0), (1, IN_2025, 9.0)], SCHEMA))
+    assert tuples(table.read()) == [(1, IN_2024, 7), (1, IN_2025, 9), (2, IN_2024, 2)]
+    table.append(frame([(1, IN_2023, 4.0)], SCHEMA))
+    assert tuples(table.read([2024, 2025])) == [(2, IN_2024, 2)]
 
 
-def test_a_batch_is_taken_once_per_stream(spark, frame, tmp_path):
-    log = StoredTable(spark, str(tmp_path), "log", Layout(SCHEMA))
-    for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1)):
-        log.add(frame([(1, IN_2023, 1.0)], SCHEMA), batch)
+def test_a_replayed_batch_is_taken_once_and_a_lost_checkpoint_is_refused(spark, frame, tmp_path):
+    log, row = BatchFolders(spark, str(tmp_path), Layout(SCHEMA)), frame([(1,)], SCHEMA)
+    for number in (0, 0, 1, 2):
+        log.append(row, number)
+    log.compact()
+    log.append(row, 2)
     assert log.read().count() == 3
+    with pytest.raises(StaleCheckpointError, match="holds batch 2"):
+        log.append(row, 0)
 
 
-def test_a_write_whose_state_is_cut_short_does_not_count(table, frame, tmp_path):
+def test_a_write_that_is_cut_short_does_not_count_and_is_left_alone(table, frame, tmp_path):
     before = tuples(table.read())
-    table.add(frame([(1, IN_2023, 9.0)], SCHEMA))
-    (tmp_path / "prices" / "_table-1.json").write_text('[1, {"segm')
+    table.append(frame([(1, IN_2023, 9.0)], SCHEMA), 0)
+    (tmp_path / "batch=0" / "_SUCCESS").unlink()
     assert tuples(table.read()) == before
-    table.add(frame([(3, IN_2024, 3.0)], SCHEMA))
-    assert tuples(table.read()) == [*before, (3, IN_2024, 3)]
+    table.append(frame([(3, IN_2024, 3.0)], SCHEMA), 0)
+    table.append(frame([(3, IN_2024, 4.0)], SCHEMA), 1)
+    assert tuples(table.read()) == [*before, (3, IN_2024, 4)]
+    assert names(table.folders()) == ["snapshot=0", "batch=0.1", "batch=1"]
+    assert names(table.superseded()) == ["batch=0"]
 
 
-@pytest.mark.parametrize("bulk", [0, 100_000])
-def test_segments_are_merged_but_a_large_one_is_left_alone(spark, table, frame, tmp_path, bulk):
-    others = spark.range(10, 10 + bulk).selectExpr(
-        "id code", f"date'{IN_2023}' day", "sqrt(id) price"
-    )
-    table.overwrite(table.read().union(others))
-    with rows_written(tmp_path) as written:
-        table.replace_groups(frame([(1, IN_2025, 0.0)], SCHEMA), "code")
-        for price in range(11):
-            table.add(frame([(2, IN_2024, float(price))], SCHEMA))
-    assert tuples(table.read().where("code < 10")) == [(1, IN_2025, 0), (2, IN_2024, 10)]
-    assert table.read().count() == bulk + 2
-    assert sum(written) < 30 and len(list((tmp_path / "prices").glob("segment-*"))) < 12
+def test_a_compaction_counts_only_once_it_is_whole(table, frame, tmp_path):
+    table.append(frame([(2, IN_2024, 5.0)], SCHEMA))
+    before = tuples(table.read())
+    table.compact()
+    (tmp_path / "snapshot=1" / "_SUCCESS").unlink()
+    assert (names(table.folders()), table.superseded()) == (["snapshot=0", "batch=0"], [])
+
+    table.compact()
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    (snapshot,) = table.folders()
+    assert tuples(table.read()) == before
+    assert sorted(pq.read_table(snapshot)["price"].to_pylist()) == [1, 1, 5]
+
+
+def test_batches_are_compacted_before_they_pile_up(table, frame, monkeypatch):
+    monkeypatch.setattr(batch_folders, "BATCHES_PER_SNAPSHOT", 9)
+    for price in range(11):
+        table.append(frame([(2, IN_2024, float(price))], SCHEMA))
+    assert names(table.folders()) == ["snapshot=9", "batch=9", "batch=10"]
+    assert tuples(table.read(), "price") == [(1,), (1,), (10,)]
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +115,12 @@ def test_parameters_are_values_whether_named_or_positional(warehouse):
     assert warehouse.sql(question.format("?"), ["x' OR '1' = '1"]).isEmpty()
 
 
+def test_a_loaded_table_is_plain_parquet(spark, warehouse, market_dir):
+    prices = spark.read.parquet(f"{warehouse.path}/load=0/fact_nav")
+    expected = run_statement("nav_daily_panel", market_dir).select(["amfi_code", "date", "nav"])
+    assert_same_rows(prices.where("year = year(date)").select(expected.column_names), expected)
+
+
 def test_columns_are_listed(warehouse):
     columns = [("amfi_code", "bigint"), ("date", "date"), ("nav", "double")]
     assert warehouse.columns("fact_nav") == columns
@@ -130,6 +165,8 @@ def test_stopped_rebuild_leaves_the_last_load_and_a_rerun_adds_nothing(
     assert {rule for _, rule, _ in tuples(broken)} == {"fund_exists"}
     assert "fact_nav breaks the rule fund_exists" in caplog.text
     assert len(list((tmp_path / "processed").glob("*_clean/_SUCCESS"))) == 3
+    removable = compact_store(spark, str(tmp_path)).where("size_bytes > 0").collect()
+    assert names(row.folder for row in removable) == ["load=0", "load=1"]
 
 
 def test_a_load_parses_each_large_input_once(spark, market_dir, tmp_path, monkeypatch):

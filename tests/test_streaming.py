@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from fundlake import cli
 from fundlake.jobs import arrivals, warehouse_load
+from fundlake.jobs.compaction import compact_store
 from fundlake.operators.cleaning import clean_prices
 from fundlake.operators.panel import daily_panel
 from fundlake.plans.defaults import AS_OF
 from fundlake.sources import schemas
-from fundlake.sources.tables import StoredTable
+from fundlake.sources.batch_folders import BatchFolders
 from fundlake.streaming import prices, refresh
 from fundlake.streaming.runner import landed_files
 from tests.comparing import assert_same_rows, rows_written, run_statement, tuples
@@ -38,7 +39,7 @@ def folders(tmp_path):
 @pytest.mark.parametrize(
     ("statement", "source", "job"), UPSERTING_STREAMS, ids=[name for name, *_ in UPSERTING_STREAMS]
 )
-def test_shuffled_batches_and_a_replay_give_the_batch_answer(
+def test_shuffled_batches_a_replay_and_a_compaction_give_the_batch_answer(
     spark, market_dir, tmp_path, folders, monkeypatch, statement, source, job
 ):
     extras = {
@@ -50,18 +51,24 @@ def test_shuffled_batches_and_a_replay_give_the_batch_answer(
     land(tmp_path / "landing", first)
     job(spark, **arguments)
 
-    add = StoredTable.add
+    append = BatchFolders.append
 
     def stop_after_writing(table, *arguments):
-        add(table, *arguments)
+        append(table, *arguments)
         if table.path.startswith(str(tmp_path)):
             raise RuntimeError("stopped before the batch was committed")
 
     land(tmp_path / "landing", second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(StoredTable, "add", stop_after_writing)
+        patch.setattr(BatchFolders, "append", stop_after_writing)
         job(spark, **arguments)
-    assert_same_rows(job(spark, **arguments), run_statement(statement, market_dir))
+    expected = run_statement(statement, market_dir)
+    assert_same_rows(job(spark, **arguments), expected)
+
+    for superseded in compact_store(spark, folders["store_dir"]).collect():
+        shutil.rmtree(superseded.folder)
+    assert not list((tmp_path / "store").glob("*/batch=*"))
+    assert_same_rows(job(spark, **arguments), expected)
 
 
 def test_transactions_are_added_once_to_those_of_the_warehouse(spark, market_dir, tmp_path):
@@ -123,6 +130,22 @@ def test_a_batch_writes_in_proportion_to_itself(
     assert 50 <= sum(written) <= 50 * rows_per_row + 1
 
 
+@pytest.mark.parametrize(
+    ("job", "delivery"), [(arrivals.track_sip_status, payments), (arrivals.refresh_nav, fetches)]
+)
+def test_a_batch_reads_nothing_that_earlier_ones_wrote(spark, tmp_path, folders, job, delivery):
+    land(tmp_path / "landing", delivery(1, 5))
+    job(spark, **folders)
+    parts = {path: path.read_bytes() for path in (tmp_path / "store").glob("*/batch=0/*.parquet")}
+    for path in parts:
+        path.write_text("unreadable, as made up for the test")
+    land(tmp_path / "landing", delivery(2, 7))
+    current = job(spark, **folders)
+    for path, content in parts.items():
+        path.write_bytes(content)
+    assert parts and current.count() == 7
+
+
 def test_prices_without_line_numbers_are_ordered_by_file_name_and_row(spark, tmp_path, folders):
     (tmp_path / "landing").mkdir()
     for name, navs in (("b", ["3", "4"]), ("a", ["2", "1"]), ("c", ["5"])):
