@@ -1,13 +1,28 @@
-"""Quoting in the RFC 4180 dialect of CSV, as column expressions."""
+"""Quoting in the RFC 4180 dialect of CSV, and the types of its values, as column expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # Its group is what stands between the quotation marks.
-QUOTED_VALUE = r'"((?:[^"]++|"")*+)"'
-_VALUE = rf'(?:{QUOTED_VALUE}|(?!")[^,]*+)'
+QUOTED_VALUE = rf'"({_QUOTED_TEXT})"'
+# A quotation mark only opens a value at its start; elsewhere, as in 5" disk, it is plain text.
+_VALUE = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r]*+'
+_MORE_VALUES = rf"(?:[,\r]{_VALUE})*+\z"
+
+# The types that a value can have, narrowest first, each with the wider types that hold it too.
+_WIDER_TYPES = {
+    "int": ("bigint", "double"),
+    "bigint": ("double",),
+    "double": (),
+    "date": ("timestamp",),
+    "timestamp": (),
+    "boolean": (),
+}
+_DOUBLE = r"\A(?:\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity)\s*+|-?Inf)\z"
+_DATE = r"\d{4}-\d\d-\d\d"
 
 
 def quoted(text: Column) -> Column:
@@ -20,6 +35,42 @@ def unquoted(content: Column) -> Column:
     return F.replace(content, F.lit('""'), F.lit('"'))
 
 
-def is_whole_record(line: Column) -> Column:
-    """Whether a line of a file surely leaves no quoted value open."""
-    return ~line.contains('"') | line.rlike(rf"\A{_VALUE}(?:,{_VALUE})*+\z")
+def opens_value(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted value."""
+    return line.contains('"') & ~line.rlike(rf"\A{_VALUE}{_MORE_VALUES}")
+
+
+def stays_open(line: Column) -> Column:
+    """Whether a line that starts inside a quoted value also ends inside one."""
+    return ~line.contains('"') | ~line.rlike(rf'\A{_QUOTED_TEXT}"[^,\r]*+{_MORE_VALUES}')
+
+
+def between_returns(text: Column) -> Column:
+    """The records in a text that only carriage returns outside quoted values end or separate."""
+    trimmed = F.rtrim(text, F.lit("\r"))
+    records = F.regexp_extract_all(text, F.lit(rf"(?!\r|\z){_VALUE}(?:,{_VALUE})*+"), 0)
+    return F.when(trimmed.contains("\r"), records).otherwise(F.array(trimmed))
+
+
+def inferred_type(value: Column) -> Column:
+    """Aggregate: the narrowest type that holds all values; ``string`` if there is none or no value.
+
+    Each value gives the set of its possible types as bits, so that tasks combine them by AND.
+    """
+    bits = {name: 1 << place for place, name in enumerate(_WIDER_TYPES)}
+    fits = {name: bits[name] + sum(map(bits.get, wider)) for name, wider in _WIDER_TYPES.items()}
+
+    def if_castable(name: str) -> Column:
+        return F.when(value.try_cast(name).isNotNull(), fits[name])
+
+    whole_number = F.coalesce(if_castable("int"), if_castable("bigint"), F.lit(fits["double"]))
+    possible = F.bit_and(
+        F.when(value.rlike(r"\A[+-]?\d++\z"), whole_number)
+        .when(value.rlike(_DOUBLE), fits["double"])
+        .when(value.rlike(rf"\A{_DATE}\z"), F.zeroifnull(if_castable("date")))
+        .when(value.rlike(rf"\A{_DATE}[T ][\d:]{{8}}\z"), F.zeroifnull(if_castable("timestamp")))
+        .when(value.rlike(r"\A(?i:true|false)\z"), fits["boolean"])
+        .when(value != "", 0)
+    )
+    named = (F.when(possible.bitwiseAND(bit) > 0, name) for name, bit in bits.items())
+    return F.coalesce(*named, F.lit("string"))

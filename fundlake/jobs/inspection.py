@@ -7,17 +7,17 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
+from fundlake.functions.csv_text import inferred_type
+from fundlake.operators.frames import column, union_all
 from fundlake.runtime import map_concurrently
 from fundlake.sources import files
-from fundlake.sources.csv_files import as_csv_record, has_line_breaks, read_csv
+from fundlake.sources.csv_files import ORIGIN, as_csv_record, group_files
 
 log = logging.getLogger(__name__)
 
 _NUMBERED_CSV = "[0-9][0-9]_*.csv"
-# Without fixed formats, Spark takes a month such as 2025-01 for a timestamp.
-_ISO_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss"}
 _REPORT_SCHEMA = (
     "dataset string, size_bytes bigint, row_count bigint, column_count int, "
     "column_names array<string>, column_types array<string>, preview array<string>, error string"
@@ -48,20 +48,19 @@ def inspect_folder(spark: SparkSession, input_dir: str, preview_rows: int = 2) -
 
 
 def _describe(spark: SparkSession, path: str, preview_rows: int) -> dict:
-    whole = has_line_breaks(spark, path)
-    rows = read_csv(spark, path, multiLine=whole, inferSchema=True, mode="FAILFAST", **_ISO_FORMATS)
-    if not rows.columns:
+    """One aggregate over all records counts them, infers their types and finds malformed ones."""
+    if not (groups := group_files(spark, path)):
         raise ValueError("The dataset has no header")
-    as_text = StructType([StructField(name, StringType()) for name in rows.columns])
-    records = read_csv(spark, path, as_text, multiLine=whole).select(as_csv_record())
-    # A bare count would not parse the lines, and so would let malformed ones pass.
-    row_count, _ = rows.selectExpr("count(*)", "max(hash(*))").first()
+    rows = union_all(group.scan(mode="FAILFAST") for group in groups).drop(ORIGIN)
+    types = (inferred_type(column(name)).alias("type") for name in rows.columns)
+    row_count, *column_types = rows.agg(F.count("*"), *types).first()
+    first_records = union_all(group.in_order() for group in groups).select(as_csv_record())
     return {
         "row_count": row_count,
         "column_count": len(rows.columns),
         "column_names": rows.columns,
-        "column_types": [kind for _, kind in rows.dtypes],
-        "preview": [record for (record,) in records.take(preview_rows)],
+        "column_types": column_types,
+        "preview": [record for (record,) in first_records.take(preview_rows)],
     }
 
 

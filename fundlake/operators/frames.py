@@ -25,6 +25,12 @@ def stack_named(results: Mapping[str, DataFrame], label: str = "dataset") -> Dat
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in results.items())
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks are in it."""
+    escaped = name.replace("`", "``")
+    return F.col(f"`{escaped}`")
+
+
 def first_present(rows: DataFrame, *names: str) -> Column:
     """The first of the named columns that ``rows`` has, or null text if it has none."""
     name = next((name for name in names if name in rows.columns), None)
@@ -81,8 +87,13 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, on: str | list[str], how: st
     the narrow table is counted first. Beyond ``BROADCAST_ROWS`` both sides are shuffled, and
     adaptive execution splits hot keys.
     """
+    return rows.join(counted_narrow(narrow)[0], on, how)
+
+
+def counted_narrow(narrow: DataFrame) -> tuple[DataFrame, int]:
+    """A table made ready as by :func:`join_narrow`, for several joins, and its number of rows."""
     narrow, size = checkpoint_counting(narrow)
-    return rows.join(narrow.hint("broadcast" if size <= BROADCAST_ROWS else "merge"), on, how)
+    return narrow.hint("broadcast" if size <= BROADCAST_ROWS else "merge"), size
 
 
 def top_per_group(

@@ -1,19 +1,27 @@
 """CSV with a header, in the RFC 4180 dialect, so that any text survives a write and a read.
 
-Spark can split a CSV file over many tasks only if no value in it holds a line break. A scan of the
-lines, which is itself split, tells the files that have one, and only those are read whole.
+Every uncompressed file is read by as many tasks as it has splits. A scan of the lines, which is
+itself split, tells which files have a line break in a value. The others go to Spark's own reader,
+and those to ``csv_records`` and ``from_csv``.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fundlake.functions.csv_text import is_whole_record
+from fundlake.functions.csv_text import opens_value
+from fundlake.operators.frames import union_all
 from fundlake.sources import files
+from fundlake.sources.csv_records import is_blank, place_in_file, records_of
+
+# The column of a scan that says where each row stands: its ``file``, and a ``line`` that rises.
+ORIGIN = "_origin"
 
 _DIALECT = {
     "header": True,
@@ -22,11 +30,49 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# No file is left to grow without bound, in case it has to be read whole.
+# No file is left to grow without bound, since other tools may have to read it whole.
 RECORDS_PER_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, path: str, split_files: bool = True, mode: str = "error") -> None:
+class FileGroup(NamedTuple):
+    """Files with the same header, which all have a line break in a value or all have none."""
+
+    spark: SparkSession
+    paths: list[str]
+    columns: StructType
+    multi_line: bool
+
+    def in_order(self) -> DataFrame:
+        """The rows by Spark's own reader, which may not split a file but starts at its top."""
+        return self._read(multiLine=self.multi_line)
+
+    def scan(self, **options: str) -> DataFrame:
+        """All rows, as text columns and their ``ORIGIN``."""
+        if not self.multi_line:
+            place = origin(F.col("_metadata.file_path"), place_in_file())
+            return self._read(**options).withColumn(ORIGIN, place)
+        records = records_of(_lines(self.spark, self.paths, lineSep="\n"))
+        # A generator keeps Spark from parsing a record again for each of its columns.
+        values = F.inline(F.array(F.from_csv("text", self.columns.toDDL(), _DIALECT | options)))
+        return records.select(values, origin(F.col("file"), F.col("line")).alias(ORIGIN))
+
+    def _read(self, **options: str | bool) -> DataFrame:
+        reader = self.spark.read.options(**_DIALECT, **options, recursiveFileLookup=True)
+        return reader.csv(self.paths, self.columns)
+
+
+def origin(file: Column, line: Column) -> Column:
+    """A value of the column ``ORIGIN``."""
+    return F.struct(file.alias("file"), line.alias("line"))
+
+
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    split_files: bool = True,
+    mode: str = "error",
+    partition_by: Sequence[str] = (),
+) -> None:
     """Write a CSV dataset, by default only where nothing is yet. Arrays are written as JSON.
 
     Part files are numbered in the order of ``rows``, so a sorted input reads back sorted. Without
@@ -35,7 +81,8 @@ def write_csv(rows: DataFrame, path: str, split_files: bool = True, mode: str =
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     flat = rows.withColumns({name: F.to_json(name) for name in arrays})
     most = RECORDS_PER_FILE if split_files else 0
-    flat.write.options(**_DIALECT, maxRecordsPerFile=most).csv(path, mode=mode)
+    writer = flat.write.options(**_DIALECT, maxRecordsPerFile=most).partitionBy(*partition_by)
+    writer.csv(path, mode=mode)
 
 
 def write_wide_csv(
@@ -46,37 +93,35 @@ def write_wide_csv(
     lines.write.csv(path, mode=mode, header=True, sep="\t")
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | None = None,
-    **options: str | bool,
-) -> DataFrame:
-    """Read a CSV file or a folder of part files; without a schema every column is text."""
-    if "multiLine" not in options:
-        options["multiLine"] = has_line_breaks(spark, path)
-    return spark.read.options(**_DIALECT | options).csv(path, schema=schema)
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote, whose files are small enough for one task each."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(path, schema)
 
 
-def scan_csv(spark: SparkSession, path: str | list[str]) -> list[DataFrame]:
-    """The files that can be split and those that cannot, each as one scan of text columns.
+def read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The rows of CSV files as text, with columns matched by name. At least one needs a header."""
+    return union_all(group.scan() for group in group_files(spark, path)).drop(ORIGIN)
 
-    Within a scan, files whose headers disagree are refused instead of being read by position.
-    """
-    lines = spark.read.text(path)
-    whole = {files.from_uri(uri) for (uri,) in _broken_records(lines).distinct().collect()}
-    split = set(map(files.from_uri, lines.inputFiles())) - whole
-    groups = {False: sorted(split), True: sorted(whole)} if whole and split else {bool(whole): path}
-    scans = []
-    for multi_line, paths in groups.items():
-        header = read_csv(spark, paths, multiLine=False).schema
-        scans.append(read_csv(spark, paths, header, multiLine=multi_line, enforceSchema=False))
-    return scans
 
+def group_files(spark: SparkSession, path: str | list[str]) -> list[FileGroup]:
+    """The files that are not blank, in groups that one scan can read, ordered by their first path.
 
-def has_line_breaks(spark: SparkSession, path: str | list[str]) -> bool:
-    """Whether a quoted value in any of the files may run on into the next line."""
-    return _broken_records(spark.read.text(path)).count() > 0
+    Tasks look at the lines, and only two numbers per file come back.
+    """
+    text = F.col("value")
+    lines = _lines(spark, path).select("_metadata.file_path", place_in_file().alias("line"), text)
+    surveyed = (
+        lines.where(~is_blank(text))
+        .groupBy("file_path")
+        .agg(F.min_by(F.xxhash64(text), "line"), F.bool_or(opens_value(text)))
+    )
+    groups = defaultdict(list)
+    for uri, header, multi_line in sorted(surveyed.collect()):
+        groups[header, multi_line].append(files.from_uri(uri))
+    return [
+        FileGroup(spark, paths, _header(spark, paths[0], multi_line), multi_line)
+        for (_, multi_line), paths in groups.items()
+    ]
 
 
 def as_csv_record() -> Column:
@@ -84,6 +129,9 @@ def as_csv_record() -> Column:
     return F.to_csv(F.struct("*"), {**_DIALECT, "header": False})
 
 
-def _broken_records(lines: DataFrame) -> DataFrame:
-    """The file of each line that is not a whole record."""
-    return lines.where(~is_whole_record(F.col("value"))).select("_metadata.file_path")
+def _lines(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True, **options)
+
+
+def _header(spark: SparkSession, path: str, multi_line: bool) -> StructType:
+    return spark.read.options(**_DIALECT, multiLine=multi_line).csv(path).schema

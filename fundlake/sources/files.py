@@ -86,16 +86,6 @@ def from_uri(uri: str) -> str:
     return literally(unquote(uri.replace(":///", ":/", 1)))
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, or ``None`` if it is empty."""
-    file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
-        return stream.readLine()
-    finally:
-        stream.close()
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

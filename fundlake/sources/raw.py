@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +13,12 @@ from fundlake.functions.parsing import parse_date, parse_number, parse_whole_num
 from fundlake.operators.frames import union_all
 from fundlake.runtime import tune_session
 from fundlake.sources import files
-from fundlake.sources.csv_files import scan_csv
+from fundlake.sources.csv_files import ORIGIN, group_files, origin
 from fundlake.sources.schemas import DATE_TEXT, NUMBER_TEXT, Dataset
 
 # A derived line number is the file's number followed by this many bits for the place in the file.
 _PLACE_BITS = 42
 
-# monotonically_increasing_id() counts the rows of a task in these low bits.
-_ROW_IN_TASK_MASK = 2**33 - 1
-
 _TEXT_CONVERTERS = {DATE_TEXT: parse_date, NUMBER_TEXT: parse_number}
 _CSV_CONVERTERS = {
     "bigint": parse_whole_number,
@@ -29,6 +29,14 @@ _CSV_CONVERTERS = {
 }
 
 
+class _Scan(NamedTuple):
+    """A dataset's rows, with their origin if they are CSV, and a way to list its files."""
+
+    rows: DataFrame
+    paths: Callable[[], list[str]]
+    is_csv: bool
+
+
 class RawFolder:
     """Finds datasets by name: ``name.parquet``, else ``NN_name.csv``, else ``name.csv``.
 
@@ -38,7 +46,7 @@ class RawFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = tune_session(spark)
         self.path = path
-        self._scans: dict[str, list[DataFrame]] = {}
+        self._scans: dict[str, _Scan] = {}
 
     def find(self, dataset: Dataset) -> str | None:
         """Where the dataset is, or ``None``."""
@@ -58,7 +66,7 @@ class RawFolder:
 
     def scan(self, dataset: Dataset) -> DataFrame:
         """The rows exactly as stored, for copying or counting them."""
-        return union_all(self._scans_of(dataset))
+        return self._scan_of(dataset).rows.drop(ORIGIN)
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The uncleaned rows, with date and number text left as text for cleaning to judge.
@@ -66,12 +74,11 @@ class RawFolder:
         Columns are matched by name. A dataset that needs ``line_no`` and has none gets it from
         the order of its files and of the rows in them.
         """
-        (location,) = self.require(dataset)
-        scans, is_csv = self._scans_of(dataset), location.endswith(".csv")
-        if "line_no" in dataset.columns and "line_no" not in scans[0].columns:
-            paths = sorted(path for scan in scans for path in scan.inputFiles())
-            scans = [_with_line_numbers(scan, paths, is_csv) for scan in scans]
-        return from_csv_text(union_all(scans), dataset) if is_csv else union_all(scans)
+        rows, paths, is_csv = self._scan_of(dataset)
+        if "line_no" in dataset.columns and "line_no" not in rows.columns:
+            rows = _with_line_numbers(rows if is_csv else with_parquet_origin(rows), paths())
+        rows = rows.drop(ORIGIN)
+        return from_csv_text(rows, dataset) if is_csv else rows
 
     def read_typed(self, dataset: Dataset) -> DataFrame:
         """Exactly the declared columns, fully typed; unreadable values are null, no row is lost."""
@@ -79,14 +86,21 @@ class RawFolder:
         require_columns(rows, dataset)
         return _convert(rows, dataset, _TEXT_CONVERTERS).select(*dataset.columns)
 
-    def _scans_of(self, dataset: Dataset) -> list[DataFrame]:
+    def _scan_of(self, dataset: Dataset) -> _Scan:
         if dataset.name not in self._scans:
             (path,) = self.require(dataset)
-            is_csv = path.endswith(".csv")
-            scans = scan_csv(self.spark, path) if is_csv else [self.spark.read.parquet(path)]
-            self._scans.setdefault(dataset.name, scans)
+            self._scans.setdefault(dataset.name, self._open(path))
         return self._scans[dataset.name]
 
+    def _open(self, path: str) -> _Scan:
+        if not path.endswith(".csv"):
+            rows = self.spark.read.parquet(path)
+            return _Scan(rows, rows.inputFiles, is_csv=False)
+        if not (groups := group_files(self.spark, path)):
+            raise MissingInputError(f"Missing header in {path}")
+        listed = self.spark.read.text(path, recursiveFileLookup=True).inputFiles
+        return _Scan(union_all(group.scan() for group in groups), listed, is_csv=True)
+
 
 def require_columns(rows: DataFrame, dataset: Dataset, but: str | None = None) -> None:
     """Fail, naming them, if declared columns other than ``but`` are absent."""
@@ -99,13 +113,10 @@ def from_csv_text(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return _convert(rows, dataset, _CSV_CONVERTERS)
 
 
-def place_in_file(is_csv: bool) -> Column:
-    """For the rows of a scan, a number that rises with their place in their file."""
-    if not is_csv:
-        return F.col("_metadata.row_index")
-    # A split has fewer rows than bytes, so its rows never reach the start of the next split.
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-    return F.col("_metadata.file_block_start") + row_in_task
+def with_parquet_origin(scan: DataFrame) -> DataFrame:
+    """Give the rows of a Parquet scan the ``ORIGIN`` that those of a CSV scan have."""
+    place = origin(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return scan.withColumn(ORIGIN, place)
 
 
 def _convert(rows: DataFrame, dataset: Dataset, converters: dict) -> DataFrame:
@@ -118,23 +129,18 @@ def _convert(rows: DataFrame, dataset: Dataset, converters: dict) -> DataFrame:
     )
 
 
-def _with_line_numbers(rows: DataFrame, paths: list[str], is_csv: bool) -> DataFrame:
+def _with_line_numbers(rows: DataFrame, paths: list[str]) -> DataFrame:
     """Number rows by file name, then by place in the file, without moving them to one task."""
     file_order = rows.sparkSession.createDataFrame(
-        [(path, number) for number, path in enumerate(paths)],
+        [(path, number) for number, path in enumerate(sorted(paths))],
         "source_file string, file_number bigint",
     ).withColumn("source_file", _without_scheme("source_file"))
-    located = rows.withColumns(
-        {
-            "source_file": _without_scheme("_metadata.file_path"),
-            "place_in_file": place_in_file(is_csv),
-        }
-    )
-    line_no = F.shiftleft("file_number", _PLACE_BITS) + F.col("place_in_file") + 1
+    located = rows.withColumn("source_file", _without_scheme(f"{ORIGIN}.file"))
+    line_no = F.shiftleft("file_number", _PLACE_BITS) + F.col(ORIGIN)["line"] + 1
     return (
         located.join(file_order, "source_file", "left")
         .select(line_no.alias("line_no"), "*")
-        .drop("source_file", "file_number", "place_in_file")
+        .drop("source_file", "file_number")
     )
 
 

@@ -1,10 +1,16 @@
-"""Following the files that land in a folder, one batch of new files at a time."""
+"""Following the files that land in a folder, one batch of new files at a time.
+
+Only the files' names are streamed, and each batch reads its own as a batch query. So every file is
+taken for what it is, CSV columns are matched by name, and column pruning reaches the scan.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,97 +18,100 @@ from pyspark.sql import functions as F
 from fundlake.operators.frames import union_all
 from fundlake.runtime import tune_session
 from fundlake.sources import files
-from fundlake.sources.csv_files import scan_csv
-from fundlake.sources.raw import from_csv_text, place_in_file, require_columns
+from fundlake.sources.csv_files import ORIGIN, group_files, origin
+from fundlake.sources.raw import from_csv_text, require_columns, with_parquet_origin
 from fundlake.sources.schemas import FILE_AND_LINE, Dataset
 
-# A large backlog is worked off in batches of this size, so that a stop loses little.
-_BYTES_PER_BATCH = 256 * 2**30
+# A large backlog is worked off in batches of this many files. That bounds the list of their paths,
+# and what a stop loses.
+FILES_PER_BATCH = 2000
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_CSV_NAME = re.compile(r"\.csv(\.(bz2|deflate|gz|lz4|snappy|zst))?$", re.IGNORECASE)
 
+Content = TypeVar("Content")
 
-@dataclass(frozen=True)
-class Arrivals:
-    """Any ``stream``, and how one of its batches becomes raw rows."""
 
-    stream: DataFrame
-    to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+@dataclass(frozen=True)
+class Arrivals(Generic[Content]):
+    """The files that appear at or below ``landing``, and how to ``read`` a batch of their paths."""
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.stream.sparkSession
+    spark: SparkSession
+    landing: str
+    read: Callable[[list[str]], Content]
+    files_per_batch: int = FILES_PER_BATCH
 
     def run(
         self,
-        handle: Callable[[DataFrame, int], None],
+        handle: Callable[[Content, int], None],
         store_dir: str,
         name: str,
         interval: str | None = None,
     ) -> None:
-        """Call ``handle`` on every new batch, with the checkpoint in ``store_dir``.
+        """Call ``handle`` with every new batch and its number; the checkpoint is in ``store_dir``.
 
         Without an ``interval`` such as ``"5 minutes"`` it handles what has landed and then ends.
         """
-        checkpoint = files.join(store_dir, "checkpoints", name)
 
         def step(batch: DataFrame, number: int) -> None:
-            handle(self.to_rows(batch), number)
+            handle(self.read(sorted(path for (path,) in batch.collect())), number)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.foreachBatch(step).trigger(**trigger)
-        query = writer.option("checkpointLocation", checkpoint).start()
+        writer = self._paths().writeStream.foreachBatch(step).trigger(**trigger)
+        query = writer.start(checkpointLocation=files.join(store_dir, "checkpoints", name))
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _paths(self) -> DataFrame:
+        # By default Spark overlooks a file that is a week older than the newest one it has seen.
+        reader = tune_session(self.spark).readStream.options(
+            maxFileAge="36500d", recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch
+        )
+        single = files.is_file(self.spark, self.landing)
+        source = _as_pattern(self.landing) if single else self.landing
+        return reader.format("binaryFile").schema(_BINARY_FILES).load(source).select("path")
+
 
 def landed_files(
-    spark: SparkSession, dataset: Dataset, landing: str, files_per_batch: int | None = None
-) -> Arrivals:
+    spark: SparkSession, dataset: Dataset, landing: str, files_per_batch: int = FILES_PER_BATCH
+) -> Arrivals[DataFrame]:
     """The files that appear at or below ``landing``, as raw rows of the dataset.
 
-    They are CSV with a header if ``landing`` or anything in it is named ``*.csv``, else Parquet.
-    Columns are matched by name. Where the order of rows matters, ``line_no`` is a ``file`` and a
-    ``line``: rows without a number of their own are ordered by their file's path and place there.
+    One named ``*.csv``, compressed or not, is CSV with a header, and any other Parquet. Columns are
+    matched by name. Where the order of rows matters, ``line_no`` is a ``file`` and a ``line``: rows
+    without a number of their own are ordered by their file's path and place there.
     """
-    # By default Spark overlooks a file that is a week older than the newest one it has seen.
-    reader = tune_session(spark).readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-    source = _as_pattern(landing) if files.is_file(spark, landing) else landing
-    if landing.rstrip("/").endswith(".csv") or files.matching_names(spark, landing, "*.csv"):
-        # Spark's own CSV stream matches columns by position, so only the files' names are streamed.
-        names = reader.format("binaryFile").schema(_BINARY_FILES).load(source).select("path")
-        return Arrivals(names, partial(_read_csv_batch, dataset))
-    rows = reader.schema(dataset.raw_schema).parquet(source)
-    return Arrivals(_with_origin(rows, dataset, is_csv=False))
-
-
-def _read_csv_batch(dataset: Dataset, names: DataFrame) -> DataFrame:
-    spark, by_header = names.sparkSession, {}
-    for (path,) in names.collect():
-        if header := files.first_line(spark, path):
-            by_header.setdefault(header, []).append(files.literally(path))
-    scans = [scan for paths in by_header.values() for scan in scan_csv(spark, paths)]
-    declared = []
-    for rows in scans:
-        require_columns(rows, dataset, but="line_no")
-        declared.append(_with_origin(from_csv_text(rows, dataset), dataset, is_csv=True))
-    if not declared:
+    return Arrivals(spark, landing, partial(_raw_rows, spark, dataset), files_per_batch)
+
+
+def is_csv(path: str) -> bool:
+    """Whether a file's name says that it holds CSV."""
+    return bool(_CSV_NAME.search(path))
+
+
+def _raw_rows(spark: SparkSession, dataset: Dataset, paths: list[str]) -> DataFrame:
+    scans = []
+    if tables := [files.literally(path) for path in paths if not is_csv(path)]:
+        reader = spark.read.schema(dataset.raw_schema)
+        scans.append(with_parquet_origin(reader.parquet(*tables, recursiveFileLookup=True)))
+    if texts := [files.literally(path) for path in paths if is_csv(path)]:
+        for group in group_files(spark, texts):
+            rows = group.scan()
+            require_columns(rows, dataset, but="line_no")
+            scans.append(from_csv_text(rows, dataset))
+    if not scans:
         schema = dataset.raw_schema.replace("line_no bigint", f"line_no {FILE_AND_LINE}")
         return spark.createDataFrame([], schema).limit(0)
-    return union_all(declared)
+    return union_all(_declared_columns(rows, dataset) for rows in scans)
 
 
-def _with_origin(rows: DataFrame, dataset: Dataset, is_csv: bool) -> DataFrame:
+def _declared_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
     if "line_no" in dataset.columns:
-        given = F.col("line_no") if "line_no" in rows.columns else F.lit(None)
-        file = F.when(given.isNull(), F.col("_metadata.file_path")).otherwise("")
-        line = F.coalesce(given, place_in_file(is_csv))
-        rows = rows.withColumn("line_no", F.struct(file.alias("file"), line.alias("line")))
+        given = F.col("line_no") if "line_no" in rows.columns else F.lit(None).cast("bigint")
+        line_no = F.when(given.isNull(), F.col(ORIGIN)).otherwise(origin(F.lit(""), given))
+        rows = rows.withColumn("line_no", line_no)
     return rows.select(*dataset.columns)
 
 

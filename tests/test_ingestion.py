@@ -75,7 +75,7 @@ def test_missing_line_numbers_follow_file_names_not_sizes(spark, tmp_path, exten
     assert [int(nav) for _, nav in tuples(rows)] == list(range(1, 900))
 
 
-def test_only_files_with_a_quoted_line_break_are_read_whole(spark, tmp_path):
+def test_files_with_and_without_quoted_line_breaks_are_split_and_numbered_in_order(spark, tmp_path):
     folder = tmp_path / "02_nav_history.csv"
     folder.mkdir()
     (folder / "a.csv").write_text(
