@@ -38,18 +38,19 @@ def statement(name: str) -> str:
 
 def assemble(sql: str) -> str:
     """Make any SQL that reads the statements by name self-contained."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _steps(sql))
-    return f"WITH {steps}\nSELECT * FROM ({sql})"
+    steps = [f"{step} AS (\n{_statements()[step]})" for step in _steps(sql)]
+    listed = ",\n".join([*steps, f"result AS (\n{_expanded(sql)})"])
+    return f"WITH {listed}\nSELECT * FROM result"
 
 
 @cache
 def _statements() -> dict[str, str]:
-    return {
-        path.stem: _MACRO_CALL.sub(
-            lambda call: _MACROS[call[1]].format(call[2]), path.read_text(encoding="utf-8")
-        )
-        for path in Path(__file__).parent.glob("*/*.sql")
-    }
+    paths = Path(__file__).parent.glob("*/*.sql")
+    return {path.stem: _expanded(path.read_text(encoding="utf-8")) for path in paths}
+
+
+def _expanded(sql: str) -> str:
+    return _MACRO_CALL.sub(lambda call: _MACROS[call[1]].format(call[2]), sql)
 
 
 def _steps(sql: str) -> list[str]:

@@ -57,6 +57,10 @@ class BatchFolders:
             rows = rows.where(F.col("year").isin(*years))
         return rows.select(*self._columns)
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the newest folder alone: the last batch, or a snapshot that includes it."""
+        return self._combined(self._current()[-1:]).select(*self._columns)
+
     def years(self) -> list[int]:
         """The years that may have rows, from the names of the folders alone."""
         current = set(self._current())

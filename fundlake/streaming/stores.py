@@ -12,7 +12,7 @@ from fundlake.operators.frames import first_per_key
 from fundlake.operators.updates import replace_rows
 from fundlake.sources import files
 from fundlake.sources.batch_folders import BatchFolders, Layout
-from fundlake.sources.schemas import FILE_AND_LINE, INVESTOR_TRANSACTIONS
+from fundlake.sources.schemas import CSV_DATASETS, FILE_AND_LINE, INVESTOR_TRANSACTIONS, Dataset
 from fundlake.sources.warehouse import DAILY_PRICES
 
 FAILED_FETCHES = "failed_fetches"
@@ -41,6 +41,18 @@ def _pooled_activity(earlier: DataFrame, batches: DataFrame) -> DataFrame:
     return investors.pooled_activity(_pooled(earlier, batches))
 
 
+def records_name(dataset: str) -> str:
+    """The name under which the records of a dataset's CSV drops are kept."""
+    return f"{dataset}_records"
+
+
+def _as_delivered(dataset: Dataset) -> Layout:
+    texts = ", ".join(f"{name} string" for name in dataset.columns)
+    return Layout(
+        f"delivery bigint, file string, place bigint, {texts}, other_values map<string, string>"
+    )
+
+
 LAYOUTS = {
     # One row per scheme, so that a history and the fetch it came from always change together.
     "nav_histories": Layout(
@@ -82,6 +94,11 @@ LAYOUTS = {
         "mean_gap_days double",
         _pooled_activity,
     ),
+    "drop_ledger": Layout(
+        "dataset string, drop_folder string, file string, record_count bigint, "
+        "multiline_count bigint, fund_count bigint, valid_count bigint, measure_total double"
+    ),
+    **{records_name(dataset.name): _as_delivered(dataset) for dataset in CSV_DATASETS},
 }
 
 
