@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import signal
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,22 @@ _INTRICATE = re.compile(r"\(\?(#|[-a-zA-Z]*x)")
 _ESCAPE_OR_CLASS = re.compile(
     r"\\(?:x..|u.{4}|U.{8}|N\{.*?\}|\d+|.)|\[\^?+\]?+(?:\\.|[^\]])*\]", re.DOTALL
 )
-_COUNTED_REPEAT = re.compile(r"\{\d*,?\d*\}")
+_COUNTED_REPEAT = re.compile(r"\{(?!\})[0-9]*,?[0-9]*\}")
 _INNERMOST_GROUP = re.compile(r"\([^()]*\)")
 _TRIGRAM = r"(?=([ -~]{3}))"
 
-# Arrow's linear-time matcher agrees with ``re`` on printable ASCII names, for the patterns that it
-# accepts at all, unless they have any of these.
-_READ_DIFFERENTLY = re.compile(r"[^ -~]|\{[,0]|,0\d|\[:")
-_PLAIN_NAME = r"\A[ -~]+\z"
+# The pieces of a keyword: an escape or a class, a group's opening, a count, or one character.
+_PIECE = re.compile(
+    rf"{_ESCAPE_OR_CLASS.pattern}|\(\?(?:i\)|P<\w+>|.)|{_COUNTED_REPEAT.pattern}|.", re.DOTALL
+)
+# Pieces that match no character themselves, as Arrow's matcher spells them.
+_STRUCTURE = {piece: piece for piece in (*"()|*+?^$", "(?:", r"\A", r"\b", r"\B")}
+_STRUCTURE |= {r"\Z": "$", "(?i)": ""}
+# Arrow's word boundaries know only ASCII. So every other word character is put between underscores,
+# and to keep that unambiguous, so is the underscore.
+_WRAPPED = re.compile(r"(?![0-9A-Za-z])\w")
+_ANY_START = r"\A(?s:[^_]|_._)*?"
+_NOTHING = r"[^\s\S]"
 
 # Processor time that one keyword may spend backtracking over one name.
 BACKTRACKING_SECONDS = 1.0
@@ -49,26 +58,74 @@ def compile_keyword(keyword: str) -> re.Pattern | None:
         return None
 
 
-def match_names(keyword: str, names: pa.Array) -> tuple[np.ndarray, bool]:
-    """Which names a well-formed keyword matches, and whether all of them were decided in time.
+class Matches(NamedTuple):
+    """The places of matching names, and that of the name at which the search gave up, if any."""
+
+    places: list[int]
+    undecided: int | None = None
+
 
-    Most are matched at once in linear time. For the others a pattern can take exponential time, so
-    it gets ``BACKTRACKING_SECONDS`` for each; only a name that uses them up counts as no match.
+class NameSearch:
+    """Tries keywords on a list of names, with the results of ``re`` but mostly in linear time.
+
+    Arrow's matcher cannot backtrack, but has its own idea of classes and of case. So ``re`` is
+    asked which of the names' characters each piece of a keyword matches, and Arrow gets those.
     """
-    matches, untried = np.zeros(len(names), bool), np.ones(len(names), bool)
-    if not _READ_DIFFERENTLY.search(keyword):
-        with suppress(pa.ArrowInvalid):
-            matches = np.array(pc.match_substring_regex(names, keyword, ignore_case=True))
-            untried = ~np.asarray(pc.match_substring_regex(names, _PLAIN_NAME))
-            matches[untried] = False
-    finished = True
-    with _timed_search(compile_keyword(keyword), BACKTRACKING_SECONDS) as search:
-        for name, row in zip(names.filter(untried).to_pylist(), np.flatnonzero(untried)):
-            try:
-                matches[row] = search(name)
-            except TimeoutError:
-                finished = False
-    return matches, finished
+
+    def __init__(self, names: Sequence[str]) -> None:
+        self._names = names
+        self._alphabet = "".join(set().union(*names))
+        self._wrapped = pa.array([_WRAPPED.sub(r"_\g<0>_", name) for name in names], pa.string())
+        # Here ``re`` has rules of its own for ``\B`` and ``$``.
+        self._odd_end = np.array([name[-1:] in ("", "\n") for name in names], bool)
+        self._spelled = dict(_STRUCTURE)
+
+    def first_matches(self, keyword: str, count: int) -> Matches:
+        """The first ``count`` names that a well-formed keyword matches.
+
+        One that needs backtracking, as for a lookahead, gets ``BACKTRACKING_SECONDS`` for each
+        name. If that is not enough, the search ends at this name and reports it as undecided.
+        """
+        matched, unsettled = self._match_in_linear_time(keyword)
+        places = []
+        with _timed_search(compile_keyword(keyword), BACKTRACKING_SECONDS) as search:
+            for place in np.flatnonzero(matched | unsettled).tolist():
+                if len(places) == count:
+                    break
+                try:
+                    if not unsettled[place] or search(self._names[place]):
+                        places.append(place)
+                except TimeoutError:
+                    return Matches(places, place)
+        return Matches(places)
+
+    def _match_in_linear_time(self, keyword: str) -> tuple[np.ndarray, np.ndarray]:
+        """Which names match, and which are left to ``re``."""
+        pieces = _PIECE.findall(keyword)
+        try:
+            pattern = f"{_ANY_START}(?:{''.join(map(self._spell, pieces))})"
+            matched = np.asarray(pc.match_substring_regex(self._wrapped, pattern))
+        except ValueError:
+            return np.zeros_like(self._odd_end), np.ones_like(self._odd_end)
+        return matched, self._odd_end & ("$" in pieces or r"\B" in pieces)
+
+    def _spell(self, piece: str) -> str:
+        """A piece for Arrow's matcher. Like that, it raises ``ValueError`` if it knows none."""
+        if _COUNTED_REPEAT.fullmatch(piece):
+            least, comma, most = piece[1:-1].partition(",")
+            return f"{{{int(least or 0)}{comma}{most and int(most)}}}"
+        if piece not in self._spelled:
+            if re.match(r"\(\?|\\\d", piece):
+                raise ValueError(f"{piece} needs backtracking")
+            plain, wrapped = "", ""
+            for character in compile_keyword(piece).findall(self._alphabet):
+                if _WRAPPED.match(character):
+                    wrapped += rf"\x{{{ord(character):x}}}"
+                else:
+                    plain += rf"\x{{{ord(character):x}}}"
+            choices = "|".join(filter(None, [plain and f"[{plain}]", wrapped and f"_[{wrapped}]_"]))
+            self._spelled[piece] = f"(?:{choices or _NOTHING})"
+        return self._spelled[piece]
 
 
 def required_trigrams(keyword: str) -> list[list[str]]:

@@ -12,6 +12,7 @@ from fundlake.jobs.inputs import Inputs
 from fundlake.operators import cleaning, optimizer, selection, sheets
 from fundlake.operators.dimensions import with_fund
 from fundlake.operators.frames import lookup
+from fundlake.operators.selection import UNDECIDED
 from fundlake.runtime import checkpoint
 from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
 from fundlake.sources.results import ResultFolder
@@ -47,11 +48,12 @@ def run_portfolio_optimizer(
 
     Given ``keywords``, such as ``STANDARD_KEYWORDS``, they are the only request, with id 0. All
     frontier points, the summary and its weights by fund name are saved as CSV. A request that
-    cannot be solved gets a status and stops no other.
+    cannot be solved, or whose choice of funds is ``undecided``, gets a status and stops no other.
     """
     inputs = Inputs(spark, input_dir)
     requests = _requests(inputs, keywords)
-    assignments, optima = _optimise_requests(inputs, requests, points, conventions)
+    choices = _choose_funds(inputs, requests)
+    assignments, optima = _optimise_choices(inputs, choices, points, conventions)
 
     def per_request(results: DataFrame) -> DataFrame:
         return lookup(assignments, results, "universe_id").drop("universe_id")
@@ -62,9 +64,11 @@ def run_portfolio_optimizer(
     summary = checkpoint(
         requests.select("request_id")
         .join(per_request(best), "request_id", "left")
+        .join(choices.drop("funds"), "request_id", "left")
+        .withColumn("status", F.when(F.col(UNDECIDED), UNDECIDED).otherwise(F.col("status")))
         .fillna({"status": "insufficient_data"})
         .withColumn("lowest_frontier_volatility", F.expr("if(status = 'ok', lowest, NULL)"))
-        .drop("lowest")
+        .drop("lowest", UNDECIDED)
     )
     allocation = with_fund(optimizer.allocations(summary, "request_id"), inputs.funds())
     ResultFolder(spark, output_dir).publish(
@@ -91,9 +95,8 @@ def publish_weight_sheets(
     rows of one table, ``weight_sheets``, sorted for :func:`request_sheets`. Returns their cells.
     """
     inputs = Inputs(spark, input_dir)
-    assignments, optima = _optimise_requests(
-        inputs, _requests(inputs, keywords), points, conventions
-    )
+    choices = _choose_funds(inputs, _requests(inputs, keywords))
+    assignments, optima = _optimise_choices(inputs, choices, points, conventions)
     solved = optimizer.max_sharpe(optima, assignments).where("status = 'ok'")
     texts = sheets.weight_sheets(optima.join(solved, "universe_id", "left_semi"), inputs.funds())
     by_request = lookup(assignments, checkpoint(texts), "universe_id").drop("universe_id")
@@ -142,29 +145,33 @@ def _requests(inputs: Inputs, keywords: Sequence[str] | None) -> DataFrame:
     return inputs.spark.range(1).toDF("request_id").withColumn("fund_keywords", wanted)
 
 
-def _optimise_requests(
-    inputs: Inputs, requests: DataFrame, points: int, conventions: Conventions
-) -> tuple[DataFrame, DataFrame]:
-    """The ``universe_id`` of each ``request_id`` that has funds, and those universes' optima."""
+def _choose_funds(inputs: Inputs, requests: DataFrame) -> DataFrame:
+    """The sorted ``funds`` of each request that has any, and whether they are ``undecided``."""
     inputs.require(FUND_MASTER, NAV_HISTORY)
     chosen = selection.select_universes(
         requests, inputs.read(FUND_MASTER), cleaning.valid_prices(inputs.read(NAV_HISTORY))
     )
-    assignments = _share_universes(chosen)
-    universes = assignments.where("request_id = universe_id").select(
-        "universe_id", F.explode("funds").alias("amfi_code")
+    return checkpoint(
+        chosen.groupBy("request_id").agg(
+            F.sort_array(F.collect_list("amfi_code")).alias("funds"),
+            F.bool_or(F.col("source") == UNDECIDED).alias(UNDECIDED),
+        )
     )
-    optima = optimizer.optimal_portfolios(universes, inputs.prices(), points, conventions)
-    return assignments.drop("funds"), checkpoint(optima)
 
 
-def _share_universes(chosen: DataFrame) -> DataFrame:
-    """Requests with the same ``funds`` get the lowest of their ids as ``universe_id``.
+def _optimise_choices(
+    inputs: Inputs, choices: DataFrame, points: int, conventions: Conventions
+) -> tuple[DataFrame, DataFrame]:
+    """The ``universe_id`` of each decided ``request_id``, and those universes' optima.
 
-    A popular choice is then solved once, and everyone who made it gets the same answer.
+    Requests with the same funds get the lowest of their ids as their universe. A popular choice is
+    then solved once, and everyone who made it gets the same answer.
     """
-    choices = checkpoint(
-        chosen.groupBy("request_id").agg(F.sort_array(F.collect_list("amfi_code")).alias("funds"))
+    decided = choices.where(~F.col(UNDECIDED)).drop(UNDECIDED)
+    shared = decided.groupBy("funds").agg(F.min("request_id").alias("universe_id"))
+    assignments = checkpoint(lookup(decided, shared, "funds"))
+    universes = assignments.where("request_id = universe_id").select(
+        "universe_id", F.explode("funds").alias("amfi_code")
     )
-    universes = choices.groupBy("funds").agg(F.min("request_id").alias("universe_id"))
-    return checkpoint(lookup(choices, universes, "funds"))
+    optima = optimizer.optimal_portfolios(universes, inputs.prices(), points, conventions)
+    return assignments.drop("funds"), checkpoint(optima)

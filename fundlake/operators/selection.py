@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.keywords import match_names, name_trigrams, required_trigrams
+from fundlake.functions.keywords import NameSearch, name_trigrams, required_trigrams
 from fundlake.operators.cleaning import first_listing
 from fundlake.operators.dimensions import attribute
 from fundlake.operators.frames import first_per_key, lookup, top_per_group
@@ -21,6 +21,7 @@ ship_to_executors(__name__)
 log = logging.getLogger(__name__)
 
 UNIVERSE_SIZE = 5
+UNDECIDED = "undecided"
 
 
 def select_universes(
@@ -31,26 +32,35 @@ def select_universes(
     Funds whose name matches come first, by keyword and then in the master's order. The rest is
     topped up with the funds that appear first in the price file. Of funds that share a name,
     only the first listed is a candidate.
+
+    If a position depends on a name that a keyword could not be tried on in time, the request's list
+    ends there, with a row that has no fund and the ``source`` ``undecided``.
     """
     candidates = checkpoint(_candidates(master))
     asking = requests.where("fund_keywords IS NOT NULL")
     keywords = asking.select("request_id", F.posexplode("fund_keywords").alias("choice", "keyword"))
     by_keyword = lookup(keywords, first_matches(keywords, candidates, size), "keyword").selectExpr(
-        "request_id", "amfi_code", "fund_name", "false AS fallback", "choice", "place"
+        "request_id", "amfi_code", "fund_name", "false AS fallback", "choice", "place", UNDECIDED
     )
     top_ups = (
         asking.withColumn("top_ups", _first_priced(candidates, valid_prices, size).scalar())
         .select("request_id", F.inline("top_ups"))
-        .withColumns({"fallback": F.lit(True), "choice": F.lit(0)})
+        .withColumns({"fallback": F.lit(True), "choice": F.lit(0), UNDECIDED: F.lit(False)})
     )
     offers = (
         by_keyword.unionByName(top_ups)
-        .groupBy("request_id", "amfi_code", "fund_name")
+        .groupBy("request_id", "amfi_code", "fund_name", UNDECIDED)
         .agg(F.min(F.struct("fallback", "choice", "place")).alias("priority"))
     )
-    source = F.when(F.col("priority.fallback"), "fallback").otherwise("keyword")
-    return top_per_group(offers, ["request_id"], ["priority"], size).select(
-        "request_id", "position", "amfi_code", "fund_name", source.alias("source")
+    source = F.when(F.col(UNDECIDED), UNDECIDED).when(F.col("priority.fallback"), "fallback")
+    earlier = Window.partitionBy("request_id").orderBy("priority").rowsBetween(-size, -1)
+    return (
+        top_per_group(offers, ["request_id"], ["priority"], size)
+        .withColumns(
+            {"source": source.otherwise("keyword"), "doubts": F.count_if(UNDECIDED).over(earlier)}
+        )
+        .where("doubts = 0")
+        .select("request_id", "position", "amfi_code", "fund_name", "source")
     )
 
 
@@ -63,7 +73,8 @@ def first_matches(
     trigram that a match must contain, and only meets the names that contain it. That is exact,
     since one without a certain trigram is filed under an entry that holds all names.
 
-    A keyword that runs out of time on a name misses that name alone and is named in a warning.
+    A keyword that runs out of time on a name gets an ``undecided`` row without a fund at its place,
+    after which matches may be missing, and is named in a warning.
     """
     postings = candidates.withColumn("trigram", F.explode(name_trigrams(F.col("fund_name"))))
     names_per_trigram = postings.groupBy("trigram").agg(F.count("*").alias("right_rows"))
@@ -88,15 +99,14 @@ def first_matches(
         ("keyword", "amfi_code"),
         shard_size,
         lambda left, right: _match_tile(left, right, count),
-        "amfi_code bigint, fund_name string, place bigint, keyword string",
+        "amfi_code bigint, fund_name string, place bigint, keyword string, undecided boolean",
     )
-    cut_short = F.col("place").isNull()
-    matches, slow_tiles = checkpoint_counting(matches, cut_short)
-    if slow_tiles:
-        slow = [row.keyword for row in matches.where(cut_short).distinct().take(10)]
-        log.warning("Some keywords were too slow to try on every name, among them %s", slow)
-    found = matches.where(~cut_short).distinct()
-    return top_per_group(found, ["keyword"], ["place"], count).drop("position")
+    matches, given_up = checkpoint_counting(matches, F.col(UNDECIDED))
+    if given_up:
+        slow = matches.where(UNDECIDED).select("keyword").distinct().take(10)
+        log.warning("Some keywords were too slow to decide, among them %s", [k for (k,) in slow])
+    order = ["place", UNDECIDED]
+    return top_per_group(matches.distinct(), ["keyword"], order, count).drop("position")
 
 
 def _candidates(master: DataFrame) -> DataFrame:
@@ -118,13 +128,23 @@ def _required_trigrams(keywords: pa.Array) -> pa.Array:
 
 def _match_tile(keywords: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     """Each keyword's first matches, and a row without a fund if it ran out of time."""
-    candidates = candidates.select(["amfi_code", "fund_name", "place"]).sort_by("place")
-    names = candidates["fund_name"].combine_chunks()
-    matched_rows, matched_by = [], []
+    candidates = candidates.sort_by("place")
+    search = NameSearch(candidates["fund_name"].to_pylist())
+    rows, matched_by, undecided = [], [], []
     for keyword in keywords["keyword"].to_pylist():
-        matches, finished = match_names(keyword, names)
-        rows = np.flatnonzero(matches)[:count].tolist() + ([] if finished else [None])
-        matched_rows += rows
-        matched_by += [keyword] * len(rows)
-    matches = candidates.take(pa.array(matched_rows, pa.int64()))
-    return matches.append_column("keyword", pa.array(matched_by, pa.string()))
+        found = search.first_matches(keyword, count)
+        for row in found.places if found.undecided is None else [*found.places, found.undecided]:
+            rows.append(row)
+            matched_by.append(keyword)
+            undecided.append(row == found.undecided)
+    rows, undecided = pa.array(rows, pa.int64()), pa.array(undecided, pa.bool_())
+    funds = candidates.take(pc.if_else(undecided, None, rows))
+    return pa.table(
+        {
+            "amfi_code": funds["amfi_code"],
+            "fund_name": funds["fund_name"],
+            "place": candidates["place"].take(rows),
+            "keyword": pa.array(matched_by, pa.string()),
+            UNDECIDED: undecided,
+        }
+    )

@@ -1,15 +1,19 @@
 """The trigram index must find exactly what trying every keyword on every name finds."""
 
+import random
 import re
+import shutil
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundlake.functions.keywords import ANY_NAME, compile_keyword, match_names, required_trigrams
+from fundlake.functions.keywords import ANY_NAME, NameSearch, compile_keyword, required_trigrams
 from fundlake.operators.selection import first_matches
+from fundlake.plans.portfolios import queries
+from fundlake.sources import schemas
 from tests.comparing import tuples
+from tests.market import land, to_table
 
 PIECES = [*"ab |()?*+.^$", "aba", "Bab", "abb"]
 PIECES += [
@@ -39,8 +43,28 @@ def test_a_match_contains_all_trigrams_of_some_alternative(pieces, names):
     for name in filter(pattern.search, names) if pattern else []:
         assert any(all(gram in name.lower() for gram in grams) for grams in alternatives)
     if pattern:
-        matches, _ = match_names(keyword, pa.array(names, pa.string()))
-        assert list(matches) == [bool(pattern.search(name)) for name in names]
+        assert_same_matches(keyword, names)
+
+
+UNICODE_PIECES = [*PIECES, *"_éÉksİß{}]-\n", r"\B", r"\A", r"\Z", r"\1", r"\101", "{02}"]
+UNICODE_PIECES += [r"\w", r"\W", r"\d", r"\D", r"\s", r"\S", r"[^\W\d]", "[à-ÿ]", "[a-z]"]
+UNICODE_PIECES += [r"\N{DIGIT ONE}", r"\u00e9", "[[:alpha:]]", "(?s)", "(?a)", "(?i:", "(?#"]
+UNICODE_PIECES += ["(?P<n>", "{,}"]
+UNUSUAL_LETTERS = "aB_1 éÉıſẞ٣²中{\n\x1c\N{KELVIN SIGN}\N{NO-BREAK SPACE}\N{COMBINING TILDE}"
+
+
+@pytest.mark.filterwarnings("ignore::FutureWarning")
+def test_any_keyword_matches_any_name_as_it_does_in_re():
+    dice = random.Random(0)
+    names = ["".join(dice.choices(UNUSUAL_LETTERS, k=dice.randrange(5))) for _ in range(150)]
+    keywords = ("".join(dice.choices(UNICODE_PIECES, k=dice.randrange(6))) for _ in range(4000))
+    for keyword in filter(compile_keyword, keywords):
+        assert_same_matches(keyword, names)
+
+
+def assert_same_matches(keyword, names):
+    places = [place for place, name in enumerate(names) if re.search(keyword, name, re.I)]
+    assert NameSearch(names).first_matches(keyword, len(names)) == (places, None), keyword
 
 
 @pytest.mark.parametrize(
@@ -82,25 +106,32 @@ def test_sharded_search_equals_trying_every_name(frame):
     assert tuples(matches.select("keyword", "place")) == expected
 
 
-@pytest.mark.parametrize(("keyword", "word"), [(r"(\w+ ?)+!", "wörd"), (r"(\w+ ?)+(?=!)", "word")])
-def test_a_slow_name_hides_no_other(keyword, word):
-    names = [f"{word} " * 40, f"{word} " * 50 + "!", "-" * 300, f"{word}!"]
-    matches, finished = match_names(keyword, pa.array(names))
-    assert (list(matches), finished) == ([False, True, False, True], False)
+@pytest.mark.parametrize(
+    "keyword", [r"(\w+ ?)+!|fund$", r"\b(\w+\s?)+!|\bfund\b", "([a-zé]+ ?)+!|nd"]
+)
+def test_an_explosive_keyword_is_decided_on_accented_names_too(keyword):
+    name = "Société Générale Large Cap Equity Opportunities Growth Fund"
+    names = ["wörd " * 400, name, name.replace("é", "e"), name.removesuffix("Fund")]
+    assert NameSearch(names).first_matches(keyword, 5) == ([1, 2], None)
 
 
-def test_an_explosive_keyword_ends_promptly_and_holds_up_no_other(frame, caplog):
-    names, explosive = ["word " * 400, "wörd " * 400, "Bond!", "Bönd!"], r"(\w+ ?)+!"
-    assert match_names(explosive, pa.array(names[:1]))[1]
-    matches = first_matches(
-        frame([(explosive,), ("wörd",)], "keyword string"),
-        frame(
-            [(n, name, n) for n, name in enumerate(names)],
-            "amfi_code long, fund_name string, place long",
-        ),
-        count=5,
-    )
-    assert tuples(matches.select("keyword", "place")) == [
-        (explosive, 2), (explosive, 3), ("wörd", 1)
-    ]
+def test_a_search_that_must_backtrack_stops_at_its_last_match_or_says_where_it_gave_up():
+    search = NameSearch(["word!", "-" * 300, "word " * 40, "word!"])
+    assert search.first_matches(r"(\w+ ?)+(?=!)", 1) == ([0], None)
+    assert search.first_matches(r"(\w+ ?)+(?=!)", 2) == ([0], 2)
+
+
+def test_an_undecided_request_is_reported_and_stops_no_other(spark, market_dir, tmp_path, caplog):
+    explosive = "(long ?|long )+(?=!)"
+    wishes = [["bond", explosive, "liquid"], ["draft", explosive], ["large cap", r"(\w+ ?)+!"]]
+    raw = shutil.copytree(market_dir, tmp_path / "raw", ignore=shutil.ignore_patterns("advice_*"))
+    requests = [(number, None, None, wish) for number, wish in enumerate(wishes)]
+    land(raw / "advice_requests.parquet", to_table(schemas.ADVICE_REQUESTS, requests))
+
+    chosen = tuples(queries.select_universe(spark, str(raw)), "amfi_code", "source")
+    assert chosen[:2] == [(2, "keyword"), (None, "undecided")]
+    assert chosen[2:9] == [(code, "keyword") for code in (50, 51, 52, 53, 54, 8, 1)]
+    assert [source for _, source in chosen[9:]] == ["fallback"] * 3
+    summary = queries.portfolio_optimizer_run(spark, str(raw)).select("request_id", "status")
+    assert tuples(summary) == [(0, "undecided"), (1, "insufficient_data"), (2, "ok")]
     assert "too slow" in caplog.text
