@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.statistics import relative_change, tie_rounded
-from fundlake.operators import benchmarks, panel, scoring
-from fundlake.operators.frames import union_all
+from fundlake.operators import benchmarks, panel, regression, scoring
 from fundlake.operators.ranking import average_ranks
 from fundlake.runtime import checkpoint, persisted
 from fundlake.settings import (
@@ -23,6 +21,31 @@ from fundlake.settings import (
 
 _KEY = ["as_of", "amfi_code"]
 
+# What is kept of a fund's days, and of their pairs of index return x and fund return y: how each
+# total is formed, from days and again from years, and of what.
+_FUND_TOTALS = {
+    "first_date": (F.min, "date"),
+    "last_date": (F.max, "date"),
+    "max_drawdown": (F.min, "drawdown"),
+    "days": (F.sum, "int(daily_return IS NOT NULL)"),
+    "total": (F.sum, "daily_return"),
+    "squares": (F.sum, "daily_return * daily_return"),
+    "lowest": (F.min, "daily_return"),
+    "highest": (F.max, "daily_return"),
+}
+_PAIR_TOTALS = {
+    "pairs": (F.sum, "int({x} IS NOT NULL)"),
+    "x": (F.sum, "{x}"),
+    "y": (F.sum, "{y}"),
+    "xx": (F.sum, "{x} * {x}"),
+    "xy": (F.sum, "{x} * {y}"),
+    "yy": (F.sum, "{y} * {y}"),
+    "min_x": (F.min, "{x}"),
+    "max_x": (F.max, "{x}"),
+    "min_y": (F.min, "{y}"),
+    "max_y": (F.max, "{y}"),
+}
+
 
 def backtest_scorecard(
     prices: DataFrame,
@@ -35,22 +58,15 @@ def backtest_scorecard(
     """Each scored fund at each past year end ``as_of``, with its return over the following year.
 
     A score uses only prices and closes up to ``as_of``. ``rank_correlation`` is Spearman's, of
-    that year's scores and returns; it is null unless both vary.
+    that year's scores and returns; it is null unless both vary. The days are summed once, by year,
+    so the plan is the same for any number of years.
     """
-
-    def figures_up_to(day: dt.date | None) -> DataFrame:
-        as_of = F.lit(day).cast("date")
-        known = F.col("date") <= as_of
-        benchmark = benchmarks.benchmark_returns(closes.where(known), preferred)
-        figures = scoring.fund_figures(
-            panel.daily_panel(prices.where(known)), benchmark, expenses, conventions
-        )
-        return figures.select(as_of.alias("as_of"), "amfi_code", *scoring.RANKED_FIGURES)
-
     closes = checkpoint(closes)
-    # All years share one shuffle by fund.
+    # Everything here shares one shuffle by fund.
     with persisted(prices.repartition("amfi_code")) as prices:
-        figures = union_all(map(figures_up_to, _year_ends(prices, closes, preferred) or [None]))
+        year_ends = _year_ends(prices, closes, preferred)
+        figures = _figures_so_far(prices, closes, year_ends, preferred, conventions)
+        figures = figures.join(expenses, "amfi_code", "left").select(*_KEY, *scoring.RANKED_FIGURES)
         scores = scoring.with_scores(figures, weights, within=["as_of"])
         scores = scores.where("composite_score IS NOT NULL").select(
             *_KEY, "composite_score", "composite_rank"
@@ -60,13 +76,86 @@ def backtest_scorecard(
     return outcomes.join(F.broadcast(_rank_correlations(outcomes)), "as_of", "left")
 
 
-def _year_ends(prices: DataFrame, closes: DataFrame, preferred: Sequence[str]) -> list[dt.date]:
-    """The end of each year with a price and a benchmark close, but for the latest price's year."""
-    priced, closed = (
-        {year for (year,) in rows.select(F.year("date")).distinct().collect()}
-        for rows in (prices, closes.where(F.col("index_name").isin(*preferred)))
+def _year_ends(prices: DataFrame, closes: DataFrame, preferred: Sequence[str]) -> Column:
+    """An array of each year end ``as_of`` to test, with the place of its benchmark as ``choice``.
+
+    A year needs a price and a benchmark close, and must not be that of the latest price.
+    """
+    priced = sorted(year for (year,) in prices.select(F.year("date")).distinct().collect())
+    listed = closes.where(F.col("index_name").isin(*preferred))
+    closed = listed.select(F.year("date"), "index_name").distinct().collect()
+    year_ends = (
+        F.struct(
+            F.lit(f"{year:04d}-12-31"),
+            F.lit(min(preferred.index(name) for since, name in closed if since <= year)),
+        )
+        for year in priced[:-1]
+        if year in dict(closed)
+    )
+    return F.array(*year_ends).cast("array<struct<as_of: date, choice: int>>")
+
+
+def _figures_so_far(
+    prices: DataFrame,
+    closes: DataFrame,
+    year_ends: Column,
+    preferred: Sequence[str],
+    conventions: Conventions,
+) -> DataFrame:
+    """Growth, Sharpe ratio, alpha and drawdown of each fund, as they stood at each year end."""
+    totals = _running_totals(prices, closes, preferred).select("*", F.inline(year_ends))
+    totals = totals.where("as_of >= last_date AND (next_year IS NULL OR year(as_of) < next_year)")
+    paired = totals.withColumns(
+        {
+            name: F.array(*(f"{name}{n}" for n in range(len(preferred))))[F.col("choice")]
+            for name in _PAIR_TOTALS
+        }
+    ).selectExpr(
+        "*",
+        "try_divide(x, pairs) AS mean_x",
+        "try_divide(y, pairs) AS mean_y",
+        "xx - x * mean_x AS sxx",
+        "xy - x * mean_y AS sxy",
+        "yy - y * mean_y AS syy",
+        "greatest(first_date, add_months(last_date, -36)) AS date",
+    )
+    mean = F.try_divide("total", "days")
+    deviation = F.sqrt(F.try_divide(F.col("squares") - F.col("total") * mean, F.col("days") - 1))
+    excess = mean * conventions.periods_per_year - conventions.risk_free_rate
+    sharpe_ratio = F.try_divide(excess, deviation * conventions.volatility_scale)
+    # Spark's size estimate ignores the filled days, so it is kept from broadcasting them.
+    started = paired.join(panel.fill_calendar(prices).hint("merge"), ["amfi_code", "date"])
+    return regression.with_fit(started, conventions).withColumns(
+        {
+            "cagr_3y": F.pow(F.col("last_nav") / F.col("nav"), 1 / 3) - 1,
+            "sharpe_ratio": F.when(F.col("lowest") < F.col("highest"), sharpe_ratio),
+        }
+    )
+
+
+def _running_totals(prices: DataFrame, closes: DataFrame, preferred: Sequence[str]) -> DataFrame:
+    """Per fund and year with a price, the totals of all its days up to that year's last price.
+
+    A filled day only exists once a later price does, so it counts in the year of that price. The
+    totals of pairs are numbered like the ``preferred`` indices.
+    """
+    totals = dict(_FUND_TOTALS)
+    for number, index in enumerate(map(benchmarks.index_return_column, preferred)):
+        x, y = f"nvl2(daily_return, `{index}`, NULL)", f"nvl2(`{index}`, daily_return, NULL)"
+        for name, (combine, term) in _PAIR_TOTALS.items():
+            totals[f"{name}{number}"] = combine, term.format(x=x, y=y)
+    yearly = (
+        benchmarks.with_index_returns(panel.daily_panel(prices), closes, preferred)
+        .groupBy("amfi_code", F.year("known_on").alias("year"))
+        .agg(
+            F.max_by("nav", "date").alias("last_nav"),
+            *(combine(F.expr(term)).alias(name) for name, (combine, term) in totals.items()),
+        )
+    )
+    years = Window.partitionBy("amfi_code").orderBy("year")
+    return yearly.withColumn("next_year", F.lead("year").over(years)).withColumns(
+        {name: combine(name).over(panel.so_far(years)) for name, (combine, _) in totals.items()}
     )
-    return [dt.date(year, 12, 31) for year in sorted(priced)[:-1] if year in closed]
 
 
 def _forward_returns(prices: DataFrame) -> DataFrame:

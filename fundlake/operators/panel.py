@@ -51,15 +51,17 @@ def fill_calendar(prices: DataFrame) -> DataFrame:
 def daily_panel(prices: DataFrame) -> DataFrame:
     """The filled calendar with everything that per-fund measures need.
 
-    Beside ``amfi_code``, ``date`` and ``nav`` it has ``price_date``, ``daily_return`` (null on the
-    first day, 0 on filled days), the fund's ``last_date``, ``running_max``, ``drawdown``,
-    ``peak_date`` and the fund's ``worst_drawdown``. Windows run over the published prices before
-    the calendar multiplies them, and Spark drops those whose columns a caller does not use.
+    Beside ``amfi_code``, ``date`` and ``nav`` it has ``price_date``, ``known_on`` (the date of the
+    first price on or after the day), ``daily_return`` (null on the first day, 0 on filled days),
+    the fund's ``last_date``, ``running_max``, ``drawdown``, ``peak_date`` and the fund's
+    ``worst_drawdown``. Windows run over the published prices before the calendar multiplies them,
+    and Spark drops those whose columns a caller does not use.
     """
     spans = (
         with_carried_until(prices)
         .selectExpr(
             "*",
+            "carried_until + 1 AS next_date",
             f"nav / lag(nav) OVER ({_FUND}) - 1 AS change",
             f"max(date) OVER ({_WHOLE_FUND}) AS last_date",
             f"max(nav) OVER ({_FUND_SO_FAR}) AS running_max",
@@ -76,6 +78,7 @@ def daily_panel(prices: DataFrame) -> DataFrame:
         "date",
         "nav",
         "price_date",
+        "if(date = price_date, date, next_date) AS known_on",
         "if(date = price_date, change, 0) AS daily_return",
         "last_date",
         "running_max",
