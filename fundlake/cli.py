@@ -28,6 +28,7 @@ from fundlake.runtime import build_session
 from fundlake.settings import Conventions, ScoreWeights
 from fundlake.sources.results import ResultFolder
 from fundlake.sources.warehouse import Warehouse
+from fundlake.streaming.ledger import take_in_drops
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +60,7 @@ COMMANDS = {
     "deduplicate": ingestion.deduplicate,
     "export": ingestion.export_processed,
     "audit": ingestion.audit_rejections,
+    "repair-prices": ingestion.publish_repaired_prices,
     "rebuild": warehouse_load.rebuild_warehouse,
     "update": arrivals.update_warehouse,
     "sql": run_sql,
@@ -84,6 +86,7 @@ COMMANDS = {
     "load-transactions": arrivals.load_transactions,
     "daily-flows": arrivals.track_daily_flows,
     "sip-status": arrivals.track_sip_status,
+    "take-drops": take_in_drops,
     "compact": compaction.compact_store,
     "query": run_query,
 }
@@ -128,6 +131,7 @@ _OPTIONS = {
     "--fund": {
         "dest": "codes", "action": "append", "type": int, "help": "repeatable; all by default"
     },
+    "--prices-from": {"dest": "prices_dir", "metavar": "FOLDER", "help": "as repair-prices saves"},
     "--points": {"dest": "points", "type": int, "help": "points on each frontier"},
     "--skip-optimizer": {"dest": "skip_optimizer", "action": "store_true"},
     "--skip-summary": {"dest": "skip_summary", "action": "store_true"},

@@ -1,4 +1,4 @@
-"""Bringing raw CSV datasets in, and handing cleaned or de-duplicated copies out."""
+"""Bringing raw CSV datasets in, and handing cleaned, repaired or de-duplicated copies out."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.errors import MissingInputError
+from fundlake.errors import MissingInputError, OccupiedOutputError
 from fundlake.jobs.controls import row_count
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import cleaning, quality
+from fundlake.operators import cleaning, price_repair, quality
 from fundlake.operators.frames import stack_named
 from fundlake.runtime import map_concurrently
 from fundlake.sources import files, schemas
@@ -111,6 +111,21 @@ def export_processed(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     return _for_each(spark, datasets, export).drop("dataset")
 
 
+def publish_repaired_prices(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Save and return ``price_repairs``, and save the adjusted prices as a raw ``nav_history``.
+
+    Jobs that are given ``output_dir`` as their ``prices_dir`` then work on the adjusted prices.
+    """
+    if files.qualified(spark, output_dir) == files.qualified(spark, input_dir):
+        raise OccupiedOutputError(f"{output_dir} holds the raw prices, which are left as they are")
+    results = ResultFolder(spark, output_dir)
+    repaired = price_repair.repair_prices(Inputs(spark, input_dir).prices())
+    repairs = results.save_table("price_repairs", repaired)
+    history = repairs.selectExpr("amfi_code", "string(date) AS date", "string(adjusted_nav) AS nav")
+    results.save_table(f"{schemas.NAV_HISTORY.name}.parquet", history)
+    return repairs
+
+
 def audit_rejections(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Save the rows that cleaning sets aside, with reasons, and account for every raw row."""
     raw, results = RawFolder(spark, input_dir), ResultFolder(spark, output_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators import cleaning, dimensions, panel
 from fundlake.operators.frames import join_narrow
@@ -11,7 +11,20 @@ from fundlake.sources.raw import RawFolder
 
 
 class Inputs(RawFolder):
-    """A raw folder with a lazy, cleaned view of each dataset. Nothing is read until it is used."""
+    """A raw folder with a lazy, cleaned view of each dataset. Nothing is read until it is used.
+
+    Given a ``prices_dir``, the price history is taken from there instead.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, prices_dir: str | None = None) -> None:
+        super().__init__(spark, path)
+        self._prices_dir = prices_dir
+
+    def find(self, dataset: schemas.Dataset) -> str | None:
+        """Where the dataset is, or ``None``."""
+        if self._prices_dir and dataset == schemas.NAV_HISTORY:
+            return RawFolder(self.spark, self._prices_dir).find(dataset)
+        return super().find(dataset)
 
     def funds(self, *more_attributes: str) -> DataFrame:
         """The fund dimension."""

@@ -41,13 +41,14 @@ def publish_scorecard(
     conventions: Conventions = DEFAULT_CONVENTIONS,
     weights: ScoreWeights = DEFAULT_WEIGHTS,
     preferred: Sequence[str] = PREFERRED_BENCHMARKS,
+    prices_dir: str | None = None,
 ) -> DataFrame:
     """Score every fund and return the scorecard.
 
     Saved as CSV: ``fund_scorecard``, best first; ``top_funds``, its first ten; and
     ``return_summary``, for checking the prices behind the scores.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, prices_dir)
     inputs.require(NAV_HISTORY, FUND_MASTER, SCHEME_PERFORMANCE, BENCHMARK_INDICES)
     index = benchmarks.require_benchmark(inputs.closes(), preferred)
     scored = checkpoint(_scored(measure_funds(inputs, conventions, [index]), inputs, weights))

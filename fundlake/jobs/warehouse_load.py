@@ -70,20 +70,24 @@ def load_tables(
     spark: SparkSession, input_dir: str, warehouse_dir: str, tables: Sequence[str] = tuple(TABLES)
 ) -> Warehouse:
     """Build a warehouse of just the named tables, for analyses that need no more than that."""
-    inputs, warehouse = _open(spark, input_dir, warehouse_dir, tables)
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
+    _require_sources(inputs, tables)
     with warehouse.loading(tables) as staged:
         _stage(inputs, staged)
     return warehouse
 
 
-def rebuild_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
+def rebuild_warehouse(
+    spark: SparkSession, input_dir: str, warehouse_dir: str, prices_dir: str | None = None
+) -> DataFrame:
     """Replace all six tables, check them, register them as views, and say what each holds.
 
     CSV copies of the cleaned inputs go to ``processed`` and the result of every rule to
     ``checks``, both in the warehouse's folder. Facts that break a rule are kept and reported.
     Readers see the old tables until all new ones are published, dimensions and facts at once.
     """
-    inputs, warehouse = _open(spark, input_dir, warehouse_dir, TABLES)
+    inputs, warehouse = Inputs(spark, input_dir, prices_dir), Warehouse(spark, warehouse_dir)
+    _require_sources(inputs, TABLES)
     checks = ResultFolder(spark, files.join(warehouse_dir, "checks"))
     processed = ResultFolder(spark, files.join(warehouse_dir, "processed"))
     with warehouse.loading(TABLES) as staged:
@@ -107,14 +111,10 @@ def rebuild_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) -
     )
 
 
-def _open(
-    spark: SparkSession, input_dir: str, warehouse_dir: str, tables: Sequence[str]
-) -> tuple[Inputs, Warehouse]:
-    """Check all inputs first, so that a missing one leaves the old warehouse as it was."""
-    inputs = Inputs(spark, input_dir)
+def _require_sources(inputs: Inputs, tables: Sequence[str]) -> None:
+    """Check all inputs first, so that a missing one starts no load."""
     needed = {dataset.name: dataset for table in tables for dataset in _SOURCES[table]}
     inputs.require(*needed.values())
-    return inputs, Warehouse(spark, warehouse_dir)
 
 
 def _stage(inputs: Inputs, staged: dict[str, BatchFolders]) -> None:

@@ -7,23 +7,23 @@ WITH neighbours AS (
     FROM clean_nav_prices
     WINDOW fund AS (PARTITION BY amfi_code ORDER BY date)
 ),
-spikes AS (
+slips AS (
     SELECT *,
            previous_nav IS NOT NULL AND next_nav IS NOT NULL AND (
                nav > 1.5 * greatest(previous_nav, next_nav, usual)
                OR nav * 1.5 < least(previous_nav, next_nav, usual)
-           ) AS spike
+           ) AS slip
     FROM neighbours
 ),
 levels AS (
-    SELECT *, lag(if(spike, NULL, nav) IGNORE NULLS) OVER (PARTITION BY amfi_code ORDER BY date) AS level
-    FROM spikes
+    SELECT *, lag(if(slip, NULL, nav) IGNORE NULLS) OVER (PARTITION BY amfi_code ORDER BY date) AS level
+    FROM slips
 )
 SELECT amfi_code, date,
-       CASE WHEN spike THEN 'spike'
-            WHEN nav > level * 1.5 OR level > nav * 1.5 THEN if(next_nav IS NULL, 'unconfirmed', 'shift')
+       CASE WHEN slip THEN 'slip'
+            WHEN nav > level * 1.5 OR level > nav * 1.5 THEN if(next_nav IS NULL, 'unconfirmed', 'split')
             WHEN days_since_previous > 30 THEN 'gap'
        END AS anomaly,
-       nav, previous_nav, days_since_previous
+       nav, previous_nav, nav / level AS ratio, days_since_previous
 FROM levels
 WHERE anomaly IS NOT NULL

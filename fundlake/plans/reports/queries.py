@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.jobs import reports
+from fundlake.jobs import ingestion, reports
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import catalog, price_reports
+from fundlake.operators import catalog, price_repair, price_reports
 from fundlake.plans.defaults import MAINSTREAM_FUNDS
 from fundlake.runtime import scratch_dir
 from fundlake.sources.schemas import ADVICE_REQUESTS
@@ -26,7 +26,12 @@ def top_volatile_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nav_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that look like slipped decimal points or unit splits, or that end a long silence."""
-    return price_reports.price_anomalies(Inputs(spark, data_dir).prices())
+    return price_repair.price_anomalies(Inputs(spark, data_dir).prices())
+
+
+def nav_price_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the prices with slipped decimal points replaced and unit splits adjusted."""
+    return ingestion.publish_repaired_prices(spark, data_dir, scratch_dir(spark, "repaired"))
 
 
 def nav_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pytest import approx
 
 from fundlake.errors import MissingBenchmarkError
 from fundlake.functions.statistics import t_angle, t_probability
-from fundlake.operators import benchmarks, panel, performance, price_reports, regression, risk
+from fundlake.operators import benchmarks, panel, performance, price_repair, regression, risk
 from fundlake.settings import Conventions
 from tests.comparing import assert_same_rows, tuples, values
 
@@ -80,27 +80,27 @@ def test_first_of_two_equal_drawdowns_is_reported(frame):
     assert tuples(worst) == [(1, -0.5, january(1), january(2))]
 
 
-def test_anomalies_tell_spikes_from_splits_and_gaps(frame):
+def test_anomalies_tell_slips_from_splits_and_gaps(frame):
     published = {1: 10.0, 2: 100.0, 3: 10.5, 4: 1.05, 5: 1.1, 36: 1.2}
     rows = [(1, january(day), nav) for day, nav in published.items()]
-    assert tuples(price_reports.price_anomalies(frame(rows, PRICES)), "date", "anomaly") == [
-        (january(2), "spike"),
-        (january(4), "shift"),
+    assert tuples(price_repair.price_anomalies(frame(rows, PRICES)), "date", "anomaly") == [
+        (january(2), "slip"),
+        (january(4), "split"),
         (january(36), "gap"),
     ]
 
 
-def test_a_second_spike_is_found_and_a_last_jump_is_unconfirmed(frame):
+def test_a_second_slip_is_found_and_a_last_jump_is_unconfirmed(frame):
     series = {1: [10, 10, 100, 10, 100, 10, 10], 2: [10, 10, 100]}
     rows = [
         (code, january(day), float(nav))
         for code in series
         for day, nav in enumerate(series[code], 1)
     ]
-    anomalies = price_reports.price_anomalies(frame(rows, PRICES))
+    anomalies = price_repair.price_anomalies(frame(rows, PRICES))
     assert tuples(anomalies, "amfi_code", "date", "anomaly") == [
-        (1, january(3), "spike"),
-        (1, january(5), "spike"),
+        (1, january(3), "slip"),
+        (1, january(5), "slip"),
         (2, january(3), "unconfirmed"),
     ]
 
