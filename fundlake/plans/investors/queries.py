@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.jobs.inputs import Inputs
-from fundlake.operators import flows, investors, positions
+from fundlake.operators import exposure, flows, investors, positions
 from fundlake.plans.defaults import AS_OF
+from fundlake.sources.schemas import PORTFOLIO_HOLDINGS
 
 
 def sip_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,10 @@ def investor_realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost and gain of every redemption, matched to the oldest units of its holding."""
     inputs = Inputs(spark, data_dir)
     return positions.realised_gains(inputs.transactions(), inputs.prices())
+
+
+def investor_stock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stocks behind each investor's funds: their value, their overlap and the largest."""
+    inputs = Inputs(spark, data_dir)
+    held = positions.investor_positions(inputs.transactions(), inputs.prices())
+    return exposure.stock_exposure(held, exposure.latest_stakes(inputs.read(PORTFOLIO_HOLDINGS)))
