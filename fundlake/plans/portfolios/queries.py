@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.jobs import advice
 from fundlake.jobs.inputs import Inputs
 from fundlake.operators import cleaning, optimizer, portfolios, selection, universes
+from fundlake.operators.portfolio_backtest import backtest_portfolios
 from fundlake.runtime import scratch_dir
 from fundlake.sources.schemas import ADVICE_REQUESTS, FUND_MASTER, FUND_UNIVERSES, NAV_HISTORY
 
@@ -52,6 +53,11 @@ def max_sharpe_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return optimizer.max_sharpe(optimizer.optimal_portfolios(members, prices, points=0), members)
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each universe's best weights at every past year end, against equal ones in the next year."""
+    return backtest_portfolios(*_universes_and_prices(spark, data_dir))
+
+
 def portfolio_optimizer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose funds for every request with keywords, optimise them, and publish the results."""
     return advice.run_portfolio_optimizer(spark, data_dir, scratch_dir(spark, "portfolios"))
