@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import gc
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.batches import plain_text
-from fundlake.runtime import tune_session
+from fundlake.runtime import checkpoint, tune_session
 from fundlake.sources import files
 
+# monotonically_increasing_id() counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -38,6 +42,27 @@ def lottery(text: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(text), 11) / float(1 << 53)
 
 
+def numbered(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
+    """Give rows their ``position`` from 0 in an order, and say how many they are.
+
+    Ranges of the order are sorted side by side, and only their sizes are collected. Rows that tie
+    go by the partition that they came from, so that even many equal ones are spread over ranges.
+    """
+    ordered = rows.withColumn("position", F.spark_partition_id()).orderBy(*order, "position")
+    ordered = checkpoint(ordered.withColumn("position", F.monotonically_increasing_id()))
+    partition = F.shiftright("position", _ROW_BITS).cast("int")
+    sizes, shifts, total = dict(ordered.groupBy(partition).count().collect()), [], 0
+    for number in range(max(sizes, default=0) + 1):
+        shifts.append(total - (number << _ROW_BITS))
+        total += sizes.get(number, 0)
+    return ordered.withColumn("position", F.col("position") + longs(shifts)[partition]), total
+
+
+def longs(numbers: Iterable[int]) -> Column:
+    """A constant array of at least one number, made in one call however long it is."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
 def release_finished_steps(spark: SparkSession) -> None:
     """Let Spark free the shuffles behind checkpoints now, and not at some later collection."""
     gc.collect()

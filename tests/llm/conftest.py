@@ -7,7 +7,8 @@ CLASHING = (
     "bad band block bucket class_id cues depth digest fingerprint first fit host ids key "
     "lane lanes length mean node number offset original path payload piece rank record rows "
     "rule score sequence_id shard shingles signature size start target tokens value vector "
-    "verdict word a.b"
+    "verdict word a.b audit buckets component_id conversation cost fault last part position "
+    "times turns weight copies cue links partner_id similarity"
 ).split()
 
 
