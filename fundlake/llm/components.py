@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.frames import lookup
+from fundlake.operators.frames import column, join_narrow, lookup
 from fundlake.runtime import checkpoint_counting
 
 
@@ -33,3 +33,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         ).agg(F.bool_or(~to_parent | F.col("grandparent").isNotNull()).alias("moved"))
         edges, unsettled = checkpoint_counting(rehung, F.col("moved"))
     return edges.select("node", "target")
+
+
+def keep_least(docs: DataFrame, components: DataFrame) -> DataFrame:
+    """One row of ``docs`` per component, given each row's ``doc_id`` and its component's least id.
+
+    Rows without an id all stay. Unless an id is repeated, this takes a single join of the rows.
+    """
+    ids = components.toDF("doc_id", "least").dropna().groupBy("doc_id")
+    ids = ids.agg((F.min("least") == F.col("doc_id")).alias("leads"), F.count("*").alias("rows"))
+    affected, repeats = checkpoint_counting(ids.where("NOT leads OR rows > 1"), F.col("leads"))
+    kept = join_narrow(docs, affected.select("doc_id"), "doc_id", "anti")
+    if repeats:
+        repeated = join_narrow(docs, affected.where("leads").select("doc_id"), "doc_id", "semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["doc_id"]))
+    return kept.select(*map(column, docs.columns))
