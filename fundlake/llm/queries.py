@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from fundlake.llm import (
     bit_sliced,
     host_reputation,
+    importance,
     language,
     near_duplicates,
     packing,
     pseudo_likelihood,
     sentence_pieces,
+    simhash,
     token_pieces,
     toxicity,
 )
@@ -35,6 +37,8 @@ CRAWL_RULES = (
 
 # A DuckDB statement that finds the same matches by trying all rows.
 TOP_INNER_PRODUCTS_SQL = Path(__file__).with_name("top_inner_products.sql").read_text("utf-8")
+# One that draws the same documents from a table of all their words.
+IMPORTANCE_SAMPLE_SQL = Path(__file__).with_name("importance_sample.sql").read_text("utf-8")
 
 
 def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,6 +101,18 @@ def best_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sentence_pieces.encode_n_best(read_table(spark, sf_dir, "documents"), vocabulary)
 
 
+def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash, and the least id that steps of up to two bits lead to."""
+    components = simhash.duplicate_components(read_table(spark, sf_dir, "documents"))
+    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth drawn by it."""
+    docs, target = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    return importance.rank_documents(docs, target)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Cut and pack documents, with a checksum in place of each piece's tokens."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
