@@ -25,6 +25,10 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 _WINDOW_BYTES = 12 << 20
 
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
 
 class Words(NamedTuple):
     """The words of some texts: text ``i`` is ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
@@ -87,6 +91,32 @@ def split_words(texts: pa.Array, separators: str = WHITE_SPACE) -> Words:
     return Words(words.dictionary, codes, offsets_of(counts)[runs.offsets.to_numpy()])
 
 
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    content, offsets = bytes_of(words)
+    return range_keys(content, offsets[:-1], np.diff(offsets))
+
+
+def range_keys(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes: the sum of those of its 8-byte pieces and places."""
+    padded = np.append(content, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(content), "<u8", padded, strides=1)
+    offsets = offsets_of((lengths + 7) >> 3)
+    owner = owners(offsets)
+    before = (np.arange(len(owner)) - offsets[owner]) << 3
+    left = lengths[owner] - before
+    pieces = eights[starts[owner] + before] << (np.maximum(8 - left, 0) << 3).view(np.uint64)
+    sums = offsets_of(mix(mix(pieces) + left.view(np.uint64) * GOLDEN).view(np.int64))
+    return np.diff(sums[offsets])
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers, one to one."""
+    values = (values ^ (values >> 30)) * _MIXERS[0]
+    values = (values ^ (values >> 27)) * _MIXERS[1]
+    return values ^ (values >> 31)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -3,10 +3,11 @@
 Each token in turn is hidden and predicted from its neighbours on both sides, and a document's score
 is the sum of these log-probabilities (Salazar et al., "Masked Language Model Scoring", 2020).
 
-Tokens are the lower-cased runs between white space. The network predicts the frequent ones itself.
-For any other it predicts that a rare token comes, and the word gets its own share of the corpus's
-rare tokens, from a table of all word counts that stays in Spark. Words that the corpus lacks divide
-the share of one more token by their spelling, so that gibberish does not profit from being unknown.
+Tokens are the lower-cased runs between white space, known by a 64-bit hash. The network predicts
+the frequent ones itself. For any other it predicts that a rare token comes, and the word gets its
+own share of the corpus's rare tokens, from a table of all word counts that stays in Spark. Words
+that the corpus lacks divide the share of one more token by their spelling, so that gibberish does
+not profit from being unknown.
 """
 
 from __future__ import annotations
@@ -19,102 +20,93 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.batches import (
     Words,
     apply_to_texts,
-    as_binaries,
     as_lists,
     bytes_of,
     in_slices,
     owners,
-    plain_text,
     split_words,
+    word_keys,
 )
-from fundlake.llm.window_network import Layout, WindowNetwork
+from fundlake.llm.corpus import id_and_text
+from fundlake.llm.network_training import Schedule, Windows, fit
+from fundlake.llm.window_network import Shape, WindowNetwork
 from fundlake.runtime import checkpoint, ship_to_executors
 
 ship_to_executors(__name__)
 
 _COUNTING_SLICE_BYTES = 8 << 20
-# Longer words always count as rare, which bounds the size of the network's vocabulary.
-_LONGEST_KNOWN_BYTES = 100
-_SCORING_BATCH = 2048
-_PARAMETERS_PER_ROW = 1024
+_SCORING_BATCH = 4096
+# A passage that a slice holds more often under one id is dealt by its row's number instead.
+_TOLERATED_COPIES = 4
 # The symbol after the 256 byte values, which ends a spelling.
 _END_OF_WORD = 256
 # Scores are added as whole numbers of this unit, so that a sum does not depend on shuffle order.
 _SCORE_UNIT = 2.0**-24
-_IN_CONTEXT = "tokens long, in_context double, rare_words string, times array<int>"
-_SUMS = "block int, weight double, total binary"
+_JUDGED = "tokens long, in_context double, key array<long>, times array<int>, spelled array<float>"
 
 
 class Training(NamedTuple):
-    """How a model is trained.
-
-    An epoch shows every document once and hides each of its tokens in turn, or only a sample of
-    them if ``mask_rate`` is below 1. In each of its ``phases`` all tasks train on a share of their
-    own documents, and their models are averaged.
-    """
+    """The network predicts ``vocabulary_size`` tokens, the last of them for all rare ones."""
 
     vocabulary_size: int = 16_384
-    reach: int = 2
-    mask_rate: float = 1.0
-    epochs: int = 1
-    phases: int = 3
-    batch_size: int = 2048
-    step_size: float = 0.15
-    seed: int = 0
+    shape: Shape = Shape()
+    schedule: Schedule = Schedule()
 
 
 class MaskedModel(NamedTuple):
-    """The frequent ``words``, the network, and the log-probabilities of bytes in an unseen word.
+    """The keys of the ``frequent`` words, the network, and the log-probabilities of a word's bytes.
 
-    ``counts`` has the ``uses`` of every ``word`` of the corpus. ``rare_uses`` is their sum over
-    all but the frequent words, plus one for the unseen.
+    ``counts`` has the ``uses`` of every word of the corpus by its ``key``. ``rare_uses`` is their
+    sum over all but the frequent words, plus one for the unseen.
     """
 
-    words: list[str]
-    layout: Layout
-    parameters: np.ndarray
+    frequent: np.ndarray
+    network: WindowNetwork
     spelling: np.ndarray
     counts: DataFrame
     rare_uses: int
 
 
 def train(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Train on the ``text`` of every row. Only the network, whose size is fixed, is collected.
+    """Hide and learn every token of every ``text``. Only the fixed-size network is collected.
 
-    Null and empty texts add nothing, repeated ones count each time, and other columns are ignored.
-    After an empty table, every token is rare and every byte equally likely.
+    Null and empty texts add nothing, repeated ones count each time, and other columns than
+    ``doc_id`` are ignored. The model does not depend on how the rows are partitioned, unless rows
+    repeat with their id. After an empty table, every token is rare and every byte equally likely.
     """
-    texts = docs.select(plain_text("text").alias("text"))
-    counts, words, uses, spelling = _vocabulary(texts, training.vocabulary_size - 1)
-    layout = Layout(len(uses), training.reach)
-    network = WindowNetwork.from_counts(layout, uses, training.seed)
-    model = MaskedModel(words, layout, network.parameters, spelling, counts, int(uses[-1]))
-    turn = F.pmod(F.xxhash64("text"), F.lit(training.phases))
-    for number in range(training.epochs * training.phases if words else 0):
-        model = _train_phase(texts.where(turn == number % training.phases), model, training, number)
-    return model
+    texts = id_and_text(docs)
+    counts, symbols = _count(texts)
+    tokens, frequent = int(symbols[_END_OF_WORD]), _commonest(counts, training.vocabulary_size - 1)
+    keys, uses = frequent["key"].to_numpy(), frequent["uses"].to_numpy()
+    rare_uses = tokens - int(uses.sum()) + 1
+    network = WindowNetwork.from_counts(
+        training.shape, np.append(uses, rare_uses), training.schedule.seed
+    )
+    network = fit(network, _passages(texts, keys, network), tokens, training.schedule)
+    spelling = np.log((symbols + 1) / (symbols + 1).sum())
+    return MaskedModel(keys, network, spelling, counts, rare_uses)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Per row: ``doc_id``, ``tokens``, ``log_likelihood``, its mean and the ``pseudo_perplexity``.
 
     The last two are null without tokens, and otherwise finite. Rows with null or repeated ids are
-    scored like any other, other columns are ignored, and an empty table gives no rows. Rows keep
-    their order. The network runs at once, and its results are checkpointed.
+    scored like any other, and a very long text is held whole by one worker. Other columns are
+    ignored, and an empty table gives no rows. The network runs at once, into a checkpoint.
     """
-    judged = docs.select("doc_id", _judge(docs.sparkSession, model).alias("judged"))
+    judged = docs.select("doc_id", _judge(model).alias("judged"))
     # The checkpoint fixes the rows' numbers for both sides of the join.
     judged = checkpoint(
         judged.select(F.monotonically_increasing_id().alias("row"), "doc_id", "judged.*")
     )
     total = F.col("in_context") + F.coalesce("among_rare", F.lit(0.0))
-    scored = judged.join(_rare_word_scores(judged, model), "row", "left").orderBy("row")
+    scored = judged.join(_rare_word_scores(judged, model), "row", "left")
     mean = F.try_divide("log_likelihood", "tokens")
     perplexity = F.when(mean.isNotNull(), F.least(F.exp(-mean), F.lit(sys.float_info.max)))
     return scored.select("doc_id", "tokens", total.alias("log_likelihood")).withColumns(
@@ -122,102 +114,29 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
-def _judge(spark: SparkSession, model: MaskedModel) -> Column:
-    """Per text: its ``tokens``, the network's summed log-probabilities, and its rare words."""
-    shared = spark.sparkContext.broadcast((model.words, model.parameters))
-    layout = model.layout
-
-    def judge(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = pa.array(shared.value[0], pa.string())
-        network = WindowNetwork(layout, shared.value[1])
-        for texts in slices:
-            words = split_words(texts)
-            windows = _Windows(words, known, layout)
-            scores = np.empty(len(windows.tokens))
-            order = np.argsort(
-                windows.tokens.astype(np.min_scalar_type(layout.tokens)), kind="stable"
-            )
-            for start in range(0, len(order), _SCORING_BATCH):
-                chosen = order[start : start + _SCORING_BATCH]
-                scores[chosen] = network.log_probabilities(*windows.examples(chosen))
-            sums = np.bincount(owners(words.offsets), scores, len(texts)).astype(float)
-            yield pa.StructArray.from_arrays(
-                [np.diff(words.offsets), sums, *_tally(words, windows.tokens == len(known))],
-                ["tokens", "in_context", "rare_words", "times"],
-            )
-
-    return apply_to_texts(judge, "text", _IN_CONTEXT)
-
-
-def _tally(words: Words, chosen: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Per text, the distinct words of its chosen tokens, joined by blanks, and their counts."""
-    size = len(words.vocabulary)
-    pairs = owners(words.offsets)[chosen] * size + words.codes[chosen]
-    pairs, times = np.unique(pairs, return_counts=True)
-    texts, codes = np.divmod(pairs, size)
-    offsets = np.searchsorted(texts, np.arange(len(words.offsets)))
-    distinct = as_lists(words.vocabulary.take(codes), offsets)
-    return pc.binary_join(distinct, " "), as_lists(times.astype(np.int32), offsets)
-
-
-def _rare_word_scores(judged: DataFrame, model: MaskedModel) -> DataFrame:
-    """Per ``row`` that has rare tokens, the log-probability that they are just these words."""
-    tallies = F.arrays_zip(F.split("rare_words", " ").alias("word"), "times")
-    used = judged.where(F.size("times") > 0).select("row", F.inline(tallies))
-    weight = F.coalesce(F.log("uses"), _spelling_score("word", model.spelling))
-    share = F.rint((weight - math.log(model.rare_uses)) / _SCORE_UNIT).cast("long")
-    return (
-        used.join(model.counts, "word", "left")
-        .groupBy("row")
-        .agg((F.sum(share * F.col("times")) * _SCORE_UNIT).alias("among_rare"))
-    )
-
-
-class _Windows:
-    """The tokens of some texts, and their neighbours within each text."""
-
-    def __init__(self, words: Words, known: pa.Array, layout: Layout) -> None:
-        numbers = pc.index_in(words.vocabulary, known).fill_null(len(known)).to_numpy()
-        self.tokens = numbers[words.codes]
-        self._places = np.arange(len(self.tokens)) + layout.reach * (owners(words.offsets) + 1)
-        self._padded = np.full(len(self.tokens) + layout.reach * len(words.offsets), layout.tokens)
-        self._padded[self._places] = self.tokens
-        self._around = np.delete(np.arange(-layout.reach, layout.reach + 1), layout.reach)
-
-    def examples(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Contexts and targets of the tokens at these positions."""
-        return self._padded[self._places[chosen, None] + self._around], self.tokens[chosen]
-
-
-def _vocabulary(texts: DataFrame, size: int) -> tuple[DataFrame, list[str], np.ndarray, np.ndarray]:
-    """All counts; the commonest words; their uses, then those of all others; the spelling model."""
+def _count(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The ``uses`` of every word's ``key``, and those of the symbols that spell all tokens."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _COUNTING_SLICE_BYTES):
             words = split_words(batch["text"])
-            yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
-
-    def count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(_END_OF_WORD + 1, np.int64)
-        for batch in batches:
-            uses += np.bincount(bytes_of(batch["word"])[0], minlength=len(uses))
-            uses[_END_OF_WORD] += len(batch)
-        yield pa.record_batch({"symbol": np.arange(len(uses)), "uses": uses})
-
-    total = F.sum("uses").alias("uses")
-    counts = checkpoint(
-        texts.mapInArrow(count_words, "word string, uses long").groupBy("word").agg(total)
-    )
-    frequent = _commonest(counts.where(F.octet_length("word") <= _LONGEST_KNOWN_BYTES), size)
-    uses = frequent["uses"].to_numpy()
-    rare_uses = (counts.agg(total).first()[0] or 0) - uses.sum()
-    # Each distinct word counts once here, as rare words are spelled more like those than like text.
-    symbols = np.ones(_END_OF_WORD + 1)
-    spelled = counts.select("word").mapInArrow(count_symbols, "symbol long, uses long")
-    for symbol, times in spelled.groupBy("symbol").agg(total).collect():
-        symbols[symbol] += times
-    spelling = np.log(symbols / symbols.sum())
-    return counts, frequent["word"].to_pylist(), np.append(uses, rare_uses + 1), spelling
+            uses, (content, offsets) = np.bincount(words.codes), bytes_of(words.vocabulary)
+            symbols = np.bincount(content, np.repeat(uses, np.diff(offsets)), _END_OF_WORD)
+            symbols = np.append(symbols.astype(np.int64), uses.sum())
+            yield pa.record_batch(
+                {
+                    "is_word": np.repeat([True, False], [len(uses), len(symbols)]),
+                    "key": np.append(word_keys(words.vocabulary), np.arange(len(symbols))),
+                    "uses": np.append(uses, symbols),
+                }
+            )
+
+    counted = texts.select("text").mapInArrow(count, "is_word boolean, key long, uses long")
+    totals = checkpoint(counted.groupBy("is_word", "key").agg(F.sum("uses").alias("uses")))
+    symbols = np.zeros(_END_OF_WORD + 1, np.int64)
+    for _, symbol, uses in totals.where("NOT is_word").collect():
+        symbols[symbol] = uses
+    return totals.where("is_word").drop("is_word"), symbols
 
 
 def _commonest(counts: DataFrame, size: int) -> pa.Table:
@@ -229,77 +148,85 @@ def _commonest(counts: DataFrame, size: int) -> pa.Table:
     levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(size).toArrow()
     enough = levels["uses"].to_numpy()[levels["count"].to_numpy().cumsum() >= size]
     contenders = counts.where(F.col("uses") >= int(enough.max(initial=0)))
-    return contenders.orderBy(F.desc("uses"), "word").limit(size).toArrow()
+    return contenders.orderBy(F.desc("uses"), "key").limit(size).toArrow()
+
 
+def _passages(texts: DataFrame, frequent: np.ndarray, network: WindowNetwork) -> DataFrame:
+    """All texts as passages of the network's tokens, with a ``luck`` that spreads their copies."""
 
-def _spelling_score(word: Column | str, spelling: np.ndarray) -> Column:
-    return F.aggregate(
-        F.regexp_extract_all(F.hex(word), F.lit("(..)")),
-        F.lit(float(spelling[_END_OF_WORD])),
-        lambda total, byte: total + F.get(F.lit(spelling), F.conv(byte, 16, 10).cast("int")),
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            words = split_words(batch["text"])
+            tokens = _token_numbers(word_keys(words.vocabulary), frequent)[words.codes]
+            windows = Windows.of_texts(tokens, words.offsets, network)
+            text, passages = windows.passages(words.offsets)
+            luck = word_keys(passages) ^ batch["id_hash"].to_numpy()[text]
+            luck += np.arange(len(text)) - np.searchsorted(text, text)
+            _, kind, copies = np.unique(luck, return_inverse=True, return_counts=True)
+            luck ^= batch["row_hash"].to_numpy()[text] * (copies[kind] > _TOLERATED_COPIES)
+            yield pa.record_batch({"luck": luck, "passage": passages})
+
+    hashed = texts.selectExpr(
+        "text", "xxhash64(doc_id) AS id_hash", "xxhash64(monotonically_increasing_id()) AS row_hash"
     )
+    return hashed.mapInArrow(cut, "luck long, passage binary")
 
 
-def _train_phase(
-    texts: DataFrame, model: MaskedModel, training: Training, number: int
-) -> MaskedModel:
-    """Let each task improve the model on its texts by Adagrad, and average by the tokens hidden."""
-    shared = texts.sparkSession.sparkContext.broadcast((model.words, model.parameters))
-    layout = model.layout
+def _token_numbers(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    return pc.index_in(keys, pa.array(frequent)).fill_null(len(frequent)).to_numpy()
 
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(shared.value[0], pa.string())
-        network = WindowNetwork(layout, shared.value[1].copy())
-        random = np.random.default_rng([training.seed, number])
-        squares, hidden = np.ones_like(network.parameters), 0
-        step_size = training.step_size / (1 + number) ** 0.5
-        for batch in in_slices(batches):
-            windows = _Windows(split_words(batch["text"]), known, layout)
-            masked = np.flatnonzero(random.random(len(windows.tokens)) < training.mask_rate)
-            random.shuffle(masked)
-            hidden += len(masked)
-            for start in range(0, len(masked), training.batch_size):
-                chosen = masked[start : start + training.batch_size]
-                by_target = chosen[np.argsort(windows.tokens[chosen])]
-                slope = network.gradient(*windows.examples(by_target))
-                squares += np.square(slope)
-                slope /= np.sqrt(squares)
-                slope *= step_size
-                network.parameters -= slope
-        if hidden:
-            yield _as_blocks(network.parameters * np.float32(hidden), hidden)
-
-    trained = texts.mapInArrow(improve, _SUMS).repartition("block").mapInArrow(_add_blocks, _SUMS)
-    sums = trained.toArrow().sort_by("block")
-    shared.unpersist()
-    if not len(sums):
-        return model
-    totals = bytes_of(sums["total"].combine_chunks())[0].view(np.float32)
-    return model._replace(parameters=totals / np.float32(sums["weight"][0].as_py()))
-
-
-def _as_blocks(values: np.ndarray, weight: int) -> pa.RecordBatch:
-    offsets = np.append(np.arange(0, len(values), _PARAMETERS_PER_ROW), len(values))
-    blocks = np.arange(len(offsets) - 1, dtype=np.int32)
-    weights = np.full(len(blocks), float(weight))
-    return pa.record_batch(
-        {"block": blocks, "weight": weights, "total": as_binaries(values, offsets)}
-    )
 
+def _judge(model: MaskedModel) -> Column:
+    """Per text: its ``tokens``, the network's summed log-probabilities, and its rare words."""
+    frequent, network, spelling = model.frequent, model.network, model.spelling
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Running sums per block, so that memory does not depend on how many tasks trained."""
-    weights: dict[int, float] = {}
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, weight, total in zip(*batch.to_pydict().values()):
-            weights[block] = weights.get(block, 0) + weight
-            totals[block] = totals.get(block, 0) + np.frombuffer(total, np.float32).astype(float)
-    if totals:
-        yield pa.record_batch(
-            {
-                "block": pa.array(totals, pa.int32()),
-                "weight": [*weights.values()],
-                "total": [total.astype(np.float32).tobytes() for total in totals.values()],
+    def judge(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices:
+            words = split_words(texts)
+            keys = word_keys(words.vocabulary)
+            tokens = _token_numbers(keys, frequent)[words.codes]
+            windows = Windows.of_texts(tokens, words.offsets, network)
+            scores = np.empty(len(tokens))
+            for start in range(0, len(tokens), _SCORING_BATCH):
+                batch = slice(start, start + _SCORING_BATCH)
+                scores[batch] = network.log_probabilities(*windows.examples(windows.places[batch]))
+            rare, times, offsets = _tally(words, tokens == len(frequent))
+            columns = {
+                "tokens": np.diff(words.offsets),
+                "in_context": np.bincount(owners(words.offsets), scores, len(texts)).astype(float),
+                "key": as_lists(keys[rare], offsets),
+                "times": as_lists(times.astype(np.int32), offsets),
+                "spelled": as_lists(_spelled(words.vocabulary, spelling)[rare], offsets),
             }
-        )
+            yield pa.StructArray.from_arrays(columns.values(), list(columns))
+
+    return apply_to_texts(judge, "text", _JUDGED)
+
+
+def _tally(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words among each text's chosen tokens, their counts, and the texts' offsets."""
+    pairs = owners(words.offsets)[chosen] << 32 | words.codes[chosen]
+    pairs, times = np.unique(pairs, return_counts=True)
+    return pairs & 0xFFFFFFFF, times, np.searchsorted(pairs >> 32, np.arange(len(words.offsets)))
+
+
+def _spelled(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
+    """The log-probability of each word's bytes and of its end."""
+    content, offsets = bytes_of(words)
+    sums = np.add.reduceat(spelling[content], offsets[:-1])
+    return (sums + spelling[_END_OF_WORD]).astype(np.float32)
+
+
+def _rare_word_scores(judged: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per ``row`` that has rare tokens, the log-probability that they are just these words.
+
+    No key of the join is hot: each is rarer than all the words that the network knows.
+    """
+    used = judged.select("row", F.inline(F.arrays_zip("key", "times", "spelled")))
+    weight = F.coalesce(F.log("uses"), "spelled")
+    share = F.rint((weight - math.log(model.rare_uses)) / _SCORE_UNIT).cast("long")
+    return (
+        used.join(model.counts, "key", "left")
+        .groupBy("row")
+        .agg((F.sum(share * F.col("times")) * _SCORE_UNIT).alias("among_rare"))
+    )

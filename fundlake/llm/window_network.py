@@ -1,130 +1,185 @@
 """A small network that predicts a hidden token from the tokens on both sides of it.
 
-The neighbours' embeddings pass through one tanh layer. The output is factored into a class of
-tokens and the token within it, which is exactly normalised at the cost of two small softmaxes.
+The neighbours' embeddings pass through one tanh layer. The output is a tree shaped by the tokens'
+frequencies: a softmax chooses among a few branches, and logistic forks lead from there to a token.
+That is exactly normalised, and a common token costs the softmax alone.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import pairwise
+import heapq
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from fundlake.llm.batches import offsets_of, owners
 from fundlake.runtime import ship_to_executors
 
 ship_to_executors(__name__)
 
-# The logit of the places in the last class that stand for no token.
-_UNUSED_LOGIT = -30.0
-# Logits are clipped here, so that their exponentials stay within single precision.
-_LARGEST_LOGIT = 60.0
 
+class Shape(NamedTuple):
+    """How many tokens a network sees on either side, its even ``width``, and its ``branches``."""
 
-class Layout(NamedTuple):
-    """The sizes of a network over ``tokens`` tokens that sees ``reach`` of them on either side."""
-
-    tokens: int
     reach: int = 2
-    embedding: int = 16
-    hidden: int = 32
+    width: int = 8
+    branches: int = 24
 
-    @property
-    def class_size(self) -> int:
-        return math.ceil(math.sqrt(self.tokens))
 
-    @property
-    def shapes(self) -> list[tuple[int, ...]]:
-        classes = math.ceil(self.tokens / self.class_size)
-        return [
-            (self.tokens + 1, self.embedding),
-            (2 * self.reach * self.embedding, self.hidden),
-            (classes, self.hidden),
-            (classes, self.class_size, self.hidden),
-        ]
+class OutputTree(NamedTuple):
+    """Huffman trees over the tokens, one for each branch.
+
+    A token's way from its ``branch`` is the ``forks`` at ``offsets[token]:offsets[token + 1]``,
+    where it takes the ``sides``, 1 or -1. ``biases`` has the branches' log-counts and then the
+    forks' log-odds.
+    """
+
+    branch: np.ndarray
+    offsets: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray
+    biases: np.ndarray
+
+    @classmethod
+    def from_counts(cls, counts: np.ndarray, branches: int) -> OutputTree:
+        """Join the two rarest trees under a new fork until ``branches`` of them are left."""
+        trees = sorted((int(count), [token]) for token, count in enumerate(counts))
+        ways, odds = [[] for _ in counts], []
+        while len(trees) > branches:
+            (fewer, left), (more, right) = heapq.heappop(trees), heapq.heappop(trees)
+            for side, tokens in ((-1, left), (1, right)):
+                for token in tokens:
+                    ways[token].append((len(odds), side))
+            odds.append(more / fewer)
+            heapq.heappush(trees, (fewer + more, left + right))
+        branch = np.empty(len(counts), np.intp)
+        for number, (_, tokens) in enumerate(trees):
+            branch[tokens] = number
+        forks, sides = np.array([step for way in ways for step in way], np.int32).reshape(-1, 2).T
+        offsets = offsets_of(np.array([len(way) for way in ways]))
+        biases = np.log([*(count for count, _ in trees), *odds])
+        return cls(branch, offsets, forks.copy(), sides.astype(np.int8), biases)
+
+
+class _Visits(NamedTuple):
+    """The forks that some examples pass, level by level; each level is a prefix of the examples."""
+
+    levels: np.ndarray
+    example: np.ndarray
+    fork: np.ndarray
+    side: np.ndarray
 
 
 class WindowNetwork:
-    """The layers of a network, as views of one flat vector of ``parameters``.
+    """The layers of a network, as runs of rows in one matrix of ``parameters``.
 
     The last embedding stands for the places beyond either end of a text. The last hidden unit is
-    always 1, so that its weights are the output biases. Targets must be given in ascending order.
+    always 1, so that its weights are the output's biases.
     """
 
-    def __init__(self, layout: Layout, parameters: np.ndarray | None = None) -> None:
-        ends = np.cumsum([math.prod(shape) for shape in layout.shapes])
-        self.layout = layout
-        self.parameters = np.zeros(ends[-1], np.float32) if parameters is None else parameters
-        self.embeddings, self.mixing, self.classes, self.members = (
-            part.reshape(shape)
-            for part, shape in zip(np.split(self.parameters, ends), layout.shapes)
-        )
+    def __init__(self, shape: Shape, tree: OutputTree, parameters: np.ndarray) -> None:
+        self.shape, self.tree, self.parameters = shape, tree, parameters
+        self._depths = np.diff(tree.offsets).astype(np.int8)
 
     @classmethod
-    def from_counts(cls, layout: Layout, counts: np.ndarray, seed: int) -> WindowNetwork:
+    def from_counts(cls, shape: Shape, counts: np.ndarray, seed: int) -> WindowNetwork:
         """An untrained network that gives each token its share of ``counts`` in any context."""
-        network, random = cls(layout), np.random.default_rng(seed)
-        network.embeddings[:] = random.normal(0, 0.3, network.embeddings.shape)
-        network.mixing[:] = random.normal(0, len(network.mixing) ** -0.5, network.mixing.shape)
-        grid = np.zeros(network.members.shape[:2])
-        grid.flat[: len(counts)] = counts
-        per_class = grid.sum(axis=1, keepdims=True)
-        network.classes[:, -1] = np.log(per_class[:, 0] / per_class.sum())
-        unused = np.full_like(grid, _UNUSED_LOGIT)
-        network.members[:, :, -1] = np.log(grid / per_class, out=unused, where=grid > 0)
-        return network
+        if shape.width % 2:
+            raise ValueError("The width of a network must be even")
+        tree, random = OutputTree.from_counts(counts, shape.branches), np.random.default_rng(seed)
+        inputs = 2 * shape.reach * shape.width
+        outputs = np.zeros((len(tree.biases), shape.width))
+        outputs[:, -1] = tree.biases
+        embeddings = random.normal(0, 0.1, (len(counts) + 1, shape.width))
+        mixing = random.normal(0, inputs**-0.5, (inputs, shape.width))
+        return cls(shape, tree, np.vstack([embeddings, mixing, outputs], dtype=np.float32))
+
+    @property
+    def edge(self) -> int:
+        """The number that stands for a place beyond a text. All tokens have smaller ones."""
+        return len(self.tree.branch)
+
+    def with_parameters(self, parameters: np.ndarray) -> WindowNetwork:
+        """A network of the same form."""
+        return type(self)(self.shape, self.tree, parameters)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target between the tokens in its row of ``contexts``."""
-        _, hidden = self._encode(contexts)
-        group, member = np.divmod(targets, self.layout.class_size)
-        columns = np.arange(len(targets))
-        return sum(
-            np.log(odds[chosen, columns]) - np.log(odds.sum(axis=0))
-            for odds, chosen in zip(self._odds(hidden, group), (group, member))
-        )
+        order, visits = self._deepest_first(targets)
+        _, _, branches, forks = self._layers(self.parameters)
+        _, hidden = self._encode(contexts.take(order, axis=0))
+        logits = _centred(branches @ hidden.T)
+        chosen = logits[self.tree.branch[targets[order]], np.arange(len(order))]
+        margins = visits.side * dots(forks.take(visits.fork, 0), hidden.take(visits.example, 0))
+        losses = np.log(1 + np.exp(-np.abs(margins))) - np.minimum(margins, 0)
+        scores = np.empty(len(order))
+        scores[order] = chosen - np.log(np.exp(logits).sum(axis=0))
+        return scores - np.bincount(order[visits.example], losses, len(order))
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, laid out like the parameters."""
+        order, visits = self._deepest_first(targets)
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        _, mixing, branches, forks = self._layers(self.parameters)
+        slope = np.zeros_like(self.parameters)
+        embedding_slope, mixing_slope, branch_slope, fork_slope = self._layers(slope)
         inputs, hidden = self._encode(contexts)
-        group, member = np.divmod(targets, self.layout.class_size)
-        class_error, member_error = self._odds(hidden, group)
-        for error, chosen in ((class_error, group), (member_error, member)):
-            error /= error.sum(axis=0)
-            error[chosen, np.arange(len(targets))] -= 1
-
-        slope = WindowNetwork(self.layout)
-        slope.classes[:] = class_error @ hidden
-        hidden_error = class_error.T @ self.classes
-        for number, run in _runs(group):
-            slope.members[number] = member_error[:, run] @ hidden[run]
-            hidden_error[run] += member_error[:, run].T @ self.members[number]
+
+        branch_error = np.exp(_centred(branches @ hidden.T))
+        branch_error /= branch_error.sum(axis=0)
+        branch_error[self.tree.branch[targets], np.arange(len(targets))] -= 1
+        branch_slope[:] = branch_error @ hidden
+        hidden_error = branch_error.T @ branches
+
+        weights, seen = forks.take(visits.fork, axis=0), hidden.take(visits.example, axis=0)
+        fork_error = (np.tanh(dots(weights, seen) / 2) - visits.side)[:, None] / 2
+        _add_rows(fork_slope, visits.fork, np.multiply(seen, fork_error, out=seen))
+        weights *= fork_error
+        for start, end in pairwise(visits.levels):
+            hidden_error[: end - start] += weights[start:end]
+
         hidden_error *= 1 - hidden * hidden
-        slope.mixing[:] = inputs.T @ hidden_error
-        cells = contexts[:, :, None] * self.layout.embedding + np.arange(self.layout.embedding)
-        np.add.at(slope.embeddings.ravel(), cells.ravel(), (hidden_error @ self.mixing.T).ravel())
-        return slope.parameters
+        mixing_slope[:] = inputs.T @ hidden_error
+        _add_rows(embedding_slope, contexts.ravel(), hidden_error @ mixing.T)
+        return slope
+
+    def _layers(self, rows: np.ndarray) -> list[np.ndarray]:
+        """The embeddings, the mixing matrix, the branches and the forks."""
+        inputs = 2 * self.shape.reach * self.shape.width
+        sizes = [0, self.edge + 1, inputs, min(self.shape.branches, self.edge), len(rows)]
+        return [rows[start:end] for start, end in pairwise(accumulate(sizes))]
 
     def _encode(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(inputs @ self.mixing)
+        embeddings, mixing, _, _ = self._layers(self.parameters)
+        inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+        hidden = np.tanh(inputs @ mixing)
         hidden[:, -1] = 1
         return inputs, hidden
 
-    def _odds(self, hidden: np.ndarray, group: np.ndarray) -> list[np.ndarray]:
-        """Per example (column), the odds of all classes and of the tokens in its own class."""
-        within = np.empty((self.layout.class_size, len(hidden)), hidden.dtype)
-        for number, run in _runs(group):
-            np.matmul(self.members[number], hidden[run].T, out=within[:, run])
-        return [
-            np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-            for logits in (self.classes @ hidden.T, within)
-        ]
-
-
-def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each run of equal values."""
-    bounds = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
-    return ((values[start], slice(start, end)) for start, end in pairwise(bounds))
+    def _deepest_first(self, targets: np.ndarray) -> tuple[np.ndarray, _Visits]:
+        """An order of the examples, and their visits when they are in it."""
+        depths = self._depths[targets]
+        order = np.argsort(-depths, kind="stable")
+        levels = offsets_of(len(targets) - np.bincount(depths).cumsum()[:-1])
+        level = owners(levels)
+        example = np.arange(len(level)) - levels[level]
+        steps = self.tree.offsets[targets[order]][example] + level
+        return order, _Visits(levels, example, self.tree.forks[steps], self.tree.sides[steps])
+
+
+def _centred(logits: np.ndarray) -> np.ndarray:
+    logits -= logits.max(axis=0)
+    return logits
+
+
+def dots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows."""
+    return (first * second) @ np.ones(first.shape[1], first.dtype)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values`` with repeats. Adding pairs as complex numbers halves the work."""
+    pair, width = np.result_type(table.dtype, np.complex64), table.shape[1] // 2
+    cells = np.arange(table.size // 2).reshape(-1, width).take(rows, axis=0)
+    np.add.at(table.view(pair).ravel(), cells.ravel(), values.view(pair).ravel())

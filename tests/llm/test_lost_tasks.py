@@ -3,7 +3,16 @@
 import pytest
 from pyspark import TaskContext
 
-from fundlake.llm import near_duplicates, pseudo_likelihood, queries, warc, warc_writer
+from fundlake.llm import (
+    conversations,
+    importance,
+    near_duplicates,
+    pseudo_likelihood,
+    queries,
+    simhash,
+    warc,
+    warc_writer,
+)
 from fundlake.runtime import scratch_dir
 from tests.comparing import tuples
 from tests.llm.texts import DOCS, prose
@@ -24,9 +33,16 @@ def failing(rows, attempts):
 
 
 def train_and_score(docs):
-    return pseudo_likelihood.score_documents(
-        docs, pseudo_likelihood.train(docs, pseudo_likelihood.Training(phases=1))
-    )
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train(docs))
+
+
+def resample(docs):
+    return importance.rank_documents(docs, docs.where("doc_id < 5"))
+
+
+def repair_chats(docs):
+    turns = docs.selectExpr("doc_id AS conv_id", "explode(sequence(0, doc_id)) AS turn", "text")
+    return conversations.report(conversations.repair(turns.selectExpr("*", "'user' AS role")))
 
 
 def archive_and_read(docs):
@@ -41,7 +57,15 @@ def archive_and_read(docs):
 
 @pytest.mark.parametrize(
     "operator",
-    [near_duplicates.duplicate_classes, queries.packing_plan, train_and_score, archive_and_read],
+    [
+        near_duplicates.duplicate_classes,
+        simhash.duplicate_components,
+        queries.packing_plan,
+        train_and_score,
+        resample,
+        repair_chats,
+        archive_and_read,
+    ],
 )
 def test_retried_tasks_neither_lose_nor_repeat_rows(frame, operator):
     undisturbed, retried = (tuples(operator(failing(frame(CORPUS, DOCS), n))) for n in (0, 1))

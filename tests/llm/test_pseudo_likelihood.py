@@ -4,14 +4,19 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fundlake.llm import pseudo_likelihood
+from fundlake.llm.batches import word_keys
+from fundlake.llm.corpus import in_fold, read_table
+from fundlake.llm.network_training import Schedule, Windows
 from fundlake.llm.pseudo_likelihood import Training
-from fundlake.llm.window_network import Layout, WindowNetwork
+from fundlake.llm.window_network import Shape, WindowNetwork
 from tests.llm.texts import DOCS, ODD_DOCS
 
-LAYOUT = Layout(tokens=11, reach=1, embedding=3, hidden=4)
+SHAPE = Shape(reach=1, width=4, branches=3)
+COUNTS = np.array([900, 100, 50, 9, 8, 8, 5, 3, 2, 1, 40])
 
 
 def phrases(seed, count=40):
@@ -21,38 +26,67 @@ def phrases(seed, count=40):
 
 @pytest.fixture
 def network():
-    untrained = WindowNetwork.from_counts(LAYOUT, np.arange(11, 0, -1), seed=0).parameters
-    return WindowNetwork(
-        LAYOUT, untrained + np.random.default_rng(1).normal(0, 0.5, len(untrained))
-    )
+    untrained = WindowNetwork.from_counts(SHAPE, COUNTS, seed=0)
+    noise = np.random.default_rng(1).normal(0, 0.5, untrained.parameters.shape)
+    return untrained.with_parameters(untrained.parameters + noise)
 
 
 @pytest.fixture(scope="module")
 def model(cluttered):
     docs = cluttered([(n, phrases(n)) for n in range(300)] + [(None, None), (-1, "")], DOCS)
-    return pseudo_likelihood.train(
-        docs, Training(mask_rate=0.8, epochs=2, phases=2, batch_size=128)
-    )
+    return pseudo_likelihood.train(docs)
 
 
 def scored(docs, model):
-    return pseudo_likelihood.score_documents(docs, model).collect()
+    return pseudo_likelihood.score_documents(docs, model).orderBy("doc_id").collect()
+
+
+def in_context(words, model):
+    """The network's log-probabilities of the words, one at a time, and which of them are rare."""
+    numbers = {key: number for number, key in enumerate(model.frequent)}
+    tokens = [numbers.get(key, len(numbers)) for key in word_keys(pa.array(words))]
+    padded = np.pad(tokens, 2, constant_values=model.network.edge)
+    total = sum(
+        float(model.network.log_probabilities(np.delete(window, 2)[None], window[2:3])[0])
+        for window in np.lib.stride_tricks.sliding_window_view(padded, 5)
+    )
+    return total, [word for word, token in zip(words, tokens) if token == len(numbers)]
 
 
-def test_probabilities_of_all_tokens_sum_to_one(network):
-    scores = network.log_probabilities(np.tile([3, 11], (11, 1)), np.arange(11))
-    assert np.exp(scores).sum() == pytest.approx(1)
+def test_probabilities_of_all_tokens_sum_to_one_and_start_as_their_shares(network):
+    example = np.tile([3, 11], (11, 1)), np.arange(11)
+    assert np.exp(network.log_probabilities(*example)).sum() == pytest.approx(1)
+    untrained = WindowNetwork.from_counts(SHAPE, COUNTS, seed=0).log_probabilities(*example)
+    assert np.exp(untrained) == pytest.approx(COUNTS / COUNTS.sum(), rel=1e-5)
 
 
 def test_gradient_equals_finite_differences(network):
-    example = np.array([[0, 11], [4, 4], [2, 7]]), np.array([1, 2, 10])
+    example = np.array([[0, 11], [4, 4], [2, 7], [4, 0]]), np.array([9, 0, 10, 9])
     gradient = network.gradient(*example)
-    for place, nudge in enumerate(1e-5 * np.eye(len(gradient))):
+    for slope, nudge in zip(gradient.flat, 1e-5 * np.eye(gradient.size)):
         above, below = (
-            WindowNetwork(LAYOUT, network.parameters + step).log_probabilities(*example).sum()
+            network.with_parameters(network.parameters + step.reshape(gradient.shape))
+            .log_probabilities(*example)
+            .sum()
             for step in (nudge, -nudge)
         )
-        assert gradient[place] == pytest.approx((below - above) / 2e-5, abs=1e-4)
+        assert slope == pytest.approx((below - above) / 2e-5, abs=1e-4)
+
+
+def test_different_words_have_different_keys_wherever_they_stand():
+    words = ["a", "a\0", "\0a", "\0", "\0" * 9, "ab" * 4, "ab" * 8, "12345678abcdefgh"]
+    words += ["abcdefgh12345678", *map(str, range(10**9, 10**9 + 50_000))]
+    keys = word_keys(pa.array(words))
+    assert len(set(keys)) == len(words) and [*word_keys(pa.array(words[::-1]))] == [*keys[::-1]]
+
+
+def test_passages_keep_every_token_with_its_neighbours(network):
+    offsets = np.array([0, 0, 1, 1025, 4000, 4000])
+    whole = Windows.of_texts(np.random.default_rng(0).integers(11, size=4000), offsets, network)
+    texts, passages = whole.passages(offsets)
+    again = Windows.of_passages(passages, network)
+    assert texts.tolist() == [1, 2, 3, 3, 3]
+    assert all(map(np.array_equal, whole.examples(whole.places), again.examples(again.places)))
 
 
 def test_unseen_tokens_are_predicted_from_both_sides(frame, model):
@@ -64,34 +98,44 @@ def test_unseen_tokens_are_predicted_from_both_sides(frame, model):
     assert scrambled.pseudo_perplexity > 24
 
 
-def test_every_token_is_a_training_target_by_default(spark, frame, monkeypatch):
-    hidden = spark.sparkContext.accumulator(0)
+def test_every_token_is_a_target_once_and_repeated_rows_fill_no_shard(spark, frame, monkeypatch):
+    hidden, schedule = spark.sparkContext.accumulator(0), Schedule(shard_tokens=6000, steps=1)
 
     class Counting(WindowNetwork):
         def gradient(self, contexts, targets):
-            hidden.add(len(targets))
+            hidden.add(len(targets) * (len(targets) < 2 * schedule.shard_tokens))
             return super().gradient(contexts, targets)
 
     monkeypatch.setattr(pseudo_likelihood, "WindowNetwork", Counting)
-    pseudo_likelihood.train(frame([(n, phrases(n)) for n in range(300)], DOCS))
-    assert hidden.value == 300 * 80
+    docs = frame([(n, phrases(n)) for n in [*range(300), *[0] * 300]], DOCS)
+    pseudo_likelihood.train(docs, Training(schedule=schedule))
+    assert hidden.value == 600 * 80
+
+
+def test_partitions_change_nothing_and_many_shards_keep_most_of_the_gain(spark, data_dirs):
+    docs = read_table(spark, data_dirs["sf0.01"], "documents")
+    seen, unseen = docs.where(~in_fold(0, 10)), docs.where(in_fold(0, 10))
+    single, sixteen = (pseudo_likelihood.train(seen.repartition(count)) for count in (1, 16))
+    assert np.array_equal(single.network.parameters, sixteen.network.parameters)
+
+    sharded = pseudo_likelihood.train(seen, Training(schedule=Schedule(shard_tokens=22_000)))
+    no_context = np.zeros_like(single.network.parameters)
+    no_context[-len(single.network.tree.biases) :, -1] = single.network.tree.biases
+    counts_alone, one_shard, many_shards = (
+        pseudo_likelihood.score_documents(unseen, single._replace(network=network))
+        .selectExpr("sum(log_likelihood) / sum(tokens)")
+        .first()[0]
+        for network in (single.network.with_parameters(no_context), single.network, sharded.network)
+    )
+    assert many_shards - counts_alone > 0.8 * (one_shard - counts_alone) > 0.5
 
 
 def test_score_is_the_sum_over_every_token_hidden_in_turn(frame, model):
-    texts = ["Open3 close3 zé open5", "close1", phrases("long", 1500)]
-    network, rare, edge = (
-        WindowNetwork(model.layout, model.parameters), len(model.words), model.layout.tokens
-    )
+    texts = ["Open3 close3 zé open5", "close1", phrases("long", 2500)]
     for text, row in zip(texts, scored(frame(list(enumerate(texts)), DOCS), model)):
-        words, total = text.lower().split(), 0.0
-        tokens = [edge] * 2 + [
-            model.words.index(w) if w in model.words else rare for w in words
-        ] + [edge] * 2
-        for place, word in enumerate(words):
-            window = tokens[place : place + 5]
-            target = window.pop(2)
-            total += float(network.log_probabilities(np.array([window]), np.array([target]))[0])
-            total += model.spelling[[*word.encode(), 256]].sum() if target == rare else 0
+        words = text.lower().split()
+        total, unseen = in_context(words, model)
+        total += sum(model.spelling[[*word.encode(), 256]].sum() for word in unseen)
         assert (row.tokens, row.log_likelihood) == (len(words), pytest.approx(total, rel=1e-3))
 
 
@@ -99,32 +143,26 @@ def test_words_beyond_the_network_are_scored_by_their_own_counts(frame):
     # "tsenil" and "nélsit" are gibberish made up for the test.
     uses = {"listen": 23, "tsenil": 1, "x" * 200: 5}
     corpus = [(1, "the of " * 50), *((2, f"{word} " * times) for word, times in uses.items())]
-    small = pseudo_likelihood.train(frame(corpus, DOCS), Training(vocabulary_size=3, phases=1))
+    small = pseudo_likelihood.train(frame(corpus, DOCS), Training(vocabulary_size=3))
     pairs = [(word, word) for word in uses] + [("listen", "nélsit")] * 2
-    rows = scored(frame([(None, f"the {a} of {b}") for a, b in pairs], DOCS), small)
+    rows = scored(frame([(n, f"the {a} of {b}") for n, (a, b) in enumerate(pairs)], DOCS), small)
     assert rows[0].log_likelihood - rows[1].log_likelihood == pytest.approx(2 * math.log(23))
 
-    the, of, rare, edge = small.words.index("the"), small.words.index("of"), 2, 3
-    tokens = [edge, edge, the, rare, of, rare, edge, edge]
-    network = WindowNetwork(small.layout, small.parameters)
-    in_context = sum(
-        float(network.log_probabilities(np.delete(window, 2)[None], window[2:3])[0])
-        for window in np.lib.stride_tricks.sliding_window_view(tokens, 5)
-    )
+    frame_score, _ = in_context(["the", "listen", "of", "listen"], small)
     shares = {word: math.log(times / 30) for word, times in uses.items()}
     shares["nélsit"] = math.log(1 / 30) + small.spelling[[*"nélsit".encode(), 256]].sum()
     assert [row.log_likelihood for row in rows] == pytest.approx(
-        [in_context + shares[a] + shares[b] for a, b in pairs], rel=1e-5
+        [frame_score + shares[a] + shares[b] for a, b in pairs], rel=1e-5
     )
 
 
 def test_odd_rows(cluttered, model):
-    rows = scored(cluttered(ODD_DOCS, DOCS), model)
+    nameless, *rows = scored(cluttered(ODD_DOCS, DOCS), model)
     assert [tuple(row) for row in rows[:3]] == [(n, 0, 0.0, None, None) for n in (1, 2, 3)]
-    assert [(row.doc_id, row.tokens) for row in rows[3:]] == [
-        (4, 4), (5, 30), (5, 30), (None, 30), (6, 250_000)
+    assert [(row.doc_id, row.tokens) for row in [nameless, *rows[3:]]] == [
+        (None, 30), (4, 4), (5, 30), (5, 30), (6, 250_000)
     ]
-    assert all(-math.inf < row.log_likelihood < 0 for row in rows[3:])
+    assert all(-math.inf < row.log_likelihood < 0 for row in [nameless, *rows[3:]])
 
 
 def test_empty_table(frame):
