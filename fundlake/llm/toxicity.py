@@ -1,11 +1,12 @@
 """A toxicity classifier learned from confirmed toxic texts and unlabelled ones.
 
-No text has to be known as clean. The loss on clean texts is estimated as the loss on unlabelled
-ones less the share that the class prior puts on toxic ones. That estimate is kept from going
-negative, as in Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
+A cue is a word or the beginning of one, known by a 64-bit hash. Each word of a text shows its most
+telling cue, and the model adds a non-negative weight each time. Most words have none, so
+length does not dilute an insult, and clean padding cannot lower a score.
 
-The model adds a non-negative weight for each cue, a word or a word stem, that a text contains.
-Length neither dilutes an insult nor adds up to one, and clean padding cannot lower a score.
+Every unlabelled text is split twice. First, tasks count the cues that the toxic texts share, which
+shows the telling ones. Then each text is reduced to those that it shows, and ``unlabelled_risk``
+fits the weights to these lists where they lie.
 """
 
 from __future__ import annotations
@@ -20,192 +21,197 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.llm import unlabelled_risk
 from fundlake.llm.batches import (
     NON_ALPHANUMERICS,
     apply_to_texts,
     as_lists,
+    bytes_of,
+    in_slices,
     offsets_of,
     owners,
     plain_text,
+    range_keys,
+    spans,
     split_words,
 )
-from fundlake.llm.corpus import lottery
-from fundlake.operators.frames import join_narrow
-from fundlake.runtime import checkpoint, ship_to_executors
+from fundlake.operators.frames import join_narrow, lookup
+from fundlake.runtime import checkpoint, checkpoint_counting, ship_to_executors
 
 ship_to_executors(__name__)
 
-# The size of the model, however many texts it is trained on.
-MOST_CUES = 20_000
-_LONGEST_CUE_BYTES = 100
+MOST_TOXIC = 20_000
 
-_STEM_LETTERS = 5
-# The likelihood-ratio statistic by which a cue must be over-represented among toxic texts.
+# A word's cues are itself, and its beginnings of this many letters.
+_FORMS = np.array([0, 3, 4, 5, 6, 7])
+# A cue must be in this many toxic texts, and over-represented there by this likelihood ratio.
+_LEAST_TEXTS = 2
 _LEAST_EVIDENCE = 12.0
-# On its own, a cue must also multiply the odds of toxicity by this much.
+# On its own, it must also multiply the odds of toxicity by this much.
 _LEAST_ODDS_RATIO = 4.0
-_STEPS = 400
-_STEP_SIZE = 0.1
-# Each unit of weight costs as much as this many misjudged texts.
-_WEIGHT_COST = 0.1
+# Tasks count only the cues whose slot a toxic text's cue has taken. That spares shuffling the rest.
+_SLOTS = 1 << 24
 
 
 class ToxicityModel(NamedTuple):
-    """Log-odds of a text without cues, and what each cue adds. Stems end in ``*``."""
+    """Log-odds of a text without cues, and the ``weights`` of the ``cues``, most telling first."""
 
     bias: float
-    weights: dict[str, float]
+    cues: np.ndarray
+    weights: np.ndarray
 
 
 def train(
-    toxic: DataFrame,
-    unlabelled: DataFrame,
-    prior: float,
-    most_toxic: int = 20_000,
-    most_unlabelled: int = 60_000,
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, most_toxic: int = MOST_TOXIC
 ) -> ToxicityModel:
     """Fit a model on the ``text`` of both tables; ``prior`` is the toxic share of ``unlabelled``.
 
-    Samples of up to about ``most_toxic`` and ``most_unlabelled`` distinct texts are drawn by a hash
-    of the text. Spark picks the cues and reduces the samples to counts of cue sets, which NumPy
-    fits. Null texts are empty, copies count once, and other columns are ignored. If either table
-    is empty or no cue stands out, the model gives every text the prior.
+    It learns from all unlabelled texts, and from the ``most_toxic`` distinct toxic ones with the
+    lowest hashes. Null texts are empty, copies count once, and other columns are ignored. If either
+    table is empty or no cue stands out, the model gives every text the prior.
     """
-    if not 0 < prior < 1:
-        raise ValueError("The class prior must lie strictly between 0 and 1")
-    sample = checkpoint(
-        _sample(toxic, most_toxic, confirmed=True).union(
-            _sample(unlabelled, most_unlabelled, confirmed=False)
-        )
-    )
-    tallies = F.count_if("confirmed").alias("toxic"), F.count_if(~F.col("confirmed")).alias("other")
-    cues = _telling_cues(sample, tallies, prior)
-    if not cues:
-        return ToxicityModel(math.log(prior / (1 - prior)), {})
-
-    def number_cues(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = pa.array(cues)
-        for listed in slices:
-            lists = pc.split_pattern(listed, " ")
-            found = pc.index_in(lists.flatten(), known).fill_null(-1).to_numpy()
-            row, cue = _distinct_pairs(owners(lists.offsets.to_numpy()), found)
-            yield as_lists(cue.astype(np.int32), np.searchsorted(row, np.arange(len(listed) + 1)))
-
-    present = apply_to_texts(number_cues, "cues", "array<int>")
-    cases = sample.groupBy(present.alias("cues")).agg(*tallies).orderBy("cues").toArrow()
-    sets = cases["cues"].combine_chunks()
-    bias, weights = fit_non_negative(
-        owners(offsets_of(sets.value_lengths().to_numpy())),
-        sets.flatten().to_numpy(),
-        cases["toxic"].to_numpy(),
-        cases["other"].to_numpy(),
-        prior,
-    )
-    return ToxicityModel(bias, {cue: float(w) for cue, w in zip(cues, weights) if w > 0})
+    toxic, unlabelled = _digested(toxic), _digested(unlabelled)
+    sample = _sample(toxic, toxic.select("digest").distinct(), most_toxic)
+    return _fit(sample, unlabelled, unlabelled.select("digest"), prior)
 
 
-def train_from_labels(docs: DataFrame, labels: DataFrame, **bounds: int) -> ToxicityModel:
+def train_from_labels(
+    docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC
+) -> ToxicityModel:
     """``train`` on the ``docs`` that ``labels`` marks ``toxic``, with all of them as unlabelled.
 
     The other labels only serve to estimate the prior, in which copies count once as they do in
     training. Null labels are skipped, and a text labelled both ways is toxic.
     """
-    marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna().distinct()
-    marked = join_narrow(docs.select("doc_id", "text"), marks, "doc_id", "inner")
-    distinct = marked.groupBy(F.xxhash64("text")).agg(F.bool_or("toxic").alias("toxic"))
-    confirmed, labelled = distinct.agg(F.count_if("toxic"), F.count("*")).first()
-    return train(marked.where("toxic"), docs, (confirmed + 0.1) / (labelled + 1), **bounds)
+    texts = _digested(docs, "doc_id")
+    digests = checkpoint(texts.drop("text"))
+    marks = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic")).dropna()
+    marked = lookup(digests, marks, "doc_id").groupBy("digest").agg(F.max("toxic").alias("toxic"))
+    marked, confirmed = checkpoint_counting(marked, F.col("toxic"))
+    sample = _sample(texts, marked.where("toxic").select("digest"), most_toxic)
+    return _fit(sample, texts, digests, (confirmed + 0.1) / (marked.count() + 1))
 
 
 def score(model: ToxicityModel, text: Column | str = "text") -> Column:
     """How likely each whole text is toxic, from 0 to 1. Null and empty texts score the least."""
-    cues, weights = pa.array(model.weights, pa.string()), np.array([*model.weights.values()])
 
     def judge(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in slices:
-            row, cue, _ = _find_cues(texts, cues)
-            yield pa.array(_sigmoid(model.bias + np.bincount(row, weights[cue], len(texts))))
+        for shown in _shown_cues(slices, model.cues):
+            yield pa.array(unlabelled_risk.probabilities(shown, model.bias, model.weights))
 
     return apply_to_texts(judge, text, "double")
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores below ``threshold``."""
+    """The rows, with all their columns, whose ``text`` scores below ``threshold``.
+
+    Repeated rows stay or go together, and an empty table stays empty.
+    """
     return docs.where(score(model) < threshold)
 
 
-def fit_non_negative(
-    case: np.ndarray, feature: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float
-) -> tuple[float, np.ndarray]:
-    """Bias and weights that minimise the non-negative risk under the sigmoid loss, by Adam.
+def _digested(docs: DataFrame, *others: str) -> DataFrame:
+    texts = docs.select(*others, plain_text("text").alias("text"))
+    return texts.withColumn("digest", F.xxhash64("text"))
 
-    Case ``case[i]`` has the binary feature ``feature[i]``. ``toxic`` and ``unlabelled`` count how
-    often each case occurs in the two samples.
-    """
-    toxic_mass = prior * toxic / toxic.sum()
-    clean_mass = unlabelled / unlabelled.sum() - toxic_mass
-    parameters = np.append(np.zeros(feature.max() + 1), math.log(prior / (1 - prior)))
-    momentum, energy = np.zeros((2, len(parameters)))
-    for step in range(1, _STEPS + 1):
-        flagged = _sigmoid(parameters[-1] + np.bincount(case, parameters[feature], len(toxic)))
-        # A negative loss on clean texts can only come from overfitting, which is then undone.
-        slope = clean_mass - toxic_mass if clean_mass @ flagged >= 0 else -clean_mass
-        slope = slope * flagged * (1 - flagged)
-        cost = _WEIGHT_COST / unlabelled.sum()
-        gradient = np.append(np.bincount(feature, slope[case]) + cost, slope.sum())
-        momentum += 0.1 * (gradient - momentum)
-        energy += 0.001 * (gradient**2 - energy)
-        scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-12
-        parameters -= _STEP_SIZE * momentum / (1 - 0.9**step) / scale
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return float(parameters[-1]), parameters[:-1]
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
-def _find_cues(
-    texts: pa.Array, known: pa.Array | None = None
-) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of text and cue numbers in order, and the cues: ``known`` or all."""
-    words = split_words(texts, NON_ALPHANUMERICS)
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)
-    stems = pc.binary_join_element_wise(stems, "*", "")
-    stems = pc.if_else(pc.less(pc.utf8_length(words.vocabulary), _STEM_LETTERS), None, stems)
-    forms = pa.concat_arrays([words.vocabulary, stems])
-    known = forms.drop_null().unique() if known is None else known
-    found = pc.index_in(forms, known).fill_null(-1).to_numpy().reshape(2, -1)[:, words.codes]
-    return *_distinct_pairs(owners(words.offsets), found), known
-
-
-def _distinct_pairs(rows: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both sides of the sorted, distinct pairs whose cue is not negative."""
-    pairs = np.sort((rows << 32 | cues)[cues >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _sample(docs: DataFrame, size: int, confirmed: bool) -> DataFrame:
-    """The cues, joined by spaces, of up to about ``size`` distinct texts."""
-
-    def list_cues(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in slices:
-            row, cue, names = _find_cues(texts)
-            offsets = np.searchsorted(row, np.arange(len(texts) + 1))
-            yield pc.binary_join(as_lists(names.take(cue), offsets), " ")
-
-    texts = docs.select(plain_text("text").alias("text"))
-    drawn = texts.where(lottery("text") * docs.count() < size).distinct()
-    cues = apply_to_texts(list_cues, "text", "string")
-    return drawn.select(cues.alias("cues"), F.lit(confirmed).alias("confirmed"))
-
-
-def _telling_cues(sample: DataFrame, tallies: tuple[Column, Column], prior: float) -> list[str]:
-    """The cues that toxic texts contain significantly more often, strongest first."""
-    toxic_texts, other_texts = sample.agg(*tallies).first()
+
+def _sample(texts: DataFrame, digests: DataFrame, size: int) -> DataFrame:
+    """One text for each of the ``size`` lowest digests, which also bounds the broadcast."""
+    drawn = F.broadcast(digests.orderBy("digest").limit(size))
+    return texts.select("digest", "text").join(drawn, "digest", "semi").distinct()
+
+
+def _fit(
+    toxic: DataFrame, unlabelled: DataFrame, digests: DataFrame, prior: float
+) -> ToxicityModel:
+    """``toxic`` texts are distinct, and ``digests`` are those of all ``unlabelled`` rows."""
+    if not 0 < prior < 1:
+        raise ValueError("The class prior must lie strictly between 0 and 1")
+    toxic, toxic_texts = checkpoint_counting(toxic)
+    copies, other_texts = checkpoint_counting(digests.groupBy("digest").count())
+    untaught = ToxicityModel(math.log(prior / (1 - prior)), np.zeros(0, np.int64), np.zeros(0))
     if not toxic_texts or not other_texts:
-        return []
+        return untaught
+
+    shared = _count_cues(toxic.withColumn("count", F.lit(1)), "toxic", np.full(_SLOTS // 64, -1))
+    shared = checkpoint(shared.where(F.col("toxic") >= _LEAST_TEXTS))
+    counted = join_narrow(unlabelled, copies.where("count > 1"), "digest", "left")
+    others = _count_cues(counted.fillna(1, "count"), "other", _taken_slots(shared))
+    cues = _telling(shared.join(others, "cue", "left").fillna(0), toxic_texts, other_texts, prior)
+    if not len(cues):
+        return untaught
+
+    features = apply_to_texts(lambda slices: _shown_cues(slices, cues), "text", "array<int>")
+    positive, other = (
+        texts.select("digest", F.lit(texts is toxic).alias("positive"), features.alias("features"))
+        for texts in (toxic, unlabelled)
+    )
+    bias, weights = unlabelled_risk.fit(positive.union(other.distinct()), len(cues), prior)
+    return ToxicityModel(bias, cues, weights)
+
+
+def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The cues of all words, one word after the other, and the offsets of the words."""
+    content, offsets = bytes_of(words)
+    # All bytes of UTF-8 start a letter but those of the form 10xxxxxx.
+    is_start = content >> 6 != 2
+    letters, first_letter = np.flatnonzero(np.append(is_start, True)), offsets_of(is_start)[offsets]
+    word, form = np.nonzero(np.diff(first_letter)[:, None] >= _FORMS)
+    ends = np.where(form, letters[first_letter[word] + _FORMS[form]], offsets[word + 1])
+    cues = range_keys(content, offsets[word], ends - offsets[word]) + form
+    return cues, np.flatnonzero(np.append(form == 0, True))
+
+
+def _shown_cues(slices: Iterator[pa.Array], known: np.ndarray) -> Iterator[pa.Array]:
+    """For each text, the sorted places in ``known`` of each of its words' first cue there."""
+    for texts in slices:
+        words = split_words(texts, NON_ALPHANUMERICS)
+        cues, offsets = _cues_of(words.vocabulary)
+        places = pc.index_in(cues, pa.array(known)).fill_null(len(known)).to_numpy()
+        first = np.minimum.reduceat(places, offsets[:-1])[words.codes]
+        found = first < len(known)
+        shown = first[found][np.lexsort([first[found], owners(words.offsets)[found]])]
+        yield as_lists(shown, offsets_of(found)[words.offsets])
+
+
+def _count_cues(texts: DataFrame, name: str, slots: np.ndarray) -> DataFrame:
+    """For each ``cue`` in some slots, in how many distinct texts it is.
+
+    Each of a text's ``count`` copies adds its share, so that they need not meet.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(slots)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            words = split_words(batch["text"], NON_ALPHANUMERICS)
+            cues, offsets = _cues_of(words.vocabulary)
+            wanted = shared.value[(cues & _SLOTS - 1) >> 6] >> (cues & 63) & 1 == 1
+            distinct, offsets = pc.dictionary_encode(cues[wanted]), offsets_of(wanted)[offsets]
+            each = np.diff(offsets)[words.codes]
+            used = distinct.indices.to_numpy()[spans(offsets[words.codes], each)]
+            pairs = np.sort(np.repeat(owners(words.offsets), each) << 32 | used)
+            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+            shares = np.bincount(pairs & 0xFFFFFFFF, (1 / batch["count"].to_numpy())[pairs >> 32])
+            yield pa.record_batch({"cue": distinct.dictionary, "texts": shares.astype(float)})
+
+    counted = texts.select("text", "count").mapInArrow(count, "cue long, texts double")
+    return counted.groupBy("cue").agg(F.rint(F.sum("texts")).alias(name))
+
+
+def _taken_slots(cues: DataFrame) -> np.ndarray:
+    """A bit for each of the ``_SLOTS``, set if one of these cues falls into it."""
+    words = cues.groupBy(F.expr(f"pmod(cue, {_SLOTS}) DIV 64 AS word"))
+    taken = words.agg(F.expr("bit_or(shiftleft(1L, int(cue & 63))) AS bits")).toArrow()
+    slots = np.zeros(_SLOTS // 64, np.int64)
+    slots[taken["word"].to_numpy()] = taken["bits"].to_numpy()
+    return slots
+
+
+def _telling(tallies: DataFrame, toxic_texts: int, other_texts: int, prior: float) -> np.ndarray:
+    """The cues in significantly more ``toxic`` texts than ``other`` ones, strongest first.
+
+    They all come from the toxic sample, so their number does not grow with the corpus.
+    """
     toxic, other = F.col("toxic"), F.col("other")
     rate = (toxic + other) / (toxic_texts + other_texts)
 
@@ -216,13 +222,8 @@ def _telling_cues(sample: DataFrame, tallies: tuple[Column, Column], prior: floa
         surprise(seen, rate * texts) + surprise(texts - seen, (1 - rate) * texts)
         for seen, texts in ((toxic, toxic_texts), (other, other_texts))
     )
-    listed = sample.select("confirmed", F.explode(F.split("cues", " ")).alias("cue"))
     toxic_rate = toxic / toxic_texts
     clean_rate = (other / other_texts - prior * toxic_rate) / (1 - prior)
-    telling = (
-        listed.where(F.octet_length("cue").between(1, _LONGEST_CUE_BYTES))
-        .groupBy("cue")
-        .agg(*tallies)
-        .where((toxic_rate > _LEAST_ODDS_RATIO * clean_rate) & (evidence >= _LEAST_EVIDENCE))
-    )
-    return [row.cue for row in telling.orderBy(evidence.desc(), "cue").limit(MOST_CUES).collect()]
+    telling = (toxic_rate > _LEAST_ODDS_RATIO * clean_rate) & (evidence >= _LEAST_EVIDENCE)
+    found = tallies.where(telling).select("cue", evidence.alias("evidence")).toArrow()
+    return found.sort_by([("evidence", "descending"), ("cue", "ascending")])["cue"].to_numpy()

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from fundlake.llm import toxicity
+from fundlake.llm import toxicity, unlabelled_risk
+from fundlake.operators import frames
 from tests.llm.texts import DOCS, ODD_DOCS, VERY_LONG, prose
 
 # Invented for the test; they mean nothing.
@@ -46,17 +47,40 @@ def test_neither_length_case_nor_punctuation_hides_an_insult(frame, model):
     assert min(scores(frame(rows, DOCS), model)) > 0.5
 
 
-def test_bounded_samples_still_teach(frame):
-    corpus = frame(list(texts(3000, "large")), "text string, toxic boolean")
-    model = toxicity.train(corpus.where("toxic"), corpus, 0.2, most_toxic=150, most_unlabelled=600)
-    assert model.weights["vux"] > -model.bias
+def test_a_bounded_toxic_sample_teaches_beside_a_flood_of_copies(spark, frame, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    copies = spark.range(200_000).selectExpr("'la vux mi'", "true")
+    corpus = frame(list(texts(3000, "large")), "text string, toxic boolean").union(copies)
+    model = toxicity.train(corpus.where("toxic"), corpus, 0.2, most_toxic=150)
+    *insults, clean = scores(frame(list(enumerate([*INSULTS, "la mi"])), DOCS), model)
+    assert clean < 0.5 < min(insults)
 
 
-def test_the_risk_stays_non_negative_where_features_could_memorise_the_sample():
+def test_the_risk_and_gradient_summed_over_partitions_are_those_of_the_formula(frame):
+    dice, prior = random.Random(0), 0.4
+    cases = [(dice.choices(range(3), k=n % 4), n % 3, n % 5) for n in range(40)] + [([3], 90, 0)]
+    stored = frame(cases, "features array<int>, positives long, unlabelled long").repartition(5)
+    totals = np.array([case[1:] for case in cases]).sum(axis=0)
+
+    def losses(parameters):
+        flagged = [1 / (1 + np.exp(-parameters[[*case[0], -1]].sum())) for case in cases]
+        positive, unlabelled = np.array(flagged) @ [case[1:] for case in cases] / totals
+        return prior * (1 - positive), max(0, unlabelled - prior * positive)
+
+    for clamped, parameters in enumerate(np.array([[1, 0.5, 0, 0, -1], [0, 0, 0, 6, -3]])):
+        sums = unlabelled_risk.summed_terms(stored, parameters)
+        risk, gradient = unlabelled_risk.risk_and_gradient(sums, totals, prior)
+        slopes = [sum(losses(parameters + nudge)) - risk for nudge in 1e-7 * np.eye(5)]
+        assert (losses(parameters)[1] == 0) == clamped
+        assert risk == pytest.approx(sum(losses(parameters)))
+        assert gradient == pytest.approx(np.array(slopes) / 1e-7, abs=1e-6)
+
+
+def test_the_risk_stays_non_negative_where_features_could_memorise_the_sample(frame):
     # Each confirmed text has a feature of its own, which no unlabelled text has.
-    own, prior = np.arange(20), 0.3
-    toxic, unlabelled = np.append(np.ones(20), 0), np.append(np.zeros(20), 1000)
-    bias, weights = toxicity.fit_non_negative(own, own, toxic, unlabelled, prior)
+    examples, prior = [(True, [own]) for own in range(20)] + [(False, [])] * 1000, 0.3
+    examples = frame(examples, "positive boolean, features array<int>")
+    bias, weights = unlabelled_risk.fit(examples, 20, prior)
     flagged = 1 / (1 + np.exp(-bias - np.append(weights, 0)))
     assert flagged[-1] - prior * flagged[:-1].mean() > -0.05
 
