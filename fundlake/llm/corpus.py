@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import os
 from collections.abc import Iterable
 
@@ -61,9 +60,3 @@ def numbered(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
 def longs(numbers: Iterable[int]) -> Column:
     """A constant array of at least one number, made in one call however long it is."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
-
-
-def release_finished_steps(spark: SparkSession) -> None:
-    """Let Spark free the shuffles behind checkpoints now, and not at some later collection."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()

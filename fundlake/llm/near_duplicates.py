@@ -9,6 +9,8 @@ components of all pairs in a bucket that are truly similar, yet those pairs are
 3. Only buckets that still hold several classes are searched for links between those, in tiles of
    bounded size. Texts with too many shingles that no other has cannot match each other, so the
    many that merely share a passage are not compared.
+
+What moves between steps is the candidates' text, which is half the size of its shingles.
 """
 
 from __future__ import annotations
@@ -23,22 +25,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.batches import as_binaries, bytes_of, in_slices, owners
-from fundlake.llm.components import connected_components
-from fundlake.llm.corpus import id_and_text, release_finished_steps
+from fundlake.llm.components import connected_components, keep_least
+from fundlake.llm.corpus import id_and_text
 from fundlake.llm.probminhash import TOLERANCE, Bags, Comparer, shingle, signatures
 from fundlake.operators.frames import join_narrow, lookup
-from fundlake.runtime import checkpoint, ship_to_executors
+from fundlake.runtime import checkpoint, checkpoint_counting, ship_to_executors, spread
 
 ship_to_executors(__name__)
 
-_LINKS = "node long, target long"
+_LINKS = "node long, target long, similarity double"
+_TILE = ["bucket", "low", "high"]
 
 
 class Similarity(NamedTuple):
     """When texts are near duplicates, and how they are searched for.
 
     With the default bands, a pair on the threshold shares no bucket 2 times in 10,000, and one at
-    0.85 once in a million. ``block_bytes`` of shingles, twice over, make one tile.
+    0.85 once in a million. A tile is two blocks, each of about ``block_bytes`` of shingles or
+    ``block_rows`` texts at most.
     """
 
     threshold: float = 0.8
@@ -46,89 +50,106 @@ class Similarity(NamedTuple):
     bands: int = 36
     band_size: int = 7
     block_bytes: int = 2 << 20
+    block_rows: int = 256
 
 
-def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row, its ``doc_id`` and as ``class_id`` the least id among its near duplicates.
+class Duplicates(NamedTuple):
+    """What a search found.
+
+    ``members`` has each row's ``doc_id``, the ``original`` that stands for its text, and its
+    ``class_id``. ``links`` has verified pairs of originals, ``node`` and ``target``, with their
+    ``similarity``. They connect every class, so any membership can be traced along them.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def find_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> Duplicates:
+    """The classes of near duplicates, each named by its least id, and the links that prove them.
 
     Two texts are linked if the probability Jaccard similarity of their word shingles, weighted by
     count, reaches the threshold. Case and white space do not matter. A text shorter than a shingle
-    matches only the same words, and all null, empty and blank texts form one class.
+    matches only the same words, and all null, empty and blank texts form one class. A very long
+    text is held whole by one worker.
 
     A row without an id takes no part and has a null class. Repeated rows get the same class, and
     different texts under one id may, as versions of one document. Other columns are ignored, and
     an empty table gives no rows.
     """
     texts = id_and_text(docs)
-    signed = checkpoint(
-        _describe(texts, similarity, "doc_id long, digest binary, size int, signature binary")
-    )
+    signed = checkpoint(_signed(texts, similarity))
     originals = checkpoint(
         signed.dropna().groupBy("digest", "size", "signature").agg(F.min("doc_id").alias("doc_id"))
     )
     members = checkpoint(_bucket_members(originals, similarity))
     involved = join_narrow(texts, members.select("doc_id").distinct(), "doc_id", "semi")
-    shingled = checkpoint(
-        _describe(involved.distinct(), similarity, "doc_id long, shingles binary, signature binary")
-    )
+    involved = checkpoint(involved.distinct())
+    links = checkpoint(_links_to_first(members, involved, similarity))
+    classes = connected_components(links)
+    labelled = _with_class(originals, classes, "doc_id")
 
-    classes = connected_components(_links_to_first(members, shingled, similarity))
-    release_finished_steps(docs.sparkSession)
-    undecided = checkpoint(_in_mixed_buckets(_with_class(members, classes, "doc_id")))
-    shingled = join_narrow(shingled, undecided.select("doc_id").distinct(), "doc_id", "semi")
-    tiles = _tiles(
-        checkpoint(_with_loners(undecided, shingled, similarity.threshold)), similarity.block_bytes
-    )
-    release_finished_steps(docs.sparkSession)
+    members = _with_class(members, classes, "doc_id")
+    undecided, count = checkpoint_counting(_in_mixed_buckets(members))
+    if count:
+        bridges = checkpoint(_bridges(undecided, involved, originals, similarity))
+        merged = connected_components(bridges.selectExpr("own AS node", "other AS target"))
+        labelled = _with_class(labelled, merged, "class_id")
+        links = links.unionByName(bridges.drop("own", "other"))
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, similarity)
+    labels = labelled.selectExpr("digest", "doc_id AS original", "class_id")
+    named = signed.withColumn("digest", F.expr("nvl2(doc_id, digest, NULL)"))
+    rows = lookup(named, labels, "digest", "left")
+    return Duplicates(rows.select("doc_id", "original", "class_id"), links)
 
-    bridges = tiles.join(shingled, "doc_id").groupBy("bucket", "low", "high")
-    merged = connected_components(bridges.applyInArrow(search, _LINKS))
-    release_finished_steps(docs.sparkSession)
 
-    labelled = _with_class(_with_class(originals, classes, "doc_id"), merged, "class_id")
-    rows = lookup(signed, labelled.select("digest", "class_id"), "digest", "left")
-    class_id = F.when(F.col("doc_id").isNotNull(), F.col("class_id"))
-    return rows.select("doc_id", class_id.alias("class_id"))
+def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per row, as by ``find_duplicates``: ``doc_id``, ``class_id``, and why it is in that class.
+
+    ``partner`` is the original of a copy, with a ``similarity`` of 1, and for an original the
+    closest other text that it was verified against, if any. ``links`` counts those texts.
+    """
+    members, links = find_duplicates(docs, similarity)
+    ends = links.selectExpr("*", "stack(2, node, target, target, node) AS (doc_id, partner)")
+    closest = F.max(F.struct("similarity", "partner")).alias("closest")
+    evidence = ends.groupBy("doc_id").agg(closest, F.count("*").alias("links"))
+    as_copy = F.expr("named_struct('similarity', 1d, 'partner', original)")
+    reason = F.when(F.col("doc_id") != F.col("original"), as_copy).otherwise(F.col("closest"))
+    return lookup(members, evidence, "doc_id", "left").select(
+        "doc_id",
+        "class_id",
+        reason["partner"].alias("partner"),
+        reason["similarity"].alias("similarity"),
+        F.zeroifnull("links").alias("links"),
+    )
 
 
 def drop_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of each class of ``duplicate_classes``: that of the least id.
+    """One row, with all its columns, of each class of ``find_duplicates``: that of the least id.
 
     Of several rows with that id one stays. Rows without an id all stay.
     """
-    ids = duplicate_classes(docs, similarity).dropna().groupBy("doc_id")
-    ids = ids.agg(F.min("class_id").alias("class_id"), F.count("*").alias("rows"))
-    leads = F.col("doc_id") == F.col("class_id")
-    affected = checkpoint(ids.where(~leads | (F.col("rows") > 1)))
-    untouched = join_narrow(docs, affected.select("doc_id"), "doc_id", "anti")
-    repeated = join_narrow(docs, affected.where(leads).select("doc_id"), "doc_id", "semi")
-    kept = untouched.unionByName(repeated.dropDuplicates(["doc_id"]))
-    return kept.select(*(f"`{name}`" for name in docs.columns))
-
-
-def _describe(texts: DataFrame, similarity: Similarity, schema: str) -> DataFrame:
-    """Whichever of ``shingles``, ``size``, ``digest`` and ``signature`` the schema lists."""
-    wanted = [column.split()[0] for column in schema.split(",")]
+    return keep_least(docs, find_duplicates(docs, similarity).members.drop("original"))
+
+
+def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per row, the ``digest`` and ``size`` of its shingles, and their ``signature``."""
     components = similarity.bands * similarity.band_size
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             shingles = shingle(batch["text"], similarity.shingle_words)
             signature = signatures(Bags.of(shingles), components)
             contents = shingles.to_pylist()
             columns = {
                 "doc_id": batch["doc_id"],
-                "shingles": shingles,
-                "size": pa.array(map(len, contents), pa.int32()),
                 "digest": pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary()),
+                "size": pa.array(map(len, contents), pa.int32()),
                 "signature": as_binaries(signature.ravel(), np.arange(len(batch) + 1) * components),
             }
-            yield pa.record_batch(columns).select(wanted)
+            yield pa.record_batch(columns)
 
-    return texts.mapInArrow(describe, schema)
+    return texts.mapInArrow(sign, "doc_id long, digest binary, size int, signature binary")
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -147,22 +168,47 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     return join_narrow(entries, shared, "bucket", "inner")
 
 
-def _links_to_first(members: DataFrame, shingled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The verified links between the members of buckets and their first."""
+def _links_to_first(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The verified links between the members of buckets and their first.
+
+    Pairs arrive sorted by that first, and adaptive execution splits one that has very many.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        second = np.ones(1, int)
-        for batch in batches:
-            both = pa.concat_arrays([batch["shingles"], batch["first_shingles"]])
-            pairs = (Comparer(Bags.of(both.take([i, len(batch) + i]))) for i in range(len(batch)))
-            linked = [bool(pair.similar(0, second, similarity.threshold, second)) for pair in pairs]
-            yield batch.select(["node", "target"]).filter(pa.array(linked, pa.bool_()))
+        for batch in in_slices(batches):
+            firsts, found = batch["first_text"].dictionary_encode(), {}
+            both = pa.concat_arrays([batch["text"], firsts.dictionary])
+            comparer = Comparer(Bags.of(shingle(both, similarity.shingle_words)))
+            for first in range(len(firsts.dictionary)):
+                own = np.flatnonzero(firsts.indices.to_numpy() == first)
+                found |= comparer.similar(len(batch) + first, own, similarity.threshold, own)
+            linked = batch.select(["node", "target"]).take(pa.array(found, pa.int64()))
+            yield linked.append_column("similarity", pa.array(found.values(), pa.float64()))
 
     pairs = members.select(F.col("doc_id").alias("node"), F.col("first").alias("target"))
     pairs = pairs.where(F.col("node") != F.col("target")).distinct()
-    bags = shingled.select("doc_id", "shingles")
-    pairs = pairs.join(bags.toDF("node", "shingles"), "node")
-    return pairs.join(bags.toDF("target", "first_shingles"), "target").mapInArrow(verify, _LINKS)
+    pairs = join_narrow(texts.toDF("node", "text"), pairs, "node", "inner")
+    firsts = join_narrow(texts, members.selectExpr("first AS doc_id").distinct(), "doc_id", "semi")
+    pairs = pairs.join(firsts.toDF("target", "first_text").hint("merge"), "target")
+    return pairs.mapInArrow(verify, _LINKS)
+
+
+def _bridges(
+    members: DataFrame, texts: DataFrame, originals: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Verified links between members of a bucket whose classes, ``own`` and ``other``, differ."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, similarity)
+
+    texts = join_narrow(texts, members.select("doc_id").distinct(), "doc_id", "semi")
+    hopeful = checkpoint(_with_loners(members, texts, similarity))
+    # Which of an id's several texts a signature belongs to is not known, so they go without.
+    sole = F.expr("if(count(*) = 1, max(signature), NULL) AS signature")
+    signed = originals.groupBy("doc_id").agg(sole)
+    tiles = _tiles(hopeful, similarity).join(signed, "doc_id").join(texts, "doc_id")
+    grouped = spread(tiles, *_TILE).groupBy(*_TILE)
+    return grouped.applyInArrow(search, f"{_LINKS}, own long, other long")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
@@ -176,7 +222,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return lookup(members.drop("first"), mixed.where("mixed"), "bucket", "semi")
 
 
-def _with_loners(members: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
+def _with_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop the members that can match nothing, and mark as ``loner`` those that match no loner.
 
     Two texts that have the parts ``a`` and ``b`` of their weight in common with anyone at all have
@@ -184,35 +230,39 @@ def _with_loners(members: DataFrame, shingled: DataFrame, threshold: float) -> D
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bags = Bags.of(batch["shingles"])
-            texts = batch.drop_columns("shingles").take(owners(bags.offsets))
-            listed = texts.append_column("share", pa.array(bags.shares()))
-            yield listed.append_column("key", pa.array(bags.keys.view(np.int64)))
-
-    texts = shingled.select("doc_id", F.hash("shingles").alias("version"), "shingles")
+        for batch in in_slices(batches):
+            bags = Bags.of(shingle(batch["text"], similarity.shingle_words))
+            keys, place, uses = np.unique(bags.keys, return_index=True, return_counts=True)
+            listed = batch.drop_columns("text").take(owners(bags.offsets)[place]).columns
+            listed += [bags.shares()[place], keys.view(np.int64), uses]
+            yield pa.record_batch(listed, ["doc_id", "version", "share", "key", "n"])
+
+    threshold = similarity.threshold
+    texts = texts.select("doc_id", F.hash("text").alias("version"), "text")
     own = (
-        texts.mapInArrow(list_shingles, "doc_id long, version int, share double, key long")
+        texts.mapInArrow(list_shingles, "doc_id long, version int, share double, key long, n long")
         .groupBy("key")
-        .agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "version", "share")))
+        .agg(F.sum("n").alias("n"), *(F.min(c).alias(c) for c in ("doc_id", "version", "share")))
         .where("n = 1")
         .groupBy("doc_id", "version")
         .agg(F.sum("share").alias("own"))
     )
-    common = texts.drop("shingles").join(own, ["doc_id", "version"], "left").groupBy("doc_id")
+    common = texts.drop("text").join(own, ["doc_id", "version"], "left").groupBy("doc_id")
     common = common.agg(F.expr(f"1 - min(coalesce(own, 0)) + {TOLERANCE} AS common"))
     hopeful = members.join(common.where(F.col("common") >= threshold), "doc_id")
     return hopeful.withColumn("loner", F.col("common") < 2 * threshold / (1 + threshold))
 
 
-def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the members of buckets with several classes into blocks, and pair the blocks as tiles.
 
     Where a bucket needs several blocks, its loners get blocks of their own, which need not meet
     each other, and so does the largest class among the rest. A huge group of copies, or of texts
     around one passage, thus only meets the few strangers in its buckets.
     """
-    loner, size = F.col("loner"), F.col("size")
+    loner, block_bytes = F.col("loner"), similarity.block_bytes
+    # A tile's work is quadratic in its texts, so a short one counts for its share of a full block.
+    size = F.greatest("size", F.lit(block_bytes // similarity.block_rows))
     parts = members.groupBy("bucket", "class_id").agg(
         F.sum(size).alias("total"), F.sum(F.when(loner, 0).otherwise(size)).alias("sociable")
     )
@@ -264,20 +314,27 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     band = tile["bucket"][0].as_py() % similarity.bands
     block, classes = tile["block"].to_numpy(), tile["class_id"].to_numpy().copy()
     one_block = tile["low"][0] == tile["high"][0]
-    signature, _ = bytes_of(tile["signature"].combine_chunks())
-    earlier_bands = signature.view(f"S{similarity.band_size}").reshape(len(tile), -1)[:, :band]
+    unsigned = np.asarray(tile["signature"].is_null())
+    signature = tile["signature"].fill_null(bytes(similarity.bands * similarity.band_size))
+    bands = bytes_of(signature.combine_chunks())[0].view(f"S{similarity.band_size}")
+    earlier_bands, ids = bands.reshape(len(tile), -1)[:, :band], tile["doc_id"].to_numpy()
     labels, sizes = np.unique(classes, return_counts=True)
-    waiting, comparer, links = np.ones(len(tile), bool), None, []
+    waiting, comparer, links, similarities = np.ones(len(tile), bool), None, [], []
     for text in np.flatnonzero(classes != labels[sizes.argmax()]):
         waiting[text] = False
         others = np.flatnonzero(
             waiting & (classes != classes[text]) & ((block != block[text]) | one_block)
         )
-        others = others[(earlier_bands[others] != earlier_bands[text]).all(axis=1)]
-        if len(others):
-            comparer = comparer or Comparer(Bags.of(tile["shingles"].combine_chunks()))
-            for other in comparer.similar(text, others, similarity.threshold, classes[others]):
-                links.append((classes[text], other))
-                classes[classes == other] = classes[text]
-    node, target = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"node": node, "target": target})
+        met_before = (earlier_bands[others] == earlier_bands[text]).any(axis=1) & ~unsigned[text]
+        if len(others := others[~met_before]):
+            if comparer is None:
+                shingles = shingle(tile["text"].combine_chunks(), similarity.shingle_words)
+                comparer = Comparer(Bags.of(shingles))
+            found = comparer.similar(text, others, similarity.threshold, classes[others])
+            similarities += found.values()
+            for other in found:
+                links.append((ids[text], ids[other], classes[text], classes[other]))
+                classes[classes == classes[other]] = classes[text]
+    node, target, own, other = np.array(links, np.int64).reshape(-1, 4).T
+    columns = [node, target, np.array(similarities, float), own, other]
+    return pa.table(columns, ["node", "target", "similarity", "own", "other"])

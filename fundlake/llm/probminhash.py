@@ -12,16 +12,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from fundlake.llm.batches import as_binaries, bytes_of, offsets_of, owners, spans, split_words
+from fundlake.llm.batches import (
+    GOLDEN,
+    as_binaries,
+    bytes_of,
+    mix,
+    offsets_of,
+    owners,
+    spans,
+    split_words,
+    word_keys,
+)
 from fundlake.runtime import ship_to_executors
 
 ship_to_executors(__name__)
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _TAG_MASK = np.uint64(0xFF)
 # Rounding must not lose a pair that lies exactly on the threshold.
 TOLERANCE = 1e-9
@@ -56,8 +62,7 @@ def shingle(texts: pa.Array, size: int) -> pa.Array:
     A text with fewer words, or none, is a single shingle.
     """
     words = split_words(texts)
-    spellings = words.vocabulary.cast(pa.binary()).to_pylist()
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    word_hashes = word_keys(words.vocabulary).view(np.uint64)
     # Zeros after each text keep its shingles from reaching into the next.
     lengths = np.diff(words.offsets)
     starts = offsets_of(lengths + size)
@@ -65,9 +70,9 @@ def shingle(texts: pa.Array, size: int) -> pa.Array:
     padded[spans(starts[:-1], lengths)] = word_hashes[words.codes]
     rolling = np.zeros(starts[-1], np.uint64)
     for place in range(size):
-        rolling = rolling * _GOLDEN + padded[place : place + len(rolling)]
+        rolling = rolling * GOLDEN + padded[place : place + len(rolling)]
     counts = np.maximum(lengths - size + 1, 1)
-    hashes, offsets = _mix(rolling[spans(starts[:-1], counts)]), offsets_of(counts)
+    hashes, offsets = mix(rolling[spans(starts[:-1], counts)]), offsets_of(counts)
     for run in np.split(hashes, offsets[1:-1]):
         run.sort()
     return as_binaries(hashes, offsets)
@@ -88,7 +93,7 @@ def signatures(bags: Bags, components: int) -> np.ndarray:
     while len(keys):
         turns = np.arange(drawn, drawn + 1 + drawn // 4, dtype=np.uint64)[:, None]
         drawn += len(turns)
-        bits = _mix(keys + turns * _GOLDEN)
+        bits = mix(keys + turns * GOLDEN)
         waits = -np.log(((bits >> 32).astype(np.int64) + 0.5) / 2**32) / weights
         times = clock + waits.cumsum(axis=0)
         component = (((bits >> 8) & 0xFFFFFF) * components >> 24).astype(np.int64)
@@ -112,8 +117,8 @@ class Comparer:
 
     def similar(
         self, text: int, others: np.ndarray, threshold: float, groups: np.ndarray
-    ) -> list[int]:
-        """Those ``groups`` in which one of ``others`` reaches ``threshold`` with ``text``.
+    ) -> dict[int, float]:
+        """The similarity to ``text`` of each group's first of ``others`` that is close enough.
 
         Taking all shared shingles as one bounds the similarity from above, exactly so if none
         repeats. That rules out most pairs at once.
@@ -127,12 +132,13 @@ class Comparer:
         mine_shared = np.add.reduceat(mine, offsets[:-1])
         theirs_shared = np.add.reduceat(theirs * (mine > 0), offsets[:-1])
         both, least = mine_shared * theirs_shared, threshold - TOLERANCE
-        found = set()
+        found = {}
         for other in np.flatnonzero(both > least * (mine_shared + theirs_shared - both)):
             run, group = slice(offsets[other], offsets[other + 1]), int(groups[other])
-            if group not in found and probability_jaccard(mine[run], theirs[run]) >= least:
-                found.add(group)
-        return sorted(found)
+            if group not in found:
+                if (exact := probability_jaccard(mine[run], theirs[run])) >= least:
+                    found[group] = int(others[other]), min(exact, 1.0)
+        return dict(found.values())
 
 
 def probability_jaccard(first: np.ndarray, second: np.ndarray) -> float:
@@ -146,9 +152,3 @@ def probability_jaccard(first: np.ndarray, second: np.ndarray) -> float:
     first, second = first[order], second[order]
     first_onwards, second_before = 1 - (first.cumsum() - first), second.cumsum() - second
     return float((first * second / (first_onwards * second + second_before * first)).sum())
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)

@@ -12,7 +12,8 @@ from fundlake.llm import near_duplicates
 from fundlake.llm.components import connected_components
 from fundlake.llm.near_duplicates import Similarity, drop_duplicates, duplicate_classes
 from fundlake.llm.probminhash import Bags, Comparer, shingle, signatures
-from tests.comparing import tuples
+from fundlake.operators import frames
+from tests.comparing import tuples, values
 from tests.llm.texts import DOCS, ODD_DOCS, VERY_LONG, prose, words
 
 
@@ -55,8 +56,8 @@ def test_verification_is_exact_on_both_sides_of_the_threshold():
     for _ in range(100):
         pair = ["a " + " ".join(dice.choices("abcdefg", k=dice.randint(0, 15))) for _ in range(2)]
         comparer, exact = Comparer(Bags.of(shingle(pa.array(pair), 1))), similarity(*pair, size=1)
-        assert comparer.similar(0, other, exact, other) == [1]
-        assert comparer.similar(0, other, exact + 1e-6, other) == []
+        assert comparer.similar(0, other, exact, other) == {1: pytest.approx(exact)}
+        assert comparer.similar(0, other, exact + 1e-6, other) == {}
 
 
 @pytest.fixture(scope="module")
@@ -78,12 +79,37 @@ def families():
     return docs, least_of_components(docs, links)
 
 
-@pytest.mark.parametrize("block_bytes", [2 << 20, 2500])
-def test_classes_are_those_of_comparing_all_pairs(frame, families, block_bytes):
+def test_classes_are_those_of_comparing_all_pairs_and_partners_are_truly_similar(frame, families):
     docs, expected = families
     assert 10 < len(set(expected.values())) < len(docs) - 30
-    found = duplicate_classes(frame(list(docs.items()), DOCS), Similarity(block_bytes=block_bytes))
-    assert dict(found.collect()) == expected
+    rows = duplicate_classes(frame(list(docs.items()), DOCS)).collect()
+    assert {row.doc_id: row.class_id for row in rows} == expected
+    for row in rows:
+        if row.partner is None:
+            assert (row.class_id, row.links) == (row.doc_id, 0)
+        else:
+            assert row.similarity == pytest.approx(similarity(docs[row.doc_id], docs[row.partner]))
+            assert row.similarity > 0.8 - 1e-9
+
+
+def test_small_tiles_without_broadcasts_give_links_that_span_the_same_classes(
+    frame, families, monkeypatch
+):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    docs, expected = families
+    small = Similarity(block_bytes=2500, block_rows=3)
+    found = near_duplicates.find_duplicates(frame(list(docs.items()), DOCS), small)
+    members, links = map(tuples, found)
+    assert {doc_id: class_id for doc_id, _, class_id in members} == expected
+    assert least_of_components(docs, [row[:2] for row in members + links]) == expected
+
+
+def test_tiles_of_short_texts_are_bounded_by_their_rows(spark):
+    members = spark.range(3000).selectExpr(
+        "id AS doc_id", "id AS class_id", "7 AS bucket", "8 AS size", "false AS loner"
+    )
+    tiles = near_duplicates._tiles(members, Similarity()).groupBy("low", "high").count()
+    assert max(values(tiles, "count")) < 2.5 * Similarity().block_rows
 
 
 def test_a_large_group_of_near_copies_is_one_class_beside_a_stranger_with_the_least_id(frame):
@@ -110,7 +136,7 @@ def test_texts_that_only_share_a_passage_are_never_tiled(frame, monkeypatch):
 def test_odd_rows(cluttered):
     rows = [*ODD_DOCS, (7, f"{VERY_LONG} more"), (8, "la mi"), (9, "LA  mi"), (10, "la")]
     docs = cluttered(rows, DOCS)
-    classes = [class_id for _, class_id in tuples(duplicate_classes(docs))]
+    classes = values(duplicate_classes(docs), "class_id")
     assert classes == [None, 1, 1, 1, 4, 5, 5, 6, 6, 8, 8, 10]
     kept = drop_duplicates(docs)
     assert kept.columns == docs.columns
