@@ -3,6 +3,9 @@
 A block of the index holds one bitmap per attribute and bit, with a bit for each of its rows. A
 query's scores are formed for all rows at once by adding these slices with AND, OR and XOR, and the
 best rows are found by walking the sum from its most significant slice downwards.
+
+The index is stored once, in lanes of bounded size, and never moves again. The queries are brought
+to it in waves of bounded size, so a task's work does not grow with either side.
 """
 
 from __future__ import annotations
@@ -13,29 +16,36 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.frames import top_per_group
-from fundlake.runtime import checkpoint_counting, ship_to_executors, spread
+from fundlake.runtime import checkpoint, scratch_dir, ship_to_executors
 
 ship_to_executors(__name__)
 
 _INDEX = "ids array<long>, floors array<long>, depth int, slices binary"
+# ``excess`` is 1 or -1 for a score above or below the range of 64 bits.
+_FOUND = "query_id long, vec_id long, score long, excess long"
 # Queries are added up side by side until a bitmap of theirs has about this many 64-bit words.
 _WORDS_PER_STEP = 1024
+_LIMIT = 2.0**63
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if
-    the vector's own inner product would not fit in 64 bits. Other columns are ignored.
+    Rows take no part if their id or vector is null, or if a component is null or not finite. One
+    that does not fit in 64 bits once it is scaled is an error. Other columns are ignored.
     """
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    too_large = F.raise_error(F.format_string("A component of %s exceeds 64 bits", "vec_id"))
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    energy = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (energy < float(1 << 63)))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    vector = F.transform(
+        scaled, lambda x: F.when((x >= -_LIMIT) & (x < _LIMIT), F.floor(x)).otherwise(too_large)
+    )
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -43,7 +53,8 @@ def build_index(vectors: DataFrame, block_rows: int = 8192) -> DataFrame:
     """Slice every row of ``quantise`` into blocks, without a shuffle. The result can be stored.
 
     A block lists its ``ids`` in ascending order and each attribute's least value in ``floors``.
-    ``slices`` has ``depth`` bitmaps per attribute, for the amounts above that value.
+    ``slices`` has ``depth`` bitmaps per attribute, for the amounts above that value. Shorter
+    vectors are padded with zeros, repeated rows stay, and an empty table gives no blocks.
     """
 
     def slice_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,38 +66,50 @@ def build_index(vectors: DataFrame, block_rows: int = 8192) -> DataFrame:
 
 
 def top_matches(
-    index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int = 4096
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    lane_bytes: int = 8 << 20,
+    wave_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``queries`` are rows of ``quantise``. Every block of about ``block_queries`` of them meets every
-    block of the index, so neither side has to fit anywhere as a whole.
+    ``queries`` are rows of ``quantise``. A task searches about ``lane_bytes`` of the index for
+    about ``wave_bytes`` of them, and each wave's results are written to the shared folder.
 
     Ties go to the smaller ``vec_id``, and rows with the query's own id are left out. A shorter
     vector counts as padded with zeros. Repeated rows of the index are separate matches; a repeated
     query id is asked once, with its greatest vector. If either side is empty there are no rows.
+    Scores of any size are compared exactly, but returning one beyond 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, asked = checkpoint_counting(
-        queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    )
-    blocks = max(1, math.ceil(asked / block_queries))
-    # With few blocks of queries, the index is dealt into lanes so that every core has a tile.
-    lanes = math.ceil(4 * index.sparkSession.sparkContext.defaultParallelism / blocks)
-    query_blocks = (
-        queries.groupBy(F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
-    index_blocks = index.withColumn("lane", F.pmod(F.hash("ids"), F.lit(lanes))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    )
-    tile = ["block", "lane"]
-    tiles = spread(index_blocks, *tile).join(spread(query_blocks, *tile).hint("merge"), tile)
-    found = tiles.mapInArrow(partial(_search_tiles, k), "query_id long, vec_id long, score long")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    spark, folder = index.sparkSession, scratch_dir(index.sparkSession, "matches")
+    queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    queries, waves = _stored(queries, 8 * (1 + F.size("vector")), wave_bytes)
+    index, lanes = _stored(index, F.octet_length("slices") + 8 * F.size("ids"), lane_bytes)
+    index = checkpoint(index.repartition(max(lanes, spark.sparkContext.defaultParallelism)))
+    too_large = F.raise_error(F.format_string("A top score of %s exceeds 64 bits", "query_id"))
+    for wave in range(waves):
+        asked = queries.where(F.pmod(F.hash("vec_id"), F.lit(waves)) == wave).toArrow()
+        shared = spark.sparkContext.broadcast(asked.combine_chunks())
+        found = index.mapInArrow(partial(_search_lane, shared, k), _FOUND)
+        order = [F.desc("excess"), F.desc("score"), "vec_id"]
+        best = top_per_group(found, ["query_id"], order, k).select(
+            "query_id",
+            F.col("position").alias("rank"),
+            "vec_id",
+            F.when(F.col("excess") == 0, F.col("score")).otherwise(too_large).alias("score"),
+        )
+        best.write.parquet(folder, mode="append")
+        shared.destroy()
+    return spark.read.schema(best.schema).parquet(folder)
+
+
+def _stored(rows: DataFrame, row_bytes: Column, part_bytes: int) -> tuple[DataFrame, int]:
+    """The rows in a checkpoint, and in how many parts of this size they fit."""
+    rows = checkpoint(rows)
+    return rows, math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 1) / part_bytes)
 
 
 def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
@@ -111,7 +134,7 @@ def _to_flags(bitmaps: np.ndarray) -> np.ndarray:
 def _slice_block(rows: pa.RecordBatch) -> pa.RecordBatch:
     values = _matrix(rows["vector"]).T
     floors = values.min(axis=1)
-    amounts = values - floors[:, None]
+    amounts = (values - floors[:, None]).astype(np.uint64)
     depth = max(int(amounts.max()).bit_length(), 1)
     slices = np.stack([_to_bitmaps((amounts >> bit) & 1 == 1) for bit in range(depth)])
     return pa.record_batch(
@@ -124,25 +147,34 @@ def _slice_block(rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile in (row for batch in batches for row in batch.to_struct_array()):
-        ids, floors = tile["ids"].values.to_numpy(), tile["floors"].values.to_numpy()
-        depth, queries = tile["depth"].as_py(), tile["queries"].values
-        slices = np.frombuffer(tile["slices"].as_py(), "<u8").reshape(depth, len(floors), -1)
+def _search_lane(
+    wave: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in (row for batch in batches for row in batch.to_struct_array()):
+        ids, floors = block["ids"].values.to_numpy(), block["floors"].values.to_numpy()
+        depth = block["depth"].as_py()
+        slices = np.frombuffer(block["slices"].as_py(), "<u8").reshape(depth, len(floors), -1)
         addends = np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
         step = max(1, _WORDS_PER_STEP // slices.shape[-1])
-        for start in range(0, len(queries), step):
-            query_ids, vectors = queries.slice(start, step).flatten()
-            query_ids, weights = query_ids.to_numpy(), _matrix(vectors, len(floors))
+        for asked in filter(len, wave.value.to_batches(step)):
+            query_ids, weights = asked["vec_id"].to_numpy(), _matrix(asked["vector"], len(floors))
             sums = _weighted_sums(addends, weights)
             query, row = _highest(sums, _to_bitmaps(ids != query_ids[:, None]), k)
+            # Python's integers take over where 64 bits might not do.
+            reach = np.abs(weights.astype(float)) @ (np.abs(floors.astype(float)) + 2.0**depth)
+            kind = np.int64 if max(reach.max(), 2.0**depth) < _LIMIT / 4 else object
             # The sums count from each attribute's floor, or down from its ceiling.
-            origin = (
-                (weights * np.where(weights < 0, floors + (1 << depth) - 1, floors)).sum(axis=1)
-            )
-            score = _read_values(sums, query, row) + origin[query]
+            zeros = floors.astype(kind) + (weights < 0).astype(kind) * ((1 << depth) - 1)
+            origins = (weights.astype(kind) * zeros).sum(axis=1)
+            score = _read_values(sums, query, row, kind) + origins[query]
+            bounded = score.clip(-(1 << 63), (1 << 63) - 1)
             yield pa.record_batch(
-                {"query_id": query_ids[query], "vec_id": ids[row], "score": score}
+                {
+                    "query_id": query_ids[query],
+                    "vec_id": ids[row],
+                    "score": bounded.astype(np.int64),
+                    "excess": np.sign(score - bounded).astype(np.int64),
+                }
             )
 
 
@@ -167,7 +199,8 @@ def _weighted_sums(addends: np.ndarray, weights: np.ndarray) -> list[np.ndarray]
     attributes whose weight has a bit set are added in pairs, and the bits joined by Horner's rule.
     """
     width, zero = weights.shape[1], addends.shape[1] - 1
-    magnitudes, sources = np.abs(weights), np.arange(width) + width * (weights < 0)
+    magnitudes = np.abs(weights).astype(np.uint64)
+    sources = np.arange(width) + width * (weights < 0)
     blank = np.zeros((len(weights), addends.shape[-1]), np.uint64)
     total = [blank]
     for bit in reversed(range(int(magnitudes.max()).bit_length())):
@@ -200,10 +233,12 @@ def _highest(sums: list[np.ndarray], eligible: np.ndarray, k: int) -> tuple[np.n
     return np.nonzero(above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places)))
 
 
-def _read_values(sums: list[np.ndarray], query: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The sums of some rows modulo 2^64, which is enough because every score fits in 64 bits."""
+def _read_values(
+    sums: list[np.ndarray], query: np.ndarray, row: np.ndarray, kind: type
+) -> np.ndarray:
+    """The sums of some rows, as numbers of this kind."""
     word, shift = row // 64, (row % 64).astype(np.uint64)
-    values = np.zeros(len(row), np.uint64)
+    values = np.zeros(len(row), kind)
     for plane in reversed(sums):
-        values = (values << 1) | ((plane[query, word] >> shift) & 1)
-    return values.view(np.int64)
+        values = 2 * values + ((plane[query, word] >> shift) & 1).astype(kind)
+    return values

@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fundlake.llm import bit_sliced
 from tests.comparing import tuples
@@ -34,7 +35,20 @@ def test_matches_are_exact_across_blocks(frame, reach):
         (n, [dice.uniform(-reach, reach) for _ in range(9)])
         for n in dice.sample(range(-200, 200), 400)
     ]
-    assert search(frame(rows, EMBEDDINGS), 7, block_queries=9) == list(brute_force(rows, 7))
+    found = search(frame(rows, EMBEDDINGS), 7, lane_bytes=1000, wave_bytes=1500)
+    assert found == list(brute_force(rows, 7))
+
+
+def test_huge_vectors_take_part_and_only_a_returned_overflow_is_an_error(frame):
+    rows = [(0, [1.0, 0.0]), (1, [4e6, 0.0]), (2, [0.5, 0.0]), (100, [0.0, 4e6])]
+    found = search(frame(rows, EMBEDDINGS), 10)
+    assert len(found) == 6 and found == list(brute_force(rows, 10))
+    rows += [(3, [-(2.0**53), -4e6, -(2.0**53)]), (4, [-1.0, 0.0, 2.0**52])]
+    assert search(frame(rows, EMBEDDINGS), 4) == list(brute_force(rows, 4))
+    with pytest.raises(PySparkException, match="top score of .* exceeds 64 bits"):
+        search(frame(rows, EMBEDDINGS), 5)
+    with pytest.raises(PySparkException, match="component of 30 exceeds 64 bits"):
+        search(frame([(30, [1e30, 1.0])], EMBEDDINGS), 1)
 
 
 def test_odd_rows(cluttered):
@@ -46,7 +60,7 @@ def test_odd_rows(cluttered):
         (1, [2.0]),
         (2, [1.0, 1.0, 5.0]),
     ]
-    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*usable, (None, [9.0, 0.0]), *((30, vector) for vector in unusable)]
     assert search(cluttered(rows, EMBEDDINGS), 10) == list(brute_force(usable, 10))
 
