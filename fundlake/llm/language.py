@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fundlake.llm.batches import NON_LETTERS, apply_to_texts, as_lists, plain_text, split_words
 from fundlake.llm.corpus import lottery
 from fundlake.operators.frames import top_per_group
-from fundlake.runtime import ship_to_executors
+from fundlake.runtime import checkpoint, ship_to_executors, spread
 
 ship_to_executors(__name__)
 
@@ -27,7 +27,10 @@ UNDETERMINED = "und"
 # More labels than this are a wrong column rather than languages. It bounds the broadcast.
 MOST_LANGUAGES = 500
 
-_EXCERPT_CHARACTERS = 160
+# Up to 160 characters that end with a word, unless that is longer.
+_SEGMENT = r"\S.{0,159}(?= |$)|\S{160}"
+# About what a phrase of three words takes once it is compressed.
+_PHRASE_BYTES = 8
 # A long text soon predicts itself better than any dictionary does, so it is encoded in frames.
 _FRAME_BYTES = 4096
 # Zstandard stores a frame as it is unless it gains some bytes. This run lets it gain on any text.
@@ -36,30 +39,37 @@ _COMPRESSION_LEVEL = 6
 _VERDICT = "lang string, score double, margin double, rejected boolean"
 
 
-def train_dictionaries(docs: DataFrame, texts_per_language: int = 1000) -> dict[str, bytes]:
-    """A dictionary for each value of ``lang``, commonest first, made of excerpts from ``text``.
+def train_dictionaries(
+    docs: DataFrame, texts_per_language: int = 1000, segments_per_language: int = 1000
+) -> dict[str, bytes]:
+    """A dictionary for each value of ``lang``, commonest first, made of segments of ``text``.
 
-    ``texts_per_language`` bounds the sample, which is drawn by a hash of the text. Rows without a
-    language or without a letter teach nothing, repeated texts count once, and an empty table gives
-    no dictionaries. Other columns are ignored.
+    The sample is each language's ``texts_per_language`` distinct texts with the lowest hashes. They
+    are cut into segments from start to end, and ``segments_per_language`` of these are drawn. A
+    text's share grows with the root of its length, so that no long one crowds out the others.
+
+    Rows without a language or without a letter teach nothing, repeated texts and segments count
+    once, and an empty table gives no dictionaries. Other columns are ignored.
     """
     labelled = docs.select("lang", plain_text("text").alias("text")).dropna()
-    sizes = labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    labelled, key = labelled.withColumn("digest", F.xxhash64("text")), ["lang", "digest"]
+    distinct = checkpoint(labelled.where(F.col("text").rlike(r"\p{L}")).groupBy(*key).count())
+    sizes = distinct.groupBy("lang").sum("count").limit(MOST_LANGUAGES + 1).collect()
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} different values")
     if not sizes:
         return {}
-    # Thinning first leaves each language a few times its sample, however large it is.
-    rates = F.create_map(
-        *(F.lit(x) for lang, n in sizes for x in (lang, 4 * texts_per_language / n))
-    )
-    middle = F.greatest(F.lit(1), ((F.length("text") - _EXCERPT_CHARACTERS) / 2).cast("int"))
-    excerpts = (
-        labelled.where((lottery("text") < rates[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.substring("text", middle, _EXCERPT_CHARACTERS).alias("text"))
-        .distinct()
+    drawn = F.broadcast(top_per_group(distinct, ["lang"], ["digest"], texts_per_language))
+    words = F.regexp_replace("text", r"[^\p{L}\p{M}]+", " ")
+    segments = (
+        spread(labelled.join(drawn, key, "semi").distinct(), "digest")
+        .select("lang", F.regexp_extract_all(words, F.lit(_SEGMENT), 0).alias("segments"))
+        .select("lang", F.size("segments").alias("siblings"), "segments")
+        .select("lang", "siblings", F.explode_outer("segments").alias("text"))
+        .groupBy("lang", "text")
+        .agg((lottery("text") * F.sqrt(F.max("siblings"))).alias("turn"))
     )
-    sample = top_per_group(excerpts, ["lang"], [lottery("text"), "text"], texts_per_language)
+    sample = top_per_group(segments, ["lang"], ["turn", "text"], segments_per_language)
     sample = sample.toArrow().sort_by("position")
     contents = {lang: [] for lang, _ in sorted(sizes, key=lambda size: (-size[1], size[0]))}
     for lang, letters in zip(sample["lang"].to_pylist(), _letters(sample["text"].combine_chunks())):
@@ -77,9 +87,10 @@ def identify(
 
     ``margin`` is the share of bytes that the best dictionary saves over the second best, and the
     verdict is ``rejected`` if that is below ``least_margin``. ``score`` is the best language's
-    probability when code lengths are read as log-likelihoods. Of languages that tie, the first in
-    order is named, with a margin of 0; a sole language has a margin of 1. A text that is null or
-    has no letter, and any text if there are no dictionaries, is ``und``, scores 0 and is rejected.
+    probability for one average phrase, with code lengths read as log-likelihoods; so it falls for
+    mixed texts however long they are. Of languages that tie, the first in order is named, with a
+    margin of 0; a sole language has a margin of 1. A text that is null or has no letter, and any
+    text if there are no dictionaries, is ``und``, scores 0 and is rejected.
     """
     shared = spark.sparkContext.broadcast(dict(dictionaries))
 
@@ -104,25 +115,28 @@ def identify(
 def keep_identified(
     docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float = 0.01
 ) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` is not rejected by ``identify``."""
+    """The rows, with all their columns, whose ``text`` is not rejected by ``identify``.
+
+    Repeated rows stay or go together, and an empty table stays empty.
+    """
     return docs.where(~identify(docs.sparkSession, dictionaries, "text", least_margin)["rejected"])
 
 
-def _without_foreign(excerpts: dict[str, list[bytes]]) -> dict[str, bytes]:
-    """Join each language's excerpts, less those that the other half of the sample finds foreign.
+def _without_foreign(segments: dict[str, list[bytes]]) -> dict[str, bytes]:
+    """Join each language's segments, less those that the other half of the sample finds foreign.
 
     A quotation or a licence in another language would otherwise attract every text that shares it.
     """
-    kept: dict[str, list[bytes]] = {lang: [] for lang in excerpts}
+    kept: dict[str, list[bytes]] = {lang: [] for lang in segments}
     for half in (0, 1):
         encoders = [
-            _encoder(b" ".join(parts[1 - half :: 2] or parts)) for parts in excerpts.values()
+            _encoder(b" ".join(parts[1 - half :: 2] or parts)) for parts in segments.values()
         ]
-        for own, (lang, parts) in enumerate(excerpts.items()):
+        for own, (lang, parts) in enumerate(segments.items()):
             if judged := parts[half::2]:
                 sizes = _encoded_sizes(judged, encoders)
                 kept[lang] += compress(judged, sizes[:, own] == sizes.min(axis=1))
-    return {lang: b" ".join(kept[lang] or parts) for lang, parts in excerpts.items()}
+    return {lang: b" ".join(kept[lang] or parts) for lang, parts in segments.items()}
 
 
 def _letters(texts: pa.Array) -> list[bytes]:
@@ -164,5 +178,5 @@ def _choose(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per row: the smallest column, its probability and its margin."""
     ordered = np.sort(sizes, axis=1)
     runner_up = ordered[:, 1] if sizes.shape[1] > 1 else np.inf
-    likelihoods = np.exp2(8 * (ordered[:, :1] - ordered))
+    likelihoods = np.exp2(8 * _PHRASE_BYTES * (1 - ordered / ordered[:, :1]))
     return sizes.argmin(axis=1), 1 / likelihoods.sum(axis=1), 1 - ordered[:, 0] / runner_up

@@ -1,6 +1,7 @@
 """Language identification on made-up languages, judged on texts that it was not trained on."""
 
 import pytest
+import zstandard
 
 from fundlake.llm import language
 from tests.llm.texts import DOCS, ODD_DOCS, SYLLABLES, prose
@@ -31,6 +32,32 @@ def test_dictionaries_skip_copies_foreign_excerpts_and_rows_without_letters(dict
     assert "ño".encode() not in dictionaries["north"]
 
 
+def test_a_flood_of_copies_erases_no_language_and_segments_come_from_whole_texts(spark, frame):
+    long = " ".join(f"{prose(300, part, 'east')} {part * 9} " * 3 for part in "abcde")
+    rows = [("north", prose(40, n, "north")) for n in range(20)] + [("east", long)]
+    copies = spark.range(2_000_000).selectExpr("'north'", "'vik orn'")
+    found = language.train_dictionaries(frame(rows, LABELLED).union(copies), texts_per_language=10)
+    assert 9 <= sum(text[:40].encode() in found["north"] for _, text in rows) <= 10
+    assert all(part.encode() * 9 in found["east"] for part in "abcde")
+
+
+def test_verdicts_are_those_of_compressing_each_text_with_each_dictionary(frame, dictionaries):
+    def size(text, content):
+        raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(6, raw).compress(text.encode()))
+
+    pairs = [(first, second) for first in SYLLABLES for second in SYLLABLES]
+    texts = [f"{prose(60, 'most', most)} {prose(5, 'rest', rest)}" for most, rest in pairs]
+    for text, found in zip(texts, verdicts(frame(list(enumerate(texts)), DOCS), dictionaries)):
+        (best, lang), (second, _), _ = sorted((size(text, d), k) for k, d in dictionaries.items())
+        assert (found.lang, found.margin) == (lang, pytest.approx(1 - best / second, abs=0.08))
+
+
+def test_a_mixed_text_scores_lower_however_long_it_is(frame, dictionaries):
+    mixed = f"{prose(3000, 'a', 'north')} {prose(3000, 'b', 'south')}"
+    assert verdicts(frame([(1, mixed)], DOCS), dictionaries)[0].score < 0.8
+
+
 def test_unseen_texts_of_any_length_and_case_are_identified(frame, dictionaries):
     rows = [(name, prose(n, f"new {n}", name).upper()) for name in SYLLABLES for n in (4, 30, 5000)]
     found = verdicts(frame(rows, LABELLED), dictionaries)
