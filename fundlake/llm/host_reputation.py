@@ -13,7 +13,7 @@ from collections.abc import Collection, Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.frames import lookup
@@ -49,6 +49,15 @@ class _Level(NamedTuple):
     strength: float
 
 
+def read_suffixes(spark: SparkSession, path: str) -> list[str]:
+    """The suffixes of several labels in a file in the format of the Public Suffix List.
+
+    Its few wildcard rules and their exceptions are skipped.
+    """
+    rules = spark.read.text(path).select(F.regexp_extract("value", r"^[^\s/*!]+\.\S+", 0))
+    return [rule for (rule,) in rules.distinct().collect() if rule]
+
+
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)

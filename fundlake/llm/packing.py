@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.batches import offsets_of, owners
-from fundlake.runtime import checkpoint_counting, ship_to_executors
+from fundlake.operators.frames import join_narrow
+from fundlake.runtime import checkpoint, checkpoint_counting, ship_to_executors
 
 ship_to_executors(__name__)
 
@@ -54,11 +55,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 30_
     return packed.select("piece.*", "sequence_id", "offset")
 
 
+def pack_bulky_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """``pack_pieces`` for rows that carry their tokens. Only the lengths are dealt into shards."""
+    carried = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    numbered = checkpoint(carried.withColumn("number", F.monotonically_increasing_id()))
+    places = pack_pieces(numbered.select("number", "piece.length"), capacity).drop("length")
+    return join_narrow(numbered, places, "number", "inner").select("piece.*", *places.columns[1:])
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed ``cut_documents`` pieces, ready for a data loader.
 
     Gives ``sequence_id``, ``length``, the joined ``ids``, and in ``doc_ids`` and ``offsets`` whose
-    tokens start where, for attention masks.
+    tokens start where, for attention masks. Null and repeated ids are listed like any other, other
+    columns are ignored, and an empty table gives no rows.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     grouped = packed.groupBy("sequence_id").agg(

@@ -21,7 +21,7 @@ from fundlake.llm import (
     toxicity,
 )
 from fundlake.llm.corpus import in_fold, read_table, tokenizer_file
-from fundlake.llm.host_reputation import ALLOW, BLOCK, Rule
+from fundlake.llm.host_reputation import ALLOW, BLOCK, COMPOUND_SUFFIXES, Rule, read_suffixes
 from fundlake.operators.frames import lookup
 
 SEQUENCE_TOKENS = 2048
@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with the least id among its exact and near copies."""
+    """Every document with the least id among its exact and near copies, and a verified partner."""
     return near_duplicates.duplicate_classes(read_table(spark, sf_dir, "documents"))
 
 
@@ -69,18 +69,21 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "verdict.*").withColumnRenamed("lang", "lang_pred")
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, sf_dir: str, suffix_list: str | None = None) -> DataFrame:
     """Every page's URL allowed or blocked, by the crawl rules or else by its host's reputation.
 
     A page is labelled if its path ends in the id of a labelled document. Its outcome is bad if
-    that document is toxic or of low quality.
+    that document is toxic or of low quality. ``suffix_list`` names a copy of the Public Suffix
+    List; without one, only the commonest suffixes of several labels are known.
     """
     pages = read_table(spark, sf_dir, "pages")
     number = F.regexp_extract(host_reputation.url_path("url"), r"/([0-9]+)(\.html?|/)?$", 1)
     shown = pages.select("url", number.try_cast("long").alias("doc_id"))
     bad = F.greatest(F.col("toxic") == 1, F.col("quality") == 0)
     labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
-    return host_reputation.judge_urls(pages, lookup(shown, labels, "doc_id"), CRAWL_RULES)
+    suffixes = read_suffixes(spark, suffix_list) if suffix_list else COMPOUND_SUFFIXES
+    outcomes = lookup(shown, labels, "doc_id")
+    return host_reputation.judge_urls(pages, outcomes, CRAWL_RULES, compound_suffixes=suffixes)
 
 
 def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,3 +122,11 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     pieces = token_pieces.cut_documents(docs, tokenizer, SEQUENCE_TOKENS)
     summaries = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(summaries, SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like ``packing_plan``, but each piece also keeps its token ``ids``."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    pieces = token_pieces.cut_documents(docs, tokenizer, SEQUENCE_TOKENS)
+    packed = packing.pack_bulky_pieces(pieces, SEQUENCE_TOKENS)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))

@@ -37,7 +37,8 @@ def cut_documents(
     ``tokenizers`` library; it is sent to the executors.
 
     A null or empty text is the end token alone. Rows with null or repeated ids are documents like
-    any other, other columns are ignored, and an empty table gives no rows.
+    any other, and a very long text is held whole by one worker. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

@@ -90,6 +90,9 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     Gives ``archive``, ``offset``, ``headers`` (by lower-cased name) and ``payload``, which is the
     block without its HTTP header if it has one, and from the headers ``record_id``,
     ``record_type``, ``url`` and ``refers_to``. Only the listed bytes are fetched.
+
+    A repeated entry is read each time, and a very long record is held whole by one worker. Other
+    columns are ignored, and no entries give no rows.
     """
     folder = files.qualified(entries.sparkSession, folder)
 
@@ -119,7 +122,8 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     """Add to each revisit a struct ``original`` with these columns of the response it refers to.
 
-    It is null for other records and where that response is missing.
+    It is null for other records and where that response is missing. An earlier column of that name
+    is replaced, and all others stay.
     """
     originals = (
         records.where(F.col("record_type") == "response")

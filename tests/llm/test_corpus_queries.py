@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -35,7 +36,28 @@ def test_toxicity_of_held_out_documents(spark, data_dirs):
     scored = queries.toxicity_scores(spark, data_dirs["sf0.1"]).where("held_out")
     labelled = scored.join(read_table(spark, data_dirs["sf0.1"], "labels"), "doc_id")
     flagged = dict(labelled.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] > 0.8 and flagged[0] < 0.01
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "label", "lie"),
+    [
+        (queries.toxicity_scores, "labels", "toxic", "if(crc32(string(doc_id)) % 5 = 0, 1, toxic)"),
+        (
+            queries.language_predictions,
+            "documents",
+            "lang",
+            "if(crc32(string(doc_id)) % 4 = 2, 'xx', lang)",
+        ),
+    ],
+    ids=["toxicity", "language"],
+)
+def test_held_out_labels_change_no_result(spark, data_dirs, tmp_path, query, table, label, lie):
+    for name in ("documents", "labels"):
+        rows = read_table(spark, data_dirs["sf0.01"], name)
+        rows = rows.withColumn(label, F.expr(lie)) if name == table else rows
+        rows.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same_rows(query(spark, str(tmp_path)), query(spark, data_dirs["sf0.01"]))
 
 
 def test_urls_are_judged_without_python(spark, data_dirs, capsys):
@@ -91,7 +113,7 @@ def run_pipeline(spark, frame, cluttered, tmp_path):
     return run
 
 
-def test_each_stage_removes_its_own_kind_of_document(cluttered, run_pipeline):
+def test_each_stage_removes_its_own_kind_of_document(spark, cluttered, run_pipeline, tmp_path):
     names = [*SYLLABLES]
     clean = [(n, prose(60, n, names[n % 3]), names[n % 3]) for n in range(100, 400)]
     # "vux" is an insult invented for the test.
@@ -109,6 +131,15 @@ def test_each_stage_removes_its_own_kind_of_document(cluttered, run_pipeline):
     assert kept[1] == [None, 5, 5, 6, *range(100, 400), 500, 501]
     assert kept[2] == kept[3] == [None, 5, 6, *range(100, 400)]
 
+    saved = spark.read.parquet(str(tmp_path / "out" / "sequences"))
+    sequences, tokens = dict(saved.select("sequence_id", "ids").collect()), defaultdict(list)
+    for piece in stages[3].drop("ids").orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        tokens[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    decoded = {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in tokens.items()}
+    assert decoded == dict(stages[2].select("doc_id", "text").collect())
+
 
 def test_an_empty_corpus_passes_through_all_stages(run_pipeline):
     assert all(stage.isEmpty() for stage in run_pipeline([], []))

@@ -1,5 +1,7 @@
 """URL rules and host reputations on made-up crawls."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -81,3 +83,35 @@ def test_no_pages_give_no_rows(frame):
     assert host_reputation.judge_urls(
         frame([], PAGES), frame(labelled("a.test", 1, 2), OUTCOMES)
     ).isEmpty()
+
+
+def test_posteriors_are_those_of_three_levels_in_plain_python(spark, frame, tmp_path, monkeypatch):
+    strength = 6.0
+    monkeypatch.setattr(host_reputation, "_STRENGTH_RANGE", (strength, strength))
+    (tmp_path / "list.dat").write_text("// made.up\n\nio\npages.io  a note\n*.ck\n!www.ck\n")
+    suffixes = host_reputation.read_suffixes(spark, str(tmp_path / "list.dat"))
+    records = {
+        (suffix, f"d{n % 3}", f"h{n}"): np.array([n * n % 7, 7 + 40 * (n % 4) + len(suffix)])
+        for suffix in ("pages.io", "io", "org")
+        for n in range(8)
+    }
+    evidence = defaultdict(float, records)
+    for depth in (3, 2, 1):
+        for member in [member for member in evidence if len(member) == depth]:
+            worth = (strength + 1) / (strength + evidence[member][1])
+            evidence[member[:-1]] += worth * evidence[member]
+
+    def mean(member):
+        bad, pages = evidence[member]
+        prior, weight = (mean(member[:-1]), strength) if member else (0.5, 1)
+        return (bad + weight * prior) / (pages + weight)
+
+    hosts = {".".join(reversed(member)): member for member in records}
+    outcomes = [row for host, member in hosts.items() for row in labelled(host, *records[member])]
+    found = host_reputation.host_reputations(
+        frame([(host,) for host in hosts], "host string"), frame(outcomes, OUTCOMES), 0.95, suffixes
+    )
+    assert suffixes == ["pages.io"]
+    assert dict(tuples(found, "host", "bad_share")) == pytest.approx(
+        {host: mean(member) for host, member in hosts.items()}
+    )
