@@ -13,9 +13,9 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.llm import language, near_duplicates, toxicity
+from fundlake.llm import language, near_duplicates, packing, toxicity
 from fundlake.llm.corpus import read_table
-from fundlake.llm.queries import packing_plan
+from fundlake.llm.queries import packed_tokens
 from fundlake.runtime import build_session, scratch_dir
 from fundlake.sources import files
 
@@ -50,11 +50,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence.
+    """One row per piece of a document, with its token ids and its place in a sequence.
 
     A null or empty text is the end token alone. Rows with null or repeated ids are each packed.
     """
-    return packing_plan(docs)
+    return packed_tokens(docs)
 
 
 STAGES = [
@@ -68,7 +68,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, saving each one's result as Parquet under its name.
 
-    Results go below ``out_dir``, by default a new folder in the shared checkpoint folder.
+    Results go below ``out_dir``, by default a new folder in the shared checkpoint folder. The
+    packed pieces are returned, and also saved joined up as ``sequences``, ready for a data loader.
     """
     out_dir = out_dir or scratch_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
@@ -76,6 +77,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result = files.join(out_dir, name)
         stage(spark, docs, sf_dir).write.parquet(result)
         docs = spark.read.parquet(result)
+    packing.assemble_sequences(docs).write.parquet(files.join(out_dir, "sequences"))
     return docs
 
 
