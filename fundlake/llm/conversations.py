@@ -86,7 +86,7 @@ def repair(turns: DataFrame, costs: Costs = Costs(), part_turns: int = PART_TURN
     )
     sizes = rows.groupBy("conversation").count()
     long, any_long = counted_narrow(sizes.where(F.col("count") > part_turns).drop("count"))
-    short = rows.join(long, "conversation", "anti").withColumns(
+    short = rows.join(long, "conversation", "anti").repartition("conversation").withColumns(
         {"part": F.lit(0).cast("long"), "last": F.lit(True), "said_before": F.lit(False)}
     )
     whole = _with_paths(_gathered(short), costs).withColumn("path", F.col("paths")[0])
@@ -165,11 +165,12 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
         .where("first_part < last_part")
     )
     rows = join_narrow(rows, repeated, ["conversation", "digest"], "left")
-    return rows.withColumn("said_before", (F.col("first_part") < F.col("part")).eqNullSafe(True))
+    said_before = (F.col("first_part") < F.col("part")).eqNullSafe(True)
+    return rows.withColumn("said_before", said_before).repartition(*_PART)
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
-    """One row per part, with its ``turns`` in order and their faults."""
+    """One row per part, with its ``turns`` in order and their faults. It needs no new shuffle."""
     same_words = Window.partitionBy(*_PART, "role", "text").orderBy("turn")
     repeated = F.col("said_before") | (F.row_number().over(same_words) > 1)
     ending = F.right(F.rtrim("text", F.lit(" \t\n\v\f\r")), F.lit(1))
@@ -180,8 +181,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
     )
     turn = F.struct("turn", "role", "text", "repeated", fault.alias("fault"))
     return (
-        rows.repartition(*_PART)
-        .withColumn("repeated", repeated)
+        rows.withColumn("repeated", repeated)
         .groupBy(*_PART, "last")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
