@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ ship_to_executors(__name__)
 
 STEPS = 16
 
+_CASES_PER_TASK = 500_000
 _GROUPS = ("positives", "unlabelled")
 # Each unit of weight costs as much as this many misjudged examples.
 _WEIGHT_COST = 0.1
@@ -41,8 +43,9 @@ def fit(examples: DataFrame, size: int, prior: float) -> tuple[float, np.ndarray
     """
     counts = "count_if(positive) AS positives", "count_if(NOT positive) AS unlabelled"
     cases = checkpoint(examples.groupBy("features").agg(*map(F.expr, counts)))
-    totals = np.array(cases.agg(*map(F.sum, _GROUPS)).first())
-    return minimise(lambda parameters: summed_terms(cases, parameters), totals, size, prior)
+    distinct, *totals = cases.agg(F.count("*"), *map(F.sum, _GROUPS)).first()
+    cases = cases.coalesce(math.ceil(distinct / _CASES_PER_TASK))
+    return minimise(partial(summed_terms, cases), np.array(totals), size, prior)
 
 
 def probabilities(features: pa.ListArray, bias: float, weights: np.ndarray) -> np.ndarray:
