@@ -106,21 +106,22 @@ def read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def group_files(spark: SparkSession, path: str | list[str]) -> list[FileGroup]:
     """The files that are not blank, in groups that one scan can read, ordered by their first path.
 
-    Tasks look at the lines, and only two numbers per file come back.
+    Tasks look at the lines, and only a hash and two flags per file come back.
     """
     text = F.col("value")
     lines = _lines(spark, path).select("_metadata.file_path", place_in_file().alias("line"), text)
     surveyed = (
         lines.where(~is_blank(text))
+        .withColumn("opens", opens_value(text))
         .groupBy("file_path")
-        .agg(F.min_by(F.xxhash64(text), "line"), F.bool_or(opens_value(text)))
+        .agg(F.min_by(F.xxhash64(text), "line"), F.min_by("opens", "line"), F.bool_or("opens"))
     )
     groups = defaultdict(list)
-    for uri, header, multi_line in sorted(surveyed.collect()):
-        groups[header, multi_line].append(files.from_uri(uri))
+    for uri, *kind in sorted(surveyed.collect()):
+        groups[tuple(kind)].append(files.from_uri(uri))
     return [
-        FileGroup(spark, paths, _header(spark, paths[0], multi_line), multi_line)
-        for (_, multi_line), paths in groups.items()
+        FileGroup(spark, paths, _header(spark, paths[0], header_runs_on), multi_line)
+        for (_, header_runs_on, multi_line), paths in groups.items()
     ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from fundlake.errors import MissingOutputError, OccupiedOutputError
 from fundlake.runtime import map_concurrently
 from fundlake.sources import files
-from fundlake.sources.csv_files import read_csv, write_csv, write_wide_csv
+from fundlake.sources.csv_files import read_written, write_csv, write_wide_csv
 
 # How the names begin of all that a Spark write leaves in its folder, whether or not it finished.
 _WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
@@ -38,7 +38,7 @@ class ResultFolder:
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a result without arrays as CSV with a header and return it as read back."""
         write_csv(rows, self._replaceable(name), mode="overwrite")
-        return read_csv(self.spark, self.location(name), rows.schema, multiLine=True)
+        return read_written(self.spark, self.location(name), rows.schema)
 
     def save_wide_csv(
         self, name: str, rows: DataFrame, cells: Column, headings: Sequence[str]
