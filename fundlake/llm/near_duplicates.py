@@ -206,7 +206,7 @@ def _bridges(
     # Which of an id's several texts a signature belongs to is not known, so they go without.
     sole = F.expr("if(count(*) = 1, max(signature), NULL) AS signature")
     signed = originals.groupBy("doc_id").agg(sole)
-    tiles = _tiles(hopeful, similarity).join(signed, "doc_id").join(texts, "doc_id")
+    tiles = _tiles(hopeful, similarity).join(texts.join(signed, "doc_id"), "doc_id")
     grouped = spread(tiles, *_TILE).groupBy(*_TILE)
     return grouped.applyInArrow(search, f"{_LINKS}, own long, other long")
 
