@@ -54,12 +54,17 @@ def train_dictionaries(
     labelled = docs.select("lang", plain_text("text").alias("text")).dropna()
     labelled, key = labelled.withColumn("digest", F.xxhash64("text")), ["lang", "digest"]
     distinct = checkpoint(labelled.where(F.col("text").rlike(r"\p{L}")).groupBy(*key).count())
-    sizes = distinct.groupBy("lang").sum("count").limit(MOST_LANGUAGES + 1).collect()
+    sizes = distinct.groupBy("lang").agg(F.sum("count"), F.count("*"))
+    sizes = sizes.limit(MOST_LANGUAGES + 1).collect()
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} different values")
     if not sizes:
         return {}
-    drawn = F.broadcast(top_per_group(distinct, ["lang"], ["digest"], texts_per_language))
+    # The lowest hashes are among a few times as many contenders, however large a language is.
+    contenders = 4 * texts_per_language + 50
+    rates = F.create_map(*(F.lit(x) for lang, _, n in sizes for x in (lang, contenders / n)))
+    thinned = distinct.where(F.col("digest") / 2.0**64 + 0.5 <= rates[F.col("lang")])
+    drawn = F.broadcast(top_per_group(thinned, ["lang"], ["digest"], texts_per_language))
     words = F.regexp_replace("text", r"[^\p{L}\p{M}]+", " ")
     segments = (
         spread(labelled.join(drawn, key, "semi").distinct(), "digest")
@@ -71,7 +76,7 @@ def train_dictionaries(
     )
     sample = top_per_group(segments, ["lang"], ["turn", "text"], segments_per_language)
     sample = sample.toArrow().sort_by("position")
-    contents = {lang: [] for lang, _ in sorted(sizes, key=lambda size: (-size[1], size[0]))}
+    contents = {lang: [] for lang, *_ in sorted(sizes, key=lambda size: (-size[1], size[0]))}
     for lang, letters in zip(sample["lang"].to_pylist(), _letters(sample["text"].combine_chunks())):
         contents[lang].append(letters)
     return _without_foreign({lang: parts for lang, parts in contents.items() if parts})
