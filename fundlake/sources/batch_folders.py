@@ -64,7 +64,7 @@ class BatchFolders:
     def years(self) -> list[int]:
         """The years that may have rows, from the names of the folders alone."""
         current = set(self._current())
-        found = files.matching_paths(self.spark, self.path, "*/year=*")
+        found = files.matching_paths(self.spark, self._literal, "*/year=*")
         return sorted({_number(year) for folder, year in found if folder in current})
 
     def years_of(self, rows: DataFrame) -> list[int]:
@@ -90,6 +90,14 @@ class BatchFolders:
             self.compact()
         self._write(rows, f"batch={following if number is None else number}")
 
+    def require_no_more_than(self, batches: int) -> None:
+        """Fail if there are more than the ``batches`` that a stream remembers having begun."""
+        if (following := _next_batch(self._current())) > batches:
+            raise StaleCheckpointError(
+                f"{self.path} holds batch {following - 1}, which its stream's checkpoint lacks. "
+                "Restore that checkpoint, or take the landed files into a new folder"
+            )
+
     def compact(self) -> None:
         """Rewrite the current rows as one snapshot, so that readers have nothing to combine."""
         if len(current := self._current()) > 1:
@@ -98,14 +106,24 @@ class BatchFolders:
             self._write(rows, f"snapshot={_next_batch(current)}")
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader will open: compacted ones, and stopped writes since redone."""
+        """Folders that no new reader will open: compacted ones, and stopped writes since redone.
+
+        An unfinished snapshot may still be at work, so it is listed only once a later one counts.
+        """
         current = self._current()
+        reached = {"batch": _next_batch(current), "snapshot": _number(current[0]) if current else 0}
         return [
             files.join(self.path, name)
-            for name in files.matching_names(self.spark, self.path, "{batch,snapshot}=*")
-            if name not in current and _number(name) < _next_batch(current)
+            for kind, number in reached.items()
+            for name in files.matching_names(self.spark, self._literal, f"{kind}=*")
+            if name not in current and _number(name) < number
         ]
 
+    @property
+    def _literal(self) -> str:
+        """Spark writes to a path as it stands, but lists and reads it as a pattern."""
+        return files.literally(str(self.path))
+
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.layout.schema).names
@@ -115,7 +133,7 @@ class BatchFolders:
         return ["year"] if self.layout.dated_by else []
 
     def _current(self) -> list[str]:
-        finished = sorted(files.complete_names(self.spark, self.path, "*=*"), key=_number)
+        finished = sorted(files.complete_names(self.spark, self._literal, "*=*"), key=_number)
         snapshot = [name for name in finished if name.startswith("snapshot=")][-1:]
         batches = [name for name in finished if name.startswith("batch=")]
         return snapshot + [name for name in batches if _number(name) >= _next_batch(snapshot)]
@@ -124,7 +142,7 @@ class BatchFolders:
         schema = ", ".join([self.layout.schema, *(f"{name} int" for name in self._partitions)])
         if not names:
             return self.spark.createDataFrame([], schema).limit(0)
-        first, *later = (files.join(self.path, name) for name in names)
+        first, *later = (files.join(self._literal, name) for name in names)
         earlier = self.spark.read.schema(schema).parquet(first)
         if not later:
             return earlier
@@ -140,7 +158,7 @@ class BatchFolders:
             rows = rows.withColumn("year", F.year(self.layout.dated_by))
         if self.layout.sorted_by:
             rows = rows.sortWithinPartitions(*self._partitions, *self.layout.sorted_by)
-        stopped = len(files.matching_names(self.spark, self.path, f"{{{name},{name}.*}}"))
+        stopped = len(files.matching_names(self.spark, self._literal, f"{{{name},{name}.*}}"))
         folder = files.join(self.path, f"{name}.{stopped}" if stopped else name)
         # Some clusters switch the marker off, but here it is what makes a write count.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -33,12 +33,12 @@ class ResultFolder:
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a result as Parquet and return it as read back."""
         rows.write.parquet(self._replaceable(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.location(name))
+        return self.spark.read.schema(rows.schema).parquet(files.literally(self.location(name)))
 
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a result without arrays as CSV with a header and return it as read back."""
         write_csv(rows, self._replaceable(name), mode="overwrite")
-        return read_written(self.spark, self.location(name), rows.schema)
+        return read_written(self.spark, files.literally(self.location(name)), rows.schema)
 
     def save_wide_csv(
         self, name: str, rows: DataFrame, cells: Column, headings: Sequence[str]

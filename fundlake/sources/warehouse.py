@@ -93,11 +93,12 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return bool(files.complete_names(self.spark, self.path, "load=*"))
+        return bool(self._finished_loads())
 
     def table_names(self) -> list[str]:
         """The loaded tables. Fails if no load has finished."""
-        loaded = files.matching_names(self.spark, self._folder(self._current_load()), "*")
+        load = files.literally(self._folder(self._current_load()))
+        loaded = files.matching_names(self.spark, load, "*")
         return [name for name in TABLES if name in loaded]
 
     def require(self, *names: str) -> None:
@@ -178,11 +179,18 @@ class Warehouse:
         current = self._current_load()
         return [self._folder(number) for number in self._started_loads() if number < current]
 
+    @property
+    def _literal(self) -> str:
+        return files.literally(str(self.path))
+
     def _started_loads(self) -> list[int]:
-        return _load_numbers(files.matching_names(self.spark, self.path, "load=*"))
+        return _load_numbers(files.matching_names(self.spark, self._literal, "load=*"))
+
+    def _finished_loads(self) -> list[int]:
+        return _load_numbers(files.complete_names(self.spark, self._literal, "load=*"))
 
     def _current_load(self) -> int:
-        if finished := _load_numbers(files.complete_names(self.spark, self.path, "load=*")):
+        if finished := self._finished_loads():
             return finished[-1]
         raise WarehouseNotReadyError(f"No finished warehouse at {self.path}")
 

@@ -44,10 +44,11 @@ def take_in_drops(
     """
     root = files.make_folder(spark, landing_dir)
     ledger = stored(spark, store_dir, "drop_ledger")
+    kept = {name: stored(spark, store_dir, records_name(name)) for name in _DATASETS}
 
     def take_in(dropped: dict[str, list[str]], number: int) -> None:
         def enter(name: str) -> DataFrame:
-            dataset, records = _DATASETS[name], stored(spark, store_dir, records_name(name))
+            dataset, records = _DATASETS[name], kept[name]
             if groups := group_files(spark, dropped[name]):
                 rows = union_all(_as_stored(group.scan(), dataset) for group in groups)
                 records.append(rows.withColumn("delivery", F.lit(number).cast("bigint")), number)
@@ -57,7 +58,7 @@ def take_in_drops(
             ledger.append(_with_drop_folder(stack_named(entries), root), number)
 
     arrivals = Arrivals(spark, landing_dir, lambda paths: _by_dataset(paths, root))
-    arrivals.run(take_in, store_dir, "drop_ledger", interval)
+    arrivals.run(take_in, store_dir, "drop_ledger", interval, [ledger, *kept.values()])
     return ledger.read()
 
 

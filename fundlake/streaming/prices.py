@@ -90,7 +90,7 @@ def monitor_drawdowns(arrivals: Arrivals, store_dir: str, interval: str | None =
         yearly.append(risk.yearly_drawdowns(touched), number)
         drawdowns.append(risk.drawdown_status(yearly.read().join(funds, "amfi_code")), number)
 
-    arrivals.run(update, store_dir, "drawdowns", interval)
+    arrivals.run(update, store_dir, "drawdowns", interval, [prices, yearly, drawdowns])
     return drawdowns.read()
 
 

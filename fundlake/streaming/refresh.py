@@ -45,7 +45,7 @@ def refresh_histories(arrivals: Arrivals, store_dir: str, interval: str | None =
 
     started, outcome = dt.datetime.now(dt.UTC), "failed"
     try:
-        arrivals.run(refresh, store_dir, "nav_histories", interval)
+        arrivals.run(refresh, store_dir, "nav_histories", interval, [histories, failures])
         outcome = "succeeded"
     finally:
         _log_run(arrivals.spark, store_dir, started, outcome, batches)

@@ -7,7 +7,7 @@ taken for what it is, CSV columns are matched by name, and column pruning reache
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import Generic, TypeVar
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.frames import union_all
 from fundlake.runtime import tune_session
 from fundlake.sources import files
+from fundlake.sources.batch_folders import BatchFolders
 from fundlake.sources.csv_files import ORIGIN, group_files, origin
 from fundlake.sources.raw import from_csv_text, require_columns, with_parquet_origin
 from fundlake.sources.schemas import FILE_AND_LINE, Dataset
@@ -47,18 +48,26 @@ class Arrivals(Generic[Content]):
         store_dir: str,
         name: str,
         interval: str | None = None,
+        numbered: Iterable[BatchFolders] = (),
     ) -> None:
         """Call ``handle`` with every new batch and its number; the checkpoint is in ``store_dir``.
 
         Without an ``interval`` such as ``"5 minutes"`` it handles what has landed and then ends.
+
+        The tables that are ``numbered`` by these batches skip a number that they hold as a replay.
+        A lost or older checkpoint would give that number to other files, so it is refused.
         """
+        location = files.join(store_dir, "checkpoints", name)
+        begun = _batches_begun(self.spark, location)
+        for table in numbered:
+            table.require_no_more_than(begun)
 
         def step(batch: DataFrame, number: int) -> None:
             handle(self.read(sorted(path for (path,) in batch.collect())), number)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._paths().writeStream.foreachBatch(step).trigger(**trigger)
-        query = writer.start(checkpointLocation=files.join(store_dir, "checkpoints", name))
+        query = writer.start(checkpointLocation=location)
         try:
             query.awaitTermination()
         finally:
@@ -91,6 +100,13 @@ def is_csv(path: str) -> bool:
     return bool(_CSV_NAME.search(path))
 
 
+def _batches_begun(spark: SparkSession, checkpoint_dir: str) -> int:
+    """Spark notes a batch's offsets, in a file named by its number, before it runs the batch."""
+    offsets = files.literally(files.join(checkpoint_dir, "offsets"))
+    numbers = filter(str.isdigit, files.matching_names(spark, offsets, "*"))
+    return max(map(int, numbers), default=-1) + 1
+
+
 def _raw_rows(spark: SparkSession, dataset: Dataset, paths: list[str]) -> DataFrame:
     scans = []
     if tables := [files.literally(path) for path in paths if not is_csv(path)]:

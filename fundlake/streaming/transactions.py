@@ -45,7 +45,8 @@ def load_transactions(
             lambda: rejects.append(cleaning.rejected_transactions(raw), number),
         )
 
-    arrivals.run(load, warehouse_dir, "fact_transactions", interval)
+    numbered = [warehouse.storage("fact_transactions"), rejects]
+    arrivals.run(load, warehouse_dir, "fact_transactions", interval, numbered)
     rejected = rejects.read().select(F.lit("Rejected").alias("transaction_type"))
     return (
         warehouse.table("fact_transactions")
@@ -64,7 +65,7 @@ def track_daily_flows(
     def add(raw: DataFrame, number: int) -> None:
         totals.append(flows.daily_category_flows(cleaning.clean_transactions(raw), funds), number)
 
-    arrivals.run(add, store_dir, "daily_flows", interval)
+    arrivals.run(add, store_dir, "daily_flows", interval, [totals])
     return totals.read()
 
 
@@ -86,7 +87,7 @@ def track_sip_status(
         sips = investors.identified_sips(cleaning.clean_transactions(raw))
         records.append(investors.sip_activity(sips), number)
 
-    arrivals.run(add, store_dir, "sip_status", interval)
+    arrivals.run(add, store_dir, "sip_status", interval, [records])
     return records.read().withColumns(
         {"status": rules.status(), "lapsed": rules.lapsed(as_of or dt.date.today())}
     )

@@ -17,6 +17,7 @@ from fundlake.operators import cleaning
 from fundlake.operators.updates import replace_groups, replace_rows
 from fundlake.sources import batch_folders
 from fundlake.sources.batch_folders import BatchFolders, Layout
+from fundlake.sources.results import ResultFolder
 from fundlake.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_written, run_statement, tuples
 
@@ -94,6 +95,38 @@ def test_a_compaction_counts_only_once_it_is_whole(table, frame, tmp_path):
     assert sorted(pq.read_table(snapshot)["price"].to_pylist()) == [1, 1, 5]
 
 
+def test_a_snapshot_that_is_still_being_written_is_not_listed_for_removal(table, frame, tmp_path):
+    table.append(frame([(2, IN_2024, 5.0)], SCHEMA))
+    table.compact()
+    # Without its marker, the snapshot looks as it does while a stream overtakes the compaction.
+    marker = tmp_path / "snapshot=1" / "_SUCCESS"
+    marker.unlink()
+    table.append(frame([(2, IN_2024, 6.0)], SCHEMA))
+    assert table.superseded() == []
+    marker.touch()
+    assert names(table.folders()) == ["snapshot=1", "batch=1"]
+    assert names(table.superseded()) == ["batch=0", "snapshot=0"]
+
+
+def test_a_folder_whose_name_looks_like_a_pattern_keeps_its_own_rows(spark, frame, tmp_path):
+    stores = [BatchFolders(spark, str(tmp_path / name), BY_DAY) for name in ("eu1", "eu[1]", "eu*")]
+    for code, store in enumerate(stores):
+        store.create(frame([(code, IN_2023, 1.0)], SCHEMA))
+        store.append(frame([(code, IN_2024, 2.0)], SCHEMA), 0)
+    for code, store in enumerate(stores):
+        assert tuples(store.read(store.years())) == [(code, IN_2023, 1), (code, IN_2024, 2)]
+
+
+def test_a_warehouse_whose_name_looks_like_a_pattern_is_found_again(spark, market_dir, tmp_path):
+    for _ in range(2):
+        loaded = warehouse_load.load_tables(spark, market_dir, f"{tmp_path}/{{eu}}", ["dim_fund"])
+    assert_same_rows(loaded.table("dim_fund"), run_statement("build_dim_fund", market_dir))
+    assert names(loaded.superseded()) == ["load=0"]
+    results, funds = ResultFolder(spark, f"{loaded.path}/checks"), loaded.table("dim_fund")
+    assert tuples(results.save_table("table", funds)) == tuples(funds)
+    assert results.save_csv("text", funds).count() == funds.count()
+
+
 def test_batches_are_compacted_before_they_pile_up(table, frame, monkeypatch):
     monkeypatch.setattr(batch_folders, "BATCHES_PER_SNAPSHOT", 9)
     for price in range(11):

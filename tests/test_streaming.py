@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundlake import cli
+from fundlake.errors import StaleCheckpointError
 from fundlake.jobs import arrivals, warehouse_load
 from fundlake.jobs.compaction import compact_store
 from fundlake.operators.cleaning import clean_prices
@@ -71,6 +72,26 @@ def test_shuffled_batches_a_replay_and_a_compaction_give_the_batch_answer(
     assert_same_rows(job(spark, **arguments), expected)
 
 
+def test_new_files_are_not_taken_for_a_replay_once_the_checkpoint_is_lost(
+    spark, market_dir, tmp_path, folders
+):
+    first, second = shuffled_parts(build_market()["investor_transactions"], 2)
+    land(tmp_path / "landing", first)
+    arrivals.track_sip_status(spark, **folders)
+    land(tmp_path / "landing", second)
+    moved = tmp_path / "moved"
+    shutil.copytree(tmp_path / "store", moved, ignore=shutil.ignore_patterns("checkpoints"))
+    arguments = folders | {"store_dir": str(moved), "as_of": AS_OF}
+    # A scheduler's second attempt must not get through either.
+    for _ in range(2):
+        with pytest.raises(StaleCheckpointError, match="holds batch 0"):
+            arrivals.track_sip_status(spark, **arguments)
+
+    shutil.copytree(tmp_path / "store" / "checkpoints", moved / "checkpoints")
+    expected = run_statement("stream_sip_status", market_dir)
+    assert_same_rows(arrivals.track_sip_status(spark, **arguments), expected)
+
+
 def test_transactions_are_added_once_to_those_of_the_warehouse(spark, market_dir, tmp_path):
     built, *later = shuffled_parts(build_market()["investor_transactions"], 3)
     raw = shutil.copytree(market_dir, tmp_path / "raw", ignore=shutil.ignore_patterns("investor_*"))
