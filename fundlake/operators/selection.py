@@ -39,7 +39,8 @@ def select_universes(
     candidates = checkpoint(_candidates(master))
     asking = requests.where("fund_keywords IS NOT NULL")
     keywords = asking.select("request_id", F.posexplode("fund_keywords").alias("choice", "keyword"))
-    by_keyword = lookup(keywords, first_matches(keywords, candidates, size), "keyword").selectExpr(
+    matches = first_matches(keywords, candidates, size)
+    by_keyword = _shuffled_join(keywords, matches, "keyword").selectExpr(
         "request_id", "amfi_code", "fund_name", "false AS fallback", "choice", "place", UNDECIDED
     )
     top_ups = (
@@ -85,7 +86,7 @@ def first_matches(
         .distinct()
         .select("keyword", F.posexplode_outer(alternatives).alias("alternative", "trigrams"))
         .withColumn("trigram", F.explode("trigrams"))
-        .transform(lookup, names_per_trigram, "trigram", "left")
+        .transform(_shuffled_join, names_per_trigram, "trigram", "left")
         .groupBy("keyword", "alternative")
         .agg(F.min(F.struct("right_rows", "trigram")).alias("rarest"))
         .select("keyword", "rarest.*")
@@ -93,8 +94,8 @@ def first_matches(
     )
     sizes = filed.groupBy("trigram", "right_rows").agg(F.count("*").alias("left_rows"))
     matches = compare_in_tiles(
-        filed.drop("right_rows").join(sizes, "trigram"),
-        postings.join(sizes, "trigram"),
+        _shuffled_join(filed.drop("right_rows"), sizes, "trigram"),
+        _shuffled_join(postings, sizes, "trigram"),
         "trigram",
         ("keyword", "amfi_code"),
         shard_size,
@@ -109,6 +110,15 @@ def first_matches(
     return top_per_group(matches.distinct(), ["keyword"], order, count).drop("position")
 
 
+def _shuffled_join(exploded: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A lookup in which neither side is broadcast.
+
+    Spark takes exploded rows to be as few as those they came from, and would gather all trigrams
+    of all names, or all requests' keywords, on the driver.
+    """
+    return lookup(exploded.hint("merge"), table, on, how)
+
+
 def _candidates(master: DataFrame) -> DataFrame:
     funds = first_listing(master, attribute(master, "fund_name"), F.col("line_no").alias("place"))
     return first_per_key(funds, ["fund_name"], "place")
