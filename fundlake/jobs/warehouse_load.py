@@ -82,14 +82,14 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Replace all six tables, check them, register them as views, and say what each holds.
 
-    CSV copies of the cleaned inputs go to ``processed`` and the result of every rule to
+    Gzipped CSV copies of the cleaned inputs go to ``processed`` and the result of every rule to
     ``checks``, both in the warehouse's folder. Facts that break a rule are kept and reported.
     Readers see the old tables until all new ones are published, dimensions and facts at once.
     """
     inputs, warehouse = Inputs(spark, input_dir, prices_dir), Warehouse(spark, warehouse_dir)
     _require_sources(inputs, TABLES)
     checks = ResultFolder(spark, files.join(warehouse_dir, "checks"))
-    processed = ResultFolder(spark, files.join(warehouse_dir, "processed"))
+    processed = ResultFolder(spark, files.join(warehouse_dir, "processed"), compressed=True)
     with warehouse.loading(TABLES) as staged:
         _stage(inputs, staged)
         stored = {name: table.read().drop(*PROVENANCE) for name, table in staged.items()}

@@ -33,6 +33,9 @@ _DIALECT = {
 # No file is left to grow without bound, since other tools may have to read it whole.
 RECORDS_PER_FILE = 250_000
 
+# Every CSV tool reads gzip, and its fastest level already gives most of the saving.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 class FileGroup(NamedTuple):
     """Files with the same header, which all have a line break in a value or all have none."""
@@ -72,17 +75,19 @@ def write_csv(
     split_files: bool = True,
     mode: str = "error",
     partition_by: Sequence[str] = (),
+    compressed: bool = False,
 ) -> None:
     """Write a CSV dataset, by default only where nothing is yet. Arrays are written as JSON.
 
     Part files are numbered in the order of ``rows``, so a sorted input reads back sorted. Without
-    ``split_files``, each task's rows stay in one file however many they are.
+    ``split_files``, each task's rows stay in one file however many they are. ``compressed`` parts
+    are ``.csv.gz`` files, each of which is read by one task.
     """
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     flat = rows.withColumns({name: F.to_json(name) for name in arrays})
     most = RECORDS_PER_FILE if split_files else 0
     writer = flat.write.options(**_DIALECT, maxRecordsPerFile=most).partitionBy(*partition_by)
-    writer.csv(path, mode=mode)
+    writer.options(**(_GZIP if compressed else {})).csv(path, mode=mode)
 
 
 def write_wide_csv(

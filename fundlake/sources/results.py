@@ -21,10 +21,12 @@ class ResultFolder:
     """Each result has a sub-folder, which a rerun replaces. Nothing else in the folder changes.
 
     A file of a result's name, or a sub-folder with other files than Spark's, stops the write.
+    A folder for bulky results is ``compressed``: their CSV parts are then ``.csv.gz`` files.
     """
 
     spark: SparkSession
     path: str
+    compressed: bool = False
 
     def location(self, name: str) -> str:
         """Where a result is saved."""
@@ -37,7 +39,7 @@ class ResultFolder:
 
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a result without arrays as CSV with a header and return it as read back."""
-        write_csv(rows, self._replaceable(name), mode="overwrite")
+        self._write_csv(rows, self._replaceable(name))
         return read_written(self.spark, files.literally(self.location(name)), rows.schema)
 
     def save_wide_csv(
@@ -50,7 +52,7 @@ class ResultFolder:
         """Save several results side by side, each as CSV with a header."""
         paths = {name: self._replaceable(name) for name in reports}
         map_concurrently(
-            self.spark, lambda name: write_csv(reports[name], paths[name], mode="overwrite"), paths
+            self.spark, lambda name: self._write_csv(reports[name], paths[name]), paths
         )
 
     def require(self, *names: str) -> None:
@@ -59,6 +61,9 @@ class ResultFolder:
         if absent:
             raise MissingOutputError(f"Missing output in {self.path}: {', '.join(absent)}")
 
+    def _write_csv(self, rows: DataFrame, location: str) -> None:
+        write_csv(rows, location, mode="overwrite", compressed=self.compressed)
+
     def _replaceable(self, name: str) -> str:
         """A result's location, once it is known to hold nothing but an earlier result."""
         location = self.location(name)

@@ -34,3 +34,14 @@ def test_neither_trigrams_nor_keywords_are_broadcast(spark, market_dir, monkeypa
     chosen = all_queries()["select_universe"](spark, market_dir)
     for rows in (chosen, *tiles[0][:2]):
         assert not re.search(r"BroadcastHashJoin \[(trigram|keyword)\]", plan_of(rows))
+
+
+def assert_gzipped(folder):
+    """Its CSV parts take less than half the room of their text."""
+    parts = [part.read_bytes() for part in folder.glob("*/part-*")]
+    assert 2 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)
+
+
+def test_the_warehouse_compresses_its_csv_copies(spark, market_dir, tmp_path):
+    warehouse_load.rebuild_warehouse(spark.newSession(), market_dir, str(tmp_path))
+    assert_gzipped(tmp_path / "processed")
