@@ -1,6 +1,6 @@
 """Laying batches of changes over earlier rows. The changes carry the number of their ``batch``.
 
-The earlier rows are usually far more, so they are only filtered and never aggregated.
+The earlier rows are usually far more, so those that no change can touch are only filtered.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.frames import BROADCAST_ROWS
+
 
 def replace_rows(earlier: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each non-null key's row from the last batch that has one, or else its earlier row."""
@@ -18,8 +20,33 @@ def replace_rows(earlier: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     return earlier.join(changes.select(*key), list(key), "left_anti").unionByName(newest)
 
 
+def replace_days(earlier: DataFrame, changes: DataFrame, series: str) -> DataFrame:
+    """:func:`replace_rows` where no batch has two rows for one ``series``, ``year`` and ``date``.
+
+    Only the rows of days that several batches share are shuffled. The calendar bounds the list of
+    those days, so it is broadcast whatever the size of the table.
+    """
+    day = ["year", "date"]
+    rows = earlier.withColumn("batch", F.lit(-1)).unionByName(changes)
+    batches = rows.groupBy(*day).agg((F.min("batch") < F.max("batch")).alias("several"))
+    shared = F.broadcast(batches.where("several").select(*day))
+    values = [name for name in earlier.columns if name not in (*day, series)]
+    newest = (
+        rows.join(shared, day, "left_semi")
+        .groupBy(series, *day)
+        .agg(*(F.max_by(name, "batch").alias(name) for name in values))
+    )
+    return rows.join(shared, day, "left_anti").drop("batch").unionByName(newest)
+
+
 def replace_groups(earlier: DataFrame, changes: DataFrame, group: str) -> DataFrame:
-    """All rows of each group from the last batch that has any, even if they are fewer."""
+    """All rows of each group from the last batch that has any, even if they are fewer.
+
+    The replaced groups are counted first, or Spark would shuffle all earlier rows to meet a few.
+    """
     last = changes.groupBy(group).agg(F.max("batch").alias("batch"))
+    if not (groups := last.count()):
+        return earlier
+    last = last.hint("broadcast" if groups <= BROADCAST_ROWS else "merge")
     newest = changes.join(last, [group, "batch"], "left_semi").drop("batch")
     return earlier.join(last, group, "left_anti").unionByName(newest)

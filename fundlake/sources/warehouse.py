@@ -24,7 +24,7 @@ from fundlake.errors import WarehouseNotReadyError
 from fundlake.operators.dimensions import with_calendar_parts
 from fundlake.operators.frames import first_present
 from fundlake.operators.panel import expand_days, with_carried_until
-from fundlake.operators.updates import replace_groups, replace_rows
+from fundlake.operators.updates import replace_days, replace_groups
 from fundlake.runtime import checkpoint_counting
 from fundlake.sources import files
 from fundlake.sources.batch_folders import BatchFolders, Layout
@@ -33,7 +33,7 @@ from fundlake.sources.schemas import FILE_AND_LINE
 
 def _current_prices(earlier: DataFrame, batches: DataFrame) -> DataFrame:
     """Prices from files replace single days, and a fetched history all days of its fund."""
-    days = replace_rows(earlier, batches.where("version IS NULL"), ["year", "amfi_code", "date"])
+    days = replace_days(earlier, batches.where("version IS NULL"), "amfi_code")
     return replace_groups(days, batches.where("version IS NOT NULL"), "amfi_code")
 
 
@@ -139,7 +139,8 @@ class Warehouse:
 
     def columns(self, name: str) -> list[tuple[str, str]]:
         """A table's column names and types, without reading its rows."""
-        return self.table(name).dtypes
+        self.require(name)
+        return self.storage(name).read_newest().drop(*PROVENANCE).dtypes
 
     def storage(self, name: str) -> BatchFolders:
         """The folders behind a table, for other tools and for the jobs that keep it current."""

@@ -127,12 +127,14 @@ def _stored_days_near(arrived: DataFrame, table: BatchFolders) -> DataFrame:
     older_years = [year for year in stored_years if year < first_year]
     if not older_years:
         return recent
-    absent = arrived.select("amfi_code").distinct().subtract(recent.select("amfi_code").distinct())
+    absent = checkpoint(
+        arrived.select("amfi_code").distinct().subtract(recent.select("amfi_code").distinct())
+    )
     lowest, highest = absent.agg(F.min("amfi_code"), F.max("amfi_code")).first()
     if lowest is None:
         return recent
     older = table.read(older_years).where(F.col("amfi_code").between(lowest, highest))
-    return recent.unionByName(older.join(absent, "amfi_code", "left_semi"))
+    return recent.unionByName(join_narrow(older, absent, "amfi_code", "semi"))
 
 
 def _with_stored_neighbours(arrived: DataFrame, stored_days: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def _with_stored_neighbours(arrived: DataFrame, stored_days: DataFrame) -> DataF
     """
     starts = arrived.groupBy("amfi_code").agg(F.min("date").alias("first_arrived"))
     line_no = F.coalesce("line_no", F.expr(_LOADED))
-    days = stored_days.withColumn("line_no", line_no).join(starts, "amfi_code")
+    days = join_narrow(stored_days.withColumn("line_no", line_no), starts, "amfi_code", "inner")
     earlier = (
         days.where("date < first_arrived")
         .groupBy("amfi_code")

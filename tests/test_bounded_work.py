@@ -36,6 +36,23 @@ def test_neither_trigrams_nor_keywords_are_broadcast(spark, market_dir, monkeypa
         assert not re.search(r"BroadcastHashJoin \[(trigram|keyword)\]", plan_of(rows))
 
 
+def test_only_days_that_several_batches_have_are_shuffled(spark, frame):
+    first, second, third = (dt.date(2025, 1, day) for day in (1, 2, 3))
+    schema = "code long, year int, date date, nav double"
+    earlier = frame([(1, 2025, first, 1.0), (1, 2025, second, 1.0), (2, 2025, second, 5.0)], schema)
+    changes = frame(
+        [(1, 2025, second, 2.0, 0.0), (1, 2025, second, None, 1.0), (1, 2025, third, 3.0, 1.0)],
+        f"{schema}, batch double",
+    )
+    days = updates.replace_days(earlier, changes, "code")
+    assert {(row.code, row.date): row.nav for row in days.collect()} == {
+        (1, first): 1, (1, second): None, (1, third): 3, (2, second): 5
+    }
+    assert days.count() == 4
+    assert "Exchange" not in plan_of(days.select("*")).partition("LeftAnti")[0]
+    assert updates.replace_groups(earlier, changes.limit(0), "code") is earlier
+
+
 def assert_gzipped(folder):
     """Its CSV parts take less than half the room of their text."""
     parts = [part.read_bytes() for part in folder.glob("*/part-*")]
