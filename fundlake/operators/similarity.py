@@ -23,6 +23,8 @@ ship_to_executors(__name__)
 _TRIAL_FUNDS = 500
 # Pivots are compared with each other in strips of this many.
 _STRIP = 1024
+# A task takes this many shards of searching funds and as many of filed ones, some 100 MB each.
+_SHARDS_PER_TILE = 16
 
 
 def correlated_funds(
@@ -41,6 +43,9 @@ def correlated_funds(
     elsewhere can be missed. So trial funds are first compared with the whole market, and as many
     pivots are searched as it takes for a ``recall`` of their peers to be within ``tolerance`` of
     their true last place.
+
+    Pivots are searched in packs that fill a tile, so a fund's series is shuffled once per pack and
+    not once per pivot. No matrix product is larger than ``shard_size`` squared.
     """
     series = checkpoint(_recent_returns(panel, days))
     series = series.where(F.col("last_date") == series.agg(F.max("last_date")).first()[0])
@@ -60,19 +65,23 @@ def correlated_funds(
     located = checkpoint(
         series.mapInArrow(locate, "amfi_code bigint, returns array<double>, pivots array<bigint>")
     )
-    searching = located.select("amfi_code", "returns", F.explode("pivots").alias("pivot"))
+    tile_size = shard_size * _SHARDS_PER_TILE
+    # Packs are uneven, and leaving a fifth free spares most of them a second shard.
+    packs = max(math.ceil(funds / (0.8 * tile_size)), 1)
+    searched_packs = F.array_distinct(F.transform("pivots", lambda pivot: pivot % packs))
+    searching = located.withColumn("pack", F.explode(searched_packs))
     # Copies of a series tie as peers, so a few of them stand in for the rest at no loss.
-    filed = top_per_group(located, ["returns"], ["amfi_code"], count + 1).select(
-        "amfi_code", "returns", F.col("pivots")[0].alias("pivot")
+    filed = top_per_group(located, ["returns"], ["amfi_code"], count + 1).selectExpr(
+        "amfi_code", "returns", "pivots[0] AS pivot", f"pivots[0] % {packs} AS pack"
     )
-    sizes = checkpoint(group_sizes(searching, filed, "pivot"))
+    sizes = F.broadcast(checkpoint(group_sizes(searching, filed, "pack")))
     closest = compare_in_tiles(
-        searching.join(sizes, "pivot"),
-        filed.join(sizes, "pivot"),
-        "pivot",
+        searching.join(sizes, "pack"),
+        filed.join(sizes, "pack"),
+        "pack",
         ("amfi_code", "amfi_code"),
-        shard_size,
-        lambda funds, peers: _closest_in_tile(funds, peers, count),
+        tile_size,
+        lambda funds, peers: _closest_in_tile(funds, peers, count, shard_size),
         "amfi_code bigint, peer_code bigint, correlation double",
     )
     ranked = top_per_group(closest, ["amfi_code"], [F.desc("correlation"), "peer_code"], count)
@@ -163,18 +172,41 @@ def _probes_needed(
     return int(np.quantile(-best_of_market(earliness), recall, method="higher"))
 
 
-def _closest_in_tile(funds: pa.Table, peers: pa.Table, count: int) -> pa.Table:
+def _closest_in_tile(funds: pa.Table, peers: pa.Table, count: int, shard_size: int) -> pa.Table:
+    """Each fund's ``count`` best peers among those filed under the pivots that it searches."""
+    if not (len(funds) and len(peers)):
+        return pa.table({})
     peers = peers.sort_by("amfi_code")
     codes, peer_codes = funds["amfi_code"].to_numpy(), peers["amfi_code"].to_numpy()
-    correlations = inner_products(_directions(funds["returns"]), _directions(peers["returns"]))
-    best = _highest(correlations, count + 1)
-    fund, choice = np.nonzero(codes[:, None] != peer_codes[best])
-    peer = best[fund, choice]
+    searched, homes = to_matrix(funds["pivots"]), peers["pivot"].to_numpy()
+    directions = _directions(funds["returns"])
+    best = np.full((len(funds), count), -np.inf)
+    best_codes = np.zeros(best.shape, np.int64)
+
+    def shards(chosen: np.ndarray) -> list[np.ndarray]:
+        rows = np.flatnonzero(chosen)
+        return [rows[start : start + shard_size] for start in range(0, len(rows), shard_size)]
+
+    for pivot in np.unique(homes):
+        for right in shards(homes == pivot):
+            filed = _directions(peers["returns"].take(right))
+            for left in shards((searched == pivot).any(axis=1)):
+                correlations = directions[left] @ filed.T
+                top = _highest(correlations, count + 1)
+                found = np.clip(np.take_along_axis(correlations, top, axis=1), -1, 1)
+                found_codes = peer_codes[right][top]
+                found[found_codes == codes[left, None]] = -np.inf
+                found = np.hstack([best[left], found])
+                found_codes = np.hstack([best_codes[left], found_codes])
+                kept = np.lexsort((found_codes, -found))[:, :count]
+                best[left] = np.take_along_axis(found, kept, axis=1)
+                best_codes[left] = np.take_along_axis(found_codes, kept, axis=1)
+    fund, place = np.nonzero(best != -np.inf)
     return pa.table(
         {
             "amfi_code": codes[fund],
-            "peer_code": peer_codes[peer],
-            "correlation": np.clip(correlations[fund, peer], -1, 1),
+            "peer_code": best_codes[fund, place],
+            "correlation": best[fund, place],
         }
     )
 

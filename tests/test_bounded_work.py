@@ -36,6 +36,22 @@ def test_neither_trigrams_nor_keywords_are_broadcast(spark, market_dir, monkeypa
         assert not re.search(r"BroadcastHashJoin \[(trigram|keyword)\]", plan_of(rows))
 
 
+def test_a_series_is_sent_once_for_all_the_pivots_of_a_pack(spark, monkeypatch):
+    codes, days = np.divmod(np.arange(300 * 20), 20)
+    returns = np.random.default_rng(3).normal(0, 0.01, len(codes))
+    table = pa.table({"amfi_code": codes, "day": days, "daily_return": returns})
+    daily = spark.createDataFrame(table).selectExpr(
+        "*", "date_from_unix_date(day) AS date", "date_from_unix_date(19) AS last_date"
+    )
+    tiles = calls_of(monkeypatch, similarity, "compare_in_tiles")
+    one_pack, several = (
+        similarity.correlated_funds(daily, days=20, shard_size=size).drop("correlation")
+        for size in (2000, 7)
+    )
+    assert tiles[0][0].count() == 300
+    assert tuples(one_pack) == tuples(several)
+
+
 def test_only_days_that_several_batches_have_are_shuffled(spark, frame):
     first, second, third = (dt.date(2025, 1, day) for day in (1, 2, 3))
     schema = "code long, year int, date date, nav double"
