@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.parsing import is_finite_positive, parse_date
-from fundlake.functions.statistics import tie_rounded
+from fundlake.functions.statistics import TIE_DECIMALS, tie_rounded
 from fundlake.operators.frames import lookup
 from fundlake.operators.positions import LEAST_UNITS
+from fundlake.runtime import ship_to_executors
+
+ship_to_executors(__name__)
+
+# Shares that are further apart than this cannot be equal once they are rounded.
+_TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
+_LEADERS = (
+    "investor_id string, total double, stock_symbol string, value double, "
+    "stock_count bigint, stock_value double, overlap_value double"
+)
 
 
 def latest_stakes(holdings: DataFrame) -> DataFrame:
@@ -33,32 +48,86 @@ def stock_exposure(positions: DataFrame, stakes: DataFrame) -> DataFrame:
     ``overlap_value`` is the exposure to stocks that two or more of the funds hold. Weights are not
     rescaled, and ``top_share`` is of ``portfolio_value``, which includes funds without stakes.
 
-    Exposures are summed per investor and stock before they are gathered, so a pooled account
-    comes to one row per listed stock however many funds it holds.
+    A position is shuffled to its investor as one row with its fund's stakes. Tasks sum those batch
+    by batch, so even of a pooled account they hold no more than one row per listed stock.
     """
     stake = F.struct("stock_symbol", "weight_pct")
     portfolios = stakes.groupBy("amfi_code").agg(F.collect_list(stake).alias("stakes"))
     held = lookup(positions.where(F.col("units") >= LEAST_UNITS), portfolios, "amfi_code", "left")
-    # A stake without a symbol stands for the whole position, so that positions are read only once.
-    whole = F.expr("named_struct('stock_symbol', string(NULL), 'weight_pct', 100d)")
-    listed = F.array_append(F.coalesce("stakes", F.array()), whole)
-    exposures = (
-        held.select("investor_id", "current_value", F.inline(listed))
-        .groupBy("investor_id", "stock_symbol")
-        .agg(F.expr("sum(current_value * weight_pct / 100) AS value"), F.count("*").alias("funds"))
-        .selectExpr(
-            "* EXCEPT (value)",
-            "nvl2(stock_symbol, value, NULL) AS value",
-            "max(nvl2(stock_symbol, NULL, value)) OVER (PARTITION BY investor_id) AS total",
+    no_stake = "named_struct('stock_symbol', string(NULL), 'weight_pct', double(NULL))"
+    leaders = (
+        held.selectExpr(
+            "investor_id",
+            "current_value",
+            f"coalesce(stakes, array({no_stake})) AS stakes",
+            "sum(current_value) OVER (PARTITION BY investor_id) AS total",
         )
+        .sortWithinPartitions("investor_id")
+        .mapInArrow(_leading_stocks, _LEADERS)
         .withColumn("share", F.try_divide("value", "total"))
     )
     top = F.min(F.struct(F.isnull("stock_symbol"), -tie_rounded("share"), "stock_symbol", "share"))
-    return exposures.groupBy("investor_id").agg(
+    return leaders.groupBy("investor_id").agg(
         F.max("total").alias("portfolio_value"),
-        F.count("stock_symbol").alias("stock_count"),
-        F.expr("coalesce(sum(value), 0) AS stock_value"),
-        F.expr("coalesce(sum(value) FILTER (WHERE funds > 1), 0) AS overlap_value"),
+        F.max("stock_count").alias("stock_count"),
+        F.expr("coalesce(max(stock_value), 0) AS stock_value"),
+        F.expr("coalesce(max(overlap_value), 0) AS overlap_value"),
         top["stock_symbol"].alias("top_stock"),
         top["share"].alias("top_share"),
     )
+
+
+def _leading_stocks(positions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each investor's totals, beside every stock whose share could round to the largest."""
+    for stocks in _stocks_by_investor(positions):
+        share = pa.array(_shares(stocks), from_pandas=True)
+        overlap = pc.if_else(pc.greater(stocks["funds"], 1), stocks["value"], None)
+        figures = {"stock_symbol": "count", "value": "sum", "overlap": "sum", "share": "max"}
+        totals = (
+            stocks.append_column("overlap", overlap)
+            .append_column("share", share)
+            .group_by("investor_id", use_threads=False)
+            .aggregate(list(figures.items()))
+        )
+        totals = totals.take(pc.index_in(stocks["investor_id"], totals["investor_id"]))
+        behind = pc.less(share, pc.subtract(totals["share_max"], _TIE_MARGIN)).fill_null(False)
+        yield from (
+            stocks.drop_columns("funds")
+            .append_column("stock_count", totals["stock_symbol_count"])
+            .append_column("stock_value", totals["value_sum"])
+            .append_column("overlap_value", totals["overlap_sum"])
+            .filter(pc.invert(behind))
+            .to_batches()
+        )
+
+
+def _stocks_by_investor(positions: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The ``value`` and number of ``funds`` per investor and stock, in tables of whole investors.
+
+    Positions come sorted by investor, so only a batch's last investor can go on in the next.
+    """
+    key, unfinished = ["investor_id", "total", "stock_symbol"], []
+    for batch in positions:
+        stakes = batch["stakes"].flatten()
+        held = batch.drop_columns("stakes").take(pc.list_parent_indices(batch["stakes"]))
+        value = pc.divide(pc.multiply(held["current_value"], stakes.field("weight_pct")), 100.0)
+        exposures = pa.table(
+            [held["investor_id"], held["total"], stakes.field("stock_symbol"), value],
+            [*key, "value"],
+        ).append_column("funds", pa.repeat(1, len(held)))
+        stocks = (
+            pa.concat_tables([*unfinished, exposures])
+            .group_by(key, use_threads=False)
+            .aggregate([("value", "sum"), ("funds", "sum")])
+            .select([*key, "value_sum", "funds_sum"])
+            .rename_columns(exposures.column_names)
+        )
+        is_last = pc.is_in(stocks["investor_id"], batch["investor_id"][-1:])
+        unfinished = [stocks.filter(is_last)]
+        yield stocks.filter(pc.invert(is_last))
+    yield from unfinished
+
+
+def _shares(stocks: pa.Table) -> np.ndarray:
+    with np.errstate(all="ignore"):
+        return stocks["value"].to_numpy() / stocks["total"].to_numpy()

@@ -22,3 +22,20 @@ def test_overlap_needs_two_funds_and_equal_shares_go_to_the_first_symbol(frame):
         close_to(("both", 500, 2, 80, 40, "A", 0.08)),
         ("cash", 50, 0, 0, 0, None, None),
     ]
+
+
+def test_an_investor_is_summed_across_batches_without_a_row_per_stock_in_spark(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    positions = session.range(60).selectExpr(
+        "string(id DIV 20) AS investor_id", "id % 20 AS amfi_code", "1d AS units", "5d AS value"
+    )
+    stakes = session.range(20).selectExpr(
+        "id AS amfi_code",
+        "stack(3, 'A', 10d, 'B', 10.000000001d, string(id), 30d) AS (stock_symbol, weight_pct)",
+    )
+    found = stock_exposure(positions.withColumnRenamed("value", "current_value"), stakes)
+    found.explain()
+    assert "Generate inline" not in capsys.readouterr().out
+    expected = (100, 22, 50.000000001, 20.000000001, "A", 0.1)
+    assert tuples(found) == [close_to((investor, *expected)) for investor in "012"]
