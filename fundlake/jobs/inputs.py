@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators import cleaning, dimensions, panel
 from fundlake.operators.frames import join_narrow
-from fundlake.sources import schemas
+from fundlake.sources import files, schemas
 from fundlake.sources.raw import RawFolder
 
+# Filled to every calendar day and sorted, prices take some thirty times their size in a file.
+PRICE_BYTES_PER_TASK = 4 << 20
+
 
 class Inputs(RawFolder):
     """A raw folder with a lazy, cleaned view of each dataset. Nothing is read until it is used.
@@ -37,6 +40,17 @@ class Inputs(RawFolder):
             raw = join_narrow(raw, funds.select("amfi_code"), "amfi_code", "semi")
         return cleaning.clean_prices(raw)
 
+    def prices_by_fund(self) -> DataFrame:
+        """:meth:`prices` in tasks of whole funds, for steps that sort the filled calendar.
+
+        Spark sizes tasks by their compressed input, which the calendar then multiplies. Here their
+        number follows the size of the price file, so that each holds about the same at any size.
+        """
+        (path,) = self.require(schemas.NAV_HISTORY)
+        tasks = files.size_in_bytes(self.spark, path) // PRICE_BYTES_PER_TASK
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.prices().repartition(max(tasks, cores), "amfi_code") if tasks else self.prices()
+
     def daily_prices(self, funds: DataFrame | None = None) -> DataFrame:
         """Prices on every calendar day, of all funds or of some."""
         return panel.fill_calendar(self.prices(funds))
@@ -47,7 +61,7 @@ class Inputs(RawFolder):
 
     def returns(self) -> DataFrame:
         """Returns on every calendar day but a fund's first."""
-        return panel.daily_returns(self.prices())
+        return panel.daily_returns(self.prices_by_fund())
 
     def closes(self) -> DataFrame:
         """One close per market index and day."""

@@ -52,6 +52,13 @@ def test_a_series_is_sent_once_for_all_the_pivots_of_a_pack(spark, monkeypatch):
     assert tuples(one_pack) == tuples(several)
 
 
+def test_more_prices_are_sorted_by_more_tasks(spark, market_dir, monkeypatch):
+    size = inputs.files.size_in_bytes(spark, f"{market_dir}/nav_history.parquet")
+    monkeypatch.setattr(inputs, "PRICE_BYTES_PER_TASK", 100)
+    plan = plan_of(all_queries()["rolling_sharpe"](spark, market_dir))
+    assert f"hashpartitioning(amfi_code, {size // 100}), REPARTITION_BY_NUM" in plan
+
+
 def test_only_days_that_several_batches_have_are_shuffled(spark, frame):
     first, second, third = (dt.date(2025, 1, day) for day in (1, 2, 3))
     schema = "code long, year int, date date, nav double"
