@@ -47,7 +47,7 @@ _SOURCES = {
 }
 # How the tables are built that follow from raw datasets alone.
 _RECIPES = {
-    "fact_nav": lambda inputs: settled_days(inputs.prices()),
+    "fact_nav": lambda inputs: settled_days(inputs.prices_by_fund()),
     "fact_transactions": Inputs.transactions,
     "dim_fund": Inputs.funds,
     "fact_performance": Inputs.performance,

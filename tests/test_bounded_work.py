@@ -59,6 +59,14 @@ def test_more_prices_are_sorted_by_more_tasks(spark, market_dir, monkeypatch):
     assert f"hashpartitioning(amfi_code, {size // 100}), REPARTITION_BY_NUM" in plan
 
 
+def test_more_prices_are_stored_by_more_tasks(spark, market_dir, tmp_path, monkeypatch):
+    size = inputs.files.size_in_bytes(spark, f"{market_dir}/nav_history.parquet")
+    monkeypatch.setattr(inputs, "PRICE_BYTES_PER_TASK", size // 20)
+    created = calls_of(monkeypatch, warehouse_load.BatchFolders, "create")
+    warehouse_load.load_tables(spark, market_dir, str(tmp_path), ["fact_nav"])
+    assert created[0][1].rdd.getNumPartitions() >= 20
+
+
 def test_only_days_that_several_batches_have_are_shuffled(spark, frame):
     first, second, third = (dt.date(2025, 1, day) for day in (1, 2, 3))
     schema = "code long, year int, date date, nav double"
