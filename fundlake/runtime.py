@@ -40,6 +40,8 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows that hold whole texts or histories reach Python in batches of bounded size.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # A task writes to each year's file as the rows come, instead of holding them all to sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Lets equal steps of different queries share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -67,6 +67,16 @@ def test_more_prices_are_stored_by_more_tasks(spark, market_dir, tmp_path, monke
     assert created[0][1].rdd.getNumPartitions() >= 20
 
 
+def test_transactions_are_stored_by_year_without_a_sort(spark, market_dir, tmp_path):
+    warehouse = warehouse_load.load_tables(spark, market_dir, str(tmp_path), ["fact_transactions"])
+    assert len(warehouse.storage("fact_transactions").years()) > 1
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(n).physicalPlanDescription() for n in reversed(range(runs.size())))
+    write = next(plan for plan in plans if "WriteFiles" in plan and str(tmp_path) in plan)
+    assert "Sort" not in write
+
+
 def test_only_days_that_several_batches_have_are_shuffled(spark, frame):
     first, second, third = (dt.date(2025, 1, day) for day in (1, 2, 3))
     schema = "code long, year int, date date, nav double"
