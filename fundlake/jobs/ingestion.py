@@ -38,14 +38,17 @@ def processed_name(dataset: Dataset) -> str:
     return f"{dataset.name}_clean"
 
 
-def land_as_csv(spark: SparkSession, input_dir: str, landing_dir: str) -> None:
+def land_as_csv(
+    spark: SparkSession, input_dir: str, landing_dir: str, compressed: bool = False
+) -> None:
     """Deliver the raw datasets, unchanged, as numbered CSV datasets with headers."""
     raw = RawFolder(spark, input_dir)
-    map_concurrently(
-        spark,
-        lambda dataset: write_csv(raw.scan(dataset), files.join(landing_dir, dataset.csv_name)),
-        _delivered_datasets(raw),
-    )
+
+    def land(dataset: Dataset) -> None:
+        path = files.join(landing_dir, dataset.csv_name)
+        write_csv(raw.scan(dataset), path, compressed=compressed)
+
+    map_concurrently(spark, land, _delivered_datasets(raw))
 
 
 def ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ _LARGE_INPUTS = (NAV_HISTORY, INVESTOR_TRANSACTIONS, PORTFOLIO_HOLDINGS)
 
 def raw_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the inputs as CSV, read them into typed tables and profile every column."""
-    return ingestion.ingest(spark, _landed(spark, data_dir), scratch_dir(spark, "typed"))
+    landing_dir = _landed(spark, data_dir, compressed=True)
+    return ingestion.ingest(spark, landing_dir, scratch_dir(spark, "typed"))
 
 
 def raw_file_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named({d.name: quality.estimated_cardinality(raw.scan(d)) for d in _LARGE_INPUTS})
 
 
-def _landed(spark: SparkSession, data_dir: str) -> str:
+def _landed(spark: SparkSession, data_dir: str, compressed: bool = False) -> str:
     landing_dir = scratch_dir(spark, "landing")
-    ingestion.land_as_csv(spark, data_dir, landing_dir)
+    ingestion.land_as_csv(spark, data_dir, landing_dir, compressed)
     return landing_dir

@@ -103,3 +103,10 @@ def assert_gzipped(folder):
 def test_the_warehouse_compresses_its_csv_copies(spark, market_dir, tmp_path):
     warehouse_load.rebuild_warehouse(spark.newSession(), market_dir, str(tmp_path))
     assert_gzipped(tmp_path / "processed")
+
+
+def test_compressed_deliveries_keep_every_row(spark, market_dir, tmp_path):
+    ingestion.land_as_csv(spark, market_dir, str(tmp_path), compressed=True)
+    assert_gzipped(tmp_path)
+    landed, given = (inputs.Inputs(spark, path).prices() for path in (str(tmp_path), market_dir))
+    assert tuples(landed) == tuples(given)
