@@ -88,8 +88,8 @@ def deduplicate(
 
 
 def export_processed(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Publish cleaned prices, transactions and performance as CSV, and describe what was saved."""
-    inputs, results = Inputs(spark, input_dir), ResultFolder(spark, output_dir)
+    """Publish cleaned prices, transactions and performance as gzipped CSV, and describe them."""
+    inputs, results = Inputs(spark, input_dir), ResultFolder(spark, output_dir, compressed=True)
     datasets = (schemas.NAV_HISTORY, schemas.INVESTOR_TRANSACTIONS, schemas.SCHEME_PERFORMANCE)
     inputs.require(*datasets)
     cleaned = {

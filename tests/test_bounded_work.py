@@ -110,3 +110,8 @@ def test_compressed_deliveries_keep_every_row(spark, market_dir, tmp_path):
     assert_gzipped(tmp_path)
     landed, given = (inputs.Inputs(spark, path).prices() for path in (str(tmp_path), market_dir))
     assert tuples(landed) == tuples(given)
+
+
+def test_exports_are_compressed(spark, market_dir, tmp_path):
+    ingestion.export_processed(spark, market_dir, str(tmp_path))
+    assert_gzipped(tmp_path)
