@@ -56,6 +56,7 @@ def inferred_type(value: Column) -> Column:
     """Aggregate: the narrowest type that holds all values; ``string`` if there is none or no value.
 
     Each value gives the set of its possible types as bits, so that tasks combine them by AND.
+    Its length and first character decide which patterns are worth trying, usually one or none.
     """
     bits = {name: 1 << place for place, name in enumerate(_WIDER_TYPES)}
     fits = {name: bits[name] + sum(map(bits.get, wider)) for name, wider in _WIDER_TYPES.items()}
@@ -64,12 +65,17 @@ def inferred_type(value: Column) -> Column:
         return F.when(value.try_cast(name).isNotNull(), fits[name])
 
     whole_number = F.coalesce(if_castable("int"), if_castable("bigint"), F.lit(fits["double"]))
+    length = F.octet_length(value)
+    # White space, signs, the point and the digits all sort before the colon.
+    numeric = (value < ":") | value.startswith("NaN") | value.startswith("Inf")
+    date = (length == 10) & numeric & value.rlike(rf"\A{_DATE}\z")
+    timestamp = (length == 19) & numeric & value.rlike(rf"\A{_DATE}[T ][\d:]{{8}}\z")
     possible = F.bit_and(
-        F.when(value.rlike(r"\A[+-]?\d++\z"), whole_number)
-        .when(value.rlike(_DOUBLE), fits["double"])
-        .when(value.rlike(rf"\A{_DATE}\z"), F.zeroifnull(if_castable("date")))
-        .when(value.rlike(rf"\A{_DATE}[T ][\d:]{{8}}\z"), F.zeroifnull(if_castable("timestamp")))
-        .when(value.rlike(r"\A(?i:true|false)\z"), fits["boolean"])
+        F.when(date, F.zeroifnull(if_castable("date")))
+        .when(timestamp, F.zeroifnull(if_castable("timestamp")))
+        .when(numeric & ~value.contains(".") & value.rlike(r"\A[+-]?\d++\z"), whole_number)
+        .when(numeric & value.rlike(_DOUBLE), fits["double"])
+        .when(length.isin(4, 5) & value.rlike(r"\A(?i:true|false)\z"), fits["boolean"])
         .when(value != "", 0)
     )
     named = (F.when(possible.bitwiseAND(bit) > 0, name) for name, bit in bits.items())

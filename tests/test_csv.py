@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from fundlake.functions.csv_text import inferred_type
 from fundlake.jobs import arrivals, inspection
 from fundlake.sources import csv_records, schemas
 from fundlake.sources.batch_folders import BatchFolders
@@ -121,3 +122,20 @@ def test_the_ledger_enters_each_file_once_and_every_record_can_be_traced(
         ("9", "1", "a\nb"), ("0", "2", None), ("4", "y", None), ("9", "1", "a\nb")
     ]
     assert records[0].file.endswith("/a.csv") and "notes.txt" in caplog.text
+
+
+def test_types_are_told_with_cheap_tests_before_any_pattern(spark):
+    kinds = {
+        "int": ["+1", "1234567890"],
+        "bigint": ["1234567890123456789"],
+        "double": ["\t1 ", ".5", "1.", "1e3", "NaN", "Inf", "-Inf", "Infinity", "9" * 19],
+        "date": ["2024-02-29"],
+        "timestamp": ["2024-02-29T01:02:03"],
+        "boolean": ["True", "false"],
+        "string": ["Info", "2023-02-29", "é", ":"],
+    }
+    cases = [(text, kind) for kind, texts in kinds.items() for text in texts]
+    rows = spark.createDataFrame(cases, "text string, kind string")
+    inferred = inferred_type(F.col("text"))
+    assert dict(rows.groupBy("text").agg(inferred).collect()) == dict(cases)
+    assert "WHEN rlike" not in str(inferred)
