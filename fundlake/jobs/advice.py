@@ -1,4 +1,8 @@
-"""Saved efficient frontiers and maximum-Sharpe portfolios, for requests and for universes."""
+"""Saved efficient frontiers and maximum-Sharpe portfolios, for requests and for universes.
+
+Requests and fund names are joined by merging. Spark judges them by their compressed files, and
+would otherwise gather them whole on the driver, once for every join.
+"""
 
 from __future__ import annotations
 
@@ -98,8 +102,9 @@ def publish_weight_sheets(
     choices = _choose_funds(inputs, _requests(inputs, keywords))
     assignments, optima = _optimise_choices(inputs, choices, points, conventions)
     solved = optimizer.max_sharpe(optima, assignments).where("status = 'ok'")
-    texts = sheets.weight_sheets(optima.join(solved, "universe_id", "left_semi"), inputs.funds())
-    by_request = lookup(assignments, checkpoint(texts), "universe_id").drop("universe_id")
+    funds = inputs.funds().hint("merge")
+    texts = sheets.weight_sheets(optima.join(solved, "universe_id", "left_semi"), funds)
+    by_request = _per_request(assignments, checkpoint(texts))
     saved = ResultFolder(spark, output_dir).save_table(
         SHEETS_OUTPUT, by_request.orderBy("request_id")
     )
@@ -145,6 +150,11 @@ def _requests(inputs: Inputs, keywords: Sequence[str] | None) -> DataFrame:
     return inputs.spark.range(1).toDF("request_id").withColumn("fund_keywords", wanted)
 
 
+def _per_request(assignments: DataFrame, results: DataFrame) -> DataFrame:
+    """The results of each universe, once for every request that has it."""
+    return lookup(assignments.hint("merge"), results, "universe_id").drop("universe_id")
+
+
 def _choose_funds(inputs: Inputs, requests: DataFrame) -> DataFrame:
     """The sorted ``funds`` of each request that has any, and whether they are ``undecided``."""
     inputs.require(FUND_MASTER, NAV_HISTORY)
@@ -169,7 +179,7 @@ def _optimise_choices(
     """
     decided = choices.where(~F.col(UNDECIDED)).drop(UNDECIDED)
     shared = decided.groupBy("funds").agg(F.min("request_id").alias("universe_id"))
-    assignments = checkpoint(lookup(decided, shared, "funds"))
+    assignments = checkpoint(lookup(decided.hint("merge"), shared, "funds"))
     universes = assignments.where("request_id = universe_id").select(
         "universe_id", F.explode("funds").alias("amfi_code")
     )

@@ -127,7 +127,8 @@ def _candidates(master: DataFrame) -> DataFrame:
 def _first_priced(candidates: DataFrame, valid_prices: DataFrame, count: int) -> DataFrame:
     """One row with an array of the ``count`` candidates that come first in the price file."""
     first_lines = valid_prices.groupBy("amfi_code").agg(F.min("line_no").alias("place"))
-    earliest = candidates.drop("place").join(first_lines, "amfi_code").orderBy("place").limit(count)
+    priced = candidates.drop("place").join(first_lines.hint("merge"), "amfi_code")
+    earliest = priced.orderBy("place").limit(count)
     return earliest.agg(F.collect_list(F.struct("amfi_code", "fund_name", "place")))
 
 

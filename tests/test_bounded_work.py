@@ -115,3 +115,27 @@ def test_compressed_deliveries_keep_every_row(spark, market_dir, tmp_path):
 def test_exports_are_compressed(spark, market_dir, tmp_path):
     ingestion.export_processed(spark, market_dir, str(tmp_path))
     assert_gzipped(tmp_path)
+
+
+def broadcast_columns(spark, name, data_dir):
+    """The names of the columns in all broadcasts that are planned while a query runs."""
+
+    def plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        own = (run for run in map(runs.apply, range(runs.size())) if run.description() == name)
+        return "\n".join(run.physicalPlanDescription() for run in own)
+
+    spark.sparkContext.setJobDescription(name)
+    try:
+        all_queries()[name](spark, data_dir).collect()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    assert "request_id" in (text := plans())
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", text)
+    return set(re.findall(r"(\w+)#", " ".join(sent)))
+
+
+def test_weight_sheets_broadcast_neither_requests_nor_names(spark, market_dir):
+    sent = broadcast_columns(spark, "frontier_weight_sheets", market_dir)
+    assert not sent & {"request_id", "funds", "fund_name", "csv"}
