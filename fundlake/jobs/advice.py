@@ -58,26 +58,25 @@ def run_portfolio_optimizer(
     requests = _requests(inputs, keywords)
     choices = _choose_funds(inputs, requests)
     assignments, optima = _optimise_choices(inputs, choices, points, conventions)
-
-    def per_request(results: DataFrame) -> DataFrame:
-        return lookup(assignments, results, "universe_id").drop("universe_id")
-
     frontiers = optimizer.frontier(optima)
     calmest = frontiers.groupBy("universe_id").agg(F.min("volatility").alias("lowest"))
-    best = optimizer.max_sharpe(optima, assignments).join(calmest, "universe_id", "left")
+    best = optimizer.max_sharpe(optima, assignments).join(
+        calmest.hint("merge"), "universe_id", "left"
+    )
     summary = checkpoint(
         requests.select("request_id")
-        .join(per_request(best), "request_id", "left")
-        .join(choices.drop("funds"), "request_id", "left")
+        .join(_per_request(assignments, best).hint("merge"), "request_id", "left")
+        .join(choices.drop("funds").hint("merge"), "request_id", "left")
         .withColumn("status", F.when(F.col(UNDECIDED), UNDECIDED).otherwise(F.col("status")))
         .fillna({"status": "insufficient_data"})
         .withColumn("lowest_frontier_volatility", F.expr("if(status = 'ok', lowest, NULL)"))
         .drop("lowest", UNDECIDED)
     )
-    allocation = with_fund(optimizer.allocations(summary, "request_id"), inputs.funds())
+    funds = inputs.funds().hint("merge")
+    allocation = with_fund(optimizer.allocations(summary, "request_id"), funds)
     ResultFolder(spark, output_dir).publish(
         {
-            FRONTIER_OUTPUT: per_request(frontiers),
+            FRONTIER_OUTPUT: _per_request(assignments, frontiers),
             SUMMARY_OUTPUT: summary,
             ALLOCATION_OUTPUT: allocation.select("request_id", "amfi_code", "fund_name", "weight"),
         }

@@ -139,3 +139,8 @@ def broadcast_columns(spark, name, data_dir):
 def test_weight_sheets_broadcast_neither_requests_nor_names(spark, market_dir):
     sent = broadcast_columns(spark, "frontier_weight_sheets", market_dir)
     assert not sent & {"request_id", "funds", "fund_name", "csv"}
+
+
+def test_the_optimizer_broadcasts_neither_requests_nor_names(spark, market_dir):
+    sent = broadcast_columns(spark, "portfolio_optimizer_run", market_dir)
+    assert not sent & {"request_id", "funds", "fund_name", "target_return"}
