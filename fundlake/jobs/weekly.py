@@ -39,7 +39,9 @@ def publish_weekly_summary(
     latest = warehouse.latest_price_date() or dt.date.today()
     first_day = latest - dt.timedelta(days=days_back)
     prices = warehouse.table("fact_nav", since=first_day - dt.timedelta(days=1))
-    summary = price_reports.weekly_summary(prices, warehouse.table("dim_fund"), first_day)
+    # Both sides have a row per fund, so gathering the names on the driver would save nothing.
+    funds = warehouse.table("dim_fund").hint("merge")
+    summary = price_reports.weekly_summary(prices, funds, first_day)
     ordered = summary.orderBy(F.desc("avg_daily_return"), "amfi_code")
     return ResultFolder(spark, output_dir).save_table(SUMMARY_OUTPUT, ordered)
 

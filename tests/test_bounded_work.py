@@ -144,3 +144,8 @@ def test_weight_sheets_broadcast_neither_requests_nor_names(spark, market_dir):
 def test_the_optimizer_broadcasts_neither_requests_nor_names(spark, market_dir):
     sent = broadcast_columns(spark, "portfolio_optimizer_run", market_dir)
     assert not sent & {"request_id", "funds", "fund_name", "target_return"}
+
+
+def test_the_weekly_run_broadcasts_neither_requests_nor_names(spark, market_dir):
+    sent = broadcast_columns(spark, "weekly_run", market_dir)
+    assert not sent & {"request_id", "funds", "fund_name", "target_return"}
