@@ -11,12 +11,21 @@ from pyspark.sql import functions as F
 from fundlake.errors import MissingInputError
 from fundlake.functions.labels import normalize_kyc_status, normalize_transaction_type
 from fundlake.functions.parsing import parse_date, parse_number
-from fundlake.operators.frames import first_per_key, first_present, lookup, with_columns_once
+from fundlake.operators.frames import (
+    counted_narrow,
+    first_per_key,
+    first_present,
+    lookup,
+    with_columns_once,
+)
 
 # Inclusive bounds, in percent, of an acceptable expense ratio and a plausible one-year return.
 EXPENSE_RATIO_RANGE = (0.1, 2.5)
 ONE_YEAR_RETURN_RANGE = (-50.0, 100.0)
 
+# More rows than a century has days: a fund that has so many repeats its days.
+CROWDED_FUND_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class RowRules:
@@ -62,6 +71,19 @@ def valid_prices(nav_history: DataFrame) -> DataFrame:
     )
 
 
+def thin_crowded_funds(prices: DataFrame, codes: DataFrame) -> DataFrame:
+    """:func:`valid_prices` made safe to shuffle by fund: crowded funds keep each day's first only.
+
+    Funds are counted in ``codes``, which may be the raw rows, so that nothing is parsed for that.
+    """
+    sizes = codes.where("amfi_code IS NOT NULL").groupBy("amfi_code").count()
+    crowded, count = counted_narrow(sizes.where(F.col("count") > CROWDED_FUND_ROWS).drop("count"))
+    if not count:
+        return prices
+    thinned = first_per_key(prices.join(crowded, "amfi_code", "semi"), ["amfi_code", "date"])
+    return prices.join(crowded, "amfi_code", "anti").unionByName(thinned)
+
+
 def first_prices(nav_history: DataFrame) -> DataFrame:
     """The first usable price of each fund and day, with the ``line_no`` that it came from."""
     return first_per_key(valid_prices(nav_history), ["amfi_code", "date"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
@@ -14,6 +15,9 @@ from fundlake.runtime import checkpoint_counting
 # Tables of a few short columns are broadcast up to this many rows, some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# A task that sorts or groups short rows gets about this many, which it holds without spilling.
+ROWS_PER_TASK = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same columns."""
@@ -59,6 +63,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "line_no")
     return rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in others))
 
 
+def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Hash-partition about ``count`` rows into tasks of about ``ROWS_PER_TASK`` or fewer.
+
+    Spark sizes tasks by their compressed bytes, of which repetitive rows take very few.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(count / ROWS_PER_TASK), cores), *keys)
+
+
 def in_file_order(rows: DataFrame, parts: int) -> list[DataFrame]:
     """Cut rows into equally wide, gap-free ranges of ``line_no``; every row is in exactly one."""
     if parts < 1:

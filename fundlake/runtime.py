@@ -66,6 +66,11 @@ def tune_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """How stored tables are compressed: as the session has chosen, or else by Zstandard."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlake.errors import StaleCheckpointError
+from fundlake.runtime import parquet_codec
 from fundlake.sources import files
 
 # Rows that have to be combined on every read are compacted after this many batches.
@@ -162,7 +163,7 @@ class BatchFolders:
         folder = files.join(self.path, f"{name}.{stopped}" if stopped else name)
         # Some clusters switch the marker off, but here it is what makes a write count.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, partitionBy=self._partitions)
+        writer.parquet(folder, partitionBy=self._partitions, compression=parquet_codec(self.spark))
 
 
 def _number(name: str) -> int:

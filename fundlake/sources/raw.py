@@ -138,7 +138,7 @@ def _with_line_numbers(rows: DataFrame, paths: list[str]) -> DataFrame:
     located = rows.withColumn("source_file", _without_scheme(f"{ORIGIN}.file"))
     line_no = F.shiftleft("file_number", _PLACE_BITS) + F.col(ORIGIN)["line"] + 1
     return (
-        located.join(file_order, "source_file", "left")
+        located.join(F.broadcast(file_order), "source_file", "left")
         .select(line_no.alias("line_no"), "*")
         .drop("source_file", "file_number")
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlake.operators import cleaning, panel, risk
-from fundlake.operators.frames import in_file_order, join_narrow
-from fundlake.runtime import checkpoint
+from fundlake.operators.frames import in_bounded_tasks, in_file_order, join_narrow
+from fundlake.runtime import checkpoint, checkpoint_counting
 from fundlake.sources.batch_folders import BatchFolders
 from fundlake.sources.schemas import FILE_AND_LINE
 from fundlake.sources.warehouse import Warehouse
@@ -83,7 +83,7 @@ def monitor_drawdowns(arrivals: Arrivals, store_dir: str, interval: str | None =
     )
 
     def update(raw: DataFrame, number: int) -> None:
-        arrived = _first_prices(raw)
+        arrived = checkpoint(_with_file_and_line(cleaning.first_prices(raw)))
         prices.append(arrived, number)
         funds = arrived.select("amfi_code").distinct()
         touched = join_narrow(prices.read(prices.years_of(arrived)), funds, "amfi_code", "semi")
@@ -94,18 +94,21 @@ def monitor_drawdowns(arrivals: Arrivals, store_dir: str, interval: str | None =
     return drawdowns.read()
 
 
-def _first_prices(raw: DataFrame) -> DataFrame:
-    """A batch's winning prices, computed once, with ``line_no`` as a file and a line."""
-    prices = cleaning.first_prices(raw)
-    if not isinstance(prices.schema["line_no"].dataType, StructType):
-        prices = prices.withColumn("line_no", F.struct(F.lit(""), "line_no").cast(FILE_AND_LINE))
-    return checkpoint(prices)
+def _with_file_and_line(prices: DataFrame) -> DataFrame:
+    """A batch's prices with ``line_no`` as a file and a line."""
+    if isinstance(prices.schema["line_no"].dataType, StructType):
+        return prices
+    return prices.withColumn("line_no", F.struct(F.lit(""), "line_no").cast(FILE_AND_LINE))
 
 
 def _changed_days(raw: DataFrame, table: BatchFolders) -> DataFrame:
-    """The rows that raw prices add to a stored filled calendar, or change in it."""
-    arrived = _first_prices(raw)
-    prices = _with_stored_neighbours(arrived, _stored_days_near(arrived, table))
+    """The rows that raw prices add to a stored filled calendar, or change in it.
+
+    Repeats of a day within the batch are settled in the same shuffle as those of stored days.
+    """
+    valid, count = checkpoint_counting(_with_file_and_line(cleaning.valid_prices(raw)))
+    arrived = cleaning.thin_crowded_funds(valid, valid)
+    prices = _with_stored_neighbours(arrived, count, _stored_days_near(arrived, table))
     next_is_new = F.lead("is_new", default=False).over(panel.timeline())
     changed = (
         panel.with_carried_until(prices)
@@ -137,8 +140,8 @@ def _stored_days_near(arrived: DataFrame, table: BatchFolders) -> DataFrame:
     return recent.unionByName(join_narrow(older, absent, "amfi_code", "semi"))
 
 
-def _with_stored_neighbours(arrived: DataFrame, stored_days: DataFrame) -> DataFrame:
-    """The winning price per day among the arrived ones and the stored ones that bear on them.
+def _with_stored_neighbours(arrived: DataFrame, count: int, stored_days: DataFrame) -> DataFrame:
+    """The winning price per day among ``count`` arrived ones and the stored ones that bear on them.
 
     Of a fund's stored prices before its first arrived day only the last matters, so the others
     are reduced away before the shuffle.
@@ -154,11 +157,12 @@ def _with_stored_neighbours(arrived: DataFrame, stored_days: DataFrame) -> DataF
     later = days.where("date >= first_arrived AND date = price_date").select(*earlier.columns)
     known = earlier.unionByName(later).withColumnRenamed("price_date", "date")
     stored_line = F.min(F.when(~F.col("is_new"), F.col("line_no")))
+    rivals = arrived.withColumn("is_new", F.lit(True)).unionByName(
+        known.withColumn("is_new", F.lit(False))
+    )
     return (
-        arrived.withColumn("is_new", F.lit(True))
-        .unionByName(known.withColumn("is_new", F.lit(False)))
-        # A day has at most two rows by now, so one shuffle by fund serves this and the filling.
-        .repartition("amfi_code")
+        # No fund is crowded by now, so one shuffle by fund serves this and the filling.
+        in_bounded_tasks(rivals, count + later.count(), "amfi_code")
         .groupBy(*_DAY)
         .agg(
             F.min_by("nav", "line_no").alias("nav"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import dimensions, payloads
-from fundlake.operators.frames import join_narrow
+from fundlake.operators.frames import in_bounded_tasks, join_narrow
 from fundlake.runtime import checkpoint, checkpoint_counting, persisted, run_concurrently
 from fundlake.sources import files
 from fundlake.sources.batch_folders import BatchFolders
@@ -98,7 +98,7 @@ def load_history_files(arrivals: Arrivals, warehouse_dir: str) -> None:
 
     def load(raw: DataFrame, _: int) -> None:
         rows = raw.selectExpr("*", "line_no.file AS version", "line_no.line AS position")
-        prices = checkpoint(payloads.fetched_prices(rows, "version"))
+        prices = checkpoint(_versioned_prices(rows))
         newest = prices.groupBy("amfi_code").agg(F.max("version").alias("version"))
         loaded = warehouse.fetched_funds().withColumnRenamed("version", "loaded")
         due = newest.join(loaded, "amfi_code", "left").where("loaded IS NULL OR version > loaded")
@@ -107,12 +107,20 @@ def load_history_files(arrivals: Arrivals, warehouse_dir: str) -> None:
     arrivals.run(load, warehouse_dir, "history_files")
 
 
+def _versioned_prices(histories: DataFrame) -> DataFrame:
+    """The clean prices of each scheme and ``version``, in tasks of a few whole histories."""
+    rows = histories.select("scheme_code", "version", "position", "date", "nav")
+    together = in_bounded_tasks(rows, rows.count(), "scheme_code", "version")
+    return payloads.fetched_prices(together, "version")
+
+
 def _replace_funds(warehouse: Warehouse, prices: DataFrame) -> None:
     """Write the whole filled calendars of the funds that have ``prices``, as one batch."""
     prices, count = checkpoint_counting(prices)
     if count:
         warehouse.add_days(dimensions.panel_days(prices))
-        warehouse.storage("fact_nav").append(settled_days(prices))
+        by_fund = in_bounded_tasks(prices, count, "amfi_code")
+        warehouse.storage("fact_nav").append(settled_days(by_fund))
 
 
 def _record_failures(parsed: DataFrame, failures: BatchFolders, number: int) -> None:

@@ -3,13 +3,17 @@
 import datetime as dt
 import gzip
 import re
+import threading
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from fundlake.jobs import ingestion, inputs, warehouse_load
-from fundlake.operators import selection, similarity, updates
+from fundlake.operators import cleaning, frames, selection, similarity, updates
 from fundlake.plans.registry import all_queries
+from fundlake.sources.schemas import NAV_HISTORY
+from fundlake.streaming import prices
 from tests.comparing import tuples
 
 
@@ -149,3 +153,52 @@ def test_the_optimizer_broadcasts_neither_requests_nor_names(spark, market_dir):
 def test_the_weekly_run_broadcasts_neither_requests_nor_names(spark, market_dir):
     sent = broadcast_columns(spark, "weekly_run", market_dir)
     assert not sent & {"request_id", "funds", "fund_name", "target_return"}
+
+
+def own_calls_of(monkeypatch, module, name):
+    """Like ``calls_of``, without the calls of queries that run in the background."""
+    calls, function, thread = [], getattr(module, name), threading.current_thread()
+
+    def record(*arguments):
+        if threading.current_thread() is thread:
+            calls.append(arguments)
+        return function(*arguments)
+
+    monkeypatch.setattr(module, name, record)
+    return calls
+
+
+def test_arriving_prices_are_shuffled_once_in_tasks_that_follow_their_number(
+    spark, frame, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(cleaning, "CROWDED_FUND_ROWS", 10)
+    crowded = [(line, 1, "2025-01-01", str(line)) for line in range(100, 3, -1)]
+    usual = [(3, 2, "2025-01-01", "7"), (2, 2, "2025-01-01", "8"), (1, 2, "2025-01-03", "9")]
+    kept = own_calls_of(monkeypatch, prices, "checkpoint_counting")
+    shuffled = own_calls_of(monkeypatch, prices, "in_bounded_tasks")
+    appended = own_calls_of(monkeypatch, warehouse_load.BatchFolders, "append")
+    prices.merge_daily_prices(frame(crowded + usual, NAV_HISTORY), str(tmp_path))
+    stored = prices.stored_daily_prices(spark, str(tmp_path)).collect()
+    assert sorted((row.amfi_code, row.date.day, row.nav) for row in stored) == [
+        (1, 1, 4), (2, 1, 8), (2, 2, 8), (2, 3, 9)
+    ]
+    assert "Exchange" not in plan_of(kept[0][0])
+    assert shuffled[0][0].count() == 4
+    assert appended[0][1].rdd.getNumPartitions() >= 50
+
+
+def test_csv_rows_are_numbered_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "nav_history.csv").write_text("amfi_code,date,nav\n1,2025-01-01,10\n")
+    rows = inputs.Inputs(spark, str(tmp_path)).read(NAV_HISTORY)
+    assert "Exchange hashpartitioning" not in plan_of(rows)
+
+
+def codecs_in(folder):
+    files = (pq.read_metadata(part) for part in folder.rglob("part-*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_stored_tables_are_compressed_by_zstandard(spark, market_dir, tmp_path):
+    warehouse_load.load_tables(spark, market_dir, str(tmp_path), ["fact_transactions"])
+    assert codecs_in(tmp_path) == {"ZSTD"}
