@@ -34,22 +34,19 @@ class Inputs(RawFolder):
         return dimensions.build_dim_fund(self.read(schemas.FUND_MASTER), *more_attributes)
 
     def prices(self, funds: DataFrame | None = None) -> DataFrame:
-        """One published price per fund and day. Given some ``funds``, no others are even parsed."""
+        """One published price per fund and day. Given some ``funds``, no others are even parsed.
+
+        Spark sizes tasks by their compressed input, which the calendar then multiplies. So a large
+        file has its funds counted at once, and is cleaned in tasks of whole funds whose number
+        follows its size. Each then holds about the same at any size.
+        """
         raw = self.read(schemas.NAV_HISTORY)
         if funds is not None:
             raw = join_narrow(raw, funds.select("amfi_code"), "amfi_code", "semi")
-        return cleaning.clean_prices(raw)
-
-    def prices_by_fund(self) -> DataFrame:
-        """:meth:`prices` in tasks of whole funds, for steps that sort the filled calendar.
-
-        Spark sizes tasks by their compressed input, which the calendar then multiplies. Here their
-        number follows the size of the price file, so that each holds about the same at any size.
-        """
         (path,) = self.require(schemas.NAV_HISTORY)
         tasks = files.size_in_bytes(self.spark, path) // PRICE_BYTES_PER_TASK
         cores = self.spark.sparkContext.defaultParallelism
-        return self.prices().repartition(max(tasks, cores), "amfi_code") if tasks else self.prices()
+        return cleaning.clean_prices(raw, max(tasks, cores) if tasks else None)
 
     def daily_prices(self, funds: DataFrame | None = None) -> DataFrame:
         """Prices on every calendar day, of all funds or of some."""
@@ -61,7 +58,7 @@ class Inputs(RawFolder):
 
     def returns(self) -> DataFrame:
         """Returns on every calendar day but a fund's first."""
-        return panel.daily_returns(self.prices_by_fund())
+        return panel.daily_returns(self.prices())
 
     def closes(self) -> DataFrame:
         """One close per market index and day."""

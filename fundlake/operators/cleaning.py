@@ -84,14 +84,21 @@ def thin_crowded_funds(prices: DataFrame, codes: DataFrame) -> DataFrame:
     return prices.join(crowded, "amfi_code", "anti").unionByName(thinned)
 
 
-def first_prices(nav_history: DataFrame) -> DataFrame:
-    """The first usable price of each fund and day, with the ``line_no`` that it came from."""
-    return first_per_key(valid_prices(nav_history), ["amfi_code", "date"])
+def first_prices(nav_history: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The first usable price of each fund and day, with the ``line_no`` that it came from.
+
+    Few days repeat, so a task that looks for them while it scans ends up holding its whole split.
+    Given a number of ``tasks``, whole funds are dealt to them first, and the result stays so.
+    """
+    prices = valid_prices(nav_history)
+    if tasks:
+        prices = thin_crowded_funds(prices, nav_history).repartition(tasks, "amfi_code")
+    return first_per_key(prices, ["amfi_code", "date"])
 
 
-def clean_prices(nav_history: DataFrame) -> DataFrame:
+def clean_prices(nav_history: DataFrame, tasks: int | None = None) -> DataFrame:
     """``(amfi_code, date, nav)``: one positive price per fund and day; the first published wins."""
-    return first_prices(nav_history).drop("line_no")
+    return first_prices(nav_history, tasks).drop("line_no")
 
 
 def rejected_prices(nav_history: DataFrame) -> DataFrame:

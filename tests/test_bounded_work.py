@@ -202,3 +202,23 @@ def codecs_in(folder):
 def test_stored_tables_are_compressed_by_zstandard(spark, market_dir, tmp_path):
     warehouse_load.load_tables(spark, market_dir, str(tmp_path), ["fact_transactions"])
     assert codecs_in(tmp_path) == {"ZSTD"}
+
+
+def test_a_large_price_file_is_shuffled_once_and_not_held_by_its_scan(
+    spark, market_dir, monkeypatch
+):
+    expected = tuples(inputs.Inputs(spark, market_dir).daily_prices())
+    monkeypatch.setattr(inputs.files, "size_in_bytes", lambda *_: inputs.PRICE_BYTES_PER_TASK)
+    days = inputs.Inputs(spark, market_dir).daily_prices()
+    _, scan = plan_of(days).split("Exchange")
+    assert "Aggregate" not in scan
+    assert tuples(days) == expected
+
+
+def test_a_crowded_fund_is_thinned_before_it_reaches_its_task(frame, monkeypatch):
+    monkeypatch.setattr(cleaning, "CROWDED_FUND_ROWS", 10)
+    repeats = [(line, 1, "2025-01-01", str(line - 5)) for line in range(50, 3, -1)]
+    others = [(1, None, "2025-01-01", "3"), (3, 2, "2025-01-01", "7"), (2, 2, "2025-01-01", "8")]
+    raw = frame(repeats + others, NAV_HISTORY)
+    assert cleaning.thin_crowded_funds(cleaning.valid_prices(raw), raw).count() == 3
+    assert dict(cleaning.clean_prices(raw, 4).drop("date").collect()) == {1: 1, 2: 8}
