@@ -69,7 +69,7 @@ def refresh_and_reload(arrivals: Arrivals, store_dir: str, warehouse_dir: str) -
     )
     due = payloads.history_rows(join_narrow(histories, loaded, loaded.columns, "anti"))
     due = due.withColumn("version", F.col("fetch_id").cast("string"))
-    _replace_funds(warehouse, payloads.fetched_prices(due, "version"))
+    _replace_funds(warehouse, _versioned_prices(due))
 
     source = F.when(F.count("version") > 0, "fetch").otherwise("file")
     return (

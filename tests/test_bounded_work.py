@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fundlake.jobs import ingestion, inputs, warehouse_load
-from fundlake.operators import cleaning, frames, selection, similarity, updates
+from fundlake.operators import cleaning, frames, payloads, selection, similarity, updates
 from fundlake.plans.registry import all_queries
 from fundlake.sources.schemas import NAV_HISTORY
 from fundlake.streaming import prices
@@ -21,6 +21,11 @@ def plan_of(rows):
     return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
 
 
+def tasks_of(rows):
+    """The number of tasks that the last shuffle was told to have."""
+    return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows).split("Exchange")[1])[1])
+
+
 def calls_of(monkeypatch, module, name):
     """The arguments of every later call of a function, which still does its work."""
     calls, function = [], getattr(module, name)
@@ -222,3 +227,11 @@ def test_a_crowded_fund_is_thinned_before_it_reaches_its_task(frame, monkeypatch
     raw = frame(repeats + others, NAV_HISTORY)
     assert cleaning.thin_crowded_funds(cleaning.valid_prices(raw), raw).count() == 3
     assert dict(cleaning.clean_prices(raw, 4).drop("date").collect()) == {1: 1, 2: 8}
+
+
+def test_more_fetched_prices_are_cleaned_by_more_tasks(spark, market_dir, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 2)
+    cleaned = own_calls_of(monkeypatch, payloads, "fetched_prices")
+    all_queries()["nav_refresh_and_reload"](spark, market_dir)
+    rows = cleaned[0][0]
+    assert tasks_of(rows) >= rows.count() / 2
