@@ -23,6 +23,7 @@ from fundlake.operators import (
     risk,
     sheets,
 )
+from fundlake.operators.frames import in_bounded_tasks
 from fundlake.runtime import checkpoint, map_concurrently, persisted, run_concurrently
 from fundlake.settings import DEFAULT_CONVENTIONS, Conventions
 from fundlake.sources.results import ResultFolder
@@ -92,7 +93,7 @@ def run_advanced_analytics(
     funds, prices, transactions, aum = map(Warehouse(spark, warehouse_dir).table, ANALYTICS_TABLES)
     figures = ["amfi_code", "date", "nav", "daily_return"]
     # The three price analyses share one shuffle by fund.
-    with persisted(panel.daily_panel(prices).select(*figures)) as daily:
+    with persisted(panel.daily_panel(_by_fund(prices)).select(*figures)) as daily:
         returns = daily.where("daily_return IS NOT NULL")
         rolling = risk.rolling_sharpe(returns, conventions=conventions)
         analyses = {
@@ -164,6 +165,11 @@ def reconcile_price_sources(spark: SparkSession, input_dir: str, output_dir: str
     return reconciliation.summarise_outcomes(days)
 
 
+def _by_fund(stored_prices: DataFrame) -> DataFrame:
+    """Stored prices in tasks of whole funds, each small enough to be sorted in memory."""
+    return in_bounded_tasks(stored_prices, stored_prices.count(), "amfi_code")
+
+
 def _save(results: ResultFolder, reports: dict[str, _Report]) -> DataFrame:
     def save(name: str) -> DataFrame:
         report = reports[name]

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fundlake.errors import MissingOutputError, OccupiedOutputError
-from fundlake.runtime import map_concurrently
+from fundlake.runtime import map_concurrently, parquet_codec
 from fundlake.sources import files
 from fundlake.sources.csv_files import read_written, write_csv, write_wide_csv
 
@@ -34,7 +34,8 @@ class ResultFolder:
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a result as Parquet and return it as read back."""
-        rows.write.parquet(self._replaceable(name), mode="overwrite")
+        writer = rows.write.option("compression", parquet_codec(self.spark))
+        writer.parquet(self._replaceable(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(files.literally(self.location(name)))
 
     def save_csv(self, name: str, rows: DataFrame) -> DataFrame:

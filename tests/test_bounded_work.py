@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from fundlake.jobs import ingestion, inputs, warehouse_load
+from fundlake.jobs import ingestion, inputs, reports, warehouse_load
 from fundlake.operators import cleaning, frames, payloads, selection, similarity, updates
 from fundlake.plans.registry import all_queries
 from fundlake.sources.schemas import NAV_HISTORY
@@ -235,3 +235,15 @@ def test_more_fetched_prices_are_cleaned_by_more_tasks(spark, market_dir, monkey
     all_queries()["nav_refresh_and_reload"](spark, market_dir)
     rows = cleaned[0][0]
     assert tasks_of(rows) >= rows.count() / 2
+
+
+def test_analyses_sort_in_bounded_tasks_and_compress_their_results(
+    spark, market_dir, tmp_path, monkeypatch
+):
+    path = str(tmp_path / "warehouse")
+    warehouse = warehouse_load.load_tables(spark, market_dir, path, reports.ANALYTICS_TABLES)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", warehouse.table("fact_nav").count() // 20)
+    panels = own_calls_of(monkeypatch, reports.panel, "daily_panel")
+    reports.run_advanced_analytics(spark, path, str(tmp_path / "results"))
+    assert tasks_of(panels[0][0]) >= 20
+    assert codecs_in(tmp_path / "results") == {"ZSTD"}
