@@ -78,7 +78,7 @@ def run_report_pack(
             assets.category_allocation(aum, funds).orderBy(F.desc("category_aum")),
             F.col("category_aum"),
         ),
-        "nav_moving_average": _Report(panel.moving_average(prices), F.col("ma_30")),
+        "nav_moving_average": _Report(panel.moving_average(_by_fund(prices)), F.col("ma_30")),
     }
     return _save(ResultFolder(spark, output_dir), reports)
 

@@ -247,3 +247,12 @@ def test_analyses_sort_in_bounded_tasks_and_compress_their_results(
     reports.run_advanced_analytics(spark, path, str(tmp_path / "results"))
     assert tasks_of(panels[0][0]) >= 20
     assert codecs_in(tmp_path / "results") == {"ZSTD"}
+
+
+def test_more_prices_are_averaged_by_more_tasks(spark, market_dir, tmp_path, monkeypatch):
+    path = str(tmp_path / "warehouse")
+    warehouse = warehouse_load.load_tables(spark, market_dir, path, reports.REPORT_PACK_TABLES)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", warehouse.table("fact_nav").count() // 20)
+    saved = own_calls_of(monkeypatch, reports, "_save")
+    reports.run_report_pack(spark, path, str(tmp_path / "results"))
+    assert tasks_of(saved[0][1]["nav_moving_average"].rows) >= 20
