@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.jobs.ingestion import processed_name
 from fundlake.jobs.inputs import Inputs
 from fundlake.operators import cleaning, constraints, dimensions
-from fundlake.runtime import checkpoint, map_concurrently, run_concurrently
+from fundlake.runtime import checkpoint, map_concurrently, run_concurrently, with_small_splits
 from fundlake.sources import files
 from fundlake.sources.batch_folders import BatchFolders
 from fundlake.sources.results import ResultFolder
@@ -70,8 +70,7 @@ def load_tables(
     spark: SparkSession, input_dir: str, warehouse_dir: str, tables: Sequence[str] = tuple(TABLES)
 ) -> Warehouse:
     """Build a warehouse of just the named tables, for analyses that need no more than that."""
-    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
-    _require_sources(inputs, tables)
+    inputs, warehouse = _sources(spark, input_dir, tables), Warehouse(spark, warehouse_dir)
     with warehouse.loading(tables) as staged:
         _stage(inputs, staged)
     return warehouse
@@ -86,8 +85,8 @@ def rebuild_warehouse(
     ``checks``, both in the warehouse's folder. Facts that break a rule are kept and reported.
     Readers see the old tables until all new ones are published, dimensions and facts at once.
     """
-    inputs, warehouse = Inputs(spark, input_dir, prices_dir), Warehouse(spark, warehouse_dir)
-    _require_sources(inputs, TABLES)
+    inputs = _sources(spark, input_dir, TABLES, prices_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     checks = ResultFolder(spark, files.join(warehouse_dir, "checks"))
     processed = ResultFolder(spark, files.join(warehouse_dir, "processed"), compressed=True)
     with warehouse.loading(TABLES) as staged:
@@ -111,10 +110,13 @@ def rebuild_warehouse(
     )
 
 
-def _require_sources(inputs: Inputs, tables: Sequence[str]) -> None:
+def _sources(
+    spark: SparkSession, input_dir: str, tables: Sequence[str], prices_dir: str | None = None
+) -> Inputs:
     """Check all inputs first, so that a missing one starts no load."""
     needed = {dataset.name: dataset for table in tables for dataset in _SOURCES[table]}
-    inputs.require(*needed.values())
+    paths = Inputs(spark, input_dir, prices_dir).require(*needed.values())
+    return Inputs(with_small_splits(spark, paths), input_dir, prices_dir)
 
 
 def _stage(inputs: Inputs, staged: dict[str, BatchFolders]) -> None:

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.errors import FundlakeError
+from fundlake.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +50,9 @@ _RECOMMENDED_SETTINGS = {
 
 _MAX_CONCURRENT_JOBS = 10
 
+# Short rows take five to fifteen times as much memory as they take room in a Parquet file.
+SMALL_SPLIT_BYTES = 32 << 20
+
 
 def build_session(
     app_name: str = "fundlake", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -66,6 +71,22 @@ def tune_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_small_splits(spark: SparkSession, paths: Iterable[str]) -> SparkSession:
+    """A session like ``spark`` in which to scan ``paths`` if tasks may hold all that they read.
+
+    Spark holds a task's rows to deal them to over 200 partitions, or to sort them into more files
+    than it keeps open. Smaller splits bound that, and a session of their own leaves other jobs'
+    scans as they are. A size of splits that ``spark`` has chosen itself is kept.
+    """
+    split_size = "spark.sql.files.maxPartitionBytes"
+    totals = accumulate(files.size_in_bytes(spark, path) for path in paths)
+    if spark.conf.get(split_size, None) or all(total <= SMALL_SPLIT_BYTES for total in totals):
+        return spark
+    scanning = SparkSession(spark.sparkContext, tune_session(spark)._jsparkSession.cloneSession())
+    scanning.conf.set(split_size, SMALL_SPLIT_BYTES)
+    return scanning
+
+
 def parquet_codec(spark: SparkSession) -> str:
     """How stored tables are compressed: as the session has chosen, or else by Zstandard."""
     return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from fundlake import runtime
 from fundlake.jobs import ingestion, inputs, reports, warehouse_load
 from fundlake.operators import cleaning, frames, payloads, selection, similarity, updates
 from fundlake.plans.registry import all_queries
@@ -256,3 +257,23 @@ def test_more_prices_are_averaged_by_more_tasks(spark, market_dir, tmp_path, mon
     saved = own_calls_of(monkeypatch, reports, "_save")
     reports.run_report_pack(spark, path, str(tmp_path / "results"))
     assert tasks_of(saved[0][1]["nav_moving_average"].rows) >= 20
+
+
+def test_a_load_scans_prices_in_small_splits(spark, market_dir, tmp_path, monkeypatch):
+    size = inputs.files.size_in_bytes(spark, f"{market_dir}/nav_history.parquet")
+    monkeypatch.setattr(runtime, "SMALL_SPLIT_BYTES", size // 20)
+    cleaned = calls_of(monkeypatch, warehouse_load, "_stage")
+    warehouse = warehouse_load.load_tables(spark, market_dir, str(tmp_path), ["fact_nav"])
+    (raw,) = (raw for raw, staged in cleaned if str(tmp_path) in str(staged))
+    assert raw.read(NAV_HISTORY).rdd.getNumPartitions() >= 20
+    usual = inputs.Inputs(spark, market_dir)
+    assert usual.read(NAV_HISTORY).rdd.getNumPartitions() < 20
+    assert tuples(warehouse.table("fact_nav")) == tuples(usual.daily_prices())
+
+
+def test_small_splits_keep_the_settings_of_the_session(spark, market_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "SMALL_SPLIT_BYTES", 1000)
+    own = spark.newSession()
+    for name, value in (("session.timeZone", "Asia/Kolkata"), ("files.maxPartitionBytes", "1m")):
+        own.conf.set(f"spark.sql.{name}", value)
+        assert runtime.with_small_splits(own, [market_dir]).conf.get(f"spark.sql.{name}") == value
