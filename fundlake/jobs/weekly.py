@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.jobs import advice
 from fundlake.operators import price_reports
+from fundlake.operators.frames import in_bounded_tasks
 from fundlake.runtime import run_concurrently
 from fundlake.sources.results import ResultFolder
 from fundlake.sources.warehouse import Warehouse
@@ -39,6 +40,7 @@ def publish_weekly_summary(
     latest = warehouse.latest_price_date() or dt.date.today()
     first_day = latest - dt.timedelta(days=days_back)
     prices = warehouse.table("fact_nav", since=first_day - dt.timedelta(days=1))
+    prices = in_bounded_tasks(prices, prices.count(), "amfi_code")
     # Both sides have a row per fund, so gathering the names on the driver would save nothing.
     funds = warehouse.table("dim_fund").hint("merge")
     summary = price_reports.weekly_summary(prices, funds, first_day)

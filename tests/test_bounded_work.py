@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fundlake import runtime
-from fundlake.jobs import ingestion, inputs, reports, warehouse_load
+from fundlake.jobs import ingestion, inputs, reports, warehouse_load, weekly
 from fundlake.operators import cleaning, frames, payloads, selection, similarity, updates
 from fundlake.plans.registry import all_queries
 from fundlake.sources.schemas import NAV_HISTORY
@@ -277,3 +277,14 @@ def test_small_splits_keep_the_settings_of_the_session(spark, market_dir, monkey
     for name, value in (("session.timeZone", "Asia/Kolkata"), ("files.maxPartitionBytes", "1m")):
         own.conf.set(f"spark.sql.{name}", value)
         assert runtime.with_small_splits(own, [market_dir]).conf.get(f"spark.sql.{name}") == value
+
+
+def test_a_week_of_more_prices_is_sorted_by_more_tasks(spark, market_dir, tmp_path, monkeypatch):
+    path = str(tmp_path / "warehouse")
+    warehouse_load.load_tables(spark, market_dir, path, reports.PRICE_TABLES)
+    expected = tuples(weekly.publish_weekly_summary(spark, path, str(tmp_path / "usual")))
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 4)
+    summarised = own_calls_of(monkeypatch, weekly.price_reports, "weekly_summary")
+    assert tuples(weekly.publish_weekly_summary(spark, path, str(tmp_path / "small"))) == expected
+    week = summarised[0][0]
+    assert week.rdd.getNumPartitions() >= week.count() / 4 > 2
