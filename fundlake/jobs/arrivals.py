@@ -60,7 +60,8 @@ def update_warehouse(spark: SparkSession, landing_dir: str, warehouse_dir: str)
         (NAV_HISTORY, prices.load_prices),
     ):
         if files.exists(spark, landing := files.join(landing_dir, dataset.name)):
-            load(landed_files(spark, dataset, landing), warehouse_dir)
+            stored_as_read = dataset == INVESTOR_TRANSACTIONS
+            load(landed_files(spark, dataset, landing, small_splits=stored_as_read), warehouse_dir)
     return warehouse.sql(_MONTHLY_CONTENTS)
 
 
@@ -100,7 +101,7 @@ def load_transactions(
     spark: SparkSession, landing_dir: str, warehouse_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Append new transactions to the warehouse's fact table, and set bad ones aside."""
-    arrivals = landed_files(spark, INVESTOR_TRANSACTIONS, landing_dir)
+    arrivals = landed_files(spark, INVESTOR_TRANSACTIONS, landing_dir, small_splits=True)
     return transactions.load_transactions(arrivals, warehouse_dir, interval)
 
 

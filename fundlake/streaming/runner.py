@@ -9,14 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.frames import union_all
-from fundlake.runtime import tune_session
+from fundlake.runtime import tune_session, with_small_splits
 from fundlake.sources import files
 from fundlake.sources.batch_folders import BatchFolders
 from fundlake.sources.csv_files import ORIGIN, group_files, origin
@@ -84,15 +83,24 @@ class Arrivals(Generic[Content]):
 
 
 def landed_files(
-    spark: SparkSession, dataset: Dataset, landing: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    dataset: Dataset,
+    landing: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    small_splits: bool = False,
 ) -> Arrivals[DataFrame]:
     """The files that appear at or below ``landing``, as raw rows of the dataset.
 
     One named ``*.csv``, compressed or not, is CSV with a header, and any other Parquet. Columns are
     matched by name. Where the order of rows matters, ``line_no`` is a ``file`` and a ``line``: rows
-    without a number of their own are ordered by their file's path and place there.
+    without a number of their own are ordered by their file's path and place there. ``small_splits``
+    are for a job that stores the rows from the tasks that read them, which may have to sort them.
     """
-    return Arrivals(spark, landing, partial(_raw_rows, spark, dataset), files_per_batch)
+
+    def read(paths: list[str]) -> DataFrame:
+        return _raw_rows(with_small_splits(spark, paths) if small_splits else spark, dataset, paths)
+
+    return Arrivals(spark, landing, read, files_per_batch)
 
 
 def is_csv(path: str) -> bool:

@@ -7,6 +7,7 @@ or partial sums. There is no streaming state, and no batch reads what the others
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ def load_transactions(
     rejects = stored(arrivals.spark, warehouse_dir, "rejected_transactions")
 
     def append_valid(raw: DataFrame, number: int) -> None:
-        with persisted(cleaning.clean_transactions(raw)) as valid:
+        valid = cleaning.clean_transactions(raw)
+        # Without a date dimension the rows are read once, and go straight to their files.
+        with persisted(valid) if "dim_date" in warehouse.table_names() else nullcontext():
             warehouse.add_days(valid.select(F.col("transaction_date").alias("date_id")))
             warehouse.storage("fact_transactions").append(valid, number)
 

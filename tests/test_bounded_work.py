@@ -10,12 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fundlake import runtime
-from fundlake.jobs import ingestion, inputs, reports, warehouse_load, weekly
+from fundlake.jobs import arrivals, ingestion, inputs, reports, warehouse_load, weekly
 from fundlake.operators import cleaning, frames, payloads, selection, similarity, updates
 from fundlake.plans.registry import all_queries
-from fundlake.sources.schemas import NAV_HISTORY
+from fundlake.sources.schemas import INVESTOR_TRANSACTIONS, NAV_HISTORY
 from fundlake.streaming import prices
 from tests.comparing import tuples
+from tests.market import to_table
 
 
 def plan_of(rows):
@@ -288,3 +289,24 @@ def test_a_week_of_more_prices_is_sorted_by_more_tasks(spark, market_dir, tmp_pa
     assert tuples(weekly.publish_weekly_summary(spark, path, str(tmp_path / "small"))) == expected
     week = summarised[0][0]
     assert week.rdd.getNumPartitions() >= week.count() / 4 > 2
+
+
+def test_arriving_transactions_are_stored_in_small_splits_without_a_cache(
+    spark, tmp_path, monkeypatch
+):
+    # More years than a task keeps files open for, so that it has to sort what it has read.
+    years, landed = range(1980, 2020), tmp_path / "landed.parquet"
+    rows = [("A", f"{year}-01-01", 1, "SIP", "5", "Goa", "Verified") for year in years]
+    pq.write_table(to_table(INVESTOR_TRANSACTIONS, rows * 2), landed)
+    monkeypatch.setattr(runtime, "SMALL_SPLIT_BYTES", landed.stat().st_size // 10)
+    written, append = [], warehouse_load.BatchFolders.append
+
+    def record(table, batch, *number):
+        if str(tmp_path) in table.path and table.path.endswith("fact_transactions"):
+            written.append((batch.storageLevel.useMemory, batch.rdd.getNumPartitions() >= 10))
+        append(table, batch, *number)
+
+    monkeypatch.setattr(warehouse_load.BatchFolders, "append", record)
+    totals = arrivals.load_transactions(spark, str(landed), str(tmp_path / "warehouse"))
+    assert sorted(totals.collect()) == [(year, "SIP", 2, 10.0) for year in years]
+    assert written == [(False, True)]
