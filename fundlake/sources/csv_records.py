@@ -7,6 +7,8 @@ inside a value. Here the text scan splits it as usual, and a running count settl
 2. A split is reduced to the effect of all its lines, and a window over a file's splits, one row
    each, tells the state in which each one starts.
 3. A window within each split then knows the state after every line, and so where records end.
+
+The last step keeps the scan's tasks, so a longer file makes more of them and none that is larger.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from fundlake.runtime import checkpoint
 # beyond this length, before a task has to hold it.
 LONGEST_RECORD_BYTES = 256 << 20
 
-_SPLIT = ["file", "split"]
+_SPLIT = ["task", "file", "split"]
 # monotonically_increasing_id() counts the rows of a task in these low bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
@@ -48,6 +50,7 @@ def records_of(text_scan: DataFrame) -> DataFrame:
     # The checkpoint also fixes the splits, which otherwise follow the number of executors.
     lines = checkpoint(
         text_scan.select(
+            F.spark_partition_id().alias("task"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             place_in_file().alias("line"),
@@ -60,16 +63,17 @@ def records_of(text_scan: DataFrame) -> DataFrame:
             "if(opens = stays, int(opens), NULL) AS sets",
         )
     )
+    tasks = max(lines.rdd.getNumPartitions(), 1)
     in_split = Window.partitionBy(*_SPLIT).orderBy("line")
     marked = (
-        lines.repartition(*_SPLIT)
-        .join(_split_starts(lines), _SPLIT)
+        lines.repartitionById(tasks, "task")
+        .join(F.broadcast(_split_starts(lines)), _SPLIT)
         .withColumn("flipped", F.sum("flips").over(_so_far(in_split)))
         .withColumn("after", _state(F.col("sets") - F.col("flipped"), "entered", in_split))
         .withColumn("before", F.coalesce(F.lag("after").over(in_split), "entered"))
     )
     alone = (F.col("before") == 0) & (F.col("after") == 0)
-    joined = _joined(marked.where(~alone), in_split)
+    joined = _joined(marked.where(~alone), in_split, tasks)
     return (
         joined.unionByName(marked.where(alone).select(*joined.columns))
         .select("*", F.posexplode(between_returns(F.col("text"))).alias("further", "record"))
@@ -111,7 +115,7 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _joined(fragments: DataFrame, in_split: WindowSpec) -> DataFrame:
+def _joined(fragments: DataFrame, in_split: WindowSpec, tasks: int) -> DataFrame:
     """The records that take several lines, joined within each split first and then across splits.
 
     Only the pieces at either end of a split have to meet others of their file.
@@ -123,17 +127,19 @@ def _joined(fragments: DataFrame, in_split: WindowSpec) -> DataFrame:
         .groupBy(*_SPLIT, "header", "start")
         .agg(F.min("line").alias("line"), text.alias("text"), F.min("after").alias("open"))
     )
-    own_start = F.when(F.col("open") == 0, F.col("start"))
-    across = _so_far(Window.partitionBy("file", own_start).orderBy("line"))
+    meeting = ["file", "own_start"]
+    across = _so_far(Window.partitionBy(*meeting).orderBy("line"))
     length = F.sum(F.octet_length("text")).over(
-        _so_far(Window.partitionBy("file", "start").orderBy("line"))
+        _so_far(Window.partitionBy(*meeting, "start").orderBy("line"))
     )
     unclosed = F.concat(F.lit("A quoted value seems never to be closed in "), "file")
     return (
-        pieces.withColumn("start", F.last("start", ignorenulls=True).over(across))
+        pieces.withColumn("own_start", F.when(F.col("open") == 0, F.col("start")))
+        .repartition(tasks, *meeting)
+        .withColumn("start", F.last("start", ignorenulls=True).over(across))
         .withColumn("length", length)
         .where(F.assert_true(F.col("length") <= LONGEST_RECORD_BYTES, unclosed).isNull())
-        .groupBy("file", "header", "start")
+        .groupBy(*meeting, "header", "start")
         .agg(text.alias("text"))
-        .withColumnRenamed("start", "line")
+        .selectExpr("file", "header", "start AS line", "text")
     )

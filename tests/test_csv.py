@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -54,6 +55,19 @@ def test_files_with_line_breaks_are_split_and_keep_their_rows_and_order(small_sp
     assert len({row.task for row in rows if row[ORIGIN].file.endswith("a.csv")}) > 2
 
 
+@pytest.mark.parametrize("break_every", [1, 500])
+def test_a_task_gets_no_more_of_a_longer_file_with_line_breaks(spark, tmp_path, break_every):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    expected = [(f"{n:03}", "a b" if n % break_every else "a\nb") for n in range(1000)]
+    drop(tmp_path / "long.csv", "id,note", *(f'{key},"{note}"' for key, note in expected))
+    rows = read_csv(session, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == expected
+    # A split holds 100 of these ten-byte records; those of several lines are dealt by a hash.
+    assert max(Counter(row.task for row in rows).values()) <= 150
+
+
 def test_an_unclosed_value_ends_with_its_file_unless_it_is_too_long(spark, tmp_path, monkeypatch):
     drop(tmp_path / "cut.csv", "a,b", "1,2", '3,"cut', "off")
     assert tuples(read_csv(spark, str(tmp_path))) == [("1", "2"), ("3", "cut\noff")]
